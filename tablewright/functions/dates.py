@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,9})?"
 _ZONE = "(?:Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))"
-_ISO_8601 = rf"\A{_DATE}(?:[ T]{_TIME}{_ZONE}?)?\z"
-_ASCII_SPACE = " \t\n\v\f\r"
-_DATE_LENGTH = len("yyyy-MM-dd")
+_ISO_8601 = rf"\A\s*+({_DATE}(?:[ T]{_TIME}{_ZONE}?)?)\s*+\z"
+_MINUTES_PER_DAY = 1440
 _SECONDS_PER_DAY = 86_400
 
 
@@ -19,25 +18,29 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
-def parse_instant(text: Column) -> Column:
-    """An ISO 8601 date, with optional time and offset, as a timestamp. No offset means UTC."""
-    text = F.btrim(text, F.lit(_ASCII_SPACE))
-    completion = (
-        F.when(F.length(text) == _DATE_LENGTH, "T00:00:00Z")
-        .when(text.rlike(rf"\A{_DATE}.{_TIME}\z"), "Z")
-        .otherwise("")
-    )
-    return F.when(text.rlike(_ISO_8601), F.concat(text, completion).try_cast("timestamp"))
+def _iso_day(text: Column) -> Column:
+    iso = F.regexp_extract(text, _ISO_8601, 1)
+
+    def minutes(start: int) -> Column:
+        hour, minute = (F.substring(iso, at, 2).cast("int") for at in (start, start + len("HH:")))
+        return hour * 60 + minute
+
+    sign = F.substring(F.substr(iso, F.lit(len("yyyy-MM-dd HH:mm:ss"))), -len("+HH:mm"), 1)
+    local, offset = minutes(len("yyyy-MM-dd H")), minutes(-len("HH:mm"))
+    in_utc = F.when(sign == "+", local - offset).when(sign == "-", local + offset).otherwise(0)
+    day = F.substring(iso, 1, len("yyyy-MM-dd"))
+    shift = F.floor(in_utc / _MINUTES_PER_DAY).cast("int")
+    return F.date_add(F.when(day != "", day).try_cast("date"), shift)
 
 
 def utc_date(text: Column, other_formats: Sequence[str] = ()) -> Column:
-    """The UTC day of an ISO 8601 time as `yyyy-MM-dd` text.
+    """The UTC day of an ISO 8601 date or time as `yyyy-MM-dd` text. No offset means UTC.
 
     `other_formats` are Spark date patterns, such as `MM/dd/yyyy`, tried in turn on the rest.
     """
     others = (F.try_to_date(text, pattern) for pattern in other_formats)
-    day = F.coalesce(utc_day(parse_instant(text)), *others).cast("string")
-    return F.when(F.length(day) == _DATE_LENGTH, day)
+    day = F.coalesce(_iso_day(text), *others).cast("string")
+    return F.when(F.length(day) == len("yyyy-MM-dd"), day)
 
 
 def month_of(day: Column | str) -> Column:

@@ -32,13 +32,19 @@ MISSING_TOKENS = (
 # looks behind by whole code points only in patterns that hold a character beyond U+FFFF.
 WORD_CHARACTER = "[\\p{L}\\p{N}_\U00020000]"
 
+# The characters with the Unicode property White_Space.
+_WHITE_SPACE = (
+    " \t\n\v\f\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Letters that equal a plainer one when case is ignored, but that `lower` does not map to it.
 _CASE_VARIANTS = {"İ": "i", "ı": "i", "ſ": "s"}
 
 
 def strip(text: Column) -> Column:
     """Remove outer Unicode white space. Spark's `trim` removes only plain spaces."""
-    return F.regexp_replace(text, r"(?U)\A\s++|\s(?<!\s\s)\s*+\z", "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def drop_trailing_number(text: Column) -> Column:

@@ -33,10 +33,10 @@ def select_numeric(df: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
 
 
 def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """`withColumns` for costly expressions that are filtered on later.
+    """`withColumns` for costly expressions that filters or lambda functions use later.
 
-    Spark pushes a filter below a projection by copying the expression into it, once for every
-    use. Filters do not pass a generator, so one that yields each row once prevents the copies.
+    Spark copies an expression into every place in a filter or a lambda where its column is used.
+    It cannot see through a generator, so one that yields each row once prevents the copies.
     """
     extended = df.withColumns(dict(columns))
     others = [quoted(name) for name in extended.columns if name not in columns]

@@ -6,28 +6,52 @@ analysis", ICDE 2020), applied to keys rather than edges so that no pairs are fo
 
 from itertools import count
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
+from tablewright.operators.partitioning import fits_one_task
 from tablewright.scratch import materialize
 
 
 def _shared_keys(members: DataFrame, seed: int) -> DataFrame:
-    """The members of keys that link different nodes, each with the key's `leader`."""
+    """The nodes of the keys that link any, each with the `leader` that stands for the key."""
     leaders = members.groupBy("key").agg(
         F.min_by("node", F.xxhash64("node", F.lit(seed))).alias("leader"),
         (F.min("node") != F.max("node")).alias("links"),
     )
-    return lookup(members, leaders.where("links").drop("links"), ["key"], "inner").distinct()
+    linked = lookup(members, leaders.where("links"), ["key"], "inner")
+    return linked.select("node", "leader").distinct()
+
+
+def _merge_remainder(members: DataFrame) -> DataFrame:
+    """The groups of a remainder that is known to fit one task, by union-find."""
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        parent = {node: node for node in rows["node"].tolist()}
+
+        def root(node: int) -> int:
+            while parent[node] != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        first_of_key = rows.groupby("key")["node"].transform("min")
+        for node, first in zip(rows["node"].tolist(), first_of_key.tolist()):
+            parent[root(node)] = root(first)
+        return pd.DataFrame({"node": list(parent), "group": [root(node) for node in parent]})
+
+    return members.groupBy().applyInPandas(merge, "node bigint, group bigint")
 
 
 def linked_groups(members: DataFrame) -> DataFrame:
-    """From (`node`, `key`) rows, the (`node`, `group`) of every node that shares a key.
+    """From rows of a bigint `node` and a `key`, the `group` of every node that shares a key.
 
     A group is named after one of its nodes. Each pass renames every node to the first, in a
     pseudo-random order, of those it shares a key with. That merges a fixed share of the nodes,
     so even a long chain takes a logarithmic number of passes, and finished groups drop out.
+    Once only a few rows are left, one task finishes them, which saves a tail of tiny passes.
     """
     renamings = []
     for number in count():
@@ -35,13 +59,13 @@ def linked_groups(members: DataFrame) -> DataFrame:
         seed = number // 2
         shared = materialize(_shared_keys(members, seed))
         first = F.min_by("leader", F.xxhash64("leader", F.lit(seed)))
-        renaming = shared.groupBy("node").agg(first.alias("group"))
-        if shared.isEmpty():
+        renamings.append(shared.groupBy("node").agg(first.alias("group")))
+        renamed = lookup(shared, renamings[-1], ["node"])
+        members = renamed.select(F.col("group").alias("node"), F.col("leader").alias("key"))
+        if fits_one_task(shared):
             break
-        renamings.append(renaming)
-        members = lookup(shared, renaming, ["node"]).select(F.col("group").alias("node"), "key")
 
-    groups = renamings.pop() if renamings else renaming
+    groups = _merge_remainder(members)
     for renaming in reversed(renamings):
         later = groups.select(F.col("node").alias("group"), F.col("group").alias("final"))
         groups = lookup(renaming, later, ["group"]).select(

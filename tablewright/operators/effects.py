@@ -19,10 +19,12 @@ def _subject_means(cells: DataFrame, total: Column, penalty: float) -> DataFrame
 
 def _starting_state(cells: DataFrame, penalty: float) -> DataFrame:
     rows = F.col("rows")
+    pull = rows / (F.col("count") + penalty)
     with_subjects = lookup(cells, _subject_means(cells, F.col("total"), penalty), ["subject"])
     state = with_subjects.groupBy("control").agg(
-        (F.sum(rows) + penalty).alias("diagonal"),
-        (F.sum(rows * penalty / (F.col("count") + penalty)) + penalty).alias("row_sum"),
+        (F.sum(rows) + penalty).alias("weight"),
+        (F.sum(rows * (1 - pull)) + penalty).alias("diagonal"),
+        (F.sum(pull * penalty) + penalty).alias("row_sum"),
         F.sum(F.col("total") - rows * F.col("effect")).alias("residual"),
     )
     direction = F.col("residual") / F.col("diagonal")
@@ -31,14 +33,14 @@ def _starting_state(cells: DataFrame, penalty: float) -> DataFrame:
 
 def _with_product(cells: DataFrame, state: DataFrame, penalty: float) -> DataFrame:
     """Add the `product` of the system's matrix and the state's `direction`."""
-    directed = lookup(cells, state.select("control", "direction"), ["control"], "inner")
+    directed = cells.join(state.select("control", "direction"), "control")
     responses = _subject_means(directed, F.col("rows") * F.col("direction"), penalty)
     absorbed = (
         lookup(cells, responses, ["subject"], "inner")
         .groupBy("control")
         .agg(F.sum(F.col("rows") * F.col("effect")).alias("absorbed"))
     )
-    product = F.col("diagonal") * F.col("direction") - F.col("absorbed")
+    product = F.col("weight") * F.col("direction") - F.col("absorbed")
     return state.join(absorbed, "control").withColumn("product", product).drop("absorbed")
 
 
@@ -47,29 +49,36 @@ def _control_effects(cells: DataFrame, penalty: float, tolerance: float) -> Data
 
     All vectors are columns of one table with a row per control; only sums over it are
     collected. The matrix is diagonally dominant, so no effect is further from its true value
-    than the largest ratio of a residual to its row's sum.
+    than the largest ratio of a residual to its row's sum, which the residuals' energy bounds.
     """
-    residual, direction, product = F.col("residual"), F.col("direction"), F.col("product")
-    scaled = residual / F.col("diagonal")
-    progress = (F.sum(residual * scaled), F.max(F.abs(residual) / F.col("row_sum")))
+    residual, direction = F.col("residual"), F.col("direction")
+    product, diagonal = F.col("product"), F.col("diagonal")
+    energy_now = F.sum(residual * residual / diagonal)
+    sums = [
+        energy_now,
+        F.sum(direction * product),
+        F.sum(residual * product / diagonal),
+        F.sum(product * product / diagonal),
+    ]
 
     state = materialize(_starting_state(cells, penalty))
-    energy, error = state.agg(*progress).first()
+    energy, leverage = state.agg(energy_now, F.max(diagonal / F.col("row_sum") ** 2)).first()
     for _ in range(_MAX_STEPS):
-        if error is None or error <= tolerance:
+        if not energy or energy * leverage <= tolerance**2:
             return state.select("control", "solution")
         state = materialize(_with_product(cells, state, penalty))
-        stride = energy / state.agg(F.sum(direction * product)).first()[0]
+        before, curvature, mixed, square = state.agg(*sums).first()
+        stride = before / curvature
+        energy = before - 2 * stride * mixed + stride**2 * square
+        stepped = residual - product * stride
         state = state.withColumns(
             {
                 "solution": F.col("solution") + direction * stride,
-                "residual": residual - product * stride,
+                "residual": stepped,
+                "direction": stepped / diagonal + direction * (energy / before),
             }
         )
-        earlier_energy = energy
-        energy, error = state.agg(*progress).first()
-        state = state.withColumn("direction", scaled + direction * (energy / earlier_energy))
-    raise ArithmeticError(f"The effects are still up to {error} off after {_MAX_STEPS} steps")
+    raise ArithmeticError(f"The effects have not settled after {_MAX_STEPS} steps")
 
 
 def adjusted_effects(
@@ -78,7 +87,7 @@ def adjusted_effects(
     control: str,
     value: str,
     penalty: float,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-8,
 ) -> DataFrame:
     """Each subject's `count` and `effect` on `value`, net of the effect of `control`.
 

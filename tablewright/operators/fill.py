@@ -1,12 +1,13 @@
 """Filling gaps from neighbouring rows of the same group."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
-from tablewright.operators.partitioning import SLICE, slice_in_order
+from tablewright.operators.partitioning import SLICE, by_group_size, slice_in_order, task_per_slice
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -38,25 +39,40 @@ def _carried_in(
     return counted.where(F.col("_pieces") > 1).drop("_pieces")
 
 
-def fill_gaps(df: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str) -> DataFrame:
-    """Give each null the nearest earlier value of its group, or else the nearest later one.
+def _filled(name: str, rows: WindowSpec, *carried: str) -> Column:
+    return F.coalesce(
+        F.last(name, ignorenulls=True).over(rows.rowsBetween(_START, 0)),
+        *carried,
+        F.first(name, ignorenulls=True).over(rows.rowsBetween(_START, _END)),
+    )
 
-    Each of `columns` is filled on its own. `order` must be unique within a group. Large groups
-    are cut into slices that are filled in parallel. The cuts are sampled from `df`, so
-    checkpoint it first if it is costly.
-    """
+
+def fill_small_groups(
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str
+) -> DataFrame:
+    """`fill_gaps` for groups that are known to fit one task each."""
+    group = Window.partitionBy(*keys).orderBy(order)
+    return df.withColumns({name: _filled(name, group) for name in columns})
+
+
+def fill_large_groups(
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str
+) -> DataFrame:
+    """`fill_gaps` for groups of any size, which are cut into slices and filled in parallel."""
     sliced = slice_in_order(df, *keys, order)
     carried = F.broadcast(_carried_in(sliced, keys, columns, order))
-
     piece = Window.partitionBy(*keys, SLICE).orderBy(order)
-    so_far, whole = piece.rowsBetween(_START, 0), piece.rowsBetween(_START, _END)
-    filled = {
-        name: F.coalesce(
-            F.last(name, ignorenulls=True).over(so_far),
-            f"_carried_{name}",
-            F.first(name, ignorenulls=True).over(whole),
-        )
-        for name in columns
-    }
-    result = lookup(sliced, carried, [*keys, SLICE]).withColumns(filled)
+    filled = {name: _filled(name, piece, f"_carried_{name}") for name in columns}
+    result = lookup(task_per_slice(sliced), carried, [*keys, SLICE]).withColumns(filled)
     return result.drop(SLICE, *(f"_carried_{name}" for name in columns))
+
+
+def fill_gaps(df: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str) -> DataFrame:
+    """Give each null the nearest earlier value of its group, or else the nearest later one.
+
+    Each of `columns` is filled on its own. `order` must be unique within a group.
+    """
+    task = {"keys": keys, "columns": columns, "order": order}
+    return by_group_size(
+        df, keys, partial(fill_small_groups, **task), partial(fill_large_groups, **task)
+    )

@@ -1,12 +1,20 @@
 """Replacing unusable amounts by the median of comparable rows."""
 
+import operator
 from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
+from tablewright.operators.partitioning import by_group_size
 from tablewright.operators.quantiles import quantiles, values_at_ranks
+from tablewright.scratch import materialize
+
+
+def _usable(amount: str) -> Column:
+    return F.when(F.col(amount) > 0, F.col(amount))
 
 
 def _donors(df: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
@@ -22,17 +30,28 @@ def peer_medians(df: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
     return found.withColumnRenamed("count", "peers")
 
 
-def impute_median(
-    df: DataFrame, keys: Sequence[str], amount: str, output: str, donors: DataFrame | None = None
-) -> DataFrame:
+def impute_small_groups(df: DataFrame, keys: Sequence[str], amount: str, output: str) -> DataFrame:
+    """`impute_median` for groups that are known to fit one task each."""
+    has_peers = reduce(operator.and_, map(F.isnotnull, keys))
+    median = F.median(F.when(has_peers, _usable(amount))).over(Window.partitionBy(*keys))
+    return df.withColumn(output, F.coalesce(_usable(amount), median))
+
+
+def impute_large_groups(df: DataFrame, keys: Sequence[str], amount: str, output: str) -> DataFrame:
+    """`impute_median` for groups of any size, by joining their medians back."""
+    joined = lookup(df, materialize(peer_medians(df, keys, amount).drop("peers")), keys)
+    return joined.withColumn(output, F.coalesce(_usable(amount), "peer_median")).drop("peer_median")
+
+
+def impute_median(df: DataFrame, keys: Sequence[str], amount: str, output: str) -> DataFrame:
     """Set `output` to the amount if it is positive, else to its peers' median, else to null.
 
-    Peers are the rows with equal `keys` in `donors`, by default `df` itself.
+    Peers are the rows with equal, non-null `keys` and a positive amount.
     """
-    medians = peer_medians(df if donors is None else donors, keys, amount)
-    medians = medians.select(*keys, F.col("peer_median").alias("_median"))
-    own = F.when(F.col(amount) > 0, F.col(amount))
-    return lookup(df, medians, keys).withColumn(output, F.coalesce(own, "_median")).drop("_median")
+    task = {"keys": keys, "amount": amount, "output": output}
+    return by_group_size(
+        df, keys, partial(impute_small_groups, **task), partial(impute_large_groups, **task)
+    )
 
 
 def leave_one_out_median(df: DataFrame, keys: Sequence[str], amount: str, output: str) -> DataFrame:

@@ -46,15 +46,14 @@ def clipped_stats(
     stays = F.col(value).between(F.col("min"), F.col("max")) & ~(F.col("_moving") & too_far(value))
 
     def measure(rows: DataFrame, kept: Column) -> DataFrame:
-        stats = rows.groupBy(*keys).agg(*moments(kept), F.count("*").alias("_rows"))
+        counts = F.count(kept).alias("kept"), F.count_if(F.isnull(kept)).alias("removed")
+        stats = rows.groupBy(*keys).agg(*counts, *moments(kept))
         return stats.withColumn("_moving", moving)
 
     def clip(stats: DataFrame) -> DataFrame:
         return measure(lookup(values, stats, keys), F.when(stays, F.col(value)))
 
-    settled = _settle(measure(values, F.col(value)), clip)
-    kept, removed = F.col("count").alias("kept"), (F.col("_rows") - F.col("count")).alias("removed")
-    return settled.select(*keys, kept, removed, "mean", "std", "min", "max")
+    return _settle(measure(values, F.col(value)), clip).drop("_moving")
 
 
 def log_tiers(

@@ -2,14 +2,19 @@
 
 The operators take a table with a `label`, a `split` from `with_split` and an array of string
 `tokens`, and replace the tokens by a `prediction`. Only labels of the `train` split are seen.
-Tokens are hashed, so a model's size is fixed whatever the vocabulary.
+A model has weights for the commonest tokens only, which bounds its size.
 """
 
 from collections.abc import Sequence
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, IndexToString, StringIndexerModel
+from pyspark.ml.feature import (
+    CountVectorizer,
+    CountVectorizerModel,
+    IndexToString,
+    StringIndexerModel,
+)
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +26,9 @@ from tablewright.scratch import checkpoint
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
 _HELD_OUT_EVERY = 5
-_MAX_FEATURES = 1 << 20
-_MAX_WEIGHTS = 1 << 23
+_MAX_FEATURES = 1 << 18
+_MAX_WEIGHTS = 1 << 22
 _MAX_CLASSES = 1 << 15
-_MIN_FEATURES = 1 << 10
 
 
 def with_split(df: DataFrame, row_number: str) -> DataFrame:
@@ -35,16 +39,19 @@ def with_split(df: DataFrame, row_number: str) -> DataFrame:
 
 
 def tokens(*word_lists: Column, **values: Column | str) -> Column:
-    """Gather arrays of words, and single values as `name=value`, into one array of `tokens`."""
-    named = F.array(*(F.concat_ws("=", F.lit(f":{name}"), value) for name, value in values.items()))
+    """Gather arrays of words, and single values as `name=value`, into one array of `tokens`.
+
+    Every row also gets one constant token, so that there is always something to learn from.
+    """
+    pairs = (F.concat_ws("=", F.lit(f":{name}"), value) for name, value in values.items())
+    named = F.array(F.lit(":"), *pairs)
     return F.concat(named, *(F.coalesce(words, F.array()) for words in word_lists)).alias("tokens")
 
 
-def _hashed(examples: DataFrame, training_rows: int, limit: int = _MAX_FEATURES) -> DataFrame:
-    """Hash the tokens into `features`, with more room the more rows there are to learn from."""
-    width = min(max(1 << training_rows.bit_length(), _MIN_FEATURES), limit, _MAX_FEATURES)
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=width, binary=True)
-    return hashing.transform(examples)
+def _with_features(examples: DataFrame, limit: int = _MAX_FEATURES) -> DataFrame:
+    """Encode as `features` which of the `limit` commonest training tokens each row holds."""
+    encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=limit, binary=True)
+    return encoder.fit(_training(examples)).transform(examples)
 
 
 def _training(examples: DataFrame) -> DataFrame:
@@ -55,28 +62,28 @@ def _result(scored: DataFrame, examples: DataFrame, prediction: Column) -> DataF
     return scored.select(*examples.drop("tokens").columns, prediction.alias("prediction"))
 
 
-def predict_class(examples: DataFrame, smoothing: float = 0.1) -> DataFrame:
-    """Predict a text label by naive Bayes, which trains in a single pass."""
+def predict_class(examples: DataFrame) -> DataFrame:
+    """Predict a text label by complement naive Bayes, which copes with uneven class sizes."""
     examples = checkpoint(examples)
-    sizes = dict(_training(examples).groupBy("label").count().take(_MAX_CLASSES + 1))
-    if len(sizes) > _MAX_CLASSES:
+    classes = _training(examples).select("label").distinct().take(_MAX_CLASSES + 1)
+    if len(classes) > _MAX_CLASSES:
         raise ValueError(f"A label with over {_MAX_CLASSES} values is not a category")
-    labels = sorted(sizes)
+    labels = sorted(row.label for row in classes)
     if len(labels) < 2:
         return _result(examples, examples, F.lit(labels[0] if labels else None).cast("string"))
 
-    hashed = _hashed(examples, sum(sizes.values()), _MAX_WEIGHTS // len(labels))
+    encoded = _with_features(examples, min(_MAX_WEIGHTS // len(labels), _MAX_FEATURES))
     numbering = StringIndexerModel.from_labels(labels, inputCol="label", outputCol="_class")
     learner = NaiveBayes(
         labelCol="_class",
         predictionCol="_predicted",
         probabilityCol="",
         rawPredictionCol="",
-        smoothing=smoothing,
+        modelType="complement",
     )
-    model = learner.fit(numbering.transform(_training(hashed)))
+    model = learner.fit(numbering.transform(_training(encoded)))
     naming = IndexToString(inputCol="_predicted", outputCol="_name", labels=labels)
-    return _result(naming.transform(model.transform(hashed)), examples, F.col("_name"))
+    return _result(naming.transform(model.transform(encoded)), examples, F.col("_name"))
 
 
 def predict_amount(examples: DataFrame, penalty: float = 2.0, passes: int = 30) -> DataFrame:
@@ -89,7 +96,7 @@ def predict_amount(examples: DataFrame, penalty: float = 2.0, passes: int = 30)
     if low == high:
         return _result(examples, examples, F.lit(low).cast("double"))
 
-    hashed = _hashed(examples, rows)
+    encoded = _with_features(examples)
     learner = LinearRegression(
         labelCol="_log",
         predictionCol="_predicted",
@@ -98,9 +105,9 @@ def predict_amount(examples: DataFrame, penalty: float = 2.0, passes: int = 30)
         regParam=penalty / rows,
         standardization=False,
     )
-    model = learner.fit(_training(hashed).select("features", F.log("label").alias("_log")))
+    model = learner.fit(_training(encoded).select("features", F.log("label").alias("_log")))
     amount = F.least(F.greatest(F.exp("_predicted"), F.lit(low)), F.lit(high))
-    return _result(model.transform(hashed), examples, amount)
+    return _result(model.transform(encoded), examples, amount)
 
 
 def cluster_tag_lists(

@@ -1,12 +1,31 @@
 """Ways to share rows evenly between tasks."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.scratch import checkpoint
+from tablewright.operators.joins import lookup
+from tablewright.scratch import checkpoint, materialize
+
+# The session setting for the most rows of one group that a single task is given.
+MAX_GROUP_ROWS = "spark.tablewright.maxGroupRows"
+_DEFAULT_GROUP_ROWS = 50_000
 
 SLICE = "_slice"
 
+Operator = Callable[[DataFrame], DataFrame]
+
+
+def max_group_rows(spark: SparkSession) -> int:
+    """The session's value of `MAX_GROUP_ROWS`."""
+    return int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_GROUP_ROWS)))
+
+
+def fits_one_task(df: DataFrame) -> bool:
+    """Whether `df` has at most `max_group_rows` rows. Reading stops once there are more."""
+    return df.select().offset(max_group_rows(df.sparkSession)).isEmpty()
+
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Let every core work on a table that is stored in only a few splits.
@@ -18,6 +37,43 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def by_group_size(
+    df: DataFrame, keys: Sequence[str], small: Operator, large: Operator
+) -> DataFrame:
+    """Apply `small` to the groups of up to `max_group_rows` rows, and `large` to the others.
+
+    Most groups fit one task, where a plain window or list does the work in one shuffle. Only the
+    hot ones need a method that divides them, which takes several. The groups are counted now,
+    so checkpoint `df` first if it is costly.
+    """
+    if fits_one_task(df):
+        return small(df)
+    if not keys:
+        return large(df)
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    hot = materialize(sizes.where(F.col("_rows") > max_group_rows(df.sparkSession)).select(*keys))
+    if hot.isEmpty():
+        return small(df)
+    ordinary, oversized = (lookup(df, hot, keys, how) for how in ("left_anti", "left_semi"))
+    return small(ordinary).unionByName(large(oversized))
+
+
+def with_group_aggregates(
+    df: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]
+) -> DataFrame:
+    """Give every row the `aggregates` of its group, as a window over `keys` would."""
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*keys)
+        return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
+
+    def by_join(rows: DataFrame) -> DataFrame:
+        named = (value.alias(name) for name, value in aggregates.items())
+        return lookup(rows, materialize(rows.groupBy(*keys).agg(*named)), keys)
+
+    return by_group_size(df, keys, by_window, by_join)
+
+
 def slice_in_order(df: DataFrame, *order: Column | str) -> DataFrame:
     """Cut the rows, sorted by `order`, into slices of similar size, numbered in `SLICE`.
 
@@ -26,3 +82,8 @@ def slice_in_order(df: DataFrame, *order: Column | str) -> DataFrame:
     is checkpointed: every reader and every retried task must see the same ones.
     """
     return checkpoint(df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+
+
+def task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Prepare for windows over slices, whose own hashing could put several into one task."""
+    return sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), SLICE)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
-from tablewright.operators.partitioning import SLICE, slice_in_order
+from tablewright.operators.partitioning import SLICE, slice_in_order, task_per_slice
 
 
 def episodes(
@@ -69,7 +69,7 @@ def value_history(
     states = df.select(*keys, time, F.struct(*values).alias("_state"))
     piece = Window.partitionBy(*keys, SLICE).orderBy(time)
     runs = (
-        slice_in_order(states, *keys, time)
+        task_per_slice(slice_in_order(states, *keys, time))
         .withColumn("_changed", F.col("_state") != F.lag("_state").over(piece))
         .withColumn("_changes", F.count_if("_changed").over(piece))
         .groupBy(*keys, SLICE, "_changes", "_state")

@@ -123,7 +123,8 @@ def describe(df: DataFrame) -> DataFrame:
     numbers = cells(df if numeric else df.limit(0), numeric, "double")
     for stats in (_text_stats(df, others), summarize(numbers, ["column_name"], "value")):
         described = described.join(F.broadcast(stats.drop("count")), "column_name", "left")
-    return described.orderBy("position")
+    distinct = F.when(F.col("column_name").isin(others), F.zeroifnull("distinct_count"))
+    return described.withColumn("distinct_count", distinct).orderBy("position")
 
 
 def profile_table(df: DataFrame, order: str) -> dict[str, DataFrame]:
@@ -208,4 +209,4 @@ def drift(base: DataFrame, feed: DataFrame, columns: Sequence[str]) -> DataFrame
         )
     )
     names = _schema_table(sides[0].drop("_feed")).select("column_name")
-    return names.join(F.broadcast(found), "column_name", "left")
+    return names.join(F.broadcast(found), "column_name", "left").fillna(0, "new_values")

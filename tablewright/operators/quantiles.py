@@ -1,24 +1,26 @@
 """Exact quantiles of groups of any size.
 
 Spark's `percentile` holds all distinct values of a group in the memory of one task, and
-`summary` is approximate. Here equal values are counted first. The counts are summed into narrow
-ranges, whose running total tells in which range a wanted rank lies, and only those few ranges
-are then put in order.
+`summary` is approximate. Here only a group that is known to be small is sorted in one task. The
+input is read more than once, so checkpoint it first if it is costly.
 """
 
 import operator
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
+from tablewright.operators.partitioning import by_group_size, max_group_rows
+from tablewright.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# A range spans 0.017% of its values' magnitude: 17 cents at 1,000.
-_RANGES_PER_DOUBLING = 4096
+# Each step cuts ranges this much finer per doubling of the value. As a double has 52 bits of
+# precision, no range has more than about 2^21 parts, however closely the values are packed.
+_RANGES_PER_DOUBLING = (2**10, 2**31)
 _SMALLEST_EXPONENT = -1075
 
 
@@ -29,10 +31,73 @@ def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return present.groupBy(*keys, as_double).agg(F.count("*").alias("_rows"))
 
 
-def _range_number(value: Column) -> Column:
+def _range_number(value: Column, per_doubling: int) -> Column:
     """A whole number that never falls as the value rises."""
     exponent = F.log2(F.abs(value)) - _SMALLEST_EXPONENT
-    return F.coalesce(F.floor(F.signum(value) * exponent * _RANGES_PER_DOUBLING), F.lit(0))
+    return F.zeroifnull(F.floor(F.signum(value) * exponent * per_doubling))
+
+
+def _by_sorting(
+    df: DataFrame, keys: list[str], value: str, ranks: Mapping[str, Column], also: Sequence[Column]
+) -> DataFrame:
+    ordered = F.sort_array(F.collect_list(F.col(value).cast("double")))
+    groups = df.groupBy(*keys).agg(F.count("*").alias("count"), *also, ordered.alias("_ordered"))
+    found = {name: F.get("_ordered", rank.cast("int")) for name, rank in ranks.items()}
+    return groups.where(F.col("count") > 0).withColumns(found).drop("_ordered")
+
+
+def _holds(rank: Column) -> Column:
+    return (rank >= F.col("_start")) & (rank < F.col("_start") + F.col("_rows"))
+
+
+def _wanted_parts(
+    values: DataFrame, keys: list[str], part: Column, ranks: Iterable[Column]
+) -> DataFrame:
+    """Cut each `_range` of values into parts, and keep those in which one of the ranks lies.
+
+    The parts become the new ranges. `_start` is the rank of a range's first value.
+    """
+    parts = values.groupBy(*keys, "_range", "_start", "count", part.alias("_part")).agg(
+        F.count("*").alias("_rows"), (F.min("_value") < F.max("_value")).alias("_divisible")
+    )
+    whole_range, rows = Window.partitionBy(*keys, "_range"), F.sum("_rows")
+    placed = {
+        "_start": F.col("_start") + rows.over(whole_range.orderBy("_part")) - F.col("_rows"),
+        "count": F.coalesce("count", rows.over(whole_range)),
+    }
+    wanted = parts.withColumns(placed).where(reduce(operator.or_, map(_holds, ranks)))
+    return wanted.drop("_range").withColumnRenamed("_part", "_range")
+
+
+def _by_narrowing(
+    df: DataFrame, keys: list[str], value: str, ranks: Mapping[str, Column], also: Sequence[Column]
+) -> DataFrame:
+    """Find ranks without sorting a group or shuffling its values.
+
+    Rows are counted per range of value, and the running total tells in which range a rank lies.
+    Only those few ranges are cut into finer ones, and in the end into single values.
+    """
+    if not keys:
+        as_one = df.withColumn("_all", F.lit(0))
+        return _by_narrowing(as_one, ["_all"], value, ranks, also).drop("_all")
+    values = df.select(*keys, F.col(value).cast("double").alias("_value"))
+    too_large = F.col("_divisible") & (F.col("_rows") > max_group_rows(df.sparkSession))
+
+    unknown = F.lit(None).cast("bigint")
+    remaining = values.withColumns({"_range": F.lit(0), "_start": F.lit(0), "count": unknown})
+    for fineness in _RANGES_PER_DOUBLING:
+        part = _range_number(F.col("_value"), fineness)
+        ranges = materialize(_wanted_parts(remaining, keys, part, ranks.values()))
+        remaining = lookup(values.withColumn("_range", part), ranges, [*keys, "_range"], "inner")
+        if ranges.where(too_large).isEmpty():
+            break
+
+    picked = (
+        F.max(F.when(_holds(rank), F.col("_range"))).alias(name) for name, rank in ranks.items()
+    )
+    singles = _wanted_parts(remaining, keys, F.col("_value"), ranks.values())
+    found = singles.groupBy(*keys, "count").agg(*picked)
+    return lookup(found, df.groupBy(*keys).agg(*also), keys) if also else found
 
 
 def values_at_ranks(
@@ -40,47 +105,31 @@ def values_at_ranks(
     keys: Sequence[str],
     value: str,
     ranks: Callable[[Column], Mapping[str, Column]],
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per group that has values: their `count`, and those at the wanted ranks.
 
     `ranks` is given the count, and returns a rank, from 0 for the smallest value, for each
-    output column. A rank outside the group gives null.
+    output column. A rank outside the group gives null. `also` are further aggregates.
     """
-    if not keys:
-        return values_at_ranks(df.withColumn("_all", F.lit(0)), ["_all"], value, ranks).drop("_all")
-    wanted = ranks(F.col("count"))
-    start, rows = F.col("_start"), F.col("_rows")
-    end = start + rows
-    holds = {name: (rank >= start) & (rank < end) for name, rank in wanted.items()}
-
-    counts = value_counts(df, keys, value).withColumn("_range", _range_number(F.col("_value")))
-    group = Window.partitionBy(*keys).orderBy("_range")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    total = F.sum("_rows")
-    ranges = (
-        counts.groupBy(*keys, "_range")
-        .agg(total.alias("_rows"))
-        .withColumns({"_start": total.over(group) - rows, "count": total.over(whole_group)})
-        .where(reduce(operator.or_, holds.values()))
-        .drop("_rows")
-    )
-
-    in_range = Window.partitionBy(*keys, "_range").orderBy("_value")
-    return (
-        lookup(counts, ranges, [*keys, "_range"], "inner")
-        .withColumn("_start", start + total.over(in_range) - rows)
-        .groupBy(*keys, "count")
-        .agg(*(F.max(F.when(held, F.col("_value"))).alias(name) for name, held in holds.items()))
+    task = {"keys": list(keys), "value": value, "ranks": ranks(F.col("count")), "also": also}
+    present = df.where(F.isnotnull(value))
+    return by_group_size(
+        present, keys, partial(_by_sorting, **task), partial(_by_narrowing, **task)
     )
 
 
 def quantiles(
-    df: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    shares: Mapping[str, float],
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per group that has values: their `count` and a column for each of `shares`.
 
     A quantile is interpolated linearly at position `share * (count - 1)` of the sorted values,
-    so the median of an even number is the mean of the middle two.
+    so the median of an even number is the mean of the middle two. `also` are further aggregates.
     """
 
     def neighbours(count: Column) -> dict[str, Column]:
@@ -94,10 +143,11 @@ def quantiles(
         below, above = F.col(f"_below_{name}"), F.col(f"_above_{name}")
         fraction = (F.col("count") - 1) * share % 1
         between = below * (1 - fraction) + above * fraction
-        return F.when(below == above, below).otherwise(between).alias(name)
+        return F.when(below == above, below).otherwise(between)
 
-    found = values_at_ranks(df, keys, value, neighbours)
-    return found.select(*keys, "count", *(interpolate(*item) for item in shares.items()))
+    found = values_at_ranks(df, keys, value, neighbours, also)
+    found = found.withColumns({name: interpolate(name, share) for name, share in shares.items()})
+    return found.drop(*(f"_{side}_{name}" for name in shares for side in ("below", "above")))
 
 
 def medians(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:

@@ -21,14 +21,11 @@ def unparsed(column: str, parsed: Column | str) -> Check:
 
 def failing_rows(df: DataFrame, checks: Mapping[str, Check]) -> DataFrame:
     """Each row once for every check that it fails, with that `reason` and the `raw_value`."""
-    findings = (
-        F.when(
-            check.fails,
-            F.struct(
-                F.lit(reason).alias("reason"),
-                (F.col(check.column) if check.column else F.lit(None)).cast("string").alias("raw_value"),
-            ),
-        )
-        for reason, check in checks.items()
-    )
+
+    def finding(reason: str, check: Check) -> Column:
+        cell = F.col(check.column) if check.column else F.lit(None)
+        entry = F.struct(F.lit(reason).alias("reason"), cell.cast("string").alias("raw_value"))
+        return F.when(check.fails, entry)
+
+    findings = (finding(*item) for item in checks.items())
     return df.select("*", F.inline(F.array_compact(F.array(*findings))))

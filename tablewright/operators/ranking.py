@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.literals import constant, quoted
-from tablewright.operators.partitioning import SLICE, slice_in_order
+from tablewright.operators.partitioning import SLICE, slice_in_order, task_per_slice
 
 
 def first_per_group(
@@ -71,4 +71,5 @@ def cumulative_shares(df: DataFrame, value: str, ties: str) -> DataFrame:
     # share fall between two slices nor keep it from ending at 1.
     running = F.least(sums[number] + F.sum(value).over(so_far), sums[number + 1])
     share = F.when(position == rows_before[-1], 1.0).otherwise(running / sums_before[-1])
-    return sliced.withColumns({"position": position, "cumulative_share": share}).drop(SLICE)
+    ranked = task_per_slice(sliced).withColumns({"position": position, "cumulative_share": share})
+    return ranked.drop(SLICE)

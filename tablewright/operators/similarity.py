@@ -3,9 +3,12 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.literals import constant
+from tablewright.operators.columns import with_columns_once
 from tablewright.operators.joins import lookup
 from tablewright.scratch import checkpoint
 
@@ -13,6 +16,7 @@ from tablewright.scratch import checkpoint
 # Larger ones would have too many triples, and meet on single words.
 _LARGEST_WITH_TRIPLES = 40
 _TRIPLE = 3
+_COUNTERS = 1 << 16
 
 _CHUNK = 64
 
@@ -23,19 +27,27 @@ def _share_of(size: Column, share: Fraction) -> Column:
 
 
 def _rarest_first(sets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each set's `size`, its hashed words by rising frequency, and how many only it has."""
-    words = sets.select("set", *keys, F.explode("words").alias("word")).select(
-        "set", F.xxhash64(*keys, "word").alias("word")
-    )
-    counted = lookup(words, words.groupBy("word").count(), ["word"])
-    ordered = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
+    """Each set's `size` and its hashed words, `ordered` by rising frequency.
+
+    Any order that all sets share gives the same pairs; this one gives few false candidates. So
+    frequencies may be rough, and a fixed number of hashed counters serves instead of a join.
+    """
+
+    def counter(word: Column) -> Column:
+        return F.pmod(word, _COUNTERS).cast("int")
+
+    hashed = F.transform("words", lambda word: F.xxhash64(*keys, word))
+    words = sets.select(F.explode(hashed).alias("word"))
+    used = words.groupBy(counter(F.col("word"))).count().toArrow()
+    counts = np.zeros(_COUNTERS, dtype=np.int64)
+    counts[used[0]] = used[1]
+    frequency = constant(counts.tolist(), "array<bigint>")
+
+    rated = F.transform(hashed, lambda word: F.struct(frequency[counter(word)], word.alias("word")))
     # Two stand-in words that all sets have let even the smallest ones form a triple.
-    padded = F.concat(ordered, F.array_repeat(F.lit(0).cast("bigint"), _TRIPLE - 1))
-    return counted.groupBy("set").agg(
-        F.count("*").cast("int").alias("size"),
-        F.count_if(F.col("count") == 1).cast("int").alias("unshared"),
-        padded.alias("ordered"),
-    )
+    stand_ins = F.array_repeat(F.lit(0).cast("bigint"), _TRIPLE - 1)
+    ordered = F.concat(F.sort_array(rated)["word"], stand_ins)
+    return sets.select("set", F.size("words").alias("size"), ordered.alias("ordered"))
 
 
 def _signatures(sets: DataFrame, shared: Fraction, width: int) -> DataFrame:
@@ -45,8 +57,7 @@ def _signatures(sets: DataFrame, shared: Fraction, width: int) -> DataFrame:
     skipped. `reach` is the most words that the two could have in common, given that choice.
     """
     skippable = F.col("size") - _share_of(F.col("size"), shared)
-    chosen = sets.where(F.col("unshared") <= skippable)
-    first = F.col("unshared")
+    chosen, first = sets, F.lit(0)
     for step in range(width):
         chosen = chosen.withColumn(f"at_{step}", F.explode(F.sequence(first, skippable + step)))
         first = F.col(f"at_{step}") + 1
@@ -105,7 +116,8 @@ def similar_pairs(
     candidates = _with_both(_candidates(checkpoint(_rarest_first(sets, keys)), threshold), sets)
     for key in keys:
         candidates = candidates.where(F.col(f"{key}_a") == F.col(f"{key}_b"))
-    shared = F.size(F.array_intersect("words_a", "words_b"))
+    in_common = F.size(F.array_intersect("words_a", "words_b"))
+    candidates, shared = with_columns_once(candidates, {"shared": in_common}), F.col("shared")
     either = F.size("words_a") + F.size("words_b") - shared
     different = candidates.where(shared >= _share_of(either, threshold)).select(
         "set_a", "set_b", (shared / either).alias("similarity")

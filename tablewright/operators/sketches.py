@@ -66,10 +66,11 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, error: float) ->
             F.count("*").alias("_rows"),
         )
     )
-    merged = lanes.agg(
+    # Unlike a global aggregate, a grouped one never has to combine no sketches, which fails.
+    merged = lanes.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("_sketch"), tracked).alias("_sketch"),
         F.sum("_rows").alias("total"),
-    ).where(F.col("total") > 0)
+    )
     most = F.lit(math.ceil(1 / (min_share - error)))
     leaders = merged.select(
         F.inline(F.call_function("approx_top_k_estimate", F.col("_sketch"), most)), "total"

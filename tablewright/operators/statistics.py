@@ -15,9 +15,8 @@ _EDGE_MARGIN = 0.001
 
 
 def moments(value: Column | str) -> list[Column]:
-    """The aggregates `count`, `mean`, `std` (of a sample), `min` and `max`."""
+    """The aggregates `mean`, `std` (of a sample), `min` and `max`."""
     return [
-        F.count(value).alias("count"),
         F.avg(value).alias("mean"),
         F.stddev_samp(value).alias("std"),
         F.min(value).alias("min"),
@@ -35,15 +34,11 @@ def summarize(
     """
     values = df.where(F.isnotnull(value)).select(*keys, F.col(value).cast("double").alias(value))
     if rank_error is None:
-        exact = quantiles(values, keys, value, QUARTILES).drop("count")
-        summary = lookup(values.groupBy(*keys).agg(*moments(value)), exact, keys)
-    else:
-        # Merging sketches can add to their error, so each is asked for half of it.
-        sketch = F.percentile_approx(value, list(QUARTILES.values()), round(2 / rank_error))
-        summary = values.groupBy(*keys).agg(*moments(value), sketch.alias("_quartiles"))
-        summary = summary.withColumns(
-            {name: F.get("_quartiles", index) for index, name in enumerate(QUARTILES)}
-        )
+        return quantiles(values, keys, value, QUARTILES, moments(value)).select(*keys, *STATISTICS)
+    # Merging sketches can add to their error, so each is asked for half of it.
+    sketch = F.percentile_approx(value, list(QUARTILES.values()), round(2 / rank_error))
+    quartiles = (sketch[index].alias(name) for index, name in enumerate(QUARTILES))
+    summary = values.groupBy(*keys).agg(F.count("*").alias("count"), *moments(value), *quartiles)
     return summary.where(F.col("count") > 0).select(*keys, *STATISTICS)
 
 

@@ -4,10 +4,12 @@ A text is split into words once, however many rules there are, and single-word t
 looked up among them. A regular expression runs only for a phrase whose first word was found.
 """
 
+import operator
 import os
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,11 @@ from tablewright.functions.text import (
 )
 from tablewright.operators.columns import with_columns_once
 
+_WORDS = "_words"
+
+# Spark turns a longer IN list into a hash set, but is slow to search a shorter one.
+_LONGEST_UNHASHED_LIST = 10
+
 
 @dataclass(frozen=True)
 class Phrase:
@@ -77,18 +84,28 @@ def _parse_literal(trigger: str) -> str | Phrase:
     return text if first_word[0] == text else Phrase(re.escape(text), [first_word[0]])
 
 
-def _labels(rule_set: RuleSet, text: Column, words: Column) -> Column:
+def _words_among(wanted: Collection[str]) -> Column:
+    """The text's words that are `wanted`. Words hold no quotes, so they need no escaping."""
+    if len(wanted) <= _LONGEST_UNHASHED_LIST:
+        few = constant(sorted(wanted), "array<string>")
+        return F.filter(_WORDS, lambda word: F.array_contains(few, word))
+    listed = ", ".join(f"'{word}'" for word in sorted(wanted))
+    return F.expr(f"filter({_WORDS}, _word -> _word IN ({listed}))")
+
+
+def _labels(rule_set: RuleSet, text: Column) -> Column:
     labels_of_word: dict[str, list[str]] = {}
     by_phrase = []
     for label, trigger in rule_set.triggers():
         if isinstance(trigger, str):
             labels_of_word.setdefault(trigger, []).append(label)
         else:
-            possible = F.arrays_overlap(words, F.lit(list(trigger.first_words)))
-            by_phrase.append(F.when(possible & text.rlike(trigger.bounded_pattern()), label))
+            starts = (F.array_contains(_WORDS, word) for word in trigger.first_words)
+            matches = reduce(operator.or_, starts) & text.rlike(trigger.bounded_pattern())
+            by_phrase.append(F.when(matches, label))
 
     table = constant(labels_of_word, "map<string,array<string>>")
-    by_word = F.flatten(F.transform(words, lambda word: F.coalesce(table[word], F.array())))
+    by_word = F.flatten(F.transform(_words_among(labels_of_word), lambda word: table[word]))
     in_order = constant(list(rule_set.rules), "array<string>")
     found = F.array_intersect(in_order, F.concat(by_word, F.array(*by_phrase)))
     return F.get(found, 0) if rule_set.first_only else join_tags(found)
@@ -98,12 +115,12 @@ def tag_text(df: DataFrame, text: str, rule_sets: Mapping[str, RuleSet]) -> Data
     """Add a column for each rule set. It is null where no rule applies or the text is null."""
     if not rule_sets:
         return df
-    wanted = sorted(set().union(*(rule_set.words() for rule_set in rule_sets.values())))
-    folded, words = F.col("_folded"), F.col("_words")
-    found = F.array_intersect(split_words(folded), constant(wanted, "array<string>"))
-    scanned = with_columns_once(df.withColumn("_folded", fold_case(F.col(text))), {"_words": found})
-    tags = {name: _labels(rule_set, folded, words) for name, rule_set in rule_sets.items()}
-    return scanned.withColumns(tags).drop("_folded", "_words")
+    wanted = set().union(*(rule_set.words() for rule_set in rule_sets.values()))
+    folded = df.withColumn("_folded", fold_case(F.col(text)))
+    split = folded.withColumn(_WORDS, split_words(F.col("_folded")))
+    scanned = with_columns_once(split, {_WORDS: _words_among(wanted)})
+    tags = {name: _labels(rule_set, F.col("_folded")) for name, rule_set in rule_sets.items()}
+    return scanned.withColumns(tags).drop("_folded", _WORDS)
 
 
 def explode_tags(df: DataFrame, keys: Sequence[str], tag_lists: Sequence[str]) -> DataFrame:

@@ -29,7 +29,9 @@ def _anchored_terms(vocabulary: DataFrame, term: str, label: str) -> DataFrame:
     counted = lookup(tokens, tokens.groupBy("_token").agg(F.count("*").alias("_uses")), ["_token"])
     is_symbol = ~F.col("_token").rlike(WORD_CHARACTER)
     rarest = (is_symbol, "_uses", F.length("_token").desc(), "_token")
-    return keep_first(counted, ["_term", label], *rarest).drop("_uses")
+    is_one_word = ~is_symbol & (F.col("_term") == F.col("_token"))
+    anchored = keep_first(counted, ["_term", label], *rarest)
+    return anchored.select("_term", label, "_token", is_one_word.alias("_is_one_word"))
 
 
 def _stands_alone(text: Column, term: Column) -> Column:
@@ -64,6 +66,5 @@ def tag_by_terms(
     else:
         # A text must not be shuffled once for each of its tokens, so it rejoins afterwards.
         candidates = tokens.drop("_text").join(terms, "_token").join(texts, row_id)
-    is_token = F.col("_term") == F.col("_token")
-    found = candidates.where(is_token | _stands_alone(F.col("_text"), F.col("_term")))
+    found = candidates.where(F.col("_is_one_word") | _stands_alone(F.col("_text"), F.col("_term")))
     return found.select(row_id, label).distinct()

@@ -12,20 +12,20 @@ from tablewright.operators.partitioning import spread
 from tablewright.operators.sketches import sketch_profile
 from tablewright.sources.exports import bind_columns, check_files, file_records
 from tablewright.sources.sinks import Output
-from tablewright.sources.tables import POSTINGS, PRODUCTS, read_table
+from tablewright.sources.tables import POSTINGS, PRODUCTS, Layout, read_table
 
 _ARCHIVES = {"products": ("product_files", PRODUCTS), "postings": ("posting_files", POSTINGS)}
 _RAW_TABLES = {"product_listings": PRODUCTS, "job_postings": POSTINGS}
 
 
-def _archived_records(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def _archived_records(spark: SparkSession, data_dir: str, table: str, layout: Layout) -> DataFrame:
     files = read_table(spark, data_dir, table).select("file_id", "content")
-    return file_records(spread(files, "file_id"))
+    return file_records(spread(files, "file_id"), layout)
 
 
 def archived_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all archived product exports as one raw table."""
-    return bind_columns(_archived_records(spark, data_dir, "product_files"), PRODUCTS)
+    return bind_columns(_archived_records(spark, data_dir, "product_files", PRODUCTS), PRODUCTS)
 
 
 def archived_listing_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def archived_listing_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_csv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write, and return, the missing columns and misshapen records of every archived export."""
     findings = (
-        check_files(_archived_records(spark, data_dir, table), layout).select(
+        check_files(_archived_records(spark, data_dir, table, layout), layout).select(
             F.lit(source).alias("source"), "*"
         )
         for source, (table, layout) in _ARCHIVES.items()

@@ -1,13 +1,13 @@
 """The course that both batch jobs take: read, profile, clean, report and write."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.concurrency import run_together
 from tablewright.operators.profile import profile_table
-from tablewright.plans.reports import Report, write_reports
+from tablewright.plans.reports import Bundle
 from tablewright.scratch import checkpoint, materialize
 from tablewright.sources.exports import CsvExports, log_rejected, with_row_order
 from tablewright.sources.sinks import Output
@@ -34,7 +34,7 @@ class EtlJob:
 
     layout: Layout
     clean: Callable[[DataFrame], DataFrame]
-    reports: Callable[[DataFrame], Mapping[str, Report]]
+    reports: Bundle
 
     def run(self, spark: SparkSession, input_path: str, output: Output) -> DataFrame:
         """Turn the CSV exports at `input_path` into datasets, and return the cleaned one.
@@ -60,7 +60,7 @@ class EtlJob:
             cleaned = materialize(self.clean(raw))
             steps = [
                 lambda: write_cleaned(cleaned, output),
-                lambda: write_reports(self.reports(cleaned), output),
+                lambda: self.reports.write(cleaned, output),
             ]
             return run_together(spark, steps)[0]
 

@@ -3,7 +3,7 @@
 What is not known stays null; nothing is given a default.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +14,12 @@ from tablewright.functions.money import salary_amount, salary_currency, salary_u
 from tablewright.functions.numbers import to_number, to_whole_number
 from tablewright.functions.text import blank_to_null, drop_trailing_number, strip
 from tablewright.operators.columns import filter_nonblank, require_columns, with_columns_once
-from tablewright.operators.fill import fill_gaps
-from tablewright.operators.impute import impute_median
+from tablewright.operators.fill import fill_large_groups, fill_small_groups
+from tablewright.operators.impute import impute_large_groups, impute_small_groups
+from tablewright.operators.partitioning import Operator, by_group_size
 from tablewright.operators.tagging import tag_text
 from tablewright.plans.postings.rules import DESCRIPTION_RULES
-from tablewright.scratch import checkpoint
+from tablewright.scratch import checkpoint, materialize
 from tablewright.sources.tables import POSTINGS, ROW_ID
 
 # Postings that agree in these columns are expected to pay alike.
@@ -26,6 +27,17 @@ PEER_KEYS = ("company", "job_title", "experience_level")
 
 COMPANY_ATTRIBUTES = ("company_size", "company_type", "company_sector", "company_industry")
 
+# Each typed column, with the raw column that it is read from and the function that reads it.
+FIELDS = {
+    "company_rating": ("company_rating", to_number),
+    "company_founded": ("company_founded", to_whole_number),
+    "company_revenue": ("company_revenue", blank_to_null),
+    "dates": ("dates", utc_date),
+    "salary_unit": ("salary_estimate", salary_unit),
+    "currency": ("salary_estimate", salary_currency),
+    "amount": ("salary_estimate", salary_amount),
+}
+
 # The names that pandas and Spark give to a saved index column, whose header is blank.
 _SAVED_INDEX = ("Unnamed: 0", "_c0")
 
@@ -41,23 +53,10 @@ def clean_company(postings: DataFrame) -> DataFrame:
     return filter_nonblank(named, "company")
 
 
-def parse_fields(postings: DataFrame) -> DataFrame:
-    """Type the rating, founding year, revenue and date, and take the salary text apart.
-
-    The salary gives `salary_unit`, `currency` and the `amount` that the posting itself states.
-    """
-    salary = F.col("salary_estimate")
-    return postings.withColumns(
-        {
-            "company_rating": to_number(F.col("company_rating")),
-            "company_founded": to_whole_number(F.col("company_founded")),
-            "company_revenue": blank_to_null(F.col("company_revenue")),
-            "dates": utc_date(F.col("dates")),
-            "salary_unit": salary_unit(salary),
-            "currency": salary_currency(salary),
-            "amount": salary_amount(salary),
-        }
-    )
+def parse_fields(postings: DataFrame, columns: Collection[str] = tuple(FIELDS)) -> DataFrame:
+    """Set those of the `FIELDS` that are asked for. `amount` is what a posting itself states."""
+    parsed = {name: parse(F.col(raw)) for name, (raw, parse) in FIELDS.items() if name in columns}
+    return postings.withColumns(parsed)
 
 
 def tag_descriptions(
@@ -79,8 +78,8 @@ def parse_postings(postings: DataFrame, columns: Sequence[str] | None = None) ->
     With `columns`, only those are computed and returned. `salary_estimate` is still raw text.
     """
     require_columns(postings, POSTINGS.required)
-    tagged = tag_descriptions(clean_company(postings), columns or tuple(DESCRIPTION_RULES))
-    parsed = parse_fields(tagged)
+    wanted = columns or [*DESCRIPTION_RULES, *FIELDS]
+    parsed = parse_fields(tag_descriptions(clean_company(postings), wanted), wanted)
     return parsed.select(*map(quoted, columns)) if columns else drop_raw_columns(parsed)
 
 
@@ -95,12 +94,24 @@ def complete_postings(parsed: DataFrame) -> DataFrame:
     has_salary = {"amount", *PEER_KEYS} <= set(parsed.columns)
     if not attributes and not has_salary:
         return parsed
-    completed = parsed = checkpoint(parsed)
-    if attributes:
-        completed = fill_gaps(completed, ["company"], attributes, ROW_ID)
-    if has_salary:
-        completed = impute_median(completed, PEER_KEYS, "amount", "salary_estimate", donors=parsed)
-    return completed
+
+    def completion(impute: Callable[..., DataFrame], fill: Callable[..., DataFrame]) -> Operator:
+        def complete(rows: DataFrame) -> DataFrame:
+            if has_salary:
+                rows = impute(rows, PEER_KEYS, "amount", "salary_estimate")
+            return fill(rows, ["company"], attributes, ROW_ID) if attributes else rows
+
+        return complete
+
+    # Peers share their company, so for ordinary companies one shuffle serves both steps.
+    in_place = completion(impute_small_groups, fill_small_groups)
+    divided = completion(impute_large_groups, fill_large_groups)
+    return by_group_size(
+        checkpoint(parsed),
+        ["company"],
+        small=lambda rows: in_place(rows.repartition("company")),
+        large=lambda rows: divided(materialize(rows)),
+    )
 
 
 def cleaned_columns(postings: DataFrame) -> list[str]:
@@ -117,6 +128,11 @@ def clean_postings(postings: DataFrame, columns: Sequence[str] | None = None) ->
     """
     require_columns(postings, [ROW_ID, *POSTINGS.required])
     columns = columns or cleaned_columns(postings)
+    if "amount" in postings.columns:
+        # A further column must not be taken for the parsed salary that has the same name.
+        aside = ["_amount" if name == "amount" else name for name in columns]
+        return clean_postings(postings.withColumnRenamed("amount", "_amount"), aside).toDF(*columns)
+
     needed = [name for name in columns if name != "salary_estimate"]
     if "salary_estimate" in columns:
         needed += ["amount", *PEER_KEYS]

@@ -11,44 +11,50 @@ from tablewright.scratch import checkpoint
 
 # A word with the symbols that tool names hold (C++, C#, Node.js, T-SQL), or any other character.
 _TOKEN = r"(?U)\w++(?:[.-]\w++)*+[+#]*+|\S"
-_CONJUNCTIONS = ("and", "or")
+_WORD_BUT_NO_CONJUNCTION = r"(?i)\A(?!(?:and|or)\z)\P{L}*+\p{L}"
 _MAX_WORDS = 2
 
+# Two words are one name, as in "Power BI", if the first is mostly followed by the second.
+_MIN_COHESION = 0.5
+
 
 def _phrase_uses(postings: DataFrame) -> DataFrame:
-    """The `uses` of each short phrase in each `context`: two tokens before it and one after.
+    """The `uses` of each short phrase between two tokens on its left and one on its right.
 
     Descriptions repeat whole lines, so equal lines are counted first and then read once.
     """
     lines = postings.select(F.explode(F.split("job_description", "\n")).alias("line"))
-    padded = F.concat(F.lit(["", ""]), F.regexp_extract_all("line", F.lit(_TOKEN), 0))
-    tokenized = lines.groupBy("line").count().select(padded.alias("tokens"), "count")
-    spans = tokenized.select("*", F.posexplode("tokens").alias("at", "first")).withColumn(
-        "words", F.explode(F.sequence(F.lit(1), F.lit(_MAX_WORDS)))
-    )
+    tokens = F.regexp_extract_all("line", F.lit(_TOKEN), 0).alias("tokens")
+    tokenized = lines.groupBy("line").count().select(tokens, "count")
 
     def token(offset: Column | int) -> Column:
         return F.get("tokens", F.col("at") + offset)
 
-    def is_word(text: Column) -> Column:
-        return text.rlike(r"\p{L}") & ~text.isin(*_CONJUNCTIONS)
-
     words = F.col("words")
-    spelling = F.array_join(F.slice("tokens", F.col("at") + 1, words), " ")
-    context = F.xxhash64(F.lower(F.concat_ws(" ", token(-2), token(-1), token(words))))
+    spelling = F.array_join(F.slice("tokens", F.col("at") + 1, words), " ").alias("spelling")
+    around = F.xxhash64(F.lower(F.format_string("%s %s", token(-1), token(words)))).alias("around")
     return (
-        spans.where(is_word(F.col("first")) & is_word(token(words - 1)))
-        .groupBy(spelling.alias("spelling"), context.alias("context"))
+        tokenized.select("*", F.posexplode("tokens").alias("at", "first"))
+        .where(F.col("first").rlike(_WORD_BUT_NO_CONJUNCTION))
+        .withColumn("words", F.explode(F.sequence(F.lit(1), F.lit(_MAX_WORDS))))
+        .where(token(words - 1).rlike(_WORD_BUT_NO_CONJUNCTION))
+        .groupBy(spelling, around, F.lower(token(-2)).alias("earlier"))
         .agg(F.sum("count").alias("uses"))
         .withColumn("phrase", F.lower("spelling"))
     )
 
 
-def _known_phrases(vocabulary: DataFrame) -> DataFrame:
+def _in_contexts(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Mark the `known` phrases, and give each use a `context` in which all skills look alike."""
     built_in = vocabulary.sparkSession.tvf.explode(constant(SKILLS, "array<string>"))
-    terms = vocabulary.select("term").union(built_in)
-    phrases = terms.select(F.lower(strip(F.col("term"))).alias("phrase")).distinct()
-    return phrases.withColumn("known", F.lit(True))
+    terms = vocabulary.select("term").union(built_in).select(F.lower(strip(F.col("term"))))
+    known = terms.toDF("phrase").dropna().distinct()
+    endings = known.select(F.substring_index("phrase", " ", -1).alias("earlier")).distinct()
+
+    marked = lookup(uses, known.withColumn("known", F.lit(True)), ["phrase"])
+    masked = lookup(marked, endings.withColumn("mask", F.lit("a skill")), ["earlier"])
+    context = F.xxhash64(F.coalesce("mask", "earlier"), "around").alias("context")
+    return masked.select("phrase", "spelling", "known", context, "uses")
 
 
 def discover_terms(
@@ -56,29 +62,37 @@ def discover_terms(
 ) -> DataFrame:
     """Phrases that stand where known skills stand, but are in neither list of skills.
 
-    A context such as "experience with ... and" is rated by the share of its uses that known
-    skills fill. A phrase's `score` is the mean rating of the places where it occurs. Gives the
-    `term` in its commonest spelling, its `mentions`, and the number of `contexts` it shares
-    with known skills, best first.
+    A context such as "exposure to ... or" is rated by the share of its uses that known skills
+    fill. A phrase's `score` is the mean rating of the places where it occurs. Gives the `term`
+    in its commonest spelling, its `mentions`, and the number of `contexts` that it shares with
+    known skills, best first.
     """
-    uses = checkpoint(lookup(_phrase_uses(postings), _known_phrases(vocabulary), ["phrase"]))
+    uses = checkpoint(_in_contexts(_phrase_uses(postings), vocabulary))
     filled_by_known = F.sum(F.when(F.col("known"), F.col("uses"))) / F.sum("uses")
-    contexts = uses.groupBy("context").agg(filled_by_known.alias("rating")).dropna()
+    ratings = uses.groupBy("context").agg(filled_by_known.alias("rating")).dropna()
 
     spellings = (
-        lookup(uses.where(F.isnull("known")), contexts, ["context"])
+        lookup(uses.where(F.isnull("known")), ratings, ["context"])
         .groupBy("phrase", "spelling")
         .agg(
             F.sum("uses").alias("mentions"),
             F.sum(F.col("uses") * F.col("rating")).alias("evidence"),
-            F.count("rating").alias("contexts"),
+            F.count_distinct(F.when(F.isnotnull("rating"), F.col("context"))).alias("contexts"),
         )
     )
     phrases = spellings.groupBy("phrase").agg(
         F.min(F.struct(F.negative("mentions"), "spelling"))["spelling"].alias("term"),
         F.sum("mentions").alias("mentions"),
-        F.sum("contexts").alias("contexts"),
+        F.max("contexts").alias("contexts"),
         (F.sum("evidence") / F.sum("mentions")).alias("score"),
     )
-    proposed = phrases.where((F.col("contexts") >= min_contexts) & (F.col("score") >= min_score))
-    return proposed.drop("phrase").orderBy(F.desc("score"), "term")
+    likely = phrases.where((F.col("contexts") >= min_contexts) & (F.col("score") >= min_score))
+
+    by_first_word = likely.withColumn("phrase", F.substring_index("phrase", " ", 1))
+    totals = uses.groupBy("phrase").agg(F.sum("uses").alias("first_word_mentions"))
+    return (
+        lookup(by_first_word, totals, ["phrase"], "inner")
+        .where(F.col("mentions") > F.col("first_word_mentions") * _MIN_COHESION)
+        .select("term", "mentions", "contexts", "score")
+        .orderBy(F.desc("score"), "term")
+    )

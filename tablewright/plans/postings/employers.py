@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.money import PER_YEAR
-from tablewright.functions.text import name_words, split_tags
+from tablewright.functions.text import blank_to_null, name_words, split_tags
 from tablewright.operators.components import linked_groups
 from tablewright.operators.impute import impute_median
 from tablewright.operators.joins import lookup
+from tablewright.operators.partitioning import spread
 from tablewright.operators.periods import episodes
 from tablewright.operators.quantiles import medians
 from tablewright.operators.ranking import most_frequent
@@ -43,9 +44,9 @@ def company_profiles(postings: DataFrame) -> DataFrame:
         F.avg("company_rating").alias("avg_rating"),
         *last_known,
     )
-    yearly = parsed.where(F.col(UNIT) == PER_YEAR)
-    salaries = impute_median(yearly, PEER_KEYS, "amount", SALARY, donors=parsed)
-    pay = medians(salaries, ["company"], SALARY, "median_yearly_salary")
+    salaries = impute_median(parsed, PEER_KEYS, "amount", SALARY)
+    yearly = checkpoint(salaries.where(F.col(UNIT) == PER_YEAR).select("company", SALARY))
+    pay = medians(yearly, ["company"], SALARY, "median_yearly_salary")
     skills = parsed.select("company", F.explode(split_tags("skills")).alias("top_skill"))
     top_skill = most_frequent(skills, ["company"], "top_skill")
     return facts.join(pay, "company", "left").join(top_skill, "company", "left")
@@ -76,7 +77,8 @@ def benefits_by_sector(jobs: DataFrame) -> DataFrame:
             (companies / F.count("*")).alias("company_share"),
         )
 
-    sectors = per_company.groupBy("company_sector").agg(F.array(*map(figures, BENEFITS)).alias("rows"))
+    rows = F.array(*map(figures, BENEFITS)).alias("rows")
+    sectors = per_company.groupBy("company_sector").agg(rows)
     return sectors.select("company_sector", F.inline("rows"))
 
 
@@ -105,19 +107,27 @@ def standard_names(jobs: DataFrame) -> DataFrame:
     group follows such links over any number of steps.
     """
     counted = jobs.groupBy("company").agg(F.count("*").alias("postings"))
-    signed = counted.withColumn("signature", _signature(name_words(F.col("company"))))
-    # Names without a letter or digit link to nothing, so each stands for itself.
-    identity = F.when(F.col("signature") == "", F.col("company")).otherwise(F.col("signature"))
-    names = checkpoint(signed.withColumn("node", F.unhex(F.md5(identity))))
-
-    long_enough = names.where(F.length("signature") >= _SHORTEST_WITH_TYPOS)
-    keyed = one_edit_keys(long_enough.select("node", "signature").distinct(), "signature")
-    linked = lookup(names, linked_groups(keyed.select("node", "key")), ["node"])
-    grouped = checkpoint(linked.select("company", "postings", F.coalesce("group", "node").alias("group")))
-
-    groups = grouped.groupBy("group").agg(
-        F.min(F.struct(F.negative("postings"), "company"))["company"].alias("standard_name"),
-        F.sum("postings").alias("group_postings"),
+    signature = blank_to_null(_signature(name_words(F.col("company"))))
+    names = checkpoint(counted.withColumn("signature", signature))
+    prominence = F.struct(F.negative("postings").alias("rank"), "company")
+    spellings = checkpoint(
+        names.dropna(subset=["signature"])
+        .groupBy("signature")
+        .agg(F.min(prominence).alias("best"), F.sum("postings").alias("total"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+    long_enough = spread(spellings, "node").where(F.length("signature") >= _SHORTEST_WITH_TYPOS)
+    links = linked_groups(one_edit_keys(long_enough, "signature").select("node", "key"))
+    linked = lookup(spellings, links, ["node"]).withColumn("group", F.coalesce("group", "node"))
+    grouped = checkpoint(linked)
+    standards = grouped.groupBy("group").agg(
+        F.min("best")["company"].alias("standard"), F.sum("total").alias("group_total")
+    )
+    by_signature = lookup(grouped.select("signature", "group"), standards, ["group"])
+    return lookup(names, by_signature, ["signature"]).select(
+        "company",
+        F.coalesce("standard", "company").alias("standard_name"),
+        "postings",
+        F.coalesce("group_total", "postings").alias("group_postings"),
     )
-    named = lookup(grouped, groups, ["group"])
-    return named.select("company", "standard_name", "postings", "group_postings")

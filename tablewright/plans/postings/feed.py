@@ -11,7 +11,7 @@ from tablewright.plans.postings.cleaning import (
     complete_postings,
     parse_postings,
 )
-from tablewright.scratch import checkpoint
+from tablewright.scratch import materialize
 from tablewright.sources.stored_table import StoredTable
 from tablewright.sources.tables import POSTINGS, ROW_ID
 
@@ -38,9 +38,10 @@ def _complete(facts: DataFrame) -> DataFrame:
 
 def _new_and_restated(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The batch's postings, and the stored ones of its companies whose values change by them."""
-    arrived = checkpoint(_stated_facts(batch, _FEED).distinct())
+    arrived = materialize(_stated_facts(batch, _FEED).distinct())
     affected = lookup(stored, arrived.select("company").distinct(), ["company"], "left_semi")
-    earlier = affected.withColumn("_before", F.struct(*_COMPLETED)).drop("salary_estimate")
+    others = lookup(affected, arrived.select(*_KEY), _KEY, "left_anti")
+    earlier = others.withColumn("_before", F.struct(*_COMPLETED)).drop("salary_estimate")
     completed = _complete(earlier.unionByName(arrived, allowMissingColumns=True))
     return completed.where(~F.equal_null("_before", F.struct(*_COMPLETED))).drop("_before")
 
@@ -56,4 +57,5 @@ def merge_postings(postings: DataFrame, feed: DataFrame, path: str, batches: int
     if not table.exists():
         table.upsert(_complete(_stated_facts(postings, _BASE)))
     apply_deliveries(table, feed, _new_and_restated, batches)
-    return table.read().select("source", *cleaned_columns(postings.select(ROW_ID, *POSTINGS.columns)))
+    columns = cleaned_columns(postings.select(ROW_ID, *POSTINGS.columns))
+    return table.read().select("source", *columns)

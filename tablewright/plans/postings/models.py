@@ -54,7 +54,7 @@ def predict_company_sector(postings: DataFrame) -> DataFrame:
     Words are hashed into a fixed number of buckets, which bounds the row of even the largest
     employer.
     """
-    named = clean_company(postings)
+    named = clean_company(postings).withColumnRenamed("company_sector", "label")
     words = name_words(F.concat_ws(" ", "company", "job_description"))
     bucket = F.pmod(F.hash("word"), _WORD_BUCKETS).alias("bucket")
     vocabularies = (
@@ -64,7 +64,7 @@ def predict_company_sector(postings: DataFrame) -> DataFrame:
         .groupBy("company")
         .agg(F.collect_list("bucket").cast("array<string>").alias("words"))
     )
-    sectors = most_frequent(named.withColumnRenamed("company_sector", "label"), ["company"], "label")
+    sectors = most_frequent(named, ["company"], "label")
     companies = named.groupBy("company").agg(F.min(ROW_ID).alias(ROW_ID))
     for part in (sectors, vocabularies):
         companies = lookup(companies, part, ["company"])

@@ -35,7 +35,8 @@ def salary_by_skill(jobs: DataFrame) -> DataFrame:
     """Each skill's pay per unit, and as `premium` its median over that of all postings."""
     # A null skill stands for the whole market, so that one pass yields both medians.
     skills = F.array_append(split_tags("skills"), F.lit(None).cast("string"))
-    stats = summarize(salaried(jobs).withColumn("skill", F.explode(skills)), [UNIT, "skill"], SALARY)
+    by_skill = salaried(jobs).withColumn("skill", F.explode(skills))
+    stats = summarize(by_skill, [UNIT, "skill"], SALARY)
     market = F.max(F.when(F.isnull("skill"), F.col("p50"))).over(Window.partitionBy(UNIT))
     return stats.select(
         UNIT,

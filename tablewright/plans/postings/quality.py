@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.dates import utc_date
-from tablewright.functions.money import salary_amount, salary_unit
-from tablewright.functions.numbers import to_number, to_whole_number
 from tablewright.functions.text import blank_to_null
 from tablewright.operators.quarantine import Check, failing_rows, unparsed
-from tablewright.plans.postings.cleaning import company_name
+from tablewright.plans.postings.cleaning import FIELDS, company_name
 
 
 def quarantined_postings(postings: DataFrame) -> DataFrame:
@@ -17,14 +14,14 @@ def quarantined_postings(postings: DataFrame) -> DataFrame:
     `no_company` costs the whole row, `bad_<field>` one value, and `no_salary_unit` keeps a
     salary out of the reports.
     """
-    salary = F.col("salary_estimate")
-    pays = salary_amount(salary) > 0
+    parsed = {name: parse(F.col(raw)) for name, (raw, parse) in FIELDS.items()}
+    pays = parsed["amount"] > 0
     checks = {
         "no_company": Check(F.isnull(blank_to_null(company_name(F.col("company")))), "company"),
-        "bad_company_rating": unparsed("company_rating", to_number(F.col("company_rating"))),
-        "bad_company_founded": unparsed("company_founded", to_whole_number(F.col("company_founded"))),
-        "bad_dates": unparsed("dates", utc_date(F.col("dates"))),
+        "bad_company_rating": unparsed("company_rating", parsed["company_rating"]),
+        "bad_company_founded": unparsed("company_founded", parsed["company_founded"]),
+        "bad_dates": unparsed("dates", parsed["dates"]),
         "bad_salary": unparsed("salary_estimate", F.when(pays, True)),
-        "no_salary_unit": Check(F.isnull(salary_unit(salary)) & pays, "salary_estimate"),
+        "no_salary_unit": Check(F.isnull(parsed["salary_unit"]) & pays, "salary_estimate"),
     }
     return failing_rows(postings, checks)

@@ -25,9 +25,8 @@ from tablewright.plans.postings import (
     reports,
     skills,
 )
-from tablewright.plans.postings.reports import SALARY, UNIT
+from tablewright.plans.postings.reports import JOB_REPORTS, SALARY, SALARY_REPORTS, UNIT
 from tablewright.plans.postings.rules import DESCRIPTION_RULES
-from tablewright.plans.reports import stack_reports, write_reports
 from tablewright.scratch import checkpoint, materialize
 from tablewright.sources.sinks import Output
 from tablewright.sources.tables import POSTINGS, ROW_ID, read_table
@@ -49,7 +48,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fields(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return cleaning.parse_fields(_postings(spark, data_dir)).select(ROW_ID, *columns)
+    return cleaning.parse_fields(_postings(spark, data_dir), columns).select(ROW_ID, *columns)
 
 
 def _tags(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -62,6 +61,11 @@ def _jobs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return cleaning.clean_postings(postings, columns)
 
 
+def _salaries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The salaried postings, stored for the statistics that read them more than once."""
+    return checkpoint(reports.salaried(_jobs(spark, data_dir, UNIT, SALARY, *columns)))
+
+
 def postings_without_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw postings without their descriptions and without a saved index."""
     return cleaning.drop_raw_columns(_postings(spark, data_dir))
@@ -211,25 +215,26 @@ def describe_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical company rating and the range of founding years."""
-    return reports.company_summary(_jobs(spark, data_dir, "company_rating", "company_founded"))
+    jobs = _jobs(spark, data_dir, "company_rating", "company_founded")
+    return reports.company_summary(checkpoint(jobs))
 
 
 def salary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the mean salary of each pay unit."""
-    return reports.salary_summary(_jobs(spark, data_dir, UNIT, SALARY))
+    return reports.salary_summary(_salaries(spark, data_dir))
 
 
 def jobs_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of the posting market: ratings, founding years and salaries."""
     jobs = _jobs(spark, data_dir, "company_rating", "company_founded", UNIT, SALARY)
-    return reports.jobs_summary(jobs)
+    return reports.jobs_summary(checkpoint(jobs))
 
 
 def salary_stats_by_unit(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write the salary statistics with one folder per pay unit, and return them."""
-    stats = reports.salary_stats_by_unit(_jobs(spark, data_dir, UNIT, SALARY))
+    stats = reports.salary_stats_by_unit(_salaries(spark, data_dir))
     return Output.at(spark, output).write(stats, "Salary_Stats_By_Unit", per=UNIT)
 
 
@@ -241,9 +246,8 @@ def salary_distribution(spark: SparkSession, data_dir: str, output: str | None =
 
 def salary_reports_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write both salary reports as one CSV folder per pay unit, and return their figures."""
-    jobs = checkpoint(_jobs(spark, data_dir, UNIT, SALARY))
-    written = write_reports(reports.salary_reports(jobs), Output.at(spark, output, "csv"))
-    return stack_reports(written)
+    written = SALARY_REPORTS.write(_salaries(spark, data_dir), Output.at(spark, output, "csv"))
+    return SALARY_REPORTS.stack(written)
 
 
 def top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,8 +277,8 @@ def job_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the eleven posting reports, and return their figures as one table."""
-    bundle = reports.job_reports(materialize(_jobs(spark, data_dir)))
-    return stack_reports(write_reports(bundle, Output.at(spark, output)))
+    jobs = materialize(_jobs(spark, data_dir))
+    return JOB_REPORTS.stack(JOB_REPORTS.write(jobs, Output.at(spark, output)))
 
 
 def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,13 +305,12 @@ def vacancy_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """What postings that ask for each skill pay, against the whole market."""
-    return pay.salary_by_skill(_jobs(spark, data_dir, UNIT, SALARY, "skills"))
+    return pay.salary_by_skill(_salaries(spark, data_dir, "skills"))
 
 
 def salary_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary quartiles per pay unit: by level, by sector, by both and overall."""
-    jobs = _jobs(spark, data_dir, UNIT, SALARY, "experience_level", "company_sector")
-    return pay.salary_benchmarks(jobs)
+    return pay.salary_benchmarks(_salaries(spark, data_dir, "experience_level", "company_sector"))
 
 
 def salary_clipped_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,8 +320,7 @@ def salary_clipped_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_pay_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more or less each employer pays than the market for the same titles."""
-    needed = ["company", "job_title", UNIT, "amount"]
-    return pay.company_pay_premium(cleaning.parse_postings(_postings(spark, data_dir), needed))
+    return pay.company_pay_premium(_jobs(spark, data_dir, "company", "job_title", UNIT, "amount"))
 
 
 def imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,8 +348,8 @@ def approx_monthly_market(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write a small summary per month, and answer months, quarters and years from those."""
-    needed = ["company", "dates", UNIT, "amount"]
-    summaries = monthly.monthly_summaries(cleaning.parse_postings(_postings(spark, data_dir), needed))
+    jobs = _jobs(spark, data_dir, "company", "dates", UNIT, "amount")
+    summaries = monthly.monthly_summaries(jobs)
     return monthly.market_by_period(Output.at(spark, output).write(summaries, "Monthly_Summaries"))
 
 

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import split_tags
 from tablewright.operators.columns import metrics_long
 from tablewright.operators.joins import lookup
-from tablewright.operators.profile import basic_info, null_counts, numeric_stats, type_counts
 from tablewright.operators.quantiles import medians
 from tablewright.operators.ranking import frequencies, top_k
 from tablewright.operators.statistics import histogram, summarize
 from tablewright.plans.etl import EtlJob
 from tablewright.plans.postings.cleaning import clean_postings
-from tablewright.plans.reports import Report
-from tablewright.sources.tables import POSTINGS, ROW_ID
+from tablewright.plans.reports import Bundle, Report, technical_reports
+from tablewright.sources.tables import POSTINGS
 
 UNIT = "salary_unit"
 SALARY = "salary_estimate"
@@ -84,29 +83,23 @@ def job_type_distribution(jobs: DataFrame) -> DataFrame:
     return frequencies(jobs.select(F.explode(split_tags("job_type")).alias("job_type")), "job_type")
 
 
-def salary_reports(jobs: DataFrame) -> dict[str, Report]:
-    """The two reports that are written as one output per pay unit."""
-    return {
-        "Salary_Stats_By_Unit": Report(salary_stats_by_unit(jobs), (UNIT,), per=UNIT),
-        "Salary_Distribution": Report(salary_distribution(jobs), (UNIT, "bin"), per=UNIT),
+SALARY_REPORTS = Bundle(
+    {
+        "Salary_Stats_By_Unit": Report(salary_stats_by_unit, (UNIT,), per=UNIT),
+        "Salary_Distribution": Report(salary_distribution, (UNIT, "bin"), per=UNIT),
     }
-
-
-def job_reports(jobs: DataFrame) -> dict[str, Report]:
-    """All eleven reports. Each reads `jobs`, so pass a stored table rather than a long plan."""
-    data = jobs.drop(ROW_ID)
-    return {
-        "Basic_Info": Report(basic_info(data), ("metric",)),
-        "Data_Types": Report(type_counts(data), ("data_type",)),
-        "Numeric_Stats": Report(numeric_stats(data.drop(SALARY)), ("column_name",)),
-        "Missing_By_Column": Report(null_counts(data), ("column_name",)),
-        "Business_Summary": Report(jobs_summary(data), ("metric",)),
-        "Top_Skills": Report(top_skills(data), ("skill",)),
-        "Experience_Distribution": Report(experience_distribution(data), ("experience_level",)),
-        "JobType_Distribution": Report(job_type_distribution(data), ("job_type",)),
-        "Top_Companies": Report(top_companies(data), ("company",)),
-        **salary_reports(data),
+)
+
+JOB_REPORTS = Bundle(
+    {
+        **technical_reports(SALARY),
+        **SALARY_REPORTS.reports,
+        "Business_Summary": Report(jobs_summary, ("metric",)),
+        "Top_Skills": Report(top_skills, ("skill",)),
+        "Experience_Distribution": Report(experience_distribution, ("experience_level",)),
+        "JobType_Distribution": Report(job_type_distribution, ("job_type",)),
+        "Top_Companies": Report(top_companies, ("company",)),
     }
+)
 
-
-POSTINGS_ETL = EtlJob(POSTINGS, clean_postings, job_reports)
+POSTINGS_ETL = EtlJob(POSTINGS, clean_postings, JOB_REPORTS)

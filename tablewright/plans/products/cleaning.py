@@ -10,6 +10,7 @@ from tablewright.operators.ranking import keep_first
 from tablewright.sources.tables import PRODUCTS, ROW_ID
 
 PRICES = ("discount_price", "actual_price")
+MEASURES = ("discount_percentage", "potential_revenue", "potential_loss_from_discount")
 
 # How each numeric column is read from its scraped text.
 PARSERS = {

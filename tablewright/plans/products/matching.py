@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import name_words
 from tablewright.operators.components import linked_groups
 from tablewright.operators.joins import lookup
+from tablewright.operators.partitioning import with_group_aggregates
 from tablewright.operators.similarity import similar_pairs
 from tablewright.scratch import checkpoint
 from tablewright.sources.tables import ROW_ID
@@ -32,8 +33,8 @@ def identity_groups(listings: DataFrame) -> DataFrame:
     ).where(F.col("text") != "")
     key = F.concat_ws(":", "kind", "text").alias("key")
     linked = checkpoint(linked_groups(links.select("node", key)))
-    groups = linked.groupBy("group").agg(F.min("node").alias("first"), F.count("*").alias("size"))
-    grouped = lookup(linked, groups, ["group"]).withColumnRenamed("node", ROW_ID)
+    figures = {"first": F.min("node"), "size": F.count("*")}
+    grouped = with_group_aggregates(linked, ["group"], figures).withColumnRenamed("node", ROW_ID)
     return lookup(listings.select(ROW_ID), grouped, [ROW_ID]).select(
         ROW_ID,
         F.coalesce("first", ROW_ID).alias("group_id"),

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.columns import with_columns_once
-from tablewright.operators.joins import lookup
+from tablewright.operators.partitioning import with_group_aggregates
 from tablewright.operators.quarantine import Check, failing_rows, unparsed
-from tablewright.plans.products.cleaning import PARSERS, PRICES, priced_listings
+from tablewright.plans.products.cleaning import PARSERS, PRICES
 from tablewright.sources.tables import ROW_ID
 
 
@@ -16,11 +15,10 @@ def quarantined_listings(listings: DataFrame) -> DataFrame:
     The reasons are `bad_<column>` with the unreadable `raw_value`, `unpriced`, and
     `duplicate_name` with the `kept_row_id` of the listing that took their place.
     """
-    kept = priced_listings(listings).groupBy("name").agg(F.min(ROW_ID).alias("kept_row_id"))
     numbers = {f"_{name}": parse(F.col(name)) for name, parse in PARSERS.items()}
-    parsed = with_columns_once(lookup(listings, kept, ["name"]), numbers)
-
     unpriced = F.isnull(F.coalesce(*(f"_{name}" for name in PRICES)))
+    first_priced = {"kept_row_id": F.min(F.when(~unpriced, F.col(ROW_ID)))}
+    parsed = with_group_aggregates(listings.withColumns(numbers), ["name"], first_priced)
     checks = {
         **{f"bad_{name}": unparsed(name, f"_{name}") for name in PARSERS},
         "unpriced": Check(unpriced),

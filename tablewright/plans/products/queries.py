@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from tablewright.functions.money import price_currency
 from tablewright.functions.text import null_tokens
 from tablewright.operators import columns, profile
+from tablewright.operators.partitioning import spread
 from tablewright.operators.ranking import keep_first
 from tablewright.plans import etl
 from tablewright.plans.products import analysis, cleaning, feed, matching, models, quality, reports
-from tablewright.plans.reports import Report, stack_reports, write_reports
-from tablewright.scratch import materialize
+from tablewright.scratch import checkpoint, materialize
 from tablewright.sources.sinks import Output
 from tablewright.sources.tables import PRODUCTS, ROW_ID, read_table
 
@@ -32,6 +32,16 @@ def _priced(spark: SparkSession, data_dir: str, *shown: str) -> DataFrame:
     return cleaning.priced_listings(_listings(spark, data_dir)).select(ROW_ID, *shown)
 
 
+def _stored(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
+    """Some columns of the cleaned catalogue, for jobs that read them more than once."""
+    return checkpoint(clean_products(spark, data_dir).select(*kept))
+
+
+def _report(spark: SparkSession, data_dir: str, output: Output) -> DataFrame:
+    products = materialize(clean_products(spark, data_dir))
+    return reports.PRODUCT_REPORTS.stack(reports.PRODUCT_REPORTS.write(products, output))
+
+
 def listings_without_missing_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw listings with `N/A`, `NaN`, the empty string and the like turned into nulls."""
     cells = {name: null_tokens(F.col(name)) for name in PRODUCTS.columns}
@@ -149,7 +159,8 @@ def profile_products(spark: SparkSession, data_dir: str, output: str | None = No
 
 def numeric_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of each numeric product column."""
-    return profile.numeric_stats(clean_products(spark, data_dir).drop(ROW_ID))
+    numbers = columns.select_numeric(clean_products(spark, data_dir), exclude=[ROW_ID])
+    return profile.numeric_stats(checkpoint(numbers))
 
 
 def approx_numeric_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +171,7 @@ def approx_numeric_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and median list price, mean discount, and total potential revenue and loss."""
-    return reports.product_summary(clean_products(spark, data_dir))
+    return reports.product_summary(_stored(spark, data_dir, "actual_price", *cleaning.MEASURES))
 
 
 def max_discount_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,16 +201,12 @@ def write_cleaned(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def product_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the nine product reports as Parquet, and return their figures as one table."""
-    return stack_reports(write_reports(_bundle(spark, data_dir), Output.at(spark, output)))
+    return _report(spark, data_dir, Output.at(spark, output))
 
 
 def product_reports_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """As `product_reports`, in CSV files that a spreadsheet opens."""
-    return stack_reports(write_reports(_bundle(spark, data_dir), Output.at(spark, output, "csv")))
-
-
-def _bundle(spark: SparkSession, data_dir: str) -> dict[str, Report]:
-    return reports.product_reports(materialize(clean_products(spark, data_dir)))
+    return _report(spark, data_dir, Output.at(spark, output, "csv"))
 
 
 def category_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -214,7 +221,7 @@ def discount_band_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products priced far outside their sub-category's usual range."""
-    return analysis.price_outliers(clean_products(spark, data_dir))
+    return analysis.price_outliers(_stored(spark, data_dir, ROW_ID, "sub_category", "actual_price"))
 
 
 def price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,4 +272,4 @@ def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's list price as learned from names and categories."""
-    return models.predict_list_price(_listings(spark, data_dir))
+    return models.predict_list_price(spread(_listings(spark, data_dir), ROW_ID))

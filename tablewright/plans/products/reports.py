@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.columns import metrics_long, project
 from tablewright.operators.joins import lookup
-from tablewright.operators.profile import basic_info, null_counts, numeric_stats, type_counts
 from tablewright.operators.quantiles import medians
 from tablewright.operators.ranking import top_k
 from tablewright.operators.statistics import histogram
 from tablewright.plans.etl import EtlJob
 from tablewright.plans.products.cleaning import clean_products
-from tablewright.plans.reports import Report
+from tablewright.plans.reports import Bundle, Report, technical_reports
 from tablewright.sources.tables import PRODUCTS, ROW_ID
 
 # The labels of the business summary, with the figure that each shows.
@@ -71,20 +70,15 @@ def price_distribution(products: DataFrame) -> DataFrame:
     return histogram(products, [], "actual_price", "price_range")
 
 
-def product_reports(products: DataFrame) -> dict[str, Report]:
-    """All nine reports. Each reads `products`, so pass a stored table rather than a long plan."""
-    data = products.drop(ROW_ID)
-    return {
-        "Basic_Info": Report(basic_info(data), ("metric",)),
-        "Data_Types": Report(type_counts(data), ("data_type",)),
-        "Numeric_Stats": Report(numeric_stats(data), ("column_name",)),
-        "Missing_By_Column": Report(null_counts(data), ("column_name",)),
-        "Business_Summary": Report(product_summary(products), ("metric",)),
-        "Max_Discount_Product": Report(max_discount_product(products), ("name",)),
-        "Best_Selling": Report(best_selling(products), ("name",)),
-        "Top5_Revenue": Report(top_revenue(products), ("name",)),
-        "Price_Distribution": Report(price_distribution(products), ("bin",)),
+PRODUCT_REPORTS = Bundle(
+    {
+        **technical_reports(),
+        "Business_Summary": Report(product_summary, ("metric",)),
+        "Max_Discount_Product": Report(max_discount_product, ("name",)),
+        "Best_Selling": Report(best_selling, ("name",)),
+        "Top5_Revenue": Report(top_revenue, ("name",)),
+        "Price_Distribution": Report(price_distribution, ("bin",)),
     }
+)
 
-
-PRODUCTS_ETL = EtlJob(PRODUCTS, clean_products, product_reports)
+PRODUCTS_ETL = EtlJob(PRODUCTS, clean_products, PRODUCT_REPORTS)

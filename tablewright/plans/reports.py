@@ -1,45 +1,73 @@
-"""Bundles of named reports."""
+"""Bundles of named reports on one table."""
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.concurrency import run_together
 from tablewright.operators.columns import select_numeric
-from tablewright.operators.profile import cells
+from tablewright.operators.profile import basic_info, cells, null_counts, numeric_stats, type_counts
 from tablewright.sources.sinks import Output
+from tablewright.sources.tables import ROW_ID
 
 
 class Report(NamedTuple):
-    """A table, the columns that identify its rows, and optionally one to split its output by."""
+    """How to compute a report, the columns that identify its rows, and one to split it by."""
 
-    table: DataFrame
+    build: Callable[[DataFrame], DataFrame]
     key: tuple[str, ...]
     per: str | None = None
 
 
-def write_reports(reports: Mapping[str, Report], output: Output) -> dict[str, Report]:
-    """Write each report under its name, replacing earlier ones, and return them as written."""
-    written = output.write_all(
-        {name: report.table for name, report in reports.items()},
-        per={name: report.per for name, report in reports.items() if report.per},
-    )
-    return {name: report._replace(table=written[name]) for name, report in reports.items()}
+def technical_reports(*not_summarized: str) -> dict[str, Report]:
+    """The four reports that suit any cleaned table."""
 
+    def without(report: Callable[[DataFrame], DataFrame], *columns: str) -> Callable:
+        return lambda table: report(table.drop(ROW_ID, *columns))
 
-def stack_reports(reports: Mapping[str, Report]) -> DataFrame:
-    """All figures of a bundle as one table of (`report`, `item`, `metric`, `value`).
+    return {
+        "Basic_Info": Report(without(basic_info), ("metric",)),
+        "Data_Types": Report(without(type_counts), ("data_type",)),
+        "Numeric_Stats": Report(without(numeric_stats, *not_summarized), ("column_name",)),
+        "Missing_By_Column": Report(without(null_counts), ("column_name",)),
+    }
 
-    `item` is a row's key, its parts joined by `|`, and `metric` names a numeric column.
-    """
 
-    def figures(name: str, report: Report) -> DataFrame:
-        parts = [F.col(column).cast("string") for column in report.key]
-        item = parts[0] if len(parts) == 1 else F.concat_ws("|", *parts)
-        metrics = select_numeric(report.table, exclude=report.key).columns
-        rows = cells(report.table.withColumn("item", item), metrics, "double", keep=["item"])
-        return rows.select(F.lit(name), "*").toDF("report", "item", "metric", "value")
+@dataclass(frozen=True)
+class Bundle:
+    """Reports by name. Each reads the table anew, so pass a stored one rather than a long plan."""
 
-    return reduce(DataFrame.union, (figures(*entry) for entry in reports.items()))
+    reports: Mapping[str, Report]
+
+    def build(self, table: DataFrame) -> dict[str, DataFrame]:
+        """Every report on `table`."""
+        return {name: report.build(table) for name, report in self.reports.items()}
+
+    def write(self, table: DataFrame, output: Output) -> dict[str, DataFrame]:
+        """Write every report under its name, side by side, and return them as written."""
+
+        def write_one(name: str, report: Report) -> DataFrame:
+            return output.write(report.build(table), name, report.per)
+
+        jobs = (partial(write_one, *entry) for entry in self.reports.items())
+        return dict(zip(self.reports, run_together(table.sparkSession, jobs)))
+
+    def stack(self, results: Mapping[str, DataFrame]) -> DataFrame:
+        """All figures of the reports as one table of (`report`, `item`, `metric`, `value`).
+
+        `item` is a row's key, its parts joined by `|`, and `metric` names a numeric column.
+        """
+
+        def figures(name: str, result: DataFrame) -> DataFrame:
+            key = self.reports[name].key
+            parts = [F.col(column).cast("string") for column in key]
+            item = parts[0] if len(parts) == 1 else F.concat_ws("|", *parts)
+            metrics = select_numeric(result, exclude=key).columns
+            rows = cells(result.withColumn("item", item), metrics, "double", keep=["item"])
+            return rows.select(F.lit(name), "*").toDF("report", "item", "metric", "value")
+
+        return reduce(DataFrame.union, (figures(*entry) for entry in results.items()))

@@ -34,7 +34,7 @@ def number(text: str) -> str:
     """A decimal number as a finite double."""
     pattern = r"[ \t-\r]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t-\r]*"
     value = f"TRY_CAST({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({value}), {value}, NULL)"
 
 
 def grouped_number(text: str) -> str:
@@ -144,8 +144,8 @@ def histogram(rows: str) -> str:
                              ELSE abs(low) * 0.001 END AS margin FROM extremes)),
     bins AS (
         SELECT grp, bin,
-            CASE WHEN bin = 0 THEN start - lowering ELSE bin * ((stop - start) / 5) + start END AS lo,
-            CASE WHEN bin = 4 THEN stop ELSE (bin + 1) * ((stop - start) / 5) + start END AS hi
+            if(bin = 0, start - lowering, bin * ((stop - start) / 5) + start) AS lo,
+            if(bin = 4, stop, (bin + 1) * ((stop - start) / 5) + start) AS hi
         FROM (SELECT *, unnest([0, 1, 2, 3, 4]) AS bin FROM spans))
     SELECT bins.grp, bin, lo, hi, printf('(%.3f, %.3f]', lo, hi) AS label,
         count(*) FILTER (WHERE (bin = 0 OR x > lo) AND (bin = 4 OR x <= hi)) AS count

@@ -12,6 +12,8 @@ byte-order mark and empty lines are skipped.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tablewright.functions.text import blank_to_null
+
 _INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 _UNQUOTED = r"(?:[^,\r\n]+|\r(?!\n|\z))*+"
 _CELL = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_UNQUOTED}'
@@ -29,8 +31,8 @@ def split_records(content: Column) -> Column:
 
 
 def first_record(content: Column) -> Column:
-    """The text of a whole file's header, or the empty string if it has none."""
-    return F.regexp_extract(content, _RECORD, 1)
+    """The text of a whole file's header, or null if it has none."""
+    return blank_to_null(F.regexp_extract(content, _RECORD, 1))
 
 
 def split_fields(record: Column) -> Column:

@@ -1,8 +1,8 @@
 """Reading folders of CSV exports whose headers differ from file to file.
 
-Files are first turned into a table of records: the columns that identify the file, the `header`
-names, the `record_no` and the `record` text. The header itself is record 0, so that a file
-without data still has a row. `check_files` and `bind_columns` take that table.
+Files are first turned into a table of records: the columns that identify the file, what its
+`header` says, the `record_no` and the `record` text. The header itself is record 0, so that a
+file without data still has a row. `check_files` and `bind_columns` take that table.
 """
 
 import logging
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.literals import constant, quoted
 from tablewright.functions.text import blank_to_null, null_tokens
+from tablewright.operators.columns import with_columns_once
 from tablewright.operators.joins import lookup
-from tablewright.scratch import checkpoint
+from tablewright.scratch import checkpoint, materialize
 from tablewright.sources.csv_records import (
     assemble_records,
     cell_text,
@@ -37,20 +38,29 @@ _LOGGED_FILES = 20
 _log = logging.getLogger(__name__)
 
 
-def _header_names(record: Column) -> Column:
-    return F.transform(split_fields(record), cell_text)
+def _with_header(files: DataFrame, record: Column, layout: Layout) -> DataFrame:
+    """Add the `header`: its `width`, the layout's `absent` columns and all their `indexes`."""
+    named = with_columns_once(files, {"header": F.transform(split_fields(record), cell_text)})
+    absent = F.array_except(constant(layout.required, "array<string>"), "header")
+    indexes = F.transform(
+        constant(layout.schema.names, "array<string>"),
+        lambda name: (F.array_position("header", name) - 1).cast("int"),
+    )
+    width = F.array_size("header").alias("width")
+    header = F.struct(width, absent.alias("absent"), indexes.alias("indexes"))
+    return named.withColumn("header", header)
 
 
 def _file_columns(records: DataFrame) -> list[str]:
     return [quoted(name) for name in records.columns if name not in _RECORD_COLUMNS]
 
 
-def file_records(files: DataFrame) -> DataFrame:
+def file_records(files: DataFrame, layout: Layout) -> DataFrame:
     """The records of a table with one whole CSV file in each `content`. Other columns stay."""
-    split = files.withColumn("_records", split_records(F.col("content"))).drop("content")
-    headed = split.withColumn("header", _header_names(F.get("_records", 0)))
-    records = headed.select("*", F.posexplode_outer("_records").alias("record_no", "record"))
-    return records.withColumn("record_no", F.zeroifnull("record_no").cast("bigint")).drop("_records")
+    content = F.col("content")
+    numbered = F.posexplode_outer(split_records(content)).alias("record_no", "record")
+    records = _with_header(files, first_record(content), layout).select("*", numbered)
+    return records.withColumn("record_no", F.zeroifnull("record_no").cast("bigint")).drop("content")
 
 
 def check_files(records: DataFrame, layout: Layout) -> DataFrame:
@@ -60,10 +70,9 @@ def check_files(records: DataFrame, layout: Layout) -> DataFrame:
     fields than the header.
     """
     is_data = F.col("record_no") > 0
-    absent = F.array_except(constant(layout.required, "array<string>"), "header")
     findings = {
-        "_absent": F.when(~is_data, F.array_join(absent, ", ")),
-        "_surplus": F.when(is_data, F.size(split_fields(F.col("record"))) - F.size("header")),
+        "_absent": F.when(~is_data, F.array_join("header.absent", ", ")),
+        "_surplus": F.when(is_data, F.size(split_fields(F.col("record"))) - F.col("header.width")),
     }
     missing = F.max("_absent")
     status = F.when(missing == "", "ok").when(missing != "", "missing_columns").otherwise("empty")
@@ -87,18 +96,10 @@ def bind_columns(records: DataFrame, layout: Layout) -> DataFrame:
     Files that lack a required column give no rows. Short records are padded with nulls, and
     the usual spellings of a missing value become null.
     """
-
-    def field(name: Column) -> Column:
-        return F.get("_fields", (F.array_position("header", name) - 1).cast("int"))
-
-    required = constant(layout.required, "array<string>")
-    complete = F.forall(required, lambda name: F.array_contains("header", name))
-    fields = F.transform(constant(layout.schema.names, "array<string>"), field)
-    parsed = (
-        records.where((F.col("record_no") > 0) & complete)
-        .withColumn("_fields", split_fields(F.col("record")))
-        .withColumn("_cells", F.transform(F.transform(fields, cell_text), null_tokens))
-    )
+    accepted = records.where((F.col("record_no") > 0) & (F.array_size("header.absent") == 0))
+    split = with_columns_once(accepted, {"_fields": split_fields(F.col("record"))})
+    fields = F.transform("header.indexes", lambda index: F.get("_fields", index))
+    parsed = split.withColumn("_cells", F.transform(F.transform(fields, cell_text), null_tokens))
     columns = (F.get("_cells", index).alias(name) for index, name in enumerate(layout.columns))
     return parsed.select(*_file_columns(records), "record_no", *columns)
 
@@ -114,7 +115,7 @@ def _with_file_id(files: DataFrame) -> DataFrame:
     return files.select(F.zeroifnull(number.try_cast("bigint")).alias("file_id"), "*")
 
 
-def _large_file_records(text: DataFrame) -> DataFrame:
+def _large_file_records(text: DataFrame, layout: Layout) -> DataFrame:
     lines = text.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -122,10 +123,8 @@ def _large_file_records(text: DataFrame) -> DataFrame:
         F.col("value").alias("line"),
     )
     records = checkpoint(assemble_records(lines))
-    headers = records.where(F.col("record_no") == 0).select(
-        "file", _header_names(F.col("record")).alias("header")
-    )
-    return lookup(records, _with_file_id(headers), ["file"])
+    headers = _with_header(records.where(F.col("record_no") == 0), F.col("record"), layout)
+    return lookup(records, materialize(_with_file_id(headers.select("file", "header"))), ["file"])
 
 
 class CsvExports:
@@ -148,20 +147,21 @@ class CsvExports:
         small = self._scan.where(is_small).select("_metadata.file_path", "value")
         self._small = _with_file_id(small.toDF("file", "content"))
         large = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-        self._large = [] if large.isEmpty() else [_large_file_records(large)]
+        self._large = [] if large.isEmpty() else [_large_file_records(large, layout)]
 
     def rows(self) -> DataFrame:
         """All records of the accepted files as one raw table, each with its `POSITION`."""
-        parts = [file_records(self._small), *self._large]
+        parts = [file_records(self._small, self._layout), *self._large]
         return bind_columns(reduce(DataFrame.unionByName, parts), self._layout)
 
     def check(self) -> DataFrame:
         """The findings of `check_files` for every file."""
-        return self._check([file_records(self._small), *self._large])
+        return self._check([file_records(self._small, self._layout), *self._large])
 
     def rejected(self) -> DataFrame:
         """The files that give no rows because they are empty or lack a required column."""
-        headers = file_records(self._small.withColumn("content", first_record(F.col("content"))))
+        first_lines = self._small.withColumn("content", first_record(F.col("content")))
+        headers = file_records(first_lines, self._layout)
         large_headers = (records.where(F.col("record_no") == 0) for records in self._large)
         rejected = self._check([headers, *large_headers]).where(F.col("status") != "ok")
         return rejected.select("file_id", "file", "status", "missing_columns")

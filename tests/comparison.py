@@ -49,7 +49,8 @@ def assert_matches_sql(df: DataFrame, statement: str, data_dir: str) -> None:
     found = df.toArrow()
 
     def columns(table) -> list[tuple[str, str]]:
-        return [(field.name, str(getattr(field.type, "value_type", field.type))) for field in table.schema]
+        types = (str(getattr(kind, "value_type", kind)) for kind in table.schema.types)
+        return list(zip(table.schema.names, types))
 
     assert columns(found) == columns(expected), f"{columns(found)} instead of {columns(expected)}"
     assert_same_rows(*(zip(*table.to_pydict().values()) for table in (found, expected)))
