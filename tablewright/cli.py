@@ -1,12 +1,17 @@
 """The command line: `python -m tablewright --help`."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
+from tablewright.plans.audit import queries as audit_queries
+from tablewright.plans.postings import queries as posting_queries
 from tablewright.plans.postings.reports import POSTINGS_ETL
+from tablewright.plans.products import queries as product_queries
 from tablewright.plans.products.reports import PRODUCTS_ETL
 from tablewright.session import build_session
 from tablewright.sources.exports import CsvExports
@@ -15,6 +20,12 @@ from tablewright.streaming import postings, products
 from tablewright.streaming.jobs import FILES_PER_BATCH
 
 _JOBS = {"products": PRODUCTS_ETL, "postings": POSTINGS_ETL}
+_QUERIES = {
+    name: query
+    for module in (product_queries, posting_queries, audit_queries)
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if query.__module__ == module.__name__ and not name.startswith("_")
+}
 _STREAMS = {
     "catalogue": products.CATALOGUE,
     "daily-prices": products.DAILY_PRICES,
@@ -23,10 +34,13 @@ _STREAMS = {
     "company-attributes": postings.COMPANY_ATTRIBUTE_TABLE,
     "skill-demand": postings.SKILL_DEMAND,
 }
+_SALARY_ESTIMATES = "salary-estimates"
 
 
 def _etl(spark: SparkSession, options: argparse.Namespace) -> int:
-    _JOBS[options.kind].run(spark, options.input, Output(options.output, options.format))
+    job = _JOBS[options.kind]
+    job = replace(job, layout=job.layout.keeping(*options.keep))
+    job.run(spark, options.input, Output(options.output, options.format))
     return 0
 
 
@@ -36,10 +50,21 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0 if written.where("status <> 'ok'").isEmpty() else 1
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> int:
+    query = _QUERIES[options.name]
+    if "output" in inspect.signature(query).parameters:
+        query(spark, options.tables, options.output)
+    else:
+        Output(options.output).write(query(spark, options.tables), options.name)
+    return 0
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
-    stream = _STREAMS[options.name].start(
-        spark, options.inbox, options.output, options.files_per_batch, options.every
-    )
+    if options.name == _SALARY_ESTIMATES:
+        job = postings.salary_estimates(spark.read.parquet(options.history))
+    else:
+        job = _STREAMS[options.name]
+    stream = job.start(spark, options.inbox, options.output, options.files_per_batch, options.every)
     stream.awaitTermination()
     return 0
 
@@ -50,30 +75,52 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(dest="command", required=True)
 
-    for name, action, purpose in (
-        ("etl", _etl, "profile, clean and report on CSV exports"),
-        ("validate", _validate, "check CSV exports; exits with 1 if any would be rejected"),
-    ):
-        command = commands.add_parser(name, help=purpose)
-        command.add_argument("kind", choices=_JOBS)
-        command.add_argument("input", help="a CSV file, a folder of them or a pattern")
-        command.add_argument("output", help="the folder in which datasets are written or replaced")
-        command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
-        command.set_defaults(action=action)
+    exports = argparse.ArgumentParser(add_help=False)
+    exports.add_argument("kind", choices=_JOBS)
+    exports.add_argument("input", help="a CSV file, a folder of them or a pattern")
+    exports.add_argument("output", help="the folder in which datasets are written or replaced")
+    exports.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+
+    etl = commands.add_parser(
+        "etl", parents=[exports], help="profile, clean and report on CSV exports"
+    )
+    etl.add_argument("--keep", nargs="+", default=[], metavar="COLUMN", help="further columns")
+    etl.set_defaults(action=_etl)
+
+    validate = commands.add_parser(
+        "validate", parents=[exports], help="check CSV exports; exits with 1 if any is rejected"
+    )
+    validate.set_defaults(action=_validate)
+
+    summaries = (f"  {name}: {query.__doc__.splitlines()[0]}" for name, query in _QUERIES.items())
+    query = commands.add_parser(
+        "query",
+        help="run one job on a folder of Parquet tables",
+        epilog="\n".join(["queries:", *summaries]),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=_QUERIES, metavar="name", help="one of those listed below")
+    query.add_argument("tables", help="the folder that holds the raw tables")
+    query.add_argument("output", help="the folder in which datasets are written or replaced")
+    query.set_defaults(action=_query)
 
     stream = commands.add_parser("stream", help="keep a table current while files arrive")
-    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("name", choices=[*_STREAMS, _SALARY_ESTIMATES])
     stream.add_argument("inbox", help="where CSV exports or Parquet feed files arrive")
     stream.add_argument("output", help="the folder for the table and the stream's checkpoint")
     stream.add_argument("--every", help='keep running at an interval such as "1 minute"')
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    stream.add_argument("--history", help=f"the raw postings that {_SALARY_ESTIMATES} draws on")
     stream.set_defaults(action=_stream)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "stream" and options.name == _SALARY_ESTIMATES and not options.history:
+        parser.error(f"{_SALARY_ESTIMATES} needs --history")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = SparkSession.getActiveSession() or build_session(f"tablewright {options.command}")
     return options.action(spark, options)

@@ -1,4 +1,4 @@
-"""Constants and column references that are safe for any content."""
+"""Constants and column names that are safe for any content."""
 
 import json
 

@@ -38,10 +38,11 @@ def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame
     Spark copies an expression into every place in a filter or a lambda where its column is used.
     It cannot see through a generator, so one that yields each row once prevents the copies.
     """
-    extended = df.withColumns(dict(columns))
-    others = [quoted(name) for name in extended.columns if name not in columns]
-    generated = F.inline(F.array(F.struct(*map(quoted, columns))))
-    return extended.select(*others, generated).select(*map(quoted, extended.columns))
+    copies = {name: f"_once_{index}" for index, name in enumerate(columns)}
+    generated = F.inline(F.array(F.struct(*map(quoted, columns)))).alias(*copies.values())
+    extended = df.withColumns(dict(columns)).select("*", generated)
+    replaced = extended.withColumns({name: F.col(copy) for name, copy in copies.items()})
+    return replaced.drop(*copies.values())
 
 
 def filter_nonblank(df: DataFrame, column: str) -> DataFrame:

@@ -96,7 +96,7 @@ def predict_amount(examples: DataFrame, penalty: float = 2.0, passes: int = 30)
     if low == high:
         return _result(examples, examples, F.lit(low).cast("double"))
 
-    encoded = _with_features(examples)
+    encoded = checkpoint(_with_features(examples).drop("tokens"))
     learner = LinearRegression(
         labelCol="_log",
         predictionCol="_predicted",

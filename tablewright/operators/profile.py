@@ -1,6 +1,5 @@
 """Describing any table: its columns, values, nulls and duplicate rows."""
 
-import operator
 from collections.abc import Sequence
 from functools import reduce
 
@@ -32,10 +31,10 @@ def cells(
     df: DataFrame, columns: Sequence[str], data_type: str, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One (`column_name`, `value`) row per cell, so that one aggregate serves all `columns`."""
-    values = F.array(*(F.col(quoted(name)).cast(data_type) for name in columns))
-    exploded = F.posexplode(values.cast(f"array<{data_type}>")).alias("_index", "value")
+    values = ", ".join(f"CAST({quoted(name)} AS {data_type})" for name in columns)
+    exploded = f"posexplode(CAST(array({values}) AS array<{data_type}>)) AS (_index, value)"
     name = F.get(constant(list(columns), "array<string>"), "_index").alias("column_name")
-    return df.select(*keep, exploded).select(*keep, name, "value")
+    return df.selectExpr(*keep, exploded).select(*keep, name, "value")
 
 
 def head_rows(df: DataFrame, order: str, rows: int = 5) -> DataFrame:
@@ -70,7 +69,7 @@ def _row_totals(df: DataFrame) -> DataFrame:
     names = [f"_{index}" for index in range(len(df.columns))]
     distinct = df.toDF(*names).groupBy(*names).count()
     copies = F.col("count")
-    nulls = reduce(operator.add, (F.isnull(name).cast("int") for name in names))
+    nulls = F.expr(" + ".join(f"int({name} IS NULL)" for name in names))
     totals = {"rows": copies, "duplicate_rows": copies - 1, "missing_cells": copies * nulls}
     return distinct.agg(*(F.zeroifnull(F.sum(term)).alias(name) for name, term in totals.items()))
 
@@ -104,7 +103,6 @@ def _text_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     present = cells(df, columns, "string").where(F.isnotnull("value"))
     counts = present.groupBy("column_name", "value").agg(F.count("*").alias("_rows"))
     return counts.groupBy("column_name").agg(
-        F.sum("_rows").alias("count"),
         F.count("*").alias("distinct_count"),
         F.min(F.struct(F.negative("_rows"), "value"))["value"].alias("top"),
         F.max("_rows").alias("freq"),
@@ -115,16 +113,20 @@ def describe(df: DataFrame) -> DataFrame:
     """One row per column with its type, its nulls and the statistics that suit the type.
 
     Numeric columns get the `STATISTICS`. Others get their `distinct_count`, their commonest
-    value `top`, ties taking the smallest, and its count `freq`.
+    value `top`, ties taking the smallest, and its count `freq`. Statistics that suit none of
+    the columns are left out.
     """
     numeric = select_numeric(df).columns
     others = [name for name in df.columns if name not in numeric]
     described = column_info(df).withColumnRenamed("non_null", "count")
-    numbers = cells(df if numeric else df.limit(0), numeric, "double")
-    for stats in (_text_stats(df, others), summarize(numbers, ["column_name"], "value")):
-        described = described.join(F.broadcast(stats.drop("count")), "column_name", "left")
-    distinct = F.when(F.col("column_name").isin(others), F.zeroifnull("distinct_count"))
-    return described.withColumn("distinct_count", distinct).orderBy("position")
+    if others:
+        distinct = F.when(F.col("column_name").isin(others), F.zeroifnull("distinct_count"))
+        described = described.join(F.broadcast(_text_stats(df, others)), "column_name", "left")
+        described = described.withColumn("distinct_count", distinct)
+    if numeric:
+        stats = summarize(cells(df, numeric, "double"), ["column_name"], "value").drop("count")
+        described = described.join(F.broadcast(stats), "column_name", "left")
+    return described.orderBy("position")
 
 
 def profile_table(df: DataFrame, order: str) -> dict[str, DataFrame]:

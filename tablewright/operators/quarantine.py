@@ -27,5 +27,5 @@ def failing_rows(df: DataFrame, checks: Mapping[str, Check]) -> DataFrame:
         entry = F.struct(F.lit(reason).alias("reason"), cell.cast("string").alias("raw_value"))
         return F.when(check.fails, entry)
 
-    findings = (finding(*item) for item in checks.items())
-    return df.select("*", F.inline(F.array_compact(F.array(*findings))))
+    checked = df.withColumn("_findings", F.array(*(finding(*item) for item in checks.items())))
+    return checked.select("*", F.inline(F.array_compact("_findings"))).drop("_findings")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -12,10 +13,9 @@ from tablewright.operators.columns import with_columns_once
 from tablewright.operators.joins import lookup
 from tablewright.scratch import checkpoint
 
-# Sets up to this size meet on three shared words, which few unrelated sets have in common.
-# Larger ones would have too many triples, and meet on single words.
-_LARGEST_WITH_TRIPLES = 40
-_TRIPLE = 3
+# On how many shared words two sets must meet, by the size of the smaller. Few unrelated sets
+# share three rare words, but a large set would have too many triples.
+_WIDTH_BY_SIZE = {(1, 40): 3, (41, 200): 2, (201, 2**31 - 1): 1}
 _COUNTERS = 1 << 16
 
 _CHUNK = 64
@@ -44,8 +44,8 @@ def _rarest_first(sets: DataFrame, keys: Sequence[str]) -> DataFrame:
     frequency = constant(counts.tolist(), "array<bigint>")
 
     rated = F.transform(hashed, lambda word: F.struct(frequency[counter(word)], word.alias("word")))
-    # Two stand-in words that all sets have let even the smallest ones form a triple.
-    stand_ins = F.array_repeat(F.lit(0).cast("bigint"), _TRIPLE - 1)
+    # Stand-in words that all sets have let even the smallest ones form a triple.
+    stand_ins = F.array_repeat(F.lit(0).cast("bigint"), max(_WIDTH_BY_SIZE.values()) - 1)
     ordered = F.concat(F.sort_array(rated)["word"], stand_ins)
     return sets.select("set", F.size("words").alias("size"), ordered.alias("ordered"))
 
@@ -70,17 +70,14 @@ def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs (`set_a`, `set_b`) that include all similar ones, by prefix and position filters."""
     size = F.col("size")
     of_smaller, of_both = 2 * threshold / (1 + threshold), threshold / (1 + threshold)
-    is_large = size > _LARGEST_WITH_TRIPLES
-    may_match_small = _share_of(size, threshold) <= _LARGEST_WITH_TRIPLES
-    smaller = _signatures(ranked.where(~is_large), of_smaller, _TRIPLE).union(
-        _signatures(ranked.where(is_large), of_smaller, 1)
-    )
-    larger = _signatures(ranked.where(may_match_small), threshold, _TRIPLE).union(
-        _signatures(ranked.where(is_large), threshold, 1)
-    )
-    met = smaller.toDF("signature", "set_a", "size_a", "reach_a").join(
-        larger.toDF("signature", "set_b", "size_b", "reach_b"), "signature"
-    )
+    smaller, larger = [], []
+    for (least, most), width in _WIDTH_BY_SIZE.items():
+        may_match = (size >= least) & (_share_of(size, threshold) <= most)
+        smaller.append(_signatures(ranked.where(size.between(least, most)), of_smaller, width))
+        larger.append(_signatures(ranked.where(may_match), threshold, width))
+    side_a = reduce(DataFrame.union, smaller).toDF("signature", "set_a", "size_a", "reach_a")
+    side_b = reduce(DataFrame.union, larger).toDF("signature", "set_b", "size_b", "reach_b")
+    met = side_a.join(side_b, "signature")
     in_order = F.array("size_a", "set_a") < F.array("size_b", "set_b")
     needed = _share_of(F.col("size_a") + F.col("size_b"), of_both)
     possible = met.where(in_order & (F.least("reach_a", "reach_b") >= needed))

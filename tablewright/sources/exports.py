@@ -25,6 +25,7 @@ from tablewright.sources.csv_records import (
     split_fields,
     split_records,
 )
+from tablewright.sources.files import input_files
 from tablewright.sources.tables import ROW_ID, Layout
 
 # Files up to this size are each read by one task, without a shuffle. Larger ones are split.
@@ -168,10 +169,8 @@ class CsvExports:
 
     def _check(self, parts: list[DataFrame]) -> DataFrame:
         # Scans skip files of no bytes, so every listed file is given a record 0 of its own.
-        paths = [path.replace(":///", ":/", 1) for path in self._scan.inputFiles()]
-        listed = self._scan.sparkSession.createDataFrame(
-            pa.table({"file": pa.array(paths, pa.string())})
-        )
+        paths = pa.array(input_files(self._scan), pa.string())
+        listed = self._scan.sparkSession.createDataFrame(pa.table({"file": paths}))
         records = reduce(DataFrame.unionByName, parts).unionByName(
             _with_file_id(listed).withColumn("record_no", F.lit(0)), allowMissingColumns=True
         )

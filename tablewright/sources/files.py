@@ -2,7 +2,23 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_files(scan: DataFrame) -> list[str]:
+    """The files behind a scan, spelled as its `_metadata.file_path` spells them.
+
+    `DataFrame.inputFiles` would call the JVM once for every file.
+    """
+    listing = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles())
+    paths = listing.mkString("\n")
+    return [path.replace(":///", ":/", 1) for path in paths.split("\n") if path]
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings under which Spark looks up a long list of files in a task per core, not per file."""
+    tasks = spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
 
 
 class Folder:

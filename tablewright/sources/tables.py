@@ -24,6 +24,10 @@ class Layout:
     columns: tuple[str, ...]
     optional: tuple[str, ...] = ()
 
+    def keeping(self, *extra: str) -> "Layout":
+        """This layout with further optional columns, which cleaning passes through."""
+        return Layout((*self.columns, *extra), (*self.optional, *extra))
+
     @property
     def required(self) -> list[str]:
         """The columns without which an input is rejected."""

@@ -1,13 +1,14 @@
 """Running a stream from an inbox folder into a stored table."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tablewright.operators.partitioning import Operator
 from tablewright.session import configured
+from tablewright.sources.files import Folder, listing_settings
 from tablewright.sources.stored_table import StoredTable
 from tablewright.sources.tables import ROW_ID, Layout
 
@@ -27,6 +28,10 @@ def first_arrivals(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates([ROW_ID])
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class StreamJob(ABC):
     """A stream whose table and checkpoint live in one folder, from which it also resumes."""
 
@@ -43,7 +48,7 @@ class StreamJob(ABC):
         writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
-        with configured(spark, settings):
+        with configured(spark, settings | listing_settings(spark)):
             return writer.trigger(**trigger).start()
 
     def catch_up(
@@ -68,21 +73,26 @@ class StreamJob(ABC):
 class FeedJob(StreamJob):
     """A job on a crawl feed that arrives as Parquet files.
 
-    With `keys`, the result is an aggregate, of which each batch updates the changed rows.
-    Without, each result row is appended exactly once.
+    With `keys`, each batch inserts or replaces the rows that it changed, after passing them
+    through `per_batch`. Without, each result row is appended exactly once.
     """
 
     layout: Layout
-    transform: Callable[[DataFrame], DataFrame]
+    transform: Operator
     keys: tuple[str, ...] = ()
+    per_batch: Operator = _unchanged
+
+    def recompute(self, feed: DataFrame) -> DataFrame:
+        """What the stream's table holds once all of a static `feed` has arrived."""
+        return self.per_batch(self.transform(feed))
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The table as of the last finished batch; empty before the first."""
         table = self._table(spark, folder)
         if self.keys and table.exists():
             return table.read()
-        nothing = self.transform(spark.createDataFrame([], self.layout.feed_schema))
-        if self.keys:
+        nothing = self.recompute(spark.createDataFrame([], self.layout.feed_schema).limit(0))
+        if self.keys or not Folder(spark, folder).names():
             return nothing
         return spark.read.schema(nothing.schema).parquet(f"{folder}/table")
 
@@ -97,6 +107,8 @@ class FeedJob(StreamJob):
         writer = self.transform(feed).writeStream
         if not self.keys:
             return writer.format("parquet").option("path", f"{folder}/table")
-        # A batch that is run again after a stop yields the same totals, which is harmless.
+        # A batch that is run again after a stop yields the same rows, which is harmless.
         table = self._table(spark, folder)
-        return writer.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
+        return writer.outputMode("update").foreachBatch(
+            lambda changed, _: table.upsert(self.per_batch(changed))
+        )

@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import split_tags
 from tablewright.operators.impute import peer_medians
+from tablewright.operators.joins import lookup
 from tablewright.plans.postings.cleaning import COMPANY_ATTRIBUTES, PEER_KEYS, parse_postings
 from tablewright.plans.postings.rules import DESCRIPTION_RULES
-from tablewright.scratch import materialize
+from tablewright.scratch import checkpoint, materialize
 from tablewright.sources.tables import POSTINGS, ROW_ID
 from tablewright.streaming.jobs import FeedJob, first_arrivals
 
-# A stream has no adaptive execution to split hot join keys, so the medians are salted instead.
-_SALTS = 16
-
 
 def enrich(feed: DataFrame) -> DataFrame:
     """Each posting once: cleaned, tagged and parsed, with nothing taken from other rows."""
@@ -24,13 +22,20 @@ def enrich(feed: DataFrame) -> DataFrame:
     return first_arrivals(parse_postings(feed, columns))
 
 
-def estimate_salaries(feed: DataFrame, medians: DataFrame) -> DataFrame:
-    """For each posting that states no salary, the number and the median of its known peers."""
+def without_salary(feed: DataFrame) -> DataFrame:
+    """Each posting that states no positive salary, once, with what identifies its peers."""
     parsed = parse_postings(feed, [ROW_ID, *PEER_KEYS, "amount"])
-    unpaid = first_arrivals(parsed.where(F.zeroifnull("amount") <= 0))
-    salted = unpaid.withColumn("_salt", F.pmod(F.hash(ROW_ID), _SALTS))
-    copies = medians.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, [*PEER_KEYS, "_salt"], "left").select(
+    return first_arrivals(parsed.where(F.zeroifnull("amount") <= 0).drop("amount"))
+
+
+def estimate_salaries(batch: DataFrame, medians: DataFrame) -> DataFrame:
+    """For each posting of a batch, the number and the median salary of its known peers.
+
+    The medians grow with the history, so they are first narrowed to the keys of the batch.
+    """
+    postings = materialize(batch)
+    relevant = lookup(medians, postings.select(*PEER_KEYS).distinct(), PEER_KEYS, "left_semi")
+    return relevant.join(postings, list(PEER_KEYS), "right").select(
         ROW_ID,
         "company",
         F.zeroifnull("peers").alias("peers"),
@@ -71,9 +76,10 @@ def skill_demand(feed: DataFrame) -> DataFrame:
 
 def salary_estimates(history: DataFrame) -> FeedJob:
     """The job that estimates missing salaries from the raw postings of a fixed `history`."""
-    known = parse_postings(history, [*PEER_KEYS, "amount"])
+    known = checkpoint(parse_postings(history, [*PEER_KEYS, "amount"]))
     medians = materialize(peer_medians(known, PEER_KEYS, "amount"))
-    return FeedJob(POSTINGS, partial(estimate_salaries, medians=medians))
+    estimate = partial(estimate_salaries, medians=medians)
+    return FeedJob(POSTINGS, without_salary, keys=(ROW_ID,), per_batch=estimate)
 
 
 ENRICHED_POSTINGS = FeedJob(POSTINGS, enrich)

@@ -14,7 +14,9 @@ from tablewright.operators.joins import lookup
 from tablewright.operators.quarantine import unparsed
 from tablewright.plans.etl import REJECTED_FILES
 from tablewright.plans.products.cleaning import PARSERS, PRICES, clean_products, priced_listings
+from tablewright.session import configured
 from tablewright.sources.exports import CsvExports, log_rejected, with_row_order
+from tablewright.sources.files import listing_settings
 from tablewright.sources.sinks import Output
 from tablewright.sources.stored_table import StoredTable
 from tablewright.sources.tables import PRODUCTS, ROW_ID
@@ -95,7 +97,8 @@ class CatalogueFromExports(StreamJob):
         paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in files.collect()]
         if not paths:
             return
-        exports = CsvExports(spark, paths, PRODUCTS)
+        with configured(spark, listing_settings(spark)):
+            exports = CsvExports(spark, paths, PRODUCTS)
         table = self._table(spark, folder)
 
         def name_rejected() -> None:

@@ -35,7 +35,7 @@ def assert_matches_batch(spark, job, path, inbox, folder):
     for part in range(2):
         pq.write_table(feed.take(order[part::2]), inbox / f"{part}.parquet")
         stored = job.catch_up(spark, str(inbox), folder)
-    assert_same_rows(stored.collect(), job.transform(spark.read.parquet(path)).collect())
+    assert_same_rows(stored.collect(), job.recompute(spark.read.parquet(path)).collect())
 
 
 @pytest.mark.parametrize(
