@@ -17,8 +17,8 @@ def _usable(amount: str) -> Column:
     return F.when(F.col(amount) > 0, F.col(amount))
 
 
-def _donors(df: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
-    return df.where(F.col(amount) > 0).dropna(subset=list(keys))
+def _has_key(keys: Sequence[str]) -> Column:
+    return reduce(operator.and_, map(F.isnotnull, keys), F.lit(True))
 
 
 def peer_medians(df: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
@@ -26,14 +26,13 @@ def peer_medians(df: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
 
     A row with a null in its key is not known to be comparable with any other, and is left out.
     """
-    found = quantiles(_donors(df, keys, amount), keys, amount, {"peer_median": 0.5})
-    return found.withColumnRenamed("count", "peers")
+    donors = df.where((F.col(amount) > 0) & _has_key(keys))
+    return quantiles(donors, keys, amount, {"peer_median": 0.5}).withColumnRenamed("count", "peers")
 
 
 def impute_small_groups(df: DataFrame, keys: Sequence[str], amount: str, output: str) -> DataFrame:
     """`impute_median` for groups that are known to fit one task each."""
-    has_peers = reduce(operator.and_, map(F.isnotnull, keys))
-    median = F.median(F.when(has_peers, _usable(amount))).over(Window.partitionBy(*keys))
+    median = F.median(F.when(_has_key(keys), _usable(amount))).over(Window.partitionBy(*keys))
     return df.withColumn(output, F.coalesce(_usable(amount), median))
 
 
@@ -69,8 +68,23 @@ def leave_one_out_median(df: DataFrame, keys: Sequence[str], amount: str, output
     def remaining(rank: str) -> Column:
         return F.when(F.col(rank) < F.col(amount), F.col(rank)).otherwise(F.col(f"{rank}_next"))
 
-    middles = values_at_ranks(_donors(df, keys, amount), keys, amount, around_the_middle)
-    middles = middles.where(F.col("count") > 1).drop("count")
-    joined = lookup(df.where(F.col(amount) > 0), middles, keys)
+    wanted = around_the_middle(F.col("_count"))
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*keys).orderBy(amount)
+        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        places = {"_rank": F.row_number().over(group) - 1, "_count": F.count("*").over(whole)}
+        middles = {
+            name: F.max(F.when(F.col("_rank") == rank, F.col(amount))).over(whole)
+            for name, rank in wanted.items()
+        }
+        return rows.withColumns(places).withColumns(middles).drop("_rank")
+
+    def by_join(rows: DataFrame) -> DataFrame:
+        middles = values_at_ranks(rows, keys, amount, around_the_middle)
+        return lookup(rows, materialize(middles.withColumnRenamed("count", "_count")), keys)
+
+    placed = by_group_size(df.where(F.col(amount) > 0), keys, by_window, by_join)
     median = (remaining("_low") + remaining("_high")) / 2
-    return joined.withColumn(output, median).drop("_low", "_low_next", "_high", "_high_next")
+    estimate = F.when(_has_key(keys) & (F.col("_count") > 1), median)
+    return placed.withColumn(output, estimate).drop("_count", *wanted)

@@ -1,104 +1,49 @@
-"""Per-group computations that repeat until they settle."""
+"""Running per-group computations that repeat until they settle.
+
+A small group takes all its steps inside one task. For hot groups every step is an aggregate
+across tasks, whose result is joined back to the rows for the next.
+"""
 
 from collections.abc import Callable, Sequence
+from itertools import count, islice
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tablewright.operators.joins import lookup
-from tablewright.operators.quantiles import value_counts
-from tablewright.operators.statistics import moments
+from tablewright.operators.partitioning import Operator
 from tablewright.scratch import materialize
 
-_STEPS_PER_WRITE = 4
-
-
-def _settle(
-    state: DataFrame, step: Callable[[DataFrame], DataFrame], max_steps: int | None = None
-) -> DataFrame:
-    """Apply `step` until no row of the state is `_moving`. It must leave settled rows alone."""
-    steps = 0
-    while steps != max_steps:
-        state = step(state)
-        steps += 1
-        if steps % _STEPS_PER_WRITE == 0:
-            state = materialize(state)
-            if state.where("_moving").isEmpty():
-                break
-    return state
+MOVING = "_moving"
 
 
-def clipped_stats(
-    df: DataFrame, keys: Sequence[str], value: str, deviations: float = 3.0
+def settle_in_tasks(
+    df: DataFrame, keys: Sequence[str], solve: Callable[..., list[tuple]], columns: str
 ) -> DataFrame:
-    """Statistics of each group after repeatedly removing the values far from its mean.
-
-    One huge value inflates the deviation and hides smaller errors, so removal repeats until all
-    remaining values lie within `deviations` of their mean. Those always form one interval, so
-    the state is a single row per group. Gives `kept`, `removed`, `mean`, `std`, `min`, `max`.
-    """
-    values = materialize(df.where(F.isnotnull(value)).select(*keys, value))
-
-    def too_far(column: str) -> Column:
-        return F.abs(F.col(column) - F.col("mean")) > F.col("std") * deviations
+    """Call `solve` on each small group's other columns as NumPy arrays, for rows of `columns`."""
+    keys = list(keys)
+    schema = StructType([*df.select(*keys).schema, *StructType.fromDDL(columns)])
+    arrow_schema = to_arrow_schema(schema)
 
-    moving = (F.col("min") < F.col("max")) & (too_far("min") | too_far("max"))
-    stays = F.col(value).between(F.col("min"), F.col("max")) & ~(F.col("_moving") & too_far(value))
+    def solve_group(key: tuple, group: pa.Table) -> pa.Table:
+        results = solve(*(column.to_numpy() for column in group.drop_columns(keys).columns))
+        rows = ((*(part.as_py() for part in key), *result) for result in results)
+        return pa.table(list(map(list, zip(*rows))), schema=arrow_schema)
 
-    def measure(rows: DataFrame, kept: Column) -> DataFrame:
-        counts = F.count(kept).alias("kept"), F.count_if(F.isnull(kept)).alias("removed")
-        stats = rows.groupBy(*keys).agg(*counts, *moments(kept))
-        return stats.withColumn("_moving", moving)
+    return df.groupBy(*keys).applyInArrow(solve_group, schema)
 
-    def clip(stats: DataFrame) -> DataFrame:
-        return measure(lookup(values, stats, keys), F.when(stays, F.col(value)))
 
-    return _settle(measure(values, F.col(value)), clip).drop("_moving")
-
-
-def log_tiers(
-    df: DataFrame, keys: Sequence[str], value: str, tiers: int = 5, max_passes: int = 20
+def settle_across_tasks(
+    state: DataFrame, step: Operator, max_steps: int | None = None
 ) -> DataFrame:
-    """Split each group's positive values into tiers by k-means on their logarithms.
+    """Apply `step` until no row of the state is `MOVING`. It must leave settled rows alone.
 
-    Centres start evenly spaced, so the result does not depend on chance. One row per group and
-    occupied `tier`, with its `count`, `min`, `max` and `geometric_mean`.
+    Every state is stored, so its size is known and joining a small one shuffles no rows.
     """
-    counts = value_counts(df.where(F.col(value) > 0), keys, value)
-    points = materialize(counts.withColumn("_x", F.log("_value")))
-    x, rows, low, high = F.col("_x"), F.col("_rows"), F.min("_x"), F.max("_x")
-    centres = [f"_centre_{tier}" for tier in range(tiers)]
-    sizes = [f"_size_{tier}" for tier in range(tiers)]
-
-    distances = F.array(*(F.abs(x - F.col(centre)) for centre in centres))
-    nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-    def assign(state: DataFrame) -> DataFrame:
-        return lookup(points, state, keys).withColumn("tier", nearest)
-
-    start, moved, resized = [], [], []
-    for tier, (centre, size) in enumerate(zip(centres, sizes)):
-        start += [(low + (high - low) / tiers * (tier + 0.5)).alias(centre), F.lit(0).alias(size)]
-        members = F.when(F.col("tier") == tier, rows).otherwise(0)
-        mean = F.coalesce(F.try_divide(F.sum(members * x), F.sum(members)), F.max(centre))
-        # Rounding must not carry the mean of a lone value off it, to where another centre wins.
-        moved += [F.least(F.greatest(mean, low), high).alias(centre), F.sum(members).alias(size)]
-        resized.append(F.sum(members) != F.max(size))
-    # Tiers are intervals in a fixed order, so a value changes tier only if some size changes.
-    moving = F.array_max(F.array(*resized)).alias("_moving")
-
-    settled = _settle(
-        points.groupBy(*keys).agg(*start),
-        lambda state: assign(state).groupBy(*keys).agg(*moved, moving),
-        max_steps=max_passes - 1,
-    )
-    return (
-        assign(settled)
-        .groupBy(*keys, "tier")
-        .agg(
-            F.sum(rows).alias("count"),
-            F.min("_value").alias("min"),
-            F.max("_value").alias("max"),
-            F.exp(F.sum(rows * x) / F.sum(rows)).alias("geometric_mean"),
-        )
-    )
+    state = materialize(state)
+    for _ in islice(count(), max_steps):
+        state = materialize(step(state))
+        if state.where(MOVING).isEmpty():
+            break
+    return state

@@ -36,7 +36,7 @@ def archived_listing_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_csv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write, and return, the missing columns and misshapen records of every archived export."""
     findings = (
-        check_files(_archived_records(spark, data_dir, table, layout), layout).select(
+        check_files(_archived_records(spark, data_dir, table, layout)).select(
             F.lit(source).alias("source"), "*"
         )
         for source, (table, layout) in _ARCHIVES.items()

@@ -43,12 +43,13 @@ class EtlJob:
         dataset is replaced whole, so a rerun also repairs a run that stopped midway.
         """
         exports = CsvExports(spark, input_path, self.layout)
+        raw = with_row_order(exports.rows())
 
         def name_rejected() -> None:
             log_rejected(output.write(exports.rejected(), REJECTED_FILES))
 
         def process() -> DataFrame:
-            return self.run_on(checkpoint(with_row_order(exports.rows())), output)
+            return self.run_on(checkpoint(raw), output)
 
         return run_together(spark, [process, name_rejected])[0]
 

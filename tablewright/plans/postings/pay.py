@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.money import PER_YEAR
 from tablewright.functions.text import split_tags
+from tablewright.operators.clipping import clipped_stats
 from tablewright.operators.effects import adjusted_effects
 from tablewright.operators.impute import leave_one_out_median
-from tablewright.operators.iteration import clipped_stats
 from tablewright.operators.quantiles import QUARTILES, quantiles
 from tablewright.operators.statistics import summarize
 from tablewright.plans.postings.cleaning import PEER_KEYS

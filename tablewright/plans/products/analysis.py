@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import folder_name
-from tablewright.operators.iteration import log_tiers
 from tablewright.operators.joins import lookup
 from tablewright.operators.quantiles import quantiles
 from tablewright.operators.ranking import cumulative_shares, first_per_group, keep_first
 from tablewright.operators.statistics import bin_counts
+from tablewright.operators.tiers import log_tiers
 from tablewright.plans.etl import CLEANED_DATA
 from tablewright.plans.products.cleaning import priced_listings
 from tablewright.plans.products.reports import business_figures

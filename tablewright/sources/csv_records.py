@@ -1,19 +1,25 @@
-"""Cutting CSV text into numbered records and cells.
-
-Spark's CSV source binds every file's columns by position, does not number records, cannot tell
-a short record from empty cells, and reads a file with multi-line cells in a single task. Exports
-need all four, so they are read as text and cut by column expressions.
+"""The CSV dialect, and column expressions that cut CSV text into records and cells.
 
 The dialect: commas, LF or CRLF endings, doubled quotes and line breaks inside quoted cells, and
 literal backslashes. A quote opens a cell only at its start, so `10" screen` is plain text. A
 byte-order mark and empty lines are skipped.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import blank_to_null
 
+# The dialect as options of Spark's CSV reader and writer.
+CSV_DIALECT = {
+    "encoding": "UTF-8",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 _INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 _UNQUOTED = r"(?:[^,\r\n]+|\r(?!\n|\z))*+"
 _CELL = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_UNQUOTED}'
@@ -21,9 +27,6 @@ _RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\r?\z)({_CELL}(?:,{_CELL})*+)"
 _FIELD = rf',("{_INSIDE_QUOTES}(?="(?:,|\z))|{_CELL})"?'
 _ENDS_INSIDE_QUOTES = rf'\A(?:{_CELL},)*+"{_INSIDE_QUOTES}\z'
 
-# A whole split of more than this many bytes inside one cell means that a quote was never closed.
-RUNAWAY_CELL_BYTES = 16 << 20
-
 
 def split_records(content: Column) -> Column:
     """The text of each record of a whole file, the header first."""
@@ -35,85 +38,26 @@ def first_record(content: Column) -> Column:
     return blank_to_null(F.regexp_extract(content, _RECORD, 1))
 
 
-def split_fields(record: Column) -> Column:
-    """The fields of one record. Pass each one that is needed through `cell_text`."""
+def _fields(record: Column) -> Column:
+    """The fields of a record. A quoted one keeps its opening quote as a mark."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
 
 
-def cell_text(field: Column) -> Column:
-    """The text that a field stands for. A quoted one still has its opening quote."""
-    unescaped = F.replace(F.substr(field, F.lit(2)), F.lit('""'), F.lit('"'))
-    return F.when(F.startswith(field, F.lit('"')), unescaped).otherwise(field)
-
-
-def _chain_quote_states(pieces: DataFrame, so_far: WindowSpec) -> DataFrame:
-    """Turn the quote states of single pieces of text into those of all pieces up to each one.
-
-    `from_closed` and `from_open` are 1 if a piece ends inside quotes when it begins outside or
-    inside them. A piece either keeps the state, flips it, or sets it whatever it was, so the
-    state is the parity of the flips since it was last set.
-    """
-    closed, flips = F.col("from_closed"), F.col("_flips")
-    when_set = F.max(F.when(closed == F.col("from_open"), flips - closed)).over(so_far)
-    chained = {
-        "from_closed": F.pmod(flips - F.coalesce(when_set, F.lit(0)), 2),
-        "from_open": F.pmod(flips - F.coalesce(when_set, F.lit(1)), 2),
-    }
-    return pieces.withColumn("_flips", F.sum(closed).over(so_far)).withColumns(chained)
-
-
-def _ends_record(open_after: Column) -> Column:
-    return (open_after == 0) & ~F.col("line").isin("", "\r")
-
-
-def _split_starts(lines: DataFrame, runaway_bytes: int) -> DataFrame:
-    """Whether each split `starts_open`, and the number of records that end before it."""
-    splits = lines.groupBy("file", "split").agg(
-        F.max_by("from_closed", "line_no").alias("from_closed"),
-        F.max_by("from_open", "line_no").alias("from_open"),
-        F.count_if(_ends_record(F.col("from_closed"))).alias("ends_from_closed"),
-        F.count_if(_ends_record(F.col("from_open"))).alias("ends_from_open"),
-        F.sum(F.octet_length("line")).alias("bytes"),
-    )
-    runaway = (F.col("ends_from_open") == 0) & (F.col("bytes") > runaway_bytes)
-    recovered = F.when(runaway, F.col("from_closed")).otherwise(F.col("from_open"))
-
-    in_file = Window.partitionBy("file").orderBy("split")
-    chained = _chain_quote_states(splits.withColumn("from_open", recovered), in_file)
-    starts_open = (F.lag("from_closed", 1, 0).over(in_file) == 1) & ~runaway
-    ends = F.when(F.col("starts_open"), F.col("ends_from_open")).otherwise(
-        F.col("ends_from_closed")
-    )
-    return chained.withColumn("starts_open", starts_open).select(
-        "file", "split", "starts_open", (F.sum(ends).over(in_file) - ends).alias("ends_before")
-    )
-
-
-def assemble_records(lines: DataFrame, runaway_bytes: int = RUNAWAY_CELL_BYTES) -> DataFrame:
-    """Join the lines of files that were read in parallel splits into records.
-
-    Takes (`file`, `split`, `line_no`, `line`) and gives (`file`, `record_no`, `record`), the
-    header being record 0. A split cannot know whether it begins inside a quoted cell, so it is
-    evaluated both ways, and one row per split then settles which is true. After an unclosed
-    quote, reading resumes at the next split that holds more than `runaway_bytes`.
-    """
-    line = F.col("line")
-    states = {
-        "from_closed": line.rlike(_ENDS_INSIDE_QUOTES).cast("int"),
-        "from_open": F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES).cast("int"),
-    }
-    in_split = Window.partitionBy("file", "split").orderBy("line_no")
-    lines = _chain_quote_states(lines.withColumns(states), in_split)
-
-    open_after = F.when(F.col("starts_open"), F.col("from_open")).otherwise(F.col("from_closed"))
-    ends = _ends_record(open_after).cast("int")
-    without_ending = F.left(line, F.length(line) - line.endswith("\r").cast("int") * ends)
-    numbered = (
-        lines.join(_split_starts(lines, runaway_bytes), ["file", "split"])
-        .where((open_after == 1) | (ends == 1))
-        .withColumn("record_no", F.col("ends_before") + F.sum(ends).over(in_split) - ends)
-    )
-    parts = F.sort_array(F.collect_list(F.struct("split", "line_no", without_ending.alias("text"))))
-    return numbered.groupBy("file", "record_no").agg(
-        F.array_join(parts["text"], "\n").alias("record")
-    )
+def count_fields(record: Column) -> Column:
+    """The number of fields in a record, empty ones included."""
+    return F.array_size(_fields(record))
+
+
+def split_cells(record: Column) -> Column:
+    """The texts that the fields of a record stand for."""
+
+    def unquote(field: Column) -> Column:
+        unescaped = F.replace(F.substr(field, F.lit(2)), F.lit('""'), F.lit('"'))
+        return F.when(F.startswith(field, F.lit('"')), unescaped).otherwise(field)
+
+    return F.transform(_fields(record), unquote)
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that begins a record leaves a quoted cell open."""
+    return line.rlike(_ENDS_INSIDE_QUOTES)

@@ -1,13 +1,14 @@
 """Reading folders of CSV exports whose headers differ from file to file.
 
-Files are first turned into a table of records: the columns that identify the file, what its
-`header` says, the `record_no` and the `record` text. The header itself is record 0, so that a
+Spark's CSV source binds all files by position to one schema. So each file is read by position,
+header included, into a table of records: the columns that identify the file, what its `header`
+says, the `record_no`, the `cells` and the number of `fields`. The header is record 0, so that a
 file without data still has a row. `check_files` and `bind_columns` take that table.
 """
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,39 +18,39 @@ from tablewright.functions.literals import constant, quoted
 from tablewright.functions.text import blank_to_null, null_tokens
 from tablewright.operators.columns import with_columns_once
 from tablewright.operators.joins import lookup
+from tablewright.operators.ranking import keep_first
 from tablewright.scratch import checkpoint, materialize
-from tablewright.sources.csv_records import (
-    assemble_records,
-    cell_text,
-    first_record,
-    split_fields,
-    split_records,
-)
+from tablewright.sources.csv_records import count_fields, first_record, split_cells, split_records
 from tablewright.sources.files import input_files
+from tablewright.sources.large_csv import shared_records, streamed_records
 from tablewright.sources.tables import ROW_ID, Layout
 
-# Files up to this size are each read by one task, without a shuffle. Larger ones are split.
-WHOLE_FILE_BYTES = 8 << 20
-
 POSITION = ("file_id", "file", "record_no")
 
-_RECORD_COLUMNS = ("header", "record_no", "record")
+_RECORD_COLUMNS = ("header", "record_no", "cells", "fields")
 _LOGGED_FILES = 20
 
+# Room for a saved index and one further column, so that few files need a second reading.
+_SPARE_COLUMNS = 2
+
+# A first line with more fields than this is no header, but a file without line breaks.
+_WIDEST_HEADER = 1024
+
 _log = logging.getLogger(__name__)
 
 
-def _with_header(files: DataFrame, record: Column, layout: Layout) -> DataFrame:
-    """Add the `header`: its `width`, the layout's `absent` columns and all their `indexes`."""
-    named = with_columns_once(files, {"header": F.transform(split_fields(record), cell_text)})
-    absent = F.array_except(constant(layout.required, "array<string>"), "header")
+def _header(layout: Layout) -> Column:
+    """What a header's `cells` say: the layout's `absent` columns and all their `indexes`."""
+    absent = F.array_except(constant(layout.required, "array<string>"), "cells")
     indexes = F.transform(
         constant(layout.schema.names, "array<string>"),
-        lambda name: (F.array_position("header", name) - 1).cast("int"),
+        lambda name: (F.array_position("cells", name) - 1).cast("int"),
     )
-    width = F.array_size("header").alias("width")
-    header = F.struct(width, absent.alias("absent"), indexes.alias("indexes"))
-    return named.withColumn("header", header)
+    return F.struct("fields", absent.alias("absent"), indexes.alias("indexes")).alias("header")
+
+
+def _with_cells(df: DataFrame, record: Column) -> DataFrame:
+    return df.withColumns({"cells": split_cells(record), "fields": count_fields(record)})
 
 
 def _file_columns(records: DataFrame) -> list[str]:
@@ -59,34 +60,28 @@ def _file_columns(records: DataFrame) -> list[str]:
 def file_records(files: DataFrame, layout: Layout) -> DataFrame:
     """The records of a table with one whole CSV file in each `content`. Other columns stay."""
     content = F.col("content")
-    numbered = F.posexplode_outer(split_records(content)).alias("record_no", "record")
-    records = _with_header(files, first_record(content), layout).select("*", numbered)
-    return records.withColumn("record_no", F.zeroifnull("record_no").cast("bigint")).drop("content")
+    first = with_columns_once(files, {"_text": first_record(content)})
+    headed = _with_cells(first, F.col("_text")).select("*", _header(layout)).drop("_text")
+    split = headed.select("*", F.posexplode_outer(split_records(content)).alias("_index", "_text"))
+    numbered = split.withColumn("record_no", F.zeroifnull("_index").cast("bigint"))
+    return _with_cells(numbered, F.col("_text")).drop("content", "_index", "_text")
 
 
-def check_files(records: DataFrame, layout: Layout) -> DataFrame:
+def check_files(records: DataFrame) -> DataFrame:
     """One row per file with its `status`: `ok`, `missing_columns` or `empty`.
 
     Also names the `missing_columns`, and counts the `records` and those with fewer or more
     fields than the header.
     """
     is_data = F.col("record_no") > 0
-    findings = {
-        "_absent": F.when(~is_data, F.array_join("header.absent", ", ")),
-        "_surplus": F.when(is_data, F.size(split_fields(F.col("record"))) - F.col("header.width")),
-    }
-    missing = F.max("_absent")
+    missing = F.max(F.when(~is_data, F.array_join("header.absent", ", ")))
     status = F.when(missing == "", "ok").when(missing != "", "missing_columns").otherwise("empty")
-    return (
-        records.withColumns(findings)
-        .groupBy(*_file_columns(records))
-        .agg(
-            status.alias("status"),
-            blank_to_null(missing).alias("missing_columns"),
-            F.count_if(is_data).alias("records"),
-            F.count_if(F.col("_surplus") < 0).alias("short_records"),
-            F.count_if(F.col("_surplus") > 0).alias("long_records"),
-        )
+    return records.groupBy(*_file_columns(records)).agg(
+        status.alias("status"),
+        blank_to_null(missing).alias("missing_columns"),
+        F.count_if(is_data).alias("records"),
+        F.count_if(F.col("fields") < F.col("header.fields")).alias("short_records"),
+        F.count_if(F.col("fields") > F.col("header.fields")).alias("long_records"),
     )
 
 
@@ -98,11 +93,12 @@ def bind_columns(records: DataFrame, layout: Layout) -> DataFrame:
     the usual spellings of a missing value become null.
     """
     accepted = records.where((F.col("record_no") > 0) & (F.array_size("header.absent") == 0))
-    split = with_columns_once(accepted, {"_fields": split_fields(F.col("record"))})
-    fields = F.transform("header.indexes", lambda index: F.get("_fields", index))
-    parsed = split.withColumn("_cells", F.transform(F.transform(fields, cell_text), null_tokens))
-    columns = (F.get("_cells", index).alias(name) for index, name in enumerate(layout.columns))
-    return parsed.select(*_file_columns(records), "record_no", *columns)
+    parsed = with_columns_once(accepted, {"cells": F.transform("cells", null_tokens)})
+    columns = (
+        f"get(cells, header.indexes[{index}]) AS {quoted(name)}"
+        for index, name in enumerate(layout.schema.names)
+    )
+    return parsed.selectExpr(*_file_columns(records), "record_no", *columns)
 
 
 def with_row_order(rows: DataFrame) -> DataFrame:
@@ -116,23 +112,15 @@ def _with_file_id(files: DataFrame) -> DataFrame:
     return files.select(F.zeroifnull(number.try_cast("bigint")).alias("file_id"), "*")
 
 
-def _large_file_records(text: DataFrame, layout: Layout) -> DataFrame:
-    lines = text.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-    )
-    records = checkpoint(assemble_records(lines))
-    headers = _with_header(records.where(F.col("record_no") == 0), F.col("record"), layout)
-    return lookup(records, materialize(_with_file_id(headers.select("file", "header"))), ["file"])
-
-
 class CsvExports:
     """The UTF-8 CSV files at `path`, which is a file, a folder, a pattern or a list of these.
 
     A file is identified by its path in `file`, and by `file_id`: the number with which its name
     begins, or 0. Exports are ordered by that number and then by path.
+
+    Each file is read in the cheapest way that its size allows. Up to `one_value_bytes` it is
+    cut as one text, which yields its header and record numbers with no join. Up to
+    `one_task_bytes` Spark's CSV source streams it. Beyond that it is shared between tasks.
     """
 
     def __init__(
@@ -140,41 +128,71 @@ class CsvExports:
         spark: SparkSession,
         path: str | Sequence[str],
         layout: Layout,
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
+        one_value_bytes: int = 8 << 20,
+        one_task_bytes: int = 1 << 30,
     ) -> None:
+        self._spark = spark
+        self._path = path
         self._layout = layout
-        self._scan = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-        is_small = F.col("_metadata.file_size") <= whole_file_bytes
-        small = self._scan.where(is_small).select("_metadata.file_path", "value")
+        size = F.col("_metadata.file_size")
+        self._is_large, self._is_huge = size > one_value_bytes, size > one_task_bytes
+        self._lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        self._any_large = not self._lines.where(self._is_large).isEmpty()
+        whole = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+        small = whole.where(~self._is_large).select("_metadata.file_path", "value")
         self._small = _with_file_id(small.toDF("file", "content"))
-        large = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-        self._large = [] if large.isEmpty() else [_large_file_records(large, layout)]
 
     def rows(self) -> DataFrame:
         """All records of the accepted files as one raw table, each with its `POSITION`."""
-        parts = [file_records(self._small, self._layout), *self._large]
-        return bind_columns(reduce(DataFrame.unionByName, parts), self._layout)
-
-    def check(self) -> DataFrame:
-        """The findings of `check_files` for every file."""
-        return self._check([file_records(self._small, self._layout), *self._large])
+        records = [file_records(self._small, self._layout), *self._large]
+        return bind_columns(reduce(DataFrame.unionByName, records), self._layout)
 
     def rejected(self) -> DataFrame:
         """The files that give no rows because they are empty or lack a required column."""
         first_lines = self._small.withColumn("content", first_record(F.col("content")))
-        headers = file_records(first_lines, self._layout)
         large_headers = (records.where(F.col("record_no") == 0) for records in self._large)
-        rejected = self._check([headers, *large_headers]).where(F.col("status") != "ok")
+        files = self._check([file_records(first_lines, self._layout), *large_headers])
+        rejected = files.where(F.col("status") != "ok")
         return rejected.select("file_id", "file", "status", "missing_columns")
 
+    def check(self) -> DataFrame:
+        """The findings of `check_files` for every file."""
+        return self._check([file_records(self._small, self._layout), *self._read_large("")])
+
+    @cached_property
+    def _large(self) -> list[DataFrame]:
+        # Only the fields of usable headers need counting, and those hold every required name.
+        return self._read_large(count_where=max(self._layout.required, key=len, default=""))
+
+    def _read_large(self, count_where: str, width: int | None = None) -> list[DataFrame]:
+        """Read any large files once, and again only if a header is wider than expected."""
+        if not self._any_large:
+            return []
+        width = width or len(self._layout.columns) + _SPARE_COLUMNS
+        streamed = self._is_large & ~self._is_huge
+        records = streamed_records(self._spark, self._path, streamed, width, count_where)
+        huge = self._lines.where(self._is_large & self._is_huge)
+        records = checkpoint(records if huge.isEmpty() else records.union(shared_records(huge)))
+
+        first = _with_file_id(keep_first(records, ["file"], "index"))
+        start = F.col("index").alias("_start")
+        headers = materialize(first.select("file_id", "file", start, _header(self._layout)))
+        widths = headers.select("header.fields").where(F.col("fields") <= _WIDEST_HEADER)
+        widest = widths.agg(F.max("fields")).first()[0] or 0
+        if widest > width:
+            return self._read_large(count_where, widest)
+        number = F.col("index") - F.col("_start")
+        numbered = lookup(records, headers, ["file"]).withColumn("record_no", number)
+        return [numbered.select("file_id", "file", *_RECORD_COLUMNS)]
+
     def _check(self, parts: list[DataFrame]) -> DataFrame:
         # Scans skip files of no bytes, so every listed file is given a record 0 of its own.
-        paths = pa.array(input_files(self._scan), pa.string())
-        listed = self._scan.sparkSession.createDataFrame(pa.table({"file": paths}))
+        paths = pa.array(input_files(self._lines), pa.string())
+        listed = _with_file_id(self._spark.createDataFrame(pa.table({"file": paths})))
         records = reduce(DataFrame.unionByName, parts).unionByName(
-            _with_file_id(listed).withColumn("record_no", F.lit(0)), allowMissingColumns=True
+            listed.withColumn("record_no", F.lit(0)), allowMissingColumns=True
         )
-        return check_files(records, self._layout)
+        return check_files(records)
 
 
 def log_rejected(rejected: DataFrame) -> None:

@@ -12,25 +12,18 @@ from pyspark.sql.types import StructType
 from tablewright.concurrency import run_together
 from tablewright.functions.literals import quoted
 from tablewright.scratch import scratch_folder
+from tablewright.sources.csv_records import CSV_DIALECT
 
 FileFormat = Literal["parquet", "csv"]
 
-# Null is written as nothing and the empty string as "". Quotes are doubled, and white space
-# and line breaks are kept as they are.
-_CSV_DIALECT = {
-    "header": "true",
-    "encoding": "UTF-8",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 
 @dataclass(frozen=True)
 class Output:
-    """A folder that holds one dataset per name."""
+    """A folder that holds one dataset per name.
+
+    CSV files have headers and read back without loss: null is written as nothing and the empty
+    string as two quotes.
+    """
 
     path: str
     file_format: FileFormat = "parquet"
@@ -72,7 +65,8 @@ class Output:
         if self.file_format == "csv":
             # An unquoted empty cell is always null. A quoted one would be too, unless the
             # marker for null is some other text, and that text must not occur in the data.
-            reader = reader.options(**_CSV_DIALECT, multiLine="true", nullValue=uuid.uuid4().hex)
+            reader = reader.options(**CSV_DIALECT, header=True, multiLine=True)
+            reader = reader.option("nullValue", uuid.uuid4().hex)
         return reader.load(f"{self.path}/{name}").select(*map(quoted, schema.names))
 
     def _save(self, df: DataFrame, name: str, per: str | None, overwrite_mode: str) -> None:
@@ -80,5 +74,5 @@ class Output:
         writer = df.hint("rebalance", per).write.partitionBy(per) if per else df.write
         writer = writer.format(self.file_format).option("partitionOverwriteMode", overwrite_mode)
         if self.file_format == "csv":
-            writer = writer.options(**_CSV_DIALECT)
+            writer = writer.options(**CSV_DIALECT, header=True)
         writer.mode("overwrite").save(f"{self.path}/{name}")

@@ -99,6 +99,7 @@ class CatalogueFromExports(StreamJob):
             return
         with configured(spark, listing_settings(spark)):
             exports = CsvExports(spark, paths, PRODUCTS)
+            listings = with_row_order(exports.rows())
         table = self._table(spark, folder)
 
         def name_rejected() -> None:
@@ -106,7 +107,7 @@ class CatalogueFromExports(StreamJob):
             log_rejected(rejections.write(exports.rejected(), f"batch={batch}"))
 
         def store_earlier_records() -> None:
-            arrived = clean_products(with_row_order(exports.rows()))
+            arrived = clean_products(listings)
             if table.exists():
                 known = table.read().select("name", F.col(ROW_ID).alias("_stored"))
                 is_earlier = F.isnull("_stored") | (F.col(ROW_ID) < F.col("_stored"))

@@ -9,8 +9,8 @@ import pytest
 
 from tablewright.functions.text import MISSING_TOKENS
 from tablewright.session import configured
-from tablewright.sources.csv_records import assemble_records
-from tablewright.sources.exports import WHOLE_FILE_BYTES, CsvExports, log_rejected, with_row_order
+from tablewright.sources.exports import CsvExports, log_rejected, with_row_order
+from tablewright.sources.large_csv import assemble_records
 from tablewright.sources.tables import Layout
 from tests.comparison import assert_same_rows
 from tests.frames import frame, rows_of
@@ -18,20 +18,25 @@ from tests.sample_tables import csv_text
 
 LAYOUT = Layout(columns=("a", "b", "c"), optional=("c",))
 PIECES = ["x", "é", "🚀", " ", ",", '"', '""', "\n", "\n\n", "\r\n", "\\", "N/A", "#", ""]
+SIZE_LIMITS = {
+    "one value": {},
+    "streamed": {"one_value_bytes": 0},
+    "shared": {"one_value_bytes": 0, "one_task_bytes": 0},
+}
 
 
-@pytest.fixture(params=[WHOLE_FILE_BYTES, 0], ids=["whole", "split"])
+@pytest.fixture(params=SIZE_LIMITS)
 def open_exports(request, spark, tmp_path):
-    """Write files and open them, either whole or in splits of a few lines each."""
+    """Write files and open them, in each of the ways that their size can call for."""
 
     def write_and_open(files):
         for name, content in files.items():
             encoded = content if isinstance(content, bytes) else content.encode()
             (tmp_path / name).write_bytes(encoded)
-        return CsvExports(spark, str(tmp_path), LAYOUT, request.param)
+        return CsvExports(spark, str(tmp_path), LAYOUT, **SIZE_LIMITS[request.param])
 
     small_splits = {"spark.sql.files.maxPartitionBytes": "199"}
-    with configured(spark, {} if request.param else small_splits):
+    with configured(spark, small_splits if request.param == "shared" else {}):
         yield write_and_open
 
 
@@ -56,6 +61,7 @@ def test_random_cells_survive_every_way_of_writing_them(open_exports):
 
     contents = [
         csv_text(table("a", "b", "c")),
+        csv_text(table("a", "", "", "", "", "", "", "", "b")),
         csv_text(table("", "c", "extra", "b", "a", "b"), lineterminator="\r\n"),
         "\ufeff" + csv_text(table("b", "a"), quoting=csv.QUOTE_ALL).removesuffix("\n"),
         "\n\r\n" + csv_text(table("a", "two\nlines", "b")) + '\r\n \n\n""\n,\n',
@@ -106,5 +112,5 @@ def test_reading_resumes_after_an_unclosed_quote(spark):
     splits = [["a,b", '"never closed,0'], ["1,1", "2,2", "3,3"], ["4,4", "5,5", "6,6"]]
     lines = [("f", s, n, line) for s, split in enumerate(splits) for n, line in enumerate(split)]
     table = frame(spark, "file string, split int, line_no int, line string", lines)
-    records = assemble_records(table, runaway_bytes=8).orderBy("record_no")
+    records = assemble_records(table, runaway_bytes=8).orderBy("index")
     assert [row.record for row in records.collect()][2:] == ["2,2", "3,3", "4,4", "5,5", "6,6"]

@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
+from tablewright.operators.clipping import clipped_stats
 from tablewright.operators.effects import adjusted_effects
-from tablewright.operators.iteration import clipped_stats, log_tiers
+from tablewright.operators.tiers import log_tiers
 from tablewright.plans.postings import queries as postings
 from tablewright.plans.postings.cleaning import parse_postings
 from tablewright.plans.products import queries as products
@@ -54,7 +55,7 @@ def expected_effects(rows, penalty):
     return list(zip(names.tolist(), np.bincount(subject_index).tolist(), effects))
 
 
-def test_clipping_peels_off_outliers_that_hid_each_other(spark):
+def test_clipping_peels_off_outliers_that_hid_each_other(spark, either_size):
     bulk = np.random.default_rng(1).normal(100, 5, 200).tolist()
     rows = [
         *(("peeled", value) for value in [*bulk, *(10.0**power for power in range(3, 60, 9))]),
@@ -73,8 +74,8 @@ def test_clipped_salaries(spark, mixed_dir):
     assert_same_rows(found.collect(), expected_clipping(rows))
 
 
-@pytest.mark.parametrize("passes", [1, 3, 20])
-def test_tiers_stop_after_the_given_passes(spark, passes):
+@pytest.mark.parametrize("passes", [1, 20])
+def test_tiers_stop_after_the_given_passes(spark, passes, either_size):
     prices = np.random.default_rng(2).lognormal(6, 1.5, 400).round(1).tolist()
     rows = [
         *(("many", price) for price in prices),
