@@ -9,6 +9,7 @@ _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,9})?"
 _ZONE = "(?:Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))"
 _ISO_8601 = rf"\A\s*+({_DATE}(?:[ T]{_TIME}{_ZONE}?)?)\s*+\z"
+_DATE_LENGTH = len("yyyy-MM-dd")
 _MINUTES_PER_DAY = 1440
 _SECONDS_PER_DAY = 86_400
 
@@ -18,17 +19,18 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
-def _iso_day(text: Column) -> Column:
-    iso = F.regexp_extract(text, _ISO_8601, 1)
+def _minutes(clock: Column) -> Column:
+    """The minutes in a text that begins with `HH:mm`."""
+    return F.substring(clock, 1, 2).try_cast("int") * 60 + F.substring(clock, 4, 2).try_cast("int")
 
-    def minutes(start: int) -> Column:
-        hour, minute = (F.substring(iso, at, 2).cast("int") for at in (start, start + len("HH:")))
-        return hour * 60 + minute
 
-    sign = F.substring(F.substr(iso, F.lit(len("yyyy-MM-dd HH:mm:ss"))), -len("+HH:mm"), 1)
-    local, offset = minutes(len("yyyy-MM-dd H")), minutes(-len("HH:mm"))
+def _iso_day(text: Column) -> Column:
+    """The UTC date of `yyyy-MM-dd HH:mm:ss+HH:mm`, whose parts stand at fixed places."""
+    iso = F.regexp_extract(text, _ISO_8601, 1)
+    day, time = F.substring(iso, 1, _DATE_LENGTH), F.substr(iso, F.lit(_DATE_LENGTH + 2))
+    sign, offset = F.substring(time, -6, 1), _minutes(F.substring(time, -5, 5))
+    local = _minutes(time)
     in_utc = F.when(sign == "+", local - offset).when(sign == "-", local + offset).otherwise(0)
-    day = F.substring(iso, 1, len("yyyy-MM-dd"))
     shift = F.floor(in_utc / _MINUTES_PER_DAY).cast("int")
     return F.date_add(F.when(day != "", day).try_cast("date"), shift)
 
@@ -40,7 +42,7 @@ def utc_date(text: Column, other_formats: Sequence[str] = ()) -> Column:
     """
     others = (F.try_to_date(text, pattern) for pattern in other_formats)
     day = F.coalesce(_iso_day(text), *others).cast("string")
-    return F.when(F.length(day) == len("yyyy-MM-dd"), day)
+    return F.when(F.length(day) == _DATE_LENGTH, day)
 
 
 def month_of(day: Column | str) -> Column:

@@ -89,6 +89,14 @@ def split_tags(tag_list: Column | str) -> Column:
     return F.coalesce(F.split(tag_list, TAG_SEPARATOR), F.array())
 
 
+def shortened(text: Column) -> Column:
+    """A stand-in of at most 64 bytes that equals another only if their texts are equal.
+
+    Longer texts become their SHA-256 digest, which is all that comparing them needs to shuffle.
+    """
+    return F.when(F.octet_length(text) < 64, text).otherwise(F.sha2(text, 256))
+
+
 def folder_name(*values: Column | str) -> Column:
     """A short, readable name for a combination of values that is safe on any file system.
 

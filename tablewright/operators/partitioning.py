@@ -24,7 +24,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 def fits_one_task(df: DataFrame) -> bool:
     """Whether `df` has at most `max_group_rows` rows. Reading stops once there are more."""
-    return df.select().offset(max_group_rows(df.sparkSession)).isEmpty()
+    return not df.select().offset(max_group_rows(df.sparkSession)).take(1)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

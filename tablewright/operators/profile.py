@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.literals import constant, quoted
+from tablewright.functions.text import shortened
 from tablewright.operators.columns import metrics_long, select_numeric
 from tablewright.operators.joins import lookup
 from tablewright.operators.statistics import STATISTICS, summarize
@@ -67,7 +68,9 @@ def type_counts(df: DataFrame) -> DataFrame:
 def _row_totals(df: DataFrame) -> DataFrame:
     """One row with the numbers of `rows`, `duplicate_rows` and `missing_cells`."""
     names = [f"_{index}" for index in range(len(df.columns))]
-    distinct = df.toDF(*names).groupBy(*names).count()
+    plain = df.toDF(*names)
+    texts = {name: shortened(F.col(name)) for name, kind in plain.dtypes if kind == "string"}
+    distinct = plain.withColumns(texts).groupBy(*names).count()
     copies = F.col("count")
     nulls = F.expr(" + ".join(f"int({name} IS NULL)" for name in names))
     totals = {"rows": copies, "duplicate_rows": copies - 1, "missing_cells": copies * nulls}
@@ -194,7 +197,7 @@ def drift(base: DataFrame, feed: DataFrame, columns: Sequence[str]) -> DataFrame
     sizes = both.agg(in_base.alias("_base_rows"), in_feed.alias("_feed_rows"))
     counts = (
         cells(both, columns, "string", keep=["_feed"])
-        .groupBy("column_name", "value")
+        .groupBy("column_name", shortened(F.col("value")).alias("value"))
         .agg(in_base.alias("_in_base"), in_feed.alias("_in_feed"))
     )
     base_share = F.try_divide("_in_base", "_base_rows")

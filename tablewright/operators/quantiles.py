@@ -77,9 +77,6 @@ def _by_narrowing(
     Rows are counted per range of value, and the running total tells in which range a rank lies.
     Only those few ranges are cut into finer ones, and in the end into single values.
     """
-    if not keys:
-        as_one = df.withColumn("_all", F.lit(0))
-        return _by_narrowing(as_one, ["_all"], value, ranks, also).drop("_all")
     values = df.select(*keys, F.col(value).cast("double").alias("_value"))
     too_large = F.col("_divisible") & (F.col("_rows") > max_group_rows(df.sparkSession))
 

@@ -18,6 +18,7 @@ from tablewright.scratch import checkpoint
 _WIDTH_BY_SIZE = {(1, 40): 3, (41, 200): 2, (201, 2**31 - 1): 1}
 _COUNTERS = 1 << 16
 
+# How many characters around a wildcard are kept as they are.
 _CHUNK = 64
 
 
@@ -92,6 +93,21 @@ def _with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
     return pairs
 
 
+def _verified(candidates: DataFrame, keys: Sequence[str], threshold: Fraction) -> DataFrame:
+    """The candidates that are really similar, in both directions, with their `similarity`."""
+    for key in keys:
+        candidates = candidates.where(F.col(f"{key}_a") == F.col(f"{key}_b"))
+    in_common = F.size(F.array_intersect("words_a", "words_b"))
+    shared = F.col("shared")
+    either = F.size("words_a") + F.size("words_b") - shared
+    both_ways = F.explode(F.create_map("set_a", "set_b", "set_b", "set_a"))
+    return (
+        with_columns_once(candidates, {"shared": in_common})
+        .where(shared >= _share_of(either, threshold))
+        .select(both_ways.alias("set_a", "set_b"), (shared / either).alias("similarity"))
+    )
+
+
 def similar_pairs(
     df: DataFrame, keys: Sequence[str], row_id: str, words: str, threshold: Fraction
 ) -> DataFrame:
@@ -110,29 +126,15 @@ def similar_pairs(
         .agg(F.min(row_id).alias("set"), F.count("*").alias("copies"))
     )
 
-    candidates = _with_both(_candidates(checkpoint(_rarest_first(sets, keys)), threshold), sets)
-    for key in keys:
-        candidates = candidates.where(F.col(f"{key}_a") == F.col(f"{key}_b"))
-    in_common = F.size(F.array_intersect("words_a", "words_b"))
-    candidates, shared = with_columns_once(candidates, {"shared": in_common}), F.col("shared")
-    either = F.size("words_a") + F.size("words_b") - shared
-    different = candidates.where(shared >= _share_of(either, threshold)).select(
-        "set_a", "set_b", (shared / either).alias("similarity")
-    )
-    both_ways = F.array(F.struct("set_a", "set_b"), F.struct(*_swapped("set")))
-    similar = different.select(F.inline(both_ways), "similarity").union(
-        sets.where(F.col("copies") > 1).select("set", "set", F.lit(1.0))
-    )
+    candidates = _candidates(checkpoint(_rarest_first(sets, keys)), threshold)
+    with_itself = sets.where(F.col("copies") > 1).select("set", "set", F.lit(1.0))
+    similar = _verified(_with_both(candidates, sets), keys, threshold).union(with_itself)
 
     members = lookup(rows, sets, [*keys, "words"], "inner").drop(*keys, "words", "copies")
     pairs = _with_both(similar, members).drop("set_a", "set_b")
     return pairs.where(F.col(f"{row_id}_a") < F.col(f"{row_id}_b"))
 
 
-def _swapped(name: str) -> tuple[Column, Column]:
-    return F.col(f"{name}_b").alias(f"{name}_a"), F.col(f"{name}_a").alias(f"{name}_b")
-
-
 def one_edit_keys(df: DataFrame, text: str) -> DataFrame:
     """Add rows of `key`, such that two texts share one if they are at most one edit apart.
 

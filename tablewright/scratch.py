@@ -15,14 +15,12 @@ _SETTING = "spark.checkpoint.dir"
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="tablewright-")
+    configured = spark.conf.get(_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+        if not configured and context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach.")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tablewright-"))
+    return configured or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -19,7 +19,8 @@ from tablewright.sources.files import Folder
 class _Version:
     number: int = 0
     schema: dict | None = None
-    folders: list[str] = field(default_factory=list)
+    # The folders, oldest first, with the number of upserts that each holds.
+    folders: dict[str, int] = field(default_factory=dict)
     applied: list[int] = field(default_factory=list)
 
 
@@ -32,12 +33,12 @@ class StoredTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16
+        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 8
     ) -> None:
         self._spark = spark
         self._path = path
         self._keys = list(keys)
-        self._compact_after = compact_after
+        self._compact_after = max(compact_after, 2)
         self._versions = Folder(spark, f"{path}/versions")
 
     def exists(self) -> bool:
@@ -53,39 +54,47 @@ class StoredTable:
         version = self._current()
         if version.schema is None:
             raise FileNotFoundError(f"No table is stored at {self._path}")
-        reader = self._spark.read.schema(StructType.fromJson(version.schema))
-        base, *changes = (reader.parquet(f"{self._path}/{name}") for name in version.folders)
-        if not changes:
-            return base
-        aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(changes)))
-        latest = keep_first(reduce(DataFrame.unionByName, aged), self._keys, "_age").drop("_age")
-        changed_keys = reduce(DataFrame.unionByName, changes).select(*self._keys)
-        return lookup(base, changed_keys, self._keys, "left_anti").unionByName(latest)
+        return self._latest_rows(list(version.folders), version.schema)
 
     def upsert(self, rows: DataFrame, batches: Iterable[int] = ()) -> None:
         """Insert or replace `rows`, at most one per key, and record `batches` as applied."""
-        version = self._current()
-        self._publish(rows, version, version.folders, batches)
-        if len(version.folders) >= self._compact_after:
-            self.compact()
-
-    def compact(self) -> None:
-        """Rewrite the table as one folder, so that reading it needs no join."""
-        self._publish(self.read(), self._current(), [], ())
+        previous = self._current()
+        schema = previous.schema or rows.schema.jsonValue()
+        version = _Version(
+            number=previous.number + 1,
+            schema=schema,
+            folders=self._compacted({**previous.folders, self._write(rows): 1}, schema),
+            applied=sorted({*previous.applied, *batches}),
+        )
+        self._versions.publish_text(f"{version.number:012d}.json", json.dumps(asdict(version)))
 
     def _current(self) -> _Version:
         names = self._versions.names()
         return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
 
-    def _publish(
-        self, rows: DataFrame, previous: _Version, kept: list[str], batches: Iterable[int]
-    ) -> None:
+    def _write(self, rows: DataFrame) -> str:
         folder = f"rows/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._path}/{folder}")
-        version = _Version(
-            number=previous.number + 1,
-            schema=previous.schema or rows.schema.jsonValue(),
-            folders=[*kept, folder],
-            applied=sorted({*previous.applied, *batches}),
-        )
-        self._versions.publish_text(f"{version.number:012d}.json", json.dumps(asdict(version)))
+        return folder
+
+    def _latest_rows(self, folders: Sequence[str], schema: dict) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(schema))
+        base, *changes = (reader.parquet(f"{self._path}/{name}") for name in folders)
+        if not changes:
+            return base
+        aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(changes)))
+        latest = keep_first(reduce(DataFrame.unionByName, aged), self._keys, "_age").drop("_age")
+        changed_keys = reduce(DataFrame.unionByName, changes).select(*self._keys)
+        return lookup(base, changed_keys, self._keys, "left_anti").unionByName(latest)
+
+    def _compacted(self, folders: dict[str, int], schema: dict) -> dict[str, int]:
+        """Merge the newest folders once enough of them hold equally many upserts.
+
+        As with the digits of a counter, old rows are so rewritten ever more rarely.
+        """
+        newest = list(folders)[-self._compact_after :]
+        if len(newest) < self._compact_after or folders[newest[0]] != folders[newest[-1]]:
+            return folders
+        merged = {self._write(self._latest_rows(newest, schema)): sum(map(folders.get, newest))}
+        older = {name: upserts for name, upserts in folders.items() if name not in newest}
+        return self._compacted(older | merged, schema)
