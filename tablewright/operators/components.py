@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
-from tablewright.operators.partitioning import fits_one_task
+from tablewright.operators.partitioning import has_at_most, max_group_rows
 from tablewright.scratch import materialize
 
 
@@ -62,7 +62,7 @@ def linked_groups(members: DataFrame) -> DataFrame:
         renamings.append(shared.groupBy("node").agg(first.alias("group")))
         renamed = lookup(shared, renamings[-1], ["node"])
         members = renamed.select(F.col("group").alias("node"), F.col("leader").alias("key"))
-        if fits_one_task(shared):
+        if has_at_most(shared, max_group_rows(shared.sparkSession)):
             break
 
     groups = _merge_remainder(members)

@@ -10,7 +10,7 @@ from tablewright.scratch import checkpoint, materialize
 
 # The session setting for the most rows of one group that a single task is given.
 MAX_GROUP_ROWS = "spark.tablewright.maxGroupRows"
-_DEFAULT_GROUP_ROWS = 50_000
+_DEFAULT_GROUP_ROWS = 100_000
 
 SLICE = "_slice"
 
@@ -22,9 +22,9 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_GROUP_ROWS)))
 
 
-def fits_one_task(df: DataFrame) -> bool:
-    """Whether `df` has at most `max_group_rows` rows. Reading stops once there are more."""
-    return not df.select().offset(max_group_rows(df.sparkSession)).take(1)
+def has_at_most(df: DataFrame, rows: int) -> bool:
+    """Whether `df` has no more than `rows` rows. Reading stops once there are more."""
+    return not df.select().offset(rows).take(1)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
@@ -38,21 +38,22 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
 
 
 def by_group_size(
-    df: DataFrame, keys: Sequence[str], small: Operator, large: Operator
+    df: DataFrame, keys: Sequence[str], small: Operator, large: Operator, limit: int | None = None
 ) -> DataFrame:
-    """Apply `small` to the groups of up to `max_group_rows` rows, and `large` to the others.
+    """Apply `small` to the groups of up to `limit` rows, and `large` to the others.
 
     Most groups fit one task, where a plain window or list does the work in one shuffle. Only the
-    hot ones need a method that divides them, which takes several. The groups are counted now,
-    so checkpoint `df` first if it is costly.
+    hot ones need a method that divides them, which takes several. `limit` is `max_group_rows`
+    unless given. The groups are counted now, so checkpoint `df` first if it is costly.
     """
-    if fits_one_task(df):
+    limit = limit or max_group_rows(df.sparkSession)
+    if has_at_most(df, limit):
         return small(df)
     if not keys:
         return large(df)
     sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot = materialize(sizes.where(F.col("_rows") > max_group_rows(df.sparkSession)).select(*keys))
-    if hot.isEmpty():
+    hot = materialize(sizes.where(F.col("_rows") > limit).select(*keys))
+    if has_at_most(hot, 0):
         return small(df)
     ordinary, oversized = (lookup(df, hot, keys, how) for how in ("left_anti", "left_semi"))
     return small(ordinary).unionByName(large(oversized))

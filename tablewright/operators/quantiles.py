@@ -23,6 +23,9 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 _RANGES_PER_DOUBLING = (2**10, 2**31)
 _SMALLEST_EXPONENT = -1075
 
+# Bare numbers are lighter than rows, so a task may sort this many for each row that it may hold.
+_NUMBERS_PER_ROW = 4
+
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each group's distinct non-null values as doubles in `_value`, with their `_rows`."""
@@ -110,10 +113,9 @@ def values_at_ranks(
     output column. A rank outside the group gives null. `also` are further aggregates.
     """
     task = {"keys": list(keys), "value": value, "ranks": ranks(F.col("count")), "also": also}
-    present = df.where(F.isnotnull(value))
-    return by_group_size(
-        present, keys, partial(_by_sorting, **task), partial(_by_narrowing, **task)
-    )
+    small, large = partial(_by_sorting, **task), partial(_by_narrowing, **task)
+    limit = _NUMBERS_PER_ROW * max_group_rows(df.sparkSession)
+    return by_group_size(df.where(F.isnotnull(value)), keys, small, large, limit)
 
 
 def quantiles(
