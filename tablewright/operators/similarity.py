@@ -17,6 +17,7 @@ from tablewright.scratch import checkpoint
 # share three rare words, but a large set would have too many triples.
 _WIDTH_BY_SIZE = {(1, 40): 3, (41, 200): 2, (201, 2**31 - 1): 1}
 _COUNTERS = 1 << 16
+_COPIES_PER_PART = 128
 
 # How many characters around a wildcard are kept as they are.
 _CHUNK = 64
@@ -85,29 +86,40 @@ def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     return possible.select("set_a", "set_b").distinct()
 
 
-def _with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
-    """Join `table` by its `set` to both ends of the pairs, with the suffixes `_a` and `_b`."""
-    for end in "ab":
-        side = table.toDF(*(f"{name}_{end}" for name in table.columns))
-        pairs = lookup(pairs, side, [f"set_{end}"], "inner")
-    return pairs
+def _with_end(pairs: DataFrame, table: DataFrame, end: str, *keys: str) -> DataFrame:
+    """Join `table` to the end `a` or `b` of the pairs, with that suffix on its columns."""
+    side = table.toDF(*(f"{name}_{end}" for name in table.columns))
+    return lookup(pairs, side, [f"{key}_{end}" for key in keys], "inner")
 
 
-def _verified(candidates: DataFrame, keys: Sequence[str], threshold: Fraction) -> DataFrame:
-    """The candidates that are really similar, in both directions, with their `similarity`."""
+def _verified(
+    candidates: DataFrame, sets: DataFrame, keys: Sequence[str], threshold: Fraction
+) -> DataFrame:
+    """The really similar candidates both ways: `set_a`, `set_b`, `parts_b` and `similarity`."""
+    for end in "ab":
+        candidates = _with_end(candidates, sets, end, "set")
     for key in keys:
         candidates = candidates.where(F.col(f"{key}_a") == F.col(f"{key}_b"))
     in_common = F.size(F.array_intersect("words_a", "words_b"))
     shared = F.col("shared")
     either = F.size("words_a") + F.size("words_b") - shared
-    both_ways = F.explode(F.create_map("set_a", "set_b", "set_b", "set_a"))
+    both_ways = F.stack(F.lit(2), "set_a", "set_b", "parts_b", "set_b", "set_a", "parts_a")
     return (
         with_columns_once(candidates, {"shared": in_common})
         .where(shared >= _share_of(either, threshold))
-        .select(both_ways.alias("set_a", "set_b"), (shared / either).alias("similarity"))
+        .select(both_ways.alias("set_a", "set_b", "parts_b"), (shared / either).alias("similarity"))
     )
 
 
+def _row_pairs(similar: DataFrame, members: DataFrame, row_id: str) -> DataFrame:
+    """Turn pairs of sets into pairs of rows. The rows of a common set are paired in parts."""
+    parted = members.withColumn("part", F.pmod(F.xxhash64(row_id), "parts")).drop("parts")
+    pairs = similar.withColumn("part_b", F.explode(F.sequence(F.lit(0), F.col("parts_b") - 1)))
+    pairs = _with_end(_with_end(pairs, parted, "a", "set"), parted, "b", "set", "part")
+    in_order = pairs.where(F.col(f"{row_id}_a") < F.col(f"{row_id}_b"))
+    return in_order.drop("set_a", "set_b", "part_a", "part_b", "parts_b")
+
+
 def similar_pairs(
     df: DataFrame, keys: Sequence[str], row_id: str, words: str, threshold: Fraction
 ) -> DataFrame:
@@ -124,15 +136,14 @@ def similar_pairs(
         rows.where(F.size("words") > 0)
         .groupBy(*keys, "words")
         .agg(F.min(row_id).alias("set"), F.count("*").alias("copies"))
+        .withColumn("parts", F.ceil(F.col("copies") / _COPIES_PER_PART))
     )
 
     candidates = _candidates(checkpoint(_rarest_first(sets, keys)), threshold)
-    with_itself = sets.where(F.col("copies") > 1).select("set", "set", F.lit(1.0))
-    similar = _verified(_with_both(candidates, sets), keys, threshold).union(with_itself)
-
+    with_itself = sets.where(F.col("copies") > 1).select("set", "set", "parts", F.lit(1.0))
+    similar = _verified(candidates, sets, keys, threshold).union(with_itself)
     members = lookup(rows, sets, [*keys, "words"], "inner").drop(*keys, "words", "copies")
-    pairs = _with_both(similar, members).drop("set_a", "set_b")
-    return pairs.where(F.col(f"{row_id}_a") < F.col(f"{row_id}_b"))
+    return _row_pairs(similar, members, row_id)
 
 
 def one_edit_keys(df: DataFrame, text: str) -> DataFrame:

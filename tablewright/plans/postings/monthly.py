@@ -1,5 +1,7 @@
 """Storing postings by month: as CSV folders to hand on, and as small mergeable summaries."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +33,10 @@ def replace_month(jobs: DataFrame, month: str, output: Output) -> DataFrame:
 
     Returns all months as they are now stored.
     """
+    if not re.fullmatch(rf"[0-9]{{4}}-[0-9]{{2}}|{UNKNOWN_MONTH}", month):
+        raise ValueError(f"Not a month: {month!r}")
     rows = with_month(jobs).where(F.col("month") == month)
-    output.replace_folders(rows, POSTINGS_BY_MONTH, per="month")
+    output.folder(POSTINGS_BY_MONTH).write(rows.drop("month").hint("rebalance"), f"month={month}")
     return output.read(jobs.sparkSession, POSTINGS_BY_MONTH, rows.schema)
 
 

@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.session import is_local
 from tablewright.sources.files import Folder
 
 _SETTING = "spark.checkpoint.dir"
@@ -17,7 +18,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not is_local(spark):
             raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tablewright-"))
     return configured or context.getCheckpointDir()

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -20,6 +21,11 @@ _SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(
     name: str = "tablewright",
     master: str | None = None,
@@ -27,7 +33,10 @@ def build_session(
 ) -> SparkSession:
     """Create or reuse a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        spark.conf.set(_PARTITIONS, str(spark.sparkContext.defaultParallelism))
+    return spark
 
 
 @contextmanager

@@ -6,13 +6,14 @@ from dataclasses import dataclass, replace
 from functools import partial
 from typing import Literal, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tablewright.concurrency import run_together
 from tablewright.functions.literals import quoted
 from tablewright.scratch import scratch_folder
 from tablewright.sources.csv_records import CSV_DIALECT
+from tablewright.sources.files import Folder
 
 FileFormat = Literal["parquet", "csv"]
 
@@ -42,12 +43,16 @@ class Output:
 
         With `per`, there is one folder for each value of that column.
         """
-        self._save(df, name, per, "static")
-        return self.read(df.sparkSession, name, df.schema)
-
-    def replace_folders(self, df: DataFrame, name: str, per: str) -> None:
-        """Replace only those folders of a dataset for which `df` has rows."""
-        self._save(df, name, per, "dynamic")
+        spark, path = df.sparkSession, self.folder(name).path
+        if per is None:
+            self._save(df.write, path)
+        else:
+            # Rebalancing gives a small folder one file and shares a large one between tasks.
+            self._save(df.hint("rebalance", per).write.partitionBy(per), path)
+            if not Folder(spark, path).names():
+                # Without rows there are no folders, and nothing would tell readers the columns.
+                self._save(df.limit(0).write, path)
+        return self.read(spark, name, df.schema)
 
     def write_all(
         self, tables: Mapping[str, DataFrame], per: Mapping[str, str] | None = None
@@ -69,10 +74,7 @@ class Output:
             reader = reader.option("nullValue", uuid.uuid4().hex)
         return reader.load(f"{self.path}/{name}").select(*map(quoted, schema.names))
 
-    def _save(self, df: DataFrame, name: str, per: str | None, overwrite_mode: str) -> None:
-        # Rebalancing gives a small folder one file and shares a large one between tasks.
-        writer = df.hint("rebalance", per).write.partitionBy(per) if per else df.write
-        writer = writer.format(self.file_format).option("partitionOverwriteMode", overwrite_mode)
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
         if self.file_format == "csv":
             writer = writer.options(**CSV_DIALECT, header=True)
-        writer.mode("overwrite").save(f"{self.path}/{name}")
+        writer.save(path, self.file_format, "overwrite", partitionOverwriteMode="static")

@@ -26,7 +26,8 @@ class Layout:
 
     def keeping(self, *extra: str) -> "Layout":
         """This layout with further optional columns, which cleaning passes through."""
-        return Layout((*self.columns, *extra), (*self.optional, *extra))
+        new = [name for name in dict.fromkeys(extra) if name not in self.columns]
+        return Layout((*self.columns, *new), (*self.optional, *new))
 
     @property
     def required(self) -> list[str]:

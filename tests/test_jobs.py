@@ -30,7 +30,7 @@ LISTINGS = [
 ]
 ENGINEER = {"company": "Acme\n4.1", "job_title": "Engineer", "job_description": 'Mid,\n"SQL"'}
 VACANCIES = [
-    {**ENGINEER, "salary_estimate": None},
+    {**ENGINEER, "salary_estimate": None, "source_url": "https://jobs.example/1"},
     {**ENGINEER, "salary_estimate": "$100,000 /yr", "company_size": "small"},
     {**ENGINEER, "salary_estimate": "$9 /yr", "company_size": "never seen", "company": "360"},
     {**ENGINEER, "salary_estimate": "$0 /yr"},
@@ -98,11 +98,14 @@ def test_product_job_ignores_file_cuts_and_repairs_earlier_output(spark, tmp_pat
 
 
 def test_posting_job_writes_csv_with_a_folder_per_pay_unit(spark, tmp_path):
-    exports, output = write_exports(tmp_path / "in", POSTINGS, VACANCIES, 2), tmp_path / "output"
-    assert main(["etl", "postings", exports, str(output), "--format", "csv"]) == 0
+    exports = write_exports(tmp_path / "in", POSTINGS.keeping("source_url"), VACANCIES, 2)
+    output = tmp_path / "output"
+    options = ["--format", "csv", "--keep", "source_url"]
+    assert main(["etl", "postings", exports, str(output), *options]) == 0
     cleaned = spark.read.csv(str(output / "Cleaned_Data"), header=True, inferSchema=True)
     assert_same_rows(cleaned.select(*SHOWN).collect(), CLEANED_VACANCIES)
-    assert (len(cleaned.columns), len(JOB_REPORTS.reports)) == (18, 11)
+    assert (len(cleaned.columns), len(JOB_REPORTS.reports)) == (19, 11)
+    assert cleaned.where("source_url = 'https://jobs.example/1'").count() == 1
     assert all((output / name).is_dir() for name in JOB_REPORTS.reports)
     units = {path.name for path in (output / "Salary_Distribution").glob("salary_unit=*")}
     assert units == {"salary_unit=per year", "salary_unit=per hour"}
@@ -114,6 +117,22 @@ def test_validation_fails_if_a_file_would_be_rejected(spark, tmp_path):
     assert main(["validate", "products", f"{exports}/8.csv", str(tmp_path / "one")]) == 0
 
 
+def test_queries_run_from_the_command_line(spark, mixed_dir, tmp_path):
+    for name in ("top5_revenue", "quarantine_postings"):
+        assert main(["query", name, mixed_dir, str(tmp_path)]) == 0
+    assert spark.read.parquet(str(tmp_path / "top5_revenue")).count() == 5
+    raw = read_table(spark, mixed_dir, "job_postings")
+    quarantined = spark.read.parquet(str(tmp_path / "Quarantine"))
+    assert quarantined.columns == [*raw.columns, "reason", "raw_value"]
+    assert quarantined.select(raw.columns).subtract(raw).isEmpty()
+
+
+def test_reports_can_be_built_without_writing_them(spark):
+    reports = PRODUCT_REPORTS.build(clean_products(raw_table(spark, PRODUCTS, LISTINGS)))
+    assert rows_of(reports["Top5_Revenue"]) == [(1, "Mat", 842_022), (2, None, None)]
+    assert rows_of(reports["Data_Types"]) == [("double", 7), ("string", 6)]
+
+
 @pytest.mark.parametrize(
     ("merge", "base", "feed", "statement"),
     [

@@ -17,9 +17,10 @@ from tests.frames import frame
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)], ids=str)
 def test_every_similar_pair_is_found(spark, threshold):
     rng = random.Random(5)
-    vocabulary = [f"w{number}" for number in range(120)]
+    vocabulary = [f"w{number}" for number in range(400)]
     rows = [(0, "a", []), (1, "a", []), (2, "a", None), (3, None, ["x"]), (4, None, ["x"])]
-    for size in (1, 2, 3, 4, 5, 9, 15, 18, 36, 40, 41, 45, 50, 70):
+    rows += [(5 + number, "c", [*"pqrst"][: 5 - number % 2]) for number in range(300)]
+    for size in (1, 2, 3, 4, 5, 9, 15, 18, 36, 40, 41, 45, 50, 70, 220, 260):
         words = rng.sample(vocabulary, size)
         for _ in range(14):
             kept = rng.sample(words, size - rng.randint(0, size // 4))

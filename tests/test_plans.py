@@ -54,7 +54,7 @@ def test_filters_on_tags_do_not_split_the_text_again(spark, mixed_dir, plan_of):
 def test_files_and_records_are_cut_once(spark, mixed_dir, plan_of):
     plan = plan_of(audit.archived_listings(spark, mixed_dir).dropna(subset=["name"]))
     assert plan.count("regexp_extract_all(content") == 1
-    assert plan.count("regexp_extract_all(concat(,, record") == 1
+    assert plan.count("regexp_extract_all(concat(,, _text") == 1
 
 
 @pytest.mark.parametrize(

@@ -5,6 +5,8 @@ import random
 import pytest
 from pyspark.errors import PySparkException
 
+from tablewright.plans.postings.monthly import POSTINGS_BY_MONTH, export_months, replace_month
+from tablewright.session import configured
 from tablewright.sources.sinks import Output
 from tablewright.sources.stored_table import StoredTable
 from tests.comparison import assert_same_rows
@@ -31,25 +33,29 @@ def test_any_text_survives_a_round_trip(spark, output):
     assert_same_rows(output.write(table, "Rows").collect(), rows, tolerance=0)
 
 
-def test_a_rerun_replaces_everything_even_with_no_rows(spark, output):
+@pytest.mark.parametrize("per", [None, "unit"])
+def test_a_rerun_without_rows_leaves_an_empty_table(spark, output, per):
     table = frame(spark, "unit string, n int", [("per year", 1), ("per hour", 2)])
-    for per in (None, "unit"):
+    with configured(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         output.write(table, "Report", per)
-        emptied = output.write(table.limit(0), "Report", per)
-        assert (emptied.columns, emptied.count()) == (["unit", "n"], 0)
+        output.write(table.where("n > 2"), "Report", per)
+    emptied = spark.read.load(f"{output.path}/Report", output.file_format, header=True)
+    assert (emptied.columns, emptied.count()) == (["unit", "n"], 0)
 
 
-def test_one_folder_is_replaced_without_touching_the_others(spark, output, tmp_path):
+def test_one_month_is_replaced_without_touching_the_others(spark, output, tmp_path):
     def files(month):
-        return sorted((tmp_path / "Rows" / f"month={month}").iterdir())
-
-    table = frame(spark, "month string, n int", [("2024-01", 1), ("2024-02", 2), ("2024-02", 3)])
-    output.write(table, "Rows", per="month")
-    untouched = files("2024-01")
-    output.replace_folders(table.where("n = 3"), "Rows", per="month")
-    stored = output.read(spark, "Rows", table.schema)
-    assert_same_rows(stored.collect(), [("2024-01", 1), ("2024-02", 3)])
-    assert files("2024-01") == untouched
+        return sorted((tmp_path / POSTINGS_BY_MONTH / f"month={month}").iterdir())
+
+    jobs = frame(spark, "n int, dates string", [(1, None), (2, "2024-02-01"), (3, "2024-02-29")])
+    export_months(jobs, output)
+    untouched = files("unknown")
+    stored = replace_month(jobs.where("n <> 2"), "2024-02", output)
+    assert_same_rows(stored.collect(), [(1, None, "unknown"), (3, "2024-02-29", "2024-02")])
+    assert replace_month(jobs.limit(0), "2024-02", output).count() == 1
+    assert files("unknown") == untouched
+    with pytest.raises(ValueError, match="Not a month"):
+        replace_month(jobs, "../2024-02", output)
 
 
 def test_upserts_keep_the_latest_row_of_each_key_through_compaction(spark, tmp_path):
