@@ -48,9 +48,19 @@ def tokens(*word_lists: Column, **values: Column | str) -> Column:
     return F.concat(named, *(F.coalesce(words, F.array()) for words in word_lists)).alias("tokens")
 
 
-def _with_features(examples: DataFrame, limit: int = _MAX_FEATURES) -> DataFrame:
-    """Encode as `features` which of the `limit` commonest training tokens each row holds."""
-    encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=limit, binary=True)
+def _with_features(examples: DataFrame, rows: int, limit: int = _MAX_FEATURES) -> DataFrame:
+    """Encode as `features` which of the `limit` commonest tokens of the training `rows` each has.
+
+    MLlib collects every partition's best tokens. Leaving out the very rare ones first keeps
+    their total independent of the number of rows and partitions.
+    """
+    encoder = CountVectorizer(
+        inputCol="tokens",
+        outputCol="features",
+        vocabSize=limit,
+        minDF=max(rows // limit, 1),
+        binary=True,
+    )
     return encoder.fit(_training(examples)).transform(examples)
 
 
@@ -65,14 +75,15 @@ def _result(scored: DataFrame, examples: DataFrame, prediction: Column) -> DataF
 def predict_class(examples: DataFrame) -> DataFrame:
     """Predict a text label by complement naive Bayes, which copes with uneven class sizes."""
     examples = checkpoint(examples)
-    classes = _training(examples).select("label").distinct().take(_MAX_CLASSES + 1)
-    if len(classes) > _MAX_CLASSES:
+    sizes = dict(_training(examples).groupBy("label").count().take(_MAX_CLASSES + 1))
+    if len(sizes) > _MAX_CLASSES:
         raise ValueError(f"A label with over {_MAX_CLASSES} values is not a category")
-    labels = sorted(row.label for row in classes)
+    labels = sorted(sizes)
     if len(labels) < 2:
         return _result(examples, examples, F.lit(labels[0] if labels else None).cast("string"))
 
-    encoded = _with_features(examples, min(_MAX_WEIGHTS // len(labels), _MAX_FEATURES))
+    features = min(_MAX_WEIGHTS // len(labels), _MAX_FEATURES)
+    encoded = _with_features(examples, sum(sizes.values()), features)
     numbering = StringIndexerModel.from_labels(labels, inputCol="label", outputCol="_class")
     learner = NaiveBayes(
         labelCol="_class",
@@ -96,7 +107,7 @@ def predict_amount(examples: DataFrame, penalty: float = 2.0, passes: int = 30)
     if low == high:
         return _result(examples, examples, F.lit(low).cast("double"))
 
-    encoded = checkpoint(_with_features(examples).drop("tokens"))
+    encoded = checkpoint(_with_features(examples, rows).drop("tokens"))
     learner = LinearRegression(
         labelCol="_log",
         predictionCol="_predicted",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.literals import constant
 from tablewright.operators.columns import with_columns_once
 from tablewright.operators.joins import lookup
+from tablewright.operators.partitioning import with_group_aggregates
 from tablewright.scratch import checkpoint
 
 # On how many shared words two sets must meet, by the size of the smaller. Few unrelated sets
@@ -132,18 +133,15 @@ def similar_pairs(
     usable = df.dropna(subset=list(keys)) if keys else df
     as_set = F.sort_array(F.array_distinct(words))
     rows = checkpoint(usable.withColumn(words, as_set).withColumnRenamed(words, "words"))
-    sets = checkpoint(
-        rows.where(F.size("words") > 0)
-        .groupBy(*keys, "words")
-        .agg(F.min(row_id).alias("set"), F.count("*").alias("copies"))
-        .withColumn("parts", F.ceil(F.col("copies") / _COPIES_PER_PART))
-    )
+    of_set = {"set": F.min(row_id), "copies": F.count("*")}
+    rows = with_group_aggregates(rows.where(F.size("words") > 0), [*keys, "words"], of_set)
+    rows = checkpoint(rows.withColumn("parts", F.ceil(F.col("copies") / _COPIES_PER_PART)))
+    sets = rows.where(F.col(row_id) == F.col("set")).select(*keys, "words", *of_set, "parts")
 
     candidates = _candidates(checkpoint(_rarest_first(sets, keys)), threshold)
     with_itself = sets.where(F.col("copies") > 1).select("set", "set", "parts", F.lit(1.0))
     similar = _verified(candidates, sets, keys, threshold).union(with_itself)
-    members = lookup(rows, sets, [*keys, "words"], "inner").drop(*keys, "words", "copies")
-    return _row_pairs(similar, members, row_id)
+    return _row_pairs(similar, rows.drop(*keys, "words", "copies"), row_id)
 
 
 def one_edit_keys(df: DataFrame, text: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tests.frames import frame
 
 
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)], ids=str)
-def test_every_similar_pair_is_found(spark, threshold):
+def test_every_similar_pair_is_found(spark, threshold, either_size):
     rng = random.Random(5)
     vocabulary = [f"w{number}" for number in range(400)]
     rows = [(0, "a", []), (1, "a", []), (2, "a", None), (3, None, ["x"]), (4, None, ["x"])]
