@@ -14,6 +14,9 @@ from tablewright.operators.joins import lookup
 from tablewright.operators.partitioning import has_at_most, max_group_rows
 from tablewright.scratch import materialize
 
+# The most rows that one task finishes in Python, however large other groups are allowed to be.
+_REMAINDER_ROWS = 200_000
+
 
 def _shared_keys(members: DataFrame, seed: int) -> DataFrame:
     """The nodes of the keys that link any, each with the `leader` that stands for the key."""
@@ -62,7 +65,7 @@ def linked_groups(members: DataFrame) -> DataFrame:
         renamings.append(shared.groupBy("node").agg(first.alias("group")))
         renamed = lookup(shared, renamings[-1], ["node"])
         members = renamed.select(F.col("group").alias("node"), F.col("leader").alias("key"))
-        if has_at_most(shared, max_group_rows(shared.sparkSession)):
+        if has_at_most(shared, min(max_group_rows(shared.sparkSession), _REMAINDER_ROWS)):
             break
 
     groups = _merge_remainder(members)

@@ -3,15 +3,21 @@
 Nothing is kept on an executor alone, so losing one costs only the tasks that it was running.
 """
 
+import gc
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.session import is_local
-from tablewright.sources.files import Folder
+from tablewright.sources.files import TemporaryFolder
 
 _SETTING = "spark.checkpoint.dir"
+_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -24,13 +30,41 @@ def _shared_folder(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    root = _shared_folder(spark).rstrip("/")
+    return TemporaryFolder(spark, f"{root}/{purpose}-{uuid.uuid4().hex}")
+
+
+def _add_to_scope(folder: TemporaryFolder) -> None:
+    if (folders := _scope.get()) is not None:
+        folders.append(folder)
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty shared folder that lasts until the application ends."""
-    folder = Folder(spark, f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
-    folder.create_temporary()
+    """Make a new, empty shared folder that lasts as long as the `scratch_scope` or application."""
+    folder = _new_folder(spark, purpose)
+    _add_to_scope(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of a `with` block, the scratch folders that this thread made in it."""
+    folders: list[TemporaryFolder] = []
+    outer = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` now, so that the plans which use it do not repeat the work."""
     _shared_folder(df.sparkSession)
@@ -43,7 +77,28 @@ def materialize(df: DataFrame) -> DataFrame:
     Readers can skip columns and the optimizer sees the true size. Loops need the latter: a
     checkpoint inherits its plan's size estimate, which every join of every pass multiplies.
     """
-    spark = df.sparkSession
-    path = scratch_folder(spark, "table")
-    df.write.mode("append").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _store(df, scratch_folder(df.sparkSession, "table"))
+
+
+def materialized[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make an operator store its result and then free the tables of its steps."""
+
+    @wraps(operator)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with scratch_scope():
+            result = operator(*args, **kwargs)
+            folder = _new_folder(result.sparkSession, "table")
+            stored = _store(result, folder.path)
+        _add_to_scope(folder)
+        return stored
+
+    return run
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the shuffle files of the steps that are stored, before a large step adds its own.
+
+    Spark removes them when their plans are garbage collected, which may take half an hour.
+    """
+    gc.collect()
+    spark._jvm.System.gc()

@@ -30,12 +30,10 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def create_temporary(self) -> None:
-        """Make the folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._root):
-            raise FileExistsError(self.path)
-        self._files.mkdirs(self._root)
-        self._files.deleteOnExit(self._root)
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of its file system."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
 
     def names(self) -> list[str]:
         """The sorted names in the folder, without hidden ones; none if it does not exist."""
@@ -63,3 +61,19 @@ class Folder:
         target = self._hadoop_path(self._root, name)
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A new folder, which is removed when the application ends if not before."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        if self._files.exists(self._root):
+            raise FileExistsError(path)
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)
