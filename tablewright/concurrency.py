@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,8 +16,9 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], _Result]]) ->
     """Run `jobs` at once and return their results in order, or raise the first failure.
 
     Reports end in stages of one or two tasks, which would leave a cluster idle if run in turn.
-    The jobs keep the caller's job group and scheduler pool.
+    The jobs keep the caller's job group, scheduler pool and scratch scope.
     """
     with ThreadPoolExecutor(_MAX_JOBS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        targets = (inheritable_thread_target(spark)(job) for job in jobs)
+        started = [pool.submit(copy_context().run, target) for target in targets]
     return [job.result() for job in started]

@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.literals import constant, quoted
+from tablewright.functions.numbers import to_number
 from tablewright.functions.text import shortened
 from tablewright.operators.columns import metrics_long, select_numeric
 from tablewright.operators.joins import lookup
 from tablewright.operators.statistics import STATISTICS, summarize
-from tablewright.scratch import checkpoint
+from tablewright.scratch import checkpoint, materialize
+
+_START_CHARACTERS = 12
 
 
 def _schema_rows(df: DataFrame) -> Column:
@@ -61,8 +64,10 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 
 def type_counts(df: DataFrame) -> DataFrame:
-    """The `count` of columns of each `data_type`, commonest first."""
-    return _schema_table(df).groupBy("data_type").count().orderBy(F.desc("count"), "data_type")
+    """The `count` of columns of each `data_type` and their `non_null` cells, commonest first."""
+    by_type = column_info(df).groupBy("data_type")
+    counted = by_type.agg(F.count("*").alias("count"), F.sum("non_null").alias("non_null"))
+    return counted.orderBy(F.desc("count"), "data_type")
 
 
 def _row_totals(df: DataFrame) -> DataFrame:
@@ -102,14 +107,59 @@ def numeric_stats(df: DataFrame, rank_error: float | None = None) -> DataFrame:
     return listed.fillna(0, "count").orderBy("position").select("column_name", *STATISTICS)
 
 
-def _text_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    present = cells(df, columns, "string").where(F.isnotnull("value"))
-    counts = present.groupBy("column_name", "value").agg(F.count("*").alias("_rows"))
-    return counts.groupBy("column_name").agg(
+def _text_leaders(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's `distinct_count` and `freq`, with the `_start` of its commonest value.
+
+    If that value repeats, there is a row with the `_digest` of each value that it could be.
+    """
+    digest = shortened(F.col("value")).alias("_digest")
+    counts = texts.groupBy(*keys, "_start", digest).agg(F.count("*").alias("freq"))
+    groups = counts.groupBy(*keys).agg(
         F.count("*").alias("distinct_count"),
-        F.min(F.struct(F.negative("_rows"), "value"))["value"].alias("top"),
-        F.max("_rows").alias("freq"),
+        F.min(F.struct(F.negative("freq"), "_start"))["_start"].alias("_start"),
+        F.max("freq").alias("freq"),
     )
+    return lookup(groups, counts.where(F.col("freq") > 1), [*keys, "_start", "freq"])
+
+
+def text_stats(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `distinct_count`, the commonest `value` as `top` and its `freq` in each group.
+
+    Long texts are counted by their digests. A second reading then picks out the few texts that
+    begin as the winner does, so no others are shuffled.
+    """
+    start = F.substring("value", 1, _START_CHARACTERS)
+    texts = values.where(F.isnotnull("value")).withColumn("_start", start)
+    leaders = materialize(_text_leaders(texts, keys))
+    starts = leaders.select(*keys, "_start", (F.col("freq") > 1).alias("_repeats")).distinct()
+    digest = F.when(F.col("_repeats"), shortened(F.col("value")))
+    alike = lookup(texts, starts, [*keys, "_start"], "inner").withColumn("_digest", digest)
+    tied = lookup(alike, leaders, [*keys, "_start", "_digest"], "inner")
+    tops = tied.groupBy(*keys, "distinct_count", "freq").agg(F.min("value").alias("top"))
+    return tops.select(*keys, "distinct_count", "top", "freq")
+
+
+def describe_inferred(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Infer a `data_type` for the stored text `value`s of each group, and describe them as that.
+
+    It is `bigint` if all are whole numbers and none is null, `double` if all but the nulls are
+    numbers, and else `string`. The columns are those of `describe`.
+    """
+    value = F.col("value")
+    whole = value.rlike(r"\A\s*+[+-]?[0-9]++\s*+\z") & F.isnotnull(value.try_cast("bigint"))
+    numeric = F.isnull(value) | F.isnotnull(to_number(value))
+    data_type = F.when(F.every(whole), "bigint").when(F.every(numeric), "double")
+    groups = materialize(
+        values.groupBy(*keys).agg(
+            data_type.otherwise("string").alias("data_type"),
+            F.count(value).alias("count"),
+            F.count_if(F.isnull(value)).alias("missing_count"),
+        )
+    )
+    of_numbers = groups.where(F.col("data_type") != "string")
+    texts, numbers = (lookup(values, of_numbers, keys, how) for how in ("left_anti", "left_semi"))
+    stats = summarize(numbers.withColumn("value", to_number(value)), keys, "value").drop("count")
+    return lookup(lookup(groups, text_stats(texts, keys), keys), stats, keys)
 
 
 def describe(df: DataFrame) -> DataFrame:
@@ -124,7 +174,8 @@ def describe(df: DataFrame) -> DataFrame:
     described = column_info(df).withColumnRenamed("non_null", "count")
     if others:
         distinct = F.when(F.col("column_name").isin(others), F.zeroifnull("distinct_count"))
-        described = described.join(F.broadcast(_text_stats(df, others)), "column_name", "left")
+        stats = text_stats(cells(df, others, "string"), ["column_name"])
+        described = described.join(F.broadcast(stats), "column_name", "left")
         described = described.withColumn("distinct_count", distinct)
     if numeric:
         stats = summarize(cells(df, numeric, "double"), ["column_name"], "value").drop("count")

@@ -50,6 +50,16 @@ def most_frequent(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     return keep_first(counts, keys, F.desc("count"), column).drop("count")
 
 
+def number_in_order(df: DataFrame, number: str, *order: str) -> DataFrame:
+    """Add a `number` from 1 without gaps, by `order`. Only one count per slice is collected."""
+    sliced = slice_in_order(df, *order)
+    sizes = dict(sliced.groupBy(SLICE).count().collect())
+    before = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    within = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
+    position = constant(list(before), "array<bigint>")[F.col(SLICE)] + within
+    return task_per_slice(sliced).withColumn(number, position).drop(SLICE)
+
+
 def cumulative_shares(df: DataFrame, value: str, ties: str) -> DataFrame:
     """Rank all rows by a positive `value`, highest first, with their running share of its sum.
 

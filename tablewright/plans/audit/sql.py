@@ -4,7 +4,8 @@ from tablewright.plans import sql
 from tablewright.sources.tables import POSTINGS, PRODUCTS, Layout
 
 
-def _records(archive: str) -> str:
+def archived_records(archive: str) -> str:
+    """The `cells` of every record of a table of whole CSV files, with its file's `header`."""
     return rf"""
     WITH lines AS (
         SELECT file_id,
@@ -30,7 +31,7 @@ def archived_rows(archive: str, layout: Layout) -> str:
         for name in layout.columns
     )
     return f"""
-    SELECT file_id, record_no, {columns} FROM ({_records(archive)})
+    SELECT file_id, record_no, {columns} FROM ({archived_records(archive)})
     WHERE record_no > 0 AND list_has_all(header, {sql.text_list(layout.required)})"""
 
 
@@ -46,7 +47,7 @@ def _findings(source: str, archive: str, layout: Layout) -> str:
         count(*) FILTER (WHERE record_no > 0) AS records,
         count(*) FILTER (WHERE len(cells) < len(header)) AS short_records,
         count(*) FILTER (WHERE len(cells) > len(header)) AS long_records
-    FROM {archive} LEFT JOIN ({_records(archive)}) USING (file_id)
+    FROM {archive} LEFT JOIN ({archived_records(archive)}) USING (file_id)
     GROUP BY file_id, header"""
 
 

@@ -1,21 +1,53 @@
 """The course that both batch jobs take: read, profile, clean, report and write."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.concurrency import run_together
-from tablewright.operators.profile import profile_table
+from tablewright.functions.literals import quoted
+from tablewright.operators.profile import cells, profile_table
 from tablewright.plans.reports import Bundle
-from tablewright.scratch import checkpoint, materialize
-from tablewright.sources.exports import CsvExports, log_rejected, with_row_order
+from tablewright.scratch import materialize, scratch_scope
+from tablewright.session import configured
+from tablewright.sources.exports import FURTHER, POSITION, CsvExports, log_rejected
 from tablewright.sources.sinks import Output
 from tablewright.sources.tables import ROW_ID, Layout
 
 CLEANED_DATA = "Cleaned_Data"
 PROFILE = "Profile"
 REJECTED_FILES = "Rejected_Files"
+TYPED_PROFILE = "Typed_Profile"
+
+# Headers that differ only in case name different columns.
+_EXACT_NAMES = {"spark.sql.caseSensitive": "true"}
+
+
+def _with_further_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Spread the `FURTHER` cells into columns. A name that is taken gets the suffix `.1`."""
+    taken, columns = set(rows.columns), []
+    for index, name in enumerate(names):
+        while name in taken:
+            name += ".1"
+        taken.add(name)
+        columns.append(f"{FURTHER}[{index}] AS {quoted(name)}")
+    return rows.selectExpr("*", *columns).drop(FURTHER)
+
+
+def write_rejected(exports: CsvExports, output: Output) -> DataFrame:
+    """Write the list of all files that give no rows, warn of them, and return it as written."""
+    written = output.write(exports.rejected(), REJECTED_FILES)
+    log_rejected(written)
+    return written
+
+
+def write_typed_profile(spark: SparkSession, input_path: str, output: Output) -> DataFrame:
+    """Write, and return, the inferred type and statistics of each column of any CSV files."""
+    with scratch_scope():
+        profile = CsvExports(spark, input_path, Layout(columns=())).typed_profile()
+        return output.write(profile, TYPED_PROFILE)
 
 
 def write_profile(raw: DataFrame, output: Output) -> dict[str, DataFrame]:
@@ -36,33 +68,53 @@ class EtlJob:
     clean: Callable[[DataFrame], DataFrame]
     reports: Bundle
 
-    def run(self, spark: SparkSession, input_path: str, output: Output) -> DataFrame:
+    def run(
+        self, spark: SparkSession, input_path: str, output: Output, keep_all: bool = False
+    ) -> DataFrame:
         """Turn the CSV exports at `input_path` into datasets, and return the cleaned one.
 
         Files that cannot be used are listed in `Rejected_Files` and do not stop the run. Every
-        dataset is replaced whole, so a rerun also repairs a run that stopped midway.
+        dataset is replaced whole, so a rerun also repairs a run that stopped midway. With
+        `keep_all`, every column of any file passes through, and is null where a file lacks it.
+        Reading columns whose names differ only in case takes `spark.sql.caseSensitive`.
         """
-        exports = CsvExports(spark, input_path, self.layout)
-        raw = with_row_order(exports.rows())
-
-        def name_rejected() -> None:
-            log_rejected(output.write(exports.rejected(), REJECTED_FILES))
+        with scratch_scope(), configured(spark, _EXACT_NAMES if keep_all else {}):
+            exports = CsvExports(spark, input_path, self.layout, keep_all)
 
-        def process() -> DataFrame:
-            return self.run_on(checkpoint(raw), output)
+            def process() -> DataFrame:
+                raw = materialize(exports.ordered_rows().drop(*POSITION))
+                return self.run_on(raw, output, exports.further_columns)
 
-        return run_together(spark, [process, name_rejected])[0]
+            return run_together(spark, [process, lambda: write_rejected(exports, output)])[0]
 
-    def run_on(self, raw: DataFrame, output: Output) -> DataFrame:
+    def run_on(self, raw: DataFrame, output: Output, further: Sequence[str] = ()) -> DataFrame:
         """As `run`, for raw rows that are in a table already and ordered by their `ROW_ID`."""
         spark = raw.sparkSession
 
         def publish() -> DataFrame:
-            cleaned = materialize(self.clean(raw))
+            cleaned = materialize(_with_further_columns(self.clean(raw), further))
             steps = [
                 lambda: write_cleaned(cleaned, output),
                 lambda: self.reports.write(cleaned, output),
             ]
             return run_together(spark, steps)[0]
 
-        return run_together(spark, [publish, lambda: write_profile(raw, output)])[0]
+        steps = [publish, lambda: write_profile(_with_further_columns(raw, further), output)]
+        return run_together(spark, steps)[0]
+
+    def load_all_columns(self, spark: SparkSession, input_path: str, output: Output) -> DataFrame:
+        """Write just `Cleaned_Data`, with all columns and each row's `file_id` and `record_no`.
+
+        Returns the filled cells of the columns that are not required, as read back.
+        """
+        with configured(spark, _EXACT_NAMES):
+            with scratch_scope():
+                exports = CsvExports(spark, input_path, self.layout, keep_all=True)
+                write_rejected(exports, output)
+                cleaned = self.clean(exports.ordered_rows().drop("file"))
+                widened = _with_further_columns(cleaned, exports.further_columns)
+                written = write_cleaned(widened, output)
+            standard = set(cleaned.columns).difference(self.layout.optional)
+            extra = [name for name in written.columns if name not in standard]
+            found = cells(written, extra, "string", keep=["file_id", "record_no"])
+            return materialize(found.where(F.isnotnull("value")))

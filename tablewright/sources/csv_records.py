@@ -2,7 +2,8 @@
 
 The dialect: commas, LF or CRLF endings, doubled quotes and line breaks inside quoted cells, and
 literal backslashes. A quote opens a cell only at its start, so `10" screen` is plain text. A
-byte-order mark and empty lines are skipped.
+byte-order mark and empty lines are skipped. A record with a quote that is never closed is the last
+of its file, and only its first line is kept.
 """
 
 from pyspark.sql import Column
@@ -23,7 +24,11 @@ CSV_DIALECT = {
 _INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 _UNQUOTED = r"(?:[^,\r\n]+|\r(?!\n|\z))*+"
 _CELL = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_UNQUOTED}'
-_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\r?\z)({_CELL}(?:,{_CELL})*+)"
+_CLOSED_CELL = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_UNQUOTED}'
+_CLOSED_RECORD = rf"{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+(?!,)"
+_SKIPPED = r"(?:\A\x{FEFF})?+(?:\r?\n)*+(?!\r?\z)"
+# The empty group 2 marks an unclosed record, which then swallows the rest of the file.
+_RECORD = rf"\G{_SKIPPED}({_CLOSED_RECORD}|[^\n]*+())(?:\2(?s:.*+))?"
 _FIELD = rf',("{_INSIDE_QUOTES}(?="(?:,|\z))|{_CELL})"?'
 _ENDS_INSIDE_QUOTES = rf'\A(?:{_CELL},)*+"{_INSIDE_QUOTES}\z'
 

@@ -10,31 +10,29 @@ import logging
 from collections.abc import Sequence
 from functools import cached_property, reduce
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.literals import constant, quoted
 from tablewright.functions.text import blank_to_null, null_tokens
 from tablewright.operators.columns import with_columns_once
 from tablewright.operators.joins import lookup
-from tablewright.operators.ranking import keep_first
-from tablewright.scratch import checkpoint, materialize
+from tablewright.operators.profile import describe_inferred
+from tablewright.operators.ranking import number_in_order
+from tablewright.scratch import materialize
 from tablewright.sources.csv_records import count_fields, first_record, split_cells, split_records
 from tablewright.sources.files import input_files
-from tablewright.sources.large_csv import shared_records, streamed_records
+from tablewright.sources.large_csv import shared_records
 from tablewright.sources.tables import ROW_ID, Layout
 
 POSITION = ("file_id", "file", "record_no")
+# The cells of the columns that the layout does not name, as one array.
+FURTHER = "_further"
 
 _RECORD_COLUMNS = ("header", "record_no", "cells", "fields")
 _LOGGED_FILES = 20
-
-# Room for a saved index and one further column, so that few files need a second reading.
-_SPARE_COLUMNS = 2
-
-# A first line with more fields than this is no header, but a file without line breaks.
-_WIDEST_HEADER = 1024
+# The endings of the files that Spark inflates, whose size on disk says little.
+_COMPRESSED = r"(?i)\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
 _log = logging.getLogger(__name__)
 
@@ -88,12 +86,15 @@ def check_files(records: DataFrame) -> DataFrame:
 def bind_columns(records: DataFrame, layout: Layout) -> DataFrame:
     """The records as rows of the layout's all-string schema, after the file's columns.
 
-    Columns are found by header name in each file; others, such as a saved index, are ignored.
-    Files that lack a required column give no rows. Short records are padded with nulls, and
-    the usual spellings of a missing value become null.
+    Columns are found by header name in each file; others, such as a saved index, are ignored
+    unless the records name their positions in `FURTHER`. Files that lack a required column give no
+    rows. Short records are padded with nulls, and the usual spellings of a missing value become
+    null.
     """
     accepted = records.where((F.col("record_no") > 0) & (F.array_size("header.absent") == 0))
     parsed = with_columns_once(accepted, {"cells": F.transform("cells", null_tokens)})
+    if FURTHER in records.columns:
+        parsed = parsed.withColumn(FURTHER, F.transform(FURTHER, lambda at: F.get("cells", at)))
     columns = (
         f"get(cells, header.indexes[{index}]) AS {quoted(name)}"
         for index, name in enumerate(layout.schema.names)
@@ -112,15 +113,22 @@ def _with_file_id(files: DataFrame) -> DataFrame:
     return files.select(F.zeroifnull(number.try_cast("bigint")).alias("file_id"), "*")
 
 
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of no bytes in `folder`, which scans skip, as `CsvExports.rejected` lists them."""
+    scan = spark.read.format("binaryFile").load(folder)
+    files = _with_file_id(input_files(scan).subtract(scan.select("_metadata.file_path")))
+    return files.selectExpr("*", "'empty' AS status", "string(NULL) AS missing_columns")
+
+
 class CsvExports:
     """The UTF-8 CSV files at `path`, which is a file, a folder, a pattern or a list of these.
 
     A file is identified by its path in `file`, and by `file_id`: the number with which its name
     begins, or 0. Exports are ordered by that number and then by path.
 
-    Each file is read in the cheapest way that its size allows. Up to `one_value_bytes` it is
-    cut as one text, which yields its header and record numbers with no join. Up to
-    `one_task_bytes` Spark's CSV source streams it. Beyond that it is shared between tasks.
+    Size decides only how the work is divided. A plain file of up to `one_value_bytes` is cut as
+    one text, which yields its header and record numbers with no shuffle. Larger and compressed
+    ones are read by lines and shared between tasks. A single record must fit in memory.
     """
 
     def __init__(
@@ -128,71 +136,114 @@ class CsvExports:
         spark: SparkSession,
         path: str | Sequence[str],
         layout: Layout,
+        keep_all: bool = False,
         one_value_bytes: int = 8 << 20,
-        one_task_bytes: int = 1 << 30,
     ) -> None:
-        self._spark = spark
-        self._path = path
         self._layout = layout
-        size = F.col("_metadata.file_size")
-        self._is_large, self._is_huge = size > one_value_bytes, size > one_task_bytes
+        self._keep_all = keep_all
+        compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
+        self._is_large = compressed | (F.col("_metadata.file_size") > one_value_bytes)
         self._lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        self._any_large = not self._lines.where(self._is_large).isEmpty()
         whole = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
         small = whole.where(~self._is_large).select("_metadata.file_path", "value")
         self._small = _with_file_id(small.toDF("file", "content"))
+        self._large = self._read_large()
+
+    @cached_property
+    def further_columns(self) -> list[str]:
+        """With `keep_all`, the names of the cells in `FURTHER`, in order of first appearance.
+
+        An empty header field at position N is `Unnamed: N`, and the repeats of a name x within a
+        file are `x.1`, `x.2` and so on.
+        """
+        if not self._keep_all:
+            return []
+        first = F.min(F.struct("file_id", "file", "position")).alias("first")
+        names = self._further_fields.groupBy("name").agg(first).select("first", "name")
+        return [name for _, name in sorted(names.collect())]
 
     def rows(self) -> DataFrame:
         """All records of the accepted files as one raw table, each with its `POSITION`."""
-        records = [file_records(self._small, self._layout), *self._large]
-        return bind_columns(reduce(DataFrame.unionByName, records), self._layout)
+        records = self._records()
+        if self.further_columns:
+            own = F.map_from_entries(F.collect_list(F.struct("name", "position"))).alias("own")
+            names = constant(self.further_columns, "array<string>")
+            positions = F.transform(names, lambda name: F.col("own")[name]).alias(FURTHER)
+            by_file = self._further_fields.groupBy("file").agg(own).select("file", positions)
+            records = lookup(records, materialize(by_file), ["file"])
+        return bind_columns(records, self._layout)
+
+    def ordered_rows(self) -> DataFrame:
+        """The `rows` with a `ROW_ID` of two numbers that sorts as their `POSITION` does."""
+        rows, files = self.rows(), self._files()
+        if files.groupBy("file_id").count().where("count > 1").isEmpty():
+            rows = rows.withColumn(ROW_ID, F.col("file_id"))
+        else:
+            numbers = number_in_order(files, ROW_ID, "file_id", "file").drop("file_id")
+            rows = lookup(rows, materialize(numbers), ["file"])
+        return rows.withColumn(ROW_ID, F.struct(F.col(ROW_ID).alias("file_no"), "record_no"))
 
     def rejected(self) -> DataFrame:
         """The files that give no rows because they are empty or lack a required column."""
-        first_lines = self._small.withColumn("content", first_record(F.col("content")))
-        large_headers = (records.where(F.col("record_no") == 0) for records in self._large)
-        files = self._check([file_records(first_lines, self._layout), *large_headers])
-        rejected = files.where(F.col("status") != "ok")
+        rejected = self._check(self._headers()).where(F.col("status") != "ok")
         return rejected.select("file_id", "file", "status", "missing_columns")
 
     def check(self) -> DataFrame:
         """The findings of `check_files` for every file."""
-        return self._check([file_records(self._small, self._layout), *self._read_large("")])
+        return self._check(self._records())
+
+    def typed_profile(self) -> DataFrame:
+        """`describe_inferred` for every header field of every file, accepted or not."""
+        keys = ["file_id", "file", "position"]
+        records = with_columns_once(self._records(), {"cells": F.col("cells")})
+        positions = F.explode(F.sequence(F.lit(0), F.col("header.fields") - 1))
+        padded = records.where(F.col("record_no") > 0).withColumn("position", positions)
+        cells = padded.select(*keys, null_tokens(F.get("cells", "position")).alias("value"))
+        fields = F.posexplode("cells").alias("position", "column_name")
+        columns = self._headers().select("file_id", "file", fields)
+        described = lookup(columns, describe_inferred(materialize(cells), keys), keys)
+        distinct = F.when(F.isnull("data_type"), 0).otherwise(F.col("distinct_count"))
+        without_records = {"data_type": "string", "count": 0, "missing_count": 0}
+        return described.withColumn("distinct_count", distinct).fillna(without_records)
+
+    def _read_large(self) -> list[DataFrame]:
+        lines = self._lines.where(self._is_large)
+        if lines.isEmpty():
+            return []
+        records = _with_cells(materialize(shared_records(lines)), F.col("record"))
+        firsts = _with_file_id(records.where(F.col("record_no") == 0))
+        headers = materialize(firsts.select("file_id", "file", _header(self._layout)))
+        return [lookup(records, headers, ["file"]).select("file_id", "file", *_RECORD_COLUMNS)]
+
+    def _files(self) -> DataFrame:
+        return _with_file_id(input_files(self._lines))
+
+    def _records(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, self._large, file_records(self._small, self._layout))
+
+    def _headers(self) -> DataFrame:
+        first_lines = self._small.withColumn("content", first_record(F.col("content")))
+        large = (records.where(F.col("record_no") == 0) for records in self._large)
+        return reduce(DataFrame.unionByName, large, file_records(first_lines, self._layout))
 
     @cached_property
-    def _large(self) -> list[DataFrame]:
-        # Only the fields of usable headers need counting, and those hold every required name.
-        return self._read_large(count_where=max(self._layout.required, key=len, default=""))
+    def _further_fields(self) -> DataFrame:
+        # A file whose lines end in a bare CR is one long header, and its cells are no names.
+        one_line = ~F.exists("cells", lambda cell: cell.rlike(r"\r(?!\n)"))
+        headers = self._headers().where((F.array_size("header.absent") == 0) & one_line)
+        fields = headers.select("file_id", "file", F.posexplode("cells").alias("position", "name"))
+        name = F.coalesce(blank_to_null(F.col("name")), F.format_string("Unnamed: %s", "position"))
+        repeat = F.row_number().over(Window.partitionBy("file", name).orderBy("position")) - 1
+        named = fields.withColumn("repeat", repeat).withColumn(
+            "name", F.concat_ws(".", name, F.nullifzero("repeat"))
+        )
+        known = F.col("name").isin(*self._layout.columns, *self._layout.ignored)
+        return materialize(named.where(~known))
 
-    def _read_large(self, count_where: str, width: int | None = None) -> list[DataFrame]:
-        """Read any large files once, and again only if a header is wider than expected."""
-        if not self._any_large:
-            return []
-        width = width or len(self._layout.columns) + _SPARE_COLUMNS
-        streamed = self._is_large & ~self._is_huge
-        records = streamed_records(self._spark, self._path, streamed, width, count_where)
-        huge = self._lines.where(self._is_large & self._is_huge)
-        records = checkpoint(records if huge.isEmpty() else records.union(shared_records(huge)))
-
-        first = _with_file_id(keep_first(records, ["file"], "index"))
-        start = F.col("index").alias("_start")
-        headers = materialize(first.select("file_id", "file", start, _header(self._layout)))
-        widths = headers.select("header.fields").where(F.col("fields") <= _WIDEST_HEADER)
-        widest = widths.agg(F.max("fields")).first()[0] or 0
-        if widest > width:
-            return self._read_large(count_where, widest)
-        number = F.col("index") - F.col("_start")
-        numbered = lookup(records, headers, ["file"]).withColumn("record_no", number)
-        return [numbered.select("file_id", "file", *_RECORD_COLUMNS)]
-
-    def _check(self, parts: list[DataFrame]) -> DataFrame:
+    def _check(self, records: DataFrame) -> DataFrame:
         # Scans skip files of no bytes, so every listed file is given a record 0 of its own.
-        paths = pa.array(input_files(self._lines), pa.string())
-        listed = _with_file_id(self._spark.createDataFrame(pa.table({"file": paths})))
-        records = reduce(DataFrame.unionByName, parts).unionByName(
-            listed.withColumn("record_no", F.lit(0)), allowMissingColumns=True
-        )
-        return check_files(records)
+        listed = self._files().withColumn("record_no", F.lit(0))
+        return check_files(records.unionByName(listed, allowMissingColumns=True))
 
 
 def log_rejected(rejected: DataFrame) -> None:
@@ -202,4 +253,4 @@ def log_rejected(rejected: DataFrame) -> None:
         reason = f"it lacks {row.missing_columns}" if row.missing_columns else "it is empty"
         _log.warning("Rejected %s: %s", row.file, reason)
     if len(rows) > _LOGGED_FILES:
-        _log.warning("More files were rejected than are named here.")
+        _log.warning("More files were rejected; the table of rejected files names them all.")

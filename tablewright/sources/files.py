@@ -1,18 +1,24 @@
 """The few file operations for which the DataFrame API has no call."""
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """The files behind a scan, spelled as its `_metadata.file_path` spells them.
+def input_files(scan: DataFrame) -> DataFrame:
+    """Every `file` behind a scan, even an empty one, spelled as `_metadata.file_path` spells it.
 
-    `DataFrame.inputFiles` would call the JVM once for every file.
+    The listing that Spark holds for planning the scan is dealt out to tasks as it is.
     """
-    listing = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles())
-    paths = listing.mkString("\n")
-    return [path.replace(":///", ":/", 1) for path in paths.split("\n") if path]
+    spark, java = scan.sparkSession, scan.sparkSession._jvm
+    listing = java.scala.Predef.genericWrapArray(scan._jdf.inputFiles())
+    paths = spark._jsc.parallelize(java.scala.jdk.javaapi.CollectionConverters.asJava(listing))
+    encoder = java.org.apache.spark.sql.Encoders.STRING()
+    listed = spark._jsparkSession.createDataset(paths.rdd(), encoder)
+    file = F.regexp_replace("value", r"\A([^/]+)///", "$1/").alias("file")
+    return DataFrame(listed.toDF(), spark).select(file)
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:
@@ -29,6 +35,7 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
 
     @property
     def uri(self) -> str:
@@ -61,6 +68,19 @@ class Folder:
         target = self._hadoop_path(self._root, name)
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
+        self._own.add(name)
+
+    def new_name(self) -> str:
+        """A name that nothing in the folder has, for something that is about to be written."""
+        name = uuid.uuid4().hex
+        self._own.add(name)
+        return name
+
+    def remove_own(self, keep: Collection[str]) -> None:
+        """Remove what was added through this object, except `keep`. Nothing else is touched."""
+        for name in self._own.difference(keep):
+            self._files.delete(self._hadoop_path(self._root, name), True)
+        self._own.intersection_update(keep)
 
 
 class TemporaryFolder(Folder):

@@ -1,60 +1,15 @@
-"""Reading CSV files that are too large to be held as one value.
+"""Cutting CSV files into records when they are too large to be held as one value.
 
-Both readers give each record's `file`, its `cells`, its number of `fields` and an `index` that
-rises by one from record to record within a file, starting with the header.
+The grammar is that of `csv_records`; only the division of the work differs.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tablewright.sources.csv_records import (
-    CSV_DIALECT,
-    count_fields,
-    ends_inside_quotes,
-    split_cells,
-)
-
-# A whole split of more than this many bytes inside one cell means that a quote was never closed.
-RUNAWAY_CELL_BYTES = 16 << 20
-
-# The CSV source fails on a record with more fields, as a file without line breaks has.
-_MAX_FIELDS = 1 << 20
-
+from tablewright.sources.csv_records import ends_inside_quotes
 
-def streamed_records(
-    spark: SparkSession, path: str | Sequence[str], files: Column, width: int, count_where: str
-) -> DataFrame:
-    """The first `width` cells of the records in the chosen `files`, by Spark's CSV source.
-
-    The source is told that records end in LF, as it would else rewrite the line breaks inside
-    cells. The CR of a CRLF ending so stays on the last cell, and is removed here. Absent and
-    empty cells both read as null, so `fields` takes a second look at the record's text. That is
-    done only for records that contain `count_where`.
-    """
-    positions = [f"_{position}" for position in range(width)]
-    table = (
-        spark.read.schema(", ".join(f"{name} string" for name in [*positions, "text"]))
-        .options(**CSV_DIALECT, multiLine=True, maxColumns=_MAX_FIELDS)
-        .csv(path, columnNameOfCorruptRecord="text", recursiveFileLookup=True)
-    )
-    # The source gives the text only of records that have more or fewer fields than the schema.
-    text = F.col("text")
-    counted = count_fields(F.btrim(text, F.lit("\r\n")))
-    fields = F.when(text.isNull(), width).when(text.contains(count_where), counted)
-    is_last = "forall(slice(cells, i + 2, size(cells)), later -> later IS NULL)"
-    cell = rf"if(endswith(cell, '\r') AND {is_last}, left(cell, length(cell) - 1), cell)"
-    return (
-        table.where(files & (text.isNull() | ~text.rlike(r"\A[\r\n]*+\z")))
-        .withColumn("cells", F.array(*positions))
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.monotonically_increasing_id().alias("index"),
-            F.expr(f"transform(cells, (cell, i) -> {cell})").alias("cells"),
-            fields.alias("fields"),
-        )
-    )
+# A compressed file is one split however large it is, so splits are also cut every 2^18 lines.
+_SPLIT_LINE_BITS = 18
 
 
 def _chain_quote_states(pieces: DataFrame, so_far: WindowSpec) -> DataFrame:
@@ -74,42 +29,41 @@ def _chain_quote_states(pieces: DataFrame, so_far: WindowSpec) -> DataFrame:
 
 
 def _ends_record(open_after: Column) -> Column:
-    return (open_after == 0) & ~F.col("line").isin("", "\r")
+    return (open_after == 0) & ~F.col("blank")
 
 
-def _split_starts(lines: DataFrame, runaway_bytes: int) -> DataFrame:
-    """Whether each split `starts_open`, and the number of records that end before it."""
+def _split_starts(lines: DataFrame) -> DataFrame:
+    """Whether each split `starts_open`, and how many records end before it and in its file."""
     splits = lines.groupBy("file", "split").agg(
         F.max_by("from_closed", "line_no").alias("from_closed"),
         F.max_by("from_open", "line_no").alias("from_open"),
         F.count_if(_ends_record(F.col("from_closed"))).alias("ends_from_closed"),
         F.count_if(_ends_record(F.col("from_open"))).alias("ends_from_open"),
-        F.sum(F.octet_length("line")).alias("bytes"),
     )
-    runaway = (F.col("ends_from_open") == 0) & (F.col("bytes") > runaway_bytes)
-    recovered = F.when(runaway, F.col("from_closed")).otherwise(F.col("from_open"))
-
-    in_file = Window.partitionBy("file").orderBy("split")
-    chained = _chain_quote_states(splits.withColumn("from_open", recovered), in_file)
-    starts_open = (F.lag("from_closed", 1, 0).over(in_file) == 1) & ~runaway
+    whole_file = Window.partitionBy("file")
+    so_far = whole_file.orderBy("split")
+    starts_open = F.lag("from_closed", 1, 0).over(so_far) == 1
     ends = F.when(F.col("starts_open"), F.col("ends_from_open")).otherwise(
         F.col("ends_from_closed")
     )
-    return chained.withColumn("starts_open", starts_open).select(
-        "file", "split", "starts_open", (F.sum(ends).over(in_file) - ends).alias("ends_before")
+    chained = _chain_quote_states(splits, so_far).withColumn("starts_open", starts_open)
+    return chained.select(
+        *("file", "split", "starts_open"),
+        (F.sum(ends).over(so_far) - ends).alias("ends_before"),
+        F.sum(ends).over(whole_file).alias("closed_records"),
     )
 
 
-def assemble_records(lines: DataFrame, runaway_bytes: int = RUNAWAY_CELL_BYTES) -> DataFrame:
+def assemble_records(lines: DataFrame) -> DataFrame:
     """Join the lines of files that were read in parallel splits into records.
 
-    Takes (`file`, `split`, `line_no`, `line`) and gives (`file`, `index`, `record`).
-    A split cannot know whether it begins inside a quoted cell, so it is
-    evaluated both ways, and one row per split then settles which is true. After an unclosed
-    quote, reading resumes at the next split that holds more than `runaway_bytes`.
+    Takes (`file`, `split`, `line_no`, `line`) and gives (`file`, `record_no`, `record`).
+    A split cannot know whether it begins inside a quoted cell, so it is evaluated both ways, and
+    one row per split then settles which is true.
     """
     line = F.col("line")
     states = {
+        "blank": line.isin("", "\r"),
         "from_closed": ends_inside_quotes(line).cast("int"),
         "from_open": ends_inside_quotes(F.concat(F.lit('"'), line)).cast("int"),
     }
@@ -118,14 +72,19 @@ def assemble_records(lines: DataFrame, runaway_bytes: int = RUNAWAY_CELL_BYTES)
 
     open_after = F.when(F.col("starts_open"), F.col("from_open")).otherwise(F.col("from_closed"))
     ends = _ends_record(open_after).cast("int")
-    without_ending = F.left(line, F.length(line) - line.endswith("\r").cast("int") * ends)
+    places = {
+        "record_no": F.col("ends_before") + F.sum(ends).over(in_split) - ends,
+        "continues": F.coalesce(F.lag(open_after).over(in_split) == 1, "starts_open"),
+    }
+    never_closed = F.col("continues") & (F.col("record_no") == F.col("closed_records"))
     numbered = (
-        lines.join(_split_starts(lines, runaway_bytes), ["file", "split"])
-        .where((open_after == 1) | (ends == 1))
-        .withColumn("index", F.col("ends_before") + F.sum(ends).over(in_split) - ends)
+        lines.join(_split_starts(lines), ["file", "split"])
+        .withColumns(places)
+        .where(((open_after == 1) | (ends == 1)) & ~never_closed)
     )
+    without_ending = F.left(line, F.length(line) - line.endswith("\r").cast("int") * ends)
     parts = F.sort_array(F.collect_list(F.struct("split", "line_no", without_ending.alias("text"))))
-    return numbered.groupBy("file", "index").agg(
+    return numbered.groupBy("file", "record_no").agg(
         F.array_join(parts["text"], "\n").alias("record")
     )
 
@@ -138,7 +97,5 @@ def shared_records(text: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
     )
-    record = F.col("record")
-    return assemble_records(lines).select(
-        "file", "index", split_cells(record).alias("cells"), count_fields(record).alias("fields")
-    )
+    split = F.struct("split", F.shiftright("line_no", _SPLIT_LINE_BITS))
+    return assemble_records(lines.withColumn("split", split))

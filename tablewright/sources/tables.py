@@ -1,6 +1,6 @@
 """The raw tables: their columns, and reading them from a folder of Parquet datasets."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
@@ -23,11 +23,13 @@ class Layout:
 
     columns: tuple[str, ...]
     optional: tuple[str, ...] = ()
+    # Columns that are left out even where all are kept.
+    ignored: tuple[str, ...] = ()
 
     def keeping(self, *extra: str) -> "Layout":
         """This layout with further optional columns, which cleaning passes through."""
         new = [name for name in dict.fromkeys(extra) if name not in self.columns]
-        return Layout((*self.columns, *new), (*self.optional, *new))
+        return replace(self, columns=(*self.columns, *new), optional=(*self.optional, *new))
 
     @property
     def required(self) -> list[str]:
@@ -81,6 +83,7 @@ POSTINGS = Layout(
         "dates",
     ),
     optional=("location",),
+    ignored=("Unnamed: 0",),
 )
 
 

@@ -8,32 +8,29 @@ import random
 import pytest
 
 from tablewright.functions.text import MISSING_TOKENS
+from tablewright.plans.etl import write_rejected
 from tablewright.session import configured
 from tablewright.sources.exports import CsvExports, log_rejected, with_row_order
-from tablewright.sources.large_csv import assemble_records
+from tablewright.sources.sinks import Output
 from tablewright.sources.tables import Layout
 from tests.comparison import assert_same_rows
-from tests.frames import frame, rows_of
+from tests.frames import rows_of
 from tests.sample_tables import csv_text
 
 LAYOUT = Layout(columns=("a", "b", "c"), optional=("c",))
 PIECES = ["x", "é", "🚀", " ", ",", '"', '""', "\n", "\n\n", "\r\n", "\\", "N/A", "#", ""]
-SIZE_LIMITS = {
-    "one value": {},
-    "streamed": {"one_value_bytes": 0},
-    "shared": {"one_value_bytes": 0, "one_task_bytes": 0},
-}
+SIZE_LIMITS = {"one value": {}, "shared": {"one_value_bytes": 0}}
 
 
 @pytest.fixture(params=SIZE_LIMITS)
 def open_exports(request, spark, tmp_path):
     """Write files and open them, in each of the ways that their size can call for."""
 
-    def write_and_open(files):
+    def write_and_open(files, keep_all=False):
         for name, content in files.items():
             encoded = content if isinstance(content, bytes) else content.encode()
             (tmp_path / name).write_bytes(encoded)
-        return CsvExports(spark, str(tmp_path), LAYOUT, **SIZE_LIMITS[request.param])
+        return CsvExports(spark, str(tmp_path), LAYOUT, keep_all, **SIZE_LIMITS[request.param])
 
     small_splits = {"spark.sql.files.maxPartitionBytes": "199"}
     with configured(spark, small_splits if request.param == "shared" else {}):
@@ -104,13 +101,68 @@ def test_unusable_files_are_named_and_leave_the_others_alone(open_exports, caplo
 def test_exports_are_ordered_by_number_then_name(open_exports):
     names = ["-3.csv", "alpha.csv", "beta.csv", "2_b.csv", "9.csv", "10.csv"]
     exports = open_exports({name: f"a,b\n{name},1\n{name},2\n" for name in names})
-    ordered = with_row_order(exports.rows()).orderBy("row_id").select("a", "b")
-    assert rows_of(ordered) == [(name, record) for name in names for record in "12"]
+    for rows in (with_row_order(exports.rows()), exports.ordered_rows()):
+        ordered = rows.orderBy("row_id").select("a", "b")
+        assert rows_of(ordered) == [(name, record) for name in names for record in "12"]
+    assert dict(rows.dtypes)["row_id"] == "struct<file_no:bigint,record_no:bigint>"
+
+
+def test_a_cell_may_span_many_splits_but_an_unclosed_one_ends_the_file(open_exports):
+    cell = "1,2\n" * 500
+    files = {"1.csv": f'a,b\n"{cell}",x\ny,z\n', "2.csv": f'a,b\n3,4\n5,"open\n{cell}'}
+    assert_same_rows(
+        open_exports(files).rows().select("file_id", "record_no", "a", "b").collect(),
+        [(1, 1, cell, "x"), (1, 2, "y", "z"), (2, 1, "3", "4"), (2, 2, "5", "open")],
+    )
 
 
-def test_reading_resumes_after_an_unclosed_quote(spark):
-    splits = [["a,b", '"never closed,0'], ["1,1", "2,2", "3,3"], ["4,4", "5,5", "6,6"]]
-    lines = [("f", s, n, line) for s, split in enumerate(splits) for n, line in enumerate(split)]
-    table = frame(spark, "file string, split int, line_no int, line string", lines)
-    records = assemble_records(table, runaway_bytes=8).orderBy("index")
-    assert [row.record for row in records.collect()][2:] == ["2,2", "3,3", "4,4", "5,5", "6,6"]
+def test_malformed_files_read_alike_however_they_are_divided(spark, tmp_path):
+    rng = random.Random(12)
+    for number in range(40):
+        noise = "".join(rng.choices([*PIECES, "\r", ',"', '",'], k=rng.randrange(300)))
+        (tmp_path / f"{number}.csv").write_bytes(f"a,b,c\n{noise}".encode())
+    whole = CsvExports(spark, str(tmp_path), LAYOUT)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        shared = CsvExports(spark, str(tmp_path), LAYOUT, one_value_bytes=0)
+    assert_same_rows(shared.rows().collect(), whole.rows().collect())
+    assert_same_rows(shared.check().collect(), whole.check().collect())
+
+
+@pytest.mark.parametrize("records", [3900, 4200], ids=["below 8 MB", "above 8 MB"])
+def test_size_changes_neither_rows_nor_rejections(spark, tmp_path, records):
+    filler = "x," * 1027
+    wide = filler + "a,b\n" + "".join(f'{filler}{n},"two\nlines"\n' for n in range(records))
+    assert (len(wide) > 8 << 20) == (records == 4200)
+    (tmp_path / "1.csv").write_bytes(wide.encode())
+    (tmp_path / "2.csv").write_bytes(wide.replace("\n", "\r").encode())
+    (tmp_path / "3.csv.gz").write_bytes(gzip.compress(wide.encode()))
+    exports = CsvExports(spark, str(tmp_path), LAYOUT)
+    assert_same_rows(
+        exports.rows().drop("file").collect(),
+        [(file, n + 1, str(n), "two\nlines", None) for file in (1, 3) for n in range(records)],
+    )
+    assert rows_of(exports.rejected().drop("file")) == [(2, "missing_columns", "b")]
+
+
+def test_all_rejected_files_are_written(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for number in range(25):
+        (tmp_path / "in" / f"{number}.csv").write_text("other\n" * (number % 2))
+    exports = CsvExports(spark, str(tmp_path / "in"), LAYOUT)
+    written = write_rejected(exports, Output(str(tmp_path / "out")))
+    assert sorted(row.file_id for row in written.collect()) == list(range(25))
+
+
+def test_further_columns_are_named_and_aligned_across_files(open_exports):
+    files = {
+        "1.csv": ",a,x,b,x,a\n0,1,2,3,N/A,5,surplus\n",
+        "2.csv": "X,b,a,x\n6,7,8\n",
+        "3.csv": "a,rejected\n1,2\n",
+        "4.csv": "a,b,d\r1,2,3\r",
+    }
+    exports = open_exports(files, keep_all=True)
+    assert exports.further_columns == ["Unnamed: 0", "x", "x.1", "a.1", "X"]
+    assert rows_of(exports.rows().orderBy("file_id").select("a", "_further")) == [
+        ("1", ["0", "2", None, "5", None]),
+        ("8", [None, None, None, None, "6"]),
+    ]

@@ -6,14 +6,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.operators import profile
 from tablewright.operators.fill import fill_gaps
 from tablewright.operators.joins import lookup
 from tablewright.plans.audit import queries as audit
 from tablewright.plans.postings import queries as postings
 from tablewright.plans.postings.cleaning import parse_postings
 from tablewright.plans.products import queries as products
-from tablewright.scratch import scratch_folder
+from tablewright.scratch import materialize, materialized, scratch_folder, scratch_scope
 from tablewright.session import configured
+from tablewright.sources.files import Folder
 from tablewright.sources.tables import read_table
 
 
@@ -94,6 +96,29 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert folder.startswith(shared)
 
 
+def test_steps_are_freed_with_their_operator_and_results_with_their_scope(spark):
+    shared = Folder(spark, scratch_folder(spark, "test").rpartition("/")[0])
+    before = set(shared.names())
+    with scratch_scope():
+        result = materialized(lambda: materialize(materialize(spark.range(3))))()
+        assert (result.count(), len(set(shared.names()) - before)) == (3, 1)
+    assert set(shared.names()) <= before
+
+
+def test_long_texts_are_counted_by_their_digests(spark, plan_of):
+    texts = spark.range(9).selectExpr(
+        "explode(array(3, 4, 9)) AS kinds", "concat(repeat('x', 99), 8 - id % kinds) AS value"
+    )
+    found = profile.text_stats(texts, ["kinds"]).orderBy("kinds").collect()
+    assert [(row.distinct_count, row.top[99:], row.freq) for row in found] == [
+        *((3, "6", 3), (4, "8", 3), (9, "0", 1))
+    ]
+    counting = profile._text_leaders(texts.withColumn("_start", F.lit("x")), ["kinds"])
+    exchanges = re.findall("Exchange.*", plan_of(counting))
+    assert any("_digest" in line or "groupingexpression" in line for line in exchanges)
+    assert not any("value" in line for line in exchanges)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
