@@ -2,19 +2,14 @@
 
 The operators take a table with a `label`, a `split` from `with_split` and an array of string
 `tokens`, and replace the tokens by a `prediction`. Only labels of the `train` split are seen.
-A model has weights for the commonest tokens only, which bounds its size.
+Tokens are hashed into a fixed number of features, which bounds a model and drops no token.
 """
 
 from collections.abc import Sequence
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (
-    CountVectorizer,
-    CountVectorizerModel,
-    IndexToString,
-    StringIndexerModel,
-)
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +24,7 @@ _HELD_OUT_EVERY = 5
 _MAX_FEATURES = 1 << 18
 _MAX_WEIGHTS = 1 << 22
 _MAX_CLASSES = 1 << 15
+_UNLIMITED_PASSES = 2**31 - 1
 
 
 def with_split(df: DataFrame, row_number: str) -> DataFrame:
@@ -48,20 +44,10 @@ def tokens(*word_lists: Column, **values: Column | str) -> Column:
     return F.concat(named, *(F.coalesce(words, F.array()) for words in word_lists)).alias("tokens")
 
 
-def _with_features(examples: DataFrame, rows: int, limit: int = _MAX_FEATURES) -> DataFrame:
-    """Encode as `features` which of the `limit` commonest tokens of the training `rows` each has.
-
-    MLlib collects every partition's best tokens. Leaving out the very rare ones first keeps
-    their total independent of the number of rows and partitions.
-    """
-    encoder = CountVectorizer(
-        inputCol="tokens",
-        outputCol="features",
-        vocabSize=limit,
-        minDF=max(rows // limit, 1),
-        binary=True,
-    )
-    return encoder.fit(_training(examples)).transform(examples)
+def _with_features(examples: DataFrame, width: int = _MAX_FEATURES) -> DataFrame:
+    """Encode as `features` into which of `width` buckets the tokens of each row hash."""
+    encoder = HashingTF(inputCol="tokens", outputCol="features", numFeatures=width, binary=True)
+    return encoder.transform(examples)
 
 
 def _training(examples: DataFrame) -> DataFrame:
@@ -83,7 +69,7 @@ def predict_class(examples: DataFrame) -> DataFrame:
         return _result(examples, examples, F.lit(labels[0] if labels else None).cast("string"))
 
     features = min(_MAX_WEIGHTS // len(labels), _MAX_FEATURES)
-    encoded = _with_features(examples, sum(sizes.values()), features)
+    encoded = _with_features(examples, features)
     numbering = StringIndexerModel.from_labels(labels, inputCol="label", outputCol="_class")
     learner = NaiveBayes(
         labelCol="_class",
@@ -97,9 +83,10 @@ def predict_class(examples: DataFrame) -> DataFrame:
     return _result(naming.transform(model.transform(encoded)), examples, F.col("_name"))
 
 
-def predict_amount(examples: DataFrame, penalty: float = 2.0, passes: int = 30) -> DataFrame:
+def predict_amount(examples: DataFrame, penalty: float = 2.0, tolerance: float = 1e-4) -> DataFrame:
     """Predict a positive label by ridge regression on its logarithm.
 
+    Training ends when further passes lower the loss by less than the share `tolerance`.
     Predictions stay within the range of the training labels.
     """
     examples = checkpoint(examples)
@@ -107,12 +94,13 @@ def predict_amount(examples: DataFrame, penalty: float = 2.0, passes: int = 30)
     if low == high:
         return _result(examples, examples, F.lit(low).cast("double"))
 
-    encoded = checkpoint(_with_features(examples, rows).drop("tokens"))
+    encoded = checkpoint(_with_features(examples).drop("tokens"))
     learner = LinearRegression(
         labelCol="_log",
         predictionCol="_predicted",
         solver="l-bfgs",
-        maxIter=passes,
+        maxIter=_UNLIMITED_PASSES,
+        tol=tolerance,
         regParam=penalty / rows,
         standardization=False,
     )

@@ -7,43 +7,70 @@ from tablewright.functions.literals import constant
 from tablewright.functions.text import strip
 from tablewright.operators.joins import lookup
 from tablewright.plans.postings.rules import SKILLS
-from tablewright.scratch import checkpoint
+from tablewright.scratch import checkpoint, materialize
 
 # A word with the symbols that tool names hold (C++, C#, Node.js, T-SQL), or any other character.
 _TOKEN = r"(?U)\w++(?:[.-]\w++)*+[+#]*+|\S"
 _WORD_BUT_NO_CONJUNCTION = r"(?i)\A(?!(?:and|or)\z)\P{L}*+\p{L}"
-_MAX_WORDS = 2
 
-# Two words are one name, as in "Power BI", if the first is mostly followed by the second.
+# Several words are one name, as in "Power BI", if the first is mostly followed by the others.
 _MIN_COHESION = 0.5
 
 
-def _phrase_uses(postings: DataFrame) -> DataFrame:
-    """The `uses` of each short phrase between two tokens on its left and one on its right.
-
-    Descriptions repeat whole lines, so equal lines are counted first and then read once.
-    """
-    lines = postings.select(F.explode(F.split("job_description", "\n")).alias("line"))
-    tokens = F.regexp_extract_all("line", F.lit(_TOKEN), 0).alias("tokens")
-    tokenized = lines.groupBy("line").count().select(tokens, "count")
+def _phrase_uses(starts: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """The `uses` of each phrase of these lengths between two tokens before and one after it."""
 
     def token(offset: Column | int) -> Column:
         return F.get("tokens", F.col("at") + offset)
 
     words = F.col("words")
-    spelling = F.array_join(F.slice("tokens", F.col("at") + 1, words), " ").alias("spelling")
+    phrase = F.slice("tokens", F.col("at") + 1, words)
+    spelling = F.array_join(phrase, " ").alias("spelling")
     around = F.xxhash64(F.lower(F.format_string("%s %s", token(-1), token(words)))).alias("around")
     return (
-        tokenized.select("*", F.posexplode("tokens").alias("at", "first"))
-        .where(F.col("first").rlike(_WORD_BUT_NO_CONJUNCTION))
-        .withColumn("words", F.explode(F.sequence(F.lit(1), F.lit(_MAX_WORDS))))
-        .where(token(words - 1).rlike(_WORD_BUT_NO_CONJUNCTION))
-        .groupBy(spelling, around, F.lower(token(-2)).alias("earlier"))
+        starts.withColumn("words", F.explode(F.sequence(F.lit(shortest), F.lit(longest))))
+        .where(F.isnotnull(token(words - 1)))
+        .where(F.forall(phrase, lambda word: word.rlike(_WORD_BUT_NO_CONJUNCTION)))
+        .groupBy(spelling, words, around, F.lower(token(-2)).alias("earlier"))
         .agg(F.sum("count").alias("uses"))
         .withColumn("phrase", F.lower("spelling"))
     )
 
 
+def _cohesive(phrases: DataFrame, uses: DataFrame) -> DataFrame:
+    """The `phrases` whose `mentions` are most of the `uses` of their first word."""
+    single = uses.where(~F.col("phrase").contains(" "))
+    totals = single.groupBy(F.col("phrase").alias("first")).agg(F.sum("uses").alias("total"))
+    by_first_word = phrases.withColumn("first", F.substring_index("phrase", " ", 1))
+    counted = lookup(by_first_word, totals, ["first"], "inner")
+    return counted.where(F.col("mentions") > F.col("total") * _MIN_COHESION)
+
+
+def _all_uses(postings: DataFrame, min_contexts: int) -> DataFrame:
+    """The uses of words and pairs of words, and of longer phrases while they hold together.
+
+    A phrase grows if it is cohesive and stands in enough different places, and each step doubles
+    the length. Descriptions repeat whole lines, so equal lines are counted first and read once.
+    """
+    lines = postings.select(F.explode(F.split("job_description", "\n")).alias("line"))
+    tokens = F.regexp_extract_all("line", F.lit(_TOKEN), 0).alias("tokens")
+    tokenized = materialize(lines.groupBy("line").count().select(tokens, "count"))
+    starts = tokenized.select("*", F.posexplode("tokens").alias("at", "word")).drop("word")
+
+    length = 2
+    uses = latest = materialize(_phrase_uses(starts, 1, length))
+    while True:
+        longest = latest.where(F.col("words") == length).groupBy("phrase")
+        counted = longest.agg(F.sum("uses").alias("mentions"), F.count("*").alias("places"))
+        growing = materialize(_cohesive(counted.where(F.col("places") >= min_contexts), uses))
+        if growing.isEmpty():
+            return uses
+        stem = F.lower(F.array_join(F.slice("tokens", F.col("at") + 1, length), " "))
+        stems = lookup(starts.withColumn("phrase", stem), growing, ["phrase"], "left_semi")
+        latest = materialize(_phrase_uses(stems, length + 1, 2 * length))
+        uses, length = uses.union(latest), 2 * length
+
+
 def _in_contexts(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Mark the `known` phrases, and give each use a `context` in which all skills look alike."""
     built_in = vocabulary.sparkSession.tvf.explode(constant(SKILLS, "array<string>"))
@@ -67,7 +94,7 @@ def discover_terms(
     in its commonest spelling, its `mentions`, and the number of `contexts` that it shares with
     known skills, best first.
     """
-    uses = checkpoint(_in_contexts(_phrase_uses(postings), vocabulary))
+    uses = checkpoint(_in_contexts(_all_uses(postings, min_contexts), vocabulary))
     filled_by_known = F.sum(F.when(F.col("known"), F.col("uses"))) / F.sum("uses")
     ratings = uses.groupBy("context").agg(filled_by_known.alias("rating")).dropna()
 
@@ -87,12 +114,5 @@ def discover_terms(
         (F.sum("evidence") / F.sum("mentions")).alias("score"),
     )
     likely = phrases.where((F.col("contexts") >= min_contexts) & (F.col("score") >= min_score))
-
-    by_first_word = likely.withColumn("phrase", F.substring_index("phrase", " ", 1))
-    totals = uses.groupBy("phrase").agg(F.sum("uses").alias("first_word_mentions"))
-    return (
-        lookup(by_first_word, totals, ["phrase"], "inner")
-        .where(F.col("mentions") > F.col("first_word_mentions") * _MIN_COHESION)
-        .select("term", "mentions", "contexts", "score")
-        .orderBy(F.desc("score"), "term")
-    )
+    proposed = _cohesive(likely, uses).select("term", "mentions", "contexts", "score")
+    return proposed.orderBy(F.desc("score"), "term")

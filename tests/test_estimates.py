@@ -168,3 +168,23 @@ def test_unknown_tools_are_proposed_and_ordinary_words_are_not(spark):
     vocabulary = frame(spark, "term string", [(" TRAMLAKE ",), (None,)])
     proposed = discover_terms(descriptions, vocabulary).collect()
     assert {(row.term, row.mentions) for row in proposed} == {("Zorvex", 4), ("Quill Studio", 4)}
+
+
+def test_a_phrase_grows_while_its_words_belong_together(spark):
+    # Both long tool names are made up for the test.
+    unknown = ["Ravlom Studio Cloud", "Ondric Deep Data Lake Suite"]
+    lines = ["We use {} daily.", "You know {} well.", "Learn {} here."]
+    texts = [(line.format(tool),) for tool in ["Python", "SQL", *unknown] for line in lines]
+    descriptions = frame(spark, "job_description string", texts)
+    proposed = discover_terms(descriptions, frame(spark, "term string", []))
+    assert {row.term for row in proposed.collect()} == set(unknown)
+
+
+def test_a_rare_token_moves_its_prediction_among_very_many_rows(spark):
+    rows = spark.range(700_000).selectExpr("id", "if(id < 2, 'rare', 'usual') AS employer")
+    labelled = rows.withColumn("label", F.when(F.col("id") < 2, 800.0).otherwise(100.0))
+    tokens = learning.tokens(employer="employer")
+    examples = learning.with_split(labelled, "id").select("id", "split", "label", tokens)
+    predicted = learning.predict_amount(examples).where("id < 9")
+    found = dict(rows_of(predicted.select("id", "prediction")))
+    assert (found[0] > 150, found[5]) == (True, pytest.approx(100, rel=0.01))
