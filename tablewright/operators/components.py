@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
 from tablewright.operators.partitioning import has_at_most, max_group_rows
-from tablewright.scratch import materialize
+from tablewright.scratch import materialize, materialized
 
 # The most rows that one task finishes in Python, however large other groups are allowed to be.
 _REMAINDER_ROWS = 200_000
@@ -48,6 +48,7 @@ def _merge_remainder(members: DataFrame) -> DataFrame:
     return members.groupBy().applyInPandas(merge, "node bigint, group bigint")
 
 
+@materialized
 def linked_groups(members: DataFrame) -> DataFrame:
     """From rows of a bigint `node` and a `key`, the `group` of every node that shares a key.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
-from tablewright.scratch import materialize
+from tablewright.scratch import materialize, materialized
 
 _MAX_STEPS = 1000
 
@@ -81,6 +81,7 @@ def _control_effects(cells: DataFrame, penalty: float, tolerance: float) -> Data
     raise ArithmeticError(f"The effects have not settled after {_MAX_STEPS} steps")
 
 
+@materialized
 def adjusted_effects(
     df: DataFrame,
     subject: str,

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewright.operators.partitioning import Operator
-from tablewright.scratch import materialize
+from tablewright.scratch import materialize, materialized
 
 MOVING = "_moving"
 
@@ -34,6 +34,7 @@ def settle_in_tasks(
     return df.groupBy(*keys).applyInArrow(solve_group, schema)
 
 
+@materialized
 def settle_across_tasks(
     state: DataFrame, step: Operator, max_steps: int | None = None
 ) -> DataFrame:

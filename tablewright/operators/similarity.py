@@ -12,13 +12,14 @@ from tablewright.functions.literals import constant
 from tablewright.operators.columns import with_columns_once
 from tablewright.operators.joins import lookup
 from tablewright.operators.partitioning import with_group_aggregates
-from tablewright.scratch import checkpoint
+from tablewright.scratch import checkpoint, materialize
 
 # On how many shared words two sets must meet, by the size of the smaller. Few unrelated sets
 # share three rare words, but a large set would have too many triples.
 _WIDTH_BY_SIZE = {(1, 40): 3, (41, 200): 2, (201, 2**31 - 1): 1}
 _COUNTERS = 1 << 16
 _COPIES_PER_PART = 128
+_SETS_PER_PART = 256
 
 # How many characters around a wildcard are kept as they are.
 _CHUNK = 64
@@ -69,6 +70,29 @@ def _signatures(sets: DataFrame, shared: Fraction, width: int) -> DataFrame:
     return chosen.select(signature.alias("signature"), "set", "size", reach.alias("reach"))
 
 
+def _meetings(side_a: DataFrame, side_b: DataFrame) -> DataFrame:
+    """Join the sides on `signature`. The sets of a common one meet in parts, two to a key.
+
+    Adaptive execution sees the few bytes that go into such a join and not the pairs that come out,
+    so the number of tasks is fixed as well.
+    """
+    sizes = side_b.groupBy("signature").agg(F.ceil(F.count("*") / _SETS_PER_PART).alias("parts"))
+    common = materialize(sizes.where(F.col("parts") > 1))
+    parts, keys = F.coalesce("parts", F.lit(1)), ["signature", "part_a", "part_b"]
+    tasks = int(side_a.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_parts(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup(side, common, ["signature"])
+            .withColumn(f"part_{own}", F.pmod(F.xxhash64(f"set_{own}"), parts))
+            .withColumn(f"part_{other}", F.explode(F.sequence(F.lit(0), parts - 1)))
+            .drop("parts")
+            .repartition(tasks, *keys)
+        )
+
+    return in_parts(side_a, "a", "b").hint("merge").join(in_parts(side_b, "b", "a"), keys)
+
+
 def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs (`set_a`, `set_b`) that include all similar ones, by prefix and position filters."""
     size = F.col("size")
@@ -80,7 +104,7 @@ def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
         larger.append(_signatures(ranked.where(may_match), threshold, width))
     side_a = reduce(DataFrame.union, smaller).toDF("signature", "set_a", "size_a", "reach_a")
     side_b = reduce(DataFrame.union, larger).toDF("signature", "set_b", "size_b", "reach_b")
-    met = side_a.join(side_b, "signature")
+    met = _meetings(side_a, side_b)
     in_order = F.array("size_a", "set_a") < F.array("size_b", "set_b")
     needed = _share_of(F.col("size_a") + F.col("size_b"), of_both)
     possible = met.where(in_order & (F.least("reach_a", "reach_b") >= needed))

@@ -10,7 +10,6 @@ from tablewright.operators.components import linked_groups
 from tablewright.operators.joins import lookup
 from tablewright.operators.partitioning import with_group_aggregates
 from tablewright.operators.similarity import similar_pairs
-from tablewright.scratch import checkpoint
 from tablewright.sources.tables import ROW_ID
 
 
@@ -32,7 +31,7 @@ def identity_groups(listings: DataFrame) -> DataFrame:
         F.col(ROW_ID).alias("node"), F.posexplode(F.array("name", "image")).alias("kind", "text")
     ).where(F.col("text") != "")
     key = F.concat_ws(":", "kind", "text").alias("key")
-    linked = checkpoint(linked_groups(links.select("node", key)))
+    linked = linked_groups(links.select("node", key))
     figures = {"first": F.min("node"), "size": F.count("*")}
     grouped = with_group_aggregates(linked, ["group"], figures).withColumnRenamed("node", ROW_ID)
     return lookup(listings.select(ROW_ID), grouped, [ROW_ID]).select(

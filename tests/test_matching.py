@@ -6,10 +6,13 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from tablewright.operators import similarity
 from tablewright.operators.components import linked_groups
 from tablewright.operators.itemsets import frequent_sets
 from tablewright.operators.similarity import one_edit_keys, similar_pairs
+from tablewright.session import configured
 from tests.comparison import assert_same_rows
 from tests.frames import frame
 
@@ -30,13 +33,31 @@ def test_every_similar_pair_is_found(spark, threshold, either_size):
     expected = []
     for (id_a, key_a, a), (id_b, key_b, b) in combinations(rows, 2):
         if a and b and key_a and key_a == key_b:
-            similarity = Fraction(len({*a} & {*b}), len({*a, *b}))
-            if similarity >= threshold:
-                expected.append((float(similarity), id_a, id_b))
+            share = Fraction(len({*a} & {*b}), len({*a, *b}))
+            if share >= threshold:
+                expected.append((float(share), id_a, id_b))
     table = frame(spark, "id bigint, key string, words array<string>", rows)
     assert_same_rows(similar_pairs(table, ["key"], "id", "words", threshold).collect(), expected)
 
 
+def test_different_sets_that_share_their_rarest_words_are_all_paired(spark):
+    sets = [{*words} for words in combinations("abcdefghijklmnopqr", 15)]
+    rows = [(number, sorted(words)) for number, words in enumerate(sets)]
+    table = frame(spark, "id bigint, words array<string>", rows)
+    pairs = similar_pairs(table, [], "id", "words", Fraction(4, 5)).select("id_a", "id_b")
+    assert sorted(map(tuple, pairs.collect())) == [
+        (a, b) for a, b in combinations(range(len(sets)), 2) if len(sets[a] & sets[b]) == 14
+    ]
+
+
+def test_no_task_forms_most_pairs_of_a_common_signature(spark):
+    sides = (spark.range(2000).selectExpr("7L AS signature", f"id AS set_{end}") for end in "ab")
+    with configured(spark, {"spark.sql.shuffle.partitions": "16"}):
+        per_task = similarity._meetings(*sides).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(count for _, count in per_task) == 2000**2
+    assert max(count for _, count in per_task) < 2000**2 / 5
+
+
 def within_one_edit(first, second):
     short, long = sorted((first, second), key=len)
     return any(
