@@ -5,10 +5,12 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tablewright.plans.audit import queries as audit_queries
+from tablewright.plans.etl import write_typed_profile
 from tablewright.plans.postings import queries as posting_queries
 from tablewright.plans.postings.reports import POSTINGS_ETL
 from tablewright.plans.products import queries as product_queries
@@ -40,7 +42,14 @@ _SALARY_ESTIMATES = "salary-estimates"
 def _etl(spark: SparkSession, options: argparse.Namespace) -> int:
     job = _JOBS[options.kind]
     job = replace(job, layout=job.layout.keeping(*options.keep))
-    job.run(spark, options.input, Output(options.output, options.format))
+    if options.date_format:
+        job = replace(job, clean=partial(job.clean, date_formats=options.date_format))
+    job.run(spark, options.input, Output(options.output, options.format), options.keep_all)
+    return 0
+
+
+def _profile(spark: SparkSession, options: argparse.Namespace) -> int:
+    write_typed_profile(spark, options.input, Output(options.output, options.format))
     return 0
 
 
@@ -75,20 +84,33 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(dest="command", required=True)
 
+    kind = argparse.ArgumentParser(add_help=False)
+    kind.add_argument("kind", choices=_JOBS)
     exports = argparse.ArgumentParser(add_help=False)
-    exports.add_argument("kind", choices=_JOBS)
     exports.add_argument("input", help="a CSV file, a folder of them or a pattern")
     exports.add_argument("output", help="the folder in which datasets are written or replaced")
     exports.add_argument("--format", choices=("parquet", "csv"), default="parquet")
 
     etl = commands.add_parser(
-        "etl", parents=[exports], help="profile, clean and report on CSV exports"
+        "etl", parents=[kind, exports], help="profile, clean and report on CSV exports"
     )
     etl.add_argument("--keep", nargs="+", default=[], metavar="COLUMN", help="further columns")
+    etl.add_argument("--keep-all", action="store_true", help="keep every column of every file")
+    etl.add_argument(
+        "--date-format",
+        action="append",
+        metavar="PATTERN",
+        help="a further format of posting dates, such as MM/dd/yyyy; may be repeated",
+    )
     etl.set_defaults(action=_etl)
 
+    profile = commands.add_parser(
+        "profile", parents=[exports], help="infer and describe the columns of any CSV files"
+    )
+    profile.set_defaults(action=_profile)
+
     validate = commands.add_parser(
-        "validate", parents=[exports], help="check CSV exports; exits with 1 if any is rejected"
+        "validate", parents=[kind, exports], help="check CSV exports; exits with 1 if any fails"
     )
     validate.set_defaults(action=_validate)
 
@@ -121,6 +143,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     if options.command == "stream" and options.name == _SALARY_ESTIMATES and not options.history:
         parser.error(f"{_SALARY_ESTIMATES} needs --history")
+    if options.command == "etl" and options.date_format and options.kind != "postings":
+        parser.error("only postings have dates")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = SparkSession.getActiveSession() or build_session(f"tablewright {options.command}")
     return options.action(spark, options)

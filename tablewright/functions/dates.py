@@ -1,5 +1,6 @@
 """Calendar dates in UTC, whatever the session's time zone."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -9,6 +10,7 @@ _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,9})?"
 _ZONE = "(?:Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))"
 _ISO_8601 = rf"\A\s*+({_DATE}(?:[ T]{_TIME}{_ZONE}?)?)\s*+\z"
+_ASCII_SPACE = " \t\n\v\f\r"
 _DATE_LENGTH = len("yyyy-MM-dd")
 _MINUTES_PER_DAY = 1440
 _SECONDS_PER_DAY = 86_400
@@ -35,14 +37,38 @@ def _iso_day(text: Column) -> Column:
     return F.date_add(F.when(day != "", day).try_cast("date"), shift)
 
 
+def _as_text(day: Column) -> Column:
+    text = day.cast("string")
+    return F.when(F.length(text) == _DATE_LENGTH, text)
+
+
+def _formatted_day(text: Column, pattern: str) -> Column:
+    """The UTC date, in the years 1 to 9999, of a text that is written in a Spark date pattern."""
+    written = F.btrim(text, F.lit(_ASCII_SPACE))
+    if not re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern)):
+        # Without a zone of its own, the text would be read in the session's.
+        written, pattern = F.concat(written, F.lit("|Z")), f"{pattern}|X"
+    day = utc_day(F.try_to_timestamp(written, F.lit(pattern)))
+    return F.when(F.year(day).between(1, 9999) & ~text.rlike(r"\+[0-9]{5}"), day)
+
+
+def _readings(text: Column, other_formats: Sequence[str]) -> dict[str, Column]:
+    others = {pattern: _formatted_day(text, pattern).cast("string") for pattern in other_formats}
+    return {"iso": _as_text(_iso_day(text)), **others}
+
+
 def utc_date(text: Column, other_formats: Sequence[str] = ()) -> Column:
     """The UTC day of an ISO 8601 date or time as `yyyy-MM-dd` text. No offset means UTC.
 
     `other_formats` are Spark date patterns, such as `MM/dd/yyyy`, tried in turn on the rest.
     """
-    others = (F.try_to_date(text, pattern) for pattern in other_formats)
-    day = F.coalesce(_iso_day(text), *others).cast("string")
-    return F.when(F.length(day) == _DATE_LENGTH, day)
+    return F.coalesce(*_readings(text, other_formats).values())
+
+
+def date_format_of(text: Column, other_formats: Sequence[str] = ()) -> Column:
+    """The format by which `utc_date` reads a text: `iso`, one of `other_formats`, or null."""
+    readings = _readings(text, other_formats).items()
+    return F.coalesce(*(F.when(F.isnotnull(day), name) for name, day in readings))
 
 
 def month_of(day: Column | str) -> Column:

@@ -1,6 +1,8 @@
 """Ways to share rows evenly between tasks."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,26 +39,52 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+class Groups(NamedTuple):
+    """The rows of the `ordinary` and of the `oversized` groups; null where there are none.
+
+    `figures` has a row for each oversized group, with its keys and its `count` of rows.
+    """
+
+    ordinary: DataFrame | None
+    oversized: DataFrame | None = None
+    figures: DataFrame | None = None
+
+    def apply(self, small: Operator, large: Operator) -> DataFrame:
+        """The rows that `small` makes of the ordinary groups and `large` of the others."""
+        cases = ((small, self.ordinary), (large, self.oversized))
+        return reduce(DataFrame.unionByName, (use(rows) for use, rows in cases if rows is not None))
+
+
+def divide_by_size(
+    df: DataFrame, keys: Sequence[str], limit: int | None = None, also: Sequence[Column] = ()
+) -> Groups:
+    """Part the groups of up to `limit` rows, by default `max_group_rows`, from the larger ones.
+
+    The groups are counted now, so store `df` first if it is costly. The aggregates `also` are
+    taken in the same pass, and added to the `figures`.
+    """
+    limit = limit or max_group_rows(df.sparkSession)
+    if has_at_most(df, limit):
+        return Groups(df)
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("count"), *also)
+    if not keys:
+        return Groups(None, df, sizes)
+    hot = materialize(sizes.where(F.col("count") > limit))
+    if has_at_most(hot, 0):
+        return Groups(df)
+    hot_keys = hot.select(*keys)
+    return Groups(*(lookup(df, hot_keys, keys, how) for how in ("left_anti", "left_semi")), hot)
+
+
 def by_group_size(
     df: DataFrame, keys: Sequence[str], small: Operator, large: Operator, limit: int | None = None
 ) -> DataFrame:
     """Apply `small` to the groups of up to `limit` rows, and `large` to the others.
 
     Most groups fit one task, where a plain window or list does the work in one shuffle. Only the
-    hot ones need a method that divides them, which takes several. `limit` is `max_group_rows`
-    unless given. The groups are counted now, so checkpoint `df` first if it is costly.
+    hot ones need a method that divides them, which takes several.
     """
-    limit = limit or max_group_rows(df.sparkSession)
-    if has_at_most(df, limit):
-        return small(df)
-    if not keys:
-        return large(df)
-    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot = materialize(sizes.where(F.col("_rows") > limit).select(*keys))
-    if has_at_most(hot, 0):
-        return small(df)
-    ordinary, oversized = (lookup(df, hot, keys, how) for how in ("left_anti", "left_semi"))
-    return small(ordinary).unionByName(large(oversized))
+    return divide_by_size(df, keys, limit).apply(small, large)
 
 
 def with_group_aggregates(

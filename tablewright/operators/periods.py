@@ -1,13 +1,16 @@
 """Folding timed rows into periods."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
 from tablewright.operators.partitioning import SLICE, slice_in_order, task_per_slice
 
+_SLOTS_PER_SPAN = 1000
+
 
 def episodes(
     df: DataFrame, keys: Sequence[str], day: str, row_id: str, max_gap_days: int
@@ -91,3 +94,52 @@ def value_history(
         )
         .where(F.col("version") > 0)
     )
+
+
+def trailing_aggregates(
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    span: timedelta,
+    aggregates: Mapping[str, tuple[Callable[[Column | str], Column], Column]],
+) -> DataFrame:
+    """Give each row a `sum`, `min` or `max` of its group's rows from `span` before it up to it.
+
+    `time` is unique within a group, and `span` is in whole milliseconds. The row that is exactly
+    `span` older counts; the row itself does not. A sliding window would hold a whole group in one
+    task and take quadratic time. Here time is cut into slots, and a row's past is put together
+    from the end of one slot, the totals of those between and the beginning of its own.
+    """
+    width = span // timedelta(microseconds=1) // _SLOTS_PER_SPAN
+    micros = F.unix_micros(time)
+    rows = df.withColumns(
+        {
+            "_slot": F.call_function("div", micros - F.pmod(micros, width), F.lit(width)),
+            "_within": F.pmod(micros, width),
+            **{name: value for name, (_, value) in aggregates.items()},
+        }
+    )
+    functions = {name: function for name, (function, _) in aggregates.items()}
+    merged = [function(name).alias(name) for name, function in functions.items()]
+
+    inner = Window.partitionBy(*keys).orderBy("_slot").rangeBetween(1 - _SLOTS_PER_SPAN, -1)
+    totals = rows.groupBy(*keys, "_slot").agg(*merged)
+    totals = totals.withColumns({name: f(name).over(inner) for name, f in functions.items()})
+    between = lookup(rows.drop(*aggregates), totals, [*keys, "_slot"])
+
+    # Every row also visits, without its values, the slot in which its past begins.
+    visits = F.col("_visits")
+    slot = Window.partitionBy(*keys, "_slot")
+    before = slot.orderBy("_within").rangeBetween(Window.unboundedPreceding, -1)
+    after = slot.orderBy(F.desc("_within"))
+
+    def at_edge(name: str) -> Column:
+        found = functions[name](F.when(~visits, F.col(name)))
+        return F.when(visits, found.over(after)).otherwise(found.over(before))
+
+    edges = (
+        rows.withColumn("_visits", F.explode(F.lit([False, True])))
+        .withColumn("_slot", F.col("_slot") - visits.cast("int") * _SLOTS_PER_SPAN)
+        .withColumns({name: at_edge(name) for name in aggregates})
+    )
+    return edges.drop("_visits").unionByName(between).groupBy(*df.columns).agg(*merged)

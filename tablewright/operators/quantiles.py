@@ -7,13 +7,13 @@ input is read more than once, so checkpoint it first if it is costly.
 
 import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
-from tablewright.operators.partitioning import by_group_size, max_group_rows
+from tablewright.operators.partitioning import divide_by_size, max_group_rows
 from tablewright.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -73,7 +73,7 @@ def _wanted_parts(
 
 
 def _by_narrowing(
-    df: DataFrame, keys: list[str], value: str, ranks: Mapping[str, Column], also: Sequence[Column]
+    df: DataFrame, keys: list[str], value: str, ranks: Mapping[str, Column]
 ) -> DataFrame:
     """Find ranks without sorting a group or shuffling its values.
 
@@ -96,8 +96,7 @@ def _by_narrowing(
         F.max(F.when(_holds(rank), F.col("_range"))).alias(name) for name, rank in ranks.items()
     )
     singles = _wanted_parts(remaining, keys, F.col("_value"), ranks.values())
-    found = singles.groupBy(*keys, "count").agg(*picked)
-    return lookup(found, df.groupBy(*keys).agg(*also), keys) if also else found
+    return singles.groupBy(*keys, "count").agg(*picked)
 
 
 def values_at_ranks(
@@ -112,10 +111,15 @@ def values_at_ranks(
     `ranks` is given the count, and returns a rank, from 0 for the smallest value, for each
     output column. A rank outside the group gives null. `also` are further aggregates.
     """
-    task = {"keys": list(keys), "value": value, "ranks": ranks(F.col("count")), "also": also}
-    small, large = partial(_by_sorting, **task), partial(_by_narrowing, **task)
+    keys, wanted = list(keys), ranks(F.col("count"))
     limit = _NUMBERS_PER_ROW * max_group_rows(df.sparkSession)
-    return by_group_size(df.where(F.isnotnull(value)), keys, small, large, limit)
+    groups = divide_by_size(df.where(F.isnotnull(value)), keys, limit, also)
+
+    def large(rows: DataFrame) -> DataFrame:
+        found = _by_narrowing(rows, keys, value, wanted)
+        return lookup(found, groups.figures.drop("count"), keys) if also else found
+
+    return groups.apply(lambda rows: _by_sorting(rows, keys, value, wanted, also), large)
 
 
 def quantiles(

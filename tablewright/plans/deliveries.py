@@ -6,19 +6,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.scratch import scratch_scope
 from tablewright.sources.stored_table import StoredTable
 
 
 def apply_deliveries(
     table: StoredTable,
     feed: DataFrame,
-    changes: Callable[[DataFrame, DataFrame], DataFrame],
+    changes: Callable[[StoredTable, DataFrame], DataFrame],
     batches: int,
 ) -> None:
     """Merge the deliveries of `feed` that `table` has not recorded, in up to `batches` steps.
 
-    `changes` is given the stored rows and a batch, and returns the rows to insert or replace.
-    Every step scans the table, so fewer are cheaper, while more lose less work to a stop.
+    `changes` is given the table and a batch, and returns the rows to insert or replace.
+    Fewer steps read the files that batches share less often, while more lose less work to a stop.
     """
     delivered = {row.delivery for row in feed.select("delivery").distinct().collect()}
     pending = sorted(delivered - table.applied())
@@ -26,4 +27,5 @@ def apply_deliveries(
     for start in range(0, len(pending), size):
         deliveries = pending[start : start + size]
         batch = feed.where(F.col("delivery").isin(deliveries))
-        table.upsert(changes(table.read(), batch), deliveries)
+        with scratch_scope():
+            table.upsert(changes(table, batch), deliveries)

@@ -4,6 +4,7 @@ What is not known stays null; nothing is given a default.
 """
 
 from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tablewright.operators.impute import impute_large_groups, impute_small_group
 from tablewright.operators.partitioning import Operator, by_group_size
 from tablewright.operators.tagging import tag_text
 from tablewright.plans.postings.rules import DESCRIPTION_RULES
-from tablewright.scratch import checkpoint, materialize
+from tablewright.scratch import materialize
 from tablewright.sources.tables import POSTINGS, ROW_ID
 
 # Postings that agree in these columns are expected to pay alike.
@@ -53,9 +54,12 @@ def clean_company(postings: DataFrame) -> DataFrame:
     return filter_nonblank(named, "company")
 
 
-def parse_fields(postings: DataFrame, columns: Collection[str] = tuple(FIELDS)) -> DataFrame:
+def parse_fields(
+    postings: DataFrame, columns: Collection[str] = tuple(FIELDS), date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Set those of the `FIELDS` that are asked for. `amount` is what a posting itself states."""
-    parsed = {name: parse(F.col(raw)) for name, (raw, parse) in FIELDS.items() if name in columns}
+    fields = FIELDS | {"dates": ("dates", partial(utc_date, other_formats=date_formats))}
+    parsed = {name: parse(F.col(raw)) for name, (raw, parse) in fields.items() if name in columns}
     return postings.withColumns(parsed)
 
 
@@ -72,14 +76,16 @@ def drop_raw_columns(postings: DataFrame) -> DataFrame:
     return postings.drop("job_description", *_SAVED_INDEX)
 
 
-def parse_postings(postings: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def parse_postings(
+    postings: DataFrame, columns: Sequence[str] | None = None, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """The cleaning steps that look at one row at a time, and so also work on a stream.
 
     With `columns`, only those are computed and returned. `salary_estimate` is still raw text.
     """
     require_columns(postings, POSTINGS.required)
     wanted = columns or [*DESCRIPTION_RULES, *FIELDS]
-    parsed = parse_fields(tag_descriptions(clean_company(postings), wanted), wanted)
+    parsed = parse_fields(tag_descriptions(clean_company(postings), wanted), wanted, date_formats)
     return parsed.select(*map(quoted, columns)) if columns else drop_raw_columns(parsed)
 
 
@@ -107,10 +113,10 @@ def complete_postings(parsed: DataFrame) -> DataFrame:
     in_place = completion(impute_small_groups, fill_small_groups)
     divided = completion(impute_large_groups, fill_large_groups)
     return by_group_size(
-        checkpoint(parsed),
+        materialize(parsed),
         ["company"],
         small=lambda rows: in_place(rows.repartition("company")),
-        large=lambda rows: divided(materialize(rows)),
+        large=divided,
     )
 
 
@@ -120,23 +126,27 @@ def cleaned_columns(postings: DataFrame) -> list[str]:
     return list(dict.fromkeys([*drop_raw_columns(postings).columns, *added]))
 
 
-def clean_postings(postings: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def clean_postings(
+    postings: DataFrame, columns: Sequence[str] | None = None, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """One cleaned row per posting that names a company. Repeated postings stay.
 
     Name the `columns` if only some are needed: the steps behind the others are then skipped,
-    which the optimizer cannot do across a checkpoint.
+    which the optimizer cannot do across a stored table. `date_formats` are Spark date patterns
+    that are tried in turn on the dates that are not ISO 8601.
     """
     require_columns(postings, [ROW_ID, *POSTINGS.required])
     columns = columns or cleaned_columns(postings)
     if "amount" in postings.columns:
         # A further column must not be taken for the parsed salary that has the same name.
         aside = ["_amount" if name == "amount" else name for name in columns]
-        return clean_postings(postings.withColumnRenamed("amount", "_amount"), aside).toDF(*columns)
+        renamed = postings.withColumnRenamed("amount", "_amount")
+        return clean_postings(renamed, aside, date_formats).toDF(*columns)
 
     needed = [name for name in columns if name != "salary_estimate"]
     if "salary_estimate" in columns:
         needed += ["amount", *PEER_KEYS]
     if set(columns) & set(COMPANY_ATTRIBUTES):
         needed += ["company", ROW_ID]
-    parsed = parse_postings(postings, list(dict.fromkeys(needed)))
+    parsed = parse_postings(postings, list(dict.fromkeys(needed)), date_formats)
     return complete_postings(parsed).select(*map(quoted, columns))

@@ -1,4 +1,8 @@
-"""Adding later crawls to the stored cleaned postings."""
+"""Keeping the stored cleaned postings current: adding later crawls and deleting old postings."""
+
+import logging
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +15,7 @@ from tablewright.plans.postings.cleaning import (
     complete_postings,
     parse_postings,
 )
-from tablewright.scratch import materialize
+from tablewright.scratch import materialize, scratch_scope
 from tablewright.sources.stored_table import StoredTable
 from tablewright.sources.tables import POSTINGS, ROW_ID
 
@@ -20,6 +24,8 @@ _BASE, _FEED = "base", "feed"
 _KEY = ("source", ROW_ID)
 _COMPLETED = ("salary_estimate", *COMPANY_ATTRIBUTES)
 
+_log = logging.getLogger(__name__)
+
 
 def _stated_facts(postings: DataFrame, source: str) -> DataFrame:
     """Parsed postings that remember what they said themselves, in `amount` and `stated`.
@@ -36,16 +42,30 @@ def _complete(facts: DataFrame) -> DataFrame:
     return complete_postings(ordered).withColumn(ROW_ID, F.col(ROW_ID)[ROW_ID])
 
 
-def _new_and_restated(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def _new_and_restated(table: StoredTable, batch: DataFrame) -> DataFrame:
     """The batch's postings, and the stored ones of its companies whose values change by them."""
     arrived = materialize(_stated_facts(batch, _FEED).distinct())
-    affected = lookup(stored, arrived.select("company").distinct(), ["company"], "left_semi")
+    affected = table.matching(arrived.select("company"))
     others = lookup(affected, arrived.select(*_KEY), _KEY, "left_anti")
     earlier = others.withColumn("_before", F.struct(*_COMPLETED)).drop("salary_estimate")
     completed = _complete(earlier.unionByName(arrived, allowMissingColumns=True))
     return completed.where(~F.equal_null("_before", F.struct(*_COMPLETED))).drop("_before")
 
 
+def _stored_postings(postings: DataFrame, path: str) -> StoredTable:
+    """The table at `path`, which starts as the cleaned `postings` if there is none yet."""
+    table = StoredTable(postings.sparkSession, path, _KEY, bucketed_by=["company"])
+    if not table.exists():
+        with scratch_scope():
+            table.upsert(_complete(_stated_facts(postings, _BASE)))
+    return table
+
+
+def _as_cleaned(table: StoredTable, postings: DataFrame) -> DataFrame:
+    columns = cleaned_columns(postings.select(ROW_ID, *POSTINGS.columns))
+    return table.read().select("source", *columns)
+
+
 def merge_postings(postings: DataFrame, feed: DataFrame, path: str, batches: int = 2) -> DataFrame:
     """Merge new deliveries of `feed` into the cleaned postings stored at `path`; return them.
 
@@ -53,9 +73,34 @@ def merge_postings(postings: DataFrame, feed: DataFrame, path: str, batches: int
     those and the applied deliveries together, but only the companies in a batch are recomputed
     and only changed rows are written. A run that stops is resumed by running it again.
     """
-    table = StoredTable(postings.sparkSession, path, _KEY)
-    if not table.exists():
-        table.upsert(_complete(_stated_facts(postings, _BASE)))
+    table = _stored_postings(postings, path)
     apply_deliveries(table, feed, _new_and_restated, batches)
-    columns = cleaned_columns(postings.select(ROW_ID, *POSTINGS.columns))
-    return table.read().select("source", *columns)
+    return _as_cleaned(table, postings)
+
+
+def _delete_before(table: StoredTable, cut_off: date) -> None:
+    stored = table.read()
+    expired = F.isnotnull("dates") & (F.col("dates") < cut_off.isoformat())
+    companies = materialize(stored.where(expired).select("company").distinct())
+    if not companies.isEmpty():
+        remaining = lookup(stored.where(~expired), companies, ["company"], "left_semi")
+        restated = _complete(remaining.drop("salary_estimate"))
+        table.replace(lookup(stored, companies, ["company"], "left_anti").unionByName(restated))
+
+
+def expire_postings(postings: DataFrame, cut_offs: Sequence[date], path: str) -> DataFrame:
+    """Delete the postings dated before each cut-off from the table at `path`; return the rest.
+
+    The table is that of `merge_postings`, and `postings` is read only to start it. Undated rows
+    stay. Companies that lose a posting are completed again from what their other postings state.
+    Each run rewrites the table and removes the files that it supersedes. Those that an earlier
+    run wrote are not removed but named in a warning.
+    """
+    table = _stored_postings(postings, path)
+    for cut_off in cut_offs:
+        with scratch_scope():
+            _delete_before(table, cut_off)
+        table.purge()
+    for folder in table.purge():
+        _log.warning("%s is superseded but may hold deleted postings; remove it.", folder)
+    return _as_cleaned(table, postings)

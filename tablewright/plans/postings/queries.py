@@ -4,10 +4,13 @@ They read `job_postings`, `posting_feed` and `skill_terms`. Jobs that write take
 folder; without one they write to scratch space.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.dates import month_of
+from tablewright.functions.dates import date_format_of, month_of
 from tablewright.operators import profile, tagging
 from tablewright.operators.columns import select_numeric
 from tablewright.operators.partitioning import spread
@@ -27,11 +30,14 @@ from tablewright.plans.postings import (
 )
 from tablewright.plans.postings.reports import JOB_REPORTS, SALARY, SALARY_REPORTS, UNIT
 from tablewright.plans.postings.rules import DESCRIPTION_RULES
+from tablewright.plans.postings.warehouse import DIMENSIONS, Warehouse
 from tablewright.scratch import checkpoint, materialize
 from tablewright.sources.sinks import Output
 from tablewright.sources.tables import POSTINGS, ROW_ID, read_table
 
 _TAG_LISTS = ("skills", "job_type", "benefits")
+_DATE_FORMATS = ("MM/dd/yyyy", "dd/MM/yyyy")
+_CUT_OFFS = (date(2024, 4, 1), date(2024, 7, 1))
 
 
 def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +112,15 @@ def utc_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fields(spark, data_dir, "dates")
 
 
+def recover_posting_dates(
+    spark: SparkSession, data_dir: str, formats: Sequence[str] = _DATE_FORMATS
+) -> DataFrame:
+    """Every cleaned posting's date, from ISO 8601 or further formats, and the format it had."""
+    found = date_format_of(F.col("dates"), formats)
+    postings = _postings(spark, data_dir).withColumn("date_format", found)
+    return cleaning.clean_postings(postings, [ROW_ID, "dates", "date_format"], formats)
+
+
 def parse_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount, pay unit and currency in every posting's salary text."""
     return _fields(spark, data_dir, "amount", UNIT, "currency")
@@ -221,13 +236,13 @@ def company_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the mean salary of each pay unit."""
-    return reports.salary_summary(_salaries(spark, data_dir))
+    return reports.salary_summary(reports.salary_stats_by_unit(_salaries(spark, data_dir)))
 
 
 def jobs_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of the posting market: ratings, founding years and salaries."""
-    jobs = _jobs(spark, data_dir, "company_rating", "company_founded", UNIT, SALARY)
-    return reports.jobs_summary(checkpoint(jobs))
+    jobs = materialize(_jobs(spark, data_dir, "company_rating", "company_founded", UNIT, SALARY))
+    return reports.jobs_summary(jobs, reports.salary_stats_by_unit(jobs))
 
 
 def salary_stats_by_unit(
@@ -378,6 +393,28 @@ def merge_posting_feed(spark: SparkSession, data_dir: str, output: str | None =
     return feed.merge_postings(_texts(spark, data_dir), arrivals, path)
 
 
+def expire_postings(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cut_offs: Sequence[date] = _CUT_OFFS,
+) -> DataFrame:
+    """Delete the old postings from the stored cleaned ones, and return those that remain."""
+    path = Output.at(spark, output).folder("Postings").path
+    return feed.expire_postings(_texts(spark, data_dir), cut_offs, path).drop("source")
+
+
+def load_jobs_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the postings and then the feed into a star schema, and return its facts in full."""
+    warehouse = Warehouse(spark, Output.at(spark, output).folder("Warehouse").path)
+    base = _texts(spark, data_dir).select(ROW_ID, *POSTINGS.columns)
+    warehouse.load(1, "base", base)
+    warehouse.load(2, "feed", spread(_feed(spark, data_dir), ROW_ID).distinct())
+    keys = (f"{name}_key" for name in DIMENSIONS)
+    data = cleaning.cleaned_columns(base.drop(ROW_ID))
+    return warehouse.postings().select("source", ROW_ID, *keys, *data)
+
+
 def predict_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting's yearly pay as learned from the content of the postings."""
     return models.predict_salary(_texts(spark, data_dir))

@@ -49,16 +49,16 @@ def company_summary(jobs: DataFrame) -> DataFrame:
     return metrics_long(lookup(figures, medians(jobs, [], "company_rating"), []), metrics).dropna()
 
 
-def salary_summary(jobs: DataFrame) -> DataFrame:
-    """The median and the mean salary of each pay unit as (`metric`, `value`)."""
+def salary_summary(stats_by_unit: DataFrame) -> DataFrame:
+    """The median and the mean of each row of `salary_stats_by_unit` as (`metric`, `value`)."""
     labels = (F.format_string(f"{figure} Salary (%s)", UNIT) for figure in ("Median", "Average"))
     metrics = F.map_from_arrays(F.array(*labels), F.array("p50", "mean"))
-    return salary_stats_by_unit(jobs).select(F.explode(metrics).alias("metric", "value"))
+    return stats_by_unit.select(F.explode(metrics).alias("metric", "value"))
 
 
-def jobs_summary(jobs: DataFrame) -> DataFrame:
+def jobs_summary(jobs: DataFrame, stats_by_unit: DataFrame) -> DataFrame:
     """The headline figures of the posting market."""
-    return company_summary(jobs).unionByName(salary_summary(jobs))
+    return company_summary(jobs).unionByName(salary_summary(stats_by_unit))
 
 
 def top_skills(jobs: DataFrame, k: int = 10) -> DataFrame:
@@ -94,7 +94,7 @@ JOB_REPORTS = Bundle(
     {
         **technical_reports(SALARY),
         **SALARY_REPORTS.reports,
-        "Business_Summary": Report(jobs_summary, ("metric",)),
+        "Business_Summary": Report(jobs_summary, ("metric",), extends="Salary_Stats_By_Unit"),
         "Top_Skills": Report(top_skills, ("skill",)),
         "Experience_Distribution": Report(experience_distribution, ("experience_level",)),
         "JobType_Distribution": Report(job_type_distribution, ("job_type",)),

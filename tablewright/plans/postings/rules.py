@@ -3,12 +3,52 @@
 from tablewright.operators.tagging import Phrase, RuleSet
 
 # The technical skills that are looked for, in the order and spelling in which they are listed.
-SKILLS = """
-    Python SQL Spark Snowflake AWS Java JavaScript Scala Tableau ETL Talend Informatica BigQuery
-    PowerBI Looker Redshift DBT Airflow HIVE Azure GCP Docker Kubernetes Kafka MongoDB PostgreSQL
-    MySQL Oracle Cassandra Redis Terraform Jenkins Git Linux Hadoop Pandas NumPy TensorFlow
-    PyTorch Scikit-learn R SAS SPSS Excel
-""".split()
+SKILLS = [
+    "Python",
+    "SQL",
+    "Spark",
+    "Snowflake",
+    "AWS",
+    "Java",
+    "JavaScript",
+    "Scala",
+    "Tableau",
+    "ETL",
+    "Talend",
+    "Informatica",
+    "BigQuery",
+    "PowerBI",
+    "Looker",
+    "Redshift",
+    "DBT",
+    "Airflow",
+    "HIVE",
+    "Azure",
+    "GCP",
+    "Docker",
+    "Kubernetes",
+    "Kafka",
+    "MongoDB",
+    "PostgreSQL",
+    "MySQL",
+    "Oracle",
+    "Cassandra",
+    "Redis",
+    "Terraform",
+    "Jenkins",
+    "Git",
+    "Linux",
+    "Hadoop",
+    "Pandas",
+    "NumPy",
+    "TensorFlow",
+    "PyTorch",
+    "Scikit-learn",
+    "R",
+    "SAS",
+    "SPSS",
+    "Excel",
+]
 
 # Experience levels and their triggers. The first level that applies wins.
 LEVELS = {

@@ -405,3 +405,37 @@ MERGE_POSTING_FEED = cleaned(
         UNION ALL BY NAME SELECT DISTINCT 'feed' AS source, * FROM posting_feed)""",
     "source, row_id",
 )
+
+EXPIRE_POSTINGS = cleaned(
+    f"(SELECT * FROM job_postings WHERE coalesce({_UTC_DATE} >= '2024-07-01', true))", "row_id"
+)
+
+LOAD_JOBS_WAREHOUSE = f"""
+WITH loaded AS (
+    SELECT 'base' AS source, * FROM ({CLEAN_JOBS})
+    UNION ALL SELECT 'feed', * FROM ({cleaned("(SELECT DISTINCT * FROM posting_feed)", "row_id")})),
+numbered AS (SELECT *, row_number() OVER (ORDER BY source, row_id) AS place FROM loaded),
+firsts AS (
+    SELECT *, min(place) OVER (PARTITION BY company, {", ".join(COMPANY_ATTRIBUTES)}) AS employer,
+        min(place) OVER (PARTITION BY job_title, experience_level) AS role,
+        min(place) OVER (PARTITION BY location) AS town
+    FROM numbered)
+SELECT source, row_id, dense_rank() OVER (ORDER BY employer) AS employer_key,
+    dense_rank() OVER (ORDER BY role) AS role_key,
+    dense_rank() OVER (ORDER BY town) AS location_key, {", ".join(_COLUMNS)}
+FROM firsts"""
+
+RECOVER_POSTING_DATES = rf"""
+WITH split AS (
+    SELECT row_id, named.dates AS iso, string_split(regexp_extract(
+        raw.dates, '^[ \t-\r]*(\d\d/\d\d/\d{{4}})[ \t-\r]*$', 1), '/') AS parts
+    FROM ({_NAMED}) named JOIN job_postings raw USING (row_id)),
+readings AS (
+    SELECT *, nullif(parts[3], '0000') AS yyyy,
+        TRY_CAST(yyyy || '-' || parts[1] || '-' || parts[2] AS DATE) AS month_first,
+        TRY_CAST(yyyy || '-' || parts[2] || '-' || parts[1] AS DATE) AS day_first
+    FROM split)
+SELECT row_id, coalesce(iso, CAST(coalesce(month_first, day_first) AS VARCHAR)) AS dates,
+    CASE WHEN iso IS NOT NULL THEN 'iso' WHEN month_first IS NOT NULL THEN 'MM/dd/yyyy'
+         WHEN day_first IS NOT NULL THEN 'dd/MM/yyyy' END AS date_format
+FROM readings"""

@@ -1,20 +1,25 @@
 """Keeping the catalogue and its price history up to date from later crawls."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
-from tablewright.operators.periods import value_history
+from tablewright.operators.periods import trailing_aggregates, value_history
 from tablewright.operators.ranking import keep_first
 from tablewright.plans.deliveries import apply_deliveries
 from tablewright.plans.products.cleaning import PRICES, clean_products, priced_listings
+from tablewright.scratch import materialize
 from tablewright.sources.stored_table import StoredTable
 from tablewright.sources.tables import ROW_ID
 
 
-def _newer_records(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def _newer_records(table: StoredTable, batch: DataFrame) -> DataFrame:
     """Each name's latest priced record in the batch, unless a later one is stored already."""
     latest = keep_first(priced_listings(batch), ["name"], F.desc("fetched_at"), F.desc(ROW_ID))
+    latest = materialize(latest)
+    stored = table.matching(latest.select("name"))
     recency = F.struct("fetched_at", ROW_ID)
     known = stored.select("name", recency.alias("_stored"), "status")
     newer = lookup(latest, known, ["name"]).where(F.isnull("status") | (recency > F.col("_stored")))
@@ -31,7 +36,7 @@ def refresh_catalogue(
     `fetched_at` wins, whenever it arrives. `status` tells whether a row was `kept`, `updated` or
     `inserted`. A run that stops is resumed by running it again.
     """
-    catalogue = StoredTable(listings.sparkSession, path, ["name"])
+    catalogue = StoredTable(listings.sparkSession, path, ["name"], bucketed_by=["name"])
     if not catalogue.exists():
         unvisited = {"fetched_at": F.lit(None).cast("timestamp"), "status": F.lit("kept")}
         catalogue.upsert(clean_products(listings).withColumns(unvisited))
@@ -39,11 +44,46 @@ def refresh_catalogue(
     return catalogue.read()
 
 
-def price_history(feed: DataFrame) -> DataFrame:
-    """Each named product's prices over time, as periods that neither overlap nor leave gaps."""
-    observations = (
+def _observations(feed: DataFrame) -> DataFrame:
+    """Both prices of each named product at each time that it was fetched."""
+    return (
         priced_listings(feed.dropna(subset=["name"]))
         .groupBy("name", "fetched_at")
         .agg(*(F.max_by(price, ROW_ID).alias(price) for price in PRICES))
     )
-    return value_history(observations, ["name"], PRICES, "fetched_at")
+
+
+def price_history(feed: DataFrame) -> DataFrame:
+    """Each named product's prices over time, as periods that neither overlap nor leave gaps."""
+    return value_history(_observations(feed), ["name"], PRICES, "fetched_at")
+
+
+def verify_discounts(feed: DataFrame, past: timedelta = timedelta(days=7)) -> DataFrame:
+    """Compare every offer below its list price with the product's prices in the recent `past`.
+
+    The `verdict` is `real` if the offer undercuts all earlier ones, else `list_raised` if the list
+    price tops all earlier ones, else `no_saving`. Without earlier prices it is `unknown`.
+    """
+    offer, list_price = map(F.col, PRICES)
+    earlier = {
+        "past_observations": (F.sum, F.lit(1)),
+        "lowest_past_price": (F.min, offer),
+        "highest_list_price": (F.max, list_price),
+    }
+    observed = materialize(_observations(feed))
+    compared = trailing_aggregates(observed, ["name"], "fetched_at", past, earlier)
+    lowest = F.col("lowest_past_price")
+    verdict = (
+        F.when(F.isnull(lowest), "unknown")
+        .when(offer < lowest, "real")
+        .when(list_price > F.col("highest_list_price"), "list_raised")
+        .otherwise("no_saving")
+    )
+    return compared.where(offer < list_price).select(
+        *observed.columns,
+        F.zeroifnull("past_observations").alias("past_observations"),
+        lowest,
+        (list_price - offer).alias("claimed_saving"),
+        (lowest - offer).alias("real_saving"),
+        verdict.alias("verdict"),
+    )

@@ -147,8 +147,7 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cells_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of columns of each type in the cleaned catalogue, and their filled cells."""
-    by_type = column_info(spark, data_dir).groupBy("data_type")
-    return by_type.agg(F.count("*").alias("count"), F.sum("non_null").alias("non_null"))
+    return profile.type_counts(clean_products(spark, data_dir).drop(ROW_ID))
 
 
 def profile_products(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -265,6 +264,11 @@ def product_price_history(
     return Output.at(spark, output).write(history, "Price_History")
 
 
+def verify_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every advertised discount, judged by what the product cost in the week before."""
+    return feed.verify_discounts(_feed(spark, data_dir))
+
+
 def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's sub-category as learned from the names."""
     return models.predict_category(clean_products(spark, data_dir))

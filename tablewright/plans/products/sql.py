@@ -269,11 +269,27 @@ FROM (SELECT * FROM products UNION ALL BY NAME ({priced("product_feed")}))
 QUALIFY row_number() OVER (PARTITION BY name ORDER BY fetched_at DESC NULLS LAST, row_id DESC) = 1
 """)
 
+_OBSERVED = f"""
+SELECT name, fetched_at, discount_price, actual_price, [discount_price, actual_price] AS prices
+FROM ({priced("product_feed")}) WHERE name IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY name, fetched_at ORDER BY row_id DESC) = 1"""
+
+VERIFY_DISCOUNTS = f"""
+SELECT name, fetched_at, discount_price, actual_price,
+    count(*) OVER past AS past_observations, min(discount_price) OVER past AS lowest_past_price,
+    actual_price - discount_price AS claimed_saving,
+    lowest_past_price - discount_price AS real_saving,
+    CASE WHEN past_observations = 0 THEN 'unknown'
+         WHEN discount_price < lowest_past_price THEN 'real'
+         WHEN actual_price > max(actual_price) OVER past THEN 'list_raised'
+         ELSE 'no_saving' END AS verdict
+FROM ({_OBSERVED})
+WINDOW past AS (PARTITION BY name ORDER BY epoch_us(fetched_at)
+    RANGE BETWEEN {168 * 3600 * 10**6} PRECEDING AND 1 PRECEDING)
+QUALIFY discount_price < actual_price"""
+
 PRODUCT_PRICE_HISTORY = f"""
-WITH observed AS (
-    SELECT name, fetched_at, discount_price, actual_price, [discount_price, actual_price] AS prices
-    FROM ({priced("product_feed")}) WHERE name IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY name, fetched_at ORDER BY row_id DESC) = 1),
+WITH observed AS ({_OBSERVED}),
 marked AS (
     SELECT *, prices IS DISTINCT FROM lag(prices) OVER (PARTITION BY name ORDER BY fetched_at)
         AS changed

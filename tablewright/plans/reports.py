@@ -16,11 +16,15 @@ from tablewright.sources.tables import ROW_ID
 
 
 class Report(NamedTuple):
-    """How to compute a report, the columns that identify its rows, and one to split it by."""
+    """How to compute a report, the columns that identify its rows, and one to split it by.
 
-    build: Callable[[DataFrame], DataFrame]
+    A report that `extends` an earlier one is given that one's result after the table.
+    """
+
+    build: Callable[..., DataFrame]
     key: tuple[str, ...]
     per: str | None = None
+    extends: str | None = None
 
 
 def technical_reports(*not_summarized: str) -> dict[str, Report]:
@@ -29,9 +33,12 @@ def technical_reports(*not_summarized: str) -> dict[str, Report]:
     def without(report: Callable[[DataFrame], DataFrame], *columns: str) -> Callable:
         return lambda table: report(table.drop(ROW_ID, *columns))
 
+    def column_types(table: DataFrame) -> DataFrame:
+        return type_counts(table.limit(0)).drop("non_null")
+
     return {
         "Basic_Info": Report(without(basic_info), ("metric",)),
-        "Data_Types": Report(without(type_counts), ("data_type",)),
+        "Data_Types": Report(without(column_types), ("data_type",)),
         "Numeric_Stats": Report(without(numeric_stats, *not_summarized), ("column_name",)),
         "Missing_By_Column": Report(without(null_counts), ("column_name",)),
     }
@@ -45,16 +52,26 @@ class Bundle:
 
     def build(self, table: DataFrame) -> dict[str, DataFrame]:
         """Every report on `table`."""
-        return {name: report.build(table) for name, report in self.reports.items()}
+        return self._each(table, lambda name, result: result)
 
     def write(self, table: DataFrame, output: Output) -> dict[str, DataFrame]:
         """Write every report under its name, side by side, and return them as written."""
-
-        def write_one(name: str, report: Report) -> DataFrame:
-            return output.write(report.build(table), name, report.per)
-
-        jobs = (partial(write_one, *entry) for entry in self.reports.items())
-        return dict(zip(self.reports, run_together(table.sparkSession, jobs)))
+        return self._each(table, lambda name, df: output.write(df, name, self.reports[name].per))
+
+    def _each(
+        self, table: DataFrame, finish: Callable[[str, DataFrame], DataFrame]
+    ) -> dict[str, DataFrame]:
+        results = {}
+
+        def make(name: str, *earlier: DataFrame) -> None:
+            results[name] = finish(name, self.reports[name].build(table, *earlier))
+            for later, report in self.reports.items():
+                if report.extends == name:
+                    make(later, results[name])
+
+        firsts = (name for name, report in self.reports.items() if report.extends is None)
+        run_together(table.sparkSession, (partial(make, name) for name in firsts))
+        return {name: results[name] for name in self.reports}
 
     def stack(self, results: Mapping[str, DataFrame]) -> DataFrame:
         """All figures of the reports as one table of (`report`, `item`, `metric`, `value`).

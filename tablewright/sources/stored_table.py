@@ -1,12 +1,12 @@
 """A Parquet table with one row per key, to which batches of changes are applied atomically."""
 
 import json
-import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,9 @@ from tablewright.operators.joins import lookup
 from tablewright.operators.ranking import keep_first
 from tablewright.sources.files import Folder
 
+# Far more than there are files, so that the files of a bucket hold little besides.
+_BUCKETS = 1 << 24
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -22,6 +25,11 @@ class _Version:
     # The folders, oldest first, with the number of upserts that each holds.
     folders: dict[str, int] = field(default_factory=dict)
     applied: list[int] = field(default_factory=list)
+    bucketed_by: list[str] = field(default_factory=list)
+
+    @property
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucketed_by), F.lit(_BUCKETS)).alias("_bucket")
 
 
 class StoredTable:
@@ -29,17 +37,29 @@ class StoredTable:
 
     An upsert writes only the changed rows, to a new folder, and then publishes a small file
     that lists the folders of the new version. A run that stops before that leaves nothing
-    visible. Folders that no version lists any more are left to the owner's retention policy.
+    visible. Readers have `keep_versions` versions' time to finish before their files may go.
+
+    A table that is made with `bucketed_by` gathers rows into files by a hash of those columns,
+    which must never change for a key, and lists the buckets of each file for `matching`.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 8
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        bucketed_by: Sequence[str] = (),
+        compact_after: int = 8,
+        keep_versions: int = 8,
     ) -> None:
         self._spark = spark
         self._path = path
         self._keys = list(keys)
+        self._unwritten = _Version(bucketed_by=list(bucketed_by))
         self._compact_after = max(compact_after, 2)
+        self._keep_versions = keep_versions
         self._versions = Folder(spark, f"{path}/versions")
+        self._rows = Folder(spark, f"{path}/rows")
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
@@ -51,35 +71,108 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current row of each key."""
+        version = self._stored()
+        return self._latest_rows([self._scan(version, [name]) for name in version.folders])
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that equal a row of the stored table `wanted` in all its columns.
+
+        Only the files with the buckets of those rows are read, and versions are resolved among
+        the matches alone.
+        """
+        version = self._stored()
+        paths = {name: [name] for name in version.folders}
+        if version.bucketed_by:
+            paths = self._files_with(version, wanted)
+        parts = (self._scan(version, paths[name]) for name in version.folders)
+        keys = wanted.distinct()
+        return self._latest_rows([lookup(part, keys, keys.columns, "left_semi") for part in parts])
+
+    def upsert(self, rows: DataFrame, batches: Iterable[int] = ()) -> None:
+        """Insert or replace `rows`, at most one per key, and record `batches` as applied."""
+        version = self._following(rows, batches)
+        version.folders[self._write(version, rows)] = 1
+        self._compact(version)
+        self._publish(version)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the table."""
+        version = self._following(rows, ())
+        version.folders.clear()
+        version.folders[self._write(version, rows)] = 1
+        self._publish(version)
+
+    def purge(self, keep_versions: int = 1) -> list[str]:
+        """Remove what this object wrote and none of the latest `keep_versions` versions needs.
+
+        Returns the paths of the other unneeded folders. Earlier runs wrote those, and removing
+        them is left to the table's owner.
+        """
+        versions = self._versions.names()[-max(keep_versions, 1) :]
+        folders = (folder for name in versions for folder in self._version(name).folders)
+        needed = {folder.removeprefix("rows/") for folder in folders}
+        self._versions.remove_own(keep=versions)
+        self._rows.remove_own(keep=needed)
+        return [f"{self._rows.path}/{name}" for name in self._rows.names() if name not in needed]
+
+    def _version(self, name: str) -> _Version:
+        return _Version(**json.loads(self._versions.read_text(name)))
+
+    def _current(self) -> _Version:
+        names = self._versions.names()
+        return self._version(names[-1]) if names else self._unwritten
+
+    def _stored(self) -> _Version:
         version = self._current()
         if version.schema is None:
             raise FileNotFoundError(f"No table is stored at {self._path}")
-        return self._latest_rows(list(version.folders), version.schema)
+        return version
 
-    def upsert(self, rows: DataFrame, batches: Iterable[int] = ()) -> None:
-        """Insert or replace `rows`, at most one per key, and record `batches` as applied."""
+    def _following(self, rows: DataFrame, batches: Iterable[int]) -> _Version:
         previous = self._current()
-        schema = previous.schema or rows.schema.jsonValue()
-        version = _Version(
+        return _Version(
             number=previous.number + 1,
-            schema=schema,
-            folders=self._compacted({**previous.folders, self._write(rows): 1}, schema),
+            schema=previous.schema or rows.schema.jsonValue(),
+            folders=dict(previous.folders),
             applied=sorted({*previous.applied, *batches}),
+            bucketed_by=previous.bucketed_by,
         )
-        self._versions.publish_text(f"{version.number:012d}.json", json.dumps(asdict(version)))
 
-    def _current(self) -> _Version:
-        names = self._versions.names()
-        return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = f"rows/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._path}/{folder}")
+    def _publish(self, version: _Version) -> None:
+        self._versions.publish_text(f"{version.number:012d}.json", json.dumps(asdict(version)))
+        if version.number > self._keep_versions:
+            self.purge(self._keep_versions)
+
+    def _scan(self, version: _Version, paths: Sequence[str]) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(version.schema))
+        return reader.parquet(*(f"{self._path}/{path}" for path in paths))
+
+    def _write(self, version: _Version, rows: DataFrame) -> str:
+        folder = f"rows/{self._rows.new_name()}"
+        path = f"{self._path}/{folder}"
+        if not version.bucketed_by:
+            rows.write.parquet(path)
+            return folder
+        # Rebalancing gathers small buckets into one file and shares a hot one between several.
+        gathered = rows.select("*", version.bucket).hint("rebalance", "_bucket")
+        gathered.drop("_bucket").write.parquet(path)
+        file = F.concat(F.lit(f"{folder}/"), "_metadata.file_name").alias("file")
+        buckets = self._scan(version, [folder]).select(version.bucket, file).distinct()
+        buckets.write.parquet(f"{path}/_index/buckets")
         return folder
 
-    def _latest_rows(self, folders: Sequence[str], schema: dict) -> DataFrame:
-        reader = self._spark.read.schema(StructType.fromJson(schema))
-        base, *changes = (reader.parquet(f"{self._path}/{name}") for name in folders)
+    def _files_with(self, version: _Version, wanted: DataFrame) -> dict[str, list[str]]:
+        """For each folder, the files that hold a bucket of `wanted`."""
+        indexes = (f"{self._path}/{name}/_index/buckets" for name in version.folders)
+        index = self._spark.read.schema("_bucket bigint, file string").parquet(*indexes)
+        touched = index.join(wanted.select(version.bucket).distinct(), "_bucket", "left_semi")
+        files = defaultdict(list)
+        for (file,) in touched.select("file").distinct().collect():
+            files[file.rpartition("/")[0]].append(file)
+        return files
+
+    def _latest_rows(self, oldest_first: Sequence[DataFrame]) -> DataFrame:
+        base, *changes = oldest_first
         if not changes:
             return base
         aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(changes)))
@@ -87,14 +180,15 @@ class StoredTable:
         changed_keys = reduce(DataFrame.unionByName, changes).select(*self._keys)
         return lookup(base, changed_keys, self._keys, "left_anti").unionByName(latest)
 
-    def _compacted(self, folders: dict[str, int], schema: dict) -> dict[str, int]:
+    def _compact(self, version: _Version) -> None:
         """Merge the newest folders once enough of them hold equally many upserts.
 
         As with the digits of a counter, old rows are so rewritten ever more rarely.
         """
+        folders = version.folders
         newest = list(folders)[-self._compact_after :]
-        if len(newest) < self._compact_after or folders[newest[0]] != folders[newest[-1]]:
-            return folders
-        merged = {self._write(self._latest_rows(newest, schema)): sum(map(folders.get, newest))}
-        older = {name: upserts for name, upserts in folders.items() if name not in newest}
-        return self._compacted(older | merged, schema)
+        if len(newest) == self._compact_after and folders[newest[0]] == folders[newest[-1]]:
+            merged = self._latest_rows([self._scan(version, [name]) for name in newest])
+            upserts = sum(map(folders.pop, newest))
+            folders[self._write(version, merged)] = upserts
+            self._compact(version)

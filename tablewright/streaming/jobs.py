@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablewright.operators.partitioning import Operator
+from tablewright.scratch import scratch_scope
 from tablewright.session import configured
 from tablewright.sources.files import Folder, listing_settings
 from tablewright.sources.stored_table import StoredTable
@@ -108,8 +109,11 @@ class FeedJob(StreamJob):
         writer = self.transform(feed).writeStream
         if not self.keys:
             return writer.format("parquet").option("path", f"{folder}/table")
-        # A batch that is run again after a stop yields the same rows, which is harmless.
         table = self._table(spark, folder)
-        return writer.outputMode("update").foreachBatch(
-            lambda changed, _: table.upsert(self.per_batch(changed))
-        )
+
+        # A batch that is run again after a stop yields the same rows, which is harmless.
+        def store(changed: DataFrame, _: int) -> None:
+            with scratch_scope():
+                table.upsert(self.per_batch(changed))
+
+        return writer.outputMode("update").foreachBatch(store)

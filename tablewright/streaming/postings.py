@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import split_tags
 from tablewright.operators.impute import peer_medians
-from tablewright.operators.joins import lookup
 from tablewright.plans.postings.cleaning import COMPANY_ATTRIBUTES, PEER_KEYS, parse_postings
 from tablewright.plans.postings.rules import DESCRIPTION_RULES
-from tablewright.scratch import checkpoint, materialize
+from tablewright.scratch import materialize, scratch_folder, scratch_scope
+from tablewright.sources.stored_table import StoredTable
 from tablewright.sources.tables import POSTINGS, ROW_ID
 from tablewright.streaming.jobs import FeedJob, first_arrivals
 
@@ -28,13 +28,13 @@ def without_salary(feed: DataFrame) -> DataFrame:
     return first_arrivals(parsed.where(F.zeroifnull("amount") <= 0).drop("amount"))
 
 
-def estimate_salaries(batch: DataFrame, medians: DataFrame) -> DataFrame:
+def estimate_salaries(batch: DataFrame, medians: StoredTable) -> DataFrame:
     """For each posting of a batch, the number and the median salary of its known peers.
 
-    The medians grow with the history, so they are first narrowed to the keys of the batch.
+    The medians grow with the history, so only the files with keys of the batch are read.
     """
     postings = materialize(batch)
-    relevant = lookup(medians, postings.select(*PEER_KEYS).distinct(), PEER_KEYS, "left_semi")
+    relevant = medians.matching(postings.select(*PEER_KEYS))
     return relevant.join(postings, list(PEER_KEYS), "right").select(
         ROW_ID,
         "company",
@@ -76,8 +76,11 @@ def skill_demand(feed: DataFrame) -> DataFrame:
 
 def salary_estimates(history: DataFrame) -> FeedJob:
     """The job that estimates missing salaries from the raw postings of a fixed `history`."""
-    known = checkpoint(parse_postings(history, [*PEER_KEYS, "amount"]))
-    medians = materialize(peer_medians(known, PEER_KEYS, "amount"))
+    spark = history.sparkSession
+    medians = StoredTable(spark, scratch_folder(spark, "medians"), PEER_KEYS, bucketed_by=PEER_KEYS)
+    with scratch_scope():
+        known = materialize(parse_postings(history, [*PEER_KEYS, "amount"]))
+        medians.upsert(peer_medians(known, PEER_KEYS, "amount"))
     estimate = partial(estimate_salaries, medians=medians)
     return FeedJob(POSTINGS, without_salary, keys=(ROW_ID,), per_batch=estimate)
 

@@ -2,7 +2,7 @@
 
 import operator
 import re
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +14,10 @@ from tablewright.operators.joins import lookup
 from tablewright.operators.quarantine import unparsed
 from tablewright.plans.etl import REJECTED_FILES
 from tablewright.plans.products.cleaning import PARSERS, PRICES, clean_products, priced_listings
+from tablewright.scratch import materialize, scratch_scope
 from tablewright.session import configured
-from tablewright.sources.exports import CsvExports, log_rejected, with_row_order
-from tablewright.sources.files import listing_settings
+from tablewright.sources.exports import CsvExports, empty_files, log_rejected, with_row_order
+from tablewright.sources.files import Folder, listing_settings
 from tablewright.sources.sinks import Output
 from tablewright.sources.stored_table import StoredTable
 from tablewright.sources.tables import PRODUCTS, ROW_ID
@@ -64,11 +65,32 @@ def feed_quality(feed: DataFrame) -> DataFrame:
     )
 
 
+def _store_earlier_records(table: StoredTable, exports: CsvExports) -> None:
+    arrived = clean_products(with_row_order(exports.rows()))
+    if table.exists():
+        arrived = materialize(arrived)
+        stored = table.matching(arrived.select("name"))
+        known = stored.select("name", F.col(ROW_ID).alias("_stored"))
+        is_earlier = F.isnull("_stored") | (F.col(ROW_ID) < F.col("_stored"))
+        arrived = lookup(arrived, known, ["name"]).where(is_earlier).drop("_stored")
+    table.upsert(arrived)
+
+
+def _name_once(rejected: DataFrame, rejections: Output, batch: int) -> None:
+    """List under this batch the rejected files that no earlier batch lists."""
+    spark, own = rejected.sparkSession, f"batch={batch}"
+    earlier = (name for name in Folder(spark, rejections.path).names() if name != own)
+    named = spark.read.schema("file string").parquet(*(rejections.folder(n).path for n in earlier))
+    new = materialize(rejected.join(named, "file", "left_anti").select(rejected.columns))
+    if not new.isEmpty():
+        log_rejected(rejections.write(new, own))
+
+
 class CatalogueFromExports(StreamJob):
     """Keeps the first priced record of each name while CSV exports arrive in any order.
 
     An export that comes late but is ordered earlier replaces the rows of later ones. Rejected
-    files are listed per batch under `Rejected_Files`.
+    files, those of no bytes included, are listed once each under `Rejected_Files`.
     """
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +104,7 @@ class CatalogueFromExports(StreamJob):
         return products.select(f"{ROW_ID}.*", "*").drop(ROW_ID)
 
     def _table(self, spark: SparkSession, folder: str) -> StoredTable:
-        return StoredTable(spark, f"{folder}/table", ["name"])
+        return StoredTable(spark, f"{folder}/table", ["name"], bucketed_by=["name"])
 
     def _writer(
         self, spark: SparkSession, inbox: str, folder: str, files_per_batch: int
@@ -91,30 +113,25 @@ class CatalogueFromExports(StreamJob):
         # then opens them, because it can share one large file between tasks.
         reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
         paths = reader.option("maxFilesPerTrigger", files_per_batch).load(inbox).select("path")
-        return paths.writeStream.foreachBatch(partial(self._merge, spark, folder))
-
-    def _merge(self, spark: SparkSession, folder: str, files: DataFrame, batch: int) -> None:
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in files.collect()]
-        if not paths:
-            return
-        with configured(spark, listing_settings(spark)):
-            exports = CsvExports(spark, paths, PRODUCTS)
-            listings = with_row_order(exports.rows())
-        table = self._table(spark, folder)
-
-        def name_rejected() -> None:
-            rejections = Output(folder).folder(REJECTED_FILES)
-            log_rejected(rejections.write(exports.rejected(), f"batch={batch}"))
-
-        def store_earlier_records() -> None:
-            arrived = clean_products(listings)
-            if table.exists():
-                known = table.read().select("name", F.col(ROW_ID).alias("_stored"))
-                is_earlier = F.isnull("_stored") | (F.col(ROW_ID) < F.col("_stored"))
-                arrived = lookup(arrived, known, ["name"]).where(is_earlier).drop("_stored")
-            table.upsert(arrived)
-
-        run_together(spark, [store_earlier_records, name_rejected])
+        table, rejections = self._table(spark, folder), Output(folder).folder(REJECTED_FILES)
+
+        @scratch_scope()
+        def merge(files: DataFrame, batch: int) -> None:
+            # The stream has no row for a file of no bytes, so those come from the inbox itself.
+            empty = empty_files(spark, inbox)
+            exact = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in files.collect()]
+            if not exact:
+                _name_once(empty, rejections, batch)
+                return
+            with configured(spark, listing_settings(spark)):
+                exports = CsvExports(spark, exact, PRODUCTS)
+            steps = [
+                lambda: _store_earlier_records(table, exports),
+                lambda: _name_once(exports.rejected().union(empty), rejections, batch),
+            ]
+            run_together(spark, steps)
+
+        return paths.writeStream.foreachBatch(merge)
 
 
 CATALOGUE = CatalogueFromExports()

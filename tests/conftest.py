@@ -23,7 +23,11 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark():
-    local = {"spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false"}
+    local = {
+        "spark.driver.memory": "3g",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("tablewright tests", "local[4]", local)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -31,6 +35,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,19 +1,24 @@
 """The cleaning steps, the batch jobs from the command line, and the merging of feeds."""
 
+from datetime import date
 from itertools import batched
 
+import pyarrow.parquet as pq
 import pytest
 
 from tablewright.cli import main
 from tablewright.operators.columns import MissingColumnsError
 from tablewright.plans.postings import sql as posting_sql
 from tablewright.plans.postings.cleaning import clean_postings
-from tablewright.plans.postings.feed import merge_postings
-from tablewright.plans.postings.reports import JOB_REPORTS
+from tablewright.plans.postings.feed import expire_postings, merge_postings
+from tablewright.plans.postings.reports import JOB_REPORTS, POSTINGS_ETL
+from tablewright.plans.postings.warehouse import Warehouse
 from tablewright.plans.products import sql as product_sql
 from tablewright.plans.products.cleaning import clean_products
 from tablewright.plans.products.feed import refresh_catalogue
 from tablewright.plans.products.reports import PRODUCT_REPORTS
+from tablewright.session import configured
+from tablewright.sources.sinks import Output
 from tablewright.sources.stored_table import StoredTable
 from tablewright.sources.tables import POSTINGS, PRODUCTS, read_table
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -151,3 +156,99 @@ def test_deliveries_may_come_out_of_order_and_again(
     result = merge(base, feed.where("delivery = 1").replace(1, 9, "delivery"), path)
     assert_matches_sql(result, statement, mixed_dir)
     assert StoredTable(spark, path, []).applied() == {1, 2, 3, 4, 9}
+
+
+def test_posting_job_takes_date_formats_and_keeps_all_columns(spark, tmp_path):
+    extra = {"Company": "1", "file": "2", "a.b `c`": "3", "amount": "4", "skills": "5"}
+    days = ["06/11/2024", " 13/11/2024\t", "6/11/24"]
+    records = [{**ENGINEER, **extra, "dates": day} for day in days]
+    exports = write_exports(tmp_path / "in", POSTINGS.keeping(*extra), records, 2)
+    options = ["--keep-all", "--date-format", "MM/dd/yyyy", "--date-format", "dd/MM/yyyy"]
+    assert main(["etl", "postings", exports, str(tmp_path / "out"), *options]) == 0
+    cleaned = pq.read_table(tmp_path / "out/Cleaned_Data").to_pydict()
+    assert set(cleaned["dates"]) == {"2024-06-11", "2024-11-13", None}
+    names = ["company", "skills", "Company", "file", "a.b `c`", "amount", "skills.1"]
+    assert [cleaned[name][0] for name in names] == ["Acme", "SQL", *"12345"]
+
+
+def test_further_cells_are_read_back_from_the_cleaned_table(spark, tmp_path):
+    records = [{**ENGINEER, "location": "Remote", "x": " 1", "X": "N/A"}, {"x": "no company"}]
+    layout = POSTINGS.keeping("x", "X", "Unnamed: 0")
+    exports = write_exports(tmp_path / "in", layout, [*records, {**ENGINEER, "X": "2"}], 2)
+    found = POSTINGS_ETL.load_all_columns(spark, exports, Output(str(tmp_path / "out")))
+    expected = [(8, 1, "location", "Remote"), (8, 1, "x", " 1"), (9, 1, "X", "2")]
+    assert_same_rows(found.collect(), expected)
+
+
+def test_further_date_formats_are_strict_in_any_time_zone(spark):
+    expected = {
+        "12/30/2011": "2011-12-30",
+        "01/01/0001": "0001-01-01",
+        "10/10/1582": "1582-10-10",
+        "2024-06-11 23:30:00-07:00": "2024-06-12",
+        "11.06.2024 23:30 -07": "2024-06-12",
+        **dict.fromkeys(["02/30/2024", "01/01/0000", "1/01/2024", "01/01/+02024", "01/01/2024 x"]),
+        "9999-12-31 23:30:00-07:00": None,
+    }
+    postings = raw_table(spark, POSTINGS, [{**ENGINEER, "dates": text} for text in expected])
+    with configured(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
+        dated = clean_postings(postings, ["row_id", "dates"], ["MM/dd/yyyy", "dd.MM.yyyy HH:mm X"])
+        assert [day for _, day in sorted(dated.collect())] == list(expected.values())
+
+
+def test_column_types_are_inferred_per_file(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    files = [",gap,huge,text,void\n +1 ,1,9223372036854775808,b\n3,NA,1,5f\n", "only\n", ""]
+    for number, content in enumerate(files):
+        (tmp_path / "in" / f"{number}.csv").write_text(content)
+    assert main(["profile", str(tmp_path / "in"), str(tmp_path / "out")]) == 0
+    profile = spark.read.parquet(str(tmp_path / "out/Typed_Profile")).orderBy("file_id", "position")
+    shown = ("column_name", "data_type", "count", "missing_count", "distinct_count", "top", "p25")
+    assert rows_of(profile.select(*shown)) == [
+        ("", "bigint", 2, 0, None, None, 1.5),
+        ("gap", "double", 1, 1, None, None, 1),
+        ("huge", "double", 2, 0, None, None, 2**61),
+        ("text", "string", 2, 0, 2, "5f", None),
+        ("void", "double", 0, 2, None, None, None),
+        ("only", "string", 0, 0, 0, None, None),
+    ]
+
+
+def test_expired_postings_leave_neither_values_nor_files(spark, tmp_path):
+    records = [
+        {**ENGINEER, "dates": "2024-03-31", "salary_estimate": "$10 /hr", "company_size": "old"},
+        {**ENGINEER, "dates": "2024-06-30", "salary_estimate": "$20 /hr"},
+        {**ENGINEER, "dates": "2024-07-01", "salary_estimate": "$90 /hr"},
+        ENGINEER,
+    ]
+    postings, path = raw_table(spark, POSTINGS, records), str(tmp_path)
+    left = expire_postings(postings, [date(2024, 4, 1), date(2024, 7, 1), date(2024, 4, 1)], path)
+    shown = left.select("row_id", "salary_estimate", "company_size")
+    assert_same_rows(shown.collect(), [(2, 90.0, None), (3, 90.0, None)])
+    files = [pq.read_table(file) for file in tmp_path.glob("rows/*/*.parquet")]
+    assert sorted(row_id for file in files for row_id in file["row_id"].to_pylist()) == [2, 3]
+    later = expire_postings(postings.limit(0), [date(2025, 1, 1)], path)
+    assert rows_of(later.select("row_id", "salary_estimate")) == [(3, None)]
+
+
+def test_a_stopped_warehouse_load_shows_nothing_and_resumes(spark, tmp_path, monkeypatch):
+    def postings(*locations):
+        return raw_table(spark, POSTINGS, [{**ENGINEER, "location": name} for name in locations])
+
+    def stop_at_the_facts(table, rows, batches, upsert=StoredTable.upsert):
+        if "source" in rows.columns:
+            raise OSError("stopped for the test")
+        upsert(table, rows, batches)
+
+    warehouse, second = Warehouse(spark, str(tmp_path)), postings("C", None, "A", "B")
+    warehouse.load(1, "base", postings("B", None))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(StoredTable, "upsert", stop_at_the_facts)
+        warehouse.load(2, "feed", second)
+    assert (warehouse.postings().count(), warehouse.members("location").count()) == (2, 2)
+    with pytest.raises(RuntimeError, match="Load 2"):
+        warehouse.load(3, "other", second)
+    for _ in range(2):
+        warehouse.load(2, "feed", second)
+    facts = warehouse.postings().orderBy("source", "row_id")
+    assert [row.location_key for row in facts.collect()] == [1, 2, 3, 2, 4, 1]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.fill import fill_gaps
 from tablewright.operators.impute import impute_median, leave_one_out_median
 from tablewright.operators.partitioning import with_group_aggregates
-from tablewright.operators.periods import episodes, value_history
+from tablewright.operators.periods import episodes, trailing_aggregates, value_history
 from tablewright.operators.ranking import cumulative_shares, frequencies, keep_first, top_k
 from tests.comparison import assert_same_rows
 from tests.frames import frame, rows_of
@@ -142,3 +142,20 @@ def test_episodes_end_only_after_a_longer_gap(spark):
         (None, 5, None, None, 1),
     ]
     assert_same_rows(episodes(table, ["key"], "day", "id", 30).collect(), expected)
+
+
+def test_trailing_aggregates_equal_a_sliding_window(spark):
+    rng = random.Random(3)
+    edges = [-10_000, 0, 1, 9, 10, 9_999, 10_000, 10_001, 10_010]
+    points = {(key, at) for key in ("a", None) for at in [*edges, *rng.sample(range(40_000), 300)]}
+    rows = [(key, at, rng.randrange(10_000)) for key, at in points]
+    table = frame(spark, "key string, at bigint, x int", rows)
+    aggregates = {"n": (F.sum, F.lit(1)), "low": (F.min, F.col("x"))}
+    timed = table.withColumn("time", F.timestamp_micros("at"))
+    found = trailing_aggregates(timed, ["key"], "time", timedelta(milliseconds=10), aggregates)
+
+    def with_past(key, at, x):
+        past = [y for other, then, y in rows if other == key and at - 10_000 <= then < at]
+        return key, at, x, len(past) or None, min(past, default=None)
+
+    assert_same_rows(found.drop("time").collect(), [with_past(*row) for row in rows])

@@ -77,3 +77,26 @@ def test_a_failed_upsert_leaves_no_trace(spark, tmp_path):
     with pytest.raises(PySparkException):
         table.upsert(failing, [2])
     assert (table.applied(), table.read().count()) == ({1}, 2)
+
+
+def test_one_key_is_found_in_a_small_share_of_the_files(spark, tmp_path, divided):
+    table = StoredTable(spark, str(tmp_path), ["id"], bucketed_by=["owner"])
+    rows = spark.range(4000).selectExpr("id", "nullif(id % 500, 7) AS owner", "'old' AS state")
+    with configured(spark, {"spark.sql.shuffle.partitions": "16"}):
+        table.upsert(rows)
+        table.upsert(rows.where("id < 1000").replace("old", "new"))
+    found = table.matching(frame(spark, "owner bigint", [(None,)]))
+    assert_same_rows(found.groupBy("state").count().collect(), [("new", 2), ("old", 6)])
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (2, 32)
+    assert table.matching(frame(spark, "owner bigint", [(-1,)])).collect() == []
+
+
+def test_old_versions_go_but_only_those_of_this_run(spark, tmp_path):
+    StoredTable(spark, str(tmp_path), ["id"]).upsert(spark.range(1))
+    (earlier,) = (tmp_path / "rows").iterdir()
+    table = StoredTable(spark, str(tmp_path), ["id"], keep_versions=2)
+    for size in range(2, 7):
+        table.replace(spark.range(size))
+    assert len(list((tmp_path / "rows").iterdir())) == 3
+    assert table.purge() == [str(earlier)]
+    assert (len(list((tmp_path / "rows").iterdir())), table.read().count()) == (2, 6)

@@ -1,7 +1,7 @@
 """Streams give what their transformations give on the whole feed, across batches and stops."""
 
 import random
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,13 +9,37 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tablewright.scratch import scratch_folder
+from tablewright.sources.files import Folder
 from tablewright.sources.stored_table import StoredTable
-from tablewright.sources.tables import PRODUCTS, read_table
+from tablewright.sources.tables import POSTINGS, PRODUCTS, read_table
 from tablewright.streaming import postings, products
 from tests.comparison import assert_same_rows
 from tests.frames import rows_of
 from tests.sample_tables import csv_text
 
+NOON = datetime(2025, 1, 10, 12, tzinfo=UTC)
+DAY = timedelta(days=1)
+
+
+def posting(row_id, fetched_at, description, **cells):
+    """A made-up record of the posting feed."""
+    stated = {"company": "Acme\n4.1", "job_title": "Engineer", "job_description": description}
+    return {"row_id": row_id, "delivery": 1, "fetched_at": fetched_at, **stated, **cells}
+
+
+# The second batch repeats 1, brings 2 late, ties 0 with 1 and 3, and has a row without a company.
+FIRST = posting(1, NOON, "Senior, SQL", company_size="big", company_type="Public")
+BATCHES = [
+    [FIRST, FIRST, posting(3, NOON, "junior sql, AWS", company_size="huge", salary_estimate="$0")],
+    [
+        FIRST,
+        posting(2, NOON - 2 * DAY, "SQL", company_sector="IT", company_type="Trust"),
+        posting(0, NOON, "remote", company_type="Private", salary_estimate="$40 /hr"),
+        posting(4, NOON + DAY, "Python", company="42"),
+    ],
+]
+
 
 @pytest.fixture
 def inbox(tmp_path):
@@ -91,3 +115,70 @@ def test_a_late_export_replaces_rows_of_later_ones(spark, inbox, folder):
     assert deliver("9 [late] 5%.csv", Mat="₹9", Pan="none") == [("Mat", 9, 9), ("Pan", 10, 11)]
     assert deliver("11.csv", Mat="₹1") == [("Mat", 9, 9), ("Pan", 10, 11)]
     assert rows_of(spark.read.parquet(f"{folder}/Rejected_Files").select("file_id")) == [(7,)]
+
+
+def replayed(spark, job, inbox, folder, batches=BATCHES):
+    for number, records in enumerate(batches):
+        table = pa.Table.from_pylist(records, to_arrow_schema(POSTINGS.feed_schema))
+        pq.write_table(table, inbox / f"{number}.parquet")
+    return job.catch_up(spark, str(inbox), folder, files_per_batch=1)
+
+
+def test_each_posting_is_enriched_once(spark, inbox, folder):
+    stored = replayed(spark, postings.ENRICHED_POSTINGS, inbox, folder).orderBy("row_id")
+    shown = ("row_id", "company", "skills", "experience_level", "job_type", "amount", "salary_unit")
+    assert rows_of(stored.select(*shown)) == [
+        (0, "Acme", None, None, "Remote", 40, "per hour"),
+        (1, "Acme", "SQL", "Senior", None, None, None),
+        (2, "Acme", "SQL", None, None, None, None),
+        (3, "Acme", "SQL, AWS", "Entry", None, 0, None),
+    ]
+
+
+def test_the_latest_known_attribute_wins(spark, inbox, folder):
+    stored = replayed(spark, postings.COMPANY_ATTRIBUTE_TABLE, inbox, folder)
+    (row,) = stored.toArrow().to_pylist()
+    assert list(row.values()) == ["Acme", "huge", "Public", "IT", None, 4, NOON]
+
+
+def test_a_late_posting_counts_in_its_own_seven_periods(spark, inbox, folder):
+    stored = replayed(spark, postings.SKILL_DEMAND, inbox, folder).toArrow().to_pylist()
+    counts = {(row["skill"], row["period_start"].day): row["postings"] for row in stored}
+    sql = {("SQL", day): count for day, count in enumerate([1, 1, 3, 3, 3, 3, 3, 2, 2], start=2)}
+    assert counts == sql | {("AWS", day): 1 for day in range(4, 11)}
+
+
+def test_salaries_come_from_the_history_and_batches_leave_no_scratch(spark, inbox, folder):
+    amounts = ["$10 /hr", "$30 /yr", "$0", None]
+    peers = [posting(n, NOON, "lead", salary_estimate=text) for n, text in enumerate(amounts)]
+    history = pa.Table.from_pylist(peers, to_arrow_schema(POSTINGS.feed_schema))
+    job = postings.salary_estimates(spark.createDataFrame(history))
+    scratch = Folder(spark, scratch_folder(spark, "test").rpartition("/")[0])
+    before = scratch.names()
+    stored = replayed(spark, job, inbox, folder, BATCHES * 5)
+    expected = [(1, "Acme", 2, 20), (2, "Acme", 0, None), (3, "Acme", 0, None)]
+    assert sorted(rows_of(stored)) == expected
+    assert set(scratch.names()) <= set(before)
+
+
+def test_a_record_sent_again_is_judged_once(spark, inbox, folder):
+    full = dict.fromkeys(PRODUCTS.columns, "₹5") | {"ratings": "4.1", "no_of_ratings": "1,200"}
+    junk = {"row_id": 1, "delivery": 1, "fetched_at": NOON, "ratings": "FREE"}
+    late = {"row_id": 2, "delivery": 1, "fetched_at": NOON - DAY, **full}
+    tied = {"row_id": 3, "delivery": 2, "fetched_at": NOON, **full}
+    for number, records in enumerate([[junk, junk, tied], [junk, late]]):
+        table = pa.Table.from_pylist(records, to_arrow_schema(PRODUCTS.feed_schema))
+        pq.write_table(table, inbox / f"{number}.parquet")
+    stored = products.FEED_QUALITY.catch_up(spark, str(inbox), folder, files_per_batch=1)
+    assert [tuple(row.values()) for row in stored.orderBy("delivery").toArrow().to_pylist()] == [
+        (1, 4, 2, 8, 1, 1, NOON - DAY, NOON),
+        (2, 1, 1, 0, 0, 0, NOON, NOON),
+    ]
+
+
+def test_a_file_of_no_bytes_is_named_once_across_restarts(spark, inbox, folder):
+    for name, content in (("1 a.csv", ""), ("2.csv", "name\n"), ("3.csv", "")):
+        (inbox / name).write_text(content)
+        products.CATALOGUE.catch_up(spark, str(inbox), folder)
+    named = spark.read.parquet(f"{folder}/Rejected_Files").select("file_id", "status")
+    assert sorted(rows_of(named)) == [(1, "empty"), (2, "missing_columns"), (3, "empty")]

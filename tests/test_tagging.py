@@ -124,3 +124,39 @@ def test_vocabulary_terms_are_judged_one_by_one(spark, broadcast_bytes):
         broadcast_bytes,
     )
     assert sorted(rows_of(found)) == sorted(expected)
+
+
+def test_every_keyword_gives_its_tag(spark):
+    skills = """Python SQL Spark Snowflake AWS Java JavaScript Scala Tableau ETL Talend Informatica
+        BigQuery PowerBI Looker Redshift DBT Airflow HIVE Azure GCP Docker Kubernetes Kafka MongoDB
+        PostgreSQL MySQL Oracle Cassandra Redis Terraform Jenkins Git Linux Hadoop Pandas NumPy
+        TensorFlow PyTorch Scikit-learn R SAS SPSS Excel""".split()
+    levels = {
+        "Entry": "entry, junior, fresher, under 1 year, 0-2 years, 0 to 2 year",
+        "Mid": "mid, intermediate, 3-5 years, 3-to-5 years",
+        "Senior": "senior, lead, manager, principal, staff, architect, 6+ years, 8 years",
+    }
+    job_types = {
+        "Full-time": "full-time, full time, fulltime",
+        "Part-time": "part-time, part time, parttime",
+        "Contract": "contract",
+        "Internship": "intern, internship",
+        "Remote": "remote",
+        "Hybrid": "hybrid",
+    }
+    benefits = {
+        "Insurance": "insurance, medical, dental, vision, health",
+        "Bonus": "bonus, incentive, commission",
+        "Retirement": "retirement, 401k, pension",
+        "Stock": "stock, equity, shares, rsu",
+        "Assistance": "assistance, support, help",
+        "Development": "development, training, education, learning",
+        "Vacation": "vacation, pto, paid time off, leave",
+        "Flexible": "flexible, work from home, wfh",
+    }
+    expected = {" ".join(reversed(skills)): (", ".join(skills), None, None, None)}
+    for column, tags in enumerate([dict(zip(skills, skills)), levels, job_types, benefits]):
+        for tag, keywords in tags.items():
+            row = tuple(tag if index == column else None for index in range(4))
+            expected |= {f"({keyword.swapcase()})": row for keyword in keywords.split(", ")}
+    assert tagged(spark, expected, DESCRIPTION_RULES) == expected
