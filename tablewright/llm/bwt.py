@@ -25,7 +25,7 @@ def _sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def suffix_array(block: np.ndarray, depth: int) -> np.ndarray:
-    """The places of `block`, sorted by at least the `depth` bytes from there, by prefix doubling."""
+    """The places of `block`, sorted by their next `depth` bytes or more, by prefix doubling."""
     keys = np.zeros(len(block), np.int64)
     for shift in range(_FIRST_BYTES):
         keys = keys << 8 | np.roll(block, -shift)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.batches import offsets_of, ranges
 from tablewright.llm.links import fold_copies, link_classes, local_roots
-from tablewright.operators.joins import lookup
 from tablewright.operators.partitioning import SLICE, slice_in_order
 from tablewright.scratch import materialize, materialized
 
@@ -26,6 +25,7 @@ _FAN_OUT = 16
 _LEAF_VECTORS = 256
 # Rounding must never make an interval seem out of reach.
 _MARGIN = 1e-6
+_REPORT = "node bigint, links bigint, root bigint"
 
 
 def _unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
@@ -189,8 +189,6 @@ def embedding_components(
     ends = F.explode(F.array_distinct(F.array("low", "high")))
     tiles = _block_pairs(points, axes, epsilon).withColumn("block", ends)
     tiles = tiles.join(points, ["space", "block"]).groupBy("space", "low", "high")
-    reports = tiles.applyInArrow(
-        lambda tile: _join_blocks(tile, threshold, epsilon), "node bigint, links bigint, root bigint"
-    )
+    reports = tiles.applyInArrow(lambda tile: _join_blocks(tile, threshold, epsilon), _REPORT)
     classes = link_classes(members, materialize(reports))
     return classes.withColumnsRenamed({"id": "vec_id", "class_id": "component_id"})

@@ -19,7 +19,8 @@ _WHITE_SPACE = " \t\n\v\f\r"
 def comparable_bytes(text: Column | str) -> Column:
     """The UTF-8 bytes of a text without its ASCII white space. Null counts as empty."""
     filled = F.coalesce(text, F.lit(""))
-    return reduce(lambda rest, gap: F.replace(rest, F.lit(gap)), _WHITE_SPACE, filled).cast("binary")
+    solid = reduce(lambda rest, gap: F.replace(rest, F.lit(gap)), _WHITE_SPACE, filled)
+    return solid.cast("binary")
 
 
 def _sharing(rows: DataFrame, *keys: str) -> DataFrame:

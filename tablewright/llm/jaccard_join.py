@@ -22,6 +22,7 @@ from tablewright.scratch import materialize, materialized
 
 _BATCH_BYTES = 4 << 20
 _MAX_TREES = 63
+_DIGIT_BYTES = 2
 _BLOCK_SHINGLES = 1 << 19
 _SKETCH = pa.struct({"digest": pa.binary(), "labels": pa.binary(), "shingles": pa.binary()})
 _REPORT = "node bigint, links bigint, weakest double, root bigint"
@@ -49,7 +50,8 @@ def _in_every_tree(sketches: DataFrame, forest: Forest) -> DataFrame:
 
 def _branch(forest: Forest, prefix: int) -> Column:
     """Names the node of a row's `tree` to which the first `prefix` digits of its label lead."""
-    return F.xxhash64("tree", F.substring("labels", F.col("tree") * 2 * forest.depth + 1, 2 * prefix))
+    start = F.col("tree") * forest.depth * _DIGIT_BYTES + 1
+    return F.xxhash64("tree", F.substring("labels", start, prefix * _DIGIT_BYTES))
 
 
 @materialized
@@ -83,9 +85,10 @@ def _neighbourhoods(nodes: DataFrame, forest: Forest, prefix: int, longer: int |
 
 
 def _tiles(neighbourhoods: DataFrame, nodes: DataFrame, block_nodes: int) -> DataFrame:
-    """Cut large neighbourhoods into blocks, and list the nodes of each pair `low`, `high` of them."""
+    """Cut large neighbourhoods into blocks, and list the nodes of each pair `low`, `high`."""
     needed = F.greatest(F.count("*") / block_nodes, F.sum("size") / _BLOCK_SHINGLES)
-    sizes = neighbourhoods.groupBy("leader").agg(F.least(F.ceil(needed), F.count("*")).alias("blocks"))
+    blocks = F.least(F.ceil(needed), F.count("*")).alias("blocks")
+    sizes = neighbourhoods.groupBy("leader").agg(blocks)
     rows = lookup(neighbourhoods, sizes, ["leader"], "inner").join(nodes, "node")
     rows = rows.withColumn("block", F.pmod(F.xxhash64("node", "leader"), F.col("blocks")))
     return rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
@@ -190,11 +193,12 @@ def jaccard_classes(
     forest = Forest(trees, depth)
     floor = forest.sufficient_prefix(threshold, recall)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
-    sketches = materialize(docs.select("id", _sketch(forest, words, False)).select("id", "sketch.*"))
+    sketched = docs.select("id", _sketch(forest, words, with_shingles=False))
+    sketches = materialize(sketched.select("id", "sketch.*"))
     members = fold_copies(sketches)
 
     close = docs.join(broadcast_if_small(_with_neighbours(sketches, members, forest, floor)), "id")
-    close = close.select("node", "copies", "digest", _sketch(forest, words, True))
+    close = close.select("node", "copies", "digest", _sketch(forest, words, with_shingles=True))
     own_text = F.col("digest") == F.col("sketch.digest")
     size = F.when(own_text, F.shiftright(F.length("sketch.shingles"), 3)).alias("size")
     nodes = materialize(close.select("node", "copies", size, "sketch.labels", "sketch.shingles"))

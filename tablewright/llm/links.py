@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.components import linked_groups
 from tablewright.operators.joins import lookup
-from tablewright.scratch import materialize, materialized
+from tablewright.scratch import materialized
 
 
 def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -46,7 +46,7 @@ def link_classes(members: DataFrame, reports: DataFrame) -> DataFrame:
     Returns each `id`, its `n_links` to other items, the smallest id of its class as `class_id`,
     and whether it is that one and so is `kept`. Copies are linked to each other.
     """
-    groups = materialize(linked_groups(reports.select("node", F.col("root").alias("key"))))
+    groups = linked_groups(reports.select("node", F.col("root").alias("key")))
     names = groups.groupBy("group").agg(F.min("node").alias("class_id"))
     links = reports.groupBy("node").agg(F.sum("links").alias("links"))
     linked = lookup(groups, names, ["group"], "inner").join(links, "node")

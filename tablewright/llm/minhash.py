@@ -60,7 +60,7 @@ class Forest:
         return (least * _MIXER >> np.uint64(48)).astype("<u2").tobytes()
 
     def miss_rate[T](self, similarity: T, prefix: int) -> T:
-        """The chance that two sets of this Jaccard `similarity` share `prefix` digits in no tree."""
+        """The chance that two sets of this `similarity` share `prefix` digits in no tree."""
         return (1 - similarity**prefix) ** self.trees
 
     def sufficient_prefix(self, similarity: float, recall: float) -> int:

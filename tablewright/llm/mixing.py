@@ -114,7 +114,11 @@ class Mixture:
         active = [share for share in self._shares if share]
         slots = iter(period_slots(docs.sparkSession, active) if active else [])
         self._slots = [next(slots) if share else [] for share in self._shares]
-        ends = [n // len(own) * self._period + own[n % len(own)] for n, own in zip(blocks, self._slots) if own]
+        ends = (
+            count // len(own) * self._period + own[count % len(own)]
+            for count, own in zip(blocks, self._slots)
+            if own
+        )
         self.size = min(ends, default=0) * block_rows
 
     def _count_by(self, number: Column, numbers: int) -> list[int]:

@@ -70,7 +70,7 @@ def _as_entities(mentions: DataFrame) -> DataFrame:
 
 
 def _scrambled(value: Column, seed: Column, alphabets: Sequence[tuple[str, str]]) -> Column:
-    """Replace each character by one of its own class: a digit, or a vowel or consonant of a script."""
+    """Swap each character for one of its class: a digit, or a vowel or consonant of a script."""
 
     def swap(char: Column, place: Column) -> Column:
         def pick(letters: str) -> Column:
@@ -154,10 +154,11 @@ def _in_format_of_mention() -> Column:
     def overlaid(template: Column, merge: Callable[[Column, Column], Column]) -> Column:
         return F.array_join(F.zip_with(template, F.split("surrogate", ""), merge), "")
 
+    def in_case_of(old: Column, new: Column) -> Column:
+        return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
+
     grouped = overlaid(F.split("core", r"\d"), lambda gap, digit: F.concat_ws("", gap, digit))
-    cased = overlaid(
-        F.split("core", ""), lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new)
-    )
+    cased = overlaid(F.split("core", ""), in_case_of)
     return F.concat("head", F.when(F.col("numeric"), grouped).otherwise(cased), "tail")
 
 

@@ -118,7 +118,8 @@ GIVEN_NAME = Kind("given_name", _GIVEN)
 FAMILY_NAME = Kind("family_name", _NAME, parts=f"()(.{{2,}}?)({_GENDERED_ENDING}|)")
 SECRET = Kind("secret", r"(?=[\w+/-]{0,200}\d|[\w+/-]{20})[\w+/-]{8,}+(?:\.[\w-]{8,}+){0,2}")
 # What stands before a secret, as in `api_key = "`.
-SECRET_LABEL = r"""(?i:token|secret|password|passwd|(?:api|access|secret)[_ -]?key)["']? ?[:=] ?["']?"""
+_SECRET_WORD = "token|secret|password|passwd|(?:api|access|secret)[_ -]?key"
+SECRET_LABEL = rf"""(?i:{_SECRET_WORD})["']? ?[:=] ?["']?"""
 
 # A mention is of the first kind whose shape it has.
 KINDS = [EMAIL, *STANDING_ALONE, GIVEN_NAME, FAMILY_NAME, SECRET]

@@ -94,7 +94,10 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = Non
     """Archive the pages, and describe every page by what is read back from the archive."""
     archive = Archive(spark, output or scratch_folder(spark, "archive"))
     archive.write(read_table(spark, data_dir, "pages"), min_revisit_bytes=1000)
-    figures = {"payload_bytes": F.length("payload").cast("bigint"), "payload_digest": F.sha1("payload")}
+    figures = {
+        "payload_bytes": F.length("payload").cast("bigint"),
+        "payload_digest": F.sha1("payload"),
+    }
     records = materialize(archive.records().withColumns(figures).drop("payload", "url"))
     refers_to = F.col("original_page_id").alias("refers_to")
     return resolve_revisits(records, *figures).select("page_id", *figures, "record_type", refers_to)

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.batches import byte_limited, changes, flat_bytes, ranges
 from tablewright.llm.bwt import substring_classes
-from tablewright.operators.joins import lookup
 from tablewright.operators.ranking import keep_first
 from tablewright.scratch import materialize, materialized, release_shuffles
 
@@ -197,9 +196,9 @@ def _between(content: Column, spans: Column) -> Column:
     """The bytes of `content` outside the sorted `spans`."""
     starts = F.concat(F.array(F.lit(0)), spans["stop"])
     stops = F.concat(spans["start"], F.array(F.length(content)))
-    parts = F.zip_with(starts, stops, lambda a, b: F.substring(content, a + 1, b - a).cast("string"))
+    parts = F.zip_with(starts, stops, lambda at, stop: F.substring(content, at + 1, stop - at))
     # Only strings can be joined in one step. Casting to them and back changes no byte.
-    return F.array_join(parts, "").cast("binary")
+    return F.array_join(parts.cast("array<string>"), "").cast("binary")
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, home_bytes: int = 1 << 20) -> DataFrame:

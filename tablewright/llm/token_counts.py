@@ -94,9 +94,10 @@ class TokenCounter:
     def verify(self) -> None:
         """Refuse a model of another kind, by comparing counts on texts made of its own pieces."""
         pieces = list(self._ranks)
-        probes = [*pieces[:500], *("".join(pieces[start::500]) for start in range(20)), "\U0010fffd"]
+        strung = ("".join(pieces[start::500]) for start in range(20))
+        probes = [*pieces[:500], *strung, "\U0010fffd"]
         if self(pa.array(probes)).to_pylist() != [len(self._model.encode(text)) for text in probes]:
-            raise ValueError("Only BPE models with byte fallback and no user symbols are supported.")
+            raise ValueError("The model must be BPE, with byte fallback and without user symbols.")
 
 
 def with_token_counts(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:

@@ -29,7 +29,7 @@ class WordEncoder:
         plain = isinstance(splitter, ByteLevel) and splitter.use_regex
         spaced = any(one.lstrip or one.rstrip or " " in one.content for one in added.values())
         if not plain or splitter.add_prefix_space or tokenizer.normalizer is not None or spaced:
-            raise ValueError("Only byte-level tokenizers that keep the text as it is are supported.")
+            raise ValueError("The tokenizer must be byte-level and keep the text as it is.")
 
         self._token_bytes = np.zeros(tokenizer.get_vocab_size(), np.int32)
         for token, token_id in tokenizer.get_vocab().items():
@@ -50,8 +50,9 @@ class WordEncoder:
         follows = self._word_starts(data)[offsets[:-1]] & (np.diff(offsets) > 1)
         follows[::_WORDS_PER_CALL] = False
         parts = [np.empty(0, "<u4")]
-        for chain in binary_array(data, offsets[np.append(~follows, True)]).to_pylist():
-            (encoded,) = self._tokenizer.encode_batch_fast([chain.decode()], add_special_tokens=False)
+        chains = binary_array(data, offsets[np.append(~follows, True)]).to_pylist()
+        for chain in map(bytes.decode, chains):
+            (encoded,) = self._tokenizer.encode_batch_fast([chain], add_special_tokens=False)
             parts.append(np.array(encoded.ids, "<u4"))
         ids = np.concatenate(parts)
         return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)

@@ -128,14 +128,15 @@ class Archive:
         with scratch_scope():
             revisits = broadcast_if_small(_revisits(pages, min_revisit_bytes))
             planned = pages.join(revisits, ["page_id", "digest"], "left").drop("digest")
-            planned.mapInArrow(write_bundles, from_arrow_schema(_INDEX)).write.parquet(self._index_path)
+            index = planned.mapInArrow(write_bundles, from_arrow_schema(_INDEX))
+            index.write.parquet(self._index_path)
 
     def index(self) -> DataFrame:
         """Each `record_id` and `page_id`, with its `bundle`, `frame`, `offset` and `length`."""
         return self._spark.read.schema(from_arrow_schema(_INDEX)).parquet(self._index_path)
 
     def _by_bundle(self, rows: DataFrame) -> DataFrame:
-        """Deal small rows that stand for much reading, so that no tasks are merged for their size."""
+        """Deal small rows that stand for much reading, which must not be merged into one task."""
         return rows.repartition(int(self._spark.conf.get("spark.sql.shuffle.partitions")), "bundle")
 
     def records(self) -> DataFrame:
@@ -181,7 +182,7 @@ class Archive:
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
-    """Give every revisit the `columns` of its response, and that page's id as `original_page_id`."""
+    """Give every revisit the `columns` of its response, and its id as `original_page_id`."""
     is_revisit = F.col("record_type") == "revisit"
     responses = records.where(~is_revisit)
     originals = responses.select(

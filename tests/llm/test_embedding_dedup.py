@@ -17,7 +17,8 @@ def linked(one, other):
     (first, label), (second, other_label) = one, other
     if label is None or label != other_label or not first or not second:
         return False
-    if len(first) != len(second) or not all(x is not None and math.isfinite(x) for x in first + second):
+    finite = all(x is not None and math.isfinite(x) for x in first + second)
+    if len(first) != len(second) or not finite:
         return False
     lengths = math.hypot(*first), math.hypot(*second)
     return all(lengths) and np.divide(first, lengths[0]) @ np.divide(second, lengths[1]) >= 0.93

@@ -62,7 +62,7 @@ def test_documents_come_in_mixed_order_whatever_the_partitioning(spark):
 
 
 def test_null_and_repeated_ids_each_get_a_position(spark):
-    docs = frame(spark, "doc_id bigint, source string", [(None, "a"), (None, "a"), *[(1, None)] * 2])
+    docs = frame(spark, "doc_id bigint, source string", [(None, "a"), (1, None)] * 2)
     positions = Mixture(docs, tempered_weights(docs)).schedule().select("position")
     assert sorted(rows_of(positions)) == [(0,), (1,), (2,), (3,)]
 

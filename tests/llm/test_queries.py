@@ -3,6 +3,7 @@
 import pytest
 
 from tablewright.llm import queries, sql
+from tablewright.llm.__main__ import main
 from tablewright.sources.tables import read_table
 from tests.comparison import assert_matches_sql
 
@@ -32,3 +33,9 @@ def corpus_dir(spark, sample_root, tmp_path_factory):
 )
 def test_query_matches_sql(spark, corpus_dir, query, statement):
     assert_matches_sql(query(spark, corpus_dir), statement, corpus_dir)
+
+
+def test_a_query_runs_from_the_command_line(spark, corpus_dir, tmp_path):
+    main(["source_mixing", corpus_dir, str(tmp_path)])
+    written = spark.read.parquet(str(tmp_path / "source_mixing"))
+    assert written.count() == read_table(spark, corpus_dir, "documents").count()
