@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tests.frames import frame
 
 _FRAGMENTS = [
-    *("the", "The", " of", "tion", "ing", "it's", "'ll", "12", "3.5", "é", "ß", "e\u0301", "Привет"),
+    *("the", "The", " of", "tion", "ing", "it's", "'ll", "12", "3.5", "é", "ß", "e\u0301"),
     *(" ", " ", " ", "  ", " " * 19, "\n", "\r\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "▁"),
     *("中文", "𠮷", "🚀", "\U000e0041", "\x00", "\ufffd", ".", ");\r", "<s>", "</s>", "<unk>"),
-    *("<0x41>", "<|endoftext|>", "<", "aaaa", "----"),
+    *("<0x41>", "<|endoftext|>", "<", "aaaa", "----", "Привет"),
 ]
 
 
