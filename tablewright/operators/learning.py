@@ -9,7 +9,12 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, IndexToString, StringIndexerModel
+from pyspark.ml.feature import (
+    CountVectorizer,
+    CountVectorizerModel,
+    IndexToString,
+    StringIndexerModel,
+)
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,9 +50,14 @@ def tokens(*word_lists: Column, **values: Column | str) -> Column:
 
 
 def _with_features(examples: DataFrame, width: int = _MAX_FEATURES) -> DataFrame:
-    """Encode as `features` into which of `width` buckets the tokens of each row hash."""
-    encoder = HashingTF(inputCol="tokens", outputCol="features", numFeatures=width, binary=True)
-    return encoder.transform(examples)
+    """Encode as `features` into which of `width` buckets the tokens of each row hash.
+
+    Buckets that no training row reaches get no weight, since smoothing them would drown the rest.
+    """
+    buckets = F.transform("tokens", lambda token: F.pmod(F.hash(token), width).cast("string"))
+    hashed = examples.withColumn("tokens", buckets)
+    encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=width, binary=True)
+    return encoder.fit(_training(hashed)).transform(hashed)
 
 
 def _training(examples: DataFrame) -> DataFrame:
@@ -90,7 +100,8 @@ def predict_amount(examples: DataFrame, penalty: float = 2.0, tolerance: float =
     Predictions stay within the range of the training labels.
     """
     examples = checkpoint(examples)
-    rows, low, high = _training(examples).agg(F.count("*"), F.min("label"), F.max("label")).first()
+    figures = F.count("*"), F.min("label"), F.max("label"), F.stddev(F.log("label"))
+    rows, low, high, deviation = _training(examples).agg(*figures).first()
     if low == high:
         return _result(examples, examples, F.lit(low).cast("double"))
 
@@ -101,7 +112,8 @@ def predict_amount(examples: DataFrame, penalty: float = 2.0, tolerance: float =
         solver="l-bfgs",
         maxIter=_UNLIMITED_PASSES,
         tol=tolerance,
-        regParam=penalty / rows,
+        # MLlib divides by the deviation, which would make the penalty depend on the other rows.
+        regParam=penalty * deviation / rows,
         standardization=False,
     )
     model = learner.fit(_training(encoded).select("features", F.log("label").alias("_log")))

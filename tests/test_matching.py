@@ -51,7 +51,8 @@ def test_different_sets_that_share_their_rarest_words_are_all_paired(spark):
 
 
 def test_no_task_forms_most_pairs_of_a_common_signature(spark):
-    sides = (spark.range(2000).selectExpr("7L AS signature", f"id AS set_{end}") for end in "ab")
+    sets = spark.range(2000).selectExpr("id DIV 2000 AS signature", "id")
+    sides = (sets.withColumnRenamed("id", f"set_{end}") for end in "ab")
     with configured(spark, {"spark.sql.shuffle.partitions": "16"}):
         per_task = similarity._meetings(*sides).groupBy(F.spark_partition_id()).count().collect()
     assert sum(count for _, count in per_task) == 2000**2
