@@ -13,6 +13,8 @@ from tablewright.scratch import checkpoint, materialize
 # The session setting for the most rows of one group that a single task is given.
 MAX_GROUP_ROWS = "spark.tablewright.maxGroupRows"
 _DEFAULT_GROUP_ROWS = 100_000
+# Up to this many hot groups are picked out by a filter, which spares every later step a join.
+_LISTED_GROUPS = 64
 
 SLICE = "_slice"
 
@@ -40,7 +42,7 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
 
 
 class Groups(NamedTuple):
-    """The rows of the `ordinary` and of the `oversized` groups; null where there are none.
+    """The rows of the `ordinary` and of the `oversized` groups; None where there are none.
 
     `figures` has a row for each oversized group, with its keys and its `count` of rows.
     """
@@ -70,8 +72,13 @@ def divide_by_size(
     if not keys:
         return Groups(None, df, sizes)
     hot = materialize(sizes.where(F.col("count") > limit))
-    if has_at_most(hot, 0):
+    fingerprint = F.xxhash64(*keys, *map(F.isnull, keys))
+    listed = [value for (value,) in hot.select(fingerprint).take(_LISTED_GROUPS + 1)]
+    if not listed:
         return Groups(df)
+    if len(listed) <= _LISTED_GROUPS:
+        is_hot = fingerprint.isin(listed)
+        return Groups(df.where(~is_hot), df.where(is_hot), hot)
     hot_keys = hot.select(*keys)
     return Groups(*(lookup(df, hot_keys, keys, how) for how in ("left_anti", "left_semi")), hot)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.operators import profile
 from tablewright.operators.fill import fill_gaps
 from tablewright.operators.joins import lookup
+from tablewright.operators.partitioning import divide_by_size
 from tablewright.plans.audit import queries as audit
 from tablewright.plans.postings import queries as postings
 from tablewright.plans.postings.cleaning import parse_postings
@@ -123,3 +124,11 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
+
+
+@pytest.mark.parametrize("groups", [3, 100])
+def test_few_hot_groups_are_parted_without_a_join(spark, divided, plan_of, groups):
+    key = f"nullif(if(id < 1000, id % {groups}, id), 0) AS key"
+    ordinary, oversized, figures = divide_by_size(spark.range(1020).selectExpr(key), ["key"])
+    assert (ordinary.count(), oversized.count(), figures.count()) == (20, 1000, groups)
+    assert ("Join" in plan_of(oversized)) == (groups == 100)
