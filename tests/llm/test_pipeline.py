@@ -35,7 +35,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert exact == Counter([*range(99), None, 104])
     assert near == Counter([*range(99), None])
     assert (near - mixed).keys() <= set(range(80))
-    assert 40 <= sum(mixed[doc_id] for doc_id in range(80)) <= 41
+    # The hot source has 40 of 60 slots, and two more before the first small source is missed.
+    assert sum(mixed[doc_id] for doc_id in range(80)) == 42
     assert (packed.keys(), packed[98] > 1) == (mixed.keys(), True)
 
 
