@@ -86,7 +86,7 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of those with its text, and the text's digest."""
     docs = _documents(spark, data_dir)
     digests = docs.select("doc_id", F.sha2(comparable_bytes("text"), 256).alias("text_sha256"))
-    return exact_copies(docs).join(digests, "doc_id")
+    return exact_copies(docs).join(digests.dropDuplicates(["doc_id"]), "doc_id")
 
 
 @materialized
