@@ -127,7 +127,7 @@ class CsvExports:
     begins, or 0. Exports are ordered by that number and then by path.
 
     Size decides only how the work is divided. A plain file of up to `one_value_bytes` is cut as
-    one text, which yields its header and record numbers with no shuffle. Larger and compressed
+    one text, which yields its header and record numbers in one reading. Larger and compressed
     ones are read by lines and shared between tasks. A single record must fit in memory.
     """
 
@@ -210,7 +210,7 @@ class CsvExports:
         lines = self._lines.where(self._is_large)
         if lines.isEmpty():
             return []
-        records = _with_cells(materialize(shared_records(lines)), F.col("record"))
+        records = _with_cells(shared_records(lines), F.col("record"))
         firsts = _with_file_id(records.where(F.col("record_no") == 0))
         headers = materialize(firsts.select("file_id", "file", _header(self._layout)))
         return [lookup(records, headers, ["file"]).select("file_id", "file", *_RECORD_COLUMNS)]

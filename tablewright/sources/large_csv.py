@@ -1,101 +1,132 @@
 """Cutting CSV files into records when they are too large to be held as one value.
 
-The grammar is that of `csv_records`; only the division of the work differs.
+The grammar is that of `csv_records`; only the division of the work differs. Tasks read splits of a
+file line by line. A split cannot know whether it begins inside a quoted cell, so a first reading
+evaluates it both ways, and one row per split then settles which is true. A second reading joins the
+lines of each record where they lie. Only the records that straddle a cut are shuffled.
+
+`from_closed` and `from_open` are 1 if a line or split ends inside quotes when it begins outside or
+inside them. It either keeps the state, flips it, or sets it whatever it was, so the state after
+many of them is the parity of the flips since it was last set.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import sys
+from collections.abc import Iterator
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.scratch import materialize
 from tablewright.sources.csv_records import ends_inside_quotes
 
-# A compressed file is one split however large it is, so splits are also cut every 2^18 lines.
-_SPLIT_LINE_BITS = 18
+# The functions that run inside tasks travel with them, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_Batches = Iterator[pa.RecordBatch]
+_SUMMARY = """file string, split bigint, from_closed bigint, from_open bigint,
+    ends_from_closed bigint, ends_from_open bigint"""
+_FRAGMENT = """file string, split bigint, line_no bigint, record_no bigint, text string,
+    begins boolean, ends boolean"""
 
-def _chain_quote_states(pieces: DataFrame, so_far: WindowSpec) -> DataFrame:
-    """Turn the quote states of single pieces of text into those of all pieces up to each one.
 
-    `from_closed` and `from_open` are 1 if a piece ends inside quotes when it begins outside or
-    inside them. A piece either keeps the state, flips it, or sets it whatever it was, so the
-    state is the parity of the flips since it was last set.
-    """
-    closed, flips = F.col("from_closed"), F.col("_flips")
-    when_set = F.max(F.when(closed == F.col("from_open"), flips - closed)).over(so_far)
-    chained = {
-        "from_closed": F.pmod(flips - F.coalesce(when_set, F.lit(0)), 2),
-        "from_open": F.pmod(flips - F.coalesce(when_set, F.lit(1)), 2),
-    }
-    return pieces.withColumn("_flips", F.sum(closed).over(so_far)).withColumns(chained)
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(",")]
 
 
-def _ends_record(open_after: Column) -> Column:
-    return (open_after == 0) & ~F.col("blank")
+def _by_split(lines: _Batches) -> Iterator[tuple[tuple[str, int], _Batches]]:
+    """Each file and split of a task, with its lines in batches."""
 
+    def parts() -> _Batches:
+        for batch in lines:
+            stops = (pc.run_end_encode(batch[name]).run_ends for name in ("file", "split"))
+            cuts = np.union1d(*stops).tolist()
+            yield from (batch[start:stop] for start, stop in zip([0, *cuts], cuts))
 
-def _split_starts(lines: DataFrame) -> DataFrame:
-    """Whether each split `starts_open`, and how many records end before it and in its file."""
-    splits = lines.groupBy("file", "split").agg(
-        F.max_by("from_closed", "line_no").alias("from_closed"),
-        F.max_by("from_open", "line_no").alias("from_open"),
-        F.count_if(_ends_record(F.col("from_closed"))).alias("ends_from_closed"),
-        F.count_if(_ends_record(F.col("from_open"))).alias("ends_from_open"),
-    )
+    return groupby(parts(), lambda part: (part["file"][0].as_py(), part["split"][0].as_py()))
+
+
+def _follow_quotes(lines: pa.RecordBatch, state: int) -> tuple[np.ndarray, np.ndarray]:
+    """The state after each line, given that before the first, and whether it ends a record."""
+    closed, opened = lines["from_closed"].to_numpy(), lines["from_open"].to_numpy()
+    flips = np.cumsum(closed)
+    states = (flips - np.maximum.accumulate(np.where(closed == opened, flips - closed, -state))) % 2
+    return states, (states == 0) & ~lines["blank"].to_numpy(zero_copy_only=False)
+
+
+def _summaries(lines: _Batches) -> _Batches:
+    for key, batches in _by_split(lines):
+        states, records = [0, 1], [0, 0]
+        for batch in batches:
+            for start in (0, 1):
+                after, ends = _follow_quotes(batch, states[start])
+                states[start], records[start] = after[-1], records[start] + ends.sum()
+        yield pa.record_batch([[cell] for cell in (*key, *states, *records)], _names(_SUMMARY))
+
+
+def _split_starts(summaries: DataFrame) -> DataFrame:
+    """The `state` in which each split begins, and the records that end before it and in all."""
     whole_file = Window.partitionBy("file")
-    so_far = whole_file.orderBy("split")
-    starts_open = F.lag("from_closed", 1, 0).over(so_far) == 1
-    ends = F.when(F.col("starts_open"), F.col("ends_from_open")).otherwise(
-        F.col("ends_from_closed")
-    )
-    chained = _chain_quote_states(splits, so_far).withColumn("starts_open", starts_open)
-    return chained.select(
-        *("file", "split", "starts_open"),
-        (F.sum(ends).over(so_far) - ends).alias("ends_before"),
-        F.sum(ends).over(whole_file).alias("closed_records"),
+    earlier = whole_file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    closed, flips = F.col("from_closed"), F.col("flips")
+    when_set = F.zeroifnull(F.max(F.when(closed == F.col("from_open"), flips)).over(earlier))
+    ends = F.when(F.col("state") == 1, F.col("ends_from_open")).otherwise(F.col("ends_from_closed"))
+    return (
+        summaries.withColumn("flips", F.zeroifnull(F.sum(closed).over(earlier)))
+        .withColumn("state", (flips - when_set) % 2)
+        .select(
+            *("file", "split", "state"),
+            F.zeroifnull(F.sum(ends).over(earlier)).alias("ends_before"),
+            F.sum(ends).over(whole_file).alias("ends_in_file"),
+        )
     )
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """Join the lines of files that were read in parallel splits into records.
-
-    Takes (`file`, `split`, `line_no`, `line`) and gives (`file`, `record_no`, `record`).
-    A split cannot know whether it begins inside a quoted cell, so it is evaluated both ways, and
-    one row per split then settles which is true.
-    """
-    line = F.col("line")
-    states = {
-        "blank": line.isin("", "\r"),
-        "from_closed": ends_inside_quotes(line).cast("int"),
-        "from_open": ends_inside_quotes(F.concat(F.lit('"'), line)).cast("int"),
-    }
-    in_split = Window.partitionBy("file", "split").orderBy("line_no")
-    lines = _chain_quote_states(lines.withColumns(states), in_split)
-
-    open_after = F.when(F.col("starts_open"), F.col("from_open")).otherwise(F.col("from_closed"))
-    ends = _ends_record(open_after).cast("int")
-    places = {
-        "record_no": F.col("ends_before") + F.sum(ends).over(in_split) - ends,
-        "continues": F.coalesce(F.lag(open_after).over(in_split) == 1, "starts_open"),
-    }
-    never_closed = F.col("continues") & (F.col("record_no") == F.col("closed_records"))
-    numbered = (
-        lines.join(_split_starts(lines), ["file", "split"])
-        .withColumns(places)
-        .where(((open_after == 1) | (ends == 1)) & ~never_closed)
-    )
-    without_ending = F.left(line, F.length(line) - line.endswith("\r").cast("int") * ends)
-    parts = F.sort_array(F.collect_list(F.struct("split", "line_no", without_ending.alias("text"))))
-    return numbered.groupBy("file", "record_no").agg(
-        F.array_join(parts["text"], "\n").alias("record")
-    )
+def _fragments(lines: _Batches) -> _Batches:
+    """The `text` of each record within each batch, and whether the record `begins` and `ends`."""
+    for _, batches in _by_split(lines):
+        state = ended = None
+        for batch in batches:
+            if state is None:
+                state, ended = batch["state"][0].as_py(), batch["ends_before"][0].as_py()
+            after, ends = _follow_quotes(batch, state)
+            begins, numbers = np.append(state, after[:-1]) == 0, ended + np.cumsum(ends) - ends
+            state, ended = after[-1], ended + ends.sum()
+
+            ever_closed = numbers < batch["ends_in_file"][0].as_py()
+            kept = np.flatnonzero(ends | (after == 1) & (begins | ever_closed))
+            bounds = np.append(np.flatnonzero(np.diff(numbers[kept], prepend=-1)), len(kept))
+            firsts, lasts = kept[bounds[:-1]], kept[bounds[1:] - 1]
+            texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["line"].take(kept)), "\n")
+            places = batch.select(["file", "split", "line_no"]).take(firsts).columns
+            columns = [*places, numbers[firsts], texts, begins[firsts], ends[lasts]]
+            yield pa.record_batch(columns, _names(_FRAGMENT))
 
 
 def shared_records(text: DataFrame) -> DataFrame:
-    """The records of files that Spark's text source reads by lines, many tasks to a file."""
+    """`file`, `record_no` and `record` of the files that Spark's text source reads by lines."""
+    line = F.col("value")
     lines = text.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
+        line.alias("line"),
+        line.isin("", "\r").alias("blank"),
+        ends_inside_quotes(line).cast("int").alias("from_closed"),
+        ends_inside_quotes(F.concat(F.lit('"'), line)).cast("int").alias("from_open"),
     )
-    split = F.struct("split", F.shiftright("line_no", _SPLIT_LINE_BITS))
-    return assemble_records(lines.withColumn("split", split))
+    starts = materialize(_split_starts(lines.drop("line").mapInArrow(_summaries, _SUMMARY)))
+    placed = lines.join(starts, ["file", "split"], "left").sortWithinPartitions("line_no")
+    fragments = materialize(placed.mapInArrow(_fragments, _FRAGMENT))
+
+    ending = (F.col("ends") & F.col("text").endswith("\r")).cast("int")
+    fragments = fragments.withColumn("record", F.left("text", F.length("text") - ending))
+    is_whole = F.col("begins") & F.col("ends")
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "record")))["record"]
+    straddling = fragments.where(~is_whole).groupBy("file", "record_no")
+    joined = straddling.agg(F.array_join(in_order, "\n"))
+    return fragments.where(is_whole).select("file", "record_no", "record").union(joined)

@@ -32,7 +32,10 @@ def open_exports(request, spark, tmp_path):
             (tmp_path / name).write_bytes(encoded)
         return CsvExports(spark, str(tmp_path), LAYOUT, keep_all, **SIZE_LIMITS[request.param])
 
-    small_splits = {"spark.sql.files.maxPartitionBytes": "199"}
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "199",
+        "spark.sql.files.maxPartitionNum": "8",
+    }
     with configured(spark, small_splits if request.param == "shared" else {}):
         yield write_and_open
 
@@ -122,7 +125,12 @@ def test_malformed_files_read_alike_however_they_are_divided(spark, tmp_path):
         noise = "".join(rng.choices([*PIECES, "\r", ',"', '",'], k=rng.randrange(300)))
         (tmp_path / f"{number}.csv").write_bytes(f"a,b,c\n{noise}".encode())
     whole = CsvExports(spark, str(tmp_path), LAYOUT)
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+    finely_cut = {
+        "spark.sql.files.maxPartitionBytes": "150",
+        "spark.sql.files.maxPartitionNum": "4",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with configured(spark, finely_cut):
         shared = CsvExports(spark, str(tmp_path), LAYOUT, one_value_bytes=0)
     assert_same_rows(shared.rows().collect(), whole.rows().collect())
     assert_same_rows(shared.check().collect(), whole.check().collect())
