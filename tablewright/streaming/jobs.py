@@ -1,8 +1,11 @@
 """Running a stream from an inbox folder into a stored table."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -25,8 +28,18 @@ _STATE_SETTINGS = {
 
 
 def first_arrivals(feed: DataFrame) -> DataFrame:
-    """Drop the records that were sent before. Parse first, so that fewer bytes are shuffled."""
-    return feed.dropDuplicates([ROW_ID])
+    """Drop the records that were sent before. Parse first, so that fewer bytes are shuffled.
+
+    A stream drops duplicates only after its shuffle, which would bring all copies of a record to
+    one task. So each task first drops the copies within its own Arrow batches.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[ROW_ID].unique(), batch[ROW_ID]))
+
+    thinned = feed.mapInArrow(without_copies, feed.schema) if feed.isStreaming else feed
+    return thinned.dropDuplicates([ROW_ID])
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:

@@ -182,3 +182,12 @@ def test_a_file_of_no_bytes_is_named_once_across_restarts(spark, inbox, folder):
         products.CATALOGUE.catch_up(spark, str(inbox), folder)
     named = spark.read.parquet(f"{folder}/Rejected_Files").select("file_id", "status")
     assert sorted(rows_of(named)) == [(1, "empty"), (2, "missing_columns"), (3, "empty")]
+
+
+def test_copies_of_a_record_are_dropped_before_the_shuffle(spark, inbox, folder):
+    flood = pa.Table.from_pylist([FIRST] * 5000, to_arrow_schema(POSTINGS.feed_schema))
+    pq.write_table(flood, inbox / "flood.parquet")
+    stream = postings.ENRICHED_POSTINGS.start(spark, str(inbox), folder)
+    stream.awaitTermination()
+    (state,) = stream.recentProgress[0].stateOperators
+    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (1, 0)
