@@ -5,11 +5,16 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.scratch import materialize
+from tablewright.session import configured
+
 TextFunction = Callable[[pa.Array], pa.Array]
 
+_BATCH_BYTES = 2 << 20
+
 
 def size_limited(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose `sizes` add up to `limit` at most, or which hold a single item."""
@@ -27,10 +32,8 @@ def byte_limited(texts: pa.Array, limit: int) -> Iterator[slice]:
     return size_limited(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
-def text_udf(
-    prepare: Callable[[], TextFunction], data_type: str, limit: int
-) -> Callable[[Column | str], Column]:
-    """A column function that calls `prepare` once per task and its result on `limit` bytes a time.
+def text_udf(prepare: Callable[[], TextFunction], data_type: str) -> Callable[..., Column]:
+    """A column function that calls `prepare` once per task, and its result on 2 MB at a time.
 
     Null texts are handed over as empty ones.
     """
@@ -39,12 +42,20 @@ def text_udf(
         function = None
         for texts in batches:
             function = function or prepare()
-            for rows in byte_limited(texts, limit):
+            for rows in byte_limited(texts, _BATCH_BYTES):
                 yield function(texts[rows].fill_null(""))
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_texts, data_type)
 
 
+def materialize_in_small_batches(df: DataFrame) -> DataFrame:
+    """`materialize` the result of a `text_udf`, without buffering more text than it works on."""
+    small = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES * 7 // 8)}
+    with configured(df.sparkSession, small):
+        return materialize(df)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings without nulls, end to end, and the offsets of the strings in them."""
     texts = texts.cast(pa.large_binary())

@@ -13,14 +13,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.batches import text_udf
+from tablewright.llm.batches import materialize_in_small_batches, text_udf
 from tablewright.llm.links import fold_copies, link_classes, local_roots
 from tablewright.llm.minhash import Forest, SortedTries, jaccard, shingle_sets
 from tablewright.llm.selection import broadcast_if_small
 from tablewright.operators.joins import lookup
 from tablewright.scratch import materialize, materialized
 
-_BATCH_BYTES = 4 << 20
 _MAX_TREES = 63
 _DIGIT_BYTES = 2
 _BLOCK_SHINGLES = 1 << 19
@@ -41,7 +40,7 @@ def _sketch(forest: Forest, words: int, with_shingles: bool) -> Column:
         return pa.array([describe(shingles) for shingles in shingle_sets(texts, words)], _SKETCH)
 
     fields = "struct<digest: binary, labels: binary, shingles: binary>"
-    return text_udf(lambda: sketch, fields, _BATCH_BYTES)(F.make_valid_utf8("text")).alias("sketch")
+    return text_udf(lambda: sketch, fields)(F.make_valid_utf8("text")).alias("sketch")
 
 
 def _in_every_tree(sketches: DataFrame, forest: Forest) -> DataFrame:
@@ -194,15 +193,15 @@ def jaccard_classes(
     floor = forest.sufficient_prefix(threshold, recall)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
     sketched = docs.select("id", _sketch(forest, words, with_shingles=False))
-    sketches = materialize(sketched.select("id", "sketch.*"))
+    sketches = materialize_in_small_batches(sketched.select("id", "sketch.*"))
     members = fold_copies(sketches)
 
     close = docs.join(broadcast_if_small(_with_neighbours(sketches, members, forest, floor)), "id")
     close = close.select("node", "copies", "digest", _sketch(forest, words, with_shingles=True))
     own_text = F.col("digest") == F.col("sketch.digest")
     size = F.when(own_text, F.shiftright(F.length("sketch.shingles"), 3)).alias("size")
-    nodes = materialize(close.select("node", "copies", size, "sketch.labels", "sketch.shingles"))
-    nodes = nodes.where(F.isnotnull("size"))
+    nodes = close.select("node", "copies", size, "sketch.labels", "sketch.shingles")
+    nodes = materialize_in_small_batches(nodes).where(F.isnotnull("size"))
 
     def search(prefix: int, longer: int | None) -> DataFrame:
         neighbourhoods = materialize(_neighbourhoods(nodes, forest, prefix, longer))

@@ -16,7 +16,6 @@ from tablewright.operators.ranking import first_per_group
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
-_BATCH_BYTES = 2 << 20
 _EXCERPT_BYTES = 1000
 _PREDICTION = "struct<lang_pred: string, score: double>"
 
@@ -89,7 +88,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     and every row is judged on its own, so ids may be null or repeated.
     """
     found = unused_name(docs, "prediction")
-    predict = text_udf(lambda: model.predict, _PREDICTION, _BATCH_BYTES)
+    predict = text_udf(lambda: model.predict, _PREDICTION)
     fields = {name: F.col(found)[name] for name in ("lang_pred", "score")}
     return docs.withColumn(found, predict("text")).withColumns(fields).drop(found)
 
@@ -101,5 +100,5 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(_LETTER))
-    found = text_udf(lambda: model.predict, _PREDICTION, _BATCH_BYTES)("text")
+    found = text_udf(lambda: model.predict, _PREDICTION)("text")
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))

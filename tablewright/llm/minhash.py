@@ -11,7 +11,7 @@ from tablewright.llm.batches import changes, offsets_of
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 512
-_MATRIX_CELLS = 1 << 22
+_MATRIX_CELLS = 1 << 20
 
 
 def shingle_sets(texts: pa.Array, words_per_shingle: int) -> Iterator[np.ndarray]:

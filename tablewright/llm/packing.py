@@ -15,11 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.batches import TextFunction, text_udf
+from tablewright.llm.batches import TextFunction, materialize_in_small_batches, text_udf
 from tablewright.llm.token_ids import WordEncoder
-from tablewright.scratch import materialize
 
-_BATCH_BYTES = 36 << 20
 _PIECE = pa.struct(
     {"start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(), "ids": pa.binary()}
 )
@@ -108,7 +106,7 @@ def token_pieces(
             [cut(np.concatenate([ids, end])) for ids in encode(texts)], pa.list_(_PIECE)
         )
 
-    pieces = text_udf(prepare, _PIECES, _BATCH_BYTES)(F.make_valid_utf8("text"))
+    pieces = text_udf(prepare, _PIECES)(F.make_valid_utf8("text"))
     numbered = docs.select("doc_id", F.posexplode(pieces).alias("piece", "content"))
     return numbered.select("doc_id", "piece", "content.*")
 
@@ -142,8 +140,8 @@ def packing_plan(
     docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0
 ) -> DataFrame:
     """Where every piece of every document goes; see `token_pieces` and `place_pieces`."""
-    pieces = materialize(token_pieces(docs, tokenizer_path, capacity, end_id, with_ids=False))
-    return place_pieces(pieces, capacity)
+    pieces = token_pieces(docs, tokenizer_path, capacity, end_id, with_ids=False)
+    return place_pieces(materialize_in_small_batches(pieces), capacity)
 
 
 def packed_sequences(
@@ -154,7 +152,7 @@ def packed_sequences(
     Returns `sequence_id`, its `ids`, and the `doc_ids` and `offsets` of its pieces, from which a
     trainer builds the attention mask.
     """
-    pieces = materialize(token_pieces(docs, tokenizer_path, capacity, end_id))
+    pieces = materialize_in_small_batches(token_pieces(docs, tokenizer_path, capacity, end_id))
     key = F.struct("doc_id", "piece", "ids_crc32").alias("key")
     ids = pieces.select(key, "ids").dropDuplicates(["key"])
     filled = place_pieces(pieces, capacity).select("*", key).join(ids, "key")

@@ -16,7 +16,6 @@ from sentencepiece import SentencePieceProcessor
 
 from tablewright.llm.batches import distinct_words, flat_bytes, offsets_of, text_udf
 
-_BATCH_BYTES = 4 << 20
 _REMEMBERED_BYTES = 8 << 20
 
 
@@ -109,6 +108,6 @@ def with_token_counts(docs: DataFrame, model_path: str, text: str = "text") -> D
     """
     model_file = Path(model_path).read_bytes()
     TokenCounter(model_file).verify()
-    count = text_udf(lambda: TokenCounter(model_file), "bigint", _BATCH_BYTES)
+    count = text_udf(lambda: TokenCounter(model_file), "bigint")
     n_bytes = F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint")
     return docs.withColumns({"n_bytes": n_bytes, "n_tokens": count(text)})

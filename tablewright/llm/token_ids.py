@@ -1,15 +1,17 @@
-"""Token ids from a byte-level BPE file, with each distinct word of a batch encoded only once."""
+"""Token ids from a byte-level BPE file, with recurring words encoded only once per task."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tablewright.llm.batches import binary_array, distinct_words, flat_bytes, offsets_of, ranges
 
 _WORDS_PER_CALL = 256
+_REMEMBERED_BYTES = 8 << 20
 # The first bytes of those UTF-8 characters among which there is no white space.
 _VISIBLE_LEADS = [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
 
@@ -37,6 +39,12 @@ class WordEncoder:
         self._visible = np.zeros(256, bool)
         self._visible[_VISIBLE_LEADS] = True
         self._visible[[token.content.encode()[0] for token in added.values()]] = False
+        self._forget()
+
+    def _forget(self) -> None:
+        # The known words, their ids end to end, and the offsets of the words among those.
+        self._words = pa.array([], pa.large_binary())
+        self._ids, self._offsets = np.empty(0, "<u4"), np.zeros(1, np.int64)
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         starts = np.zeros(len(data), bool)
@@ -57,11 +65,28 @@ class WordEncoder:
         ids = np.concatenate(parts)
         return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
 
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct `words` among the known ones, to which the new ones are added."""
+        if self._words.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        numbers = np.full(len(words) + 1, -1)
+        places = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
+        numbers[places] = np.arange(len(places))
+        new = np.flatnonzero(numbers[:-1] < 0)
+        numbers[new] = len(self._words) + np.arange(len(new))
+        if len(new):
+            ids, offsets = self._encode_words(words.take(new))
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._offsets = np.append(self._offsets, len(self._ids) + offsets[1:])
+            self._ids = np.append(self._ids, ids)
+        return numbers[:-1]
+
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, as little-endian 32-bit numbers."""
         data, offsets = flat_bytes(texts)
         words, sequence, bounds = distinct_words(data, offsets, self._word_starts(data))
-        ids, word_offsets = self._encode_words(words)
-        word_tokens = np.diff(word_offsets)
-        for own in np.split(sequence, bounds[1:-1]):
-            yield ids[ranges(word_offsets[own], word_tokens[own])]
+        known = self._numbers(words)[sequence]
+        starts = self._offsets[known]
+        lengths = self._offsets[known + 1] - starts
+        for own in map(slice, bounds, bounds[1:]):
+            yield self._ids[ranges(starts[own], lengths[own])]
