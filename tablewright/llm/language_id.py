@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.batches import flat_bytes, text_udf
 from tablewright.llm.byte_network import BATCH, ByteNetwork, Windows
-from tablewright.llm.selection import unused_name
+from tablewright.llm.selection import broadcast_if_small, unused_name
 from tablewright.operators.ranking import first_per_group
+from tablewright.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _EXCERPT_BYTES = 1000
+_OVERSAMPLING = 2
 _PREDICTION = "struct<lang_pred: string, score: double>"
 
 
@@ -43,14 +45,23 @@ class LanguageModel:
         return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
 
+@scratch_scope()
 def _excerpts(labelled: DataFrame, per_language: int, max_documents: int) -> pa.Table:
-    """An excerpt each of a sample of documents. Hashes of the texts choose both."""
-    draw = F.xxhash64("text")
+    """An excerpt each of a sample of distinct texts. Hashes of the texts choose both.
+
+    Every language is thinned at the scan to twice what is wanted, however common it is.
+    """
+    labelled = labelled.select("text", "lang").where(F.isnotnull("lang"))
+    share = (_OVERSAMPLING * per_language / F.count("*")).alias("share")
+    shares = broadcast_if_small(materialize(labelled.groupBy("lang").agg(share)))
+
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 1)
     room = F.greatest(F.octet_length("text") - _EXCERPT_BYTES + 1, F.lit(1))
-    start = F.pmod(draw, room).cast("int") + 1
+    start = (draw % room).cast("int") + 1
     excerpt = F.substring(F.col("text").cast("binary"), start, _EXCERPT_BYTES)
-    usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
-    drawn = usable.select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
+    is_drawn = (draw < F.col("share") * 2.0**63) & F.col("text").rlike(_LETTER)
+    drawn = labelled.join(shares, "lang").where(is_drawn)
+    drawn = drawn.select("lang", draw.alias("draw"), excerpt.alias("excerpt")).distinct()
     ranked = first_per_group(drawn, ["lang"], ["draw"], per_language, "rank")
     return ranked.orderBy("rank", "lang").limit(max_documents).toArrow()
 
@@ -65,9 +76,8 @@ def train_language_model(
     """Learn from `text` and `lang`, skipping rows without a label or without a letter.
 
     The network sees 1,000 bytes each of up to `per_language` documents of every language, and of
-    no more than `max_documents` in all. Spark applies a `per_language` of up to 1,000 before the
-    shuffle, so a dominant language costs nothing extra. There are `filters` of each width; raise
-    that for more than a dozen languages. The same rows give the same model in any order.
+    no more than `max_documents` in all. There are `filters` of each width; raise that for more
+    than a dozen languages. The same rows give the same model in any order.
     """
     sample = _excerpts(labelled, per_language, max_documents)
     if not sample.num_rows:
@@ -96,7 +106,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
     """The rows that are in a language of the model with at least `min_score`.
 
-    A model that knows no language rejects only the texts without a letter.
+    The default lets a text stay that is evenly split between two languages. A model that knows no
+    language rejects only the texts without a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(_LETTER))
