@@ -4,7 +4,8 @@ Candidates come from an LSH forest (Bawa, Condie and Ganesan, WWW 2005). The sea
 documents that share a whole label in some tree. The links it finds show how similar the near copies
 of this corpus are, and thereby how many are still missing; the prefix that has to match is then
 shortened until that estimate meets the target recall. Every candidate pair is verified on its whole
-shingle sets, once, and inside a task, so that no table of pairs exists.
+shingle sets, once, and inside a task, so that no table of pairs exists. In a large group of near
+copies, those close to a common centre are verified against that alone; see `cliques`.
 """
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.batches import materialize_in_small_batches, text_udf
+from tablewright.llm.cliques import find_cliques
 from tablewright.llm.links import fold_copies, link_classes, local_roots
 from tablewright.llm.minhash import Forest, SortedTries, jaccard, shingle_sets
 from tablewright.llm.selection import broadcast_if_small
@@ -83,17 +85,40 @@ def _neighbourhoods(nodes: DataFrame, forest: Forest, prefix: int, longer: int |
     return led.groupBy("leader", "node", "size").agg(F.expr("bit_or(1L << tree) AS trees"))
 
 
+def _block_counts(neighbourhoods: DataFrame, block_nodes: int) -> DataFrame:
+    """By `leader`, its largest clique as `core`, and the blocks needed `inside` and `outside`."""
+
+    def blocks(nodes: Column, shingles: Column) -> Column:
+        return F.least(F.ceil(F.greatest(nodes / block_nodes, shingles / _BLOCK_SHINGLES)), nodes)
+
+    parts = neighbourhoods.groupBy("leader", "clique").agg(
+        F.count("*").alias("nodes"), F.sum("size").alias("shingles")
+    )
+    core = F.max(F.when(F.isnotnull("clique"), F.struct("nodes", "shingles", "clique")))
+    nodes, shingles = F.zeroifnull(core["nodes"]), F.zeroifnull(core["shingles"])
+    return parts.groupBy("leader").agg(
+        core["clique"].alias("core"),
+        blocks(nodes, shingles).alias("inside"),
+        blocks(F.sum("nodes") - nodes, F.sum("shingles") - shingles).alias("outside"),
+    )
+
+
 def _tiles(neighbourhoods: DataFrame, nodes: DataFrame, block_nodes: int) -> DataFrame:
-    """Cut large neighbourhoods into blocks, and list the nodes of each pair `low`, `high`."""
-    needed = F.greatest(F.count("*") / block_nodes, F.sum("size") / _BLOCK_SHINGLES)
-    blocks = F.least(F.ceil(needed), F.count("*")).alias("blocks")
-    sizes = neighbourhoods.groupBy("leader").agg(blocks)
-    rows = lookup(neighbourhoods, sizes, ["leader"], "inner").join(nodes, "node")
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("node", "leader"), F.col("blocks")))
-    return rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    """Cut large neighbourhoods into blocks, and list the nodes of each pair `low`, `high`.
+
+    The core of a neighbourhood fills the last blocks, which are not paired with each other.
+    """
+    counts = _block_counts(neighbourhoods, block_nodes).where("outside > 0")
+    rows = lookup(neighbourhoods, counts, ["leader"], "inner").join(nodes, "node")
+    inside, outside, draw = F.col("inside"), F.col("outside"), F.xxhash64("node", "leader")
+    in_core = F.col("clique") == F.col("core")
+    block = F.when(in_core, outside + F.pmod(draw, inside)).otherwise(F.pmod(draw, outside))
+    partners = F.sequence(F.lit(0), F.when(in_core, outside).otherwise(outside + inside) - 1)
+    return rows.select("*", block.alias("block"), F.explode(partners).alias("other")).select(
         "leader",
         F.least("block", "other").alias("low"),
         F.greatest("block", "other").alias("high"),
+        F.coalesce("clique", "node").alias("clique"),
         *("block", "node", "copies", "trees", "labels", "shingles"),
     )
 
@@ -104,6 +129,7 @@ def _candidates(
     """The pairs of rows that are this tile's to verify.
 
     They meet at `prefix` but not at `longer`, and the first branch in which they do is led here.
+    Pairs within one clique are counted already.
     """
     low, high, block = tile["low"][0].as_py(), tile["high"][0].as_py(), tile["block"].to_numpy()
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
@@ -111,6 +137,8 @@ def _candidates(
     meetings = tries.meetings(prefix, left, right)
     led_here = tile["trees"].to_numpy()[left, None] >> meetings.argmax(axis=2) & 1 == 1
     wanted = meetings.any(axis=2) & led_here & ((left[:, None] < right) | (low != high))
+    cliques = tile["clique"].to_numpy()
+    wanted &= cliques[left, None] != cliques[right]
     if longer:
         wanted &= ~tries.meetings(longer, left, right).any(axis=2)
     rows, columns = np.nonzero(wanted)
@@ -184,8 +212,9 @@ def jaccard_classes(
     text is linked to nothing. A similarity of exactly `threshold` links. Rows that repeat an id
     count as one document, and rows without an id are left out.
 
-    Equal sets are compared as one. A group of different near copies is verified in blocks of
-    about `block_nodes`, two to a task; counting its links takes time quadratic in its size.
+    Equal sets are compared as one. In a group of over `block_nodes` different near copies, the
+    links among those within half the allowed distance of its centre are counted in linear time.
+    Each of the others is compared with the whole group, in blocks of that size, two to a task.
     """
     if trees > _MAX_TREES:
         raise ValueError(f"A forest has {_MAX_TREES} trees at most.")
@@ -203,12 +232,16 @@ def jaccard_classes(
     nodes = close.select("node", "copies", size, "sketch.labels", "sketch.shingles")
     nodes = materialize_in_small_batches(nodes).where(F.isnotnull("size"))
 
-    def search(prefix: int, longer: int | None) -> DataFrame:
-        neighbourhoods = materialize(_neighbourhoods(nodes, forest, prefix, longer))
-        tiles = _tiles(neighbourhoods, nodes, block_nodes)
+    closest = materialize(_neighbourhoods(nodes, forest, depth, None))
+    cliques = find_cliques(closest, nodes, threshold, block_nodes)
+
+    def search(neighbourhoods: DataFrame, prefix: int, longer: int | None) -> DataFrame:
+        tiles = _tiles(neighbourhoods.join(cliques, "node", "left"), nodes, block_nodes)
         return materialize(_verified(tiles, forest, prefix, longer, threshold))
 
-    reports = search(depth, None)
+    reports = search(closest, depth, None)
     while (prefix := _prefix_for_recall(reports, forest, depth, threshold, recall)) < depth:
-        reports, depth = reports.union(search(prefix, depth)), prefix
+        wider = materialize(_neighbourhoods(nodes, forest, prefix, depth))
+        reports, depth = reports.union(search(wider, prefix, depth)), prefix
+    reports = reports.drop("weakest").unionByName(cliques.withColumnRenamed("clique", "root"))
     return link_classes(members, reports).withColumnRenamed("id", "doc_id")

@@ -27,6 +27,13 @@ def edited(rng, text, edits):
     return " ".join(words)
 
 
+def all_pairs(rows):
+    return brute_force_classes(
+        {doc_id: shingles(text) for doc_id, text in rows},
+        lambda one, other: one and 9 * len(one & other) >= 4 * (len(one) + len(other)),
+    )
+
+
 def test_links_and_classes_equal_brute_force(spark):
     rng = random.Random(2)
     crowd, long, chain = prose(rng, 150), prose(rng, 60_000), prose(rng, 400).split()
@@ -41,11 +48,29 @@ def test_links_and_classes_equal_brute_force(spark):
     rng.shuffle(texts)
     rows = [(number * 2**55 - 2**62, text) for number, text in enumerate(texts)]
     docs = documents(spark, [*rows, *rows[:40], (None, crowd)], "id node digest sketch labels")
-    expected = brute_force_classes(
-        {doc_id: shingles(text) for doc_id, text in rows},
-        lambda one, other: one and 9 * len(one & other) >= 4 * (len(one) + len(other)),
-    )
-    assert_same_rows(jaccard_classes(docs, block_nodes=16).collect(), expected)
+    assert_same_rows(jaccard_classes(docs, block_nodes=16).collect(), all_pairs(rows))
+
+
+def test_the_members_of_a_clique_are_not_compared_with_each_other(spark, monkeypatch):
+    rng = random.Random(3)
+    tight, frayed = prose(rng, 200), prose(rng, 200)
+    texts = [
+        *(edited(rng, tight, 2) for _ in range(200)),
+        *(edited(rng, frayed, 1) for _ in range(200)),
+        *(edited(rng, frayed, edits) for edits in (3, 4, 5)),
+    ]
+    rows = list(enumerate([*texts, *texts[::7]]))
+    tiled, verified = [], jaccard_join._verified
+
+    def record(tiles, *settings):
+        tiled.extend(tiles.select("leader", "low", "high", "node").collect())
+        return verified(tiles, *settings)
+
+    monkeypatch.setattr(jaccard_join, "_verified", record)
+    found = jaccard_classes(documents(spark, [*rows, *rows[::5]]), block_nodes=16)
+    assert_same_rows(found.collect(), all_pairs(rows))
+    assert min(row.node for row in tiled) >= 200
+    assert {row.low for row in tiled} == {0}
 
 
 def test_no_rows(spark):
