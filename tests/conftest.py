@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
+from tablewright import scratch
 from tablewright.operators.partitioning import MAX_GROUP_ROWS
 from tablewright.session import build_session, configured
+from tablewright.sources.files import Folder
 from tests.sample_tables import odd_rows, write_tables
 
 settings.register_profile(
@@ -52,6 +54,14 @@ def empty_dir(sample_root, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), sample_root / "sf0.001", {})
 
 
+@pytest.fixture
+def own_scratch(spark, monkeypatch):
+    """A folder for this test's scratch tables alone, as other applications use the shared one."""
+    path = scratch.scratch_folder(spark, "test")
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: path)
+    return Folder(spark, path)
+
+
 @pytest.fixture
 def divided(spark):
     """Make small tables behave as large ones do: several slices, and hot groups from 6 rows."""

@@ -16,7 +16,6 @@ from tablewright.plans.postings.cleaning import parse_postings
 from tablewright.plans.products import queries as products
 from tablewright.scratch import materialize, materialized, scratch_folder, scratch_scope
 from tablewright.session import configured
-from tablewright.sources.files import Folder
 from tablewright.sources.tables import read_table
 
 
@@ -97,13 +96,12 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert folder.startswith(shared)
 
 
-def test_steps_are_freed_with_their_operator_and_results_with_their_scope(spark):
-    shared = Folder(spark, scratch_folder(spark, "test").rpartition("/")[0])
-    before = set(shared.names())
+def test_steps_are_freed_with_their_operator_and_results_with_their_scope(spark, own_scratch):
+    before = set(own_scratch.names())
     with scratch_scope():
         result = materialized(lambda: materialize(materialize(spark.range(3))))()
-        assert (result.count(), len(set(shared.names()) - before)) == (3, 1)
-    assert set(shared.names()) <= before
+        assert (result.count(), len(set(own_scratch.names()) - before)) == (3, 1)
+    assert set(own_scratch.names()) <= before
 
 
 def test_long_texts_are_counted_by_their_digests(spark, plan_of):

@@ -9,8 +9,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tablewright.scratch import scratch_folder
-from tablewright.sources.files import Folder
 from tablewright.sources.stored_table import StoredTable
 from tablewright.sources.tables import POSTINGS, PRODUCTS, read_table
 from tablewright.streaming import postings, products
@@ -148,17 +146,18 @@ def test_a_late_posting_counts_in_its_own_seven_periods(spark, inbox, folder):
     assert counts == sql | {("AWS", day): 1 for day in range(4, 11)}
 
 
-def test_salaries_come_from_the_history_and_batches_leave_no_scratch(spark, inbox, folder):
+def test_salaries_come_from_the_history_and_batches_leave_no_scratch(
+    spark, inbox, folder, own_scratch
+):
     amounts = ["$10 /hr", "$30 /yr", "$0", None]
     peers = [posting(n, NOON, "lead", salary_estimate=text) for n, text in enumerate(amounts)]
     history = pa.Table.from_pylist(peers, to_arrow_schema(POSTINGS.feed_schema))
     job = postings.salary_estimates(spark.createDataFrame(history))
-    scratch = Folder(spark, scratch_folder(spark, "test").rpartition("/")[0])
-    before = scratch.names()
+    before = own_scratch.names()
     stored = replayed(spark, job, inbox, folder, BATCHES * 5)
     expected = [(1, "Acme", 2, 20), (2, "Acme", 0, None), (3, "Acme", 0, None)]
     assert sorted(rows_of(stored)) == expected
-    assert set(scratch.names()) <= set(before)
+    assert set(own_scratch.names()) <= set(before)
 
 
 def test_a_record_sent_again_is_judged_once(spark, inbox, folder):
