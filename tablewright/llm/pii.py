@@ -91,6 +91,17 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda total, value: total + value)
 
 
+def _account_number(value: Column, digits: Column) -> Column:
+    """`digits` with two check digits in front that pass the IBAN test if those of `value` do."""
+
+    def remainder(number: Column) -> Column:
+        # The test reads six digits, for the country and the check, after those of the account.
+        return (F.substr(number, F.lit(3)).try_cast("decimal(38, 0)") % 97).cast("int") * 10**6
+
+    check = F.left(value, F.lit(2)).try_cast("int") + remainder(value) - remainder(digits)
+    return F.format_string("%02d%s", F.pmod(check - 2, F.lit(97)) + 2, F.substr(digits, F.lit(3)))
+
+
 def _drawn(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     """Add a `surrogate` to each `kind` and `value`.
 
@@ -106,6 +117,7 @@ def _drawn(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     octets = (F.pmod(F.xxhash64(seed, F.lit(n)), F.lit(254 if n else 223)) + 1 for n in range(4))
     cases = [
         (kind == rules.CARD.name, F.concat(body, check.cast("string"))),
+        (kind == rules.IBAN.name, _account_number(value, digits)),
         (kind == rules.IPV4.name, F.format_string("%d.%d.%d.%d", *octets)),
         ((kind != rules.FAMILY_NAME.name) & value.rlike("^[0-9a-f:-]+$"), digits),
     ]
@@ -167,7 +179,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     `pii_rules` lists what is found: e-mail and IP addresses, phone, card, account and identity
     numbers, secrets, and the names of people. A given name keeps its script and gender, and a
-    family name its script and a gendered ending. Check digits are kept valid for cards only.
+    family name its script and a gendered ending. Valid card numbers and IBANs stay valid.
 
     The same `key` gives an entity the same surrogate in every run, unless that collides. Whoever
     has the key, or the query plans, can test guesses about the originals.
