@@ -5,6 +5,9 @@ projection makes a distance longer. So the vectors are sorted by their cells in
 epsilon on the leading principal axes, and intervals of that order are joined recursively, skipping
 those whose bounding boxes lie too far apart (Böhm et al., "Epsilon grid order", SIGMOD 2001).
 Spark runs the recursion down to blocks, and a task continues it for one pair of blocks.
+
+No grid parts a large group of near copies. But the vectors within half the allowed angle of its
+centre are all linked to each other, so such a clique is sorted apart and its links are counted.
 """
 
 from collections.abc import Iterator
@@ -17,10 +20,13 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.batches import offsets_of, ranges
 from tablewright.llm.links import fold_copies, link_classes, local_roots
+from tablewright.operators.joins import lookup
 from tablewright.operators.partitioning import SLICE, slice_in_order
 from tablewright.scratch import materialize, materialized
 
 _AXIS_COMPONENTS = 1024
+# Centres are sought around this many sampled vectors, for so many groups of at least this size.
+_CROWD_SEEDS, _CROWDS, _CROWD_VECTORS = 1024, 64, 16
 _FAN_OUT = 16
 _LEAF_VECTORS = 256
 # Rounding must never make an interval seem out of reach.
@@ -42,28 +48,56 @@ def _unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
     return rows
 
 
-def _principal_coordinates(nodes: DataFrame, axes: int, sample_rows: int) -> Column:
-    """Each `vector` on the leading axes of a sample. The axes affect the speed, not the result."""
+def _crowd_centres(units: np.ndarray, threshold: float) -> np.ndarray:
+    """The mean directions of the largest groups of near copies among unit vectors."""
+    close, centres = units[:_CROWD_SEEDS] @ units.T >= threshold, []
+    while len(centres) < _CROWDS and (sizes := close.sum(axis=1)).max() >= _CROWD_VECTORS:
+        crowd = np.flatnonzero(close[sizes.argmax()])
+        centre = units[crowd].sum(axis=0)
+        centres.append(centre / (np.linalg.norm(centre) or 1))
+        close[:, crowd] = False
+    return np.reshape(centres, (-1, units.shape[1]))
+
+
+def _placed(nodes: DataFrame, threshold: float, axes: int, sample_rows: int) -> DataFrame:
+    """Add each `vector` as a `point` on the leading axes, and its `clique`, which is 0 for none.
+
+    A sample gives the axes and the centres of the cliques. Both affect the speed, not the result.
+    """
     sample = nodes.orderBy(F.xxhash64("node")).limit(sample_rows).select("vector").toArrow()
-    vectors, basis = sample["vector"].combine_chunks(), np.ones((1, 1))
+    vectors, units = sample["vector"].combine_chunks(), np.ones((1, 1))
     if len(vectors):
-        width = min(vectors.value_lengths().to_numpy().max(), _AXIS_COMPONENTS)
-        units = _unit_rows(vectors, width)
-        units -= units.mean(axis=0)
-        basis = np.linalg.eigh(units.T @ units).eigenvectors[:, ::-1][:, :axes].copy()
-
-    def project(batch: pa.Array) -> pa.Array:
-        points = _unit_rows(batch, len(basis)) @ basis
+        units = _unit_rows(vectors, min(vectors.value_lengths().to_numpy().max(), _AXIS_COMPONENTS))
+    centres = _crowd_centres(units, threshold)
+    units -= units.mean(axis=0)
+    basis = np.linalg.eigh(units.T @ units).eigenvectors[:, ::-1][:, :axes].copy()
+    half_angle_cosine = sqrt((1 + threshold) / 2) + _MARGIN
+
+    def place(batch: pa.Array) -> pa.Array:
+        rows = _unit_rows(batch, len(basis))
         offsets = np.arange(len(batch) + 1, dtype=np.int32) * basis.shape[1]
-        return pa.ListArray.from_arrays(offsets, points.ravel())
+        points = pa.ListArray.from_arrays(offsets, (rows @ basis).ravel())
+        cliques = np.insert(rows @ centres.T, 0, half_angle_cosine, axis=1).argmax(axis=1)
+        return pa.StructArray.from_arrays([points, pa.array(cliques)], ["point", "clique"])
+
+    found = F.arrow_udf(place, "struct<point: array<double>, clique: bigint>")("vector")
+    return nodes.withColumn("found", found).select(*nodes.columns, "found.*")
 
-    return F.arrow_udf(project, "array<double>")("vector")
+
+def _clique_links(points: DataFrame) -> DataFrame:
+    """For each `node` of a clique, its `links` to the other nodes' vectors, and their `root`."""
+    inside = points.where("clique > 0").select("space", "clique", "node", "copies")
+    cliques = inside.groupBy("space", "clique").agg(
+        F.min("node").alias("root"), F.sum("copies").alias("vectors")
+    )
+    counted = lookup(inside, cliques, ["space", "clique"], "inner")
+    return counted.selectExpr("node", "vectors - copies AS links", "root")
 
 
 def _in_grid_order(points: DataFrame, epsilon: float) -> DataFrame:
-    """Give each `point` its `rank`, from 0, in the order of the grid cells of its `space`."""
+    """Give each `point` its `rank` in its `space`, from 0, by `clique` and then by grid cell."""
     cells = F.transform("point", lambda coordinate: F.floor(coordinate / epsilon))
-    order = ["cells", "point", "node"]
+    order = ["clique", "cells", "point", "node"]
     sliced = slice_in_order(points.withColumn("cells", cells), "space", *order)
     sizes = sliced.groupBy("space", SLICE).count()
     before = F.sum("count").over(Window.partitionBy("space").orderBy(SLICE)) - F.col("count")
@@ -77,11 +111,12 @@ def _block_pairs(points: DataFrame, axes: int, epsilon: float) -> DataFrame:
     """The pairs `low` <= `high` of blocks of one `space` that may hold a link.
 
     Starting from the whole space paired with itself, each pair of intervals is replaced by the
-    pairs of their parts that are within reach of each other.
+    pairs of their parts that are within reach of each other and not wholly inside one clique.
     """
     coordinates = [F.coalesce(F.get("point", axis), F.lit(0.0)) for axis in range(axes)]
     sides = (F.struct(F.min(x).alias("least"), F.max(x).alias("most")) for x in coordinates)
     box = F.array(*sides).alias("box")
+    clique = F.when(F.min("clique") == F.max("clique"), F.min("clique")).otherwise(0)
 
     def gap(one: Column, other: Column) -> Column:
         return F.greatest(one["least"] - other["most"], other["least"] - one["most"], F.lit(0.0))
@@ -95,12 +130,14 @@ def _block_pairs(points: DataFrame, axes: int, epsilon: float) -> DataFrame:
     pairs = points.where("rank = 0").selectExpr("space", "0L AS low", "0L AS high")
     for span in spans:
         interval = F.expr(f"block div {span}").alias("interval")
-        boxes = materialize(points.groupBy("space", interval).agg(box))
+        boxes = materialize(points.groupBy("space", interval).agg(box, clique.alias("clique")))
         for end in ("low", "high"):
             first = F.col(end) * _FAN_OUT
             pairs = pairs.withColumn(end, F.explode(F.sequence(first, first + _FAN_OUT - 1)))
-            pairs = pairs.join(boxes.toDF("space", end, f"{end}_box"), ["space", end])
-        pairs = pairs.where("low <= high").where(within_reach).select("space", "low", "high")
+            described = boxes.toDF("space", end, f"{end}_box", f"{end}_clique")
+            pairs = pairs.join(described, ["space", end])
+        pairs = pairs.where("low <= high AND (low_clique = 0 OR low_clique != high_clique)")
+        pairs = pairs.where(within_reach).select("space", "low", "high")
     return pairs
 
 
@@ -125,24 +162,29 @@ def near_intervals(
 
 
 def _join_blocks(tile: pa.Table, threshold: float, epsilon: float) -> pa.Table:
-    """For each linked `node` of one block or two, its `links` to vectors and its `root`."""
+    """For each `node` of one block or two with links beyond its clique: its `links` and `root`."""
     tile = tile.sort_by("rank")
     size, vectors = tile.num_rows, tile["vector"].combine_chunks()
     units = _unit_rows(vectors, len(vectors[0]))
     points = tile["point"].combine_chunks().flatten().to_numpy().reshape(size, -1)
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
+    cliques = tile["clique"].to_numpy()
+    cliques = np.where(cliques > 0, cliques, -np.arange(size))
     low = slice(0, int(np.searchsorted(blocks, blocks[0], "right")))
     high = slice(int(np.searchsorted(blocks, blocks[-1])), size)
 
     links, roots = np.zeros(size, np.int64), np.arange(size)
     for one, other in near_intervals(points, low, high, epsilon):
         close = units[one] @ units[other].T >= threshold
-        left, right = np.nonzero(np.triu(close, 1) if one == other else close)
+        if not close.any():
+            continue
+        close &= cliques[one, None] != cliques[other]
+        links[one] += close @ copies[other]
+        if one != other:
+            links[other] += copies[one] @ close
+        left, right = np.nonzero(close & (roots[one, None] != roots[other]))
         if len(left):
-            left, right = left + one.start, right + other.start
-            np.add.at(links, left, copies[right])
-            np.add.at(links, right, copies[left])
-            roots = local_roots(size, roots[left], roots[right])[roots]
+            roots = local_roots(size, roots[one][left], roots[other][right])[roots]
     return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
 
 
@@ -166,6 +208,8 @@ def embedding_components(
     The grid has `axes` axes, fitted on `sample_rows` vectors. Equal vectors are compared as one,
     and a task holds two blocks of `block_values` components each, however large a label is. Where
     the axes carry little of the variance, few blocks can be skipped and the time is quadratic.
+    The groups of near copies that are large enough to show in the sample form cliques, whose inner
+    links take linear time.
     """
     vector = F.col("embedding")
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
@@ -182,7 +226,7 @@ def embedding_components(
     nodes = materialize(nodes.select("node", "copies", "space", "vector"))
 
     epsilon = sqrt(2 - 2 * threshold) + _MARGIN
-    points = nodes.withColumn("point", _principal_coordinates(nodes, axes, sample_rows))
+    points = _placed(nodes, threshold, axes, sample_rows)
     block = F.expr(f"rank div greatest({block_values} div space.width, 1)")
     points = materialize(_in_grid_order(points, epsilon).withColumn("block", block))
 
@@ -190,5 +234,5 @@ def embedding_components(
     tiles = _block_pairs(points, axes, epsilon).withColumn("block", ends)
     tiles = tiles.join(points, ["space", "block"]).groupBy("space", "low", "high")
     reports = tiles.applyInArrow(lambda tile: _join_blocks(tile, threshold, epsilon), _REPORT)
-    classes = link_classes(members, materialize(reports))
+    classes = link_classes(members, materialize(reports.union(_clique_links(points))))
     return classes.withColumnsRenamed({"id": "vec_id", "class_id": "component_id"})

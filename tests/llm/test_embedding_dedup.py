@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from tablewright.llm import embedding_dedup
 from tablewright.llm.embedding_dedup import embedding_components, near_intervals
 from tests.comparison import assert_same_rows
 from tests.frames import frame
@@ -44,6 +45,29 @@ def test_links_and_components_equal_brute_force(spark):
     assert_same_rows(found.collect(), brute_force_classes(by_id, linked))
 
 
+def test_the_blocks_of_a_clique_are_not_joined_with_each_other(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    centre = rng.normal(size=16)
+    tight, frayed = (centre + rng.normal(0, s, (n, 16)) for s, n in ((0.05, 400), (0.45, 15)))
+    items = [
+        *((vector, 0) for vector in [*tight.tolist(), *tight[:30].tolist(), *frayed.tolist()]),
+        *((vector, 1) for vector in tight[:3].tolist()),
+        (tight[0].tolist(), 2),
+    ]
+    joined, block_pairs = [], embedding_dedup._block_pairs
+
+    def record(*arguments):
+        pairs = block_pairs(*arguments)
+        joined.extend(pairs.collect())
+        return pairs
+
+    monkeypatch.setattr(embedding_dedup, "_block_pairs", record)
+    table = frame(spark, SCHEMA, [(vec_id, *item) for vec_id, item in enumerate(items)])
+    found = embedding_components(table, block_values=20 * 16)
+    assert_same_rows(found.collect(), brute_force_classes(dict(enumerate(items)), linked))
+    assert {(pair.space.label, pair.low) for pair in joined} == {(0, 0)}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, 0)]], ids=["no rows", "no usable rows"])
 def test_nothing_to_compare(spark, rows):
     found = embedding_components(frame(spark, SCHEMA, rows))
