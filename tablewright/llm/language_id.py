@@ -1,6 +1,8 @@
 """Telling the language of documents with a byte convolutional network learned from labels."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,28 @@ _LETTER = r"\p{L}"
 _EXCERPT_BYTES = 1000
 _OVERSAMPLING = 2
 _PREDICTION = "struct<lang_pred: string, score: double>"
+# The first bytes of UTF-8 letters, which roughly tell their script. All ASCII letters count as one.
+_ASCII_LETTERS = list(ascii_letters.encode())
+_LETTER_LEADS = [*_ASCII_LETTERS, *range(0xC3, 0xE2), *range(0xE3, 0xEE)]
+# A language is written in the scripts that have at least this share of its letters.
+_SCRIPT_SHARE = 0.001
+
+
+def _count_bytes(wanted: Sequence[int], data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many bytes of each text are among the `wanted` ones."""
+    places = np.flatnonzero(np.isin(np.arange(256), wanted)[data])
+    return np.diff(np.searchsorted(places, offsets))
+
+
+def _foreign_leads(data: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> tuple[int, ...]:
+    """The `_LETTER_LEADS` of the scripts in which none of the labelled languages is written."""
+    counts = np.zeros((labels.max() + 1, 256), np.int64)
+    for label, start, stop in zip(labels, offsets, offsets[1:]):
+        counts[label] += np.bincount(data[start:stop], minlength=256)
+    letters = counts[:, _LETTER_LEADS].sum(axis=1, keepdims=True)
+    counts[:, _ASCII_LETTERS] = counts[:, _ASCII_LETTERS].sum(axis=1, keepdims=True)
+    known = (counts > _SCRIPT_SHARE * letters).any(axis=0)
+    return tuple(lead for lead in _LETTER_LEADS if not known[lead])
 
 
 @dataclass(frozen=True)
@@ -28,9 +52,14 @@ class LanguageModel:
 
     languages: tuple[str, ...]
     network: ByteNetwork | None
+    foreign_leads: tuple[int, ...] = ()
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        """Each text's likeliest language, with its probability averaged over all its bytes."""
+        """Each text's likeliest language, with its probability averaged over all its bytes.
+
+        A softmax is confident even of a script that it never saw, so the score is lowered by the
+        share of the letters that are in such scripts.
+        """
         shares = np.zeros((len(texts), 1 + len(self.languages)))
         data, offsets = flat_bytes(texts)
         windows = Windows(data, offsets)
@@ -41,7 +70,10 @@ class LanguageModel:
             np.add.at(shares[:, 1:], windows.text, found * weights[:, None])
         shares[~pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)] = 0
         names = pa.array([UNDETERMINED, *self.languages]).take(shares.argmax(axis=1))
-        scores = pa.array(np.minimum(shares.max(axis=1), 1))
+        foreign = _count_bytes(self.foreign_leads, data, offsets)
+        if foreign.any():
+            foreign = foreign / np.maximum(_count_bytes(_LETTER_LEADS, data, offsets), 1)
+        scores = pa.array(np.minimum(shares.max(axis=1), 1) * (1 - foreign))
         return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
 
@@ -85,9 +117,9 @@ def train_language_model(
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     random = np.random.default_rng(0)
     network = ByteNetwork(len(languages), filters, random)
-    windows = Windows(*flat_bytes(sample["excerpt"].combine_chunks()))
-    network.fit(windows, labels, steps_per_language * len(languages), random)
-    return LanguageModel(tuple(languages), network)
+    data, offsets = flat_bytes(sample["excerpt"].combine_chunks())
+    network.fit(Windows(data, offsets), labels, steps_per_language * len(languages), random)
+    return LanguageModel(tuple(languages), network, _foreign_leads(data, offsets, labels))
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -106,8 +138,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
     """The rows that are in a language of the model with at least `min_score`.
 
-    The default lets a text stay that is evenly split between two languages. A model that knows no
-    language rejects only the texts without a letter.
+    The default lets a text stay that is evenly split between two languages, and rejects one that is
+    mostly in an unknown script. A model that knows no language rejects only texts without a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(_LETTER))

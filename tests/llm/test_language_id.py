@@ -56,6 +56,17 @@ def test_whole_texts_decide_and_those_without_letters_are_undetermined(spark, mo
     assert with_language(documents(spark, []), model).collect() == []
 
 
+def test_a_text_in_an_unknown_script_is_rejected(spark, model):
+    rng = random.Random(11)
+    known, greek, chinese = (prose(rng, 100, own) for own in (LETTERS["aa"], "αβγδω", "中文语言"))
+    texts = [greek, chinese, f"{known} “中文” 🚀", f"{known[:40]} {greek}"]
+    docs = documents(spark, enumerate(texts))
+    found = with_language(docs, model).orderBy("doc_id").collect()
+    assert {row.lang_pred for row in found} <= set(model.languages)
+    assert [row.score for row in found] == pytest.approx([0, 0, 1, 0], abs=0.1)
+    assert rows_of(keep_identified(docs, model).select("doc_id")) == [(2,)]
+
+
 def test_nothing_to_learn_from(spark):
     ignorant = train_language_model(frame(spark, "text string, lang string", [("text", None)]))
     docs = documents(spark, [(1, "text"), (2, "12")])
