@@ -35,17 +35,19 @@ def _mention_pattern(text: Column) -> Column:
     people = F.array_join(F.regexp_extract_all(text, F.lit(rules.PERSON), 0), " ")
     names = F.array_distinct(F.split(F.regexp_replace(people, rf"\b{rules.TITLE}", ""), " "))
     before, after = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+    # Chinese, Japanese and Thai set no spaces, so letters without case may touch a number.
     shapes = "|".join(kind.shape for kind in rules.STANDING_ALONE)
+    shapes = rf"(?<![\p{{LC}}\p{{N}}])(?:{shapes})(?![\p{{LC}}\p{{N}}])"
+    known = F.nullif(F.array_join(names, "|"), F.lit(""))
     branches = [
         F.when(text.contains("@"), before + rules.EMAIL.shape),
         F.when(
             text.contains("=") | text.contains(":"),
             rf"""(?<=[:="']|[:=] )(?<={rules.SECRET_LABEL}){rules.SECRET.shape}""",
         ),
-        F.when(text.rlike(r"\d") | text.contains("AKIA"), f"{before}(?:{shapes}){after}"),
-        F.concat(
-            F.lit(f"{before}(?:"), F.nullif(F.array_join(names, "|"), F.lit("")), F.lit(f"){after}")
-        ),
+        F.when(text.contains(rules.BEARER), f"(?<={rules.BEARER}){rules.SECRET.shape}"),
+        F.when(text.rlike(r"[\d_]") | text.contains("AKIA"), shapes),
+        F.concat(F.lit(rf"(?=\p{{Lu}}){before}(?:"), known, F.lit(f"){after}")),
     ]
     return F.nullif(F.concat_ws("|", *branches), F.lit(""))
 

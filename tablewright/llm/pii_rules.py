@@ -86,7 +86,8 @@ EMAIL = Kind(
 IPV4 = Kind("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)")
 IPV6 = Kind(
     "ipv6",
-    rf"(?:{_HEX_GROUP}:){{7}}{_HEX_GROUP}|(?:{_HEX_GROUP}:){{2,6}}(?::{_HEX_GROUP}){{1,5}}",
+    rf"(?:{_HEX_GROUP}:){{7}}{_HEX_GROUP}|(?:{_HEX_GROUP}:){{2,6}}(?::{_HEX_GROUP}){{1,5}}"
+    rf"|(?i:fe80):(?::{_HEX_GROUP}){{1,4}}",
 )
 NATIONAL_ID = Kind("national_id", r"\d{3}-\d{2}-\d{4}", numeric=True)
 CARD = Kind(
@@ -102,7 +103,7 @@ IBAN = Kind(
 PHONE = Kind(
     "phone",
     r"(?:\+\d{1,3}[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-    r"|\+[1-9](?:[ .-]?\d){7,14}",
+    r"|\+[1-9](?:[ .-]?\d){7,14}|(?<!\d[ .])0[1-9](?:[ .]\d\d){4}(?![ .]\d)",
     parts=r"(\+\d{1,3}(?=\D)|\+?1(?=(?:\D*\d){10}$)|\+\d\d|)(.*)()",
     numeric=True,
 )
@@ -120,6 +121,8 @@ SECRET = Kind("secret", r"(?=[\w+/-]{0,200}\d|[\w+/-]{20})[\w+/-]{8,}+(?:\.[\w-]
 # What stands before a secret, as in `api_key = "`.
 _SECRET_WORD = "token|secret|password|passwd|(?:api|access|secret)[_ -]?key"
 SECRET_LABEL = rf"""(?i:{_SECRET_WORD})["']? ?[:=] ?["']?"""
+# What stands before the token in an HTTP authorization header.
+BEARER = "Bearer "
 
 # A mention is of the first kind whose shape it has.
 KINDS = [EMAIL, *STANDING_ALONE, GIVEN_NAME, FAMILY_NAME, SECRET]
