@@ -43,14 +43,34 @@ def possibly_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
+def _repeated_ids(docs: DataFrame) -> DataFrame:
+    sizes = docs.where(F.isnotnull("doc_id")).groupBy("doc_id").count()
+    return materialize(sizes.where("count > 1").select("doc_id"))
+
+
+def with_text_id(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `text`, and a `text_id` that never stands for two different texts.
+
+    That is the `doc_id` for the greatest of the texts that have it, and null for the others.
+    """
+    docs = docs.select("doc_id", "text")
+    repeated = _repeated_ids(docs)
+    if repeated.isEmpty():
+        return docs.withColumn("text_id", F.col("doc_id"))
+    rivals = docs.join(broadcast_if_small(repeated), "doc_id", "left_semi").groupBy("doc_id")
+    greatest = materialize(rivals.agg(F.sha2(F.max("text"), 256).alias("greatest")))
+    counts = F.isnull("greatest") | (F.col("greatest") == F.sha2("text", 256))
+    compared = docs.join(broadcast_if_small(greatest), "doc_id", "left")
+    return compared.select("doc_id", "text", F.when(counts, F.col("doc_id")).alias("text_id"))
+
+
 def kept_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """`docs` without those that `decisions` marks as not `kept`.
 
     Of rows that repeat a `doc_id`, one stays. Rows without an id all stay.
     """
     dropped = decisions.where(~F.col("kept")).select("doc_id")
-    sizes = docs.where(F.isnotnull("doc_id")).groupBy("doc_id").count()
-    repeated = materialize(sizes.where("count > 1").select("doc_id"))
+    repeated = _repeated_ids(docs)
     removed = materialize(dropped.union(repeated))
     kept = docs.join(broadcast_if_small(removed), "doc_id", "left_anti")
     if not repeated.isEmpty():

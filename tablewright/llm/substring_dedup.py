@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.batches import byte_limited, changes, flat_bytes, ranges
 from tablewright.llm.bwt import substring_classes
+from tablewright.llm.selection import with_text_id
 from tablewright.operators.ranking import keep_first
 from tablewright.scratch import materialize, materialized, release_shuffles
 
@@ -158,17 +159,16 @@ def repeated_spans(docs: DataFrame, length: int = 100, home_bytes: int = 1 << 20
 
     Returns `doc_id`, `start` and `stop`, counted in UTF-8 bytes from 0, with `stop` left out.
     Earlier is a smaller id, or the same document and a smaller start; the two may overlap. Null and
-    short texts have no spans, nor have rows without an id. Rows that repeat an id must repeat its
-    text, and count as one document.
+    short texts have no spans, nor have rows without an id. Rows that repeat an id count as one
+    document, which has the greatest of their texts.
 
     Identical passages are indexed once. A home with more than `home_bytes` of different passages,
     as around a line that many documents share, is divided again with whole windows as anchors and
     short segments as homes, which leaves only passages made of the same few windows together.
     """
     spark = docs.sparkSession
-    pending = docs.where(F.isnotnull("doc_id")).selectExpr(
-        "bigint(doc_id) AS doc_id", "0 AS base", "binary(text) AS bytes"
-    )
+    named = with_text_id(docs).where(F.isnotnull("text_id"))
+    pending = named.selectExpr("bigint(doc_id) AS doc_id", "0 AS base", "binary(text) AS bytes")
     divisions = [
         (max(length // 3, 1), _SEGMENT_WINDOWS, home_bytes),
         (length, _CROWDED_SEGMENT_WINDOWS, float("inf")),
@@ -205,13 +205,14 @@ def remove_repeats(docs: DataFrame, length: int = 100, home_bytes: int = 1 << 20
     """For every row: `doc_id`, `n_bytes`, its `repeated_spans` as `spans`, and the `kept_bytes`.
 
     A span may begin or end inside a character, so what is kept is binary. A null text is empty.
+    A row stays whole if it has no id, or if a greater text has the same id.
     """
     in_order = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")
     found = repeated_spans(docs, length, home_bytes).groupBy("doc_id").agg(in_order)
     release_shuffles(docs.sparkSession)
-    contents = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("content"))
+    contents = with_text_id(docs).selectExpr("*", "binary(coalesce(text, '')) AS content")
     cuts = F.transform(F.array("content"), lambda content: _between(content, F.col("spans")))[0]
-    return contents.join(found, "doc_id", "left").select(
+    return contents.join(found.toDF("text_id", "spans"), "text_id", "left").select(
         "doc_id",
         F.length("content").cast("bigint").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),

@@ -67,5 +67,16 @@ def test_a_repeated_row_is_no_copy_and_a_row_without_id_stays(spark):
     assert_same_rows(summary(found), [*[(1, *whole), (2, *emptied)] * 2, (None, *whole)])
 
 
+def test_of_different_texts_under_one_id_only_the_greatest_is_cut(spark):
+    rng = random.Random(16)
+    lesser, greater = f"a {prose(rng, 30)}", f"b {prose(rng, 50)}"
+    rows = [(1, greater), (2, greater), (2, lesser), (2, None), (3, None), (3, None)]
+    expected = [
+        *((1, len(greater), 0, greater.encode()), (2, len(greater), 1, b"")),
+        *((2, len(lesser), 0, lesser.encode()), (2, 0, 0, b""), (3, 0, 0, b""), (3, 0, 0, b"")),
+    ]
+    assert_same_rows(summary(remove_repeats(documents(spark, rows))), expected)
+
+
 def test_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
