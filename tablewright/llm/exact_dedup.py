@@ -35,7 +35,7 @@ def exact_copies(docs: DataFrame, prefix_bytes: int = 256) -> DataFrame:
 
     Texts are equal if their `comparable_bytes` are, so null, empty and blank ones form one group.
     The text with the most characters stays, and of those the one with the smallest id. Rows that
-    repeat an id count as one document, and rows without an id are left out.
+    repeat an id count as one document with their longest text, and rows without an id are left out.
     """
     docs = docs.where(F.isnotnull("doc_id")).select(
         "doc_id",

@@ -72,6 +72,7 @@ def tempered_weights(
     A source of up to the mean number of documents is wanted whole. One of k times the mean is
     wanted k ** `exponent` times the mean. The weights add up to `resolution` at most. Null sources,
     those beyond the `max_sources` largest and those too small for a weight of 1 are pooled.
+    Weights are rounded down, which costs a source or the pool under one weight's worth of rows.
     """
     sizes = docs.groupBy("source").count()
     mean = sizes.select(F.avg("count")).scalar()

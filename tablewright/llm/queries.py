@@ -4,6 +4,7 @@
 `label`; `pages` has `page_id`, `url` and `html`.
 """
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,8 @@ SEQUENCE_TOKENS = 2048
 SURROGATE_KEY = "spark.tablewright.pii.secret"
 _TRIAL_KEY = "trial runs only"
 
+_log = logging.getLogger(__name__)
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file, by default in the folder that `TOKENIZER_DIR` names."""
@@ -85,8 +88,10 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of those with its text, and the text's digest."""
     docs = _documents(spark, data_dir)
-    digests = docs.select("doc_id", F.sha2(comparable_bytes("text"), 256).alias("text_sha256"))
-    return exact_copies(docs).join(digests.dropDuplicates(["doc_id"]), "doc_id")
+    digest = F.sha2(comparable_bytes("text"), 256).alias("text_sha256")
+    rows = docs.select("doc_id", F.struct(F.length("text"), digest).alias("row"))
+    digests = rows.groupBy("doc_id").agg(F.max("row")["text_sha256"].alias("text_sha256"))
+    return exact_copies(docs).join(digests, "doc_id")
 
 
 @materialized
@@ -118,5 +123,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with surrogates for its personal data, and what was replaced."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    replaced = replace_personal_data(docs, spark.conf.get(SURROGATE_KEY, _TRIAL_KEY))
-    return replaced.withColumn("kinds", F.array_join("kinds", ", "))
+    key = spark.conf.get(SURROGATE_KEY, _TRIAL_KEY)
+    if key == _TRIAL_KEY:
+        _log.warning("Anyone can test guesses against these surrogates; set %s.", SURROGATE_KEY)
+    return replace_personal_data(docs, key).withColumn("kinds", F.array_join("kinds", ", "))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.literals import quoted
+from tablewright.operators.ranking import first_per_group
 from tablewright.scratch import materialize
 
 _BROADCAST_ROWS = 250_000
@@ -67,13 +68,15 @@ def with_text_id(docs: DataFrame) -> DataFrame:
 def kept_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """`docs` without those that `decisions` marks as not `kept`.
 
-    Of rows that repeat a `doc_id`, one stays. Rows without an id all stay.
+    Of rows that repeat a `doc_id`, one with the longest and then greatest `text` stays. Rows
+    without an id all stay.
     """
     dropped = decisions.where(~F.col("kept")).select("doc_id")
     repeated = _repeated_ids(docs)
     removed = materialize(dropped.union(repeated))
     kept = docs.join(broadcast_if_small(removed), "doc_id", "left_anti")
     if not repeated.isEmpty():
-        once = docs.join(repeated.subtract(dropped), "doc_id", "left_semi")
-        kept = kept.union(once.dropDuplicates(["doc_id"]))
+        rivals = docs.join(repeated.subtract(dropped), "doc_id", "left_semi")
+        order, rank = [F.length("text").desc(), F.desc("text")], unused_name(docs, "rank")
+        kept = kept.union(first_per_group(rivals, ["doc_id"], order, 1, rank).drop(rank))
     return kept.select(*map(quoted, docs.columns))

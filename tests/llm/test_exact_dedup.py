@@ -1,5 +1,8 @@
 """Exact copies, at every step of the refinement."""
 
+import hashlib
+
+from tablewright.llm import queries
 from tablewright.llm.exact_dedup import exact_copies
 from tablewright.llm.selection import kept_documents, possibly_listed
 from tests.comparison import assert_same_rows
@@ -27,6 +30,17 @@ def test_the_longest_spelling_stays_and_ties_take_the_smallest_id(spark):
     assert_same_rows(kept.select("doc_id").collect(), zip([*groups, None, None]))
 
 
+def test_different_texts_under_one_id_count_as_their_longest(spark, tmp_path):
+    docs = documents(spark, [(1, "z"), (1, "a b"), (1, None), (2, "ab"), (3, "z")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    decisions = queries.exact_dedup(spark, str(tmp_path))
+    ab, z = (hashlib.sha256(text).hexdigest() for text in (b"ab", b"z"))
+    expected = [(1, 1, 2, True, ab), (2, 1, 2, False, ab), (3, 3, 1, True, z)]
+    assert_same_rows(decisions.collect(), expected)
+    kept = kept_documents(docs, decisions).select("doc_id", "text")
+    assert_same_rows(kept.collect(), [(1, "a b"), (3, "z")])
+
+
 def test_no_rows(spark):
     assert exact_copies(documents(spark, [])).collect() == []
 
