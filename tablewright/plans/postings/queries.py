@@ -231,7 +231,7 @@ def describe_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical company rating and the range of founding years."""
     jobs = _jobs(spark, data_dir, "company_rating", "company_founded")
-    return reports.company_summary(checkpoint(jobs))
+    return reports.company_summary(profile.numeric_stats(checkpoint(jobs)))
 
 
 def salary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,7 +242,8 @@ def salary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def jobs_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of the posting market: ratings, founding years and salaries."""
     jobs = materialize(_jobs(spark, data_dir, "company_rating", "company_founded", UNIT, SALARY))
-    return reports.jobs_summary(jobs, reports.salary_stats_by_unit(jobs))
+    column_stats = profile.numeric_stats(jobs.drop(SALARY))
+    return reports.jobs_summary(column_stats, reports.salary_stats_by_unit(jobs))
 
 
 def salary_stats_by_unit(

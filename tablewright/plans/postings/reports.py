@@ -1,12 +1,10 @@
 """The standard reports on cleaned postings, and the batch job that writes them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import split_tags
 from tablewright.operators.columns import metrics_long
-from tablewright.operators.joins import lookup
-from tablewright.operators.quantiles import medians
 from tablewright.operators.ranking import frequencies, top_k
 from tablewright.operators.statistics import histogram, summarize
 from tablewright.plans.etl import EtlJob
@@ -33,20 +31,22 @@ def salary_distribution(jobs: DataFrame) -> DataFrame:
     return histogram(salaried(jobs), [UNIT], SALARY, "salary_range")
 
 
-def company_summary(jobs: DataFrame) -> DataFrame:
-    """Typical rating and range of founding years, over postings. Unknown ones have no row."""
-    figures = jobs.agg(
-        F.avg("company_rating").alias("mean"),
-        F.min("company_founded").alias("earliest"),
-        F.max("company_founded").alias("latest"),
-    )
+def company_summary(column_stats: DataFrame) -> DataFrame:
+    """Typical rating and range of founding years, from the `numeric_stats` of postings.
+
+    Unknown figures have no row.
+    """
+
+    def figure(column: str, statistic: str) -> Column:
+        return F.when(F.col("column_name") == column, F.col(statistic))
+
     metrics = {
-        "Avg Company Rating": F.col("mean"),
-        "Median Company Rating": F.col("median"),
-        "Earliest Founded": F.col("earliest"),
-        "Latest Founded": F.col("latest"),
+        "Avg Company Rating": figure("company_rating", "mean"),
+        "Median Company Rating": figure("company_rating", "p50"),
+        "Earliest Founded": figure("company_founded", "min"),
+        "Latest Founded": figure("company_founded", "max"),
     }
-    return metrics_long(lookup(figures, medians(jobs, [], "company_rating"), []), metrics).dropna()
+    return metrics_long(column_stats, metrics).dropna()
 
 
 def salary_summary(stats_by_unit: DataFrame) -> DataFrame:
@@ -56,9 +56,9 @@ def salary_summary(stats_by_unit: DataFrame) -> DataFrame:
     return stats_by_unit.select(F.explode(metrics).alias("metric", "value"))
 
 
-def jobs_summary(jobs: DataFrame, stats_by_unit: DataFrame) -> DataFrame:
-    """The headline figures of the posting market."""
-    return company_summary(jobs).unionByName(salary_summary(stats_by_unit))
+def jobs_summary(column_stats: DataFrame, stats_by_unit: DataFrame) -> DataFrame:
+    """The headline figures of the posting market, which take no further reading of the postings."""
+    return company_summary(column_stats).unionByName(salary_summary(stats_by_unit))
 
 
 def top_skills(jobs: DataFrame, k: int = 10) -> DataFrame:
@@ -94,7 +94,11 @@ JOB_REPORTS = Bundle(
     {
         **technical_reports(SALARY),
         **SALARY_REPORTS.reports,
-        "Business_Summary": Report(jobs_summary, ("metric",), extends="Salary_Stats_By_Unit"),
+        "Business_Summary": Report(
+            lambda _, *stats: jobs_summary(*stats),
+            ("metric",),
+            extends=("Numeric_Stats", "Salary_Stats_By_Unit"),
+        ),
         "Top_Skills": Report(top_skills, ("skill",)),
         "Experience_Distribution": Report(experience_distribution, ("experience_level",)),
         "JobType_Distribution": Report(job_type_distribution, ("job_type",)),

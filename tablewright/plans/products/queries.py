@@ -170,7 +170,8 @@ def approx_numeric_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and median list price, mean discount, and total potential revenue and loss."""
-    return reports.product_summary(_stored(spark, data_dir, "actual_price", *cleaning.MEASURES))
+    products = _stored(spark, data_dir, "actual_price", *cleaning.MEASURES)
+    return reports.product_summary(products, profile.numeric_stats(products.select("actual_price")))
 
 
 def max_discount_product(spark: SparkSession, data_dir: str) -> DataFrame:

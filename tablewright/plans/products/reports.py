@@ -25,23 +25,28 @@ _SUMMARY_LABELS = {
 }
 
 
-def business_figures(products: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Number, typical list price, mean discount, revenue and loss of each group's products."""
-    totals = products.groupBy(*keys).agg(
+def _totals(products: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return products.groupBy(*keys).agg(
         F.count("*").alias("products"),
         F.avg("actual_price").alias("avg_price"),
         F.avg("discount_percentage").alias("avg_discount"),
         F.zeroifnull(F.sum("potential_revenue")).alias("total_revenue"),
         F.zeroifnull(F.sum("potential_loss_from_discount")).alias("total_loss"),
     )
-    figures = lookup(totals, medians(products, keys, "actual_price", "median_price"), keys)
+
+
+def business_figures(products: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Number, typical list price, mean discount, revenue and loss of each group's products."""
+    median = medians(products, keys, "actual_price", "median_price")
+    figures = lookup(_totals(products, keys), median, keys)
     return figures.select(*keys, "products", *_SUMMARY_LABELS.values())
 
 
-def product_summary(products: DataFrame) -> DataFrame:
-    """The five headline figures of the catalogue as (`metric`, `value`)."""
+def product_summary(products: DataFrame, column_stats: DataFrame) -> DataFrame:
+    """The five headline figures of a catalogue and its `numeric_stats` as (`metric`, `value`)."""
+    median = column_stats.where("column_name = 'actual_price'").selectExpr("p50 AS median_price")
     metrics = {label: F.col(figure) for label, figure in _SUMMARY_LABELS.items()}
-    return metrics_long(business_figures(products), metrics)
+    return metrics_long(lookup(_totals(products, []), median, []), metrics)
 
 
 def _leaders(products: DataFrame, measure: str, k: int, *shown: str) -> DataFrame:
@@ -73,7 +78,7 @@ def price_distribution(products: DataFrame) -> DataFrame:
 PRODUCT_REPORTS = Bundle(
     {
         **technical_reports(),
-        "Business_Summary": Report(product_summary, ("metric",)),
+        "Business_Summary": Report(product_summary, ("metric",), extends=("Numeric_Stats",)),
         "Max_Discount_Product": Report(max_discount_product, ("name",)),
         "Best_Selling": Report(best_selling, ("name",)),
         "Top5_Revenue": Report(top_revenue, ("name",)),

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,13 +19,13 @@ from tablewright.sources.tables import ROW_ID
 class Report(NamedTuple):
     """How to compute a report, the columns that identify its rows, and one to split it by.
 
-    A report that `extends` an earlier one is given that one's result after the table.
+    A report that `extends` others is given their results after the table.
     """
 
     build: Callable[..., DataFrame]
     key: tuple[str, ...]
     per: str | None = None
-    extends: str | None = None
+    extends: tuple[str, ...] = ()
 
 
 def technical_reports(*not_summarized: str) -> dict[str, Report]:
@@ -61,16 +62,21 @@ class Bundle:
     def _each(
         self, table: DataFrame, finish: Callable[[str, DataFrame], DataFrame]
     ) -> dict[str, DataFrame]:
-        results = {}
+        results, waiting, lock = {}, dict(self.reports), Lock()
 
-        def make(name: str, *earlier: DataFrame) -> None:
-            results[name] = finish(name, self.reports[name].build(table, *earlier))
-            for later, report in self.reports.items():
-                if report.extends == name:
-                    make(later, results[name])
+        def start_ready() -> None:
+            with lock:
+                ready = [name for name, one in waiting.items() if {*one.extends} <= results.keys()]
+                steps = [partial(make, name, waiting.pop(name)) for name in ready]
+            run_together(table.sparkSession, steps)
 
-        firsts = (name for name, report in self.reports.items() if report.extends is None)
-        run_together(table.sparkSession, (partial(make, name) for name in firsts))
+        def make(name: str, report: Report) -> None:
+            result = finish(name, report.build(table, *map(results.get, report.extends)))
+            with lock:
+                results[name] = result
+            start_ready()
+
+        start_ready()
         return {name: results[name] for name in self.reports}
 
     def stack(self, results: Mapping[str, DataFrame]) -> DataFrame:

@@ -27,7 +27,9 @@ def test_query_matches_sql(spark, mixed_dir, name):
     assert_matches_sql(query(spark, mixed_dir), statement, mixed_dir)
 
 
-@pytest.mark.parametrize("name", ["clean_jobs", "quarantine_products", "company_name_groups"])
+@pytest.mark.parametrize(
+    "name", ["clean_jobs", "job_reports", "quarantine_products", "company_name_groups"]
+)
 def test_query_matches_sql_when_groups_are_hot(spark, mixed_dir, divided, name):
     query, statement = STATED[name]
     assert_matches_sql(query(spark, mixed_dir), statement, mixed_dir)
