@@ -9,6 +9,7 @@ worked out and every document finds its slot from its rank within its source.
 Everything here is a built-in expression.
 """
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from math import ceil
@@ -93,10 +94,18 @@ class Mixture:
     The mixture ends, after `size` rows, at the first slot whose source has no whole block left, so
     the weights hold to the last row. Sources without a weight or without a single block take no
     part. Texts play no role, and every row counts, whether its id is null or repeated.
+
+    Every source may be gone through `max_epochs` times, always in the same order, so that a small
+    one can meet a large weight. A row then appears once for each time that it is drawn.
     """
 
     def __init__(
-        self, docs: DataFrame, weights: Weights, block_rows: int = 1, seed: int = 0
+        self,
+        docs: DataFrame,
+        weights: Weights,
+        block_rows: int = 1,
+        seed: int = 0,
+        max_epochs: int = 1,
     ) -> None:
         whole = all(isinstance(weight, int) and weight >= 0 for weight in weights.values())
         if not whole or sum(weights.values()) > MAX_PERIOD:
@@ -109,7 +118,7 @@ class Mixture:
         self._stream = F.coalesce(number, F.lit(0)).cast("int")
 
         self._rows = self._count_by(self._stream, len(named) + 1)
-        blocks = [rows // block_rows for rows in self._rows]
+        blocks = [rows * max_epochs // block_rows for rows in self._rows]
         self._shares = [weights.get(name, 0) if n else 0 for name, n in zip([None, *named], blocks)]
         self._period = max(sum(self._shares), 1)
         active = [share for share in self._shares if share]
@@ -145,6 +154,17 @@ class Mixture:
         within = F.row_number().over(Window.partitionBy(part).orderBy(self._draw, "source"))
         return self._docs.withColumn(rank, start + within - 1)
 
+    def _drawn(self, rank: str) -> DataFrame:
+        """The `_ranked` rows, and those that later epochs draw again, with ranks that run on."""
+        periods, rest = divmod(self.size // self._block_rows, self._period)
+        blocks = (periods * len(own) + bisect_left(own, rest) for own in self._slots)
+        needed = [count * self._block_rows for count in blocks]
+        if all(count <= rows for count, rows in zip(needed, self._rows)):
+            return self._ranked(rank)
+        last = F.greatest(rank, constant(needed, "array<bigint>")[self._stream] - 1)
+        epoch = constant(self._rows, "array<bigint>")[self._stream]
+        return self._ranked(rank).withColumn(rank, F.explode(F.sequence(rank, last, epoch)))
+
     def _placement(self, rank: Column) -> dict[str, Column]:
         share = constant([share or None for share in self._shares], "array<int>")[self._stream]
         block = _quotient(rank, self._block_rows)
@@ -167,12 +187,12 @@ class Mixture:
         Positions count from 0 without gaps. Rows that are not `kept` have no slot or position.
         """
         rank = unused_name(self._docs, "rank")
-        return self._ranked(rank).withColumns(self._placement(F.col(rank))).drop(rank)
+        return self._drawn(rank).withColumns(self._placement(F.col(rank))).drop(rank)
 
     def documents(self) -> DataFrame:
         """The kept rows as they were, in mixed order within and across partitions."""
         position = unused_name(self._docs, "position")
-        placed = self._ranked(position).withColumn(
+        placed = self._drawn(position).withColumn(
             position, self._placement(F.col(position))["position"]
         )
         task = _quotient(F.col(position) * self._tasks, max(self.size, 1)).cast("int")

@@ -14,7 +14,7 @@ from tablewright.llm.embedding_dedup import embedding_components
 from tablewright.llm.exact_dedup import comparable_bytes, exact_copies
 from tablewright.llm.jaccard_join import jaccard_classes
 from tablewright.llm.language_id import train_language_model, with_language
-from tablewright.llm.mixing import Mixture, tempered_weights
+from tablewright.llm.mixing import Mixture, Weights, tempered_weights
 from tablewright.llm.packing import packing_plan
 from tablewright.llm.pii import replace_personal_data
 from tablewright.llm.substring_dedup import remove_repeats
@@ -71,10 +71,10 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_components(read_table(spark, data_dir, "embeddings"), threshold=0.93)
 
 
-def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in a mixture that damps the large sources, if it has one."""
+def source_mixing(spark: SparkSession, data_dir: str, weights: Weights | None = None) -> DataFrame:
+    """Every document's place, if it has one, in a mixture that by default damps large sources."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
-    return Mixture(docs, tempered_weights(docs)).schedule()
+    return Mixture(docs, tempered_weights(docs) if weights is None else weights).schedule()
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

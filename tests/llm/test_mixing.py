@@ -2,6 +2,7 @@
 
 from collections import Counter
 from fractions import Fraction
+from itertools import accumulate
 from math import ceil, floor
 
 import pytest
@@ -51,6 +52,23 @@ def test_no_prefix_is_a_block_away_from_the_weights(spark, block_rows):
     assert seen["code"] == 100 - 100 % block_rows
 
 
+@pytest.mark.parametrize("block_rows", [1, 4])
+def test_a_small_source_is_drawn_again_to_meet_its_weight(spark, block_rows):
+    docs = corpus(spark, {"web": 300, "books": 70, "spam": 5})
+    mixture = Mixture(docs, {"web": 3, "books": 2}, block_rows, max_epochs=4)
+    rows = mixture.schedule().collect()
+    kept = sorted((row for row in rows if row.kept), key=lambda row: row.position)
+    # Four epochs of books are two fifths of 700 rows, and the next slot is still the web's.
+    assert [row.position for row in kept] == list(range(700 + block_rows))
+    assert [row.source for row in rows if not row.kept] == ["spam"] * 5
+    assert [row.doc_id for row in mixture.documents().collect()] == [row.doc_id for row in kept]
+
+    books = [row.doc_id for row in kept if row.source == "books"]
+    assert (len(set(books)), books) == (70, books[:70] * 4)
+    seen = accumulate(row.source == "books" for row in kept)
+    assert all(abs(count - Fraction(2 * n, 5)) < block_rows for n, count in enumerate(seen, 1))
+
+
 def test_documents_come_in_mixed_order_whatever_the_partitioning(spark):
     docs = with_clashing(corpus(spark, {"a": 300, "b": 50}), "position number _position0 _rank0")
     mixed = Mixture(docs, {"a": 2, "b": 1}).documents()
