@@ -13,7 +13,9 @@ from tablewright.llm.mixing import Mixture, tempered_weights
 from tablewright.llm.packing import packing_plan
 from tablewright.llm.queries import PACKING_TOKENIZER, SEQUENCE_TOKENS, tokenizer_file
 from tablewright.llm.selection import kept_documents
-from tablewright.scratch import materialized
+from tablewright.scratch import materialized, scratch_scope
+from tablewright.sources.files import Folder
+from tablewright.sources.sinks import Output
 from tablewright.sources.tables import read_table
 
 
@@ -58,3 +60,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialized(stage)(spark, docs, sf_dir)
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """As `run`, but keep every stage's result under its name in `folder`.
+
+    A run that stopped is resumed by running it again: finished stages are only read.
+    """
+    docs, finished = read_table(spark, sf_dir, "documents"), Folder(spark, f"{folder}/finished")
+    for name, stage in STAGES:
+        if name not in finished.names():
+            with scratch_scope():
+                Output(folder).write(stage(spark, docs, sf_dir), name)
+            finished.publish_text(name, sf_dir)
+        elif (origin := finished.read_text(name)) != sf_dir:
+            raise ValueError(f"{folder} holds a run on {origin}; name another folder.")
+        docs = spark.read.parquet(f"{folder}/{name}")
+    return docs
