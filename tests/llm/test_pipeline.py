@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tablewright.scratch import materialize
 from tests.frames import frame
@@ -40,6 +42,27 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert (packed.keys(), packed[98] > 1) == (mixed.keys(), True)
 
 
+def test_a_stopped_run_resumes_after_its_finished_stages(spark, tmp_path, monkeypatch):
+    rows = [(1, "a b", "en", "x"), (2, "ab", "en", "x"), (3, "c", "en", "x")]
+    frame(spark, SCHEMA, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    exact, packing = corpus_pipeline.drop_exact_copies, corpus_pipeline.pack_sequences
+
+    def failing(spark, docs, sf_dir):
+        return docs.selectExpr("string(raise_error('stopped')) AS text")
+
+    def run(first, second, tables=str(tmp_path)):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("exact", first), ("packing", second)])
+        return corpus_pipeline.run_into(spark, tables, str(tmp_path / "out"))
+
+    with pytest.raises(Exception, match="stopped"):
+        run(exact, failing)
+    assert sorted(row.doc_id for row in run(failing, packing).collect()) == [1, 3]
+
+    frame(spark, SCHEMA, []).write.parquet(str(tmp_path / "other" / "documents.parquet"))
+    with pytest.raises(ValueError, match="another folder"):
+        run(exact, packing, str(tmp_path / "other"))
+
+
 def test_no_documents(spark, tmp_path):
     frame(spark, SCHEMA, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
