@@ -130,16 +130,23 @@ class Mixture:
             if own
         )
         self.size = min(ends, default=0) * block_rows
+        periods, rest = divmod(self.size // block_rows, self._period)
+        served = (periods * len(own) + bisect_left(own, rest) for own in self._slots)
+        self._drawn = [count * block_rows for count in served]
+
+    def _of_source(self, counts: list[int]) -> Column:
+        return constant(counts, "array<bigint>")[self._stream]
 
     def _count_by(self, number: Column, numbers: int) -> list[int]:
         counts = dict(self._docs.select(number.alias("number")).groupBy("number").count().collect())
         return [counts.get(index, 0) for index in range(numbers)]
 
-    def _ranked(self, rank: str) -> DataFrame:
+    def _ranked(self, rank: str, with_undrawn: bool) -> DataFrame:
         """The rows with their `rank`, from 0, in the shuffled order of their source.
 
         Every source is cut into ranges of its hash values, the more the larger it is, and each
         range is numbered on its own. Only the sizes of the ranges are collected, a few per task.
+        Unless `with_undrawn`, the ranges that the mixture does not reach are left at the scan.
         """
         range_rows = max(sum(self._rows) / (self._tasks * _RANGES_PER_TASK), 1)
         widths = [ceil(rows / range_rows) for rows in self._rows]
@@ -149,21 +156,19 @@ class Mixture:
         part = (constant(firsts, "array<int>")[self._stream] + own_range).cast("int")
 
         before = list(accumulate(self._count_by(part, firsts[-1]), initial=0))
-        before_source = constant([before[first] for first in firsts], "array<bigint>")
-        start = constant(before, "array<bigint>")[part] - before_source[self._stream]
+        before_source = self._of_source([before[first] for first in firsts])
+        start = constant(before, "array<bigint>")[part] - before_source
         within = F.row_number().over(Window.partitionBy(part).orderBy(self._draw, "source"))
-        return self._docs.withColumn(rank, start + within - 1)
-
-    def _drawn(self, rank: str) -> DataFrame:
-        """The `_ranked` rows, and those that later epochs draw again, with ranks that run on."""
-        periods, rest = divmod(self.size // self._block_rows, self._period)
-        blocks = (periods * len(own) + bisect_left(own, rest) for own in self._slots)
-        needed = [count * self._block_rows for count in blocks]
-        if all(count <= rows for count, rows in zip(needed, self._rows)):
-            return self._ranked(rank)
-        last = F.greatest(rank, constant(needed, "array<bigint>")[self._stream] - 1)
-        epoch = constant(self._rows, "array<bigint>")[self._stream]
-        return self._ranked(rank).withColumn(rank, F.explode(F.sequence(rank, last, epoch)))
+        rows = self._docs.where(F.lit(with_undrawn) | (start < self._of_source(self._drawn)))
+        return self._with_later_epochs(rows.withColumn(rank, start + within - 1), rank)
+
+    def _with_later_epochs(self, ranked: DataFrame, rank: str) -> DataFrame:
+        """Add the rows that are drawn again, with ranks that run on after those of their source."""
+        if all(drawn <= rows for drawn, rows in zip(self._drawn, self._rows)):
+            return ranked
+        last = F.greatest(rank, self._of_source(self._drawn) - 1)
+        ranks = F.sequence(rank, last, self._of_source(self._rows))
+        return ranked.withColumn(rank, F.explode(ranks))
 
     def _placement(self, rank: Column) -> dict[str, Column]:
         share = constant([share or None for share in self._shares], "array<int>")[self._stream]
@@ -187,12 +192,13 @@ class Mixture:
         Positions count from 0 without gaps. Rows that are not `kept` have no slot or position.
         """
         rank = unused_name(self._docs, "rank")
-        return self._drawn(rank).withColumns(self._placement(F.col(rank))).drop(rank)
+        ranked = self._ranked(rank, with_undrawn=True)
+        return ranked.withColumns(self._placement(F.col(rank))).drop(rank)
 
     def documents(self) -> DataFrame:
         """The kept rows as they were, in mixed order within and across partitions."""
         position = unused_name(self._docs, "position")
-        placed = self._drawn(position).withColumn(
+        placed = self._ranked(position, with_undrawn=False).withColumn(
             position, self._placement(F.col(position))["position"]
         )
         task = _quotient(F.col(position) * self._tasks, max(self.size, 1)).cast("int")

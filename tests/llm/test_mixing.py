@@ -79,6 +79,11 @@ def test_documents_come_in_mixed_order_whatever_the_partitioning(spark):
     assert rows_of(mixed.groupBy("position").count()) == [("mine", 152)]
 
 
+def test_rows_beyond_the_mixture_are_not_ranked(spark):
+    mixture = Mixture(corpus(spark, {"web": 3000, "books": 100}), {"web": 1, "books": 1})
+    assert mixture.size <= mixture._ranked("rank", with_undrawn=False).count() < 2 * mixture.size
+
+
 def test_null_and_repeated_ids_each_get_a_position(spark):
     docs = frame(spark, "doc_id bigint, source string", [(None, "a"), (1, None)] * 2)
     positions = Mixture(docs, tempered_weights(docs)).schedule().select("position")
