@@ -4,26 +4,28 @@ This is Pfair scheduling (Baruah et al., "Proportionate progress", Algorithmica
 0, of a source with weight w is released at slot floor(j / w) and due before ceil((j + 1) / w). Each
 slot goes to the released block with the earliest deadline, so after any t slots every source is
 less than one block away from w * t. With whole-number weights the order repeats, so one period is
-worked out and every document finds its slot from its rank within its source.
+worked out and every document finds its slot from its rank within its source. The sources and the
+period are tables, so both may be as large as the corpus.
 
 Everything here is a built-in expression.
 """
 
-from bisect import bisect_left
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
-from math import ceil
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tablewright.functions.literals import constant, quoted
-from tablewright.llm.selection import unused_name
+from tablewright.llm.scheduling import serve_by_priority
+from tablewright.llm.selection import broadcast_if_small, unused_name
+from tablewright.operators.joins import lookup
+from tablewright.scratch import materialize
 
-# Blocks per period by source. The key None stands for null and unlisted sources together.
-Weights = Mapping[str | None, int]
+# Blocks per period by source, as a mapping or as a table of `source` and `weight`. The source None
+# stands for null and unlisted sources together.
+Weights = Mapping[str | None, int] | DataFrame
 
-MAX_PERIOD = 10_000
 _RANGES_PER_TASK = 8
 
 
@@ -31,49 +33,71 @@ def _quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def _release(block: Column, share: Column, period: int) -> Column:
-    return _quotient(block * period, share)
-
-
-def _deadline(block: Column, share: Column, period: int) -> Column:
-    return _quotient((block + 1) * period + share - 1, share)
-
-
-def period_slots(spark: SparkSession, shares: Sequence[int]) -> list[list[int]]:
-    """The slots of each source in one period. Equal deadlines go to the source listed first."""
-    period, share_of = sum(shares), constant(list(shares), "array<int>")
-
-    def serve(taken: Column, slot: Column) -> Column:
-        def claim(slots: Column, source: Column) -> Column:
-            block, share = F.size(slots), share_of[source]
-            due = F.struct(_deadline(block, share, period), source.alias("source"))
-            return F.when(_release(block, share, period) <= slot, due)
-
-        def grant(winner: Column) -> Column:
-            return F.transform(
-                taken,
-                lambda slots, source: F.when(source != winner, slots).otherwise(
-                    F.concat(slots, F.array(slot))
-                ),
-            )
+def _product(count: Column, factor: int) -> Column:
+    """Multiply as decimals, since two counts of some billions overflow a bigint."""
+    return count.cast("decimal(19, 0)") * factor
 
-        # Passing the winner through a one-element array has it chosen once, not once per source.
-        return F.transform(F.array(F.array_min(F.transform(taken, claim))["source"]), grant)[0]
 
-    nothing = constant([[] for _ in shares], "array<array<int>>")
-    served = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), nothing, serve)
-    return spark.range(1, numPartitions=1).select(served).first()[0]
+def _release(block: Column, share: Column, period: int) -> Column:
+    return _quotient(_product(block, period), share)
 
 
-def tempered_weights(
-    docs: DataFrame, exponent: float = 0.5, max_sources: int = 256, resolution: int = 4096
-) -> Weights:
+def _deadline(block: Column, share: Column, period: int) -> Column:
+    return _quotient(_product(block + 1, period) + share - 1, share)
+
+
+def _with_row_of(rows: DataFrame, stored: DataFrame, name: str, **keys: Column) -> DataFrame:
+    """Add the row of `stored` that has the `keys`, if there is one, as the struct `name`."""
+    packed = broadcast_if_small(stored).select(F.struct("*").alias(name))
+    same = [value.eqNullSafe(F.col(name)[key]) for key, value in keys.items()]
+    return rows.join(packed, same, "left")
+
+
+def _weight_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    """The checked `weights`, as a table of `stream` and `weight`."""
+    if isinstance(weights, DataFrame):
+        table = materialize(weights.select("source", "weight"))
+        sound = (F.count("*") == 1) & (F.count_if(F.col("weight") >= 0) == 1)
+        faults = table.groupBy("source").agg(sound.alias("sound")).where("NOT sound")
+        valid = isinstance(table.schema["weight"].dataType, IntegralType) and faults.isEmpty()
+    else:
+        rows = [{"source": source, "weight": weight} for source, weight in weights.items()]
+        valid = all(type(weight) is int and 0 <= weight < 1 << 63 for weight in weights.values())
+        listed = constant(rows if valid else [], "array<struct<source: string, weight: bigint>>")
+        table = spark.range(1, numPartitions=1).select(F.inline(listed))
+    if not valid:
+        raise ValueError("Weights must be whole numbers from 0 to 2^63 - 1, one for each source.")
+    return table.selectExpr("source AS stream", "bigint(weight) AS weight")
+
+
+def period_slots(shares: DataFrame, period: int, slots: int) -> DataFrame:
+    """For each `slot` of the first `slots` of a period, its `stream` and that stream's `turn`.
+
+    `shares` has each `stream` and its `share` of the `period`. Equal deadlines go to the stream
+    that sorts first.
+    """
+    turn, share = F.col("turn"), F.col("share")
+    last = _quotient(_product(share, slots) - 1, period)
+    # Turns are listed in runs, so that no row and no task holds all those of a large stream.
+    run = F.ceil(F.sqrt(last + 1))
+    runs = shares.select("stream", share, F.explode(F.sequence(F.lit(0), last, run)).alias("turn"))
+    tasks = int(shares.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    turns = runs.repartition(tasks, "stream", "turn").withColumn(
+        "turn", F.explode(F.sequence(turn, F.least(turn + run - 1, last)))
+    )
+    blocks = turns.withColumns(
+        {"release": _release(turn, share, period), "deadline": _deadline(turn, share, period)}
+    )
+    served = serve_by_priority(blocks.drop("share"), slots, "deadline", "stream")
+    return served.select("stream", "turn", "slot")
+
+
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, max_sources: int = 256) -> Weights:
     """Weights that damp large sources, and that the documents at hand can meet without repeats.
 
     A source of up to the mean number of documents is wanted whole. One of k times the mean is
-    wanted k ** `exponent` times the mean. The weights add up to `resolution` at most. Null sources,
-    those beyond the `max_sources` largest and those too small for a weight of 1 are pooled.
-    Weights are rounded down, which costs a source or the pool under one weight's worth of rows.
+    wanted k ** `exponent` times the mean. A weight is the number of documents wanted. Null sources
+    and those beyond the `max_sources` largest are pooled.
     """
     sizes = docs.groupBy("source").count()
     mean = sizes.select(F.avg("count")).scalar()
@@ -81,10 +105,8 @@ def tempered_weights(
     wanted = sizes.select("source", F.least("count", damped).alias("rows"))
     largest = wanted.where(F.isnotnull("source")).orderBy(F.desc("rows"), "source")
     total = wanted.select(F.sum("rows")).first()[0] or 0
-    unit = max(ceil(total / resolution), 1)
-    listed = {source: rows for source, rows in largest.take(max_sources) if rows >= unit}
-    pooled = {None: total - sum(listed.values())}
-    return {source: rows // unit for source, rows in (listed | pooled).items()}
+    listed = dict(largest.take(max_sources))
+    return listed | {None: total - sum(listed.values())}
 
 
 class Mixture:
@@ -107,76 +129,86 @@ class Mixture:
         seed: int = 0,
         max_epochs: int = 1,
     ) -> None:
-        whole = all(isinstance(weight, int) and weight >= 0 for weight in weights.values())
-        if not whole or sum(weights.values()) > MAX_PERIOD:
-            raise ValueError(f"Weights must be whole numbers that add up to {MAX_PERIOD} at most.")
-        self._docs, self._block_rows = docs, block_rows
+        listed = _weight_table(docs.sparkSession, weights)
+        self._docs, self._block_rows, self._max_epochs = docs, block_rows, max_epochs
         self._tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._draw = F.xxhash64("doc_id", F.lit(seed))
-        named = sorted(source for source in weights if source is not None)
-        number = F.array_position(constant(named, "array<string>"), F.col("source"))
-        self._stream = F.coalesce(number, F.lit(0)).cast("int")
-
-        self._rows = self._count_by(self._stream, len(named) + 1)
-        blocks = [rows * max_epochs // block_rows for rows in self._rows]
-        self._shares = [weights.get(name, 0) if n else 0 for name, n in zip([None, *named], blocks)]
-        self._period = max(sum(self._shares), 1)
-        active = [share for share in self._shares if share]
-        slots = iter(period_slots(docs.sparkSession, active) if active else [])
-        self._slots = [next(slots) if share else [] for share in self._shares]
-        ends = (
-            count // len(own) * self._period + own[count % len(own)]
-            for count, own in zip(blocks, self._slots)
-            if own
+        self._own = unused_name(docs, "source")
+
+        sizes = docs.groupBy("source").count()
+        is_listed = F.col("source") == F.col("stream")
+        sources = materialize(sizes.join(listed.select("stream"), is_listed, "left"))
+        rows, blocks, share, weight = map(F.col, ("rows", "blocks", "share", "weight"))
+        streams = materialize(
+            lookup(sources.groupBy("stream").agg(F.sum("count").alias("rows")), listed, ["stream"])
+            .withColumn("blocks", _quotient(rows * max_epochs, block_rows))
+            .withColumn("share", F.when((blocks > 0) & (weight > 0), weight))
         )
-        self.size = min(ends, default=0) * block_rows
-        periods, rest = divmod(self.size // block_rows, self._period)
-        served = (periods * len(own) + bisect_left(own, rest) for own in self._slots)
-        self._drawn = [count * block_rows for count in served]
-
-    def _of_source(self, counts: list[int]) -> Column:
-        return constant(counts, "array<bigint>")[self._stream]
-
-    def _count_by(self, number: Column, numbers: int) -> list[int]:
-        counts = dict(self._docs.select(number.alias("number")).groupBy("number").count().collect())
-        return [counts.get(index, 0) for index in range(numbers)]
+        total, period = streams.select(F.sum(rows), F.sum(share)).first()
+        self._period = period or 1
+        self._slots, end = self._slots_and_end(streams.where(F.isnotnull(share)))
+        self.size = end * block_rows
+
+        periods, rest = divmod(end, self._period)
+        last_period = self._slots.where(F.col("slot") < rest).groupBy("stream").count()
+        drawn = (periods * F.zeroifnull(share) + F.zeroifnull("count")) * block_rows
+        range_rows = max((total or 0) / (self._tasks * _RANGES_PER_TASK), 1)
+        figures = lookup(streams, last_period, ["stream"]).select(
+            "stream", rows, share, drawn.alias("drawn"), F.ceil(rows / range_rows).alias("ranges")
+        )
+        self._sources = materialize(lookup(sources.drop("count"), figures, ["stream"]))
+
+    def _slots_and_end(self, streams: DataFrame) -> tuple[DataFrame, int]:
+        """The slots of a period, as far as the mixture can get, and the slot at which it ends."""
+        blocks, share = F.col("blocks"), F.col("share")
+        missed_by = _deadline(F.least(blocks, share - 1), share, self._period)
+        reach = streams.select(F.min(missed_by)).first()[0] or 0
+        slots = period_slots(streams, self._period, reach)
+        missing = lookup(streams.withColumn("turn", blocks % share), slots, ["stream", "turn"])
+        end = F.min(_quotient(blocks, share) * self._period + F.col("slot"))
+        return slots, missing.select(end).first()[0] or 0
 
     def _ranked(self, rank: str, with_undrawn: bool) -> DataFrame:
         """The rows with their `rank`, from 0, in the shuffled order of their source.
 
         Every source is cut into ranges of its hash values, the more the larger it is, and each
-        range is numbered on its own. Only the sizes of the ranges are collected, a few per task.
-        Unless `with_undrawn`, the ranges that the mixture does not reach are left at the scan.
+        range is numbered on its own. Unless `with_undrawn`, the ranges that the mixture does not
+        reach are left out before that.
         """
-        range_rows = max(sum(self._rows) / (self._tasks * _RANGES_PER_TASK), 1)
-        widths = [ceil(rows / range_rows) for rows in self._rows]
-        firsts = list(accumulate(widths, initial=0))
+        own, located = F.col(self._own), unused_name(self._docs, "range")
+        rows = _with_row_of(self._docs, self._sources, self._own, source=F.col("source"))
         fraction = F.shiftright(self._draw, 32) + (1 << 31)
-        own_range = F.shiftright(fraction * constant(widths, "array<int>")[self._stream], 32)
-        part = (constant(firsts, "array<int>")[self._stream] + own_range).cast("int")
-
-        before = list(accumulate(self._count_by(part, firsts[-1]), initial=0))
-        before_source = self._of_source([before[first] for first in firsts])
-        start = constant(before, "array<bigint>")[part] - before_source
-        within = F.row_number().over(Window.partitionBy(part).orderBy(self._draw, "source"))
-        rows = self._docs.where(F.lit(with_undrawn) | (start < self._of_source(self._drawn)))
-        return self._with_later_epochs(rows.withColumn(rank, start + within - 1), rank)
+        stream, part = own["stream"], F.shiftright(fraction * own["ranges"], 32)
+
+        sizes = rows.groupBy(stream.alias("stream"), part.alias("part")).count()
+        through = F.sum("count").over(Window.partitionBy("stream").orderBy("part"))
+        starts = sizes.select("stream", "part", (through - F.col("count")).alias("start"))
+        rows = _with_row_of(rows, materialize(starts), located, stream=stream, part=part)
+        start = F.col(located)["start"]
+        within = F.row_number().over(Window.partitionBy(stream, part).orderBy(self._draw, "source"))
+        rows = rows.where(F.lit(with_undrawn) | (start < own["drawn"]))
+        ranked = rows.withColumn(rank, start + within - 1).drop(located)
+        return self._with_later_epochs(ranked, rank)
 
     def _with_later_epochs(self, ranked: DataFrame, rank: str) -> DataFrame:
         """Add the rows that are drawn again, with ranks that run on after those of their source."""
-        if all(drawn <= rows for drawn, rows in zip(self._drawn, self._rows)):
+        if self._max_epochs == 1:
             return ranked
-        last = F.greatest(rank, self._of_source(self._drawn) - 1)
-        ranks = F.sequence(rank, last, self._of_source(self._rows))
+        own = F.col(self._own)
+        ranks = F.sequence(rank, F.greatest(rank, own["drawn"] - 1), own["rows"])
         return ranked.withColumn(rank, F.explode(ranks))
 
-    def _placement(self, rank: Column) -> dict[str, Column]:
-        share = constant([share or None for share in self._shares], "array<int>")[self._stream]
+    def _placed(self, with_undrawn: bool) -> tuple[DataFrame, dict[str, Column]]:
+        """The rows with working columns, and the expressions that place them in the mixture."""
+        ranking, served = unused_name(self._docs, "rank"), unused_name(self._docs, "served")
+        rank, stream, share = F.col(ranking), F.col(self._own)["stream"], F.col(self._own)["share"]
         block = _quotient(rank, self._block_rows)
-        turn = constant(self._slots, "array<array<int>>")[self._stream][(block % share).cast("int")]
-        slot = _quotient(block, share) * self._period + turn
+        ranked = self._ranked(ranking, with_undrawn)
+        # Rows without a share match no slot, but still need keys that spread them over the tasks.
+        turn = F.coalesce(block % share, block)
+        slot = _quotient(block, share) * self._period + F.col(served)["slot"]
         position = slot * self._block_rows + rank % self._block_rows
-        return {
+        return _with_row_of(ranked, self._slots, served, stream=stream, turn=turn), {
             "target_weight": F.coalesce(share / self._period, F.lit(0.0)),
             "block": block,
             "release": _release(block, share, self._period),
@@ -191,16 +223,14 @@ class Mixture:
 
         Positions count from 0 without gaps. Rows that are not `kept` have no slot or position.
         """
-        rank = unused_name(self._docs, "rank")
-        ranked = self._ranked(rank, with_undrawn=True)
-        return ranked.withColumns(self._placement(F.col(rank))).drop(rank)
+        rows, placement = self._placed(with_undrawn=True)
+        return rows.withColumns(placement).drop(*set(rows.columns) - set(self._docs.columns))
 
     def documents(self) -> DataFrame:
         """The kept rows as they were, in mixed order within and across partitions."""
-        position = unused_name(self._docs, "position")
-        placed = self._ranked(position, with_undrawn=False).withColumn(
-            position, self._placement(F.col(position))["position"]
-        )
+        position, columns = unused_name(self._docs, "position"), [*map(quoted, self._docs.columns)]
+        rows, placement = self._placed(with_undrawn=False)
+        placed = rows.select(*columns, placement["position"].alias(position))
         task = _quotient(F.col(position) * self._tasks, max(self.size, 1)).cast("int")
         dealt = placed.where(F.isnotnull(position)).repartitionById(self._tasks, task)
-        return dealt.sortWithinPartitions(position).select(*map(quoted, self._docs.columns))
+        return dealt.sortWithinPartitions(position).select(*columns)

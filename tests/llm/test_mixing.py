@@ -29,9 +29,44 @@ def simulated(shares):
     return slots
 
 
+def scheduled(spark, shares):
+    streams = frame(spark, "stream int, share bigint", enumerate(shares))
+    rows = sorted(period_slots(streams, sum(shares), sum(shares)).collect())
+    return [[row.slot for row in rows if row.stream == n] for n in range(len(shares))]
+
+
+def assert_mixed_as_wanted(docs, wanted):
+    rows = Mixture(docs, tempered_weights(docs)).schedule().drop("text").collect()
+    total, names = sum(wanted.values()), sorted(wanted, key=lambda name: name or "")
+    slots = {name: [] for name in names}
+    for row in sorted(rows, key=lambda row: row.block):
+        if row.kept and row.slot < total:
+            slots[row.source].append(row.slot)
+    assert {name: len(own) for name, own in slots.items()} == wanted
+    assert list(slots.values()) == simulated([wanted[name] for name in names])
+    assert all(row.target_weight == wanted[row.source] / total for row in rows)
+    assert all(row.release <= row.slot < row.deadline for row in rows if row.kept)
+
+
 @pytest.mark.parametrize("shares", [[1], [3, 3], [10, *[1] * 10], [97, 41, 13, 7, 2, 1]], ids=str)
 def test_released_blocks_are_served_by_deadline(spark, shares):
-    assert period_slots(spark, shares) == simulated(shares)
+    assert scheduled(spark, shares) == simulated(shares)
+
+
+def test_a_period_that_is_shared_between_tasks_keeps_its_order(spark, divided):
+    shares = [1, 23, 2, 1, 13, 7, 1, 1, 5, 3]
+    assert scheduled(spark, shares) == simulated(shares)
+
+
+def test_tiny_sources_beside_large_ones_keep_all_their_documents(spark):
+    docs = corpus(spark, {"a": 16_000, "b": 3_989, "small": 8, "tiny": 2, None: 1})
+    assert_mixed_as_wanted(docs, {"a": 8_000, "b": 3_989, "small": 8, "tiny": 2, None: 1})
+
+
+def test_weights_may_be_far_larger_than_the_corpus(spark):
+    docs = corpus(spark, {"a": 30, "b": 7}).drop("text")
+    small, large = (Mixture(docs, {"a": 2 * unit, "b": unit}) for unit in (1, 10**18))
+    assert sorted(large.schedule().collect()) == sorted(small.schedule().collect())
 
 
 @pytest.mark.parametrize("block_rows", [1, 3])
@@ -90,12 +125,17 @@ def test_null_and_repeated_ids_each_get_a_position(spark):
     assert sorted(rows_of(positions)) == [(0,), (1,), (2,), (3,)]
 
 
-def test_only_large_sources_are_damped_and_rare_ones_are_pooled(spark):
+def test_only_large_sources_are_damped(spark):
     docs = corpus(spark, {"hot": 1600, "a": 200, "b": 197, "rare": 2, None: 1})
-    assert tempered_weights(docs) == {"hot": 800, "a": 200, "b": 197, "rare": 2, None: 1}
-    coarse = tempered_weights(docs, resolution=400)
-    assert coarse == {"hot": 266, "a": 66, "b": 65, None: 1}
-    assert Mixture(docs, coarse).size >= 3 * sum(coarse.values())
+    weights = tempered_weights(docs)
+    assert weights == {"hot": 800, "a": 200, "b": 197, "rare": 2, None: 1}
+    assert Mixture(docs, weights).size >= 1200
+
+
+@pytest.mark.parametrize("rows", [[("a", -1)], [("a", None)], [("a", 1), ("a", 2)]], ids=str)
+def test_a_table_of_weights_is_checked(spark, rows):
+    with pytest.raises(ValueError, match="whole numbers"):
+        Mixture(corpus(spark, {"a": 1}), frame(spark, "source string, weight int", rows))
 
 
 def test_no_rows_and_no_weights(spark):
