@@ -92,21 +92,17 @@ def period_slots(shares: DataFrame, period: int, slots: int) -> DataFrame:
     return served.select("stream", "turn", "slot")
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, max_sources: int = 256) -> Weights:
+def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
     """Weights that damp large sources, and that the documents at hand can meet without repeats.
 
     A source of up to the mean number of documents is wanted whole. One of k times the mean is
-    wanted k ** `exponent` times the mean. A weight is the number of documents wanted. Null sources
-    and those beyond the `max_sources` largest are pooled.
+    wanted k ** `exponent` times the mean. Every `source`, null included, has a row whose `weight`
+    is the number of documents wanted of it.
     """
     sizes = docs.groupBy("source").count()
     mean = sizes.select(F.avg("count")).scalar()
     damped = F.round(mean * F.pow(F.col("count") / mean, exponent)).cast("bigint")
-    wanted = sizes.select("source", F.least("count", damped).alias("rows"))
-    largest = wanted.where(F.isnotnull("source")).orderBy(F.desc("rows"), "source")
-    total = wanted.select(F.sum("rows")).first()[0] or 0
-    listed = dict(largest.take(max_sources))
-    return listed | {None: total - sum(listed.values())}
+    return sizes.select("source", F.least("count", damped).alias("weight"))
 
 
 class Mixture:

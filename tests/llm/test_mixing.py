@@ -63,6 +63,12 @@ def test_tiny_sources_beside_large_ones_keep_all_their_documents(spark):
     assert_mixed_as_wanted(docs, {"a": 8_000, "b": 3_989, "small": 8, "tiny": 2, None: 1})
 
 
+def test_each_of_many_sources_has_its_own_weight(spark):
+    large, small = ([f"{kind}{n}" for n in range(260)] for kind in ("large", "small"))
+    docs = corpus(spark, dict.fromkeys(large, 4) | dict.fromkeys(small, 1))
+    assert_mixed_as_wanted(docs, dict.fromkeys(large, 3) | dict.fromkeys(small, 1))
+
+
 def test_weights_may_be_far_larger_than_the_corpus(spark):
     docs = corpus(spark, {"a": 30, "b": 7}).drop("text")
     small, large = (Mixture(docs, {"a": 2 * unit, "b": unit}) for unit in (1, 10**18))
@@ -128,7 +134,7 @@ def test_null_and_repeated_ids_each_get_a_position(spark):
 def test_only_large_sources_are_damped(spark):
     docs = corpus(spark, {"hot": 1600, "a": 200, "b": 197, "rare": 2, None: 1})
     weights = tempered_weights(docs)
-    assert weights == {"hot": 800, "a": 200, "b": 197, "rare": 2, None: 1}
+    assert dict(weights.collect()) == {"hot": 800, "a": 200, "b": 197, "rare": 2, None: 1}
     assert Mixture(docs, weights).size >= 1200
 
 
