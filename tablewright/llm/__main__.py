@@ -20,6 +20,9 @@ _QUERIES = (
     queries.source_mixing,
     queries.sequence_packing,
     queries.warc_round_trip,
+    queries.toxicity,
+    queries.dataset_manifest,
+    queries.repaired_conversations,
 )
 
 

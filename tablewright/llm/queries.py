@@ -1,24 +1,28 @@
 """The corpus operators with their production settings, over the tables in a folder.
 
-`documents` has `doc_id`, `text`, `lang` and `source`; `embeddings` has `vec_id`, `embedding` and
-`label`; `pages` has `page_id`, `url` and `html`.
+`documents` has `doc_id`, `text`, `lang`, `source` and `n_chars`; `embeddings` has `vec_id`,
+`embedding` and `label`; `pages` has `page_id`, `url` and `html`; `labels` has `doc_id` and `toxic`;
+`conversations` has `conv_id`, `turn`, `role` and `text`.
 """
 
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.conversation_repair import repaired_turns
 from tablewright.llm.embedding_dedup import embedding_components
 from tablewright.llm.exact_dedup import comparable_bytes, exact_copies
 from tablewright.llm.jaccard_join import jaccard_classes
 from tablewright.llm.language_id import train_language_model, with_language
+from tablewright.llm.merkle import merkle_manifest
 from tablewright.llm.mixing import Mixture, Weights, tempered_weights
 from tablewright.llm.packing import packing_plan
 from tablewright.llm.pii import replace_personal_data
 from tablewright.llm.substring_dedup import remove_repeats
 from tablewright.llm.token_counts import with_token_counts
+from tablewright.llm.toxicity import toxicity_scores, train_toxicity_model
 from tablewright.llm.warc import Archive, resolve_revisits
 from tablewright.operators.partitioning import spread
 from tablewright.scratch import materialize, materialized, scratch_folder
@@ -28,6 +32,7 @@ COUNTING_TOKENIZER = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 4096
 SEQUENCE_TOKENS = 2048
+TOXIC_FROM = 0.7
 
 # The session setting for the key of the surrogates. Set it before any result is published.
 SURROGATE_KEY = "spark.tablewright.pii.secret"
@@ -45,6 +50,10 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"), "doc_id")
 
 
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """The bytes and tokens of every document, and whether it exceeds the context length."""
     model = tokenizer_file(COUNTING_TOKENIZER, tokenizers)
@@ -79,8 +88,7 @@ def source_mixing(spark: SparkSession, data_dir: str, weights: Weights | None =
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model that has not seen the quarter that is `held_out`."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    docs = _documents(spark, data_dir).withColumn("held_out", held_out)
+    docs = _documents(spark, data_dir).withColumn("held_out", _fold(4) == 2)
     model = train_language_model(docs.where(~F.col("held_out")))
     return with_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -127,3 +135,22 @@ def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     if key == _TRIAL_KEY:
         _log.warning("Anyone can test guesses against these surrogates; set %s.", SURROGATE_KEY)
     return replace_personal_data(docs, key).withColumn("kinds", F.array_join("kinds", ", "))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by models that know no label of the third that is `held_out`."""
+    docs, held_out = _documents(spark, data_dir), _fold(3) == 1
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    scores = toxicity_scores(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "margin")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's digest, the root over all of them, and the proof that leads to it."""
+    return merkle_manifest(read_table(spark, data_dir, "documents"))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of every conversation after its cheapest repair."""
+    return repaired_turns(read_table(spark, data_dir, "conversations"))

@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.literals import quoted
@@ -27,20 +27,18 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= _BROADCAST_ROWS else stored
 
 
-def possibly_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows whose `doc_id` is `listed`, and a few others, without shuffling `docs`.
+def possibly_listed(docs: DataFrame, listed: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows whose `key` is `listed`, and a few others, without shuffling `docs`.
 
-    The ids are hashed into a bitmap of a fixed 2^26 bits, which is broadcast. The longer the list,
+    The keys are hashed into a bitmap of a fixed 2^26 bits, which is broadcast. The longer the list,
     the more other rows slip through.
     """
-
-    def word(doc_id: str) -> Column:
-        return F.pmod(F.shiftright(F.xxhash64(doc_id), 6), F.lit(_BITMAP_WORDS))
-
-    bit = F.expr("shiftleft(1L, int(xxhash64(doc_id) & 63))")
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_BITMAP_WORDS))
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
     index, bits = unused_name(docs, "index"), unused_name(docs, "bits")
-    bitmap = listed.groupBy(word("doc_id").alias(index)).agg(F.bit_or(bit).alias(bits))
-    is_set = (word("doc_id") == F.col(index)) & (bit.bitwiseAND(F.col(bits)) != 0)
+    listed = listed.select(F.col(key).cast(docs.schema[key].dataType))
+    bitmap = listed.groupBy(word.alias(index)).agg(F.bit_or(bit).alias(bits))
+    is_set = (word == F.col(index)) & (bit.bitwiseAND(F.col(bits)) != 0)
     return docs.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
