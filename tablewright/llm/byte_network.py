@@ -6,7 +6,7 @@ networks for sentence classification", EMNLP 2014). Batches of windows are array
 column per window.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -16,7 +16,7 @@ WINDOW = 128
 BATCH = 64
 _WIDTHS = (2, 3, 4)
 # Neighbouring windows overlap by just enough for every filter to see every place in a text.
-_STRIDE = WINDOW - max(_WIDTHS) + 1
+STRIDE = WINDOW - max(_WIDTHS) + 1
 _LEARNING_RATE = 0.02
 
 
@@ -24,12 +24,12 @@ class Windows:
     """The fixed-length windows that cover some texts; the last of a text is padded with spaces."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
-        counts = -(-np.diff(offsets) // _STRIDE)
+        counts = -(-np.diff(offsets) // STRIDE)
         self.text = np.repeat(np.arange(len(counts)), counts)
-        self._starts = offsets[self.text] + ranges(0, counts) * _STRIDE
+        self._starts = offsets[self.text] + ranges(0, counts) * STRIDE
         self._ends = offsets[self.text + 1]
         self._data = np.append(data, np.uint8(ord(" ")))
-        self.weight = np.minimum(self._ends - self._starts, _STRIDE)
+        self.weight = np.minimum(self._ends - self._starts, STRIDE)
 
     def __len__(self) -> int:
         return len(self.text)
@@ -92,15 +92,12 @@ class ByteNetwork:
                 np.add.at(table, (batch[strongest + shift, windows[:, None]], filters), share)
         return [*by_kernel, features.T @ error, error.sum(axis=0)]
 
-    def fit(
-        self, windows: Windows, labels: np.ndarray, steps: int, random: np.random.Generator
-    ) -> None:
-        """Train by Adam on random batches, each window having the label of its text."""
+    def fit(self, batches: Iterable[tuple[np.ndarray, np.ndarray, float]]) -> None:
+        """Train by Adam on batches of windows, each with its labels and the share done so far."""
         moments = [(np.zeros_like(values), np.zeros_like(values)) for values in self.parameters]
-        for step in range(1, steps + 1):
-            chosen = random.integers(len(windows), size=BATCH)
-            gradients = self.gradients(windows[chosen], labels[windows.text[chosen]])
-            rate = _LEARNING_RATE * (1 - (step - 1) / steps)
+        for step, (batch, labels, done) in enumerate(batches, 1):
+            gradients = self.gradients(batch, labels)
+            rate = _LEARNING_RATE * (1 - done)
             rate *= (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
             for values, gradient, (mean, square) in zip(self.parameters, gradients, moments):
                 mean += 0.1 * (gradient - mean)

@@ -1,7 +1,8 @@
 """Telling the language of documents with a byte convolutional network learned from labels."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from math import ceil
 from string import ascii_letters
 
 import numpy as np
@@ -10,8 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.batches import flat_bytes, text_udf
-from tablewright.llm.byte_network import BATCH, ByteNetwork, Windows
+from tablewright.llm.batches import binary_array, flat_bytes, ranges, text_udf
+from tablewright.llm.byte_network import BATCH, STRIDE, ByteNetwork, Windows
 from tablewright.llm.selection import broadcast_if_small, unused_name
 from tablewright.operators.ranking import first_per_group
 from tablewright.scratch import materialize, scratch_scope
@@ -19,7 +20,9 @@ from tablewright.scratch import materialize, scratch_scope
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
-_EXCERPT_BYTES = 1000
+# Training texts are shuffled in passages, and fetched a part at a time.
+_PASSAGE_BYTES = 16 * STRIDE
+_PART_BYTES = 8 << 20
 _OVERSAMPLING = 2
 _PREDICTION = "struct<lang_pred: string, score: double>"
 # The first bytes of UTF-8 letters, which roughly tell their script. All ASCII letters count as one.
@@ -35,11 +38,8 @@ def _count_bytes(wanted: Sequence[int], data: np.ndarray, offsets: np.ndarray) -
     return np.diff(np.searchsorted(places, offsets))
 
 
-def _foreign_leads(data: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> tuple[int, ...]:
-    """The `_LETTER_LEADS` of the scripts in which none of the labelled languages is written."""
-    counts = np.zeros((labels.max() + 1, 256), np.int64)
-    for label, start, stop in zip(labels, offsets, offsets[1:]):
-        counts[label] += np.bincount(data[start:stop], minlength=256)
+def _foreign_leads(counts: np.ndarray) -> tuple[int, ...]:
+    """The `_LETTER_LEADS` of the scripts of no language, given each one's `counts` of all bytes."""
     letters = counts[:, _LETTER_LEADS].sum(axis=1, keepdims=True)
     counts[:, _ASCII_LETTERS] = counts[:, _ASCII_LETTERS].sum(axis=1, keepdims=True)
     known = (counts > _SCRIPT_SHARE * letters).any(axis=0)
@@ -77,9 +77,8 @@ class LanguageModel:
         return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
 
-@scratch_scope()
-def _excerpts(labelled: DataFrame, per_language: int, max_documents: int) -> pa.Table:
-    """An excerpt each of a sample of distinct texts. Hashes of the texts choose both.
+def _sample(labelled: DataFrame, per_language: int, max_documents: int) -> DataFrame:
+    """The `lang`, `draw` and whole `text` of some distinct texts, chosen by their hashes.
 
     Every language is thinned at the scan to twice what is wanted, however common it is.
     """
@@ -88,16 +87,26 @@ def _excerpts(labelled: DataFrame, per_language: int, max_documents: int) -> pa.
     shares = broadcast_if_small(materialize(labelled.groupBy("lang").agg(share)))
 
     draw = F.shiftrightunsigned(F.xxhash64("text"), 1)
-    room = F.greatest(F.octet_length("text") - _EXCERPT_BYTES + 1, F.lit(1))
-    start = (draw % room).cast("int") + 1
-    excerpt = F.substring(F.col("text").cast("binary"), start, _EXCERPT_BYTES)
     is_drawn = (draw < F.col("share") * 2.0**63) & F.col("text").rlike(_LETTER)
     drawn = labelled.join(shares, "lang").where(is_drawn)
-    drawn = drawn.select("lang", draw.alias("draw"), excerpt.alias("excerpt")).distinct()
-    ranked = first_per_group(drawn, ["lang"], ["draw"], per_language, "rank")
-    return ranked.orderBy("rank", "lang").limit(max_documents).toArrow()
+    drawn = drawn.select("lang", draw.alias("draw"), "text").distinct()
+    ranked = materialize(first_per_group(drawn, ["lang"], ["draw"], per_language, "rank"))
+    chosen = ranked.select("rank", "lang").orderBy("rank", "lang").limit(max_documents)
+    return ranked.join(chosen, ["rank", "lang"], "left_semi").select("lang", "draw", "text")
+
+
+def _passages(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All of every text in consecutive passages, each with its `number`."""
+    for batch in texts:
+        data, offsets = flat_bytes(batch["text"])
+        counts = -(-np.diff(offsets) // _PASSAGE_BYTES)
+        owners, numbers = np.repeat(np.arange(len(counts)), counts), ranges(0, counts)
+        cuts = np.append(offsets[owners] + numbers * _PASSAGE_BYTES, offsets[-1])
+        numbered = batch.select(["lang", "draw"]).take(owners).append_column("number", numbers)
+        yield numbered.append_column("passage", binary_array(data, cuts).cast(pa.binary()))
 
 
+@scratch_scope()
 def train_language_model(
     labelled: DataFrame,
     per_language: int = 1000,
@@ -107,19 +116,39 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from `text` and `lang`, skipping rows without a label or without a letter.
 
-    The network sees 1,000 bytes each of up to `per_language` documents of every language, and of
-    no more than `max_documents` in all. There are `filters` of each width; raise that for more
+    The sample holds up to `per_language` documents of every language, and no more than
+    `max_documents` in all. The network sees every window of their whole texts, and as many times as
+    it takes to make `steps_per_language`. There are `filters` of each width; raise that for more
     than a dozen languages. The same rows give the same model in any order.
     """
-    sample = _excerpts(labelled, per_language, max_documents)
-    if not sample.num_rows:
+    sample = _sample(labelled, per_language, max_documents)
+    sizes = dict(sample.groupBy("lang").agg(F.sum(F.octet_length("text"))).collect())
+    if not sizes:
         return LanguageModel((), None)
-    languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
+    languages, parts = sorted(sizes), ceil(sum(sizes.values()) / _PART_BYTES)
+    passages = sample.mapInArrow(_passages, "lang string, draw long, number long, passage binary")
+    part = F.pmod(F.xxhash64("draw", "number"), F.lit(parts))
+    passages = materialize(passages.withColumn("part", part).repartition("part"))
     random = np.random.default_rng(0)
+    byte_counts = np.zeros((len(languages), 256), np.int64)
+
+    def batches() -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+        for number in range(parts):
+            own = passages.where(F.col("part") == number).toArrow()
+            own = own.sort_by([(name, "ascending") for name in ("lang", "draw", "number")])
+            labels = pc.index_in(own["lang"], pa.array(languages)).to_numpy()
+            data, offsets = flat_bytes(own["passage"].combine_chunks())
+            for label, start, stop in zip(labels, offsets, offsets[1:]):
+                byte_counts[label] += np.bincount(data[start:stop], minlength=256)
+            windows = Windows(data, offsets)
+            steps = ceil(max(len(windows) / BATCH, steps_per_language * len(languages) / parts))
+            shuffled = np.resize(random.permutation(len(windows)), (steps, BATCH))
+            for step, chosen in enumerate(shuffled):
+                yield windows[chosen], labels[windows.text[chosen]], (number + step / steps) / parts
+
     network = ByteNetwork(len(languages), filters, random)
-    data, offsets = flat_bytes(sample["excerpt"].combine_chunks())
-    network.fit(Windows(data, offsets), labels, steps_per_language * len(languages), random)
-    return LanguageModel(tuple(languages), network, _foreign_leads(data, offsets, labels))
+    network.fit(batches())
+    return LanguageModel(tuple(languages), network, _foreign_leads(byte_counts))
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

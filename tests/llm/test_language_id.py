@@ -1,12 +1,15 @@
 """Language identification on held-out texts, and the network's gradients."""
 
+import math
 import random
+from itertools import product
+from operator import mul
 
 import numpy as np
 import pytest
 
-from tablewright.llm import queries
-from tablewright.llm.byte_network import WINDOW, ByteNetwork
+from tablewright.llm import language_id, queries
+from tablewright.llm.byte_network import STRIDE, WINDOW, ByteNetwork
 from tablewright.llm.language_id import keep_identified, train_language_model, with_language
 from tablewright.sources.tables import read_table
 from tests.comparison import assert_same_rows
@@ -28,6 +31,46 @@ def model(spark):
     return train_language_model(frame(spark, "text string, lang string", labelled_rows()))
 
 
+def test_probabilities_equal_a_forward_pass_in_plain_loops():
+    rng = np.random.default_rng(1)
+    network = ByteNetwork(classes=3, filters=2, random=rng)
+    network.bias += [0.1, -0.2, 0.3]
+    batch = rng.integers(256, size=(WINDOW, 4))
+    for window, found in zip(batch.T, network.probabilities(batch)):
+        features = []
+        for kernel, number in product(network.kernels, range(2)):
+            runs = (window[at : at + len(kernel)] for at in range(WINDOW - len(kernel) + 1))
+            responses = (sum(kernel[n, byte, number] for n, byte in enumerate(run)) for run in runs)
+            features.append(max(0, *responses))
+        logits = (sum(map(mul, features, own)) + b for own, b in zip(network.dense.T, network.bias))
+        odds = [math.exp(logit) for logit in logits]
+        assert found == pytest.approx([odd / sum(odds) for odd in odds], rel=1e-4)
+
+
+def test_training_sees_every_window_of_long_texts(spark, monkeypatch):
+    rng, seen = random.Random(8), set()
+    rows = [(prose(rng, 6000), lang) for lang in ("aa", "bb")]
+    monkeypatch.setattr(language_id, "_PART_BYTES", 30_000)
+
+    def record(_, batches):
+        seen.update(bytes(window.tolist()) for batch, *_ in batches for window in batch[:STRIDE].T)
+
+    monkeypatch.setattr(ByteNetwork, "fit", record)
+    train_language_model(frame(spark, "text string, lang string", rows), steps_per_language=1)
+    windows = (text[at : at + STRIDE] for text, _ in rows for at in range(0, len(text), STRIDE))
+    assert seen == {window.ljust(STRIDE).encode() for window in windows}
+
+
+def test_a_mark_anywhere_in_one_long_text_is_learned(spark):
+    rng = random.Random(7)
+    filler, marks = prose(rng, 8000, "aeiou"), {"aa": "klmn", "bb": "prst"}
+    rows = [(f"{filler} {prose(rng, 60, own)} {filler}", lang) for lang, own in marks.items()]
+    model = train_language_model(frame(spark, "text string, lang string", rows))
+    docs = documents(spark, enumerate(prose(rng, 40, own) for own in marks.values()))
+    found = with_language(docs, model).orderBy("doc_id").collect()
+    assert [(row.lang_pred, row.score > 0.6) for row in found] == [("aa", True), ("bb", True)]
+
+
 def test_gradients_agree_with_differences_of_the_loss():
     rng = np.random.default_rng(0)
     network = ByteNetwork(classes=3, filters=2, random=rng)
