@@ -11,6 +11,7 @@ Everything here is a built-in expression.
 """
 
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tablewright.functions.literals import constant, quoted
 from tablewright.llm.scheduling import serve_by_priority
 from tablewright.llm.selection import broadcast_if_small, unused_name
 from tablewright.operators.joins import lookup
+from tablewright.operators.partitioning import by_group_size
 from tablewright.scratch import materialize
 
 # Blocks per period by source, as a mapping or as a table of `source` and `weight`. The source None
@@ -97,7 +99,7 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
 
     A source of up to the mean number of documents is wanted whole. One of k times the mean is
     wanted k ** `exponent` times the mean. Every `source`, null included, has a row whose `weight`
-    is the number of documents wanted of it.
+    is the number of documents wanted of it, so one period of the mixture holds exactly those.
     """
     sizes = docs.groupBy("source").count()
     mean = sizes.select(F.avg("count")).scalar()
@@ -105,13 +107,34 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
     return sizes.select("source", F.least("count", damped).alias("weight"))
 
 
+def own_weights(docs: DataFrame) -> DataFrame:
+    """Weights that interleave all of `docs`. One period of a mixture so gets its order back."""
+    return docs.groupBy("source").agg(F.count("*").alias("weight"))
+
+
+def _with_draw(docs: DataFrame, draw: str, seed: int) -> DataFrame:
+    """Add the hash that shuffles each source. The rows of a hot id are told apart by a number."""
+
+    def hashing(key: Column, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(draw, F.xxhash64(key, F.lit(seed)))
+
+    return by_group_size(
+        docs,
+        ["doc_id"],
+        small=lambda rows: hashing(F.col("doc_id"), rows),
+        large=lambda rows: materialize(hashing(F.monotonically_increasing_id(), rows)),
+    )
+
+
 class Mixture:
     """The order in which the rows of `docs` are drawn so that their `source`s meet `weights`.
 
     Each source is shuffled by a hash of `doc_id` and `seed`, and cut into blocks of `block_rows`.
     The mixture ends, after `size` rows, at the first slot whose source has no whole block left, so
-    the weights hold to the last row. Sources without a weight or without a single block take no
-    part. Texts play no role, and every row counts, whether its id is null or repeated.
+    the weights hold to the last row. With `periods`, it ends at the latest when each source has had
+    that many times its weight in blocks. Sources without a weight or without a single block take no
+    part. Texts play no role, and every row counts, whether its id is null or repeated; rows that
+    share an id follow each other by a hash of their contents, unless one task cannot hold them.
 
     Every source may be gone through `max_epochs` times, always in the same order, so that a small
     one can meet a large weight. A row then appears once for each time that it is drawn.
@@ -124,12 +147,14 @@ class Mixture:
         block_rows: int = 1,
         seed: int = 0,
         max_epochs: int = 1,
+        periods: int | None = None,
     ) -> None:
         listed = _weight_table(docs.sparkSession, weights)
         self._docs, self._block_rows, self._max_epochs = docs, block_rows, max_epochs
         self._tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._draw = F.xxhash64("doc_id", F.lit(seed))
-        self._own = unused_name(docs, "source")
+        self._own, self._range = unused_name(docs, "source"), unused_name(docs, "range")
+        self._draw = unused_name(docs, "draw")
+        self._shuffled = _with_draw(docs, self._draw, seed)
 
         sizes = docs.groupBy("source").count()
         is_listed = F.col("source") == F.col("stream")
@@ -142,49 +167,68 @@ class Mixture:
         )
         total, period = streams.select(F.sum(rows), F.sum(share)).first()
         self._period = period or 1
-        self._slots, end = self._slots_and_end(streams.where(F.isnotnull(share)))
+        self._streams = streams.where(F.isnotnull(share))
+        end = self._end(periods)
         self.size = end * block_rows
 
-        periods, rest = divmod(end, self._period)
-        last_period = self._slots.where(F.col("slot") < rest).groupBy("stream").count()
-        drawn = (periods * F.zeroifnull(share) + F.zeroifnull("count")) * block_rows
+        whole, rest = divmod(end, self._period)
+        drawn = whole * F.zeroifnull(share) * block_rows
+        if rest:
+            last_period = self._slots.where(F.col("slot") < rest).groupBy("stream").count()
+            streams = lookup(streams, last_period, ["stream"])
+            drawn += F.zeroifnull("count") * block_rows
         range_rows = max((total or 0) / (self._tasks * _RANGES_PER_TASK), 1)
-        figures = lookup(streams, last_period, ["stream"]).select(
+        figures = streams.select(
             "stream", rows, share, drawn.alias("drawn"), F.ceil(rows / range_rows).alias("ranges")
         )
         self._sources = materialize(lookup(sources.drop("count"), figures, ["stream"]))
 
-    def _slots_and_end(self, streams: DataFrame) -> tuple[DataFrame, int]:
-        """The slots of a period, as far as the mixture can get, and the slot at which it ends."""
+    @cached_property
+    def _slots(self) -> DataFrame:
+        """The slots of a period, as far as the mixture can get."""
         blocks, share = F.col("blocks"), F.col("share")
         missed_by = _deadline(F.least(blocks, share - 1), share, self._period)
-        reach = streams.select(F.min(missed_by)).first()[0] or 0
-        slots = period_slots(streams, self._period, reach)
-        missing = lookup(streams.withColumn("turn", blocks % share), slots, ["stream", "turn"])
-        end = F.min(_quotient(blocks, share) * self._period + F.col("slot"))
-        return slots, missing.select(end).first()[0] or 0
+        reach = self._streams.select(F.min(missed_by)).first()[0] or 0
+        return period_slots(self._streams, self._period, reach)
 
-    def _ranked(self, rank: str, with_undrawn: bool) -> DataFrame:
-        """The rows with their `rank`, from 0, in the shuffled order of their source.
-
-        Every source is cut into ranges of its hash values, the more the larger it is, and each
-        range is numbered on its own. Unless `with_undrawn`, the ranges that the mixture does not
-        reach are left out before that.
+    def _end(self, periods: int | None) -> int:
+        """The slot at which the mixture ends."""
+        blocks, share = F.col("blocks"), F.col("share")
+        lasts = _quotient(blocks, share)
+        if periods is not None and periods <= (self._streams.select(F.min(lasts)).first()[0] or 0):
+            return periods * self._period
+        missing = self._streams.withColumn("turn", blocks % share)
+        missing = lookup(missing, self._slots, ["stream", "turn"])
+        return missing.select(F.min(lasts * self._period + F.col("slot"))).first()[0] or 0
+
+    @cached_property
+    def _located(self) -> DataFrame:
+        """The rows with the figures of their source, and the ranks at which their range lies.
+
+        Every source is cut into ranges of its hash values, the more the larger it is.
         """
-        own, located = F.col(self._own), unused_name(self._docs, "range")
-        rows = _with_row_of(self._docs, self._sources, self._own, source=F.col("source"))
+        own = F.col(self._own)
+        rows = _with_row_of(self._shuffled, self._sources, self._own, source=F.col("source"))
         fraction = F.shiftright(self._draw, 32) + (1 << 31)
         stream, part = own["stream"], F.shiftright(fraction * own["ranges"], 32)
 
         sizes = rows.groupBy(stream.alias("stream"), part.alias("part")).count()
-        through = F.sum("count").over(Window.partitionBy("stream").orderBy("part"))
-        starts = sizes.select("stream", "part", (through - F.col("count")).alias("start"))
-        rows = _with_row_of(rows, materialize(starts), located, stream=stream, part=part)
-        start = F.col(located)["start"]
-        within = F.row_number().over(Window.partitionBy(stream, part).orderBy(self._draw, "source"))
-        rows = rows.where(F.lit(with_undrawn) | (start < own["drawn"]))
-        ranked = rows.withColumn(rank, start + within - 1).drop(located)
-        return self._with_later_epochs(ranked, rank)
+        stop = F.sum("count").over(Window.partitionBy("stream").orderBy("part"))
+        ranges = sizes.withColumns({"start": stop - F.col("count"), "stop": stop}).drop("count")
+        return _with_row_of(rows, materialize(ranges), self._range, stream=stream, part=part)
+
+    def _numbered(self, located: DataFrame, rank: str) -> DataFrame:
+        """Add the `rank`, from 0, in the shuffled order of the source, range by range."""
+        own = F.col(self._range)
+        contents = F.xxhash64(F.struct(*map(quoted, self._docs.columns)).cast("string"))
+        in_range = Window.partitionBy(own["stream"], own["part"]).orderBy(self._draw, contents)
+        return located.withColumn(rank, own["start"] + F.row_number().over(in_range) - 1)
+
+    def _ranked(self, rank: str, with_undrawn: bool) -> DataFrame:
+        """Each drawing of a row; unless `with_undrawn`, only in the ranges that are reached."""
+        is_reached = F.col(self._range)["start"] < F.col(self._own)["drawn"]
+        rows = self._located.where(F.lit(with_undrawn) | is_reached)
+        return self._with_later_epochs(self._numbered(rows, rank), rank)
 
     def _with_later_epochs(self, ranked: DataFrame, rank: str) -> DataFrame:
         """Add the rows that are drawn again, with ranks that run on after those of their source."""
@@ -222,8 +266,22 @@ class Mixture:
         rows, placement = self._placed(with_undrawn=True)
         return rows.withColumns(placement).drop(*set(rows.columns) - set(self._docs.columns))
 
+    def selection(self) -> DataFrame:
+        """The kept rows as they were, once each and in no order.
+
+        Texts stay where they are, but for those of the one range in which each source ends.
+        """
+        own, drawn = F.col(self._range), F.col(self._own)["drawn"]
+        rank, columns = unused_name(self._docs, "rank"), [*map(quoted, self._docs.columns)]
+        last = self._located.where((own["start"] < drawn) & (drawn < own["stop"]))
+        last = self._numbered(last, rank).where(F.col(rank) < drawn).select(*columns)
+        return self._located.where(own["stop"] <= drawn).select(*columns).union(last)
+
     def documents(self) -> DataFrame:
-        """The kept rows as they were, in mixed order within and across partitions."""
+        """The kept rows as they were, in mixed order within and across partitions.
+
+        This moves every text. Packing needs only the `schedule` of the ids.
+        """
         position, columns = unused_name(self._docs, "position"), [*map(quoted, self._docs.columns)]
         rows, placement = self._placed(with_undrawn=False)
         placed = rows.select(*columns, placement["position"].alias(position))

@@ -7,6 +7,7 @@ all N(g)^2 becomes smallest. That keeps gaps of many sizes in stock, so most get
 
 import zlib
 from collections import defaultdict
+from collections.abc import Callable
 from math import ceil
 from pathlib import Path
 
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.batches import TextFunction, materialize_in_small_batches, text_udf
 from tablewright.llm.token_ids import WordEncoder
+from tablewright.operators.ranking import number_in_order
+from tablewright.scratch import materialize
 
 _PIECE = pa.struct(
     {"start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(), "ids": pa.binary()}
@@ -111,6 +114,24 @@ def token_pieces(
     return numbered.select("doc_id", "piece", "content.*")
 
 
+def _pack_shards(
+    dealt: DataFrame, capacity: int, name: Callable[[pa.Table, np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Pack each `shard` on its own. `name` turns the sequences of its pieces into their ids."""
+
+    def pack(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([(column, "ascending") for column in shard.column_names])
+        lengths = shard["length"].to_numpy()
+        placed = name(shard, pack_lengths(lengths, capacity))
+        order = np.argsort(placed, kind="stable")
+        placed, before = placed[order], np.cumsum(lengths[order]) - lengths[order]
+        shard = shard.take(order).append_column("sequence_id", [placed])
+        return shard.append_column("offset", [before - before[np.searchsorted(placed, placed)]])
+
+    schema = f"{dealt.schema.toDDL()}, sequence_id bigint, offset bigint"
+    return dealt.groupBy("shard").applyInArrow(pack, schema).drop("shard")
+
+
 def place_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 50_000) -> DataFrame:
     """Give the stored `token_pieces` a `sequence_id` and their `offset` there, in place of `ids`.
 
@@ -119,33 +140,64 @@ def place_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 50_000) -
     placed in the order of their ids, so the result does not depend on the partitioning.
     """
     shards = max(ceil(pieces.count() / shard_pieces), 1)
+    lengths = pieces.drop("ids")
+    dealt = lengths.withColumn("shard", F.pmod(F.xxhash64(*lengths.columns), F.lit(shards)))
+    return _pack_shards(dealt, capacity, lambda own, ids: ids * shards + own["shard"].to_numpy())
 
-    def pack_shard(key: tuple, shard: pa.Table) -> pa.Table:
-        shard = shard.drop_columns("shard")
-        shard = shard.sort_by([(name, "ascending") for name in shard.column_names])
-        lengths = shard["length"].to_numpy()
-        placed = pack_lengths(lengths, capacity)
-        order = np.argsort(placed, kind="stable")
-        placed, before = placed[order], np.cumsum(lengths[order]) - lengths[order]
-        shard = shard.take(order).append_column("sequence_id", [placed * shards + key[0].as_py()])
-        return shard.append_column("offset", [before - before[np.searchsorted(placed, placed)]])
 
+def _number_of_longest_piece(window: pa.Table, placed: np.ndarray) -> np.ndarray:
+    # The first piece would not do: of many short pieces, one nearly always comes early.
+    longest_first = np.argsort(-window["length"].to_numpy(), kind="stable")
+    leaders = longest_first[np.unique(placed[longest_first], return_index=True)[1]]
+    return window["number"].to_numpy()[leaders][placed]
+
+
+def place_in_order(
+    pieces: DataFrame, order: DataFrame, capacity: int, window_pieces: int = 2048
+) -> DataFrame:
+    """As `place_pieces`, but rising `sequence_id`s follow the `position` of each id in `order`.
+
+    Each run of `window_pieces` pieces is packed on its own, so no piece moves further than that. A
+    repeated id takes its first position. Pieces without an id or a position are spread by a hash.
+    """
+    firsts = materialize(order.groupBy("doc_id").agg(F.min("position").alias("position")))
+    last = firsts.select(F.max("position")).first()[0] or 0
     lengths = pieces.drop("ids")
-    schema = f"{lengths.schema.toDDL()}, sequence_id bigint, offset bigint"
-    dealt = lengths.withColumn("shard", F.pmod(F.xxhash64(*lengths.columns), F.lit(shards)))
-    return dealt.groupBy("shard").applyInArrow(pack_shard, schema)
+    anywhere = F.pmod(F.xxhash64(*lengths.columns), F.lit(last + 1))
+    placed = lengths.join(firsts, "doc_id", "left")
+    placed = materialize(placed.withColumn("position", F.coalesce("position", anywhere)))
+    numbered = number_in_order(placed, "number", "position", *lengths.columns).drop("position")
+    dealt = numbered.withColumn("shard", F.expr(f"(number - 1) div {window_pieces}"))
+    return _pack_shards(dealt, capacity, _number_of_longest_piece).drop("number")
+
+
+def _placed(pieces: DataFrame, order: DataFrame | None, capacity: int) -> DataFrame:
+    if order is None:
+        return place_pieces(pieces, capacity)
+    return place_in_order(pieces, order, capacity)
 
 
 def packing_plan(
-    docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0
+    docs: DataFrame,
+    tokenizer_path: str,
+    capacity: int = 2048,
+    end_id: int = 0,
+    order: DataFrame | None = None,
 ) -> DataFrame:
-    """Where every piece of every document goes; see `token_pieces` and `place_pieces`."""
+    """Where every piece of every document goes; see `token_pieces` and `place_pieces`.
+
+    With an `order`, such as the schedule of a mixture, see `place_in_order`.
+    """
     pieces = token_pieces(docs, tokenizer_path, capacity, end_id, with_ids=False)
-    return place_pieces(materialize_in_small_batches(pieces), capacity)
+    return _placed(materialize_in_small_batches(pieces), order, capacity)
 
 
 def packed_sequences(
-    docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0
+    docs: DataFrame,
+    tokenizer_path: str,
+    capacity: int = 2048,
+    end_id: int = 0,
+    order: DataFrame | None = None,
 ) -> DataFrame:
     """The sequences of `packing_plan` themselves, without padding.
 
@@ -155,7 +207,7 @@ def packed_sequences(
     pieces = materialize_in_small_batches(token_pieces(docs, tokenizer_path, capacity, end_id))
     key = F.struct("doc_id", "piece", "ids_crc32").alias("key")
     ids = pieces.select(key, "ids").dropDuplicates(["key"])
-    filled = place_pieces(pieces, capacity).select("*", key).join(ids, "key")
+    filled = _placed(pieces, order, capacity).select("*", key).join(ids, "key")
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return filled.groupBy("sequence_id").agg(
         F.aggregate(parts["ids"], F.lit(b""), lambda head, tail: F.concat(head, tail)).alias("ids"),

@@ -83,7 +83,9 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixing(spark: SparkSession, data_dir: str, weights: Weights | None = None) -> DataFrame:
     """Every document's place, if it has one, in a mixture that by default damps large sources."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
-    return Mixture(docs, tempered_weights(docs) if weights is None else weights).schedule()
+    if weights is None:
+        return Mixture(docs, tempered_weights(docs), periods=1).schedule()
+    return Mixture(docs, weights).schedule()
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ from math import ceil, floor
 
 import pytest
 
-from tablewright.llm.mixing import Mixture, period_slots, tempered_weights
+from tablewright.llm.mixing import Mixture, own_weights, period_slots, tempered_weights
+from tablewright.operators.partitioning import MAX_GROUP_ROWS
+from tablewright.scratch import materialize
 from tablewright.session import configured
 from tests.frames import frame, rows_of
 from tests.llm.corpus import with_clashing
@@ -36,11 +38,11 @@ def scheduled(spark, shares):
 
 
 def assert_mixed_as_wanted(docs, wanted):
-    rows = Mixture(docs, tempered_weights(docs)).schedule().drop("text").collect()
+    rows = Mixture(docs, tempered_weights(docs), periods=1).schedule().drop("text").collect()
     total, names = sum(wanted.values()), sorted(wanted, key=lambda name: name or "")
     slots = {name: [] for name in names}
     for row in sorted(rows, key=lambda row: row.block):
-        if row.kept and row.slot < total:
+        if row.kept:
             slots[row.source].append(row.slot)
     assert {name: len(own) for name, own in slots.items()} == wanted
     assert list(slots.values()) == simulated([wanted[name] for name in names])
@@ -53,9 +55,11 @@ def test_released_blocks_are_served_by_deadline(spark, shares):
     assert scheduled(spark, shares) == simulated(shares)
 
 
-def test_a_period_that_is_shared_between_tasks_keeps_its_order(spark, divided):
-    shares = [1, 23, 2, 1, 13, 7, 1, 1, 5, 3]
-    assert scheduled(spark, shares) == simulated(shares)
+@pytest.mark.parametrize(("scale", "group_rows"), [(1, "5"), (90, "100")])
+def test_a_period_that_is_shared_between_tasks_keeps_its_order(spark, divided, scale, group_rows):
+    shares = [1, 23 * scale, 2, 1, 13 * scale, 7 * scale, 1, 1, 5 * scale, 3]
+    with configured(spark, {MAX_GROUP_ROWS: group_rows}):
+        assert scheduled(spark, shares) == simulated(shares)
 
 
 def test_tiny_sources_beside_large_ones_keep_all_their_documents(spark):
@@ -131,11 +135,32 @@ def test_null_and_repeated_ids_each_get_a_position(spark):
     assert sorted(rows_of(positions)) == [(0,), (1,), (2,), (3,)]
 
 
+def test_the_rows_of_a_hot_id_are_shared_between_ranges(spark, divided):
+    rows = [(None, "a", n) for n in range(40)] + [(n // 2, "b", n) for n in range(20)]
+    docs = with_clashing(frame(spark, "doc_id bigint, source string, n int", rows), "slot _draw0")
+    mixture = Mixture(docs, own_weights(docs))
+    found = mixture.schedule().orderBy("position").collect()
+    assert [(row.position, row["_draw0"]) for row in found] == [(n, "mine") for n in range(60)]
+    assert mixture._located.groupBy("_range0").count().orderBy("count").tail(1)[0]["count"] < 10
+
+
+def test_one_period_keeps_the_wanted_counts_and_gives_its_order_back(spark):
+    docs = corpus(spark, {"hot": 4000, "a": 1, None: 1})
+    mixture = Mixture(docs, tempered_weights(docs), periods=1)
+    kept = materialize(mixture.selection())
+    assert kept.columns == docs.columns
+    assert dict(kept.groupBy("source").count().collect()) == {"hot": 2310, "a": 1, None: 1}
+    again = Mixture(kept, own_weights(kept), periods=1)
+    first, second = (one.schedule().where("kept").orderBy("position") for one in (mixture, again))
+    assert rows_of(first) == rows_of(second)
+
+
 def test_only_large_sources_are_damped(spark):
     docs = corpus(spark, {"hot": 1600, "a": 200, "b": 197, "rare": 2, None: 1})
     weights = tempered_weights(docs)
     assert dict(weights.collect()) == {"hot": 800, "a": 200, "b": 197, "rare": 2, None: 1}
-    assert Mixture(docs, weights).size >= 1200
+    assert Mixture(docs, weights, periods=1).size == 1200
+    assert Mixture(docs, weights, periods=2).size == Mixture(docs, weights).size >= 1200
 
 
 @pytest.mark.parametrize("rows", [[("a", -1)], [("a", None)], [("a", 1), ("a", 2)]], ids=str)

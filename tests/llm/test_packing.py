@@ -14,10 +14,12 @@ from tablewright.llm.packing import (
     pack_lengths,
     packed_sequences,
     packing_plan,
+    place_in_order,
     place_pieces,
     sum_of_squares,
 )
 from tablewright.llm.token_ids import WordEncoder
+from tablewright.sources.tables import read_table
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import awkward_texts, documents
 
@@ -89,6 +91,30 @@ def test_shards_share_no_sequence_and_ignore_the_partitioning(spark):
     assert sum(sizes) > 0.98 * 64 * len(sizes)
 
 
+def test_pieces_stay_in_the_window_of_their_position(spark):
+    ids = "if(id % 50 = 0, NULL, id) AS doc_id"
+    pieces = spark.range(3000).selectExpr(ids, "pmod(xxhash64(id), 64) + 1 AS length")
+    order = spark.range(3000).selectExpr("id AS doc_id", "2999 - id AS position")
+    plan = place_in_order(pieces, order.union(order), 64, 300).orderBy("sequence_id").collect()
+    assert len(plan) == 3000
+    assert max(sequence_sizes(plan)) == 64
+    assert all(abs(2999 - row.doc_id - n) < 330 for n, row in enumerate(plan) if row.doc_id)
+    lengths = np.reshape([row.length for row in plan], (10, 2, 150))
+    assert lengths[:, 0].mean() == pytest.approx(lengths[:, 1].mean(), rel=0.1)
+
+
+def test_the_sample_documents_are_cut_and_placed_whole(spark, sample_root, tokenizer_path):
+    folder = str(sample_root / "sf0.001")
+    rows = read_table(spark, folder, "documents").select("doc_id", "text").collect()
+    plan = queries.sequence_packing(spark, folder)
+    assert plan.columns == "doc_id piece start length ids_crc32 sequence_id offset".split()
+    plan, pieces = plan.collect(), expected_pieces(rows, tokenizer_path, 2048)
+    assert_same_rows(
+        (row[:5] for row in plan), [(*at, len(ids) // 4, zlib.crc32(ids)) for *at, ids in pieces]
+    )
+    assert max(sequence_sizes(plan)) == 2048
+
+
 def test_sequences_hold_the_ids_of_their_documents(spark, tokenizer_path):
     rows = [(1, "one two three " * 7), (2, None), (None, "no id"), (3, "twice"), (3, "twice")]
     found = []

@@ -3,9 +3,12 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from tablewright.llm.mixing import Mixture, own_weights
+from tablewright.llm.packing import pack_lengths
 from tablewright.scratch import materialize
 from tests.frames import frame
 from tests.llm.corpus import prose, with_clashing
@@ -37,11 +40,31 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert exact == Counter([*range(99), None, 104])
     assert near == Counter([*range(99), None])
     assert (near - mixed).keys() <= set(range(80))
-    # The hot source has 40 of 60 slots, and two more before the first small source is missed.
-    assert sum(mixed[doc_id] for doc_id in range(80)) == 42
+    assert sum(mixed[doc_id] for doc_id in range(80)) == 40
     assert (packed.keys(), packed[98] > 1) == (mixed.keys(), True)
 
 
+def test_every_prefix_of_the_sequences_holds_the_sources_in_their_weights(spark):
+    rng = random.Random(16)
+    # The sources differ so much in length that packing alone would take them one after the other.
+    sizes = {"long": (4000, 900, 1500), "middle": (3000, 200, 500), "short": (9000, 5, 60)}
+    texts = [(name, rng.randint(*words)) for name, (n, *words) in sizes.items() for _ in range(n)]
+    rows = [(n, " a" * words, "en", name) for n, (name, words) in enumerate(texts)]
+    mixed = materialize(corpus_pipeline.mix_sources(spark, frame(spark, SCHEMA, rows), ""))
+    plan = corpus_pipeline.pack_sequences(spark, mixed, "").orderBy("sequence_id").collect()
+
+    order = dict(Mixture(mixed, own_weights(mixed)).schedule()["doc_id", "position"].collect())
+    windows = [order[row.doc_id] // 2048 for row in plan]
+    assert windows == sorted(windows)
+    wanted, seen = Counter(texts[doc_id][0] for doc_id in order), Counter()
+    for length, row in enumerate(plan, 1):
+        seen[texts[row.doc_id][0]] += 1
+        deviation = max(abs(seen[name] - wanted[name] * length / len(plan)) for name in wanted)
+        assert deviation < (1 if length % 2048 == 0 else 200)
+    without_windows = pack_lengths(np.array([row.length for row in plan]), 2048).max() + 1
+    assert len({row.sequence_id for row in plan}) < 1.02 * without_windows
+
+
 def test_a_stopped_run_resumes_after_its_finished_stages(spark, tmp_path, monkeypatch):
     rows = [(1, "a b", "en", "x"), (2, "ab", "en", "x"), (3, "c", "en", "x")]
     frame(spark, SCHEMA, rows).write.parquet(str(tmp_path / "documents.parquet"))
