@@ -1,7 +1,8 @@
 """From raw documents to a plan of packed training sequences.
 
 Every stage takes the session, the documents that the stage before it kept and the folder of the
-input tables. All but the last return documents with the columns they were given.
+input tables. All but the last return documents with the columns they were given, whatever further
+ones there are. Every stage reads whole texts of any length, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.llm.exact_dedup import exact_copies
 from tablewright.llm.jaccard_join import jaccard_classes
 from tablewright.llm.language_id import keep_identified, train_language_model
-from tablewright.llm.mixing import Mixture, tempered_weights
+from tablewright.llm.mixing import Mixture, own_weights, tempered_weights
 from tablewright.llm.packing import packing_plan
 from tablewright.llm.queries import PACKING_TOKENIZER, SEQUENCE_TOKENS, tokenizer_file
 from tablewright.llm.selection import kept_documents
@@ -20,28 +21,50 @@ from tablewright.sources.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are in none of them."""
+    """Learn the languages from the labelled documents, and drop those that are in none of them.
+
+    Null and empty texts and those without a letter go. A null `lang` or id does not matter, and
+    repeated rows are judged alike.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the texts that are equal but for white space, and one of repeated rows."""
+    """Keep one of the texts that are equal but for white space, and one of repeated rows.
+
+    The longest text stays, then the smallest id. Null counts as empty; rows without an id all stay.
+    """
     return kept_documents(docs, exact_copies(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every class of near copies."""
+    """Keep the document with the smallest id of every class of near copies.
+
+    See `jaccard_classes` for null, empty and short texts. One row stays of those that repeat an id,
+    and all stay that have none.
+    """
     return kept_documents(docs, jaccard_classes(docs, threshold=0.8, words=5))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the sources that are larger than the mean, and interleave all of them evenly."""
-    return Mixture(docs, tempered_weights(docs)).documents()
+    """Keep the documents of one period of a mixture that damps the sources above the mean size.
+
+    Each source keeps exactly its weight. Null is a source of its own, texts play no role, and every
+    row counts, whether its id is null or repeated.
+    """
+    return Mixture(docs, tempered_weights(docs), periods=1).selection()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its training sequence and its place there."""
-    return packing_plan(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS)
+    """Give every piece of every document its training sequence and its place there.
+
+    Rising `sequence_id`s follow the mixture. A stored table has no order, but the documents of one
+    period hold their own weights, so their ids alone give that period's schedule back. A null or
+    empty text is one end token, and every row is packed, whether its id is null or repeated.
+    """
+    ids = docs.select("doc_id", "source")
+    order = Mixture(ids, own_weights(ids), periods=1).schedule()
+    return packing_plan(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, order=order)
 
 
 STAGES = [
