@@ -9,14 +9,17 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from tablewright.operators.inference import DATE_CANDIDATES
 from tablewright.plans.audit import queries as audit_queries
-from tablewright.plans.etl import write_typed_profile
+from tablewright.plans.etl import write_salvaged, write_typed_profile
+from tablewright.plans.intake import RawStore
 from tablewright.plans.postings import queries as posting_queries
 from tablewright.plans.postings.reports import POSTINGS_ETL
 from tablewright.plans.products import queries as product_queries
 from tablewright.plans.products.reports import PRODUCTS_ETL
 from tablewright.session import build_session
 from tablewright.sources.exports import CsvExports
+from tablewright.sources.releases import Releases
 from tablewright.sources.sinks import Output
 from tablewright.streaming import postings, products
 from tablewright.streaming.jobs import FILES_PER_BATCH
@@ -42,9 +45,36 @@ _SALARY_ESTIMATES = "salary-estimates"
 def _etl(spark: SparkSession, options: argparse.Namespace) -> int:
     job = _JOBS[options.kind]
     job = replace(job, layout=job.layout.keeping(*options.keep))
-    if options.date_format:
+    if options.date_format and not options.infer_dates:
         job = replace(job, clean=partial(job.clean, date_formats=options.date_format))
-    job.run(spark, options.input, Output(options.output, options.format), options.keep_all)
+    job.run(
+        spark,
+        options.input,
+        Output(options.output, options.format),
+        keep_all=options.keep_all,
+        infer_types=options.infer_types,
+        date_candidates=(options.date_format or DATE_CANDIDATES) if options.infer_dates else (),
+        salvage=options.salvage,
+    )
+    print(Releases(spark, Output(options.output)).current().path)
+    return 0
+
+
+def _release(spark: SparkSession, options: argparse.Namespace) -> int:
+    releases = Releases(spark, Output(options.output))
+    for path in releases.superseded() if options.superseded else [releases.current().path]:
+        print(path)
+    return 0
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> int:
+    store = RawStore(spark, options.store, _JOBS[options.kind].layout)
+    store.load(options.folder, options.delivery, options.salvage)
+    return 0
+
+
+def _salvage(spark: SparkSession, options: argparse.Namespace) -> int:
+    write_salvaged(spark, options.input, Output(options.output, options.format))
     return 0
 
 
@@ -56,7 +86,7 @@ def _profile(spark: SparkSession, options: argparse.Namespace) -> int:
 def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
     findings = CsvExports(spark, options.input, _JOBS[options.kind].layout).check()
     written = Output(options.output, options.format).write(findings, "File_Validation")
-    return 0 if written.where("status <> 'ok'").isEmpty() else 1
+    return 0 if written.where("status <> 'ok' OR damage IS NOT NULL").isEmpty() else 1
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -90,9 +120,13 @@ def _parser() -> argparse.ArgumentParser:
     exports.add_argument("input", help="a CSV file, a folder of them or a pattern")
     exports.add_argument("output", help="the folder in which datasets are written or replaced")
     exports.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    recovery = argparse.ArgumentParser(add_help=False)
+    recovery.add_argument(
+        "--salvage", action="store_true", help="quarantine the damaged lines of any malformed file"
+    )
 
     etl = commands.add_parser(
-        "etl", parents=[kind, exports], help="profile, clean and report on CSV exports"
+        "etl", parents=[kind, exports, recovery], help="profile, clean and report on CSV exports"
     )
     etl.add_argument("--keep", nargs="+", default=[], metavar="COLUMN", help="further columns")
     etl.add_argument("--keep-all", action="store_true", help="keep every column of every file")
@@ -102,8 +136,34 @@ def _parser() -> argparse.ArgumentParser:
         metavar="PATTERN",
         help="a further format of posting dates, such as MM/dd/yyyy; may be repeated",
     )
+    etl.add_argument(
+        "--infer-dates",
+        action="store_true",
+        help="find each file's date format, among those given or else the usual ones",
+    )
+    etl.add_argument(
+        "--infer-types", action="store_true", help="as --keep-all, but store numbers as numbers"
+    )
     etl.set_defaults(action=_etl)
 
+    release = commands.add_parser("release", help="print the folder of a job's current release")
+    release.add_argument("output", help="the folder into which the job publishes")
+    release.add_argument("--superseded", action="store_true", help="print those of earlier runs")
+    release.set_defaults(action=_release)
+
+    load = commands.add_parser(
+        "load", parents=[kind, recovery], help="add the exports not seen before to a raw table"
+    )
+    load.add_argument("folder", help="the folder of CSV files that was delivered")
+    load.add_argument("store", help="the folder of the raw table and its manifest")
+    load.add_argument("delivery", type=int, help="the delivery's number; a repeat changes nothing")
+    load.set_defaults(action=_load)
+
+    salvage = commands.add_parser(
+        "salvage", parents=[exports], help="part the intact records of CSV files from the damage"
+    )
+    salvage.set_defaults(action=_salvage)
+
     profile = commands.add_parser(
         "profile", parents=[exports], help="infer and describe the columns of any CSV files"
     )
@@ -143,7 +203,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     if options.command == "stream" and options.name == _SALARY_ESTIMATES and not options.history:
         parser.error(f"{_SALARY_ESTIMATES} needs --history")
-    if options.command == "etl" and options.date_format and options.kind != "postings":
+    reads_dates = options.command == "etl" and (options.date_format or options.infer_dates)
+    if reads_dates and options.kind != "postings":
         parser.error("only postings have dates")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = SparkSession.getActiveSession() or build_session(f"tablewright {options.command}")

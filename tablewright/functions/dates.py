@@ -10,6 +10,7 @@ _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,9})?"
 _ZONE = "(?:Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))"
 _ISO_8601 = rf"\A\s*+({_DATE}(?:[ T]{_TIME}{_ZONE}?)?)\s*+\z"
+_NUMERIC_PATTERN = "(?:yyyy|MM|dd)(?:[./-](?:yyyy|MM|dd)){2}"
 _ASCII_SPACE = " \t\n\v\f\r"
 _DATE_LENGTH = len("yyyy-MM-dd")
 _MINUTES_PER_DAY = 1440
@@ -45,6 +46,10 @@ def _as_text(day: Column) -> Column:
 def _formatted_day(text: Column, pattern: str) -> Column:
     """The UTC date, in the years 1 to 9999, of a text that is written in a Spark date pattern."""
     written = F.btrim(text, F.lit(_ASCII_SPACE))
+    if re.fullmatch(_NUMERIC_PATTERN, pattern):
+        # A failed parse costs an exception, so texts of another shape are kept from the parser.
+        shape = re.sub("[yMd]", "[0-9]", re.escape(pattern))
+        written = F.when(written.rlike(rf"\A{shape}\z"), written)
     if not re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern)):
         # Without a zone of its own, the text would be read in the session's.
         written, pattern = F.concat(written, F.lit("|Z")), f"{pattern}|X"
@@ -52,7 +57,8 @@ def _formatted_day(text: Column, pattern: str) -> Column:
     return F.when(F.year(day).between(1, 9999) & ~text.rlike(r"\+[0-9]{5}"), day)
 
 
-def _readings(text: Column, other_formats: Sequence[str]) -> dict[str, Column]:
+def date_readings(text: Column, other_formats: Sequence[str]) -> dict[str, Column]:
+    """The `yyyy-MM-dd` that a text stands for by `iso` and by each of `other_formats`, or null."""
     others = {pattern: _formatted_day(text, pattern).cast("string") for pattern in other_formats}
     return {"iso": _as_text(_iso_day(text)), **others}
 
@@ -62,12 +68,12 @@ def utc_date(text: Column, other_formats: Sequence[str] = ()) -> Column:
 
     `other_formats` are Spark date patterns, such as `MM/dd/yyyy`, tried in turn on the rest.
     """
-    return F.coalesce(*_readings(text, other_formats).values())
+    return F.coalesce(*date_readings(text, other_formats).values())
 
 
 def date_format_of(text: Column, other_formats: Sequence[str] = ()) -> Column:
     """The format by which `utc_date` reads a text: `iso`, one of `other_formats`, or null."""
-    readings = _readings(text, other_formats).items()
+    readings = date_readings(text, other_formats).items()
     return F.coalesce(*(F.when(F.isnotnull(day), name) for name, day in readings))
 
 

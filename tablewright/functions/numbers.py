@@ -15,6 +15,11 @@ def to_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(value) < math.inf), value)
 
 
+def is_whole_number(text: Column) -> Column:
+    """Whether a text is digits that fit a bigint, with an optional sign and outer white space."""
+    return text.rlike(r"\A\s*+[+-]?[0-9]++\s*+\z") & F.isnotnull(text.try_cast("bigint"))
+
+
 def to_grouped_number(text: Column) -> Column:
     """As `to_number`, for digits grouped by commas in any way: `2,417` or `1,23,456`."""
     return to_number(F.replace(text, F.lit(",")))

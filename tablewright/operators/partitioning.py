@@ -123,3 +123,25 @@ def slice_in_order(df: DataFrame, *order: Column | str) -> DataFrame:
 def task_per_slice(sliced: DataFrame) -> DataFrame:
     """Prepare for windows over slices, whose own hashing could put several into one task."""
     return sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), SLICE)
+
+
+def with_running_values(
+    sliced: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    values: Mapping[str, tuple[Callable[[Column | str], Column], Column]],
+) -> DataFrame:
+    """Add running aggregates within each group, whose rows are ordered by `SLICE` and `order`.
+
+    Each of `values` is `F.sum`, `F.min` or `F.max` with its argument. A slice is a window of its
+    own, whose first row stands for all the slices before it. `sliced` is read twice.
+    """
+    inputs = sliced.withColumns({name: value for name, (_, value) in values.items()})
+    totals = {name: combine(name) for name, (combine, _) in values.items()}
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    slices = inputs.groupBy(*keys, SLICE).agg(*(one.alias(name) for name, one in totals.items()))
+    carried = slices.withColumns({name: total.over(earlier) for name, total in totals.items()})
+    so_far = Window.partitionBy(*keys, SLICE).orderBy(order)
+    rows = inputs.unionByName(carried, allowMissingColumns=True)
+    running = rows.withColumns({name: total.over(so_far) for name, total in totals.items()})
+    return running.where(F.isnotnull(order))

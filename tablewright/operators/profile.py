@@ -10,6 +10,7 @@ from tablewright.functions.literals import constant, quoted
 from tablewright.functions.numbers import to_number
 from tablewright.functions.text import shortened
 from tablewright.operators.columns import metrics_long, select_numeric
+from tablewright.operators.inference import narrowest_type, widest_type
 from tablewright.operators.joins import lookup
 from tablewright.operators.statistics import STATISTICS, summarize
 from tablewright.scratch import checkpoint, materialize
@@ -146,12 +147,9 @@ def describe_inferred(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     numbers, and else `string`. The columns are those of `describe`.
     """
     value = F.col("value")
-    whole = value.rlike(r"\A\s*+[+-]?[0-9]++\s*+\z") & F.isnotnull(value.try_cast("bigint"))
-    numeric = F.isnull(value) | F.isnotnull(to_number(value))
-    data_type = F.when(F.every(whole), "bigint").when(F.every(numeric), "double")
     groups = materialize(
         values.groupBy(*keys).agg(
-            data_type.otherwise("string").alias("data_type"),
+            widest_type(narrowest_type(value)).alias("data_type"),
             F.count(value).alias("count"),
             F.count_if(F.isnull(value)).alias("missing_count"),
         )

@@ -27,6 +27,12 @@ def keep_first(df: DataFrame, keys: Sequence[str], *order: Column | str) -> Data
     return first_per_group(df, keys, order, 1, "_position").drop("_position")
 
 
+def fold_into_first(df: DataFrame, keys: Sequence[str], order: str, weight: str) -> DataFrame:
+    """As `keep_first`, but the row that stays takes on the summed `weight` of its whole group."""
+    first = F.min_by(F.struct(*map(quoted, df.columns)), order).withField(weight, F.sum(weight))
+    return df.groupBy(*keys).agg(first.alias("_first")).select("_first.*")
+
+
 def top_k(df: DataFrame, value: str, ties: str, k: int) -> DataFrame:
     """The `k` rows with the highest numeric `value`, with their `position` from 1.
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.partitioning import spread
 from tablewright.operators.sketches import sketch_profile
-from tablewright.sources.exports import bind_columns, check_files, file_records
+from tablewright.plans.etl import log_malformed
+from tablewright.sources.exports import archived_exports, check_files, file_records
 from tablewright.sources.sinks import Output
 from tablewright.sources.tables import POSTINGS, PRODUCTS, Layout, read_table
 
@@ -24,8 +25,10 @@ def _archived_records(spark: SparkSession, data_dir: str, table: str, layout: La
 
 
 def archived_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all archived product exports as one raw table."""
-    return bind_columns(_archived_records(spark, data_dir, "product_files", PRODUCTS), PRODUCTS)
+    """The records of all archived product exports as one raw table. Malformed ones are named."""
+    exports = archived_exports(read_table(spark, data_dir, "product_files"), PRODUCTS)
+    log_malformed(exports.malformed())
+    return exports.rows().drop("file")
 
 
 def archived_listing_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
-"""The course that both batch jobs take: read, profile, clean, report and write."""
+"""The course that both batch jobs take: read, profile, clean, report and publish."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -7,42 +8,94 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.concurrency import run_together
-from tablewright.functions.literals import quoted
-from tablewright.operators.profile import cells, profile_table
+from tablewright.operators.inference import read_dates_as_voted, vote_date_formats
+from tablewright.operators.joins import lookup
+from tablewright.operators.profile import profile_table
+from tablewright.plans import further_columns
+from tablewright.plans.further_columns import spread_further
+from tablewright.plans.ledger import Ledger, Losses
 from tablewright.plans.reports import Bundle
-from tablewright.scratch import materialize, scratch_scope
+from tablewright.scratch import materialize, materialized, scratch_scope
 from tablewright.session import configured
-from tablewright.sources.exports import FURTHER, POSITION, CsvExports, log_rejected
+from tablewright.sources.csv_records import split_cells
+from tablewright.sources.exports import FILE, POSITION, CsvExports, Exports
+from tablewright.sources.releases import Release, Releases
+from tablewright.sources.salvage import HEADER, KEPT
 from tablewright.sources.sinks import Output
 from tablewright.sources.tables import ROW_ID, Layout
 
 CLEANED_DATA = "Cleaned_Data"
+DATE_FORMATS = "Date_Formats"
+LEDGER = "Ledger"
+MALFORMED_FILES = "Malformed_Files"
 PROFILE = "Profile"
+QUARANTINED_LINES = "Quarantined_Lines"
 REJECTED_FILES = "Rejected_Files"
+SALVAGED_RECORDS = "Salvaged_Records"
+TYPE_CONFLICTS = "Type_Conflicts"
 TYPED_PROFILE = "Typed_Profile"
 
 # Headers that differ only in case name different columns.
 _EXACT_NAMES = {"spark.sql.caseSensitive": "true"}
+_LOGGED_FILES = 20
 
+_log = logging.getLogger(__name__)
 
-def _with_further_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Spread the `FURTHER` cells into columns. A name that is taken gets the suffix `.1`."""
-    taken, columns = set(rows.columns), []
-    for index, name in enumerate(names):
-        while name in taken:
-            name += ".1"
-        taken.add(name)
-        columns.append(f"{FURTHER}[{index}] AS {quoted(name)}")
-    return rows.selectExpr("*", *columns).drop(FURTHER)
 
+def _warn(files: DataFrame, message: str, *details: str) -> None:
+    """Warn about the first `files` by name. The written table lists them all."""
+    rows = files.orderBy("file").selectExpr("file", *details).take(_LOGGED_FILES + 1)
+    for row in rows[:_LOGGED_FILES]:
+        _log.warning(message, *row)
+    if len(rows) > _LOGGED_FILES:
+        _log.warning("There are more such files; the written report names them all.")
 
-def write_rejected(exports: CsvExports, output: Output) -> DataFrame:
+
+def log_rejected(rejected: DataFrame) -> None:
+    """Warn about the first files of `Exports.rejected`."""
+    _warn(rejected, "Rejected %s: %s", "coalesce('it lacks ' || missing_columns, 'it is empty')")
+
+
+def log_malformed(malformed: DataFrame) -> None:
+    """Warn about the first files of `Exports.malformed`."""
+    _warn(malformed, "Malformed %s (%s): %s lines quarantined", "damage", "quarantined_lines")
+
+
+def write_rejected(exports: Exports, output: Output) -> DataFrame:
     """Write the list of all files that give no rows, warn of them, and return it as written."""
     written = output.write(exports.rejected(), REJECTED_FILES)
-    log_rejected(written)
+    if exports.totals["rejected"]:
+        log_rejected(written)
     return written
 
 
+def _write_damage(exports: Exports, output: Output) -> None:
+    output.write(exports.quarantined(), QUARANTINED_LINES)
+    written = output.write(exports.malformed(), MALFORMED_FILES)
+    if exports.totals["malformed"]:
+        log_malformed(written)
+
+
+def write_file_reports(exports: Exports, output: Output) -> None:
+    """Write, and warn of, the rejected files, the malformed ones and their quarantined lines."""
+    steps = [lambda: write_rejected(exports, output), lambda: _write_damage(exports, output)]
+    run_together(exports.findings.sparkSession, steps)
+
+
+def write_salvaged(spark: SparkSession, input_path: str, output: Output) -> DataFrame:
+    """Write, and return, the `cells` of the intact records of any CSV files and their lost lines.
+
+    Each row has the `line` at which it starts and its `status`; see `salvage`. The quarantined
+    lines themselves and the list of the malformed files are written beside it.
+    """
+    with scratch_scope():
+        exports = CsvExports(spark, input_path, Layout(columns=()), salvage=True, by_lines=True)
+        _write_damage(exports, output)
+        cells = F.when(F.col("status") == KEPT, split_cells(F.col("text"))).alias("cells")
+        pieces = exports.pieces.where(F.col("status") != HEADER)
+        return output.write(pieces.select(*FILE, "line", "status", cells), SALVAGED_RECORDS)
+
+
 def write_typed_profile(spark: SparkSession, input_path: str, output: Output) -> DataFrame:
     """Write, and return, the inferred type and statistics of each column of any CSV files."""
     with scratch_scope():
@@ -60,61 +113,123 @@ def write_cleaned(cleaned: DataFrame, output: Output) -> DataFrame:
     return output.write(cleaned.drop(ROW_ID), CLEANED_DATA)
 
 
+def infer_dates(
+    exports: Exports, raw: DataFrame, candidates: Sequence[str], output: Output
+) -> tuple[DataFrame, DataFrame]:
+    """Read the `dates` of the stored rows of `exports` by the format that suits their file best.
+
+    Writes each accepted file's `vote_date_formats` and warns of the ambiguous ones. Returns the
+    rows, their dates now in ISO 8601 or null, and that report.
+    """
+    accepted = exports.findings.where(F.col("status") == "ok").select(*FILE)
+    ballots = raw.select(*FILE, "dates").unionByName(accepted, allowMissingColumns=True)
+    formats = output.write(vote_date_formats(ballots, FILE, "dates", candidates), DATE_FORMATS)
+    _warn(formats.where("ambiguous"), "The dates of %s are ambiguous; read as %s", "date_format")
+    return read_dates_as_voted(raw, formats, ["file"], "dates", candidates), formats
+
+
+def audit_release(spark: SparkSession, release: Release) -> DataFrame:
+    """A release's ledger, with the rows that are `stored` in it and that it has `reported`."""
+    stored = release.dataset(spark, CLEANED_DATA).select(F.count("*"))
+    reported = release.dataset(spark, "Basic_Info").where("metric = 'Total Rows'").select("value")
+    recounts = {"stored": stored.scalar(), "reported": reported.scalar()}
+    return release.dataset(spark, LEDGER).withColumns(recounts)
+
+
+def _infer_types(exports: Exports, raw: DataFrame, output: Output) -> DataFrame:
+    by_file = further_columns.file_types(exports, raw)
+    output.write(further_columns.type_conflicts(by_file), TYPE_CONFLICTS)
+    return by_file
+
+
 @dataclass(frozen=True)
 class EtlJob:
-    """A batch job, given by the columns of its input, its cleaning and its reports."""
+    """A batch job: the columns of its input, its cleaning, what that drops, and its reports."""
 
     layout: Layout
     clean: Callable[[DataFrame], DataFrame]
+    losses: Losses
     reports: Bundle
 
     def run(
-        self, spark: SparkSession, input_path: str, output: Output, keep_all: bool = False
+        self,
+        spark: SparkSession,
+        input_path: str,
+        output: Output,
+        keep_all: bool = False,
+        infer_types: bool = False,
+        date_candidates: Sequence[str] = (),
+        salvage: bool = False,
     ) -> DataFrame:
-        """Turn the CSV exports at `input_path` into datasets, and return the cleaned one.
+        """Turn the CSV exports at `input_path` into a release, and return its cleaned table.
 
-        Files that cannot be used are listed in `Rejected_Files` and do not stop the run. Every
-        dataset is replaced whole, so a rerun also repairs a run that stopped midway. With
-        `keep_all`, every column of any file passes through, and is null where a file lacks it.
-        Reading columns whose names differ only in case takes `spark.sql.caseSensitive`.
-        """
-        with scratch_scope(), configured(spark, _EXACT_NAMES if keep_all else {}):
-            exports = CsvExports(spark, input_path, self.layout, keep_all)
-
-            def process() -> DataFrame:
-                raw = materialize(exports.ordered_rows().drop(*POSITION))
-                return self.run_on(raw, output, exports.further_columns)
-
-            return run_together(spark, [process, lambda: write_rejected(exports, output)])[0]
+        Its `Ledger` accounts for every record, and a run whose counts do not add up is not
+        published. Nor is one that fails, so `Releases` shows the last complete run. Files that are
+        rejected or malformed are listed and do not stop the run; see `Exports` for `salvage`.
 
-    def run_on(self, raw: DataFrame, output: Output, further: Sequence[str] = ()) -> DataFrame:
-        """As `run`, for raw rows that are in a table already and ordered by their `ROW_ID`."""
-        spark = raw.sparkSession
+        With `keep_all`, every column of any file passes through as text, and is null where a file
+        lacks it. `infer_types` does the same, but stores a column as numbers if it holds nothing
+        else. Reading columns whose names differ only in case takes `spark.sql.caseSensitive`. With
+        `date_candidates`, each file's date format is inferred from among those and ISO 8601.
+        """
+        keep_all = keep_all or infer_types
+        with (
+            Releases(spark, output).staging() as release,
+            scratch_scope(),
+            configured(spark, _EXACT_NAMES if keep_all else {}),
+        ):
+            exports = CsvExports(spark, input_path, self._layout(infer_types), keep_all, salvage)
+            files, rejected = exports.totals["files"], exports.totals["rejected"]
+            ledger = Ledger(self.losses, run=release.number, files=files, rejected_files=rejected)
+            raw = ledger.store_raw(exports.ordered_rows(), materialize)
+            as_text = dict.fromkeys(exports.further_columns, "string")
+
+            def clean_and_report() -> DataFrame:
+                rows, types = raw, as_text
+                if date_candidates:
+                    rows, _ = infer_dates(exports, raw, date_candidates, release)
+                if infer_types:
+                    by_file = _infer_types(exports, raw, release)
+                    types = further_columns.column_types(exports, by_file)
+                cleaned = ledger.store_cleaned(rows.drop(*POSITION), self.clean, materialize)
+                cleaned = spread_further(cleaned, types)
+                written = ledger.write(cleaned, lambda rows: write_cleaned(rows, release))
+                self.reports.write(cleaned, release)
+                release.write(ledger.table(spark), LEDGER)
+                return written
 
-        def publish() -> DataFrame:
-            cleaned = materialize(_with_further_columns(self.clean(raw), further))
             steps = [
-                lambda: write_cleaned(cleaned, output),
-                lambda: self.reports.write(cleaned, output),
+                clean_and_report,
+                lambda: write_profile(spread_further(raw.drop(*POSITION), as_text), release),
+                lambda: write_file_reports(exports, release),
             ]
             return run_together(spark, steps)[0]
 
-        steps = [publish, lambda: write_profile(_with_further_columns(raw, further), output)]
-        return run_together(spark, steps)[0]
-
-    def load_all_columns(self, spark: SparkSession, input_path: str, output: Output) -> DataFrame:
-        """Write just `Cleaned_Data`, with all columns and each row's `file_id` and `record_no`.
+    @materialized
+    def load_all_columns(
+        self, spark: SparkSession, input_path: str, output: Output, infer_types: bool = False
+    ) -> DataFrame:
+        """Publish just `Cleaned_Data`, with all columns and each row's file and record number.
 
-        Returns the filled cells of the columns that are not required, as read back.
+        Returns the filled cells of the columns that are not required, as read back: each with its
+        `value`, or with `infer_types` as `typed_cells` gives it, beside its `file_types`.
         """
-        with configured(spark, _EXACT_NAMES):
-            with scratch_scope():
-                exports = CsvExports(spark, input_path, self.layout, keep_all=True)
-                write_rejected(exports, output)
-                cleaned = self.clean(exports.ordered_rows().drop("file"))
-                widened = _with_further_columns(cleaned, exports.further_columns)
-                written = write_cleaned(widened, output)
-            standard = set(cleaned.columns).difference(self.layout.optional)
-            extra = [name for name in written.columns if name not in standard]
-            found = cells(written, extra, "string", keep=["file_id", "record_no"])
-            return materialize(found.where(F.isnotnull("value")))
+        with Releases(spark, output).staging() as release, configured(spark, _EXACT_NAMES):
+            exports = CsvExports(spark, input_path, self._layout(True), keep_all=True)
+            write_file_reports(exports, release)
+            raw = materialize(exports.ordered_rows())
+            types = dict.fromkeys(exports.further_columns, "string")
+            if infer_types:
+                by_file = _infer_types(exports, raw, release)
+                types = further_columns.column_types(exports, by_file)
+            cleaned = self.clean(raw.withColumnRenamed("file", "source_file"))
+            written = write_cleaned(spread_further(cleaned, types), release)
+            cells = materialize(further_columns.typed_cells(written, types))
+        place = ("file_id", "record_no", "column_name")
+        if not infer_types:
+            return cells.select(*place, F.col("text_value").alias("value"))
+        typed = lookup(cells, by_file, [*FILE, "column_name"])
+        return typed.select(*place, "file_type", "data_type", *further_columns.VALUES.values())
+
+    def _layout(self, required_only: bool) -> Layout:
+        return self.layout.without_optional() if required_only else self.layout

@@ -19,6 +19,7 @@ from tablewright.operators.fill import fill_large_groups, fill_small_groups
 from tablewright.operators.impute import impute_large_groups, impute_small_groups
 from tablewright.operators.partitioning import Operator, by_group_size
 from tablewright.operators.tagging import tag_text
+from tablewright.plans.ledger import Losses
 from tablewright.plans.postings.rules import DESCRIPTION_RULES
 from tablewright.scratch import materialize
 from tablewright.sources.tables import POSTINGS, ROW_ID
@@ -48,6 +49,14 @@ def company_name(scraped: Column) -> Column:
     return strip(drop_trailing_number(scraped))
 
 
+def has_no_company() -> Column:
+    """Whether nothing is left of a raw posting's employer once it is cleaned."""
+    return F.isnull(blank_to_null(company_name(F.col("company"))))
+
+
+POSTING_LOSSES = Losses({"no_company": has_no_company})
+
+
 def clean_company(postings: DataFrame) -> DataFrame:
     """Clean the employer names, and drop the rows that are left without one."""
     named = with_columns_once(postings, {"company": company_name(F.col("company"))})

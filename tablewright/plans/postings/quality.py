@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.text import blank_to_null
 from tablewright.operators.quarantine import Check, failing_rows, unparsed
-from tablewright.plans.postings.cleaning import FIELDS, company_name
+from tablewright.plans.postings.cleaning import FIELDS, has_no_company
 
 
 def quarantined_postings(postings: DataFrame) -> DataFrame:
@@ -17,7 +16,7 @@ def quarantined_postings(postings: DataFrame) -> DataFrame:
     parsed = {name: parse(F.col(raw)) for name, (raw, parse) in FIELDS.items()}
     pays = parsed["amount"] > 0
     checks = {
-        "no_company": Check(F.isnull(blank_to_null(company_name(F.col("company")))), "company"),
+        "no_company": Check(has_no_company(), "company"),
         "bad_company_rating": unparsed("company_rating", parsed["company_rating"]),
         "bad_company_founded": unparsed("company_founded", parsed["company_founded"]),
         "bad_dates": unparsed("dates", parsed["dates"]),

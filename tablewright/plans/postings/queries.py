@@ -262,7 +262,7 @@ def salary_distribution(spark: SparkSession, data_dir: str, output: str | None =
 
 def salary_reports_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write both salary reports as one CSV folder per pay unit, and return their figures."""
-    written = SALARY_REPORTS.write(_salaries(spark, data_dir), Output.at(spark, output, "csv"))
+    written = SALARY_REPORTS.publish(_salaries(spark, data_dir), Output.at(spark, output, "csv"))
     return SALARY_REPORTS.stack(written)
 
 
@@ -294,7 +294,7 @@ def job_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the eleven posting reports, and return their figures as one table."""
     jobs = materialize(_jobs(spark, data_dir))
-    return JOB_REPORTS.stack(JOB_REPORTS.write(jobs, Output.at(spark, output)))
+    return JOB_REPORTS.stack(JOB_REPORTS.publish(jobs, Output.at(spark, output)))
 
 
 def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tablewright.operators.columns import metrics_long
 from tablewright.operators.ranking import frequencies, top_k
 from tablewright.operators.statistics import histogram, summarize
 from tablewright.plans.etl import EtlJob
-from tablewright.plans.postings.cleaning import clean_postings
+from tablewright.plans.postings.cleaning import POSTING_LOSSES, clean_postings
 from tablewright.plans.reports import Bundle, Report, technical_reports
 from tablewright.sources.tables import POSTINGS
 
@@ -106,4 +106,4 @@ JOB_REPORTS = Bundle(
     }
 )
 
-POSTINGS_ETL = EtlJob(POSTINGS, clean_postings, JOB_REPORTS)
+POSTINGS_ETL = EtlJob(POSTINGS, clean_postings, POSTING_LOSSES, JOB_REPORTS)

@@ -1,12 +1,13 @@
 """From raw listings to one typed, priced row per product."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.money import percent_off, price_amount, price_currency
 from tablewright.functions.numbers import to_grouped_number, to_number
 from tablewright.operators.columns import require_columns, with_columns_once
-from tablewright.operators.ranking import keep_first
+from tablewright.operators.ranking import fold_into_first, keep_first
+from tablewright.plans.ledger import RECORDS, Losses
 from tablewright.sources.tables import PRODUCTS, ROW_ID
 
 PRICES = ("discount_price", "actual_price")
@@ -49,6 +50,14 @@ def drop_unpriced(parsed: DataFrame) -> DataFrame:
     return parsed.dropna(how="all", subset=list(PRICES))
 
 
+def is_unpriced() -> Column:
+    """Whether neither price of a raw listing has an amount."""
+    return F.isnull(F.coalesce(*(PARSERS[name](F.col(name)) for name in PRICES)))
+
+
+PRODUCT_LOSSES = Losses({"unpriced": is_unpriced}, folded="duplicate_name")
+
+
 def add_measures(priced: DataFrame) -> DataFrame:
     """Add the discount, and the revenue and cost of it if every rating stands for one sale."""
     offer, list_price, sold = F.col("discount_price"), F.col("actual_price"), F.col("no_of_ratings")
@@ -76,4 +85,6 @@ def priced_listings(listings: DataFrame) -> DataFrame:
 def clean_products(listings: DataFrame) -> DataFrame:
     """The first priced listing of each name, by `ROW_ID`. Null names count as one name."""
     require_columns(listings, [ROW_ID, *PRODUCTS.required])
+    if RECORDS in listings.columns:
+        return fold_into_first(priced_listings(listings), ["name"], ROW_ID, RECORDS)
     return keep_first(priced_listings(listings), ["name"], ROW_ID)

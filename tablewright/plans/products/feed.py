@@ -2,9 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.dates import utc_day
 from tablewright.operators.joins import lookup
 from tablewright.operators.periods import trailing_aggregates, value_history
 from tablewright.operators.ranking import keep_first
@@ -44,12 +45,12 @@ def refresh_catalogue(
     return catalogue.read()
 
 
-def _observations(feed: DataFrame) -> DataFrame:
-    """Both prices of each named product at each time that it was fetched."""
+def _observations(feed: DataFrame, *also: str) -> DataFrame:
+    """Both prices, and `also` other columns, of each named product at each time it was fetched."""
     return (
         priced_listings(feed.dropna(subset=["name"]))
         .groupBy("name", "fetched_at")
-        .agg(*(F.max_by(price, ROW_ID).alias(price) for price in PRICES))
+        .agg(*(F.max_by(name, ROW_ID).alias(name) for name in (*PRICES, *also)))
     )
 
 
@@ -87,3 +88,35 @@ def verify_discounts(feed: DataFrame, past: timedelta = timedelta(days=7)) -> Da
         (lowest - offer).alias("real_saving"),
         verdict.alias("verdict"),
     )
+
+
+def daily_price_index(feed: DataFrame) -> DataFrame:
+    """A chained Jevons index of the offer prices of each main category, which starts at 100.
+
+    A product's last positive offer of a UTC day gives its price and category for that day. The
+    `daily_ratio` is the geometric mean of the price changes of the `matched` products: those that
+    were in the category the day before too. So products that enter or leave do not move the index.
+    """
+    offers = _observations(feed, "main_category").where(F.col("discount_price") > 0)
+    closing = offers.groupBy("name", utc_day("fetched_at").alias("day")).agg(
+        F.max_by("main_category", "fetched_at").alias("main_category"),
+        F.max_by(F.log("discount_price"), "fetched_at").alias("log_price"),
+    )
+    # Both windows hold one row per day, however often a product is crawled.
+    before = F.lag(F.struct(*closing.columns)).over(Window.partitionBy("name").orderBy("day"))
+    so_far = Window.partitionBy("main_category").orderBy("day")
+    stayed = F.equal_null("main_category", "before.main_category")
+    is_matched = stayed & (F.date_diff("day", "before.day") == 1)
+    change = F.when(is_matched, F.col("log_price") - F.col("before.log_price"))
+    return (
+        closing.withColumn("before", before)
+        .groupBy("main_category", "day")
+        .agg(
+            F.count("*").alias("products"),
+            F.count(change).alias("matched"),
+            F.zeroifnull(F.avg(change)).alias("log_ratio"),
+        )
+        .withColumn("daily_ratio", F.exp("log_ratio"))
+        .withColumn("price_index", 100 * F.exp(F.sum("log_ratio").over(so_far)))
+        .drop("log_ratio")
+    )

@@ -1,4 +1,4 @@
-"""The product jobs, run on the Parquet tables `product_listings` and `product_feed` in a folder.
+"""The product jobs, run on the tables `product_listings`, `product_feed` and `product_files`.
 
 Jobs that write take an `output` folder; without one they write to scratch space.
 """
@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from tablewright.functions.money import price_currency
 from tablewright.functions.text import null_tokens
 from tablewright.operators import columns, profile
+from tablewright.operators.changes import change_set
 from tablewright.operators.partitioning import spread
 from tablewright.operators.ranking import keep_first
 from tablewright.plans import etl
 from tablewright.plans.products import analysis, cleaning, feed, matching, models, quality, reports
 from tablewright.scratch import checkpoint, materialize
+from tablewright.sources.exports import archived_exports, with_row_order
+from tablewright.sources.releases import Releases
 from tablewright.sources.sinks import Output
 from tablewright.sources.tables import PRODUCTS, ROW_ID, read_table
 
@@ -39,7 +42,7 @@ def _stored(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
 
 def _report(spark: SparkSession, data_dir: str, output: Output) -> DataFrame:
     products = materialize(clean_products(spark, data_dir))
-    return reports.PRODUCT_REPORTS.stack(reports.PRODUCT_REPORTS.write(products, output))
+    return reports.PRODUCT_REPORTS.stack(reports.PRODUCT_REPORTS.publish(products, output))
 
 
 def listings_without_missing_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,8 +198,9 @@ def price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_cleaned(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the cleaned catalogue without its row order, and return it as written."""
-    return etl.write_cleaned(clean_products(spark, data_dir), Output.at(spark, output))
+    """Publish the cleaned catalogue without its row order, and return it as written."""
+    with Releases(spark, Output.at(spark, output)).staging() as release:
+        return etl.write_cleaned(clean_products(spark, data_dir), release)
 
 
 def product_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -270,6 +274,19 @@ def verify_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.verify_discounts(_feed(spark, data_dir))
 
 
+def daily_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each main category's price level from day to day, comparing like with like."""
+    return feed.daily_price_index(_feed(spark, data_dir))
+
+
+def catalogue_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write, and return, the products that the archived exports add, remove or change."""
+    exports = archived_exports(read_table(spark, data_dir, "product_files"), PRODUCTS)
+    new = cleaning.clean_products(with_row_order(exports.rows()))
+    changes = change_set(clean_products(spark, data_dir).drop(ROW_ID), new, ["name"])
+    return Output.at(spark, output).write(changes, "Catalogue_Changes")
+
+
 def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's sub-category as learned from the names."""
     return models.predict_category(clean_products(spark, data_dir))

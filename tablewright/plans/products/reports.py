@@ -11,7 +11,7 @@ from tablewright.operators.quantiles import medians
 from tablewright.operators.ranking import top_k
 from tablewright.operators.statistics import histogram
 from tablewright.plans.etl import EtlJob
-from tablewright.plans.products.cleaning import clean_products
+from tablewright.plans.products.cleaning import PRODUCT_LOSSES, clean_products
 from tablewright.plans.reports import Bundle, Report, technical_reports
 from tablewright.sources.tables import PRODUCTS, ROW_ID
 
@@ -86,4 +86,4 @@ PRODUCT_REPORTS = Bundle(
     }
 )
 
-PRODUCTS_ETL = EtlJob(PRODUCTS, clean_products, PRODUCT_REPORTS)
+PRODUCTS_ETL = EtlJob(PRODUCTS, clean_products, PRODUCT_LOSSES, PRODUCT_REPORTS)

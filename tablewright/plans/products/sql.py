@@ -1,6 +1,7 @@
 """The results of the product queries, stated in DuckDB SQL."""
 
 from tablewright.plans import sql
+from tablewright.plans.audit.sql import ARCHIVED_LISTINGS
 from tablewright.sources.tables import PRODUCTS
 
 _TYPES = {
@@ -270,7 +271,8 @@ QUALIFY row_number() OVER (PARTITION BY name ORDER BY fetched_at DESC NULLS LAST
 """)
 
 _OBSERVED = f"""
-SELECT name, fetched_at, discount_price, actual_price, [discount_price, actual_price] AS prices
+SELECT name, fetched_at, main_category, discount_price, actual_price,
+    [discount_price, actual_price] AS prices
 FROM ({priced("product_feed")}) WHERE name IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY name, fetched_at ORDER BY row_id DESC) = 1"""
 
@@ -301,3 +303,37 @@ SELECT name, CAST(run AS INTEGER) AS version, discount_price, actual_price,
     lead(min(fetched_at)) OVER (PARTITION BY name ORDER BY run) AS valid_to,
     count(*) AS observations
 FROM numbered GROUP BY name, run, discount_price, actual_price"""
+
+DAILY_PRICE_INDEX = f"""
+WITH closing AS (
+    SELECT name, main_category, CAST(fetched_at AS DATE) AS day, discount_price AS price
+    FROM ({_OBSERVED}) WHERE discount_price > 0
+    QUALIFY row_number() OVER (PARTITION BY name, day ORDER BY fetched_at DESC) = 1),
+days AS (
+    SELECT own.main_category, own.day, count(*) AS products, count(earlier.price) AS matched,
+        coalesce(geomean(own.price / earlier.price), 1) AS daily_ratio
+    FROM closing own LEFT JOIN closing earlier
+        ON earlier.name = own.name AND earlier.day = own.day - 1
+        AND earlier.main_category IS NOT DISTINCT FROM own.main_category
+    GROUP BY ALL)
+SELECT *, 100 * product(daily_ratio) OVER (PARTITION BY main_category ORDER BY day) AS price_index
+FROM days"""
+
+FIRST_PRICED_RECORDS = f"""
+{priced(f"({ARCHIVED_LISTINGS})")}
+QUALIFY row_number() OVER (PARTITION BY name ORDER BY file_id, record_no) = 1"""
+
+_COMPARED = [name for name in _TYPES if name != "name"]
+_DIFFERING = ", ".join(f"if(o.{c} IS DISTINCT FROM n.{c}, '{c}', NULL)" for c in _COMPARED)
+
+CATALOGUE_CHANGES = f"""
+SELECT * FROM (
+    SELECT coalesce(n.name, o.name) AS name,
+        CASE WHEN o.row_id IS NULL THEN 'added' WHEN n.file_id IS NULL THEN 'removed'
+             ELSE 'changed' END AS change,
+        if(change = 'changed', [c FOR c IN [{_DIFFERING}] IF c IS NOT NULL], NULL)
+            AS changed_columns,
+        {", ".join(f"if(change = 'removed', o.{c}, n.{c}) AS {c}" for c in _COMPARED)}
+    FROM ({CLEAN_PRODUCTS}) o
+    FULL JOIN ({FIRST_PRICED_RECORDS}) n ON o.name IS NOT DISTINCT FROM n.name)
+WHERE changed_columns IS DISTINCT FROM []"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablewright.concurrency import run_together
 from tablewright.operators.columns import select_numeric
 from tablewright.operators.profile import basic_info, cells, null_counts, numeric_stats, type_counts
+from tablewright.sources.releases import Releases
 from tablewright.sources.sinks import Output
 from tablewright.sources.tables import ROW_ID
 
@@ -59,6 +60,11 @@ class Bundle:
         """Write every report under its name, side by side, and return them as written."""
         return self._each(table, lambda name, df: output.write(df, name, self.reports[name].per))
 
+    def publish(self, table: DataFrame, output: Output) -> dict[str, DataFrame]:
+        """`write` the reports as one release, so that a failure leaves the earlier ones whole."""
+        with Releases(table.sparkSession, output).staging() as release:
+            return self.write(table, release)
+
     def _each(
         self, table: DataFrame, finish: Callable[[str, DataFrame], DataFrame]
     ) -> dict[str, DataFrame]:

@@ -2,8 +2,11 @@
 
 The dialect: commas, LF or CRLF endings, doubled quotes and line breaks inside quoted cells, and
 literal backslashes. A quote opens a cell only at its start, so `10" screen` is plain text. A
-byte-order mark and empty lines are skipped. A record with a quote that is never closed is the last
-of its file, and only its first line is kept.
+byte-order mark and empty lines are skipped. Cutting stops at a record with a quote that is never
+closed, of which it gives the first line; `salvage` takes such files over.
+
+A record is sound if each field is wholly quoted or holds neither a quote nor a carriage return. A
+carriage return at the very end of a file counts as a line ending.
 """
 
 from pyspark.sql import Column
@@ -31,6 +34,11 @@ _SKIPPED = r"(?:\A\x{FEFF})?+(?:\r?\n)*+(?!\r?\z)"
 _RECORD = rf"\G{_SKIPPED}({_CLOSED_RECORD}|[^\n]*+())(?:\2(?s:.*+))?"
 _FIELD = rf',("{_INSIDE_QUOTES}(?="(?:,|\z))|{_CELL})"?'
 _ENDS_INSIDE_QUOTES = rf'\A(?:{_CELL},)*+"{_INSIDE_QUOTES}\z'
+_SOUND_FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",\r\n]*+)'
+_SOUND_FILE = rf"\A\x{{FEFF}}?+(?:{_SOUND_FIELD}(?:,|\r?\n))*+{_SOUND_FIELD}\r?\z"
+_SOUND_FIRST_LINE = rf'\A(?:{_SOUND_FIELD},)*+(?:{_SOUND_FIELD}\r?|"{_INSIDE_QUOTES})\z'
+
+UNCLOSED_QUOTE, STRAY_CHARACTER = "unclosed_quote", "stray_character"
 
 
 def split_records(content: Column) -> Column:
@@ -66,3 +74,16 @@ def split_cells(record: Column) -> Column:
 def ends_inside_quotes(line: Column) -> Column:
     """Whether a line that begins a record leaves a quoted cell open."""
     return line.rlike(_ENDS_INSIDE_QUOTES)
+
+
+def separators_if_sound(line: Column) -> Column:
+    """The number of commas between the fields of a line, if a sound record can begin with it."""
+    commas = F.length(F.regexp_replace(line, '"[^"]*+"?|[^,"]++', ""))
+    return F.when(line.rlike(_SOUND_FIRST_LINE), commas)
+
+
+def damage(content: Column) -> Column:
+    """Null if all records of a text are sound, else `UNCLOSED_QUOTE` or `STRAY_CHARACTER`."""
+    is_unclosed = ends_inside_quotes(F.try_element_at(split_records(content), F.lit(-1)))
+    kind = F.when(is_unclosed, UNCLOSED_QUOTE).otherwise(STRAY_CHARACTER)
+    return F.when(~content.rlike(_SOUND_FILE), kind)

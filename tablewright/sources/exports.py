@@ -6,9 +6,8 @@ says, the `record_no`, the `cells` and the number of `fields`. The header is rec
 file without data still has a row. `check_files` and `bind_columns` take that table.
 """
 
-import logging
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,25 +16,36 @@ from tablewright.functions.literals import constant, quoted
 from tablewright.functions.text import blank_to_null, null_tokens
 from tablewright.operators.columns import with_columns_once
 from tablewright.operators.joins import lookup
+from tablewright.operators.partitioning import spread
 from tablewright.operators.profile import describe_inferred
 from tablewright.operators.ranking import number_in_order
 from tablewright.scratch import materialize
-from tablewright.sources.csv_records import count_fields, first_record, split_cells, split_records
-from tablewright.sources.files import input_files
+from tablewright.sources.csv_records import (
+    UNCLOSED_QUOTE,
+    count_fields,
+    damage,
+    first_record,
+    split_cells,
+    split_records,
+)
 from tablewright.sources.large_csv import shared_records
+from tablewright.sources.listing import input_files
+from tablewright.sources.salvage import KEPT, QUARANTINED, salvage_counts, salvage_lines
 from tablewright.sources.tables import ROW_ID, Layout
 
-POSITION = ("file_id", "file", "record_no")
+FILE = ("file_id", "file")
+POSITION = (*FILE, "record_no")
 # The cells of the columns that the layout does not name, as one array.
 FURTHER = "_further"
 
 _RECORD_COLUMNS = ("header", "record_no", "cells", "fields")
-_LOGGED_FILES = 20
+_LINE = ("place", "text")
+_PIECES = "file_id bigint, file string, line bigint, status string, text string"
+# Up to this many files are picked out of a scan by name, which spares it reading the others.
+_NAMED_FILES = 500
 # The endings of the files that Spark inflates, whose size on disk says little.
 _COMPRESSED = r"(?i)\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
-_log = logging.getLogger(__name__)
-
 
 def _header(layout: Layout) -> Column:
     """What a header's `cells` say: the layout's `absent` columns and all their `indexes`."""
@@ -65,19 +75,22 @@ def file_records(files: DataFrame, layout: Layout) -> DataFrame:
     return _with_cells(numbered, F.col("_text")).drop("content", "_index", "_text")
 
 
+def _verdict() -> list[Column]:
+    """The aggregates `status` and `missing_columns` over the records of a file."""
+    missing = F.max(F.when(F.col("record_no") == 0, F.array_join("header.absent", ", ")))
+    status = F.when(missing == "", "ok").when(missing != "", "missing_columns").otherwise("empty")
+    return [status.alias("status"), blank_to_null(missing).alias("missing_columns")]
+
+
 def check_files(records: DataFrame) -> DataFrame:
     """One row per file with its `status`: `ok`, `missing_columns` or `empty`.
 
     Also names the `missing_columns`, and counts the `records` and those with fewer or more
     fields than the header.
     """
-    is_data = F.col("record_no") > 0
-    missing = F.max(F.when(~is_data, F.array_join("header.absent", ", ")))
-    status = F.when(missing == "", "ok").when(missing != "", "missing_columns").otherwise("empty")
     return records.groupBy(*_file_columns(records)).agg(
-        status.alias("status"),
-        blank_to_null(missing).alias("missing_columns"),
-        F.count_if(is_data).alias("records"),
+        *_verdict(),
+        F.count_if(F.col("record_no") > 0).alias("records"),
         F.count_if(F.col("fields") < F.col("header.fields")).alias("short_records"),
         F.count_if(F.col("fields") > F.col("header.fields")).alias("long_records"),
     )
@@ -108,7 +121,8 @@ def with_row_order(rows: DataFrame) -> DataFrame:
     return rows.select(F.struct(*POSITION).alias(ROW_ID), *data)
 
 
-def _with_file_id(files: DataFrame) -> DataFrame:
+def with_file_id(files: DataFrame) -> DataFrame:
+    """Put a `file_id` in front: the number with which the name of the `file` begins, or 0."""
     number = F.regexp_substr(F.substring_index("file", "/", -1), F.lit(r"\A-?[0-9]+"))
     return files.select(F.zeroifnull(number.try_cast("bigint")).alias("file_id"), "*")
 
@@ -116,38 +130,50 @@ def _with_file_id(files: DataFrame) -> DataFrame:
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files of no bytes in `folder`, which scans skip, as `CsvExports.rejected` lists them."""
     scan = spark.read.format("binaryFile").load(folder)
-    files = _with_file_id(input_files(scan).subtract(scan.select("_metadata.file_path")))
+    files = with_file_id(input_files(scan, folder).subtract(scan.select("_metadata.file_path")))
     return files.selectExpr("*", "'empty' AS status", "string(NULL) AS missing_columns")
 
 
-class CsvExports:
-    """The UTF-8 CSV files at `path`, which is a file, a folder, a pattern or a list of these.
+class Exports:
+    """CSV exports that a table holds whole, each with its `file_id`, `file` and `content`.
 
-    A file is identified by its path in `file`, and by `file_id`: the number with which its name
-    begins, or 0. Exports are ordered by that number and then by path.
+    A file with a record that is not sound is malformed. A stray quote or carriage return is read as
+    plain text, unless `salvage` is asked for. A file with a quote that is never closed is always
+    salvaged, as its later records would be lost otherwise. Its intact records are then numbered by
+    their line, and its other lines quarantined. `by_lines` takes even sound files that way.
 
-    Size decides only how the work is divided. A plain file of up to `one_value_bytes` is cut as
-    one text, which yields its header and record numbers in one reading. Larger and compressed
-    ones are read by lines and shared between tasks. A single record must fit in memory.
+    `findings` has each file's `status`, `missing_columns` and `damage`, and `totals` counts the
+    `files` and those that are `rejected`, `malformed` and `salvaged`. `pieces` is what
+    `salvage_lines` makes of the last.
     """
 
+    _large: Sequence[DataFrame] = ()
+
     def __init__(
         self,
-        spark: SparkSession,
-        path: str | Sequence[str],
+        whole: DataFrame,
         layout: Layout,
         keep_all: bool = False,
-        one_value_bytes: int = 8 << 20,
+        salvage: bool = False,
+        by_lines: bool = False,
     ) -> None:
-        self._layout = layout
-        self._keep_all = keep_all
-        compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
-        self._is_large = compressed | (F.col("_metadata.file_size") > one_value_bytes)
-        self._lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        whole = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-        small = whole.where(~self._is_large).select("_metadata.file_path", "value")
-        self._small = _with_file_id(small.toDF("file", "content"))
-        self._large = self._read_large()
+        self._small, self._layout, self._keep_all = whole, layout, keep_all
+        self.findings = materialize(self._findings())
+        is_malformed = F.isnotnull("damage")
+        is_unclosed = F.equal_null("damage", F.lit(UNCLOSED_QUOTE))
+        is_salvaged = F.lit(by_lines) | (is_malformed if salvage else is_unclosed)
+        self.totals = self.findings.select(
+            F.count("*").alias("files"),
+            F.count_if(F.col("status") != "ok").alias("rejected"),
+            F.count_if(is_malformed).alias("malformed"),
+            F.count_if(is_salvaged).alias("salvaged"),
+        ).first()
+        self._salvaged = self.findings.where(is_salvaged).select("file")
+        self.pieces = whole.sparkSession.createDataFrame([], _PIECES).limit(0)
+        if self.totals["salvaged"]:
+            self._salvaged = materialize(self._salvaged)
+            pieces = salvage_lines(self._lines_of(self._salvaged))
+            self.pieces = lookup(pieces, self.findings.select(*FILE), ["file"])
 
     @cached_property
     def further_columns(self) -> list[str]:
@@ -159,7 +185,7 @@ class CsvExports:
         if not self._keep_all:
             return []
         first = F.min(F.struct("file_id", "file", "position")).alias("first")
-        names = self._further_fields.groupBy("name").agg(first).select("first", "name")
+        names = self.further_fields.groupBy("name").agg(first).select("first", "name")
         return [name for _, name in sorted(names.collect())]
 
     def rows(self) -> DataFrame:
@@ -169,13 +195,13 @@ class CsvExports:
             own = F.map_from_entries(F.collect_list(F.struct("name", "position"))).alias("own")
             names = constant(self.further_columns, "array<string>")
             positions = F.transform(names, lambda name: F.col("own")[name]).alias(FURTHER)
-            by_file = self._further_fields.groupBy("file").agg(own).select("file", positions)
+            by_file = self.further_fields.groupBy("file").agg(own).select("file", positions)
             records = lookup(records, materialize(by_file), ["file"])
         return bind_columns(records, self._layout)
 
     def ordered_rows(self) -> DataFrame:
         """The `rows` with a `ROW_ID` of two numbers that sorts as their `POSITION` does."""
-        rows, files = self.rows(), self._files()
+        rows, files = self.rows(), self.findings.select(*FILE)
         if files.groupBy("file_id").count().where("count > 1").isEmpty():
             rows = rows.withColumn(ROW_ID, F.col("file_id"))
         else:
@@ -185,12 +211,24 @@ class CsvExports:
 
     def rejected(self) -> DataFrame:
         """The files that give no rows because they are empty or lack a required column."""
-        rejected = self._check(self._headers()).where(F.col("status") != "ok")
-        return rejected.select("file_id", "file", "status", "missing_columns")
+        return self.findings.where(F.col("status") != "ok").drop("damage")
+
+    def malformed(self) -> DataFrame:
+        """The files with `damage`, their `quarantined_lines` and, if salvaged, `kept_records`."""
+        files = self.findings.where(F.isnotnull("damage")).select(*FILE, "damage")
+        counted = lookup(files, salvage_counts(self.pieces, ["file"]), ["file"])
+        return counted.fillna(0, "quarantined_lines")
+
+    def quarantined(self) -> DataFrame:
+        """The unchanged `text` of every `line` that salvaging gave up, with its file."""
+        return self.pieces.where(F.col("status") == QUARANTINED).select(*FILE, "line", "text")
 
     def check(self) -> DataFrame:
-        """The findings of `check_files` for every file."""
-        return self._check(self._records())
+        """The findings of `check_files` for every file, and its `damage`."""
+        # Scans skip files of no bytes, so every listed file is given a record 0 of its own.
+        listed = self.findings.select(*FILE, F.lit(0).alias("record_no"))
+        checked = check_files(self._records().unionByName(listed, allowMissingColumns=True))
+        return lookup(checked, self.findings.select("file", "damage"), ["file"])
 
     def typed_profile(self) -> DataFrame:
         """`describe_inferred` for every header field of every file, accepted or not."""
@@ -206,28 +244,40 @@ class CsvExports:
         without_records = {"data_type": "string", "count": 0, "missing_count": 0}
         return described.withColumn("distinct_count", distinct).fillna(without_records)
 
-    def _read_large(self) -> list[DataFrame]:
-        lines = self._lines.where(self._is_large)
-        if lines.isEmpty():
-            return []
-        records = _with_cells(shared_records(lines), F.col("record"))
-        firsts = _with_file_id(records.where(F.col("record_no") == 0))
-        headers = materialize(firsts.select("file_id", "file", _header(self._layout)))
-        return [lookup(records, headers, ["file"]).select("file_id", "file", *_RECORD_COLUMNS)]
-
     def _files(self) -> DataFrame:
-        return _with_file_id(input_files(self._lines))
+        return self._small.select(*FILE)
+
+    def _lines_of(self, files: DataFrame) -> DataFrame:
+        lines = F.split(F.regexp_replace("content", r"\A\x{FEFF}", ""), "\n")
+        chosen = self._small.join(files, "file", "left_semi")
+        return chosen.select("file", F.lit(0).alias("split"), F.posexplode(lines).alias(*_LINE))
+
+    def _findings(self) -> DataFrame:
+        content, listed = F.col("content"), self._files().withColumn("record_no", F.lit(0))
+        judged = {"damage": damage(content), "content": first_record(content)}
+        parts = [file_records(self._small.withColumns(judged), self._layout), *self._large, listed]
+        records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        return records.groupBy(*FILE).agg(*_verdict(), F.max("damage").alias("damage"))
 
     def _records(self) -> DataFrame:
-        return reduce(DataFrame.unionByName, self._large, file_records(self._small, self._layout))
+        large = (records.drop("damage") for records in self._large)
+        records = reduce(DataFrame.unionByName, large, file_records(self._small, self._layout))
+        if not self.totals["salvaged"]:
+            return records
+        headers = materialize(lookup(self._headers(), self._salvaged, ["file"], "left_semi"))
+        kept = self.pieces.where(F.col("status") == KEPT).withColumnRenamed("line", "record_no")
+        kept = lookup(_with_cells(kept, F.col("text")), headers.select("file", "header"), ["file"])
+        sound = lookup(records, self._salvaged, ["file"], "left_anti")
+        return sound.union(headers).union(kept.select(records.columns))
 
     def _headers(self) -> DataFrame:
         first_lines = self._small.withColumn("content", first_record(F.col("content")))
-        large = (records.where(F.col("record_no") == 0) for records in self._large)
+        large = (records.where(F.col("record_no") == 0).drop("damage") for records in self._large)
         return reduce(DataFrame.unionByName, large, file_records(first_lines, self._layout))
 
     @cached_property
-    def _further_fields(self) -> DataFrame:
+    def further_fields(self) -> DataFrame:
+        """The `position` and `name` of each of the `further_columns` in each accepted file."""
         # A file whose lines end in a bare CR is one long header, and its cells are no names.
         one_line = ~F.exists("cells", lambda cell: cell.rlike(r"\r(?!\n)"))
         headers = self._headers().where((F.array_size("header.absent") == 0) & one_line)
@@ -240,17 +290,66 @@ class CsvExports:
         known = F.col("name").isin(*self._layout.columns, *self._layout.ignored)
         return materialize(named.where(~known))
 
-    def _check(self, records: DataFrame) -> DataFrame:
-        # Scans skip files of no bytes, so every listed file is given a record 0 of its own.
-        listed = self._files().withColumn("record_no", F.lit(0))
-        return check_files(records.unionByName(listed, allowMissingColumns=True))
-
-
-def log_rejected(rejected: DataFrame) -> None:
-    """Warn about the first rejected files by name. The table itself lists them all."""
-    rows = rejected.orderBy("file").take(_LOGGED_FILES + 1)
-    for row in rows[:_LOGGED_FILES]:
-        reason = f"it lacks {row.missing_columns}" if row.missing_columns else "it is empty"
-        _log.warning("Rejected %s: %s", row.file, reason)
-    if len(rows) > _LOGGED_FILES:
-        _log.warning("More files were rejected; the table of rejected files names them all.")
+
+def archived_exports(archive: DataFrame, layout: Layout) -> Exports:
+    """The exports in a table with a `file_id` and the whole `content` of a file in each row."""
+    whole = spread(archive.select("file_id", "content"), "file_id")
+    return Exports(whole.selectExpr("file_id", "string(file_id) AS file", "content"), layout)
+
+
+class CsvExports(Exports):
+    """The UTF-8 CSV files at `path`, which is a file, a folder, a pattern or a list of these.
+
+    A file is identified by its path in `file`, and by `file_id`: the number with which its name
+    begins, or 0. Exports are ordered by that number and then by path. A stored table `only` limits
+    them to each `file` that it lists.
+
+    Size decides only how the work is divided. A plain file of up to `one_value_bytes` is cut as
+    one text, which yields its header and record numbers in one reading. Larger and compressed
+    ones are read by lines and shared between tasks. A single record must fit in memory.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str | Sequence[str],
+        layout: Layout,
+        keep_all: bool = False,
+        salvage: bool = False,
+        by_lines: bool = False,
+        only: DataFrame | None = None,
+        one_value_bytes: int = 8 << 20,
+    ) -> None:
+        compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
+        is_large = compressed | (F.col("_metadata.file_size") > one_value_bytes)
+        self._path, self._only = path, only
+        self._lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        self._large = self._read_large(self._lines.where(is_large), layout)
+        whole = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+        small = whole.where(~is_large).selectExpr("_metadata.file_path AS file", "value AS content")
+        super().__init__(with_file_id(self._chosen(small)), layout, keep_all, salvage, by_lines)
+
+    def _chosen(self, rows: DataFrame) -> DataFrame:
+        return rows if self._only is None else rows.join(self._only, "file", "left_semi")
+
+    def _read_large(self, lines: DataFrame, layout: Layout) -> list[DataFrame]:
+        if lines.isEmpty():
+            return []
+        records = _with_cells(self._chosen(shared_records(lines)), F.col("record"))
+        firsts = with_file_id(records.where(F.col("record_no") == 0))
+        headers = materialize(firsts.select(*FILE, _header(layout)))
+        # Between commas, a record is judged as it would be in the middle of a file.
+        own = damage(F.concat(F.lit(","), "record", F.lit(","))).alias("damage")
+        return [lookup(records, headers, ["file"]).select(*FILE, *_RECORD_COLUMNS, own)]
+
+    def _files(self) -> DataFrame:
+        listed = input_files(self._lines, self._path) if self._only is None else self._only
+        return with_file_id(listed)
+
+    def _lines_of(self, files: DataFrame) -> DataFrame:
+        named = [file for (file,) in files.take(_NAMED_FILES + 1)]
+        path, are_few = F.col("_metadata.file_path"), len(named) <= _NAMED_FILES
+        scan = self._lines.where(path.isin(named)) if are_few else self._lines
+        split, place = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+        lines = scan.select(path, split, place, "value").toDF("file", "split", *_LINE)
+        return lines if are_few else lines.join(files, "file", "left_semi")

@@ -3,22 +3,7 @@
 import uuid
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-def input_files(scan: DataFrame) -> DataFrame:
-    """Every `file` behind a scan, even an empty one, spelled as `_metadata.file_path` spells it.
-
-    The listing that Spark holds for planning the scan is dealt out to tasks as it is.
-    """
-    spark, java = scan.sparkSession, scan.sparkSession._jvm
-    listing = java.scala.Predef.genericWrapArray(scan._jdf.inputFiles())
-    paths = spark._jsc.parallelize(java.scala.jdk.javaapi.CollectionConverters.asJava(listing))
-    encoder = java.org.apache.spark.sql.Encoders.STRING()
-    listed = spark._jsparkSession.createDataset(paths.rdd(), encoder)
-    file = F.regexp_replace("value", r"\A([^/]+)///", "$1/").alias("file")
-    return DataFrame(listed.toDF(), spark).select(file)
+from pyspark.sql import SparkSession
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:
@@ -42,6 +27,11 @@ class Folder:
         """The folder's full address, with the scheme of its file system."""
         return self._files.makeQualified(self._root).toUri().toASCIIString()
 
+    @property
+    def address(self) -> str:
+        """As `uri`, but spelled as scans spell it, which leave letters beyond ASCII as they are."""
+        return self._files.makeQualified(self._root).toUri().toString()
+
     def names(self) -> list[str]:
         """The sorted names in the folder, without hidden ones; none if it does not exist."""
         if not self._files.exists(self._root):
@@ -70,9 +60,9 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name}")
         self._own.add(name)
 
-    def new_name(self) -> str:
+    def new_name(self, prefix: str = "") -> str:
         """A name that nothing in the folder has, for something that is about to be written."""
-        name = uuid.uuid4().hex
+        name = prefix + uuid.uuid4().hex
         self._own.add(name)
         return name
 

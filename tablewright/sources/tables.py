@@ -31,6 +31,10 @@ class Layout:
         new = [name for name in dict.fromkeys(extra) if name not in self.columns]
         return replace(self, columns=(*self.columns, *new), optional=(*self.optional, *new))
 
+    def without_optional(self) -> "Layout":
+        """This layout with its required columns alone."""
+        return replace(self, columns=tuple(self.required), optional=())
+
     @property
     def required(self) -> list[str]:
         """The columns without which an input is rejected."""

@@ -12,11 +12,17 @@ from tablewright.concurrency import run_together
 from tablewright.functions.dates import utc_day
 from tablewright.operators.joins import lookup
 from tablewright.operators.quarantine import unparsed
-from tablewright.plans.etl import REJECTED_FILES
+from tablewright.plans.etl import (
+    MALFORMED_FILES,
+    QUARANTINED_LINES,
+    REJECTED_FILES,
+    log_malformed,
+    log_rejected,
+)
 from tablewright.plans.products.cleaning import PARSERS, PRICES, clean_products, priced_listings
 from tablewright.scratch import materialize, scratch_scope
 from tablewright.session import configured
-from tablewright.sources.exports import CsvExports, empty_files, log_rejected, with_row_order
+from tablewright.sources.exports import CsvExports, empty_files, with_row_order
 from tablewright.sources.files import Folder, listing_settings
 from tablewright.sources.sinks import Output
 from tablewright.sources.stored_table import StoredTable
@@ -86,11 +92,18 @@ def _name_once(rejected: DataFrame, rejections: Output, batch: int) -> None:
         log_rejected(rejections.write(new, own))
 
 
+def _report_damage(exports: CsvExports, output: Output, batch: int) -> None:
+    if exports.totals["malformed"]:
+        output.write(exports.quarantined(), f"{QUARANTINED_LINES}/batch={batch}")
+        log_malformed(output.write(exports.malformed(), f"{MALFORMED_FILES}/batch={batch}"))
+
+
 class CatalogueFromExports(StreamJob):
     """Keeps the first priced record of each name while CSV exports arrive in any order.
 
     An export that comes late but is ordered earlier replaces the rows of later ones. Rejected
-    files, those of no bytes included, are listed once each under `Rejected_Files`.
+    files, those of no bytes included, are listed once each under `Rejected_Files`, and malformed
+    ones under `Malformed_Files`.
     """
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
@@ -128,6 +141,7 @@ class CatalogueFromExports(StreamJob):
             steps = [
                 lambda: _store_earlier_records(table, exports),
                 lambda: _name_once(exports.rejected().union(empty), rejections, batch),
+                lambda: _report_damage(exports, Output(folder), batch),
             ]
             run_together(spark, steps)
 

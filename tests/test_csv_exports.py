@@ -8,9 +8,9 @@ import random
 import pytest
 
 from tablewright.functions.text import MISSING_TOKENS
-from tablewright.plans.etl import write_rejected
+from tablewright.plans.etl import log_rejected, write_rejected
 from tablewright.session import configured
-from tablewright.sources.exports import CsvExports, log_rejected, with_row_order
+from tablewright.sources.exports import CsvExports, with_row_order
 from tablewright.sources.sinks import Output
 from tablewright.sources.tables import Layout
 from tests.comparison import assert_same_rows
@@ -85,16 +85,16 @@ def test_unusable_files_are_named_and_leave_the_others_alone(open_exports, caplo
         }
     )
     assert sorted(rows_of(exports.check().drop("file"))) == [
-        (1, "ok", None, 3, 1, 1),
-        (2, "empty", None, 0, 0, 0),
-        (3, "empty", None, 0, 0, 0),
-        (4, "missing_columns", "a, b", 1, 0, 0),
-        (5, "ok", None, 1, 1, 0),
-        (6, "ok", None, 1, 0, 0),
-        (7, "missing_columns", "a, b", 0, 0, 0),
+        (1, "ok", None, 3, 1, 1, None),
+        (2, "empty", None, 0, 0, 0, None),
+        (3, "empty", None, 0, 0, 0, None),
+        (4, "missing_columns", "a, b", 1, 0, 0, None),
+        (5, "ok", None, 1, 0, 0, "unclosed_quote"),
+        (6, "ok", None, 1, 0, 0, None),
+        (7, "missing_columns", "a, b", 0, 0, 0, None),
     ]
-    sound = exports.rows().where("file_id <> 5").select("a", "b")
-    assert_same_rows(sound.collect(), [("1", "2"), ("3", None), ("4", "5"), ("8", "9")])
+    kept = [("1", "2"), ("3", None), ("4", "5"), ("2", "3"), ("8", "9")]
+    assert_same_rows(exports.rows().select("a", "b").collect(), kept)
     log_rejected(exports.rejected())
     assert "2.csv: it is empty" in caplog.text
     assert "4.csv: it lacks a, b" in caplog.text
@@ -110,12 +110,13 @@ def test_exports_are_ordered_by_number_then_name(open_exports):
     assert dict(rows.dtypes)["row_id"] == "struct<file_no:bigint,record_no:bigint>"
 
 
-def test_a_cell_may_span_many_splits_but_an_unclosed_one_ends_the_file(open_exports):
+def test_a_cell_may_span_many_splits_and_an_unclosed_one_costs_only_its_line(open_exports):
     cell = "1,2\n" * 500
     files = {"1.csv": f'a,b\n"{cell}",x\ny,z\n', "2.csv": f'a,b\n3,4\n5,"open\n{cell}'}
+    after_the_quote = [(2, line, "1", "2") for line in range(4, 504)]
     assert_same_rows(
         open_exports(files).rows().select("file_id", "record_no", "a", "b").collect(),
-        [(1, 1, cell, "x"), (1, 2, "y", "z"), (2, 1, "3", "4"), (2, 2, "5", "open")],
+        [(1, 1, cell, "x"), (1, 2, "y", "z"), (2, 2, "3", "4"), *after_the_quote],
     )
 
 

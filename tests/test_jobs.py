@@ -2,6 +2,7 @@
 
 from datetime import date
 from itertools import batched
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,6 +19,7 @@ from tablewright.plans.products.cleaning import clean_products
 from tablewright.plans.products.feed import refresh_catalogue
 from tablewright.plans.products.reports import PRODUCT_REPORTS
 from tablewright.session import configured
+from tablewright.sources.releases import Releases
 from tablewright.sources.sinks import Output
 from tablewright.sources.stored_table import StoredTable
 from tablewright.sources.tables import POSTINGS, PRODUCTS, read_table
@@ -85,18 +87,24 @@ def write_exports(folder, layout, records, per_file):
     return str(folder)
 
 
+def run_etl(spark, kind, exports, output, *options):
+    """Run a job from the command line, and return the folder of the release that it published."""
+    assert main(["etl", kind, exports, str(output), *options]) == 0
+    return Path(Releases(spark, Output(str(output))).current().path)
+
+
 def test_product_job_ignores_file_cuts_and_repairs_earlier_output(spark, tmp_path):
-    output = tmp_path / "output"
     for per_file in (5, 1):
         exports = write_exports(tmp_path / f"by-{per_file}", PRODUCTS, LISTINGS, per_file)
-        assert main(["etl", "products", exports, str(output)]) == 0
+        output = run_etl(spark, "products", exports, tmp_path / "output")
         cleaned = spark.read.parquet(str(output / "Cleaned_Data"))
         assert len(cleaned.columns) == 13
         prices = cleaned.select("name", "actual_price")
         assert_same_rows(prices.collect(), [("Mat", 699.0), (None, 50.0)])
         (output / "Cleaned_Data" / "part-half-written.parquet").write_text("cut off")
 
-    expected = {"Cleaned_Data", "Profile", "Rejected_Files", *PRODUCT_REPORTS.reports}
+    on_files = {"Rejected_Files", "Malformed_Files", "Quarantined_Lines"}
+    expected = {"Cleaned_Data", "Profile", "Ledger", *on_files, *PRODUCT_REPORTS.reports}
     assert {path.name for path in output.iterdir()} == expected
     assert (len(PRODUCT_REPORTS.reports), len(list((output / "Profile").iterdir()))) == (9, 5)
     assert spark.read.parquet(str(output / "Rejected_Files")).first().file.endswith("/broken.csv")
@@ -104,9 +112,8 @@ def test_product_job_ignores_file_cuts_and_repairs_earlier_output(spark, tmp_pat
 
 def test_posting_job_writes_csv_with_a_folder_per_pay_unit(spark, tmp_path):
     exports = write_exports(tmp_path / "in", POSTINGS.keeping("source_url"), VACANCIES, 2)
-    output = tmp_path / "output"
     options = ["--format", "csv", "--keep", "source_url"]
-    assert main(["etl", "postings", exports, str(output), *options]) == 0
+    output = run_etl(spark, "postings", exports, tmp_path / "output", *options)
     cleaned = spark.read.csv(str(output / "Cleaned_Data"), header=True, inferSchema=True)
     assert_same_rows(cleaned.select(*SHOWN).collect(), CLEANED_VACANCIES)
     assert (len(cleaned.columns), len(JOB_REPORTS.reports)) == (19, 11)
@@ -164,8 +171,8 @@ def test_posting_job_takes_date_formats_and_keeps_all_columns(spark, tmp_path):
     records = [{**ENGINEER, **extra, "dates": day} for day in days]
     exports = write_exports(tmp_path / "in", POSTINGS.keeping(*extra), records, 2)
     options = ["--keep-all", "--date-format", "MM/dd/yyyy", "--date-format", "dd/MM/yyyy"]
-    assert main(["etl", "postings", exports, str(tmp_path / "out"), *options]) == 0
-    cleaned = pq.read_table(tmp_path / "out/Cleaned_Data").to_pydict()
+    output = run_etl(spark, "postings", exports, tmp_path / "out", *options)
+    cleaned = pq.read_table(output / "Cleaned_Data").to_pydict()
     assert set(cleaned["dates"]) == {"2024-06-11", "2024-11-13", None}
     names = ["company", "skills", "Company", "file", "a.b `c`", "amount", "skills.1"]
     assert [cleaned[name][0] for name in names] == ["Acme", "SQL", *"12345"]
