@@ -1,8 +1,8 @@
 """Keeping the stored cleaned postings current: adding later crawls and deleting old postings."""
 
-import logging
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,23 @@ _BASE, _FEED = "base", "feed"
 _KEY = ("source", ROW_ID)
 _COMPLETED = ("salary_estimate", *COMPANY_ATTRIBUTES)
 
-_log = logging.getLogger(__name__)
+
+class Retention(NamedTuple):
+    """The postings that `remain`, and the `undeleted` folders that may still hold expired ones.
+
+    The deletion is finished only once the table's owner has removed those folders.
+    """
+
+    remain: DataFrame
+    undeleted: list[str]
+
+
+class UnfinishedDeletionError(RuntimeError):
+    """Expired postings are out of the table, but the `folders` of earlier runs may hold them."""
+
+    def __init__(self, folders: Sequence[str]) -> None:
+        super().__init__(f"To finish deleting the expired postings, remove {', '.join(folders)}")
+        self.folders = folders
 
 
 def _stated_facts(postings: DataFrame, source: str) -> DataFrame:
@@ -88,19 +104,17 @@ def _delete_before(table: StoredTable, cut_off: date) -> None:
         table.replace(lookup(stored, companies, ["company"], "left_anti").unionByName(restated))
 
 
-def expire_postings(postings: DataFrame, cut_offs: Sequence[date], path: str) -> DataFrame:
-    """Delete the postings dated before each cut-off from the table at `path`; return the rest.
+def expire_postings(postings: DataFrame, cut_offs: Sequence[date], path: str) -> Retention:
+    """Delete the postings dated before each cut-off from the table at `path`.
 
     The table is that of `merge_postings`, and `postings` is read only to start it. Undated rows
     stay. Companies that lose a posting are completed again from what their other postings state.
-    Each run rewrites the table and removes the files that it supersedes. Those that an earlier
-    run wrote are not removed but named in a warning.
+    Each run rewrites the table and removes the files that it supersedes. It never removes those
+    that an earlier run wrote, but returns their folders, in every run until they are gone.
     """
     table = _stored_postings(postings, path)
     for cut_off in cut_offs:
         with scratch_scope():
             _delete_before(table, cut_off)
         table.purge()
-    for folder in table.purge():
-        _log.warning("%s is superseded but may hold deleted postings; remove it.", folder)
-    return _as_cleaned(table, postings)
+    return Retention(_as_cleaned(table, postings), table.purge())

@@ -400,9 +400,15 @@ def expire_postings(
     output: str | None = None,
     cut_offs: Sequence[date] = _CUT_OFFS,
 ) -> DataFrame:
-    """Delete the old postings from the stored cleaned ones, and return those that remain."""
+    """Delete the old postings from the stored cleaned ones, and return those that remain.
+
+    Fails, after the rows are gone from the table, while files of earlier runs still hold them.
+    """
     path = Output.at(spark, output).folder("Postings").path
-    return feed.expire_postings(_texts(spark, data_dir), cut_offs, path).drop("source")
+    remain, undeleted = feed.expire_postings(_texts(spark, data_dir), cut_offs, path)
+    if undeleted:
+        raise feed.UnfinishedDeletionError(undeleted)
+    return remain.drop("source")
 
 
 def load_jobs_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -30,10 +30,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._facts = StoredTable(spark, f"{path}/facts", ["source", ROW_ID])
-        self._dimensions = {
-            name: StoredTable(spark, f"{path}/{name}", [f"{name}_key"]) for name in DIMENSIONS
-        }
+        self._facts = StoredTable(spark, f"{path}/facts")
+        self._dimensions = {name: StoredTable(spark, f"{path}/{name}") for name in DIMENSIONS}
 
     def load(self, number: int, source: str, postings: DataFrame) -> None:
         """Clean raw `postings` on their own and add them, unless load `number` is in already."""

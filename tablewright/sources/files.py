@@ -22,9 +22,14 @@ class Folder:
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
         self._own: set[str] = set()
 
+    @property
+    def qualified_path(self) -> str:
+        """The folder's absolute path, with the scheme of its file system."""
+        return self._files.makeQualified(self._root).toString()
+
     @property
     def uri(self) -> str:
-        """The folder's full address, with the scheme of its file system."""
+        """The `qualified_path` with all special characters escaped."""
         return self._files.makeQualified(self._root).toUri().toASCIIString()
 
     @property

@@ -1,63 +1,58 @@
-"""A Parquet table with one row per key, to which batches of changes are applied atomically."""
+"""A Parquet table to which batches of rows are added atomically."""
 
 import json
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.operators.joins import lookup
+from tablewright.operators.partitioning import Operator
 from tablewright.operators.ranking import keep_first
+from tablewright.scratch import materialize, scratch_scope
+from tablewright.sources.buckets import PLACE, Buckets, is_among
 from tablewright.sources.files import Folder
 
-# Far more than there are files, so that the files of a bucket hold little besides.
-_BUCKETS = 1 << 24
+# Up to this many places are looked up by a filter. More leave hardly a bucket to skip.
+_LISTED_PLACES = 10_000
 
 
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     schema: dict | None = None
-    # The folders, oldest first, with the number of upserts that each holds.
-    folders: dict[str, int] = field(default_factory=dict)
+    buckets: Buckets | None = None
+    folders: list[str] = field(default_factory=list)
     applied: list[int] = field(default_factory=list)
-    bucketed_by: list[str] = field(default_factory=list)
-
-    @property
-    def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.bucketed_by), F.lit(_BUCKETS)).alias("_bucket")
 
 
 class StoredTable:
-    """A keyed table at `path`, for one writer at a time.
+    """A table at `path` with one row for each value of `keys`, for one writer at a time.
 
-    An upsert writes only the changed rows, to a new folder, and then publishes a small file
-    that lists the folders of the new version. A run that stops before that leaves nothing
-    visible. Readers have `keep_versions` versions' time to finish before their files may go.
+    An upsert writes only its own rows, to a new folder, and then publishes a small file that lists
+    the folders of the new version. A run that stops before that leaves nothing visible. Once there
+    are `max_folders`, the next upsert writes the whole table anew. Readers have `keep_versions`
+    versions' time to finish before their files may go.
 
-    A table that is made with `bucketed_by` gathers rows into files by a hash of those columns,
-    which must never change for a key, and lists the buckets of each file for `matching`.
+    All folders have the same `Buckets`, by `keys` or by `bucketed_by`, which must never change for
+    a key. So Spark finds the latest rows, and joins to them, without shuffling the table. Without
+    `keys` it is only appended to, and read as it lies.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        keys: Sequence[str],
+        keys: Sequence[str] = (),
         bucketed_by: Sequence[str] = (),
-        compact_after: int = 8,
+        max_folders: int = 16,
         keep_versions: int = 8,
     ) -> None:
         self._spark = spark
-        self._path = path
-        self._keys = list(keys)
-        self._unwritten = _Version(bucketed_by=list(bucketed_by))
-        self._compact_after = max(compact_after, 2)
-        self._keep_versions = keep_versions
+        self._keys, self._group = keys, bucketed_by or keys
+        self._max_folders, self._keep_versions = max_folders, keep_versions
         self._versions = Folder(spark, f"{path}/versions")
         self._rows = Folder(spark, f"{path}/rows")
 
@@ -70,37 +65,37 @@ class StoredTable:
         return set(self._current().applied)
 
     def read(self) -> DataFrame:
-        """The current row of each key."""
+        """The current rows."""
         version = self._stored()
-        return self._latest_rows([self._scan(version, [name]) for name in version.folders])
-
-    def matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that equal a row of the stored table `wanted` in all its columns.
+        if version.buckets:
+            return self._latest(version, lambda rows: rows)
+        reader = self._spark.read.schema(StructType.fromJson(version.schema))
+        return reader.parquet(*map(self._location, version.folders))
 
-        Only the files with the buckets of those rows are read, and versions are resolved among
-        the matches alone.
-        """
+    def matching(self, groups: DataFrame) -> DataFrame:
+        """The current rows of the stored `groups`, which are told apart by a 64-bit hash."""
         version = self._stored()
-        paths = {name: [name] for name in version.folders}
-        if version.bucketed_by:
-            paths = self._files_with(version, wanted)
-        parts = (self._scan(version, paths[name]) for name in version.folders)
-        keys = wanted.distinct()
-        return self._latest_rows([lookup(part, keys, keys.columns, "left_semi") for part in parts])
+        places = materialize(version.buckets.places_of(groups))
+        listed = [place for (place,) in places.take(_LISTED_PLACES + 1)]
+        if len(listed) > _LISTED_PLACES:
+            return self._latest(version, lambda rows: rows.join(places, PLACE, "left_semi"))
+        return self._latest(version, lambda rows: rows.where(is_among(listed)))
 
     def upsert(self, rows: DataFrame, batches: Iterable[int] = ()) -> None:
         """Insert or replace `rows`, at most one per key, and record `batches` as applied."""
-        version = self._following(rows, batches)
-        version.folders[self._write(version, rows)] = 1
-        self._compact(version)
-        self._publish(version)
+        version = self._current()
+        if not version.folders:
+            self._start_anew(version, rows, batches)
+            return
+        grown = replace(version, folders=[*version.folders, self._write(rows, version.buckets)])
+        if version.buckets and len(version.folders) >= self._max_folders:
+            self._start_anew(version, self._latest(grown, lambda rows: rows), batches)
+        else:
+            self._publish(grown, batches)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        version = self._following(rows, ())
-        version.folders.clear()
-        version.folders[self._write(version, rows)] = 1
-        self._publish(version)
+        self._start_anew(self._current(), rows, ())
 
     def purge(self, keep_versions: int = 1) -> list[str]:
         """Remove what this object wrote and none of the latest `keep_versions` versions needs.
@@ -109,86 +104,57 @@ class StoredTable:
         them is left to the table's owner.
         """
         versions = self._versions.names()[-max(keep_versions, 1) :]
-        folders = (folder for name in versions for folder in self._version(name).folders)
-        needed = {folder.removeprefix("rows/") for folder in folders}
+        needed = {folder for name in versions for folder in self._version(name).folders}
         self._versions.remove_own(keep=versions)
         self._rows.remove_own(keep=needed)
         return [f"{self._rows.path}/{name}" for name in self._rows.names() if name not in needed]
 
     def _version(self, name: str) -> _Version:
-        return _Version(**json.loads(self._versions.read_text(name)))
+        version = _Version(**json.loads(self._versions.read_text(name)))
+        return replace(version, buckets=version.buckets and Buckets(**version.buckets))
 
     def _current(self) -> _Version:
         names = self._versions.names()
-        return self._version(names[-1]) if names else self._unwritten
+        return self._version(names[-1]) if names else _Version()
 
     def _stored(self) -> _Version:
         version = self._current()
         if version.schema is None:
-            raise FileNotFoundError(f"No table is stored at {self._path}")
+            raise FileNotFoundError(f"No table is stored beside {self._versions.path}")
         return version
 
-    def _following(self, rows: DataFrame, batches: Iterable[int]) -> _Version:
-        previous = self._current()
-        return _Version(
-            number=previous.number + 1,
-            schema=previous.schema or rows.schema.jsonValue(),
-            folders=dict(previous.folders),
-            applied=sorted({*previous.applied, *batches}),
-            bucketed_by=previous.bucketed_by,
-        )
-
-    def _publish(self, version: _Version) -> None:
+    def _location(self, folder: str) -> str:
+        return f"{self._rows.qualified_path}/{folder}"
+
+    def _write(self, rows: DataFrame, buckets: Buckets | None) -> str:
+        folder = self._rows.new_name()
+        if buckets:
+            buckets.write(rows, self._location(folder))
+        else:
+            rows.write.parquet(self._location(folder))
+        return folder
+
+    @scratch_scope()
+    def _start_anew(self, previous: _Version, rows: DataFrame, batches: Iterable[int]) -> None:
+        if self._group != self._keys:
+            rows = materialize(rows)
+        buckets = Buckets.suited_to(rows, self._group, self._keys) if self._keys else None
+        schema, folders = previous.schema or rows.schema.jsonValue(), [self._write(rows, buckets)]
+        self._publish(replace(previous, schema=schema, buckets=buckets, folders=folders), batches)
+
+    def _publish(self, version: _Version, batches: Iterable[int]) -> None:
+        applied = sorted({*version.applied, *batches})
+        version = replace(version, number=version.number + 1, applied=applied)
         self._versions.publish_text(f"{version.number:012d}.json", json.dumps(asdict(version)))
         if version.number > self._keep_versions:
             self.purge(self._keep_versions)
 
-    def _scan(self, version: _Version, paths: Sequence[str]) -> DataFrame:
-        reader = self._spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(*(f"{self._path}/{path}" for path in paths))
-
-    def _write(self, version: _Version, rows: DataFrame) -> str:
-        folder = f"rows/{self._rows.new_name()}"
-        path = f"{self._path}/{folder}"
-        if not version.bucketed_by:
-            rows.write.parquet(path)
-            return folder
-        # Rebalancing gathers small buckets into one file and shares a hot one between several.
-        gathered = rows.select("*", version.bucket).hint("rebalance", "_bucket")
-        gathered.drop("_bucket").write.parquet(path)
-        file = F.concat(F.lit(f"{folder}/"), "_metadata.file_name").alias("file")
-        buckets = self._scan(version, [folder]).select(version.bucket, file).distinct()
-        buckets.write.parquet(f"{path}/_index/buckets")
-        return folder
-
-    def _files_with(self, version: _Version, wanted: DataFrame) -> dict[str, list[str]]:
-        """For each folder, the files that hold a bucket of `wanted`."""
-        indexes = (f"{self._path}/{name}/_index/buckets" for name in version.folders)
-        index = self._spark.read.schema("_bucket bigint, file string").parquet(*indexes)
-        touched = index.join(wanted.select(version.bucket).distinct(), "_bucket", "left_semi")
-        files = defaultdict(list)
-        for (file,) in touched.select("file").distinct().collect():
-            files[file.rpartition("/")[0]].append(file)
-        return files
-
-    def _latest_rows(self, oldest_first: Sequence[DataFrame]) -> DataFrame:
-        base, *changes = oldest_first
-        if not changes:
-            return base
-        aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(changes)))
-        latest = keep_first(reduce(DataFrame.unionByName, aged), self._keys, "_age").drop("_age")
-        changed_keys = reduce(DataFrame.unionByName, changes).select(*self._keys)
-        return lookup(base, changed_keys, self._keys, "left_anti").unionByName(latest)
-
-    def _compact(self, version: _Version) -> None:
-        """Merge the newest folders once enough of them hold equally many upserts.
-
-        As with the digits of a counter, old rows are so rewritten ever more rarely.
-        """
-        folders = version.folders
-        newest = list(folders)[-self._compact_after :]
-        if len(newest) == self._compact_after and folders[newest[0]] == folders[newest[-1]]:
-            merged = self._latest_rows([self._scan(version, [name]) for name in newest])
-            upserts = sum(map(folders.pop, newest))
-            folders[self._write(version, merged)] = upserts
-            self._compact(version)
+    def _latest(self, version: _Version, choose: Operator) -> DataFrame:
+        """The latest row of each key, among those that `choose` picks by their `PLACE`."""
+        schema, buckets = StructType.fromJson(version.schema), version.buckets
+        scans = (buckets.read(self._spark, self._location(one), schema) for one in version.folders)
+        numbered = (scan.withColumn("_folder", F.lit(number)) for number, scan in enumerate(scans))
+        rows = choose(reduce(DataFrame.union, numbered))
+        if len(version.folders) > 1:
+            rows = keep_first(rows, [PLACE, *buckets.keys], F.desc("_folder"))
+        return rows.drop(PLACE, "_folder")

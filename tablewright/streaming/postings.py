@@ -31,7 +31,7 @@ def without_salary(feed: DataFrame) -> DataFrame:
 def estimate_salaries(batch: DataFrame, medians: StoredTable) -> DataFrame:
     """For each posting of a batch, the number and the median salary of its known peers.
 
-    The medians grow with the history, so only the files with keys of the batch are read.
+    The medians grow with the history, so only the buckets with keys of the batch are read.
     """
     postings = materialize(batch)
     relevant = medians.matching(postings.select(*PEER_KEYS))
@@ -77,7 +77,7 @@ def skill_demand(feed: DataFrame) -> DataFrame:
 def salary_estimates(history: DataFrame) -> FeedJob:
     """The job that estimates missing salaries from the raw postings of a fixed `history`."""
     spark = history.sparkSession
-    medians = StoredTable(spark, scratch_folder(spark, "medians"), PEER_KEYS, bucketed_by=PEER_KEYS)
+    medians = StoredTable(spark, scratch_folder(spark, "medians"), PEER_KEYS)
     with scratch_scope():
         known = materialize(parse_postings(history, [*PEER_KEYS, "amount"]))
         medians.upsert(peer_medians(known, PEER_KEYS, "amount"))

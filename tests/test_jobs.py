@@ -1,5 +1,6 @@
 """The cleaning steps, the batch jobs from the command line, and the merging of feeds."""
 
+import shutil
 from datetime import date
 from itertools import batched
 from pathlib import Path
@@ -9,9 +10,10 @@ import pytest
 
 from tablewright.cli import main
 from tablewright.operators.columns import MissingColumnsError
+from tablewright.plans.postings import queries as posting_queries
 from tablewright.plans.postings import sql as posting_sql
 from tablewright.plans.postings.cleaning import clean_postings
-from tablewright.plans.postings.feed import expire_postings, merge_postings
+from tablewright.plans.postings.feed import UnfinishedDeletionError, expire_postings, merge_postings
 from tablewright.plans.postings.reports import JOB_REPORTS, POSTINGS_ETL
 from tablewright.plans.postings.warehouse import Warehouse
 from tablewright.plans.products import sql as product_sql
@@ -221,21 +223,33 @@ def test_column_types_are_inferred_per_file(spark, tmp_path):
     ]
 
 
-def test_expired_postings_leave_neither_values_nor_files(spark, tmp_path):
+def test_expired_postings_leave_neither_values_nor_files(spark, empty_dir, tmp_path):
     records = [
         {**ENGINEER, "dates": "2024-03-31", "salary_estimate": "$10 /hr", "company_size": "old"},
         {**ENGINEER, "dates": "2024-06-30", "salary_estimate": "$20 /hr"},
         {**ENGINEER, "dates": "2024-07-01", "salary_estimate": "$90 /hr"},
         ENGINEER,
     ]
-    postings, path = raw_table(spark, POSTINGS, records), str(tmp_path)
-    left = expire_postings(postings, [date(2024, 4, 1), date(2024, 7, 1), date(2024, 4, 1)], path)
+    postings, path = raw_table(spark, POSTINGS, records), str(tmp_path / "Postings")
+
+    def ids_on_disk():
+        files = [pq.read_table(file) for file in Path(path).glob("rows/*/*.parquet")]
+        return sorted(row_id for file in files for row_id in file["row_id"].to_pylist())
+
+    cut_offs = [date(2024, 4, 1), date(2024, 7, 1), date(2024, 4, 1)]
+    left, undeleted = expire_postings(postings, cut_offs, path)
     shown = left.select("row_id", "salary_estimate", "company_size")
     assert_same_rows(shown.collect(), [(2, 90.0, None), (3, 90.0, None)])
-    files = [pq.read_table(file) for file in tmp_path.glob("rows/*/*.parquet")]
-    assert sorted(row_id for file in files for row_id in file["row_id"].to_pylist()) == [2, 3]
-    later = expire_postings(postings.limit(0), [date(2025, 1, 1)], path)
+    assert (ids_on_disk(), undeleted) == ([2, 3], [])
+
+    with pytest.raises(UnfinishedDeletionError) as unfinished:
+        posting_queries.expire_postings(spark, empty_dir, str(tmp_path), [date(2025, 1, 1)])
+    (folder,) = unfinished.value.folders
+    assert Path(folder).parent == Path(path, "rows")
+    shutil.rmtree(folder)
+    later, undeleted = expire_postings(postings.limit(0), [date(2025, 1, 1)], path)
     assert rows_of(later.select("row_id", "salary_estimate")) == [(3, None)]
+    assert (ids_on_disk(), undeleted) == ([3], [])
 
 
 def test_a_stopped_warehouse_load_shows_nothing_and_resumes(spark, tmp_path, monkeypatch):

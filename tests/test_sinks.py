@@ -1,12 +1,16 @@
 """Written datasets and stored tables."""
 
 import random
+from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from tablewright.operators.partitioning import MAX_GROUP_ROWS
 from tablewright.plans.postings.monthly import POSTINGS_BY_MONTH, export_months, replace_month
 from tablewright.session import configured
+from tablewright.sources import stored_table
 from tablewright.sources.sinks import Output
 from tablewright.sources.stored_table import StoredTable
 from tests.comparison import assert_same_rows
@@ -59,7 +63,7 @@ def test_one_month_is_replaced_without_touching_the_others(spark, output, tmp_pa
 
 
 def test_upserts_keep_the_latest_row_of_each_key_through_compaction(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), ["key"], compact_after=2)
+    table = StoredTable(spark, str(tmp_path), ["key"], max_folders=2)
     assert not table.exists()
     current = {}
     for batch, keys in enumerate([["a", "b", None], [None, "c"], ["c"], [], ["a", "d"]]):
@@ -79,16 +83,56 @@ def test_a_failed_upsert_leaves_no_trace(spark, tmp_path):
     assert (table.applied(), table.read().count()) == ({1}, 2)
 
 
-def test_one_key_is_found_in_a_small_share_of_the_files(spark, tmp_path, divided):
-    table = StoredTable(spark, str(tmp_path), ["id"], bucketed_by=["owner"])
-    rows = spark.range(4000).selectExpr("id", "nullif(id % 500, 7) AS owner", "'old' AS state")
-    with configured(spark, {"spark.sql.shuffle.partitions": "16"}):
+@pytest.fixture
+def owned(spark, tmp_path):
+    """A table in 16 buckets by owner. A third of its rows belong to owner 0, and some changed."""
+    table = StoredTable(spark, str(tmp_path / "it's 1%"), ["id"], bucketed_by=["owner"])
+    owner = "if(id < 4000, nullif(id % 500 + 1, 7), 0) AS owner"
+    rows = spark.range(6000).selectExpr("id", owner, "'old' AS state")
+    with configured(spark, {"spark.sql.shuffle.partitions": "16", MAX_GROUP_ROWS: "100"}):
         table.upsert(rows)
-        table.upsert(rows.where("id < 1000").replace("old", "new"))
-    found = table.matching(frame(spark, "owner bigint", [(None,)]))
-    assert_same_rows(found.groupBy("state").count().collect(), [("new", 2), ("old", 6)])
-    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (2, 32)
-    assert table.matching(frame(spark, "owner bigint", [(-1,)])).collect() == []
+    table.upsert(rows.where("id < 1000 OR id > 5900").replace("old", "new"))
+    return table
+
+
+def states_and_plan(rows):
+    states = Counter(row.state for row in rows.collect())
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return (states["old"], states["new"]), plan.partition("Initial Plan")[0]
+
+
+def test_a_few_groups_are_read_from_their_buckets_alone(spark, owned):
+    states, plan = states_and_plan(owned.matching(frame(spark, "owner bigint", [(None,)])))
+    assert states == (6, 2)
+    assert (plan.count("SelectedBucketsCount: 1 out of 16"), plan.count("Exchange")) == (2, 0)
+    for nobody in ([], [(-1,)]):
+        assert owned.matching(frame(spark, "owner bigint", nobody)).collect() == []
+    assert spark.catalog.listTables(pattern="tablewright*") == []
+
+
+def test_many_groups_are_joined_without_shuffling_the_table(spark, owned, monkeypatch):
+    monkeypatch.setattr(stored_table, "_LISTED_PLACES", 10)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        states, plan = states_and_plan(owned.matching(spark.range(100, 200).toDF("owner")))
+    assert states == (600, 200)
+    assert (plan.count("SortMergeJoin"), plan.count("Bucketed: true")) == (2, 2)
+    # Each join shuffles the wanted places and nothing else.
+    assert plan.count("Exchange hashpartitioning") == plan.count("SortMergeJoin")
+    states, plan = states_and_plan(owned.read())
+    assert (states, "Exchange" in plan) == ((4901, 1099), False)
+
+
+def test_a_hot_group_is_dealt_over_many_buckets(spark, owned, tmp_path):
+    assert states_and_plan(owned.matching(spark.range(1).toDF("owner")))[0] == (1901, 99)
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 1000
+
+
+def test_a_table_without_keys_is_a_plain_union(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), max_folders=1)
+    for state in ("old", "old", "new"):
+        table.upsert(frame(spark, "state string", [(state,)]))
+    states, plan = states_and_plan(table.read())
+    assert (states, plan.count("Scan"), "Window" in plan) == ((2, 1), 1, False)
 
 
 def test_old_versions_go_but_only_those_of_this_run(spark, tmp_path):
