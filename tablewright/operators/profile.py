@@ -1,5 +1,6 @@
 """Describing any table: its columns, values, nulls and duplicate rows."""
 
+from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 
@@ -12,7 +13,7 @@ from tablewright.functions.text import shortened
 from tablewright.operators.columns import metrics_long, select_numeric
 from tablewright.operators.inference import narrowest_type, widest_type
 from tablewright.operators.joins import lookup
-from tablewright.operators.statistics import STATISTICS, summarize
+from tablewright.operators.statistics import summarize
 from tablewright.scratch import checkpoint, materialize
 
 _START_CHARACTERS = 12
@@ -32,6 +33,23 @@ def _schema_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.range(1, numPartitions=1).select(_schema_rows(df))
 
 
+def per_column(df: DataFrame, figures: DataFrame) -> DataFrame:
+    """The row of `figures` for each `column_name` of `df` in turn; null where there is none."""
+    names = figures.drop("column_name").columns
+    by_name = F.map_from_entries(F.collect_list(F.struct("column_name", F.struct(*names))))
+    listed = figures.select(by_name.alias("_figures")).select("*", _schema_rows(df))
+    own = F.col("_figures")[F.col("column_name")]
+    return listed.select("column_name", *(own[name].alias(name) for name in names))
+
+
+def column_types(df: DataFrame) -> DataFrame:
+    """The `count` of columns of each `data_type`, commonest first. No row is read."""
+    counts = Counter(sorted(data_type for _, data_type in df.dtypes)).most_common()
+    rows = [{"data_type": data_type, "count": count} for data_type, count in counts]
+    listed = constant(rows, "array<struct<data_type: string, count: bigint>>")
+    return df.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
+
+
 def cells(
     df: DataFrame, columns: Sequence[str], data_type: str, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -104,8 +122,7 @@ def numeric_stats(df: DataFrame, rank_error: float | None = None) -> DataFrame:
     numeric = select_numeric(df)
     values = cells(numeric, numeric.columns, "double")
     found = summarize(values, ["column_name"], "value", rank_error)
-    listed = _schema_table(numeric).join(F.broadcast(found), "column_name", "left")
-    return listed.fillna(0, "count").orderBy("position").select("column_name", *STATISTICS)
+    return per_column(numeric, found).fillna(0, "count")
 
 
 def _text_leaders(texts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ input is read more than once, so checkpoint it first if it is costly.
 
 import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,7 +61,7 @@ def _wanted_parts(
     The parts become the new ranges. `_start` is the rank of a range's first value.
     """
     parts = values.groupBy(*keys, "_range", "_start", "count", part.alias("_part")).agg(
-        F.count("*").alias("_rows"), (F.min("_value") < F.max("_value")).alias("_divisible")
+        F.sum("_weight").alias("_rows"), (F.min("_value") < F.max("_value")).alias("_divisible")
     )
     whole_range, rows = Window.partitionBy(*keys, "_range"), F.sum("_rows")
     placed = {
@@ -72,15 +72,19 @@ def _wanted_parts(
     return wanted.drop("_range").withColumnRenamed("_part", "_range")
 
 
+def _picked(ranks: Mapping[str, Column], value: str) -> list[Column]:
+    return [F.max(F.when(_holds(rank), F.col(value))).alias(name) for name, rank in ranks.items()]
+
+
 def _by_narrowing(
-    df: DataFrame, keys: list[str], value: str, ranks: Mapping[str, Column]
+    df: DataFrame, keys: list[str], value: str, ranks: Mapping[str, Column], weight: Column
 ) -> DataFrame:
     """Find ranks without sorting a group or shuffling its values.
 
     Rows are counted per range of value, and the running total tells in which range a rank lies.
     Only those few ranges are cut into finer ones, and in the end into single values.
     """
-    values = df.select(*keys, F.col(value).cast("double").alias("_value"))
+    values = df.select(*keys, F.col(value).cast("double").alias("_value"), weight.alias("_weight"))
     too_large = F.col("_divisible") & (F.col("_rows") > max_group_rows(df.sparkSession))
 
     unknown = F.lit(None).cast("bigint")
@@ -92,11 +96,8 @@ def _by_narrowing(
         if ranges.where(too_large).isEmpty():
             break
 
-    picked = (
-        F.max(F.when(_holds(rank), F.col("_range"))).alias(name) for name, rank in ranks.items()
-    )
     singles = _wanted_parts(remaining, keys, F.col("_value"), ranks.values())
-    return singles.groupBy(*keys, "count").agg(*picked)
+    return singles.groupBy(*keys, "count").agg(*_picked(ranks, "_range"))
 
 
 def values_at_ranks(
@@ -116,12 +117,33 @@ def values_at_ranks(
     groups = divide_by_size(df.where(F.isnotnull(value)), keys, limit, also)
 
     def large(rows: DataFrame) -> DataFrame:
-        found = _by_narrowing(rows, keys, value, wanted)
+        found = _by_narrowing(rows, keys, value, wanted, F.lit(1))
         return lookup(found, groups.figures.drop("count"), keys) if also else found
 
     return groups.apply(lambda rows: _by_sorting(rows, keys, value, wanted, also), large)
 
 
+def _neighbours(shares: Mapping[str, float], count: Column) -> dict[str, Column]:
+    ranks = {}
+    for name, share in shares.items():
+        position = (count - 1) * share
+        ranks[f"_below_{name}"], ranks[f"_above_{name}"] = F.floor(position), F.ceil(position)
+    return ranks
+
+
+def _interpolated(found: DataFrame, shares: Mapping[str, float]) -> DataFrame:
+    """Replace the values at the ranks of `_neighbours` by the quantiles between them."""
+
+    def interpolate(name: str, share: float) -> Column:
+        below, above = F.col(f"_below_{name}"), F.col(f"_above_{name}")
+        fraction = (F.col("count") - 1) * share % 1
+        between = below * (1 - fraction) + above * fraction
+        return F.when(below == above, below).otherwise(between)
+
+    found = found.withColumns({name: interpolate(name, share) for name, share in shares.items()})
+    return found.drop(*(f"_{side}_{name}" for name in shares for side in ("below", "above")))
+
+
 def quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -134,23 +156,38 @@ def quantiles(
     A quantile is interpolated linearly at position `share * (count - 1)` of the sorted values,
     so the median of an even number is the mean of the middle two. `also` are further aggregates.
     """
+    found = values_at_ranks(df, keys, value, partial(_neighbours, shares), also)
+    return _interpolated(found, shares)
 
-    def neighbours(count: Column) -> dict[str, Column]:
-        ranks = {}
-        for name, share in shares.items():
-            position = (count - 1) * share
-            ranks[f"_below_{name}"], ranks[f"_above_{name}"] = F.floor(position), F.ceil(position)
-        return ranks
-
-    def interpolate(name: str, share: float) -> Column:
-        below, above = F.col(f"_below_{name}"), F.col(f"_above_{name}")
-        fraction = (F.col("count") - 1) * share % 1
-        between = below * (1 - fraction) + above * fraction
-        return F.when(below == above, below).otherwise(between)
 
-    found = values_at_ranks(df, keys, value, neighbours, also)
-    found = found.withColumns({name: interpolate(name, share) for name, share in shares.items()})
-    return found.drop(*(f"_{side}_{name}" for name in shares for side in ("below", "above")))
+def counted_quantiles(
+    counts: DataFrame, keys: Sequence[str], shares: Mapping[str, float]
+) -> DataFrame:
+    """As `quantiles`, from stored `value_counts`. Also gives `mean`, `std`, `min` and `max`."""
+    keys, ranks = list(keys), _neighbours(shares, F.col("count"))
+    value, rows = F.col("_value"), F.sum("_rows")
+    squares = F.sum(F.col("_rows") * (value - F.col("mean")) ** 2)
+    spread = [F.sqrt(F.try_divide(squares, rows - 1)), F.min(value), F.max(value)]
+    spread = [figure.alias(name) for figure, name in zip(spread, ("std", "min", "max"))]
+    total = F.sum(F.col("_rows") * value)
+
+    def small(own: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*keys)
+        placed = {
+            "count": rows.over(group),
+            "mean": total.over(group) / rows.over(group),
+            "_start": rows.over(group.orderBy(value)) - F.col("_rows"),
+        }
+        groups = own.withColumns(placed).groupBy(*keys, "count", "mean")
+        return groups.agg(*spread, *_picked(ranks, "_value"))
+
+    def large(own: DataFrame) -> DataFrame:
+        means = own.groupBy(*keys).agg((total / rows).alias("mean"))
+        moments = lookup(own, materialize(means), keys).groupBy(*keys, "mean").agg(*spread)
+        return lookup(_by_narrowing(own, keys, "_value", ranks, F.col("_rows")), moments, keys)
+
+    limit = _NUMBERS_PER_ROW * max_group_rows(counts.sparkSession)
+    return _interpolated(divide_by_size(counts, keys, limit).apply(small, large), shares)
 
 
 def medians(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
-from tablewright.operators.quantiles import QUARTILES, quantiles, value_counts
+from tablewright.operators.quantiles import QUARTILES, counted_quantiles, quantiles, value_counts
 
 STATISTICS = ("count", "mean", "std", "min", *QUARTILES, "max")
 
@@ -42,6 +42,17 @@ def summarize(
     return summary.where(F.col("count") > 0).select(*keys, *STATISTICS)
 
 
+def _as_value_counts(tallied: DataFrame, keys: Sequence[str]) -> DataFrame:
+    numbers = tallied.where(F.isnotnull("number"))
+    return numbers.select(*keys, F.col("number").alias("_value"), F.col("count").alias("_rows"))
+
+
+def summarize_tally(tallied: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As `summarize`, from the stored `count` of each distinct `number` of each group."""
+    found = counted_quantiles(_as_value_counts(tallied, keys), keys, QUARTILES)
+    return found.select(*keys, *STATISTICS)
+
+
 def _bin_edges(low: Column, high: Column, bins: int) -> Column:
     def evenly(first: Column, last: Column) -> list[Column]:
         step = (last - first) / bins
@@ -60,8 +71,12 @@ def bin_counts(df: DataFrame, keys: Sequence[str], value: str, bins: int = 5) ->
     those of `width_bucket`.
     """
     counts = value_counts(df, keys, value)
-    extremes = counts.groupBy(*keys).agg(F.min("_value").alias("_lo"), F.max("_value").alias("_hi"))
-    edges = extremes.select(*keys, _bin_edges(F.col("_lo"), F.col("_hi"), bins).alias("edges"))
+    extremes = counts.groupBy(*keys).agg(F.min("_value").alias("min"), F.max("_value").alias("max"))
+    return _binned(counts, extremes, keys, bins)
+
+
+def _binned(counts: DataFrame, extremes: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
+    edges = extremes.select(*keys, _bin_edges(F.col("min"), F.col("max"), bins).alias("edges"))
     edges_below = F.filter(F.slice("edges", 2, bins - 1), lambda edge: edge < F.col("_value"))
     binned = lookup(counts, edges, keys).withColumn("_bin", F.size(edges_below))
     totals = (
@@ -74,9 +89,18 @@ def histogram(
     df: DataFrame, keys: Sequence[str], value: str, label: str = "range", bins: int = 5
 ) -> DataFrame:
     """`bin_counts` as rows of `bin`, `lo`, `hi`, a `label` and `count`, empty bins included."""
-    rows = bin_counts(df, keys, value, bins).select(
-        *keys, "edges", F.posexplode("bin_counts").alias("bin", "count")
-    )
+    return _bin_rows(bin_counts(df, keys, value, bins), keys, label)
+
+
+def tally_histogram(
+    tallied: DataFrame, summary: DataFrame, keys: Sequence[str], label: str, bins: int = 5
+) -> DataFrame:
+    """As `histogram`, from a tally and its `summarize_tally`."""
+    return _bin_rows(_binned(_as_value_counts(tallied, keys), summary, keys, bins), keys, label)
+
+
+def _bin_rows(binned: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    rows = binned.select(*keys, "edges", F.posexplode("bin_counts").alias("bin", "count"))
     low, high = F.get("edges", "bin"), F.get("edges", F.col("bin") + 1)
     text = F.format_string("(%.3f, %.3f]", low, high)
     return rows.select(*keys, "bin", low.alias("lo"), high.alias("hi"), text.alias(label), "count")

@@ -6,15 +6,26 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import split_tags
 from tablewright.operators.columns import metrics_long
 from tablewright.operators.ranking import frequencies, top_k
-from tablewright.operators.statistics import histogram, summarize
+from tablewright.operators.statistics import histogram, summarize, tally_histogram
+from tablewright.operators.tally import facet, labels, numbers
 from tablewright.plans.etl import EtlJob
 from tablewright.plans.postings.cleaning import POSTING_LOSSES, clean_postings
-from tablewright.plans.reports import Bundle, Report, technical_reports
+from tablewright.plans.reports import (
+    SUMMARY,
+    TALLY,
+    Bundle,
+    Report,
+    shared_tally,
+    technical_facets,
+    technical_reports,
+)
 from tablewright.sources.tables import POSTINGS
 
 UNIT = "salary_unit"
 SALARY = "salary_estimate"
 
+_LEADERS = 10
+
 
 def salaried(jobs: DataFrame) -> DataFrame:
     """The postings with both a salary and a pay unit, on which all salary reports rest."""
@@ -61,13 +72,13 @@ def jobs_summary(column_stats: DataFrame, stats_by_unit: DataFrame) -> DataFrame
     return company_summary(column_stats).unionByName(salary_summary(stats_by_unit))
 
 
-def top_skills(jobs: DataFrame, k: int = 10) -> DataFrame:
+def top_skills(jobs: DataFrame, k: int = _LEADERS) -> DataFrame:
     """The `k` skills that the most postings name."""
     counts = jobs.select(F.explode(split_tags("skills")).alias("skill")).groupBy("skill").count()
     return top_k(counts, "count", "skill", k)
 
 
-def top_companies(jobs: DataFrame, k: int = 10) -> DataFrame:
+def top_companies(jobs: DataFrame, k: int = _LEADERS) -> DataFrame:
     """The `k` companies with the most postings."""
     counts = jobs.groupBy("company").agg(F.count("*").alias("job_postings"))
     return top_k(counts, "job_postings", "company", k)
@@ -83,11 +94,51 @@ def job_type_distribution(jobs: DataFrame) -> DataFrame:
     return frequencies(jobs.select(F.explode(split_tags("job_type")).alias("job_type")), "job_type")
 
 
+def _salary_facets(_: DataFrame) -> dict[str, Column]:
+    return {SALARY: numbers(F.array(UNIT), [F.col(SALARY)])}
+
+
+def _facets(jobs: DataFrame) -> dict[str, Column]:
+    return {
+        **technical_facets(jobs, SALARY),
+        **_salary_facets(jobs),
+        "skill": labels(split_tags("skills")),
+        "job_type": labels(split_tags("job_type")),
+        "experience_level": labels(F.array("experience_level")),
+        "company": labels(F.array("company")),
+    }
+
+
+def _salary_bins(_: DataFrame, *shared: DataFrame) -> DataFrame:
+    tallied, summary = (facet(table, SALARY, UNIT) for table in shared)
+    return tally_histogram(tallied, summary, [UNIT], "salary_range")
+
+
+def _leaders(label: str, heading: str) -> Report:
+    def build(_: DataFrame, tallied: DataFrame) -> DataFrame:
+        counts = facet(tallied, label, label).select(label, F.col("count").alias(heading))
+        return top_k(counts, heading, label, _LEADERS)
+
+    return Report(build, (label,), extends=(TALLY,))
+
+
+def _distribution(label: str) -> Report:
+    def build(_: DataFrame, tallied: DataFrame) -> DataFrame:
+        # The labels are those of a few rules, so one task sorts them.
+        counts = facet(tallied, label, label).select(label, "count").repartition(1)
+        return counts.sortWithinPartitions(F.desc("count"), label)
+
+    return Report(build, (label,), extends=(TALLY,))
+
+
 SALARY_REPORTS = Bundle(
     {
-        "Salary_Stats_By_Unit": Report(salary_stats_by_unit, (UNIT,), per=UNIT),
-        "Salary_Distribution": Report(salary_distribution, (UNIT, "bin"), per=UNIT),
-    }
+        "Salary_Stats_By_Unit": Report(
+            lambda _, summary: facet(summary, SALARY, UNIT), (UNIT,), UNIT, extends=(SUMMARY,)
+        ),
+        "Salary_Distribution": Report(_salary_bins, (UNIT, "bin"), UNIT, extends=(TALLY, SUMMARY)),
+    },
+    shared_tally(_salary_facets),
 )
 
 JOB_REPORTS = Bundle(
@@ -99,11 +150,12 @@ JOB_REPORTS = Bundle(
             ("metric",),
             extends=("Numeric_Stats", "Salary_Stats_By_Unit"),
         ),
-        "Top_Skills": Report(top_skills, ("skill",)),
-        "Experience_Distribution": Report(experience_distribution, ("experience_level",)),
-        "JobType_Distribution": Report(job_type_distribution, ("job_type",)),
-        "Top_Companies": Report(top_companies, ("company",)),
-    }
+        "Top_Skills": _leaders("skill", "count"),
+        "Experience_Distribution": _distribution("experience_level"),
+        "JobType_Distribution": _distribution("job_type"),
+        "Top_Companies": _leaders("company", "job_postings"),
+    },
+    shared_tally(_facets),
 )
 
 POSTINGS_ETL = EtlJob(POSTINGS, clean_postings, POSTING_LOSSES, JOB_REPORTS)

@@ -2,17 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.columns import metrics_long, project
 from tablewright.operators.joins import lookup
 from tablewright.operators.quantiles import medians
 from tablewright.operators.ranking import top_k
-from tablewright.operators.statistics import histogram
+from tablewright.operators.statistics import histogram, tally_histogram
+from tablewright.operators.tally import facet
 from tablewright.plans.etl import EtlJob
-from tablewright.plans.products.cleaning import PRODUCT_LOSSES, clean_products
-from tablewright.plans.reports import Bundle, Report, technical_reports
+from tablewright.plans.products.cleaning import MEASURES, PRODUCT_LOSSES, clean_products
+from tablewright.plans.reports import (
+    NUMERIC_COLUMNS,
+    SUMMARY,
+    TALLY,
+    Bundle,
+    Report,
+    shared_tally,
+    technical_facets,
+    technical_reports,
+)
 from tablewright.sources.tables import PRODUCTS, ROW_ID
 
 # The labels of the business summary, with the figure that each shows.
@@ -75,15 +85,37 @@ def price_distribution(products: DataFrame) -> DataFrame:
     return histogram(products, [], "actual_price", "price_range")
 
 
+def _summary_of_tally(_: DataFrame, tallied: DataFrame, column_stats: DataFrame) -> DataFrame:
+    def figure(column: str, statistic: str) -> Column:
+        return F.max(F.when(F.col("column_name") == column, F.col(statistic)))
+
+    def total(column: str) -> Column:
+        amount = F.when(F.col("column_name") == column, F.col("number") * F.col("count"))
+        return F.zeroifnull(F.sum(amount))
+
+    figures = [figure("actual_price", "mean"), figure("actual_price", "p50")]
+    figures += [figure(MEASURES[0], "mean"), *map(total, MEASURES[1:])]
+    counts = facet(tallied, NUMERIC_COLUMNS, "column_name")
+    both = counts.unionByName(column_stats, allowMissingColumns=True)
+    return metrics_long(both, dict(zip(_SUMMARY_LABELS, figures)))
+
+
+def _price_bins(_: DataFrame, *shared: DataFrame) -> DataFrame:
+    columns = (facet(table, NUMERIC_COLUMNS, "column_name") for table in shared)
+    tallied, summary = (own.where("column_name = 'actual_price'") for own in columns)
+    return tally_histogram(tallied, summary, [], "price_range")
+
+
 PRODUCT_REPORTS = Bundle(
     {
         **technical_reports(),
-        "Business_Summary": Report(product_summary, ("metric",), extends=("Numeric_Stats",)),
+        "Business_Summary": Report(_summary_of_tally, ("metric",), None, (TALLY, "Numeric_Stats")),
         "Max_Discount_Product": Report(max_discount_product, ("name",)),
         "Best_Selling": Report(best_selling, ("name",)),
         "Top5_Revenue": Report(top_revenue, ("name",)),
-        "Price_Distribution": Report(price_distribution, ("bin",)),
-    }
+        "Price_Distribution": Report(_price_bins, ("bin",), extends=(TALLY, SUMMARY)),
+    },
+    shared_tally(technical_facets),
 )
 
 PRODUCTS_ETL = EtlJob(PRODUCTS, clean_products, PRODUCT_LOSSES, PRODUCT_REPORTS)

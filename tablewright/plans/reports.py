@@ -1,21 +1,29 @@
-"""Bundles of named reports on one table."""
+"""Bundles of named reports on one table, most of which share a single scan of it."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial, reduce
 from threading import Lock
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.concurrency import run_together
+from tablewright.functions.literals import constant, quoted
 from tablewright.operators.columns import select_numeric
-from tablewright.operators.profile import basic_info, cells, null_counts, numeric_stats, type_counts
+from tablewright.operators.profile import basic_info, cells, column_types, per_column
+from tablewright.operators.statistics import summarize_tally
+from tablewright.operators.tally import facet, nulls, numbers, tally
+from tablewright.scratch import materialize
 from tablewright.sources.releases import Releases
 from tablewright.sources.sinks import Output
 from tablewright.sources.tables import ROW_ID
 
+TALLY, SUMMARY = "tally", "summary"
+NUMERIC_COLUMNS = "numeric columns"
+_NULLS = "nulls"
+
 
 class Report(NamedTuple):
     """How to compute a report, the columns that identify its rows, and one to split it by.
@@ -24,33 +32,59 @@ class Report(NamedTuple):
     """
 
     build: Callable[..., DataFrame]
-    key: tuple[str, ...]
+    key: tuple[str, ...] = ()
     per: str | None = None
     extends: tuple[str, ...] = ()
 
 
+def shared_tally(facets: Callable[[DataFrame], Mapping[str, Column]]) -> dict[str, Report]:
+    """The `TALLY` of a table's `facets`, and the `SUMMARY` of the numbers in it."""
+    keys = ("facet", "label")
+    return {
+        TALLY: Report(lambda table: tally(table, facets(table))),
+        SUMMARY: Report(lambda _, tallied: summarize_tally(tallied, keys), extends=(TALLY,)),
+    }
+
+
+def technical_facets(table: DataFrame, *not_summarized: str) -> dict[str, Column]:
+    """What the `technical_reports` need in the tally."""
+    numeric = select_numeric(table, exclude=[ROW_ID, *not_summarized]).columns
+    values = [F.col(quoted(name)) for name in numeric]
+    return {
+        NUMERIC_COLUMNS: numbers(constant(numeric, "array<string>"), values),
+        _NULLS: nulls(table.drop(ROW_ID).columns),
+    }
+
+
 def technical_reports(*not_summarized: str) -> dict[str, Report]:
-    """The four reports that suit any cleaned table."""
+    """The four reports that suit any cleaned table. Only `Basic_Info` scans it itself."""
 
-    def without(report: Callable[[DataFrame], DataFrame], *columns: str) -> Callable:
-        return lambda table: report(table.drop(ROW_ID, *columns))
+    def numeric_stats(table: DataFrame, summary: DataFrame) -> DataFrame:
+        numeric = select_numeric(table, exclude=[ROW_ID, *not_summarized])
+        found = facet(summary, NUMERIC_COLUMNS, "column_name")
+        return per_column(numeric, found).fillna(0, "count")
 
-    def column_types(table: DataFrame) -> DataFrame:
-        return type_counts(table.limit(0)).drop("non_null")
+    def null_counts(table: DataFrame, tallied: DataFrame) -> DataFrame:
+        found = per_column(table.drop(ROW_ID), facet(tallied, _NULLS, "column_name"))
+        return found.select("column_name", F.zeroifnull("count").alias("missing_count"))
 
     return {
-        "Basic_Info": Report(without(basic_info), ("metric",)),
-        "Data_Types": Report(without(column_types), ("data_type",)),
-        "Numeric_Stats": Report(without(numeric_stats, *not_summarized), ("column_name",)),
-        "Missing_By_Column": Report(without(null_counts), ("column_name",)),
+        "Basic_Info": Report(lambda table: basic_info(table.drop(ROW_ID)), ("metric",)),
+        "Data_Types": Report(lambda table: column_types(table.drop(ROW_ID)), ("data_type",)),
+        "Numeric_Stats": Report(numeric_stats, ("column_name",), extends=(SUMMARY,)),
+        "Missing_By_Column": Report(null_counts, ("column_name",), extends=(TALLY,)),
     }
 
 
 @dataclass(frozen=True)
 class Bundle:
-    """Reports by name. Each reads the table anew, so pass a stored one rather than a long plan."""
+    """Reports by name, and the `shared` results on which they build, which are not written.
+
+    The table is read more than once, so pass a stored one rather than a long plan.
+    """
 
     reports: Mapping[str, Report]
+    shared: Mapping[str, Report] = field(default_factory=dict)
 
     def build(self, table: DataFrame) -> dict[str, DataFrame]:
         """Every report on `table`."""
@@ -68,7 +102,7 @@ class Bundle:
     def _each(
         self, table: DataFrame, finish: Callable[[str, DataFrame], DataFrame]
     ) -> dict[str, DataFrame]:
-        results, waiting, lock = {}, dict(self.reports), Lock()
+        results, waiting, lock = {}, {**self.shared, **self.reports}, Lock()
 
         def start_ready() -> None:
             with lock:
@@ -77,7 +111,8 @@ class Bundle:
             run_together(table.sparkSession, steps)
 
         def make(name: str, report: Report) -> None:
-            result = finish(name, report.build(table, *map(results.get, report.extends)))
+            built = report.build(table, *map(results.get, report.extends))
+            result = materialize(built) if name in self.shared else finish(name, built)
             with lock:
                 results[name] = result
             start_ready()

@@ -13,6 +13,7 @@ from tablewright.operators.partitioning import divide_by_size
 from tablewright.plans.audit import queries as audit
 from tablewright.plans.postings import queries as postings
 from tablewright.plans.postings.cleaning import parse_postings
+from tablewright.plans.postings.reports import JOB_REPORTS
 from tablewright.plans.products import queries as products
 from tablewright.scratch import materialize, materialized, scratch_folder, scratch_scope
 from tablewright.session import configured
@@ -40,6 +41,13 @@ def test_only_the_needed_columns_are_read(spark, mixed_dir, plan_of):
     }
 
 
+def test_all_posting_reports_but_one_come_from_a_single_scan(spark, mixed_dir):
+    jobs = materialize(postings.clean_jobs(spark, mixed_dir))
+    reports = JOB_REPORTS.build(jobs).items()
+    scanning = [name for name, report in reports if set(report.inputFiles()) & {*jobs.inputFiles()}]
+    assert scanning == ["Basic_Info"]
+
+
 def test_a_hot_name_is_reduced_before_the_one_shuffle(spark, mixed_dir, plan_of):
     _, before_shuffle = plan_of(products.clean_products(spark, mixed_dir)).split("Exchange")
     assert re.search(r"WindowGroupLimit .*Partial", before_shuffle)
