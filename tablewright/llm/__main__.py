@@ -38,6 +38,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
 
     spark = SparkSession.getActiveSession() or build_session(f"tablewright {options.name}")
+    if options.query is queries.pii_surrogates and not spark.conf.get(queries.SURROGATE_KEY, None):
+        parser.error(f"set {queries.SURROGATE_KEY} to a secret before surrogates are written")
     output = Output(options.output)
     kept = [output.folder("archive").path] if options.query is queries.warc_round_trip else []
     output.write(options.query(spark, options.tables, *kept), options.name)

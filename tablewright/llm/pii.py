@@ -16,59 +16,71 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.literals import constant, quoted
+from tablewright.llm import pii_names as names
 from tablewright.llm import pii_rules as rules
+from tablewright.operators.joins import lookup
 from tablewright.scratch import materialize, materialized
 
 _DRAWS_IN_FORMAT = 6
 _MAX_DRAWS = 64
+_ENTITY = ["kind", "value"]
+
+# Group 1 holds the words that may be names.
+MENTION = "|".join(
+    [
+        *(rules.LABELLED_SECRET, rules.BEARER_TOKEN, rules.EMAIL.shape, rules.NUMBER_OR_KEY),
+        f"({names.NAME_PART})",
+    ]
+)
 
 
 def _first_case(cases: Iterable[tuple[Column, object]], otherwise: object) -> Column:
     return reduce(lambda chain, case: chain.when(*case), cases, F).otherwise(otherwise)
 
 
-def _mention_pattern(text: Column) -> Column:
-    """The pattern that finds all mentions in this text, or null if it cannot have any.
+def _may_hold_personal_data(text: Column) -> Column:
+    return (
+        (text.contains("@") & text.rlike(rules.EMAIL.shape))
+        | ((text.contains("=") | text.contains(":")) & text.rlike(rules.LABELLED_SECRET))
+        | (text.contains(rules.BEARER) & text.rlike(rules.BEARER_TOKEN))
+        | (text.rlike(r"[\d_]|AKIA|sk-|::") & text.rlike(rules.NUMBER_OR_KEY))
+        | names.may_name_people(text)
+    )
+
 
-    It holds the names of the people whom the text introduces, so they are found on their own too.
+def _typed_mentions(found: DataFrame) -> DataFrame:
+    """Each `mention` of each text with its `place` and `kind`; null for a word that is no name.
+
+    The names by which a text introduces people are names wherever else they stand in it.
     """
-    people = F.array_join(F.regexp_extract_all(text, F.lit(rules.PERSON), 0), " ")
-    names = F.array_distinct(F.split(F.regexp_replace(people, rf"\b{rules.TITLE}", ""), " "))
-    before, after = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-    # Chinese, Japanese and Thai set no spaces, so letters without case may touch a number.
-    shapes = "|".join(kind.shape for kind in rules.STANDING_ALONE)
-    shapes = rf"(?<![\p{{LC}}\p{{N}}])(?:{shapes})(?![\p{{LC}}\p{{N}}])"
-    known = F.nullif(F.array_join(names, "|"), F.lit(""))
-    branches = [
-        F.when(text.contains("@"), before + rules.EMAIL.shape),
-        F.when(
-            text.contains("=") | text.contains(":"),
-            rf"""(?<=[:="']|[:=] )(?<={rules.SECRET_LABEL}){rules.SECRET.shape}""",
-        ),
-        F.when(text.contains(rules.BEARER), f"(?<={rules.BEARER}){rules.SECRET.shape}"),
-        F.when(text.rlike(r"[\d_]") | text.contains("AKIA"), shapes),
-        F.concat(F.lit(rf"(?=\p{{Lu}}){before}(?:"), known, F.lit(f"){after}")),
+    mention = F.col("mention")
+    people = names.introduced_names(found.select("number", F.inline("runs")), "number")
+    places = found.select("number", F.posexplode(F.arrays_zip("mentions", "words")))
+    places = places.selectExpr("number", "pos AS place", "col.mentions AS mention", "col.words")
+    name = F.when(F.col("is_given"), rules.GIVEN_NAME.name).otherwise(rules.FAMILY_NAME.name)
+    cases = [
+        (F.col("words") != "", F.when(F.isnotnull("is_given"), name)),
+        *((mention.rlike(rf"(?s)\A(?:{one.shape})\z"), one.name) for one in rules.KINDS),
     ]
-    return F.nullif(F.concat_ws("|", *branches), F.lit(""))
+    typed = places.join(people, ["number", "mention"], "left")
+    return typed.withColumn("kind", _first_case(cases, None)).drop("words", "is_given")
 
 
-def _as_entities(mentions: DataFrame) -> DataFrame:
-    """Give each `mention` its `kind`, its `head`, `core` and `tail`, and the `value` it names."""
-    mention, kind = F.col("mention"), F.col("kind")
-    shapes = ((mention.rlike(f"^(?:{one.shape})$"), one.name) for one in rules.KINDS)
+def _as_entities(typed: DataFrame) -> DataFrame:
+    """Give each `mention` its `head`, `core` and `tail`, and the `value` that it names."""
+    kind = F.col("kind")
 
     def part(group: int) -> Column:
         cases = (
-            (kind == one.name, F.regexp_extract(mention, f"^{one.parts}$", group))
+            (kind == one.name, F.regexp_extract("mention", rf"(?s)\A{one.parts}\z", group))
             for one in rules.KINDS
         )
         return _first_case(cases, "")
 
     numeric = kind.isin([one.name for one in rules.KINDS if one.numeric])
     value = F.when(numeric, F.regexp_replace("core", r"\D", "")).otherwise(F.lower("core"))
-    typed = mentions.withColumn("kind", _first_case(shapes, rules.SECRET.name))
     split = typed.withColumns({"head": part(1), "core": part(2), "tail": part(3)})
-    return split.withColumns({"numeric": numeric, "value": value}).drop("mention")
+    return split.withColumns({"numeric": numeric, "value": value})
 
 
 def _scrambled(value: Column, seed: Column, alphabets: Sequence[tuple[str, str]]) -> Column:
@@ -104,14 +116,41 @@ def _account_number(value: Column, digits: Column) -> Column:
     return F.format_string("%02d%s", F.pmod(check - 2, F.lit(97)) + 2, F.substr(digits, F.lit(3)))
 
 
+def _given_name(shape: Column, seed: Column) -> Column:
+    """A made-up name as long as `shape`, of the gender that titles gave it or else its ending."""
+    votes = F.col("feminine")
+    is_feminine = (votes > 0) | (votes == 0) & F.col("value").rlike(names.FEMININE_ENDING)
+
+    def form(syllable: str, feminine: str, masculine: str) -> Column:
+        ending = F.when(is_feminine, feminine).otherwise(masculine)
+        letters = F.greatest(F.length(shape) - F.length(ending), F.lit(1))
+        return F.array(F.right(F.repeat(F.lit(syllable), letters), letters), ending)
+
+    forms = ((shape.rlike(script), form(*own)) for script, *own in rules.GIVEN_NAME_FORMS)
+    chosen = _first_case(forms, F.array(shape, F.lit("")))
+    return F.concat(_scrambled(chosen[0], seed, rules.ALPHABETS), chosen[1])
+
+
+def _words_and_gaps(text: Column | str) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"\p{L}++|\P{L}++"), 0)
+
+
+def _address(value: Column, scrambled: Column) -> Column:
+    """A `scrambled` e-mail address, but with the surrogates of its `owner` for that one's names."""
+    parts, owner = map(_words_and_gaps, (value, scrambled)), F.col("owner")
+    return F.array_join(F.zip_with(*parts, lambda old, new: F.coalesce(owner[old], new)), "")
+
+
 def _drawn(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     """Add a `surrogate` to each `kind` and `value`.
 
     A format can be so short that the corpus uses it up, so late attempts are longer.
     """
     kind, value, seed = F.col("kind"), F.col("value"), F.col("seed")
-    extra = F.repeat(F.right(value, F.lit(1)), max(attempt + 1 - _DRAWS_IN_FORMAT, 0))
+    last = F.coalesce(F.regexp_substr(F.right(value, F.lit(1)), F.lit(r"[\p{L}\d]")), F.lit("0"))
+    extra = F.repeat(last, max(attempt + 1 - _DRAWS_IN_FORMAT, 0))
     shape = F.concat(value, extra)
+    letters = _scrambled(shape, seed, rules.ALPHABETS)
     digits = _scrambled(shape, seed, rules.HEX_ALPHABETS)
     # A card keeps the digit that names its network, and a valid check digit stays valid.
     body = F.concat(F.left(value, F.lit(1)), F.substr(digits, F.lit(3)))
@@ -121,9 +160,12 @@ def _drawn(entities: DataFrame, key: str, attempt: int) -> DataFrame:
         (kind == rules.CARD.name, F.concat(body, check.cast("string"))),
         (kind == rules.IBAN.name, _account_number(value, digits)),
         (kind == rules.IPV4.name, F.format_string("%d.%d.%d.%d", *octets)),
+        (kind == rules.GIVEN_NAME.name, _given_name(shape, seed)),
+        (kind == rules.EMAIL.name, _address(value, letters)),
         ((kind != rules.FAMILY_NAME.name) & value.rlike("^[0-9a-f:-]+$"), digits),
+        (kind == rules.SECRET.name, _scrambled(shape, seed, rules.SECRET_ALPHABETS)),
     ]
-    surrogate = _first_case(cases, _scrambled(shape, seed, rules.ALPHABETS))
+    surrogate = _first_case(cases, letters)
 
     inner, outer = (hmac.digest(key.encode(), f"{n}/{attempt}".encode(), "sha256") for n in "io")
     keyed = F.sha2(F.concat_ws("/", F.lit(inner.hex()), kind, value), 256)
@@ -132,36 +174,62 @@ def _drawn(entities: DataFrame, key: str, attempt: int) -> DataFrame:
 
 
 def _given_name_swaps(key: str) -> dict[str, str]:
-    """Each given name and its successor in a keyed ring of the names of its script and gender."""
+    """Each listed given name or initial, and its successor in a keyed ring of its own list."""
     swaps = {}
-    for names in rules.GIVEN_NAMES:
-        ring = sorted(names, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
+    for listed in (*names.GIVEN_NAMES, *rules.INITIALS):
+        ring = sorted(listed, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
         swaps |= {old.lower(): new.lower() for old, new in zip(ring, ring[1:] + ring[:1])}
     return swaps
 
 
 @materialized
-def _surrogates(mentions: DataFrame, key: str) -> DataFrame:
-    """A `surrogate` for each `kind` and `value`; no two values of a kind get the same.
+def _settled(pending: DataFrame, key: str, reserved: DataFrame) -> DataFrame:
+    """A `surrogate` for each stored `kind` and `value`, that is not real, `reserved` or another's.
 
     Of the values that draw one surrogate in the same attempt, the smallest keeps it.
     """
-    entities = materialize(mentions.select("kind", "value").distinct())
-    is_given = F.col("kind") == rules.GIVEN_NAME.name
-    swaps = constant(_given_name_swaps(key), "map<string, string>")
-    settled = entities.where(is_given).withColumn("surrogate", swaps[F.col("value")])
-    pending = entities.where(~is_given)
-    taken = pending.withColumnRenamed("value", "surrogate")
+    settled = pending.selectExpr(*_ENTITY, "value AS surrogate").limit(0)
+    taken = pending.select(*_ENTITY).union(reserved).toDF("kind", "surrogate")
     for attempt in range(_MAX_DRAWS):
         if pending.isEmpty():
             return settled
         free = _drawn(pending, key, attempt).join(taken, ["kind", "surrogate"], "left_anti")
         won = materialize(free.groupBy("kind", "surrogate").agg(F.min("value").alias("value")))
-        pending = materialize(pending.join(won, ["kind", "value"], "left_anti"))
+        pending = materialize(pending.join(won, _ENTITY, "left_anti"))
         settled, taken = settled.unionByName(won), taken.union(won.drop("value"))
     raise RuntimeError("The corpus holds too many IPv4 addresses to give each an unused one.")
 
 
+def _with_owners(entities: DataFrame, named: DataFrame) -> DataFrame:
+    """Give each e-mail address the `owner`: a map from the names in it to their surrogates."""
+    spellings = named.groupBy(F.lower("mention").alias("word")).agg(
+        F.min_by(F.concat("surrogate", "tail"), "kind").alias("as_family"),
+        F.max_by(F.concat("surrogate", "tail"), "kind").alias("as_given"),
+    )
+    own = F.array_distinct(_words_and_gaps(F.substring_index("value", "@", 1)))
+    addresses = entities.where(F.col("kind") == rules.EMAIL.name)
+    words = addresses.select(*_ENTITY, F.posexplode(own).alias("part", "word"))
+    surrogate = F.when(F.col("part") == 0, F.col("as_given")).otherwise(F.col("as_family"))
+    owner = F.map_from_entries(F.collect_list(F.struct("word", surrogate))).alias("owner")
+    owners = lookup(words, spellings, ["word"], "inner").groupBy(*_ENTITY).agg(owner)
+    return entities.drop("owner").join(owners, _ENTITY, "left")
+
+
+def _surrogates(mentions: DataFrame, key: str) -> DataFrame:
+    """A `surrogate` for each `kind` and `value`. Names come first, since addresses use them."""
+    entities = mentions.groupBy(*_ENTITY).agg(F.sum("feminine").alias("feminine"))
+    entities = materialize(entities.withColumn("owner", constant({}, "map<string, string>")))
+    swaps = constant(_given_name_swaps(key), "map<string, string>")
+    rings = F.lit(rules.GIVEN_NAME.name).alias("kind"), F.explode(swaps).alias("value", "surrogate")
+    listed = mentions.sparkSession.range(1, numPartitions=1).select(*rings)
+
+    is_name = F.col("kind").isin(rules.GIVEN_NAME.name, rules.FAMILY_NAME.name)
+    unlisted = entities.where(is_name).join(listed, _ENTITY, "left_anti")
+    people = listed.union(_settled(unlisted, key, listed.select(*_ENTITY)))
+    others = _with_owners(entities.where(~is_name), lookup(mentions, people, _ENTITY, "inner"))
+    return people.union(_settled(materialize(others), key, listed.select(*_ENTITY)))
+
+
 def _in_format_of_mention() -> Column:
     """The `surrogate` with the grouping or the capitals of `core`, between `head` and `tail`."""
 
@@ -179,37 +247,51 @@ def _in_format_of_mention() -> Column:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Rewrite `text`, and add the number of mentions `n_replaced` and their distinct `kinds`.
 
-    `pii_rules` lists what is found: e-mail and IP addresses, phone, card, account and identity
-    numbers, secrets, and the names of people. A given name keeps its script and gender, and a
-    family name its script and a gendered ending. Valid card numbers and IBANs stay valid.
+    `pii_rules` lists what is found by its shape or label: e-mail and IP addresses, phone, card,
+    account and identity numbers, and secrets. `pii_names` finds people. A given name keeps its
+    script and gender, and a family name its script and a gendered ending. An address made of names
+    is made of their surrogates. Valid card numbers and IBANs stay valid. `n_lengthened` counts the
+    mentions whose format the corpus had used up, so that their surrogates are longer.
 
-    The same `key` gives an entity the same surrogate in every run, unless that collides. Whoever
-    has the key, or the query plans, can test guesses about the originals.
+    The same `key` gives an entity the same surrogate in every run, unless that collides or the
+    corpus tells more of its gender or owner. Whoever has the key, or the query plans, can test
+    guesses about the originals.
 
-    Texts without a mention, null and empty ones included, stay as they are and are not shuffled.
-    No other column is read, so ids may be null or repeated.
+    Texts that cannot hold a mention, null and empty ones included, stay as they are and are not
+    shuffled. Texts and mentions may have any length, and take time in proportion to it. No other
+    column is read, so ids may be null or repeated.
     """
     text = F.col("text")
-    pattern = _mention_pattern(text)
-    affected = F.coalesce(F.regexp_like(text, pattern), F.lit(False))
+    affected = F.coalesce(_may_hold_personal_data(text) & text.rlike(MENTION), F.lit(False))
     found = materialize(
         docs.where(affected).select(
             F.monotonically_increasing_id().alias("number"),
             F.struct(*map(quoted, docs.columns)).withField("text", F.lit("")).alias("row"),
-            F.regexp_extract_all(text, pattern, 0).alias("mentions"),
-            F.split(text, pattern).alias("gaps"),
+            F.regexp_extract_all(text, F.lit(MENTION), 0).alias("mentions"),
+            F.regexp_extract_all(text, F.lit(MENTION), 1).alias("words"),
+            F.split(text, MENTION).alias("gaps"),
+            F.when(names.may_name_people(text), names.runs_in_context(text)).alias("runs"),
         )
     )
-    places = found.select("number", F.posexplode("mentions").alias("place", "mention"))
-    mentions = materialize(_as_entities(places))
-    change = F.struct("place", "kind", _in_format_of_mention().alias("replacement"))
-    changes = mentions.join(_surrogates(mentions, key), ["kind", "value"]).groupBy("number")
-    changes = changes.agg(F.sort_array(F.collect_list(change)).alias("changes"))
+    candidates = materialize(_as_entities(_typed_mentions(found)))
+    mentions = candidates.where(F.isnotnull("kind"))
+    is_longer = (F.col("kind") != rules.IPV4.name) & (F.length("surrogate") > F.length("value"))
+    replaced = lookup(mentions, _surrogates(mentions, key), _ENTITY).select(
+        "number", "place", "kind", _in_format_of_mention().alias("text"), is_longer.alias("longer")
+    )
+    others = candidates.where(F.isnull("kind"))
+    places = replaced.union(others.select("number", "place", "kind", "mention", F.lit(False)))
+    changes = places.groupBy("number").agg(
+        F.sort_array(F.collect_list(F.struct("place", "text")))["text"].alias("texts"),
+        F.count("kind").alias("n_replaced"),
+        F.sort_array(F.collect_set("kind")).alias("kinds"),
+        F.count_if("longer").alias("n_lengthened"),
+    )
 
-    pieces = F.zip_with("gaps", "changes.replacement", lambda gap, new: F.concat_ws("", gap, new))
+    none = F.lit(0).cast("bigint")
+    figures = {"n_replaced": none, "kinds": F.array().cast("array<string>"), "n_lengthened": none}
+    pieces = F.zip_with("gaps", "texts", lambda gap, new: F.concat_ws("", gap, new))
     row = F.col("row").withField("text", F.array_join(pieces, ""))
-    row = row.withField("n_replaced", F.size("changes").cast("bigint"))
-    row = row.withField("kinds", F.sort_array(F.array_distinct("changes.kind")))
+    row = reduce(lambda grown, name: grown.withField(name, F.col(name)), figures, row)
     rewritten = found.join(changes, "number").select(F.inline(F.array(row)))
-    nothing = {"n_replaced": F.lit(0).cast("bigint"), "kinds": F.array().cast("array<string>")}
-    return docs.where(~affected).withColumns(nothing).union(rewritten)
+    return docs.where(~affected).withColumns(figures).union(rewritten)

@@ -1,39 +1,13 @@
-"""What counts as personal data, and the names and letters that replacements are made of.
+"""The personal data that is known by its shape, and the letters that replacements are made of.
 
 Patterns are Java regular expressions.
 """
 
 from dataclasses import dataclass
 
-# Common given names, one list for each script and gender: Latin, Cyrillic and Greek, women first.
-GIVEN_NAMES = [
-    names.split()
-    for names in (
-        """Alice Anna Barbara Camille Carmen Charlotte Claire Elizabeth Emily Emma Fatima Hannah
-        Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lucía Margaret Maria Marie Mary María
-        Olivia Patricia Priya Sabine Sarah Sophie Susan Ursula""",
-        """Ahmed Antonio Carlos Charles Daniel David François George Hans Jacques James Javier John
-        Joseph José Juan Jürgen Klaus Luis Matthew Michael Miguel Mohammed Paul Peter Pierre Rahul
-        Richard Robert Stefan Steven Thomas William Wolfgang""",
-        "Анастасия Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
-        "Александр Алексей Андрей Владимир Дмитрий Иван Максим Михаил Николай Павел Пётр Сергей",
-        "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ειρήνη Ελένη Μαρία Σοφία",
-        "Βασίλειος Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης Χρήστος",
-    )
-]
-# Forms of address in English, German, French and Spanish.
-TITLE = r"(?:(?:Mr|Mrs|Ms|Dr|Prof|Mme|Mlle|Sr|Sra)\.?|Miss|Herr|Frau|Madame|Monsieur|Señora?) "
 # Endings of family names that tell the bearer's gender.
 _GENDERED_ENDING = "ov[aá]?|eva?|sk[iyaá]|[ое]ва?|ина?|ский|ская|ος|ου|ης|η"
 
-_NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?(?![\p{L}\p{N}])"
-_GIVEN = "|".join(name for names in GIVEN_NAMES for name in names)
-# A person is introduced by a title, or by a known given name before another capitalised word.
-PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?<![\p{{L}}\p{{N}}])"
-    rf"(?:(?:{TITLE}){{1,3}}{_NAME}(?: {_NAME})?|({_GIVEN}) (?!\1\b)(?:(?:{_GIVEN}) )?{_NAME})"
-)
-
 
 def _letters(first: str, count: int) -> str:
     return "".join(chr(ord(first) + step) for step in range(count))
@@ -59,6 +33,15 @@ ALPHABETS = [
     (r"\p{L}", "bcdfghjklmnprstvwz"),
 ]
 HEX_ALPHABETS = [("[0-9]", "0123456789"), ("[a-f]", "abcdef")]
+SECRET_ALPHABETS = [("[!#$%&*?@^~]", "!#$%&*?@^~"), *ALPHABETS]
+# The letters among which initials are swapped.
+INITIALS = [_letters("a", 26), "абвгдежзиклмнопрстуфхцчшэюя", "αβγδεζηθικλμνξοπρστυφχψω"]
+# For each script, a vowel and a consonant, and the endings of made-up names of women and of men.
+GIVEN_NAME_FORMS = [
+    (r"\p{IsLatin}", "ab", "a", "o"),
+    (r"\p{IsCyrillic}", "аб", "а", "ий"),
+    (r"\p{IsGreek}", "αβ", "α", "ος"),
+]
 
 
 @dataclass(frozen=True)
@@ -78,10 +61,12 @@ class Kind:
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX_GROUP = "[0-9A-Fa-f]{1,4}"
 
+# The part before the @ is in letters with case or in others, as the latter may touch it unspaced.
+_LOCAL_PART = r"(?<![\p{LC}\p{N}._%+-])[\p{LC}\p{N}._%+-]++|(?<!\p{Lo})\p{Lo}++[\d._-]*+"
 EMAIL = Kind(
     "email",
-    r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
-    parts=r"()(.*)(\.\p{L}+)",
+    rf"(?:{_LOCAL_PART})@[\p{{L}}\p{{N}}][\p{{L}}\p{{N}}.-]*\.\p{{L}}{{2,}}+",
+    parts=r"([.%+-]*+)(.*)(\.\p{L}+)",
 )
 IPV4 = Kind("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)")
 IPV6 = Kind(
@@ -110,19 +95,41 @@ PHONE = Kind(
 # Keys that announce themselves by a well-known prefix, which stays.
 ACCESS_KEY = Kind(
     "access_key",
-    r"AKIA[A-Z\d]{16}|gh[pousr]_[A-Za-z\d]{36}|sk[-_][\w-]{20,200}",
+    r"AKIA[A-Z\d]{16}|gh[pousr]_[A-Za-z\d]{36,}+|sk[-_][\w-]{20,}+",
     parts="(AKIA|gh._|sk.)(.*)()",
 )
 STANDING_ALONE = [IPV4, IPV6, NATIONAL_ID, CARD, IBAN, PHONE, ACCESS_KEY]
 
-GIVEN_NAME = Kind("given_name", _GIVEN)
-FAMILY_NAME = Kind("family_name", _NAME, parts=f"()(.{{2,}}?)({_GENDERED_ENDING}|)")
-SECRET = Kind("secret", r"(?=[\w+/-]{0,200}\d|[\w+/-]{20})[\w+/-]{8,}+(?:\.[\w-]{8,}+){0,2}")
-# What stands before a secret, as in `api_key = "`.
-_SECRET_WORD = "token|secret|password|passwd|(?:api|access|secret)[_ -]?key"
-SECRET_LABEL = rf"""(?i:{_SECRET_WORD})["']? ?[:=] ?["']?"""
-# What stands before the token in an HTTP authorization header.
+# Names and secrets are known by their context, so they may have any shape.
+GIVEN_NAME = Kind("given_name", ".+")
+FAMILY_NAME = Kind("family_name", ".+", parts=f"()(.{{2,}}?)({_GENDERED_ENDING}|)")
+SECRET = Kind("secret", ".+")
+
+# What is assigned to a password is always one. Other words also occur in prose and code, so their
+# values must be long or hold a digit.
+_SECRET_LABELS = {
+    "(?i:password|passwd|passphrase|pwd)": "",
+    "(?i:token|secret|(?:api|access|secret|private)[_ -]?key)": r"(?=\S{20}|(?=\S{6})\S*\d)",
+}
+_ASSIGNMENT = """["']? ?[:=] ?"""
+# Up to white space, but without the punctuation with which the sentence or the code goes on.
+_UNQUOTED = r"""(?![\s"'=])\S*[^\s.,;)\]}"']"""
+_VALUES = {'"': r'(?:[^"\\\n]|\\.)++', "'": r"(?:[^'\\\n]|\\.)++", "": _UNQUOTED}
+LABELLED_SECRET = r"""(?<=[:="']|[:=] )(?:{})""".format(
+    "|".join(
+        f"(?<={label}{_ASSIGNMENT}{quote}){plausible}{value}"
+        for label, plausible in _SECRET_LABELS.items()
+        for quote, value in _VALUES.items()
+    )
+)
+# The token in an HTTP authorization header.
 BEARER = "Bearer "
+BEARER_TOKEN = rf"(?<={BEARER})(?=[\w+/-]{{20}}|(?=[\w+/-]{{8}})[\w+/-]*\d)[\w+/.~-]*[\w+/~-]"
+
+# Chinese, Japanese and Thai set no spaces, so letters without case may touch a number.
+NUMBER_OR_KEY = r"(?<![\p{{LC}}\p{{N}}])(?=[\p{{Alnum}}+(])(?:{})(?![\p{{LC}}\p{{N}}])".format(
+    "|".join(kind.shape for kind in STANDING_ALONE)
+)
 
-# A mention is of the first kind whose shape it has.
-KINDS = [EMAIL, *STANDING_ALONE, GIVEN_NAME, FAMILY_NAME, SECRET]
+# A mention that is no name is of the first kind whose shape it has.
+KINDS = [EMAIL, *STANDING_ALONE, SECRET, GIVEN_NAME, FAMILY_NAME]
