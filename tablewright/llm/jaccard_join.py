@@ -209,8 +209,8 @@ def jaccard_classes(
     that links lead to, its own included) and whether it is that one and so is `kept`.
 
     Case and white space do not count. A text with fewer words is one shingle, and a null or blank
-    text is linked to nothing. A similarity of exactly `threshold` links. Rows that repeat an id
-    count as one document, and rows without an id are left out.
+    text is linked to nothing. A similarity of exactly `threshold` links. Of rows that repeat an id,
+    the one whose set of shingles has the least hash counts. Rows without an id are left out.
 
     Equal sets are compared as one. In a group of over `block_nodes` different near copies, the
     links among those within half the allowed distance of its centre are counted in linear time.

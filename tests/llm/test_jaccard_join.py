@@ -102,3 +102,10 @@ def test_a_recall_out_of_reach_is_refused(spark):
 def test_roots_follow_a_shuffled_chain():
     chain = np.random.default_rng(1).permutation(np.arange(2, 1000))
     assert local_roots(1001, chain[:-1], chain[1:]).tolist() == [0, 1, *[2] * 998, 1000]
+
+
+def test_one_of_the_texts_that_share_an_id_counts_in_any_order(spark):
+    rows = [(1, "one text"), (1, "another text"), (2, "one text"), (3, "another text")]
+    found = [jaccard_classes(documents(spark, own)).collect() for own in (rows, rows[::-1])]
+    assert_same_rows(*found)
+    assert [row.n_links for row in sorted(found[0])] in ([1, 1, 0], [1, 0, 1])

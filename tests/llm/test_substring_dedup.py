@@ -1,5 +1,6 @@
 """Repeated passages against a set of all windows, and common prefixes against plain comparison."""
 
+import hashlib
 import os
 import random
 from itertools import groupby
@@ -7,8 +8,10 @@ from itertools import groupby
 import numpy as np
 import pytest
 
+from tablewright.llm import queries
 from tablewright.llm.bwt import common_prefixes, suffix_array
 from tablewright.llm.substring_dedup import remove_repeats
+from tablewright.sources.tables import read_table
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, prose
 
@@ -80,3 +83,15 @@ def test_of_different_texts_under_one_id_only_the_greatest_is_cut(spark):
 
 def test_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_the_figures_of_the_sample_documents_equal_brute_force(spark, sample_root):
+    folder = str(sample_root / "sf0.001")
+    texts = dict(read_table(spark, folder, "documents").select("doc_id", "text").collect())
+    expected = [
+        (doc_id, size, size - len(kept), spans, hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in brute_force(texts, 100)
+    ]
+    found = queries.substring_dedup(spark, folder)
+    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    assert_same_rows(found.collect(), expected)
