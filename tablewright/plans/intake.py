@@ -30,7 +30,7 @@ class RawStore:
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
         self._spark, self._layout = spark, layout
-        self._deliveries = Releases(spark, Output(path))
+        self._deliveries = Releases(spark, Output(path).folder("deliveries"))
 
     def manifest(self) -> DataFrame:
         """Every file sent, with its `bytes`, its `sha256` and the first file that had the same.

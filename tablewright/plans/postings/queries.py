@@ -261,9 +261,9 @@ def salary_distribution(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def salary_reports_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write both salary reports as one CSV folder per pay unit, and return their figures."""
-    written = SALARY_REPORTS.publish(_salaries(spark, data_dir), Output.at(spark, output, "csv"))
-    return SALARY_REPORTS.stack(written)
+    """Publish both salary reports as one CSV folder per pay unit, and return their figures."""
+    folder = Output.at(spark, output, "csv").folder("Salary_Reports")
+    return SALARY_REPORTS.stack(SALARY_REPORTS.publish(_salaries(spark, data_dir), folder))
 
 
 def top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,9 +292,10 @@ def job_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the eleven posting reports, and return their figures as one table."""
+    """Publish the eleven posting reports, and return their figures as one table."""
     jobs = materialize(_jobs(spark, data_dir))
-    return JOB_REPORTS.stack(JOB_REPORTS.publish(jobs, Output.at(spark, output)))
+    folder = Output.at(spark, output).folder("Job_Reports")
+    return JOB_REPORTS.stack(JOB_REPORTS.publish(jobs, folder))
 
 
 def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

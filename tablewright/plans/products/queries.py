@@ -42,7 +42,8 @@ def _stored(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
 
 def _report(spark: SparkSession, data_dir: str, output: Output) -> DataFrame:
     products = materialize(clean_products(spark, data_dir))
-    return reports.PRODUCT_REPORTS.stack(reports.PRODUCT_REPORTS.publish(products, output))
+    written = reports.PRODUCT_REPORTS.publish(products, output.folder("Product_Reports"))
+    return reports.PRODUCT_REPORTS.stack(written)
 
 
 def listings_without_missing_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,12 +200,12 @@ def price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_cleaned(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the cleaned catalogue without its row order, and return it as written."""
-    with Releases(spark, Output.at(spark, output)).staging() as release:
+    with Releases(spark, Output.at(spark, output).folder("Products")).staging() as release:
         return etl.write_cleaned(clean_products(spark, data_dir), release)
 
 
 def product_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the nine product reports as Parquet, and return their figures as one table."""
+    """Publish the nine product reports as Parquet, and return their figures as one table."""
     return _report(spark, data_dir, Output.at(spark, output))
 
 
