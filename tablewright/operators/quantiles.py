@@ -9,7 +9,7 @@ import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
@@ -53,51 +53,63 @@ def _holds(rank: Column) -> Column:
     return (rank >= F.col("_start")) & (rank < F.col("_start") + F.col("_rows"))
 
 
-def _wanted_parts(
-    values: DataFrame, keys: list[str], part: Column, ranks: Iterable[Column]
-) -> DataFrame:
-    """Cut each `_range` of values into parts, and keep those in which one of the ranks lies.
+def _wanted_parts(parts: DataFrame, keys: list[str], ranks: Iterable[Column]) -> DataFrame:
+    """Of the `_part`s into which each `_range` of values is cut, those in which a rank lies.
 
-    The parts become the new ranges. `_start` is the rank of a range's first value.
+    The parts become the new ranges. `_start` is the rank of a range's first value. The first cut
+    sees whole groups, and so also finds their `count` and `_mean`.
     """
-    parts = values.groupBy(*keys, "_range", "_start", "count", part.alias("_part")).agg(
-        F.sum("_weight").alias("_rows"), (F.min("_value") < F.max("_value")).alias("_divisible")
-    )
     whole_range, rows = Window.partitionBy(*keys, "_range"), F.sum("_rows")
     placed = {
         "_start": F.col("_start") + rows.over(whole_range.orderBy("_part")) - F.col("_rows"),
         "count": F.coalesce("count", rows.over(whole_range)),
+        "_mean": F.coalesce("_mean", F.sum("_total").over(whole_range) / rows.over(whole_range)),
     }
     wanted = parts.withColumns(placed).where(reduce(operator.or_, map(_holds, ranks)))
-    return wanted.drop("_range").withColumnRenamed("_part", "_range")
+    return wanted.drop("_range", "_total").withColumnRenamed("_part", "_range")
 
 
-def _picked(ranks: Mapping[str, Column], value: str) -> list[Column]:
-    return [F.max(F.when(_holds(rank), F.col(value))).alias(name) for name, rank in ranks.items()]
+def _parts(values: DataFrame, keys: list[str], part: Column) -> DataFrame:
+    return values.groupBy(*keys, "_range", "_start", "count", "_mean", part.alias("_part")).agg(
+        F.sum("_weight").alias("_rows"),
+        F.sum(F.col("_weight") * F.col("_value")).alias("_total"),
+        (F.min("_value") < F.max("_value")).alias("_divisible"),
+    )
 
 
-def _by_narrowing(
-    df: DataFrame, keys: list[str], value: str, ranks: Mapping[str, Column], weight: Column
-) -> DataFrame:
-    """Find ranks without sorting a group or shuffling its values.
+def _picked(ranks: Mapping[str, Column]) -> list[Column]:
+    value = F.col("_range")
+    return [F.max(F.when(_holds(rank), value)).alias(name) for name, rank in ranks.items()]
+
+
+def _narrowed(
+    values: DataFrame, keys: list[str], ranks: Mapping[str, Column]
+) -> tuple[DataFrame, DataFrame]:
+    """The small ranges in which the ranks lie, and each `_value` in them with its `_weight`.
 
     Rows are counted per range of value, and the running total tells in which range a rank lies.
-    Only those few ranges are cut into finer ones, and in the end into single values.
+    Only those few ranges are cut into finer ones, so no group is sorted or shuffled.
     """
-    values = df.select(*keys, F.col(value).cast("double").alias("_value"), weight.alias("_weight"))
-    too_large = F.col("_divisible") & (F.col("_rows") > max_group_rows(df.sparkSession))
-
-    unknown = F.lit(None).cast("bigint")
-    remaining = values.withColumns({"_range": F.lit(0), "_start": F.lit(0), "count": unknown})
+    too_large = F.col("_divisible") & (F.col("_rows") > max_group_rows(values.sparkSession))
+    unknown = {"count": F.lit(None).cast("bigint"), "_mean": F.lit(None).cast("double")}
+    remaining = values.withColumns({"_range": F.lit(0), "_start": F.lit(0), **unknown})
     for fineness in _RANGES_PER_DOUBLING:
-        part = _range_number(F.col("_value"), fineness)
-        ranges = materialize(_wanted_parts(remaining, keys, part, ranks.values()))
+        part, seen = _range_number(F.col("_value"), fineness), Observation()
+        wanted = _wanted_parts(_parts(remaining, keys, part), keys, ranks.values())
+        ranges = materialize(wanted.observe(seen, F.some(too_large).alias("too_large")))
         remaining = lookup(values.withColumn("_range", part), ranges, [*keys, "_range"], "inner")
-        if ranges.where(too_large).isEmpty():
+        if not seen.get.get("too_large"):
             break
+    return ranges, remaining
+
 
-    singles = _wanted_parts(remaining, keys, F.col("_value"), ranks.values())
-    return singles.groupBy(*keys, "count").agg(*_picked(ranks, "_range"))
+def _by_narrowing(
+    df: DataFrame, keys: list[str], value: str, ranks: Mapping[str, Column]
+) -> DataFrame:
+    values = df.select(*keys, F.col(value).cast("double").alias("_value"))
+    _, remaining = _narrowed(values.withColumn("_weight", F.lit(1)), keys, ranks)
+    singles = _wanted_parts(_parts(remaining, keys, F.col("_value")), keys, ranks.values())
+    return singles.groupBy(*keys, "count").agg(*_picked(ranks))
 
 
 def values_at_ranks(
@@ -117,7 +129,7 @@ def values_at_ranks(
     groups = divide_by_size(df.where(F.isnotnull(value)), keys, limit, also)
 
     def large(rows: DataFrame) -> DataFrame:
-        found = _by_narrowing(rows, keys, value, wanted, F.lit(1))
+        found = _by_narrowing(rows, keys, value, wanted)
         return lookup(found, groups.figures.drop("count"), keys) if also else found
 
     return groups.apply(lambda rows: _by_sorting(rows, keys, value, wanted, also), large)
@@ -165,29 +177,23 @@ def counted_quantiles(
 ) -> DataFrame:
     """As `quantiles`, from stored `value_counts`. Also gives `mean`, `std`, `min` and `max`."""
     keys, ranks = list(keys), _neighbours(shares, F.col("count"))
-    value, rows = F.col("_value"), F.sum("_rows")
-    squares = F.sum(F.col("_rows") * (value - F.col("mean")) ** 2)
-    spread = [F.sqrt(F.try_divide(squares, rows - 1)), F.min(value), F.max(value)]
-    spread = [figure.alias(name) for figure, name in zip(spread, ("std", "min", "max"))]
-    total = F.sum(F.col("_rows") * value)
-
-    def small(own: DataFrame) -> DataFrame:
-        group = Window.partitionBy(*keys)
-        placed = {
-            "count": rows.over(group),
-            "mean": total.over(group) / rows.over(group),
-            "_start": rows.over(group.orderBy(value)) - F.col("_rows"),
-        }
-        groups = own.withColumns(placed).groupBy(*keys, "count", "mean")
-        return groups.agg(*spread, *_picked(ranks, "_value"))
-
-    def large(own: DataFrame) -> DataFrame:
-        means = own.groupBy(*keys).agg((total / rows).alias("mean"))
-        moments = lookup(own, materialize(means), keys).groupBy(*keys, "mean").agg(*spread)
-        return lookup(_by_narrowing(own, keys, "_value", ranks, F.col("_rows")), moments, keys)
-
-    limit = _NUMBERS_PER_ROW * max_group_rows(counts.sparkSession)
-    return _interpolated(divide_by_size(counts, keys, limit).apply(small, large), shares)
+    value, rows = F.col("_value"), F.col("_weight")
+    values = counts.withColumnRenamed("_rows", "_weight")
+    ranges, remaining = _narrowed(values, keys, ranks)
+    parts = remaining.withColumns({"_part": value, "_rows": rows, "_total": rows * value})
+    singles = _wanted_parts(parts.drop("_value", "_weight"), keys, ranks.values())
+
+    one_range_each = ranges.where(_holds(next(iter(ranks.values()))))
+    centred = lookup(values, one_range_each.select(*keys, "count", "_mean"), keys)
+    squares = F.sum(rows * (value - F.col("_mean")) ** 2)
+    both = centred.unionByName(singles, allowMissingColumns=True)
+    found = both.groupBy(*keys, "count", F.col("_mean").alias("mean")).agg(
+        F.sqrt(F.try_divide(squares, F.col("count") - 1)).alias("std"),
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
+        *_picked(ranks),
+    )
+    return _interpolated(found, shares)
 
 
 def medians(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:

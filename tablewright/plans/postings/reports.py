@@ -123,12 +123,11 @@ def _leaders(label: str, heading: str) -> Report:
 
 
 def _distribution(label: str) -> Report:
-    def build(_: DataFrame, tallied: DataFrame) -> DataFrame:
-        # The labels are those of a few rules, so one task sorts them.
-        counts = facet(tallied, label, label).select(label, "count").repartition(1)
+    def build(_: DataFrame, summary: DataFrame) -> DataFrame:
+        counts = facet(summary.coalesce(1), label, label).select(label, "count")
         return counts.sortWithinPartitions(F.desc("count"), label)
 
-    return Report(build, (label,), extends=(TALLY,))
+    return Report(build, (label,), extends=(SUMMARY,))
 
 
 SALARY_REPORTS = Bundle(
@@ -146,7 +145,7 @@ JOB_REPORTS = Bundle(
         **technical_reports(SALARY),
         **SALARY_REPORTS.reports,
         "Business_Summary": Report(
-            lambda _, *stats: jobs_summary(*stats),
+            lambda _, column_stats, by_unit: jobs_summary(column_stats.coalesce(1), by_unit),
             ("metric",),
             extends=("Numeric_Stats", "Salary_Stats_By_Unit"),
         ),
@@ -155,7 +154,7 @@ JOB_REPORTS = Bundle(
         "JobType_Distribution": _distribution("job_type"),
         "Top_Companies": _leaders("company", "job_postings"),
     },
-    shared_tally(_facets),
+    shared_tally(_facets, few_labels=("experience_level", "job_type")),
 )
 
 POSTINGS_ETL = EtlJob(POSTINGS, clean_postings, POSTING_LOSSES, JOB_REPORTS)

@@ -1,6 +1,6 @@
 """Bundles of named reports on one table, most of which share a single scan of it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 from threading import Lock
@@ -37,12 +37,22 @@ class Report(NamedTuple):
     extends: tuple[str, ...] = ()
 
 
-def shared_tally(facets: Callable[[DataFrame], Mapping[str, Column]]) -> dict[str, Report]:
-    """The `TALLY` of a table's `facets`, and the `SUMMARY` of the numbers in it."""
-    keys = ("facet", "label")
+def shared_tally(
+    facets: Callable[[DataFrame], Mapping[str, Column]], few_labels: Sequence[str] = ()
+) -> dict[str, Report]:
+    """The `TALLY` of a table's `facets`, and its `SUMMARY`, which does not grow with the table.
+
+    That has the statistics of all numbers, and the counts of the facets with `few_labels`.
+    """
+
+    def summary(_: DataFrame, tallied: DataFrame) -> DataFrame:
+        counts = tallied.where(F.col("facet").isin(_NULLS, *few_labels)).drop("number")
+        statistics = summarize_tally(tallied, ["facet", "label"])
+        return statistics.unionByName(counts, allowMissingColumns=True)
+
     return {
         TALLY: Report(lambda table: tally(table, facets(table))),
-        SUMMARY: Report(lambda _, tallied: summarize_tally(tallied, keys), extends=(TALLY,)),
+        SUMMARY: Report(summary, extends=(TALLY,)),
     }
 
 
@@ -61,18 +71,18 @@ def technical_reports(*not_summarized: str) -> dict[str, Report]:
 
     def numeric_stats(table: DataFrame, summary: DataFrame) -> DataFrame:
         numeric = select_numeric(table, exclude=[ROW_ID, *not_summarized])
-        found = facet(summary, NUMERIC_COLUMNS, "column_name")
+        found = facet(summary.coalesce(1), NUMERIC_COLUMNS, "column_name")
         return per_column(numeric, found).fillna(0, "count")
 
-    def null_counts(table: DataFrame, tallied: DataFrame) -> DataFrame:
-        found = per_column(table.drop(ROW_ID), facet(tallied, _NULLS, "column_name"))
+    def null_counts(table: DataFrame, summary: DataFrame) -> DataFrame:
+        found = per_column(table.drop(ROW_ID), facet(summary.coalesce(1), _NULLS, "column_name"))
         return found.select("column_name", F.zeroifnull("count").alias("missing_count"))
 
     return {
         "Basic_Info": Report(lambda table: basic_info(table.drop(ROW_ID)), ("metric",)),
         "Data_Types": Report(lambda table: column_types(table.drop(ROW_ID)), ("data_type",)),
         "Numeric_Stats": Report(numeric_stats, ("column_name",), extends=(SUMMARY,)),
-        "Missing_By_Column": Report(null_counts, ("column_name",), extends=(TALLY,)),
+        "Missing_By_Column": Report(null_counts, ("column_name",), extends=(SUMMARY,)),
     }
 
 
@@ -92,7 +102,11 @@ class Bundle:
 
     def write(self, table: DataFrame, output: Output) -> dict[str, DataFrame]:
         """Write every report under its name, side by side, and return them as written."""
-        return self._each(table, lambda name, df: output.write(df, name, self.reports[name].per))
+
+        def write_one(name: str, report: DataFrame) -> DataFrame:
+            return output.write(report, name, self.reports[name].per, small=True)
+
+        return self._each(table, write_one)
 
     def publish(self, table: DataFrame, output: Output) -> dict[str, DataFrame]:
         """`write` the reports as one release, so that a failure leaves the earlier ones whole."""

@@ -24,10 +24,12 @@ class Release(Output):
     number: int = 0
     schemas: dict[str, dict] = field(default_factory=dict)
 
-    def write(self, df: DataFrame, name: str, per: str | None = None) -> DataFrame:
+    def write(
+        self, df: DataFrame, name: str, per: str | None = None, small: bool = False
+    ) -> DataFrame:
         """Add the dataset `name`, and return it as read back."""
         self.schemas[self.folder(name).path] = df.schema.jsonValue()
-        return super().write(df, name, per)
+        return super().write(df, name, per, small)
 
     def schema(self, name: str) -> StructType:
         """The columns with which the dataset `name` was written."""

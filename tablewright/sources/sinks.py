@@ -38,17 +38,21 @@ class Output:
         """A folder inside this one."""
         return replace(self, path=f"{self.path}/{name}")
 
-    def write(self, df: DataFrame, name: str, per: str | None = None) -> DataFrame:
+    def write(
+        self, df: DataFrame, name: str, per: str | None = None, small: bool = False
+    ) -> DataFrame:
         """Replace the dataset `name`, and return it as read back.
 
-        With `per`, there is one folder for each value of that column.
+        With `per`, there is one folder for each value of that column. The rows are shuffled to it,
+        unless the table is `small` enough for one task.
         """
         spark, path = df.sparkSession, self.folder(name).path
         if per is None:
             self._save(df.write, path)
         else:
             # Rebalancing gives a small folder one file and shares a large one between tasks.
-            self._save(df.hint("rebalance", per).write.partitionBy(per), path)
+            gathered = df.coalesce(1) if small else df.hint("rebalance", per)
+            self._save(gathered.write.partitionBy(per), path)
             if not Folder(spark, path).names():
                 # Without rows there are no folders, and nothing would tell readers the columns.
                 self._save(df.limit(0).write, path)
