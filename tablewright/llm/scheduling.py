@@ -1,47 +1,84 @@
 """Giving each slot to the most urgent released job, without going through the slots one by one.
 
-The more urgent half of the jobs never waits for the other half. It therefore takes a slot whenever
-one of its jobs is waiting, which a running count of its releases less the slots tells. The other
-half gets the slots that are spare. Each half is then halved again with its own slots, so that every
-pass gives every slot one more bit of the rank of its job.
+Cut the jobs anywhere by urgency, and those above the cut never wait for the others. They therefore
+take a slot whenever one of them is waiting, which a running balance of their releases less the
+slots tells. With a balance for each of several cuts, the number of cuts for which a slot is spare
+names the group of jobs that gets it. Each group is then cut again with its own slots, so that every
+pass gives every slot one more digit of the rank of its job.
+
+Across tasks a pass cuts 64 ways, so that four suffice for ten billion jobs. Within a task passes
+need no shuffle, and halving is the least work.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
-from tablewright.llm.selection import broadcast_if_small
-from tablewright.operators.partitioning import SLICE, max_group_rows, slice_in_order
+from tablewright.operators.partitioning import SLICE, max_group_rows
 from tablewright.operators.ranking import number_in_order
 from tablewright.scratch import materialize, materialized
 
+_BITS_PER_SHUFFLE = 6
+# A slice holds as many releases as slots, and its rows carry a balance for every cut.
+_ROWS_PER_SLOT = 4
+_EVENT = (SLICE, "time", "is_slot", "rank", "count")
+
+
+def _in_time(through: int) -> WindowSpec:
+    ordered = Window.partitionBy(SLICE, "group").orderBy("time", "is_slot")
+    return ordered.rowsBetween(Window.unboundedPreceding, through)
+
+
+def _steps(low: int, high: int) -> dict[str, Column]:
+    """What an event adds to the balance of each cut in the bits `low` to `high` of the ranks."""
+    digit = f"shiftright(rank, {low}) % {1 << high - low}"
+    cuts = range(1, 1 << high - low)
+    return {f"cut{cut}": F.expr(f"if(is_slot, -1, if({digit} < {cut}, count, 0))") for cut in cuts}
 
-def _with_balance(events: DataFrame, bit: int) -> DataFrame:
-    """Count urgent releases less slots, in each slice and `group` of ranks equal above `bit`."""
-    in_time = Window.partitionBy(SLICE, "group").orderBy("time", "is_slot")
-    so_far, earlier = (in_time.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
-    step = F.when(F.col("is_slot"), -1).otherwise(1 - F.getbit("rank", F.lit(bit)))
-    grouped = events.withColumns({"group": F.shiftright("rank", bit + 1), "step": step})
-    counted = grouped.withColumn("balance", F.sum("step").over(so_far))
-    lowest = F.least(F.min("balance").over(earlier), F.lit(0))
-    return counted.withColumn("is_new_low", F.col("balance") < lowest)
 
+def _with_balances(events: DataFrame, low: int, high: int) -> DataFrame:
+    """Add the balances within each slice of time and each `group` of ranks equal above `high`."""
+    balances = {cut: F.sum(step).over(_in_time(0)) for cut, step in _steps(low, high).items()}
+    return events.withColumn("group", F.shiftright("rank", high)).withColumns(balances)
 
-def _waiting(counted: DataFrame) -> DataFrame:
-    """How many urgent jobs of each group are `waiting` when each slice begins."""
-    slices = counted.groupBy(SLICE, "group").agg(
-        F.sum("step").alias("change"), F.min("balance").alias("low")
+
+def _waiting(balanced: DataFrame, steps: Mapping[str, Column]) -> DataFrame:
+    """How many jobs above each cut of each group are `waiting` when each slice begins."""
+    slices = balanced.groupBy(SLICE, "group").agg(
+        *(F.sum(step).alias(cut) for cut, step in steps.items()),
+        *(F.min(cut).alias(f"low_{cut}") for cut in steps),
     )
     earlier = Window.partitionBy("group").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    opened = slices.withColumn("opening", F.coalesce(F.sum("change").over(earlier), F.lit(0)))
-    lowest = F.least(F.min(F.col("opening") + F.col("low")).over(earlier), F.lit(0))
-    return opened.select(SLICE, "group", (F.col("opening") - lowest).alias("waiting"))
+    opened = slices.withColumns({cut: F.zeroifnull(F.sum(cut).over(earlier)) for cut in steps})
+    lowest = {cut: F.min(F.expr(f"{cut} + low_{cut}")).over(earlier) for cut in steps}
+    waiting = ((F.col(cut) - F.least(low, F.lit(0))).alias(cut) for cut, low in lowest.items())
+    return opened.select(SLICE, "group", F.struct(*waiting).alias("waiting"))
+
+
+def _with_next_digit(balanced: DataFrame, low: int, waiting: Mapping[str, Column]) -> DataFrame:
+    """Write, from bit `low` of each slot's rank, the number of cuts above which no job takes it."""
+    floors = {cut: F.least(F.min(cut).over(_in_time(-1)), -jobs) for cut, jobs in waiting.items()}
+    digit = sum((F.col(cut) < floor).cast("bigint") for cut, floor in floors.items())
+    return balanced.withColumn("rank", F.col("rank") + F.shiftleft(digit, low)).select(*_EVENT)
+
+
+def _releases(ranked: DataFrame, low: int = 0) -> DataFrame:
+    """An event for the release of each job, without the bits of its rank below `low`."""
+    rank = f"shiftleft(shiftright(rank, {low}), {low}) AS rank"
+    return ranked.selectExpr("release AS time", "false AS is_slot", rank, "1L AS count")
 
 
-def _halved(counted: DataFrame, bit: int, waiting: Column) -> DataFrame:
-    """Set `bit` in the rank of the slots that no urgent job takes."""
-    spare = F.col("is_new_low") & (F.col("balance") + waiting < 0)
-    rank = F.col("rank") + F.when(spare, 1 << bit).otherwise(0)
-    return counted.select(SLICE, "time", "is_slot", rank.alias("rank"))
+def _cut_across_tasks(ranked: DataFrame, slots: DataFrame, low: int, high: int) -> DataFrame:
+    # Any number of jobs may be released at once, so those between two cuts are counted first.
+    releases = _releases(ranked, low).groupBy("time", "is_slot", "rank").count()
+    slice_slots = max(max_group_rows(ranked.sparkSession) // _ROWS_PER_SLOT, 1)
+    events = releases.union(slots).withColumn(SLICE, F.expr(f"time div {slice_slots}"))
+    balanced, steps = _with_balances(events, low, high), _steps(low, high)
+    carried = balanced.join(materialize(_waiting(balanced, steps)), [SLICE, "group"])
+    waiting = {cut: F.col("waiting")[cut] for cut in steps}
+    return materialize(_with_next_digit(carried, low, waiting).where("is_slot").drop(SLICE))
 
 
 @materialized
@@ -49,27 +86,23 @@ def serve_by_priority(jobs: DataFrame, slots: int, *priority: str) -> DataFrame:
     """The `jobs` that get one of the first `slots` slots, each with its `slot`, from 0.
 
     A slot goes to the first by `priority` of the jobs whose `release` is not after it. There must
-    be such a job for every slot. Groups are halved across tasks until they fit into one.
+    be such a job for every slot. Groups are cut across tasks until they fit into one.
     """
     numbered = number_in_order(jobs, "rank", *priority)
     ranked = materialize(numbered.withColumn("rank", F.col("rank") - 1))
-    releases = ranked.selectExpr("release AS time", "false AS is_slot", "rank")
-    free = jobs.sparkSession.range(slots).selectExpr("id AS time", "true AS is_slot", "0L AS rank")
-    events = releases.union(free)
+    free = jobs.sparkSession.range(slots)
+    free = free.selectExpr("id AS time", "true AS is_slot", "0L AS rank", "1L AS count")
 
     bits = max(ranked.count() - 1, 0).bit_length()
     # A group of 2^n jobs has as many slots besides.
-    task_bits = min(max(max_group_rows(jobs.sparkSession).bit_length() - 2, 0), bits)
-    if task_bits < bits:
-        events = slice_in_order(events, "time", "is_slot", "rank")
-    for bit in reversed(range(task_bits, bits)):
-        counted = materialize(_with_balance(events, bit))
-        waiting = broadcast_if_small(materialize(_waiting(counted)))
-        events = _halved(counted.join(waiting, [SLICE, "group"]), bit, F.col("waiting"))
+    while bits and 2 << bits > max_group_rows(jobs.sparkSession):
+        high, bits = bits, max(bits - _BITS_PER_SHUFFLE, 0)
+        free = _cut_across_tasks(ranked, free, bits, high)
 
     # With a whole group as the slice, all remaining passes share one shuffle.
-    events = events.withColumn(SLICE, F.shiftright("rank", task_bits))
-    for bit in reversed(range(task_bits)):
-        events = _halved(_with_balance(events, bit), bit, F.lit(0))
+    events = _releases(ranked).union(free).withColumn(SLICE, F.shiftright("rank", bits))
+    for bit in reversed(range(bits)):
+        none_waiting = dict.fromkeys(_steps(bit, bit + 1), F.lit(0))
+        events = _with_next_digit(_with_balances(events, bit, bit + 1), bit, none_waiting)
     served = events.where("is_slot").select("rank", F.col("time").alias("slot"))
     return ranked.join(served, "rank").drop("rank")
