@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
-from tablewright.operators.partitioning import divide_by_size, max_group_rows
+from tablewright.operators.partitioning import divide_by_size, has_at_most, max_group_rows
 from tablewright.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -53,20 +53,29 @@ def _holds(rank: Column) -> Column:
     return (rank >= F.col("_start")) & (rank < F.col("_start") + F.col("_rows"))
 
 
-def _wanted_parts(parts: DataFrame, keys: list[str], ranks: Iterable[Column]) -> DataFrame:
-    """Of the `_part`s into which each `_range` of values is cut, those in which a rank lies.
+def _placed(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Give each `_part` of the range that `keys` name the rank `_start` of its first value.
 
-    The parts become the new ranges. `_start` is the rank of a range's first value. The first cut
-    sees whole groups, and so also finds their `count` and `_mean`.
+    The parts become the new ranges. The first cut sees whole groups, and so also finds their
+    `count` and `_mean`.
     """
-    whole_range, rows = Window.partitionBy(*keys, "_range"), F.sum("_rows")
+    whole_range, rows = Window.partitionBy(*keys), F.sum("_rows")
     placed = {
         "_start": F.col("_start") + rows.over(whole_range.orderBy("_part")) - F.col("_rows"),
         "count": F.coalesce("count", rows.over(whole_range)),
         "_mean": F.coalesce("_mean", F.sum("_total").over(whole_range) / rows.over(whole_range)),
     }
-    wanted = parts.withColumns(placed).where(reduce(operator.or_, map(_holds, ranks)))
-    return wanted.drop("_range", "_total").withColumnRenamed("_part", "_range")
+    return parts.withColumns(placed).drop("_range", "_total").withColumnRenamed("_part", "_range")
+
+
+def _wanted_parts(parts: DataFrame, keys: list[str], ranks: Iterable[Column]) -> DataFrame:
+    """Of the parts into which each `_range` of values is cut, those in which a rank lies."""
+    return _placed(parts, [*keys, "_range"]).where(reduce(operator.or_, map(_holds, ranks)))
+
+
+def _as_one_range(values: DataFrame) -> DataFrame:
+    unknown = {"count": F.lit(None).cast("bigint"), "_mean": F.lit(None).cast("double")}
+    return values.withColumns({"_range": F.lit(0), "_start": F.lit(0), **unknown})
 
 
 def _parts(values: DataFrame, keys: list[str], part: Column) -> DataFrame:
@@ -91,8 +100,7 @@ def _narrowed(
     Only those few ranges are cut into finer ones, so no group is sorted or shuffled.
     """
     too_large = F.col("_divisible") & (F.col("_rows") > max_group_rows(values.sparkSession))
-    unknown = {"count": F.lit(None).cast("bigint"), "_mean": F.lit(None).cast("double")}
-    remaining = values.withColumns({"_range": F.lit(0), "_start": F.lit(0), **unknown})
+    remaining = _as_one_range(values)
     for fineness in _RANGES_PER_DOUBLING:
         part, seen = _range_number(F.col("_value"), fineness), Observation()
         wanted = _wanted_parts(_parts(remaining, keys, part), keys, ranks.values())
@@ -179,15 +187,18 @@ def counted_quantiles(
     keys, ranks = list(keys), _neighbours(shares, F.col("count"))
     value, rows = F.col("_value"), F.col("_weight")
     values = counts.withColumnRenamed("_rows", "_weight")
-    ranges, remaining = _narrowed(values, keys, ranks)
-    parts = remaining.withColumns({"_part": value, "_rows": rows, "_total": rows * value})
-    singles = _wanted_parts(parts.drop("_value", "_weight"), keys, ranks.values())
-
-    one_range_each = ranges.where(_holds(next(iter(ranks.values()))))
-    centred = lookup(values, one_range_each.select(*keys, "count", "_mean"), keys)
+    as_parts = {"_part": value, "_rows": rows, "_total": rows * value}
+    if has_at_most(counts, _NUMBERS_PER_ROW * max_group_rows(counts.sparkSession)):
+        placed = _placed(_as_one_range(values).withColumns(as_parts), keys)
+    else:
+        # Only the values near the ranks are placed; the others just learn their group's mean.
+        ranges, remaining = _narrowed(values, keys, ranks)
+        singles = _wanted_parts(remaining.withColumns(as_parts), keys, ranks.values())
+        one_range_each = ranges.where(_holds(next(iter(ranks.values()))))
+        centred = lookup(values, one_range_each.select(*keys, "count", "_mean"), keys)
+        placed = centred.unionByName(singles.drop("_value", "_weight"), allowMissingColumns=True)
     squares = F.sum(rows * (value - F.col("_mean")) ** 2)
-    both = centred.unionByName(singles, allowMissingColumns=True)
-    found = both.groupBy(*keys, "count", F.col("_mean").alias("mean")).agg(
+    found = placed.groupBy(*keys, "count", F.col("_mean").alias("mean")).agg(
         F.sqrt(F.try_divide(squares, F.col("count") - 1)).alias("std"),
         F.min(value).alias("min"),
         F.max(value).alias("max"),

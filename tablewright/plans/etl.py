@@ -192,11 +192,7 @@ class EtlJob:
                     by_file = _infer_types(exports, raw, release)
                     types = further_columns.column_types(exports, by_file)
                 cleaned = ledger.store_cleaned(rows.drop(*POSITION), self.clean, materialize)
-                cleaned = spread_further(cleaned, types)
-                written = ledger.write(cleaned, lambda rows: write_cleaned(rows, release))
-                self.reports.write(cleaned, release)
-                release.write(ledger.table(spark), LEDGER)
-                return written
+                return self._write(spread_further(cleaned, types), ledger, release)
 
             steps = [
                 clean_and_report,
@@ -231,5 +227,14 @@ class EtlJob:
         typed = lookup(cells, by_file, [*FILE, "column_name"])
         return typed.select(*place, "file_type", "data_type", *further_columns.VALUES.values())
 
+    def _write(self, cleaned: DataFrame, ledger: Ledger, release: Release) -> DataFrame:
+        def write_and_account() -> DataFrame:
+            written = ledger.write(cleaned, lambda rows: write_cleaned(rows, release))
+            release.write(ledger.table(cleaned.sparkSession), LEDGER)
+            return written
+
+        steps = [write_and_account, lambda: self.reports.write(cleaned, release)]
+        return run_together(cleaned.sparkSession, steps)[0]
+
     def _layout(self, required_only: bool) -> Layout:
         return self.layout.without_optional() if required_only else self.layout

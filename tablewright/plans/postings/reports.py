@@ -11,6 +11,7 @@ from tablewright.operators.tally import facet, labels, numbers
 from tablewright.plans.etl import EtlJob
 from tablewright.plans.postings.cleaning import POSTING_LOSSES, clean_postings
 from tablewright.plans.reports import (
+    NUMERIC_COLUMNS,
     SUMMARY,
     TALLY,
     Bundle,
@@ -114,6 +115,11 @@ def _salary_bins(_: DataFrame, *shared: DataFrame) -> DataFrame:
     return tally_histogram(tallied, summary, [UNIT], "salary_range")
 
 
+def _headline_figures(_: DataFrame, summary: DataFrame) -> DataFrame:
+    column_stats = facet(summary.coalesce(1), NUMERIC_COLUMNS, "column_name")
+    return jobs_summary(column_stats, facet(summary, SALARY, UNIT))
+
+
 def _leaders(label: str, heading: str) -> Report:
     def build(_: DataFrame, tallied: DataFrame) -> DataFrame:
         counts = facet(tallied, label, label).select(label, F.col("count").alias(heading))
@@ -144,11 +150,7 @@ JOB_REPORTS = Bundle(
     {
         **technical_reports(SALARY),
         **SALARY_REPORTS.reports,
-        "Business_Summary": Report(
-            lambda _, column_stats, by_unit: jobs_summary(column_stats.coalesce(1), by_unit),
-            ("metric",),
-            extends=("Numeric_Stats", "Salary_Stats_By_Unit"),
-        ),
+        "Business_Summary": Report(_headline_figures, ("metric",), extends=(SUMMARY,)),
         "Top_Skills": _leaders("skill", "count"),
         "Experience_Distribution": _distribution("experience_level"),
         "JobType_Distribution": _distribution("job_type"),

@@ -85,7 +85,7 @@ def price_distribution(products: DataFrame) -> DataFrame:
     return histogram(products, [], "actual_price", "price_range")
 
 
-def _summary_of_tally(_: DataFrame, tallied: DataFrame, column_stats: DataFrame) -> DataFrame:
+def _summary_of_tally(_: DataFrame, tallied: DataFrame, summary: DataFrame) -> DataFrame:
     def figure(column: str, statistic: str) -> Column:
         return F.max(F.when(F.col("column_name") == column, F.col(statistic)))
 
@@ -95,8 +95,8 @@ def _summary_of_tally(_: DataFrame, tallied: DataFrame, column_stats: DataFrame)
 
     figures = [figure("actual_price", "mean"), figure("actual_price", "p50")]
     figures += [figure(MEASURES[0], "mean"), *map(total, MEASURES[1:])]
-    counts = facet(tallied, NUMERIC_COLUMNS, "column_name")
-    both = counts.unionByName(column_stats, allowMissingColumns=True)
+    both = tallied.unionByName(summary, allowMissingColumns=True)
+    both = facet(both, NUMERIC_COLUMNS, "column_name")
     return metrics_long(both, dict(zip(_SUMMARY_LABELS, figures)))
 
 
@@ -109,7 +109,7 @@ def _price_bins(_: DataFrame, *shared: DataFrame) -> DataFrame:
 PRODUCT_REPORTS = Bundle(
     {
         **technical_reports(),
-        "Business_Summary": Report(_summary_of_tally, ("metric",), None, (TALLY, "Numeric_Stats")),
+        "Business_Summary": Report(_summary_of_tally, ("metric",), extends=(TALLY, SUMMARY)),
         "Max_Discount_Product": Report(max_discount_product, ("name",)),
         "Best_Selling": Report(best_selling, ("name",)),
         "Top5_Revenue": Report(top_revenue, ("name",)),

@@ -6,10 +6,11 @@ says, the `record_no`, the `cells` and the number of `fields`. The header is rec
 file without data still has a row. `check_files` and `bind_columns` take that table.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from functools import cached_property, partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.literals import constant, quoted
@@ -158,16 +159,19 @@ class Exports:
         by_lines: bool = False,
     ) -> None:
         self._small, self._layout, self._keep_all = whole, layout, keep_all
-        self.findings = materialize(self._findings())
         is_malformed = F.isnotnull("damage")
         is_unclosed = F.equal_null("damage", F.lit(UNCLOSED_QUOTE))
         is_salvaged = F.lit(by_lines) | (is_malformed if salvage else is_unclosed)
-        self.totals = self.findings.select(
+        observation = Observation()
+        findings = self._findings().observe(
+            observation,
             F.count("*").alias("files"),
             F.count_if(F.col("status") != "ok").alias("rejected"),
             F.count_if(is_malformed).alias("malformed"),
             F.count_if(is_salvaged).alias("salvaged"),
-        ).first()
+        )
+        self.findings = materialize(findings)
+        self.totals = Counter(observation.get)
         self._salvaged = self.findings.where(is_salvaged).select("file")
         self.pieces = whole.sparkSession.createDataFrame([], _PIECES).limit(0)
         if self.totals["salvaged"]:
