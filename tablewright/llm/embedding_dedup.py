@@ -4,7 +4,8 @@ For unit vectors a cosine of at least c is a distance of at most epsilon = sqrt(
 projection makes a distance longer. So the vectors are sorted by their cells in a grid of width
 epsilon on the leading principal axes, and intervals of that order are joined recursively, skipping
 those whose bounding boxes lie too far apart (Böhm et al., "Epsilon grid order", SIGMOD 2001).
-Spark runs the recursion down to blocks, and a task continues it for one pair of blocks.
+Spark runs the recursion down to blocks. A task continues it for all the pairs of blocks between two
+runs of blocks, so a block is shuffled once for each run in which it has a partner.
 
 No grid parts a large group of near copies. But the vectors within half the allowed angle of its
 centre are all linked to each other, so such a clique is sorted apart and its links are counted.
@@ -28,6 +29,7 @@ _AXIS_COMPONENTS = 1024
 # Centres are sought around this many sampled vectors, for so many groups of at least this size.
 _CROWD_SEEDS, _CROWDS, _CROWD_VECTORS = 1024, 64, 16
 _FAN_OUT = 16
+_RUN_BLOCKS = 8
 _LEAF_VECTORS = 256
 # Rounding must never make an interval seem out of reach.
 _MARGIN = 1e-6
@@ -141,6 +143,13 @@ def _block_pairs(points: DataFrame, axes: int, epsilon: float) -> DataFrame:
     return pairs
 
 
+def _tiles(pairs: DataFrame) -> DataFrame:
+    """Each `block` that the task for the runs `low` and `high` needs for its `pairs`."""
+    runs = (F.expr(f"{end} div {_RUN_BLOCKS}").alias(end) for end in ("low", "high"))
+    members = pairs.withColumn("block", F.explode(F.array("low", "high")))
+    return members.select("space", *runs, "block").distinct()
+
+
 def near_intervals(
     points: np.ndarray, one: slice, other: slice, epsilon: float
 ) -> Iterator[tuple[slice, slice]]:
@@ -162,16 +171,16 @@ def near_intervals(
 
 
 def _join_blocks(tile: pa.Table, threshold: float, epsilon: float) -> pa.Table:
-    """For each `node` of one block or two with links beyond its clique: its `links` and `root`."""
+    """For each `node` of one run or two with links beyond its clique: its `links` and `root`."""
     tile = tile.sort_by("rank")
     size, vectors = tile.num_rows, tile["vector"].combine_chunks()
     units = _unit_rows(vectors, len(vectors[0]))
     points = tile["point"].combine_chunks().flatten().to_numpy().reshape(size, -1)
-    nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    cliques = tile["clique"].to_numpy()
+    nodes, copies, cliques = (tile[name].to_numpy() for name in ("node", "copies", "clique"))
     cliques = np.where(cliques > 0, cliques, -np.arange(size))
-    low = slice(0, int(np.searchsorted(blocks, blocks[0], "right")))
-    high = slice(int(np.searchsorted(blocks, blocks[-1])), size)
+    runs = tile["block"].to_numpy() // _RUN_BLOCKS
+    low = slice(0, int(np.searchsorted(runs, runs[0], "right")))
+    high = slice(int(np.searchsorted(runs, runs[-1])), size)
 
     links, roots = np.zeros(size, np.int64), np.arange(size)
     for one, other in near_intervals(points, low, high, epsilon):
@@ -202,11 +211,11 @@ def embedding_components(
     that links lead to, its own included) and whether it is that one and so is `kept`.
 
     A row is linked to nothing if its label is null, or if its vector is null, zero or holds a null
-    or non-finite component. Vectors of different lengths are not compared. Rows that repeat an id
-    count as one, and rows without an id are left out.
+    or non-finite component. Vectors of different lengths are not compared. Of rows that repeat an
+    id, the one whose label and vector have the least hash counts. Rows without an id are left out.
 
     The grid has `axes` axes, fitted on `sample_rows` vectors. Equal vectors are compared as one,
-    and a task holds two blocks of `block_values` components each, however large a label is. Where
+    and a task holds 16 blocks of `block_values` components each, however large a label is. Where
     the axes carry little of the variance, few blocks can be skipped and the time is quadratic.
     The groups of near copies that are large enough to show in the sample form cliques, whose inner
     links take linear time.
@@ -230,8 +239,7 @@ def embedding_components(
     block = F.expr(f"rank div greatest({block_values} div space.width, 1)")
     points = materialize(_in_grid_order(points, epsilon).withColumn("block", block))
 
-    ends = F.explode(F.array_distinct(F.array("low", "high")))
-    tiles = _block_pairs(points, axes, epsilon).withColumn("block", ends)
+    tiles = _tiles(_block_pairs(points, axes, epsilon))
     tiles = tiles.join(points, ["space", "block"]).groupBy("space", "low", "high")
     reports = tiles.applyInArrow(lambda tile: _join_blocks(tile, threshold, epsilon), _REPORT)
     classes = link_classes(members, materialize(reports.union(_clique_links(points))))

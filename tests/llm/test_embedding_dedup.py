@@ -68,6 +68,20 @@ def test_the_blocks_of_a_clique_are_not_joined_with_each_other(spark, monkeypatc
     assert {(pair.space.label, pair.low) for pair in joined} == {(0, 0)}
 
 
+def test_one_of_the_vectors_that_share_an_id_counts_in_any_order(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [1.0, 0.1], 0), (3, [0.1, 1.0], 0)]
+    tables = (frame(spark, SCHEMA, own) for own in (rows, rows[::-1]))
+    found = [embedding_components(table).collect() for table in tables]
+    assert_same_rows(*found)
+    assert [row.n_links for row in sorted(found[0])] in ([1, 1, 0], [1, 0, 1])
+
+
+def test_a_block_is_shuffled_once_for_each_run_of_partners(spark):
+    pairs = [(0, low, high) for high in range(24) for low in range(high + 1)]
+    tiles = embedding_dedup._tiles(frame(spark, "space int, low bigint, high bigint", pairs))
+    assert tiles.count() == 24 * 3
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, 0)]], ids=["no rows", "no usable rows"])
 def test_nothing_to_compare(spark, rows):
     found = embedding_components(frame(spark, SCHEMA, rows))
