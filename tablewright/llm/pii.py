@@ -25,13 +25,10 @@ _DRAWS_IN_FORMAT = 6
 _MAX_DRAWS = 64
 _ENTITY = ["kind", "value"]
 
-# Group 1 holds the words that may be names.
-MENTION = "|".join(
-    [
-        *(rules.LABELLED_SECRET, rules.BEARER_TOKEN, rules.EMAIL.shape, rules.NUMBER_OR_KEY),
-        f"({names.NAME_PART})",
-    ]
-)
+_BY_SHAPE = (rules.LABELLED_SECRET, rules.BEARER_TOKEN, rules.EMAIL.shape, rules.NUMBER_OR_KEY)
+# Group 1 holds the words that may be names. No mention begins inside or at the end of a word in
+# small letters, and ruling that out first passes over most places in a text.
+MENTION = f"(?!(?<=[a-z])[a-z ])(?:{'|'.join(_BY_SHAPE)}|({names.NAME_PART}))"
 
 
 def _first_case(cases: Iterable[tuple[Column, object]], otherwise: object) -> Column:

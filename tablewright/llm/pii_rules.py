@@ -126,10 +126,11 @@ LABELLED_SECRET = r"""(?<=[:="']|[:=] )(?:{})""".format(
 BEARER = "Bearer "
 BEARER_TOKEN = rf"(?<={BEARER})(?=[\w+/-]{{20}}|(?=[\w+/-]{{8}})[\w+/-]*\d)[\w+/.~-]*[\w+/~-]"
 
+# How all of `STANDING_ALONE` begin, which spares trying each of them on every word.
+_OPENING = r"(?=[\d+(]|[A-Z][A-Z\d]|[A-Fa-f]{1,4}[\d:]|gh._|sk[-_])"
+_SHAPES = "|".join(kind.shape for kind in STANDING_ALONE)
 # Chinese, Japanese and Thai set no spaces, so letters without case may touch a number.
-NUMBER_OR_KEY = r"(?<![\p{{LC}}\p{{N}}])(?=[\p{{Alnum}}+(])(?:{})(?![\p{{LC}}\p{{N}}])".format(
-    "|".join(kind.shape for kind in STANDING_ALONE)
-)
+NUMBER_OR_KEY = rf"(?<![\p{{LC}}\p{{N}}]){_OPENING}(?:{_SHAPES})(?![\p{{LC}}\p{{N}}])"
 
 # A mention that is no name is of the first kind whose shape it has.
 KINDS = [EMAIL, *STANDING_ALONE, SECRET, GIVEN_NAME, FAMILY_NAME]
