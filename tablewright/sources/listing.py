@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.scratch import materialize
 from tablewright.sources.files import Folder
 
 # The functions that run inside tasks travel with them, so executors need not have the package.
@@ -67,9 +68,11 @@ def list_files(spark: SparkSession, path: str, with_digests: bool = False) -> Da
     folder, tasks = Folder(spark, path), spark.sparkContext.defaultParallelism
     uri = folder.uri
     root = spark.range(1, numPartitions=1).selectExpr("'' name", "'' address", "bigint(NULL) bytes")
-    top = root.mapInArrow(partial(_opened, uri=uri, recursive=False), _ENTRY)
-    below = top.repartition(tasks).mapInArrow(partial(_opened, uri=uri, recursive=True), _ENTRY)
-    files = below.where(F.isnotnull("bytes"))
+    entries = materialize(root.mapInArrow(partial(_opened, uri=uri, recursive=False), _ENTRY))
+    if not entries.where(F.isnull("bytes")).isEmpty():
+        below = partial(_opened, uri=uri, recursive=True)
+        entries = entries.repartition(tasks).mapInArrow(below, _ENTRY)
+    files = entries.where(F.isnotnull("bytes"))
     file = _as_scanned(F.concat(F.lit(folder.address.rstrip("/")), "address"))
     if not with_digests:
         return files.select(file, "bytes")
