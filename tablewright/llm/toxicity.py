@@ -6,7 +6,7 @@ rare ones, are counted together as one shared symbol. Which of them stands in a
 equally likely under both models, and drops out of the comparison.
 
 That also keeps scoring cheap. Only the places of listed expressions are shuffled and looked up, and
-the stretches between them are merely counted. No count is sampled, capped or sent to the driver.
+the stretches between them are merely counted. All counts are whole and stay in tables.
 """
 
 from collections.abc import Sequence
