@@ -3,17 +3,21 @@
 import argparse
 import inspect
 import logging
+import operator
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.operators.inference import DATE_CANDIDATES
 from tablewright.plans.audit import queries as audit_queries
 from tablewright.plans.etl import write_salvaged, write_typed_profile
 from tablewright.plans.intake import RawStore
 from tablewright.plans.postings import queries as posting_queries
+from tablewright.plans.postings.feed import dated_before, delete_postings
 from tablewright.plans.postings.reports import POSTINGS_ETL
 from tablewright.plans.products import queries as product_queries
 from tablewright.plans.products.reports import PRODUCTS_ETL
@@ -73,6 +77,15 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _delete(spark: SparkSession, options: argparse.Namespace) -> int:
+    conditions = [F.col("company").isin(options.company)] if options.company else []
+    conditions += [dated_before(options.before)] if options.before else []
+    undeleted = delete_postings(spark, options.table, reduce(operator.and_, conditions))
+    for path in undeleted:
+        print(path)
+    return 1 if undeleted else 0
+
+
 def _salvage(spark: SparkSession, options: argparse.Namespace) -> int:
     write_salvaged(spark, options.input, Output(options.output, options.format))
     return 0
@@ -159,6 +172,14 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("delivery", type=int, help="the delivery's number; a repeat changes nothing")
     load.set_defaults(action=_load)
 
+    delete = commands.add_parser(
+        "delete", help="delete stored postings; prints the files left to remove and exits with 1"
+    )
+    delete.add_argument("table", help="the folder of the stored postings")
+    delete.add_argument("--before", type=date.fromisoformat, metavar="DAY", help="only older ones")
+    delete.add_argument("--company", nargs="+", metavar="NAME", help="only these employers' ones")
+    delete.set_defaults(action=_delete)
+
     salvage = commands.add_parser(
         "salvage", parents=[exports], help="part the intact records of CSV files from the damage"
     )
@@ -203,6 +224,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     if options.command == "stream" and options.name == _SALARY_ESTIMATES and not options.history:
         parser.error(f"{_SALARY_ESTIMATES} needs --history")
+    if options.command == "delete" and not (options.before or options.company):
+        parser.error("say which postings go, by --before, --company or both")
     reads_dates = options.command == "etl" and (options.date_format or options.infer_dates)
     if reads_dates and options.kind != "postings":
         parser.error("only postings have dates")

@@ -1,10 +1,10 @@
-"""Keeping the stored cleaned postings current: adding later crawls and deleting old postings."""
+"""Keeping the stored cleaned postings current: adding later crawls and deleting postings."""
 
 from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
@@ -23,12 +23,13 @@ from tablewright.sources.tables import POSTINGS, ROW_ID
 _BASE, _FEED = "base", "feed"
 _KEY = ("source", ROW_ID)
 _COMPLETED = ("salary_estimate", *COMPANY_ATTRIBUTES)
+_NAMED_PATHS = 20
 
 
 class Retention(NamedTuple):
-    """The postings that `remain`, and the `undeleted` folders that may still hold expired ones.
+    """The postings that `remain`, and the `undeleted` paths that may still hold expired ones.
 
-    The deletion is finished only once the table's owner has removed those folders.
+    The deletion is finished only once the table's owner has removed those files and folders.
     """
 
     remain: DataFrame
@@ -36,11 +37,12 @@ class Retention(NamedTuple):
 
 
 class UnfinishedDeletionError(RuntimeError):
-    """Expired postings are out of the table, but the `folders` of earlier runs may hold them."""
+    """Expired postings are out of the table, but the `paths` of earlier runs may hold them."""
 
-    def __init__(self, folders: Sequence[str]) -> None:
-        super().__init__(f"To finish deleting the expired postings, remove {', '.join(folders)}")
-        self.folders = folders
+    def __init__(self, paths: Sequence[str]) -> None:
+        named = ", ".join(paths[:_NAMED_PATHS]) + ", ..." * (len(paths) > _NAMED_PATHS)
+        super().__init__(f"To finish the deletion, remove these {len(paths)} paths: {named}")
+        self.paths = paths
 
 
 def _stated_facts(postings: DataFrame, source: str) -> DataFrame:
@@ -68,9 +70,13 @@ def _new_and_restated(table: StoredTable, batch: DataFrame) -> DataFrame:
     return completed.where(~F.equal_null("_before", F.struct(*_COMPLETED))).drop("_before")
 
 
+def _table(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, _KEY, bucketed_by=["company"])
+
+
 def _stored_postings(postings: DataFrame, path: str) -> StoredTable:
     """The table at `path`, which starts as the cleaned `postings` if there is none yet."""
-    table = StoredTable(postings.sparkSession, path, _KEY, bucketed_by=["company"])
+    table = _table(postings.sparkSession, path)
     if not table.exists():
         with scratch_scope():
             table.upsert(_complete(_stated_facts(postings, _BASE)))
@@ -94,27 +100,40 @@ def merge_postings(postings: DataFrame, feed: DataFrame, path: str, batches: int
     return _as_cleaned(table, postings)
 
 
-def _delete_before(table: StoredTable, cut_off: date) -> None:
-    stored = table.read()
-    expired = F.isnotnull("dates") & (F.col("dates") < cut_off.isoformat())
-    companies = materialize(stored.where(expired).select("company").distinct())
-    if not companies.isEmpty():
-        remaining = lookup(stored.where(~expired), companies, ["company"], "left_semi")
-        restated = _complete(remaining.drop("salary_estimate"))
-        table.replace(lookup(stored, companies, ["company"], "left_anti").unionByName(restated))
+def dated_before(cut_off: date) -> Column:
+    """Whether a cleaned posting is older than `cut_off`; null if it has no date."""
+    return F.col("dates") < cut_off.isoformat()
+
+
+def _delete(table: StoredTable, condition: Column) -> list[str]:
+    goes = F.equal_null(condition, F.lit(True))
+
+    def restated(rows: DataFrame) -> DataFrame:
+        return _complete(rows.where(~goes).drop("salary_estimate"))
+
+    table.rewrite(table.read().where(condition).select("company"), restated)
+    return table.purge()
+
+
+def delete_postings(spark: SparkSession, path: str, condition: Column) -> list[str]:
+    """Delete the postings that meet `condition` from the table of `merge_postings` at `path`.
+
+    Those for which it is null stay. Companies that lose a posting are completed again from what
+    their other postings state, and only their buckets are written anew. Returns the files and
+    folders that are no longer part of the table, which its owner must remove to finish the deletion.
+    """
+    return _delete(_table(spark, path), condition)
 
 
 def expire_postings(postings: DataFrame, cut_offs: Sequence[date], path: str) -> Retention:
     """Delete the postings dated before each cut-off from the table at `path`.
 
     The table is that of `merge_postings`, and `postings` is read only to start it. Undated rows
-    stay. Companies that lose a posting are completed again from what their other postings state.
-    Each run rewrites the table and removes the files that it supersedes. It never removes those
-    that an earlier run wrote, but returns their folders, in every run until they are gone.
+    stay. Each cut-off is applied as by `delete_postings`, and the run removes those of its own
+    files that it supersedes. It never removes what an earlier run wrote, but returns those paths,
+    in every run until they are gone.
     """
     table = _stored_postings(postings, path)
     for cut_off in cut_offs:
-        with scratch_scope():
-            _delete_before(table, cut_off)
-        table.purge()
+        _delete(table, dated_before(cut_off))
     return Retention(_as_cleaned(table, postings), table.purge())

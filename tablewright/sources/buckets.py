@@ -5,6 +5,7 @@ are bucketed by `PLACE`, a hash of their group that is never null. A group too l
 has many places, among which its keys are dealt.
 """
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ PLACE = "_place"
 # Its name in the files. Renaming frees it of its table's name, which would hide from a union that
 # the folders are partitioned alike.
 _STORED = "_bucket_key"
+# Spark puts the number of a file's bucket at the end of its name, before the extensions.
+_FILE_BUCKET = r"_([0-9]+)(?:\..*)?$"
 
 
 def _hashed(columns: Sequence[str]) -> Column:
@@ -32,6 +35,12 @@ def is_among(places: Iterable[int]) -> Column:
     return F.expr(f"{PLACE} IN ({listed})") if listed else F.lit(False)
 
 
+def bucket_of_file(name: str) -> int | None:
+    """The bucket whose rows the file of this name holds, if it is such a file."""
+    found = re.search(_FILE_BUCKET, name)
+    return int(found[1]) if found else None
+
+
 @contextmanager
 def _external_table(spark: SparkSession) -> Iterator[str]:
     """A name in the catalog, through which alone Spark learns of buckets. Its files outlast it."""
@@ -72,6 +81,11 @@ class Buckets:
         salted = groups.select(*self.group).distinct().withColumn(PLACE, salts)
         return salted.select(F.xxhash64(_hashed(self.group), PLACE).alias(PLACE))
 
+    def holding(self, places: DataFrame) -> set[int]:
+        """The numbers of the buckets in which these `places` lie, so at most `count` of them."""
+        numbers = places.select(F.pmod(F.hash(PLACE), F.lit(self.count))).distinct()
+        return {number for (number,) in numbers.collect()}
+
     def write(self, rows: DataFrame, path: str) -> None:
         """Write `rows` with their `PLACE` into a new folder."""
         salt = F.pmod(_hashed(self.keys), self._spread()).cast("int")
@@ -81,8 +95,13 @@ class Buckets:
         with _external_table(rows.sparkSession) as name:
             writer.sortBy(_STORED).saveAsTable(name, "parquet", path=path)
 
-    def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-        """The rows that `write` put at `path`, with their `PLACE`."""
+    def read(
+        self, spark: SparkSession, path: str, schema: StructType, only: Sequence[int] = ()
+    ) -> DataFrame:
+        """The rows that `write` put at `path`, with their `PLACE`.
+
+        If `only` lists buckets, the files of the others are not opened and need not exist.
+        """
         with _external_table(spark) as name:
             spark.sql(
                 f"""CREATE TABLE {name} ({schema.toNullable().toDDL()}, {_STORED} bigint)
@@ -90,4 +109,8 @@ class Buckets:
                 CLUSTERED BY ({_STORED}) SORTED BY ({_STORED}) INTO {self.count} BUCKETS""",
                 {"path": path},
             )
-            return spark.table(name).withColumnRenamed(_STORED, PLACE)
+            rows = spark.table(name)
+            if only:
+                bucket = f"int(regexp_extract(_metadata.file_name, r'{_FILE_BUCKET}'))"
+                rows = rows.where(f"{bucket} IN ({', '.join(map(str, only))})")
+            return rows.withColumnRenamed(_STORED, PLACE)

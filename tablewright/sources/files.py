@@ -77,6 +77,14 @@ class Folder:
             self._files.delete(self._hadoop_path(self._root, name), True)
         self._own.intersection_update(keep)
 
+    def remove_from_own(self, name: str, files: Collection[str]) -> bool:
+        """Remove `files` from the folder `name` if that was added through this object; say if so."""
+        if name not in self._own:
+            return False
+        for file in files:
+            self._files.delete(self._hadoop_path(self._root, f"{name}/{file}"), False)
+        return True
+
 
 class TemporaryFolder(Folder):
     """A new folder, which is removed when the application ends if not before."""

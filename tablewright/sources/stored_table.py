@@ -1,9 +1,11 @@
 """A Parquet table to which batches of rows are added atomically."""
 
 import json
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql.types import StructType
 from tablewright.operators.partitioning import Operator
 from tablewright.operators.ranking import keep_first
 from tablewright.scratch import materialize, scratch_scope
-from tablewright.sources.buckets import PLACE, Buckets, is_among
+from tablewright.sources.buckets import PLACE, Buckets, bucket_of_file, is_among
 from tablewright.sources.files import Folder
 
 # Up to this many places are looked up by a filter. More leave hardly a bucket to skip.
@@ -26,6 +28,29 @@ class _Version:
     buckets: Buckets | None = None
     folders: list[str] = field(default_factory=list)
     applied: list[int] = field(default_factory=list)
+    # The folders of which only some buckets count, with those buckets.
+    partial: dict[str, list[int]] = field(default_factory=dict)
+
+    @property
+    def all_buckets(self) -> set[int]:
+        """The numbers of the table's buckets."""
+        return set(range(self.buckets.count if self.buckets else 1))
+
+    @property
+    def overlaps(self) -> bool:
+        """Whether some bucket counts in several folders, so that a key may have several rows."""
+        used = [bucket for folder in self.folders for bucket in self.in_use(folder)]
+        return len(used) > len(set(used))
+
+    def in_use(self, folder: str) -> set[int]:
+        """The buckets that count in one of the `folders`."""
+        return set(self.partial.get(folder, self.all_buckets))
+
+    def limited_to(self, buckets: set[int]) -> Self:
+        """This version without the other buckets, and without the folders that have only those."""
+        left = {folder: sorted(self.in_use(folder) & buckets) for folder in self.folders}
+        partial = {folder: own for folder, own in left.items() if own}
+        return replace(self, folders=list(partial), partial=partial)
 
 
 class StoredTable:
@@ -37,8 +62,9 @@ class StoredTable:
     versions' time to finish before their files may go.
 
     All folders have the same `Buckets`, by `keys` or by `bucketed_by`, which must never change for
-    a key. So Spark finds the latest rows, and joins to them, without shuffling the table. Without
-    `keys` it is only appended to, and read as it lies.
+    a key. So Spark finds the latest rows, and joins to them, without shuffling the table, and rows
+    are deleted by writing just their buckets anew. Without `keys` the table is only appended to,
+    and read as it lies.
     """
 
     def __init__(
@@ -97,17 +123,54 @@ class StoredTable:
         """Make `rows` the whole content of the table."""
         self._start_anew(self._current(), rows, ())
 
+    @scratch_scope()
+    def rewrite(self, groups: DataFrame, change: Operator) -> None:
+        """Replace the rows of the `groups` by what `change` makes of them, within these groups.
+
+        Their buckets are written anew, so afterwards no file in use holds a replaced row, and the
+        other buckets are neither read nor written. At `max_folders`, all buckets are.
+        """
+        version = self._stored()
+        places = materialize(version.buckets.places_of(groups))
+        if not (touched := version.buckets.holding(places)):
+            return
+        if len(version.limited_to(version.all_buckets - touched).folders) >= self._max_folders:
+            touched = version.all_buckets
+
+        def joined(how: str) -> DataFrame:
+            before = version.limited_to(touched)
+            return self._latest(before, lambda rows: rows.join(places, PLACE, how))
+
+        rows = joined("left_anti").unionByName(change(joined("left_semi")))
+        folder = self._write(rows, version.buckets)
+        rest = version.limited_to(version.all_buckets - touched)
+        partial = {**rest.partial, folder: sorted(touched)} if rest.folders else {}
+        self._publish(replace(rest, folders=[*rest.folders, folder], partial=partial), ())
+
     def purge(self, keep_versions: int = 1) -> list[str]:
         """Remove what this object wrote and none of the latest `keep_versions` versions needs.
 
-        Returns the paths of the other unneeded folders. Earlier runs wrote those, and removing
-        them is left to the table's owner.
+        Returns the paths of the other unneeded folders, and of the unneeded files in the needed
+        ones. Earlier runs wrote those, and removing them is left to the table's owner.
         """
-        versions = self._versions.names()[-max(keep_versions, 1) :]
-        needed = {folder for name in versions for folder in self._version(name).folders}
-        self._versions.remove_own(keep=versions)
+        names = self._versions.names()[-max(keep_versions, 1) :]
+        needed, spare = defaultdict(set), {}
+        for version in map(self._version, names):
+            for folder in version.folders:
+                needed[folder] |= version.in_use(folder)
+                spare[folder] = version.all_buckets - needed[folder]
+        self._versions.remove_own(keep=names)
         self._rows.remove_own(keep=needed)
-        return [f"{self._rows.path}/{name}" for name in self._rows.names() if name not in needed]
+        left = [name for name in self._rows.names() if name not in needed]
+        for folder, buckets in spare.items():
+            files = self._files_of(folder, buckets) if buckets else []
+            if not self._rows.remove_from_own(folder, files):
+                left += (f"{folder}/{file}" for file in files)
+        return [f"{self._rows.path}/{name}" for name in left]
+
+    def _files_of(self, folder: str, buckets: set[int]) -> list[str]:
+        names = Folder(self._spark, self._location(folder)).names()
+        return [name for name in names if bucket_of_file(name) in buckets]
 
     def _version(self, name: str) -> _Version:
         version = _Version(**json.loads(self._versions.read_text(name)))
@@ -152,9 +215,12 @@ class StoredTable:
     def _latest(self, version: _Version, choose: Operator) -> DataFrame:
         """The latest row of each key, among those that `choose` picks by their `PLACE`."""
         schema, buckets = StructType.fromJson(version.schema), version.buckets
-        scans = (buckets.read(self._spark, self._location(one), schema) for one in version.folders)
+        scans = (
+            buckets.read(self._spark, self._location(one), schema, version.partial.get(one, ()))
+            for one in version.folders
+        )
         numbered = (scan.withColumn("_folder", F.lit(number)) for number, scan in enumerate(scans))
         rows = choose(reduce(DataFrame.union, numbered))
-        if len(version.folders) > 1:
+        if version.overlaps:
             rows = keep_first(rows, [PLACE, *buckets.keys], F.desc("_folder"))
         return rows.drop(PLACE, "_folder")

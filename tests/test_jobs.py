@@ -244,7 +244,7 @@ def test_expired_postings_leave_neither_values_nor_files(spark, empty_dir, tmp_p
 
     with pytest.raises(UnfinishedDeletionError) as unfinished:
         posting_queries.expire_postings(spark, empty_dir, str(tmp_path), [date(2025, 1, 1)])
-    (folder,) = unfinished.value.folders
+    (folder,) = unfinished.value.paths
     assert Path(folder).parent == Path(path, "rows")
     shutil.rmtree(folder)
     later, undeleted = expire_postings(postings.limit(0), [date(2025, 1, 1)], path)
