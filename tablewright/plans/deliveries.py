@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 from tablewright.scratch import scratch_scope
 from tablewright.sources.stored_table import StoredTable
 
+# A longer backlog is worked off in turns of this many deliveries.
+_LISTED_DELIVERIES = 1000
+
 
 def apply_deliveries(
     table: StoredTable,
@@ -16,16 +20,16 @@ def apply_deliveries(
     changes: Callable[[StoredTable, DataFrame], DataFrame],
     batches: int,
 ) -> None:
-    """Merge the deliveries of `feed` that `table` has not recorded, in up to `batches` steps.
+    """Merge the deliveries of `feed` that `table` has not recorded, in `batches` steps a turn.
 
     `changes` is given the table and a batch, and returns the rows to insert or replace.
     Fewer steps read the files that batches share less often, while more lose less work to a stop.
     """
-    delivered = {row.delivery for row in feed.select("delivery").distinct().collect()}
-    pending = sorted(delivered - table.applied())
-    size = max(math.ceil(len(pending) / batches), 1)
-    for start in range(0, len(pending), size):
-        deliveries = pending[start : start + size]
-        batch = feed.where(F.col("delivery").isin(deliveries))
-        with scratch_scope():
-            table.upsert(changes(table, batch), deliveries)
+    delivery, has_more = F.col("delivery"), True
+    while has_more:
+        waiting = feed.select(delivery).where(~delivery.isin(table.applied())).distinct()
+        pending = [number for (number,) in waiting.orderBy(delivery).take(_LISTED_DELIVERIES)]
+        has_more = len(pending) == _LISTED_DELIVERIES
+        for deliveries in batched(pending, max(math.ceil(len(pending) / batches), 1)):
+            with scratch_scope():
+                table.upsert(changes(table, feed.where(delivery.isin(*deliveries))), deliveries)

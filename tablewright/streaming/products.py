@@ -130,17 +130,20 @@ class CatalogueFromExports(StreamJob):
 
         @scratch_scope()
         def merge(files: DataFrame, batch: int) -> None:
-            # The stream has no row for a file of no bytes, so those come from the inbox itself.
-            empty = empty_files(spark, inbox)
             exact = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in files.collect()]
             if not exact:
-                _name_once(empty, rejections, batch)
+                _name_once(empty_files(spark, inbox), rejections, batch)
                 return
             with configured(spark, listing_settings(spark)):
                 exports = CsvExports(spark, exact, PRODUCTS)
+            rejected = exports.rejected()
+            # A file of no bytes takes up a place in its batch but has no row. So the inbox is
+            # searched for such files only if rows are wanting, and not all through a backlog.
+            if len(exact) < files_per_batch:
+                rejected = rejected.union(empty_files(spark, inbox))
             steps = [
                 lambda: _store_earlier_records(table, exports),
-                lambda: _name_once(exports.rejected().union(empty), rejections, batch),
+                lambda: _name_once(rejected, rejections, batch),
                 lambda: _report_damage(exports, Output(folder), batch),
             ]
             run_together(spark, steps)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tablewright.operators.partitioning import MAX_GROUP_ROWS
+from tablewright.plans import deliveries
 from tablewright.plans.postings.monthly import POSTINGS_BY_MONTH, export_months, replace_month
 from tablewright.session import configured
 from tablewright.sources import stored_table
@@ -83,6 +84,21 @@ def test_a_failed_upsert_leaves_no_trace(spark, tmp_path):
     assert (table.applied(), table.read().count()) == ({1}, 2)
 
 
+def test_a_long_backlog_of_deliveries_is_applied_whole_and_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "_LISTED_DELIVERIES", 3)
+    table, steps = StoredTable(spark, str(tmp_path)), []
+    feed = spark.range(16).selectExpr("id", "int(7 - id % 8) AS delivery")
+    table.upsert(feed.where("delivery = 2"), [2])
+
+    def noted(_, batch):
+        steps.append({row.delivery for row in batch.collect()})
+        return batch
+
+    deliveries.apply_deliveries(table, feed, noted, batches=1)
+    assert steps == [{0, 1, 3}, {4, 5, 6}, {7}]
+    assert_same_rows(table.read().collect(), feed.collect())
+
+
 @pytest.fixture
 def owned(spark, tmp_path):
     """A table in 16 buckets by owner. A third of its rows belong to owner 0, and some changed."""

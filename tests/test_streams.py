@@ -183,6 +183,24 @@ def test_a_file_of_no_bytes_is_named_once_across_restarts(spark, inbox, folder):
     assert sorted(rows_of(named)) == [(1, "empty"), (2, "missing_columns"), (3, "empty")]
 
 
+def test_a_backlog_is_searched_for_empty_files_only_where_rows_are_wanting(
+    spark, inbox, folder, monkeypatch
+):
+    searches, search = [], products.empty_files
+
+    def noted(session, path):
+        searches.append(path)
+        return search(session, path)
+
+    monkeypatch.setattr(products, "empty_files", noted)
+    for number, content in enumerate(["name\n", "", "name\n", "name\n"]):
+        (inbox / f"{number}.csv").write_text(content)
+    products.CATALOGUE.catch_up(spark, str(inbox), folder, files_per_batch=2)
+    named = spark.read.parquet(f"{folder}/Rejected_Files").orderBy("file_id")
+    assert [row.status == "empty" for row in named.collect()] == [False, True, False, False]
+    assert len(searches) == 1
+
+
 def test_copies_of_a_record_are_dropped_before_the_shuffle(spark, inbox, folder):
     flood = pa.Table.from_pylist([FIRST] * 5000, to_arrow_schema(POSTINGS.feed_schema))
     pq.write_table(flood, inbox / "flood.parquet")
