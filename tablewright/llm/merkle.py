@@ -11,6 +11,7 @@ after one shuffle of digests, so ten billion rows take four such steps, however
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from tablewright.scratch import materialize
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 _TILE_NODES = 1024
+_DIGEST_CHARACTERS = 64
 _PROOF = "array<struct<before: string, after: string>>"
 _MANIFEST_COLUMNS = ("doc_id", "position", "leaf", "subroot", "root", "proof")
 
@@ -154,16 +156,42 @@ def merkle_manifest(
     return manifest.select(*_MANIFEST_COLUMNS, *(f"own.{name}" for name in carried))
 
 
+def _is_proven(root: str) -> Column:
+    return F.equal_null(fold_proof("leaf", "proof"), F.lit(root))
+
+
+def is_complete(manifest: DataFrame, root: str) -> bool:
+    """Whether a stored `manifest` has one entry for each leaf under `root`, and no other entry.
+
+    A proof shows that its leaf belongs to the tree, but not that no other leaf was withheld. So
+    each node is given an equal part of its parent's share, which a proof's numbers of siblings
+    tell. The shares of distinct leaves add up to exactly 1 only if all are there. They are tallied
+    by their few denominators, and no tree is built again. An empty manifest is never complete.
+    """
+
+    def divided(parts: Column, step: Column) -> Column:
+        siblings = F.length(F.concat_ws("", step.before, step.after)) / _DIGEST_CHARACTERS
+        return (parts * (siblings.cast("int") + 1)).cast("decimal(38, 0)")
+
+    parts = F.aggregate("proof", F.lit(1).cast("decimal(38, 0)"), divided)
+    path = F.transform("proof", lambda step: F.zeroifnull(F.length(step.before)))
+    entries = manifest.select(path.alias("path"), F.when(_is_proven(root), parts).alias("parts"))
+    leaves = entries.groupBy("path").agg(F.when(F.count("*") == 1, F.max("parts")).alias("parts"))
+    tally = dict(leaves.groupBy("parts").count().collect())
+    return None not in tally and sum(Fraction(n, int(parts)) for parts, n in tally.items()) == 1
+
+
 def audit_dataset(
     docs: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str] = DOCUMENT_FIELDS
 ) -> DataFrame:
     """Hold `docs` against a stored `manifest`, trusting only its `root`: a `status` per `doc_id`.
 
     That is `intact`, `altered`, `added` or `missing`, or `unproven` if the manifest's own entry
-    does not lead to the root. The rows that share an id, or have none, are judged together.
+    does not lead to the root. The rows that share an id, or have none, are judged together. A row
+    that was removed or repeated along with its entry cannot be named; `is_complete` detects that.
     """
-    proven = F.equal_null(fold_proof("leaf", "proof"), F.lit(root))
-    listed = manifest.select("doc_id", "leaf", F.lit(-1).alias("side"), proven.alias("proven"))
+    proven = _is_proven(root).alias("proven")
+    listed = manifest.select("doc_id", "leaf", F.lit(-1).alias("side"), proven)
     found = docs.select("doc_id", leaf_digest(fields), F.lit(1), F.lit(True))
     side = F.col("side")
     versions = (

@@ -11,16 +11,20 @@ the stretches between them are merely counted. All counts are whole and stay in
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.literals import constant
 from tablewright.llm.kneser_ney import BigramModels
 from tablewright.llm.selection import broadcast_if_small, possibly_listed
 from tablewright.operators.columns import with_columns_once
 from tablewright.operators.joins import lookup
 from tablewright.scratch import materialize
+from tablewright.sources.releases import Releases
+from tablewright.sources.sinks import Output
 
 CLASSES = ("toxic", "ordinary")
 SHARED = "<shared>"
@@ -31,6 +35,7 @@ _END = "$"
 _TEXT = ("doc_id", "digest")
 # Calibration rounds margins to steps of about 1% of their size, and of 1e-6 around zero.
 _MARGIN_UNIT, _STEPS_PER_E = 1e-4, 100
+_COUNT_TABLES = ("pairs", "contexts", "backoffs")
 
 
 def _words() -> Column:
@@ -166,6 +171,34 @@ class ToxicityModel:
     models: BigramModels
     calibration: IsotonicRegressionModel | None
 
+    def save(self, path: str) -> None:
+        """Publish the model as the next release at `path`, so that it outlasts the application."""
+        spark = self.expressions.sparkSession
+        settings = spark.range(1, numPartitions=1).select(
+            constant(list(self.stems), "array<int>").alias("stems"),
+            F.lit(self.models.discount).alias("discount"),
+            F.lit(self.calibration is not None).alias("calibrated"),
+        )
+        counts = {name: getattr(self.models, name) for name in _COUNT_TABLES}
+        with Releases(spark, Output(path)).staging() as release:
+            release.write_all({"settings": settings, "expressions": self.expressions, **counts})
+            if self.calibration is not None:
+                self.calibration.save(release.folder("calibration").path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that was last saved at `path`. Its tables are read from there as needed."""
+        release = Releases(spark, Output(path)).current()
+        stems, discount, calibrated = release.dataset(spark, "settings").first()
+        counts = {name: release.dataset(spark, name) for name in _COUNT_TABLES}
+        curve = release.folder("calibration").path
+        return cls(
+            tuple(stems),
+            release.dataset(spark, "expressions"),
+            BigramModels(CLASSES, discount, **counts),
+            IsotonicRegressionModel.load(curve) if calibrated else None,
+        )
+
 
 def train_toxicity_model(
     docs: DataFrame,
@@ -209,3 +242,20 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     if model.calibration is None:
         return judged.withColumn("score", F.lit(0.0))
     return model.calibration.transform(judged)
+
+
+def toxicity_reasons(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Why each text scores as it does: every `symbol` in it, its `times` and its `contribution`.
+
+    A symbol is a listed word with a closing space, a listed stem, or `SHARED` for all other words.
+    A text's contributions add up to its `margin`, so the positive ones speak for toxicity. A text
+    without words has no rows. Texts that share a `doc_id` are told apart by their `digest`, and
+    repeated rows add up their `times`.
+    """
+    pairs = _pairs(docs, model.expressions, model.stems).where("times > 0")
+    toxic, ordinary = map(F.col, CLASSES)
+    by_symbol = model.models.with_log_probabilities(pairs).groupBy(*_TEXT, "symbol")
+    odds = F.sum(F.col("times") * (toxic - ordinary)).alias("odds")
+    summed = by_symbol.agg(F.sum("times").alias("times"), odds)
+    per_word = F.col("odds") / F.sum("times").over(Window.partitionBy(*_TEXT))
+    return summed.select(*_TEXT, "symbol", "times", per_word.alias("contribution"))

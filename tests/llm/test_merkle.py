@@ -1,6 +1,7 @@
 """Manifests against trees that are built node by node. The rows are made up for the tests."""
 
 import hashlib
+import json
 import random
 from itertools import batched, groupby
 
@@ -8,13 +9,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.llm import queries
-from tablewright.llm.merkle import DOCUMENT_FIELDS, audit_dataset, fold_proof, merkle_manifest
+from tablewright.llm.__main__ import main
+from tablewright.llm.merkle import (
+    DOCUMENT_FIELDS,
+    audit_dataset,
+    fold_proof,
+    is_complete,
+    merkle_manifest,
+)
 from tablewright.scratch import materialize
 from tablewright.sources.tables import read_table
 from tests.frames import frame, rows_of
 from tests.llm.corpus import awkward_texts, with_clashing
 
 SCHEMA = "doc_id bigint, source string, lang string, n_chars bigint, text string"
+MANIFEST = """doc_id bigint, position bigint, leaf string, subroot string, root string,
+    proof array<struct<before: string, after: string>>"""
 
 
 def digest(*parts):
@@ -94,6 +104,35 @@ def test_an_audit_names_what_changed_since_the_manifest(spark):
     }
 
 
+@pytest.mark.parametrize("fanout", [2, 5])
+def test_a_manifest_is_complete_only_with_each_leaf_once(spark, fanout):
+    entries = plain_manifest(awkward_rows(), fanout)
+    root, forged = entries[0][4], (*entries[40][:2], digest("forged"), *entries[40][3:])
+    faulty = [
+        entries[:-1],
+        [*entries, entries[3]],
+        [*entries[:40], entries[41], *entries[41:]],
+        [*entries[:40], forged, *entries[41:]],
+        [],
+    ]
+    assert is_complete(frame(spark, MANIFEST, entries), root)
+    assert not is_complete(frame(spark, MANIFEST, entries), digest("another root"))
+    assert not any(is_complete(frame(spark, MANIFEST, own), root) for own in faulty)
+
+
+def test_an_audit_fails_if_a_row_is_withheld_along_with_its_entry(spark, tmp_path, capsys):
+    rows = [(n, "web", "en", n, f"text {n}") for n in range(5)]
+    entries = plain_manifest(rows)
+    for kept, status in ((5, 0), (4, 1)):
+        folder = f"{tmp_path}/{kept}"
+        frame(spark, SCHEMA, rows[:kept]).write.parquet(f"{folder}/documents.parquet")
+        frame(spark, MANIFEST, entries[:kept]).write.parquet(f"{folder}/manifest")
+        trusted = ["--manifest", f"{folder}/manifest", "--root", entries[0][4]]
+        assert main(["audit", folder, folder, *trusted]) == status
+        printed = json.loads(capsys.readouterr().out)
+        assert printed == {"intact": kept, "manifest_complete": status == 0}
+
+
 def test_the_manifest_of_the_sample_documents(spark, sample_root):
     folder = str(sample_root / "sf0.001")
     rows = rows_of(read_table(spark, folder, "documents").select(*DOCUMENT_FIELDS))

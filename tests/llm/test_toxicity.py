@@ -14,7 +14,16 @@ import regex
 from pyspark.sql import functions as F
 
 from tablewright.llm import queries
-from tablewright.llm.toxicity import CLASSES, SHARED, WORD, toxicity_scores, train_toxicity_model
+from tablewright.llm.__main__ import main
+from tablewright.llm.toxicity import (
+    CLASSES,
+    SHARED,
+    WORD,
+    ToxicityModel,
+    toxicity_reasons,
+    toxicity_scores,
+    train_toxicity_model,
+)
 from tablewright.sources.tables import read_table
 from tests.comparison import assert_same_rows
 from tests.frames import frame, rows_of
@@ -124,6 +133,36 @@ def test_unseen_words_count_by_their_stem_and_length_does_not_count(spark, model
     assert toxicity_scores(documents(spark, []), model).collect() == []
 
 
+def test_the_reasons_of_a_text_add_up_to_its_margin(spark, model):
+    texts = [None, "", "a fool b fool kindly", "plain words", "filler " * 20_000 + "fool"]
+    docs = documents(spark, [*enumerate(texts), (3, texts[3])], "odds times symbol contribution")
+    reasons = toxicity_reasons(docs, model).collect()
+    margins = Counter()
+    for row in reasons:
+        margins[row.doc_id] += row.contribution
+    plain = enumerate(plain_likelihoods(texts, plain_evidence()))
+    expected = [(n, toxic - ordinary) for n, (words, toxic, ordinary) in plain if words]
+    assert_same_rows(margins.items(), expected, tolerance=1e-6)
+    strongest = max((row for row in reasons if row.doc_id == 2), key=lambda row: row.contribution)
+    assert (strongest.symbol[:3], strongest.times) == ("foo", 2)
+
+
+def test_a_stored_model_scores_as_the_trained_one_until_it_is_replaced(spark, model, tmp_path):
+    tables, stored = str(tmp_path), str(tmp_path / "model")
+    docs = documents(spark, enumerate(["grumbly fool, fool", "kindly come in", None]))
+    docs.write.parquet(f"{tables}/documents.parquet")
+    model.save(stored)
+    assert main(["score_toxicity", tables, tables, "--model", stored]) == 0
+    scores = spark.read.parquet(f"{tables}/toxicity_scores")
+    assert_same_rows(scores.collect(), toxicity_scores(docs, model).collect())
+    assert {row.doc_id for row in spark.read.parquet(f"{tables}/toxicity_reasons").collect()} == {0}
+
+    frame(spark, LABELS, []).write.parquet(f"{tables}/labels.parquet")
+    assert main(["train_toxicity", tables, stored]) == 0
+    untaught = ToxicityModel.load(spark, stored)
+    assert (untaught.calibration, untaught.expressions.count()) == (None, 0)
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([(1, 1), (2, 1)], 1)])
 def test_no_labels_and_labels_of_one_class(spark, labels, score):
     docs = documents(spark, [(1, "some text"), (2, None)])
