@@ -20,7 +20,8 @@ from tablewright.llm.batches import byte_limited, changes, flat_bytes, ranges
 from tablewright.llm.bwt import substring_classes
 from tablewright.llm.selection import with_text_id
 from tablewright.operators.ranking import keep_first
-from tablewright.scratch import materialize, materialized, release_shuffles
+from tablewright.scratch import materialize, materialized
+from tablewright.session import configured
 
 _SEGMENT_WINDOWS = 1 << 14
 _CROWDED_SEGMENT_WINDOWS = 128
@@ -29,6 +30,9 @@ _INDEXED_BYTES = 1 << 17
 _PLACE_MASK = np.uint64((1 << 24) - 1)
 _RANDOM = np.random.default_rng(0).integers(1 << 64, size=256, dtype=np.uint64) | np.uint64(1)
 _ANCHORS = "anchor bigint, occurrences int, doc_id bigint, base int, start int, stop int"
+# Each step shuffles about as much as the corpus holds. Without this, Spark keeps those files after
+# the step is stored, until its plan happens to be garbage collected.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _sliding(values: np.ndarray, width: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
@@ -109,7 +113,6 @@ def _shared_windows(segments: DataFrame, length: int, anchor_bytes: int) -> Data
         F.min(F.xxhash64("doc_id", "base")).alias("home"), F.sum("occurrences").alias("total")
     )
     homes = materialize(homes.where("total > 1").drop("total"))
-    release_shuffles(segments.sparkSession)
     return _merged(anchors.join(homes, "anchor"), "doc_id", "base", "home")
 
 
@@ -117,7 +120,6 @@ def _shared_windows(segments: DataFrame, length: int, anchor_bytes: int) -> Data
 def _passages(segments: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
     """The `bytes` of the `_shared_windows`, with their `size`, `home`, `doc_id` and `base`."""
     shared = _shared_windows(segments, length, anchor_bytes)
-    release_shuffles(segments.sparkSession)
     size = F.col("stop") - F.col("start") + length - 1
     return shared.join(segments, ["doc_id", "base"]).select(
         "home",
@@ -154,19 +156,7 @@ def _indexed_repeats(passages: DataFrame, total_bytes: int, length: int) -> Data
 
 
 @materialized
-def repeated_spans(docs: DataFrame, length: int = 100, home_bytes: int = 1 << 20) -> DataFrame:
-    """The maximal spans of bytes covered by a string of `length` bytes that also starts earlier.
-
-    Returns `doc_id`, `start` and `stop`, counted in UTF-8 bytes from 0, with `stop` left out.
-    Earlier is a smaller id, or the same document and a smaller start; the two may overlap. Null and
-    short texts have no spans, nor have rows without an id. Rows that repeat an id count as one
-    document, which has the greatest of their texts.
-
-    Identical passages are indexed once. A home with more than `home_bytes` of different passages,
-    as around a line that many documents share, is divided again with whole windows as anchors and
-    short segments as homes, which leaves only passages made of the same few windows together.
-    """
-    spark = docs.sparkSession
+def _stored_spans(docs: DataFrame, length: int, home_bytes: int) -> DataFrame:
     named = with_text_id(docs).where(F.isnotnull("text_id"))
     pending = named.selectExpr("bigint(doc_id) AS doc_id", "0 AS base", "binary(text) AS bytes")
     divisions = [
@@ -176,7 +166,6 @@ def repeated_spans(docs: DataFrame, length: int = 100, home_bytes: int = 1 << 20
     spans = []
     for anchor_bytes, windows, limit in divisions:
         passages = _passages(_segments(pending, length, windows), length, anchor_bytes)
-        release_shuffles(spark)
         distinct = materialize(keep_first(passages, ["home", "bytes"], "doc_id", "base"))
         copies = passages.join(distinct, ["doc_id", "base"], "left_anti")
         spans.append(copies.selectExpr("doc_id", "base AS start", "base + size AS stop"))
@@ -192,6 +181,22 @@ def repeated_spans(docs: DataFrame, length: int = 100, home_bytes: int = 1 << 20
     return _merged(reduce(DataFrame.union, spans), "doc_id")
 
 
+def repeated_spans(docs: DataFrame, length: int = 100, home_bytes: int = 1 << 20) -> DataFrame:
+    """The maximal spans of bytes covered by a string of `length` bytes that also starts earlier.
+
+    Returns `doc_id`, `start` and `stop`, counted in UTF-8 bytes from 0, with `stop` left out.
+    Earlier is a smaller id, or the same document and a smaller start; the two may overlap. Null and
+    short texts have no spans, nor have rows without an id. Rows that repeat an id count as one
+    document, which has the greatest of their texts.
+
+    Identical passages are indexed once. A home with more than `home_bytes` of different passages,
+    as around a line that many documents share, is divided again with whole windows as anchors and
+    short segments as homes, which leaves only passages made of the same few windows together.
+    """
+    with configured(docs.sparkSession, _FREE_SHUFFLES):
+        return _stored_spans(docs, length, home_bytes)
+
+
 def _between(content: Column, spans: Column) -> Column:
     """The bytes of `content` outside the sorted `spans`."""
     starts = F.concat(F.array(F.lit(0)), spans["stop"])
@@ -209,7 +214,6 @@ def remove_repeats(docs: DataFrame, length: int = 100, home_bytes: int = 1 << 20
     """
     in_order = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")
     found = repeated_spans(docs, length, home_bytes).groupBy("doc_id").agg(in_order)
-    release_shuffles(docs.sparkSession)
     contents = with_text_id(docs).selectExpr("*", "binary(coalesce(text, '')) AS content")
     cuts = F.transform(F.array("content"), lambda content: _between(content, F.col("spans")))[0]
     return contents.join(found.toDF("text_id", "spans"), "text_id", "left").select(
