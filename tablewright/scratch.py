@@ -3,7 +3,6 @@
 Nothing is kept on an executor alone, so losing one costs only the tasks that it was running.
 """
 
-import gc
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -93,12 +92,3 @@ def materialized[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame
         return stored
 
     return run
-
-
-def release_shuffles(spark: SparkSession) -> None:
-    """Free the shuffle files of the steps that are stored, before a large step adds its own.
-
-    Spark removes them when their plans are garbage collected, which may take half an hour.
-    """
-    gc.collect()
-    spark._jvm.System.gc()
