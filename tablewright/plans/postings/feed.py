@@ -120,7 +120,7 @@ def delete_postings(spark: SparkSession, path: str, condition: Column) -> list[s
 
     Those for which it is null stay. Companies that lose a posting are completed again from what
     their other postings state, and only their buckets are written anew. Returns the files and
-    folders that are no longer part of the table, which its owner must remove to finish the deletion.
+    folders that are no longer part of the table; its owner must remove them to finish the deletion.
     """
     return _delete(_table(spark, path), condition)
 

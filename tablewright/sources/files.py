@@ -78,7 +78,7 @@ class Folder:
         self._own.intersection_update(keep)
 
     def remove_from_own(self, name: str, files: Collection[str]) -> bool:
-        """Remove `files` from the folder `name` if that was added through this object; say if so."""
+        """Remove `files` from the folder `name` if this object added it; returns whether it did."""
         if name not in self._own:
             return False
         for file in files:
