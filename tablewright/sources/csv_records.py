@@ -3,7 +3,9 @@
 The dialect: commas, LF or CRLF endings, doubled quotes and line breaks inside quoted cells, and
 literal backslashes. A quote opens a cell only at its start, so `10" screen` is plain text. A
 byte-order mark and empty lines are skipped. Cutting stops at a record with a quote that is never
-closed, of which it gives the first line; `salvage` takes such files over.
+closed, of which it gives the first line; `salvage` takes such files over. A quote also counts as
+never closed if the next one stands on a later line in the middle of a cell. That one opens a cell
+of its own, and reading it as the closing one would swallow all records in between.
 
 A record is sound if each field is wholly quoted or holds neither a quote nor a carriage return. A
 carriage return at the very end of a file counts as a line ending.
@@ -35,10 +37,11 @@ _RECORD = rf"\G{_SKIPPED}({_CLOSED_RECORD}|[^\n]*+())(?:\2(?s:.*+))?"
 _FIELD = rf',("{_INSIDE_QUOTES}(?="(?:,|\z))|{_CELL})"?'
 _ENDS_INSIDE_QUOTES = rf'\A(?:{_CELL},)*+"{_INSIDE_QUOTES}\z'
 _SOUND_FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",\r\n]*+)'
-_SOUND_FILE = rf"\A\x{{FEFF}}?+(?:{_SOUND_FIELD}(?:,|\r?\n))*+{_SOUND_FIELD}\r?\z"
+_READABLE_FIELD = rf'(?:(?:"(?:[^"\n]+|"")*+"|(?!")){_UNQUOTED}|"{_INSIDE_QUOTES}")'
 _SOUND_FIRST_LINE = rf'\A(?:{_SOUND_FIELD},)*+(?:{_SOUND_FIELD}\r?|"{_INSIDE_QUOTES})\z'
 
-UNCLOSED_QUOTE, STRAY_CHARACTER = "unclosed_quote", "stray_character"
+# The kinds of damage, from the gravest.
+UNCLOSED_QUOTE, STRAY_CHARACTER, INVALID_UTF8 = "unclosed_quote", "stray_character", "invalid_utf8"
 
 
 def split_records(content: Column) -> Column:
@@ -82,8 +85,18 @@ def separators_if_sound(line: Column) -> Column:
     return F.when(line.rlike(_SOUND_FIRST_LINE), commas)
 
 
+def without_ending(line: Column) -> Column:
+    """A line without the carriage return at its end. Bytes that are not UTF-8 stay as they are."""
+    kept = F.octet_length(line) - line.endswith("\r").cast("int")
+    return F.substring(line.cast("binary"), 1, kept).cast("string")
+
+
+def _consists_of(content: Column, field: str) -> Column:
+    return content.rlike(rf"\A\x{{FEFF}}?+(?:{field}(?:,|\r?\n))*+{field}\r?\z")
+
+
 def damage(content: Column) -> Column:
-    """Null if all records of a text are sound, else `UNCLOSED_QUOTE` or `STRAY_CHARACTER`."""
-    is_unclosed = ends_inside_quotes(F.try_element_at(split_records(content), F.lit(-1)))
-    kind = F.when(is_unclosed, UNCLOSED_QUOTE).otherwise(STRAY_CHARACTER)
-    return F.when(~content.rlike(_SOUND_FILE), kind)
+    """The gravest kind of damage in a text; null if it is UTF-8 and all its records are sound."""
+    kind = F.when(_consists_of(content, _READABLE_FIELD), STRAY_CHARACTER).otherwise(UNCLOSED_QUOTE)
+    unsound = F.when(~_consists_of(content, _SOUND_FIELD), kind)
+    return unsound.when(~F.is_valid_utf8(content), INVALID_UTF8)

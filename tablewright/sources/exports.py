@@ -22,6 +22,7 @@ from tablewright.operators.profile import describe_inferred
 from tablewright.operators.ranking import number_in_order
 from tablewright.scratch import materialize
 from tablewright.sources.csv_records import (
+    STRAY_CHARACTER,
     UNCLOSED_QUOTE,
     count_fields,
     damage,
@@ -141,7 +142,8 @@ class Exports:
     A file with a record that is not sound is malformed. A stray quote or carriage return is read as
     plain text, unless `salvage` is asked for. A file with a quote that is never closed is always
     salvaged, as its later records would be lost otherwise. Its intact records are then numbered by
-    their line, and its other lines quarantined. `by_lines` takes even sound files that way.
+    their line, and its other lines quarantined. `by_lines` takes even sound files that way. Bytes
+    that are not UTF-8 also make a file malformed. They are read as U+FFFD, and cost no record.
 
     `findings` has each file's `status`, `missing_columns` and `damage`, and `totals` counts the
     `files` and those that are `rejected`, `malformed` and `salvaged`. `pieces` is what
@@ -160,8 +162,8 @@ class Exports:
     ) -> None:
         self._small, self._layout, self._keep_all = whole, layout, keep_all
         is_malformed = F.isnotnull("damage")
-        is_unclosed = F.equal_null("damage", F.lit(UNCLOSED_QUOTE))
-        is_salvaged = F.lit(by_lines) | (is_malformed if salvage else is_unclosed)
+        grave = (UNCLOSED_QUOTE, STRAY_CHARACTER) if salvage else (UNCLOSED_QUOTE,)
+        is_salvaged = F.lit(by_lines) | F.col("damage").isin(*grave)
         observation = Observation()
         findings = self._findings().observe(
             observation,

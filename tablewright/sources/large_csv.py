@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.scratch import materialize
-from tablewright.sources.csv_records import ends_inside_quotes
+from tablewright.sources.csv_records import ends_inside_quotes, without_ending
 
 # The functions that run inside tasks travel with them, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -123,8 +123,8 @@ def shared_records(text: DataFrame) -> DataFrame:
     placed = lines.join(starts, ["file", "split"], "left").sortWithinPartitions("line_no")
     fragments = materialize(placed.mapInArrow(_fragments, _FRAGMENT))
 
-    ending = (F.col("ends") & F.col("text").endswith("\r")).cast("int")
-    fragments = fragments.withColumn("record", F.left("text", F.length("text") - ending))
+    record = F.when(F.col("ends"), without_ending(F.col("text"))).otherwise(F.col("text"))
+    fragments = fragments.withColumn("record", record)
     is_whole = F.col("begins") & F.col("ends")
     in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "record")))["record"]
     straddling = fragments.where(~is_whole).groupBy("file", "record_no")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.joins import lookup
 from tablewright.operators.partitioning import SLICE, max_group_rows, with_running_values
 from tablewright.scratch import materialize, materialized
-from tablewright.sources.csv_records import separators_if_sound
+from tablewright.sources.csv_records import separators_if_sound, without_ending
 
 HEADER, KEPT, QUARANTINED = "header", "kept", "quarantined"
 
@@ -90,10 +90,6 @@ def _taken(stretches: DataFrame) -> DataFrame:
     return taken.select("file", "start", marks.alias("stretch", "taken"))
 
 
-def _without_ending(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-
-
 @materialized
 def salvage_lines(lines: DataFrame) -> DataFrame:
     """The `file`, first `line` (from 1), `status` and `text` of each record and quarantined line.
@@ -120,7 +116,7 @@ def salvage_lines(lines: DataFrame) -> DataFrame:
     return pieces.select(
         *("file", "line"),
         status.otherwise(KEPT).alias("status"),
-        F.when(intact, _without_ending(text)).otherwise(text).alias("text"),
+        F.when(intact, without_ending(text)).otherwise(text).alias("text"),
     )
 
 

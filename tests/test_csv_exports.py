@@ -91,7 +91,7 @@ def test_unusable_files_are_named_and_leave_the_others_alone(open_exports, caplo
         (4, "missing_columns", "a, b", 1, 0, 0, None),
         (5, "ok", None, 1, 0, 0, "unclosed_quote"),
         (6, "ok", None, 1, 0, 0, None),
-        (7, "missing_columns", "a, b", 0, 0, 0, None),
+        (7, "missing_columns", "a, b", 0, 0, 0, "invalid_utf8"),
     ]
     kept = [("1", "2"), ("3", None), ("4", "5"), ("2", "3"), ("8", "9")]
     assert_same_rows(exports.rows().select("a", "b").collect(), kept)
@@ -120,6 +120,38 @@ def test_a_cell_may_span_many_splits_and_an_unclosed_one_costs_only_its_line(ope
     )
 
 
+def test_a_later_quoted_cell_does_not_close_a_lost_quote(open_exports):
+    between = "1,2\n" * 200
+    exports = open_exports(
+        {
+            "1.csv": f'a,b\n3,"open\n{between}"4,5","two\nlines"\n6,7\n',
+            "2.csv": 'a,b\n"10" screen,8\n"two\nlines",9\r\n',
+        }
+    )
+    recovered = [*[(1, "1", "2")] * 200, (1, "4,5", "two\nlines"), (1, "6", "7")]
+    as_written = [(2, '10" screen', "8"), (2, "two\nlines", "9")]
+    assert_same_rows(exports.rows().select("file_id", "a", "b").collect(), recovered + as_written)
+    named = [(1, "unclosed_quote", 202, 1), (2, "stray_character", None, 0)]
+    assert_same_rows(exports.malformed().drop("file").collect(), named)
+    assert rows_of(exports.quarantined().select("line", "text")) == [(2, '3,"open')]
+
+
+def test_a_file_in_another_encoding_is_named_and_keeps_its_cells(open_exports):
+    content = 'a,b\r\nthé,café\r\n"é,",né.\r\n'
+    exports = open_exports(
+        {
+            "1.csv": content.encode("latin-1"),
+            "2.csv": f'{content}"open'.encode("latin-1"),
+            "3.csv": content.replace("é", "\ufffd"),
+        }
+    )
+    cells = [("th\ufffd", "caf\ufffd"), ("\ufffd,", "n\ufffd.")]
+    expected = [(file_id, *row) for file_id in (1, 2, 3) for row in cells]
+    assert_same_rows(exports.rows().select("file_id", "a", "b").collect(), expected)
+    named = exports.malformed().select("file_id", "damage")
+    assert_same_rows(named.collect(), [(1, "invalid_utf8"), (2, "unclosed_quote")])
+
+
 def test_malformed_files_read_alike_however_they_are_divided(spark, tmp_path):
     rng = random.Random(12)
     for number in range(40):
