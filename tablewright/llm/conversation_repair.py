@@ -12,14 +12,16 @@ The repair is the same either way.
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.literals import constant
 from tablewright.llm import role_grammar as grammar
+from tablewright.llm.batches import flat_bytes
 from tablewright.operators.joins import lookup
 from tablewright.operators.partitioning import Operator, by_group_size
 from tablewright.operators.ranking import number_in_order
@@ -206,15 +208,21 @@ def _report_short(edits: DataFrame) -> DataFrame:
     )
 
 
+def _by_conversation(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut again wherever a conversation `begins`."""
+    for batch in batches:
+        cuts = [0, *pc.indices_nonzero(batch["begins"]).to_pylist(), len(batch)]
+        yield from (batch[start:stop] for start, stop in pairwise(cuts) if start < stop)
+
+
 def _running_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.columns))
-    for conv_id, edits in groupby(rows, lambda row: row[0]):
-        audit, digest, separator = bytearray(), hashlib.sha256(), b""
-        for _, edit, line in edits:
-            audit += edit.as_buffer()
-            if line.is_valid:
-                digest.update(separator + line.as_py())
-                separator = b"\n"
+    for conv_id, parts in groupby(_by_conversation(batches), lambda part: part["conv_id"][0]):
+        audit, digest, leading_break = bytearray(), hashlib.sha256(), 1
+        for part in parts:
+            audit += flat_bytes(part["edit"])[0].data
+            if len(lines := part["line"].drop_null()):
+                digest.update(flat_bytes(lines)[0][leading_break:])
+                leading_break = 0
         columns = [pa.repeat(conv_id, 1), [audit.decode()], [digest.hexdigest()]]
         yield pa.record_batch(columns, ["conv_id", "audit", "repaired_sha256"])
 
@@ -223,7 +231,9 @@ def _report_long(edits: DataFrame) -> DataFrame:
     # SHA-256 cannot be taken in parts, so the lines stream past one digest, a batch at a time.
     edits = materialize(edits)
     ordered = edits.repartition("conv_id").sortWithinPartitions("conv_id", "position", "step")
-    lines = ordered.select("conv_id", "edit", _line().cast("binary"))
+    begins = ((F.col("position") == 1) & (F.col("step") == 0)).alias("begins")
+    line = F.concat(F.lit("\n"), _line()).cast("binary").alias("line")
+    lines = ordered.select("conv_id", begins, "edit", line)
     schema = f"{edits.select('conv_id').schema.toDDL()}, audit string, repaired_sha256 string"
     digests = lines.mapInArrow(_running_digests, schema)
     return lookup(edits.groupBy("conv_id").agg(*_counts()), digests, ["conv_id"])

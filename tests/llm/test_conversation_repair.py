@@ -11,6 +11,7 @@ import pytest
 
 from tablewright.llm import queries
 from tablewright.llm.conversation_repair import repair_edits, repair_report, repaired_turns
+from tablewright.session import configured
 from tablewright.sources.tables import read_table
 from tests.comparison import assert_same_rows
 from tests.frames import frame, rows_of
@@ -92,8 +93,11 @@ def test_reports_equal_a_search_through_all_edits(spark):
 @pytest.mark.parametrize("segment_rows", [3, 16])
 def test_long_conversations_are_repaired_alike_in_segments(spark, divided, segment_rows):
     rows = [*random_rows({None: 40, 100: 70} | {n: n for n in range(25)}), *[(7, 1, "u", "a.")] * 9]
+    rows += [(conv_id, turn, "user", "") for conv_id in (200, 201) for turn in range(20)]
+    rows.append((201, 20, "user", "Only this stays."))
     found = repair_report(frame(spark, SCHEMA, rows).repartition(3), segment_rows=segment_rows)
-    assert_same_rows(found.collect(), plain_report(rows))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same_rows(found.collect(), plain_report(rows))
 
 
 def test_edits_and_repaired_turns(spark):
