@@ -12,6 +12,7 @@ from tablewright.llm.merkle import audit_dataset, is_complete
 from tablewright.llm.selection import broadcast_if_small
 from tablewright.llm.toxicity import (
     ToxicityModel,
+    threshold_report,
     toxicity_reasons,
     toxicity_scores,
     train_toxicity_model,
@@ -58,6 +59,9 @@ def _score_toxicity(spark: SparkSession, options: argparse.Namespace) -> int:
     flagged = materialize(scores.where(scores.score >= options.explain_from).select("doc_id"))
     explained = docs.join(broadcast_if_small(flagged), "doc_id", "left_semi")
     output.write(toxicity_reasons(explained, model), "toxicity_reasons")
+    if options.labels:
+        labels = spark.read.parquet(options.labels)
+        output.write(threshold_report(scores, labels), "toxicity_thresholds")
     return 0
 
 
@@ -88,6 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     score = add("score_toxicity", "Score by a stored model, with reasons.", action=_score_toxicity)
     score.add_argument("--model", required=True, help="the output folder of train_toxicity")
     score.add_argument("--explain-from", type=float, default=queries.TOXIC_FROM, metavar="SCORE")
+    score.add_argument("--labels", help="a table of unseen labels, by which to judge thresholds")
     audit = add("audit", "Check against a manifest; exits with 1 on any change.", action=_audit)
     audit.add_argument("--manifest", required=True, help="the table that dataset_manifest wrote")
     audit.add_argument("--root", required=True, help="its root, from a place that you trust")

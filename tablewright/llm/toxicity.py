@@ -55,14 +55,17 @@ def _by_class(weight: Column) -> list[Column]:
     return [total.alias(name) for total, name in zip(totals, CLASSES)]
 
 
+def _verdicts(labels: DataFrame) -> DataFrame:
+    known = labels.where(F.isnotnull("toxic")).groupBy("doc_id")
+    return known.agg(F.some(F.col("toxic").cast("boolean")).alias("is_toxic"))
+
+
 def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The `doc_id`, `text` and `is_toxic` to learn from, with the `count` of rows equal to it.
 
     Of the ids that share a text and a label, one is taken.
     """
-    known = labels.where(F.isnotnull("toxic")).groupBy("doc_id")
-    known = materialize(known.agg(F.some(F.col("toxic").cast("boolean")).alias("is_toxic")))
-    texts = docs.select("doc_id", "text")
+    known, texts = materialize(_verdicts(labels)), docs.select("doc_id", "text")
     digests = possibly_listed(texts, known).select("doc_id", F.xxhash64("text").alias("digest"))
     copies = digests.groupBy(*_TEXT).count().join(known, "doc_id").groupBy("digest", "is_toxic")
     first = F.min("doc_id").alias("doc_id"), F.min_by("count", "doc_id").alias("count")
@@ -259,3 +262,38 @@ def toxicity_reasons(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     summed = by_symbol.agg(F.sum("times").alias("times"), odds)
     per_word = F.col("odds") / F.sum("times").over(Window.partitionBy(*_TEXT))
     return summed.select(*_TEXT, "symbol", "times", per_word.alias("contribution"))
+
+
+def threshold_report(scores: DataFrame, labels: DataFrame, steps: int = 100) -> DataFrame:
+    """What filtering would do at each `threshold` from 0 to 1 in `steps`, to help choose one.
+
+    `flagged` counts the rows of `scores` at or above it. Of the rows that `labels` marks, `caught`
+    and `missed` are the toxic ones on either side, and `false_alarms` the flagged ordinary ones;
+    `precision` and `recall` are null where no row bears on them. Use labels that the model has not
+    seen. An id with both labels is toxic, and one that is null or has no label is only `flagged`.
+    Rows are tallied by step before the shuffle, and an empty table gives zeros.
+    """
+    thresholds = [step / steps for step in range(steps + 1)]
+    reached = F.filter(constant(thresholds, "array<double>"), lambda one: one <= F.col("score"))
+    judged = scores.select("doc_id", F.array_max(reached).alias("threshold"), F.lit(1).alias("row"))
+    judged = judged.join(_verdicts(labels), "doc_id", "left").drop("doc_id")
+    every = scores.sparkSession.range(steps + 1).select((F.col("id") / steps).alias("threshold"))
+    tallies = (
+        judged.unionByName(every, allowMissingColumns=True)
+        .groupBy("threshold")
+        .agg(F.count("row").alias("rows"), *_by_class(F.lit(1)))
+        .fillna(0, list(CLASSES))
+    )
+    upwards = Window.orderBy(F.desc("threshold"))
+    flagged, caught, alarms = (F.sum(name).over(upwards) for name in ("rows", *CLASSES))
+    whole = upwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    toxic = F.sum("toxic").over(whole)
+    return tallies.select(
+        "threshold",
+        flagged.alias("flagged"),
+        caught.alias("caught"),
+        (toxic - caught).alias("missed"),
+        alarms.alias("false_alarms"),
+        F.try_divide(caught, caught + alarms).alias("precision"),
+        F.try_divide(caught, toxic).alias("recall"),
+    )

@@ -20,6 +20,7 @@ from tablewright.llm.toxicity import (
     SHARED,
     WORD,
     ToxicityModel,
+    threshold_report,
     toxicity_reasons,
     toxicity_scores,
     train_toxicity_model,
@@ -147,12 +148,34 @@ def test_the_reasons_of_a_text_add_up_to_its_margin(spark, model):
     assert (strongest.symbol[:3], strongest.times) == ("foo", 2)
 
 
+@pytest.mark.parametrize("size", [0, 300])
+def test_the_report_on_thresholds_equals_plain_counting(spark, size):
+    rng = random.Random(5)
+    scores = [(n % 250 or None, rng.choice([n % 101 / 100, rng.random()])) for n in range(size)]
+    labels = [(n % 200 or None, rng.choice([0, 0, 1, None])) for n in range(size)]
+    truth = dict(sorted(label for label in labels if None not in label))
+
+    def plain(threshold):
+        flagged = Counter(truth.get(doc_id) for doc_id, score in scores if score >= threshold)
+        caught, toxic = flagged[1], sum(truth.get(doc_id) == 1 for doc_id, _ in scores)
+        shares = (caught / whole if whole else None for whole in (caught + flagged[0], toxic))
+        return threshold, flagged.total(), caught, toxic - caught, flagged[0], *shares
+
+    table = with_clashing(frame(spark, "doc_id bigint, score double", scores), "threshold row")
+    found = threshold_report(table, frame(spark, LABELS, labels))
+    assert_same_rows(found.collect(), [plain(step / 100) for step in range(101)])
+
+
 def test_a_stored_model_scores_as_the_trained_one_until_it_is_replaced(spark, model, tmp_path):
     tables, stored = str(tmp_path), str(tmp_path / "model")
     docs = documents(spark, enumerate(["grumbly fool, fool", "kindly come in", None]))
     docs.write.parquet(f"{tables}/documents.parquet")
     model.save(stored)
-    assert main(["score_toxicity", tables, tables, "--model", stored]) == 0
+    frame(spark, LABELS, [(0, 1), (1, 0)]).write.parquet(f"{tables}/unseen")
+    options = ["--model", stored, "--labels", f"{tables}/unseen"]
+    assert main(["score_toxicity", tables, tables, *options]) == 0
+    thresholds = spark.read.parquet(f"{tables}/toxicity_thresholds")
+    assert rows_of(thresholds.where("threshold = 0.7")) == [(0.7, 1, 1, 0, 0, 1, 1)]
     scores = spark.read.parquet(f"{tables}/toxicity_scores")
     assert_same_rows(scores.collect(), toxicity_scores(docs, model).collect())
     assert {row.doc_id for row in spark.read.parquet(f"{tables}/toxicity_reasons").collect()} == {0}
