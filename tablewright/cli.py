@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.inference import DATE_CANDIDATES
 from tablewright.plans.audit import queries as audit_queries
-from tablewright.plans.etl import write_salvaged, write_typed_profile
+from tablewright.plans.etl import EtlJob, write_salvaged, write_typed_profile
 from tablewright.plans.intake import RawStore
+from tablewright.plans.ledger import Tolerances
 from tablewright.plans.postings import queries as posting_queries
 from tablewright.plans.postings.feed import dated_before, delete_postings
 from tablewright.plans.postings.reports import POSTINGS_ETL
@@ -44,10 +45,21 @@ _STREAMS = {
     "skill-demand": postings.SKILL_DEMAND,
 }
 _SALARY_ESTIMATES = "salary-estimates"
+_TOLERANCES = {
+    "rejected": "of the files is rejected",
+    "malformed": "of the files is malformed",
+    "dropped": "of the records is dropped or quarantined",
+    "shrinkage": "of the last release's number of rows is wanting",
+}
+
+
+def _job(options: argparse.Namespace) -> EtlJob:
+    limits = {name: getattr(options, f"max_{name}") for name in _TOLERANCES}
+    return replace(_JOBS[options.kind], tolerances=Tolerances(**limits))
 
 
 def _etl(spark: SparkSession, options: argparse.Namespace) -> int:
-    job = _JOBS[options.kind]
+    job = _job(options)
     job = replace(job, layout=job.layout.keeping(*options.keep))
     if options.date_format and not options.infer_dates:
         job = replace(job, clean=partial(job.clean, date_formats=options.date_format))
@@ -66,6 +78,8 @@ def _etl(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _release(spark: SparkSession, options: argparse.Namespace) -> int:
     releases = Releases(spark, Output(options.output))
+    if options.restore is not None:
+        releases.restore(options.restore)
     for path in releases.superseded() if options.superseded else [releases.current().path]:
         print(path)
     return 0
@@ -77,6 +91,13 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> int:
+    job, output = _job(options), Output(options.output, options.format)
+    RawStore(spark, options.store, job.layout).publish(job, output)
+    print(Releases(spark, output).current().path)
+    return 0
+
+
 def _delete(spark: SparkSession, options: argparse.Namespace) -> int:
     conditions = [F.col("company").isin(options.company)] if options.company else []
     conditions += [dated_before(options.before)] if options.before else []
@@ -137,9 +158,15 @@ def _parser() -> argparse.ArgumentParser:
     recovery.add_argument(
         "--salvage", action="store_true", help="quarantine the damaged lines of any malformed file"
     )
+    limits = argparse.ArgumentParser(add_help=False)
+    for name, loss in _TOLERANCES.items():
+        meaning = f"publish nothing if more than this share {loss}"
+        limits.add_argument(f"--max-{name}", type=float, default=1.0, metavar="SHARE", help=meaning)
 
     etl = commands.add_parser(
-        "etl", parents=[kind, exports, recovery], help="profile, clean and report on CSV exports"
+        "etl",
+        parents=[kind, exports, recovery, limits],
+        help="profile, clean and report on CSV exports",
     )
     etl.add_argument("--keep", nargs="+", default=[], metavar="COLUMN", help="further columns")
     etl.add_argument("--keep-all", action="store_true", help="keep every column of every file")
@@ -162,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     release = commands.add_parser("release", help="print the folder of a job's current release")
     release.add_argument("output", help="the folder into which the job publishes")
     release.add_argument("--superseded", action="store_true", help="print those of earlier runs")
+    release.add_argument("--restore", type=int, metavar="NUMBER", help="first go back to this one")
     release.set_defaults(action=_release)
 
     load = commands.add_parser(
@@ -172,6 +200,14 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("delivery", type=int, help="the delivery's number; a repeat changes nothing")
     load.set_defaults(action=_load)
 
+    publish = commands.add_parser(
+        "publish", parents=[kind, limits], help="as etl, on all deliveries that load has stored"
+    )
+    publish.add_argument("store", help="the folder of the raw table and its manifest")
+    publish.add_argument("output", help="the folder into which the job publishes")
+    publish.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    publish.set_defaults(action=_publish)
+
     delete = commands.add_parser(
         "delete", help="delete stored postings; prints the files left to remove and exits with 1"
     )

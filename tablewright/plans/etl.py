@@ -1,7 +1,7 @@
 """The course that both batch jobs take: read, profile, clean, report and publish."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from tablewright.operators.joins import lookup
 from tablewright.operators.profile import profile_table
 from tablewright.plans import further_columns
 from tablewright.plans.further_columns import spread_further
-from tablewright.plans.ledger import Ledger, Losses
+from tablewright.plans.ledger import Ledger, Losses, Tolerances
 from tablewright.plans.reports import Bundle
 from tablewright.scratch import materialize, materialized, scratch_scope
 from tablewright.session import configured
@@ -142,14 +142,27 @@ def _infer_types(exports: Exports, raw: DataFrame, output: Output) -> DataFrame:
     return by_file
 
 
+def _published_rows(spark: SparkSession, releases: Releases) -> int:
+    if not releases.numbers():
+        return 0
+    release = releases.current()
+    if release.has(LEDGER):
+        return release.dataset(spark, LEDGER).first()["written"]
+    return release.dataset(spark, CLEANED_DATA).count()
+
+
 @dataclass(frozen=True)
 class EtlJob:
-    """A batch job: the columns of its input, its cleaning, what that drops, and its reports."""
+    """A batch job: the columns of its input, its cleaning, what that drops, and its reports.
+
+    A run that loses more than the `tolerances` allow fails, and leaves the last release in place.
+    """
 
     layout: Layout
     clean: Callable[[DataFrame], DataFrame]
     losses: Losses
     reports: Bundle
+    tolerances: Tolerances = Tolerances()
 
     def run(
         self,
@@ -172,15 +185,14 @@ class EtlJob:
         else. Reading columns whose names differ only in case takes `spark.sql.caseSensitive`. With
         `date_candidates`, each file's date format is inferred from among those and ISO 8601.
         """
-        keep_all = keep_all or infer_types
+        keep_all, releases = keep_all or infer_types, Releases(spark, output)
         with (
-            Releases(spark, output).staging() as release,
+            releases.staging() as release,
             scratch_scope(),
             configured(spark, _EXACT_NAMES if keep_all else {}),
         ):
             exports = CsvExports(spark, input_path, self._layout(infer_types), keep_all, salvage)
-            files, rejected = exports.totals["files"], exports.totals["rejected"]
-            ledger = Ledger(self.losses, run=release.number, files=files, rejected_files=rejected)
+            ledger = Ledger(self.losses, run=release.number, **exports.file_counts())
             raw = ledger.store_raw(exports.ordered_rows(), materialize)
             as_text = dict.fromkeys(exports.further_columns, "string")
 
@@ -199,7 +211,28 @@ class EtlJob:
                 lambda: write_profile(spread_further(raw.drop(*POSITION), as_text), release),
                 lambda: write_file_reports(exports, release),
             ]
-            return run_together(spark, steps)[0]
+            written = run_together(spark, steps)[0]
+            self._approve(spark, ledger, releases)
+            return written
+
+    def run_on_table(self, raw: DataFrame, files: Mapping[str, int], output: Output) -> DataFrame:
+        """As `run`, for `raw` rows that were read from exports earlier and have their `ROW_ID`.
+
+        `files` has the `Exports.file_counts` of those exports, for the ledger.
+        """
+        spark, releases = raw.sparkSession, Releases(raw.sparkSession, output)
+        with releases.staging() as release, scratch_scope():
+            ledger = Ledger(self.losses, run=release.number, **files)
+            rows = ledger.store_raw(raw, materialize)
+
+            def clean_and_report() -> DataFrame:
+                cleaned = ledger.store_cleaned(rows, self.clean, materialize)
+                return self._write(cleaned, ledger, release)
+
+            steps = [clean_and_report, lambda: write_profile(rows, release)]
+            written = run_together(spark, steps)[0]
+            self._approve(spark, ledger, releases)
+            return written
 
     @materialized
     def load_all_columns(
@@ -236,5 +269,9 @@ class EtlJob:
         steps = [write_and_account, lambda: self.reports.write(cleaned, release)]
         return run_together(cleaned.sparkSession, steps)[0]
 
+    def _approve(self, spark: SparkSession, ledger: Ledger, releases: Releases) -> None:
+        compares = self.tolerances.shrinkage < 1
+        self.tolerances.enforce(ledger.counts, _published_rows(spark, releases) if compares else 0)
+
     def _layout(self, required_only: bool) -> Layout:
         return self.layout.without_optional() if required_only else self.layout

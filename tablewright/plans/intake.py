@@ -1,16 +1,19 @@
 """Loading each CSV export once, however often and under whatever name it is sent."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
-from tablewright.plans.etl import write_file_reports
+from tablewright.operators.ranking import number_in_order
+from tablewright.plans.etl import MALFORMED_FILES, EtlJob, write_file_reports
 from tablewright.scratch import materialize, scratch_scope
-from tablewright.sources.exports import CsvExports, with_file_id
+from tablewright.sources.exports import FILE, POSITION, CsvExports, with_file_id
 from tablewright.sources.listing import list_files
 from tablewright.sources.releases import Releases
 from tablewright.sources.sinks import Output
-from tablewright.sources.tables import Layout
+from tablewright.sources.tables import ROW_ID, Layout
 
 MANIFEST = "Manifest"
 RAW_RECORDS = "Raw_Records"
@@ -38,12 +41,11 @@ class RawStore:
         Its `status` is `resent` if that is another one, else `loaded` or `rejected`. `records`
         counts the rows that it added.
         """
-        return self._of_all_deliveries(MANIFEST, _MANIFEST_SCHEMA)
+        return self._read(self._deliveries.numbers(), MANIFEST, _MANIFEST_SCHEMA)
 
     def records(self) -> DataFrame:
         """The records of the loaded files, each with its delivery, its file and its number."""
-        schema = f"{_POSITION_SCHEMA}, {self._layout.schema.toDDL()}"
-        return self._of_all_deliveries(RAW_RECORDS, schema)
+        return self._records(self._deliveries.numbers())
 
     def load(self, folder: str, delivery: int, salvage: bool = False) -> None:
         """Add the exports in `folder` that are new, unless that `delivery` is in already.
@@ -72,8 +74,37 @@ class RawStore:
             )
             release.write(entries.select(self.manifest().columns), MANIFEST)
 
-    def _of_all_deliveries(self, name: str, schema: str) -> DataFrame:
-        releases = map(self._deliveries.get, self._deliveries.numbers())
+    @scratch_scope()
+    def publish(self, job: EtlJob, output: Output) -> DataFrame:
+        """Run `job` on the deliveries that are in by now, and return its cleaned table.
+
+        No CSV file is read again. Rows count by delivery and then as in a folder of exports, and
+        the ledger counts each distinct file once.
+        """
+        if not (deliveries := self._deliveries.numbers()):
+            raise FileNotFoundError("No delivery has been loaded into this store.")
+        distinct = self._read(deliveries, MANIFEST, _MANIFEST_SCHEMA).where("status <> 'resent'")
+        malformed = self._read(deliveries, MALFORMED_FILES, "quarantined_lines bigint")
+        lost = F.zeroifnull(F.sum("quarantined_lines"))
+        counts = distinct.select(
+            F.count("*").alias("files"),
+            F.count_if(F.col("status") == "rejected").alias("rejected_files"),
+            malformed.select(F.count("*")).scalar().alias("malformed_files"),
+            malformed.select(lost).scalar().alias("quarantined_lines"),
+        )
+        file = ["delivery", *FILE]
+        numbers = materialize(number_in_order(distinct.select(file), "file_no", *file))
+        rows = lookup(self._records(deliveries), numbers, file)
+        rows = rows.withColumn(ROW_ID, F.struct("file_no", "record_no"))
+        raw = rows.drop("delivery", "file_no", *POSITION)
+        return job.run_on_table(raw, counts.first().asDict(), output)
+
+    def _records(self, deliveries: Sequence[int]) -> DataFrame:
+        schema = f"{_POSITION_SCHEMA}, {self._layout.schema.toDDL()}"
+        return self._read(deliveries, RAW_RECORDS, schema)
+
+    def _read(self, deliveries: Sequence[int], name: str, schema: str) -> DataFrame:
+        releases = map(self._deliveries.get, deliveries)
         return self._spark.read.schema(schema).parquet(*(one.folder(name).path for one in releases))
 
     def _with_firsts(self, sent: DataFrame) -> DataFrame:

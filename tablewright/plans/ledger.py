@@ -5,7 +5,7 @@ whereas an earlier stage is counted again whenever a lost executor makes it run
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,46 @@ class UnbalancedLedgerError(RuntimeError):
     """A run lost or made up records."""
 
 
+class ToleranceError(RuntimeError):
+    """A run lost more of its input than its `Tolerances` allow."""
+
+
+@dataclass(frozen=True)
+class Tolerances:
+    """The largest shares, from 0 to 1, with which a run is still published. By default any is.
+
+    `rejected` and `malformed` are shares of the files. `dropped` is the share of the records and
+    quarantined lines that is not written, and `shrinkage` the share by which the written rows fall
+    short of those in the release before.
+    """
+
+    rejected: float = 1.0
+    malformed: float = 1.0
+    dropped: float = 1.0
+    shrinkage: float = 1.0
+
+    def __post_init__(self) -> None:
+        if not all(0 <= limit <= 1 for limit in asdict(self).values()):
+            raise ValueError("Tolerances are shares from 0 to 1.")
+
+    def enforce(self, counts: Mapping[str, int], written_before: int) -> None:
+        """Fail if the `counts` of a ledger exceed any tolerance, and name all that they exceed."""
+        offered, written = counts["records"] + counts["quarantined_lines"], counts["written"]
+        measured = {
+            "rejected": (counts["rejected_files"], counts["files"]),
+            "malformed": (counts["malformed_files"], counts["files"]),
+            "dropped": (offered - written, offered),
+            "shrinkage": (written_before - written, written_before),
+        }
+        exceeded = [
+            f"{name} is {part} of {whole}, above {getattr(self, name):g}"
+            for name, (part, whole) in measured.items()
+            if whole and part / whole > getattr(self, name)
+        ]
+        if exceeded:
+            raise ToleranceError(f"The run is not published: {'; '.join(exceeded)}.")
+
+
 @dataclass(frozen=True)
 class Losses:
     """The reasons for which a job drops records.

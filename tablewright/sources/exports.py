@@ -215,6 +215,15 @@ class Exports:
             rows = lookup(rows, materialize(numbers), ["file"])
         return rows.withColumn(ROW_ID, F.struct(F.col(ROW_ID).alias("file_no"), "record_no"))
 
+    def file_counts(self) -> dict[str, int]:
+        """The numbers of all, rejected and malformed files, and of the lines quarantined."""
+        return {
+            "files": self.totals["files"],
+            "rejected_files": self.totals["rejected"],
+            "malformed_files": self.totals["malformed"],
+            "quarantined_lines": self.quarantined().count() if self.totals["salvaged"] else 0,
+        }
+
     def rejected(self) -> DataFrame:
         """The files that give no rows because they are empty or lack a required column."""
         return self.findings.where(F.col("status") != "ok").drop("damage")

@@ -17,6 +17,10 @@ from tablewright.sources.files import Folder
 from tablewright.sources.sinks import Output
 
 
+def _record_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 @dataclass(frozen=True)
 class Release(Output):
     """The folder of one run, which remembers the schema of each dataset by its path."""
@@ -31,6 +35,10 @@ class Release(Output):
         self.schemas[self.folder(name).path] = df.schema.jsonValue()
         return super().write(df, name, per, small)
 
+    def has(self, name: str) -> bool:
+        """Whether the dataset `name` is part of the release."""
+        return self.folder(name).path in self.schemas
+
     def schema(self, name: str) -> StructType:
         """The columns with which the dataset `name` was written."""
         return StructType.fromJson(self.schemas[self.folder(name).path])
@@ -54,7 +62,7 @@ class Releases:
 
     def get(self, number: int) -> Release:
         """The published release with this number."""
-        record = json.loads(self._published.read_text(f"{number:012d}.json"))
+        record = json.loads(self._published.read_text(_record_name(number)))
         path = f"{self._root}/{record['folder']}"
         schemas = {f"{path}/{name}": schema for name, schema in record["datasets"].items()}
         return Release(path, record["format"], number, schemas)
@@ -72,6 +80,20 @@ class Releases:
         begun = (f"{self._root}/{n}" for n in names if int(n.rpartition("-")[0]) <= current.number)
         return [path for path in begun if path != current.path]
 
+    def restore(self, number: int) -> Release:
+        """Publish an earlier release again, as the next one. No data is copied or removed.
+
+        This fails, and changes nothing, if one of its datasets has been removed since.
+        """
+        if number not in (numbers := self.numbers()):
+            raise FileNotFoundError(f"There is no release {number} at {self._output.path}")
+        gone = [path for path in self.get(number).schemas if not Folder(self._spark, path).names()]
+        if gone:
+            raise FileNotFoundError(f"Release {number} has lost {', '.join(sorted(gone))}")
+        record = self._published.read_text(_record_name(number))
+        self._published.publish_text(_record_name(numbers[-1] + 1), record)
+        return self.get(numbers[-1] + 1)
+
     @contextmanager
     def staging(self, number: int | None = None) -> Iterator[Release]:
         """A new release, by default the next, which is published if the `with` block ends well.
@@ -90,4 +112,4 @@ class Releases:
         prefix = f"{release.path}/"
         datasets = {path.removeprefix(prefix): own for path, own in release.schemas.items()}
         record = {"folder": name, "format": release.file_format, "datasets": datasets}
-        self._published.publish_text(f"{number:012d}.json", json.dumps(record))
+        self._published.publish_text(_record_name(number), json.dumps(record))

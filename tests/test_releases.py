@@ -2,16 +2,18 @@
 
 import gzip
 import hashlib
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
+from tablewright import cli
 from tablewright.cli import main
 from tablewright.plans.etl import audit_release
 from tablewright.plans.intake import MANIFEST, RawStore
-from tablewright.plans.ledger import UnbalancedLedgerError
+from tablewright.plans.ledger import ToleranceError, Tolerances, UnbalancedLedgerError
 from tablewright.plans.products.cleaning import clean_products
 from tablewright.plans.products.reports import PRODUCTS_ETL
 from tablewright.plans.reports import Bundle, Report, technical_reports
@@ -53,6 +55,37 @@ def test_a_release_shows_whole_or_not_at_all(spark, tmp_path, capsys):
     assert capsys.readouterr().out == f"{faster.path}\n"
 
 
+def test_an_earlier_release_is_restored_unless_part_of_it_is_gone(spark, tmp_path, capsys):
+    releases = Releases(spark, Output(str(tmp_path)))
+    for size in (1, 2):
+        with releases.staging() as release:
+            release.write(spark.range(size), "Rows")
+    assert main(["release", str(tmp_path), "--restore", "1"]) == 0
+    assert capsys.readouterr().out == f"{releases.get(1).path}\n"
+    assert rows_of(releases.current().dataset(spark, "Rows")) == [(0,)]
+    assert releases.superseded() == [release.path]
+
+    shutil.rmtree(release.path)
+    for number in (2, 9):
+        with pytest.raises(FileNotFoundError):
+            releases.restore(number)
+    assert releases.numbers() == [1, 2, 3]
+
+
+@pytest.mark.parametrize(
+    ("name", "share"), [("rejected", 0.1), ("malformed", 0.3), ("dropped", 0.4), ("shrinkage", 0.7)]
+)
+def test_a_tolerance_may_be_reached_but_not_exceeded(name, share):
+    counts = {"files": 10, "rejected_files": 1, "malformed_files": 3}
+    counts |= {"records": 90, "quarantined_lines": 10, "written": 60}
+    Tolerances(**{name: share}).enforce(counts, 200)
+    Tolerances(**{name: 0}).enforce(dict.fromkeys(counts, 0), 0)
+    with pytest.raises(ToleranceError, match=name):
+        Tolerances(**{name: share - 0.01}).enforce(counts, 200)
+    with pytest.raises(ValueError, match="shares"):
+        Tolerances(**{name: 10})
+
+
 def test_failed_runs_leave_the_last_release_and_its_ledger(spark, tmp_path):
     def stop_in_a_task(table):
         return table.selectExpr("string(raise_error('stopped')) AS metric")
@@ -67,6 +100,7 @@ def test_failed_runs_leave_the_last_release_and_its_ledger(spark, tmp_path):
     assert first == {
         **{"run": 1, "files": 4, "rejected_files": 1, "records": 5, "unpriced": 1},
         **{"duplicate_name": 2, "written": 2, "stored": 2, "reported": 2},
+        **{"malformed_files": 0, "quarantined_lines": 0},
     }
 
     stopping = replace(SHORT_JOB, reports=Bundle({"Basic_Info": Report(stop_in_a_task, ())}))
@@ -136,3 +170,33 @@ def test_a_delivery_is_loaded_from_the_command_line(spark, tmp_path):
     exports = write_exports(tmp_path / "in", PRODUCTS, LISTINGS, 5)
     assert main(["load", "products", exports, str(tmp_path / "store"), "1"]) == 0
     assert RawStore(spark, str(tmp_path / "store"), PRODUCTS).records().count() == len(LISTINGS)
+
+
+def test_stored_deliveries_are_published_in_order_and_within_tolerances(
+    spark, tmp_path, monkeypatch
+):
+    def export(*listings):
+        lines = (name + "," * 8 + price for name, price in listings)
+        return "\n".join([",".join(PRODUCTS.columns), *lines]).encode()
+
+    monkeypatch.setitem(cli._JOBS, "products", SHORT_JOB)
+    store, output = str(tmp_path / "store"), str(tmp_path / "out")
+    with pytest.raises(FileNotFoundError):
+        main(["publish", "products", store, output])
+    early = export(("Mat", "₹1"), ("Cup", ""))
+    late = export(("Mat", "₹2"), ('"Lost', "₹3"), ("Cup", '"₹4,000"'))
+    deliveries = [{"9.csv": early}, {"1.csv": late, "2.csv": early, "3.csv": b""}]
+    for number, files in enumerate(deliveries):
+        RawStore(spark, store, PRODUCTS).load(write_files(tmp_path / str(number), files), number)
+
+    assert main(["publish", "products", store, output, "--max-dropped", "0.6"]) == 0
+    with pytest.raises(ToleranceError, match="shrinkage is 1 of 2"):
+        main(["etl", "products", str(tmp_path / "0"), output, "--max-shrinkage", "0.4"])
+    release = Releases(spark, Output(output)).current()
+    prices = release.dataset(spark, "Cleaned_Data").select("name", "actual_price")
+    assert sorted(rows_of(prices)) == [("Cup", 4000), ("Mat", 1)]
+    assert audit_release(spark, release).first().asDict() == {
+        **{"run": 1, "files": 3, "rejected_files": 1, "malformed_files": 1, "quarantined_lines": 1},
+        **{"records": 4, "unpriced": 1, "duplicate_name": 1},
+        **{"written": 2, "stored": 2, "reported": 2},
+    }
