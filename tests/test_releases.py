@@ -14,15 +14,17 @@ from tablewright.cli import main
 from tablewright.plans.etl import audit_release
 from tablewright.plans.intake import MANIFEST, RawStore
 from tablewright.plans.ledger import ToleranceError, Tolerances, UnbalancedLedgerError
+from tablewright.plans.postings.reports import POSTINGS_ETL
 from tablewright.plans.products.cleaning import clean_products
 from tablewright.plans.products.reports import PRODUCTS_ETL
 from tablewright.plans.reports import Bundle, Report, technical_reports
 from tablewright.sources.listing import input_files, list_files
 from tablewright.sources.releases import Release, Releases
 from tablewright.sources.sinks import Output
-from tablewright.sources.tables import PRODUCTS, Layout
+from tablewright.sources.tables import POSTINGS, PRODUCTS, Layout
+from tests.comparison import assert_same_rows
 from tests.frames import rows_of
-from tests.test_jobs import LISTINGS, write_exports
+from tests.test_jobs import CLEANED_VACANCIES, LISTINGS, SHOWN, VACANCIES, write_exports
 
 SHORT_JOB = replace(PRODUCTS_ETL, reports=Bundle({"Basic_Info": technical_reports()["Basic_Info"]}))
 
@@ -200,3 +202,11 @@ def test_stored_deliveries_are_published_in_order_and_within_tolerances(
         **{"records": 4, "unpriced": 1, "duplicate_name": 1},
         **{"written": 2, "stored": 2, "reported": 2},
     }
+
+
+def test_stored_postings_are_completed_across_their_files(spark, tmp_path):
+    store = RawStore(spark, str(tmp_path / "store"), POSTINGS)
+    store.load(write_exports(tmp_path / "in", POSTINGS, VACANCIES, 2), 1)
+    job = replace(POSTINGS_ETL, reports=SHORT_JOB.reports)
+    cleaned = store.publish(job, Output(str(tmp_path / "out")))
+    assert_same_rows(cleaned.select(*SHOWN).collect(), CLEANED_VACANCIES)
