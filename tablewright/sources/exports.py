@@ -177,9 +177,10 @@ class Exports:
         self._salvaged = self.findings.where(is_salvaged).select("file")
         self.pieces = whole.sparkSession.createDataFrame([], _PIECES).limit(0)
         if self.totals["salvaged"]:
-            self._salvaged = materialize(self._salvaged)
-            pieces = salvage_lines(self._lines_of(self._salvaged))
-            self.pieces = lookup(pieces, self.findings.select(*FILE), ["file"])
+            files = self.findings.where(is_salvaged).select(*FILE)
+            files = materialize(files.withColumn("file_no", F.monotonically_increasing_id()))
+            self._salvaged = files.select("file")
+            self.pieces = self._pieces_of(files)
 
     @cached_property
     def further_columns(self) -> list[str]:
@@ -267,6 +268,13 @@ class Exports:
         chosen = self._small.join(files, "file", "left_semi")
         return chosen.select("file", F.lit(0).alias("split"), F.posexplode(lines).alias(*_LINE))
 
+    def _pieces_of(self, files: DataFrame) -> DataFrame:
+        """Salvage `files` under their `file_no`, as a path is often longer than the line itself."""
+        lines = self._lines_of(files.select("file")).join(files, "file", "left")
+        pieces = salvage_lines(lines.selectExpr("file_no AS file", "split", *_LINE))
+        named = lookup(pieces.withColumnRenamed("file", "file_no"), files, ["file_no"])
+        return named.select("file", "line", "status", "text", "file_id")
+
     def _findings(self) -> DataFrame:
         content, listed = F.col("content"), self._files().withColumn("record_no", F.lit(0))
         judged = {"damage": damage(content), "content": first_record(content)}

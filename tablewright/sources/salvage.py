@@ -17,7 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
-from tablewright.operators.partitioning import SLICE, max_group_rows, with_running_values
+from tablewright.operators.partitioning import (
+    SLICE,
+    has_at_most,
+    max_group_rows,
+    with_running_values,
+)
 from tablewright.scratch import materialize, materialized
 from tablewright.sources.csv_records import separators_if_sound, without_ending
 
@@ -90,6 +95,25 @@ def _taken(stretches: DataFrame) -> DataFrame:
     return taken.select("file", "start", marks.alias("stretch", "taken"))
 
 
+def _placed(lines: DataFrame, taken: DataFrame) -> DataFrame:
+    """Each line of a piece, with that piece's `start` and whether it is `intact` and `multiline`.
+
+    `taken` grows with the records. Spark judges it by its stored size, about two bytes a row, and
+    would broadcast far more of it than fits in memory. So the number of its rows decides.
+    """
+    if not has_at_most(taken, max_group_rows(taken.sparkSession)):
+        taken = taken.hint("merge")
+    is_part = F.isnotnull("taken") & (F.col("taken") | F.col("odd"))
+    is_record = ~F.col("odd") & _fits(F.col("from_outside") + 1)
+    placed = lookup(lines, taken, ["file", "stretch"]).select(
+        *("file", "header_line", "line", "text"),
+        F.when(is_part, F.col("start")).when(~_is_blank(), F.col("line")).alias("start"),
+        (is_part | is_record).alias("intact"),
+        is_part.alias("multiline"),
+    )
+    return placed.where(F.isnotnull("start"))
+
+
 @materialized
 def salvage_lines(lines: DataFrame) -> DataFrame:
     """The `file`, first `line` (from 1), `status` and `text` of each record and quarantined line.
@@ -102,19 +126,18 @@ def salvage_lines(lines: DataFrame) -> DataFrame:
     stretches = materialize(_stretches(numbered))
     files = materialize(_files(stretches))
     taken = materialize(_taken(lookup(stretches, files, ["file"])))
-    placed = lookup(lookup(numbered, files, ["file"]), taken, ["file", "stretch"])
-    is_part = F.isnotnull("taken") & (F.col("taken") | F.col("odd"))
+    placed = _placed(lookup(numbered, files, ["file"]), taken)
 
+    # Both kinds of piece use the same columns, which lets them share one shuffle of the lines.
+    piece = ("file", "start", "header_line", "intact")
     in_order = F.sort_array(F.collect_list(F.struct("line", "text")))["text"]
-    parts = placed.where(is_part).groupBy("file", "header_line", "start")
-    is_record = (~F.col("odd") & _fits(F.col("from_outside") + 1)).alias("intact")
-    alone = placed.where(~is_part & ~_is_blank())
-    alone = alone.select("file", "header_line", "line", "text", is_record)
-    pieces = alone.union(parts.agg(F.array_join(in_order, "\n"), F.lit(True)))
+    joined = placed.where("multiline").groupBy(*piece).agg(F.array_join(in_order, "\n"))
+    pieces = placed.where(~F.col("multiline")).select(*piece, "text").union(joined)
     intact, text = F.col("intact"), F.col("text")
-    status = F.when(~intact, QUARANTINED).when(F.col("line") == F.col("header_line"), HEADER)
+    status = F.when(~intact, QUARANTINED).when(F.col("start") == F.col("header_line"), HEADER)
     return pieces.select(
-        *("file", "line"),
+        "file",
+        F.col("start").alias("line"),
         status.otherwise(KEPT).alias("status"),
         F.when(intact, without_ending(text)).otherwise(text).alias("text"),
     )

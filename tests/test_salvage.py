@@ -10,6 +10,7 @@ from tablewright.cli import main
 from tablewright.plans.audit import queries
 from tablewright.session import configured
 from tablewright.sources.exports import CsvExports, Exports
+from tablewright.sources.salvage import salvage_lines
 from tablewright.sources.tables import PRODUCTS, Layout
 from tests.comparison import assert_same_rows
 from tests.frames import frame, rows_of
@@ -79,6 +80,20 @@ def test_files_that_are_cut_into_many_splits_are_salvaged_alike(spark, divided,
         assert_salvaged_by_the_rule(exports, contents)
 
 
+@pytest.mark.parametrize(("records", "join"), [(2, "BroadcastHashJoin"), (40, "SortMergeJoin")])
+def test_multiline_records_are_broadcast_only_if_they_are_few(
+    spark, divided, capsys, records, join
+):
+    content = "\n".join(["a,b", *['"x\n\ny",z'] * records, "", "1,2", 'a"b,c'])
+    rows = [("1.csv", 0, *line) for line in enumerate(content.split("\n"))]
+    lines = frame(spark, "file string, split bigint, place bigint, text string", rows)
+    unstored = salvage_lines.__wrapped__(lines).drop("file")
+    assert_same_rows(unstored.collect(), plain_salvage(content))
+    unstored.explain()
+    plan, _ = capsys.readouterr().out.split("== Initial Plan ==")
+    assert set(re.findall(r"(\w+Join) \[.*stretch#", plan)) == {join}
+
+
 @pytest.mark.parametrize("width", [8000, 9000], ids=["below 8 MB", "above 8 MB"])
 def test_one_unclosed_quote_costs_one_record_and_is_named(spark, tmp_path, width):
     lines = [f"{n},{'x' * width}" for n in range(1000)]
