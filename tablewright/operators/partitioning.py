Keep intact records whole when salvaging small CSV files

Symptom: salvage_csv_files read every CSV file three times, cut multi-line records into lines and shuffled those lines three times to put the records together again.
Evidence: on 2,000 files it read 9,203,592 rows for 298,731 returned, in 61 scans and 86 stages, and shuffled 234 MB; numbering and rejoining lines took over half of the task CPU.
Fix: files of up to 8 MB reach salvage_lines from one whole-text reading with each intact record as one row, and with_running_values no longer reads unsliced groups a second time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 792 -> 571 s, shuffle 2.40 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 5.91 -> 4.73 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 273 -> 105 MB; at 6 GB of input CPU 2862 -> 2007 s, shuffle 14.40 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 35.48 -> 28.35 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 839 -> 352 MB; with hot keys, at 1 GB of input CPU 818 -> 585 s, shuffle 2.40 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 5.91 -> 4.73 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 273 -> 105 MB.

@@ -134,12 +134,14 @@ def with_running_values(
     """Add running aggregates within each group, whose rows are ordered by `SLICE` and `order`.
 
     Each of `values` is `F.sum`, `F.min` or `F.max` with its argument. A slice is a window of its
-    own, whose first row stands for all the slices before it. `sliced` is read twice.
+    own, whose first row stands for all the slices before it. `sliced` is read twice, except for
+    the groups that are not sliced at all and say so by a null `SLICE`.
     """
     inputs = sliced.withColumns({name: value for name, (_, value) in values.items()})
     totals = {name: combine(name) for name, (combine, _) in values.items()}
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    slices = inputs.groupBy(*keys, SLICE).agg(*(one.alias(name) for name, one in totals.items()))
+    by_slice = inputs.where(F.isnotnull(SLICE)).groupBy(*keys, SLICE)
+    slices = by_slice.agg(*(one.alias(name) for name, one in totals.items()))
     carried = slices.withColumns({name: total.over(earlier) for name, total in totals.items()})
     so_far = Window.partitionBy(*keys, SLICE).orderBy(order)
     rows = inputs.unionByName(carried, allowMissingColumns=True)

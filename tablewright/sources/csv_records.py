@@ -85,6 +85,21 @@ def separators_if_sound(line: Column) -> Column:
     return F.when(line.rlike(_SOUND_FIRST_LINE), commas)
 
 
+def split_lines_between_records(content: Column, is_sound: Column) -> Column:
+    """The lines of a whole file, but those of an intact record as one text.
+
+    A record is intact if it is sound and, unless the whole file `is_sound`, has as many fields as a
+    sound header. `content` must have no byte-order mark.
+    """
+    record = rf"{_SOUND_FIELD}(?:,{_SOUND_FIELD})%s+\r?(?=\n|\z)"
+    header = blank_to_null(F.regexp_extract(content, rf"\A(?:\r?\n)*+({record % '*'})", 1))
+    as_header = F.concat(F.lit("{"), separators_if_sound(header), F.lit("}"))
+    commas = F.when(is_sound, "*").otherwise(as_header)
+    record_or_line = F.format_string(rf"({record}|[^\n]*+)\n?", commas)
+    pattern = F.when(F.isnotnull(commas), record_or_line).otherwise(r"([^\n]*+)\n?")
+    return F.regexp_extract_all(content, pattern, 1)
+
+
 def without_ending(line: Column) -> Column:
     """A line without the carriage return at its end. Bytes that are not UTF-8 stay as they are."""
     kept = F.octet_length(line) - line.endswith("\r").cast("int")

@@ -22,6 +22,7 @@ from tablewright.operators.profile import describe_inferred
 from tablewright.operators.ranking import number_in_order
 from tablewright.scratch import materialize
 from tablewright.sources.csv_records import (
+    INVALID_UTF8,
     STRAY_CHARACTER,
     UNCLOSED_QUOTE,
     count_fields,
@@ -32,7 +33,13 @@ from tablewright.sources.csv_records import (
 )
 from tablewright.sources.large_csv import shared_records
 from tablewright.sources.listing import input_files
-from tablewright.sources.salvage import KEPT, QUARANTINED, salvage_counts, salvage_lines
+from tablewright.sources.salvage import (
+    KEPT,
+    QUARANTINED,
+    salvage_counts,
+    salvage_lines,
+    whole_file_lines,
+)
 from tablewright.sources.tables import ROW_ID, Layout
 
 FILE = ("file_id", "file")
@@ -177,7 +184,8 @@ class Exports:
         self._salvaged = self.findings.where(is_salvaged).select("file")
         self.pieces = whole.sparkSession.createDataFrame([], _PIECES).limit(0)
         if self.totals["salvaged"]:
-            files = self.findings.where(is_salvaged).select(*FILE)
+            is_sound = ~is_malformed | (F.col("damage") == INVALID_UTF8)
+            files = self.findings.where(is_salvaged).select(*FILE, is_sound.alias("sound"))
             files = materialize(files.withColumn("file_no", F.monotonically_increasing_id()))
             self._salvaged = files.select("file")
             self.pieces = self._pieces_of(files)
@@ -264,14 +272,14 @@ class Exports:
         return self._small.select(*FILE)
 
     def _lines_of(self, files: DataFrame) -> DataFrame:
-        lines = F.split(F.regexp_replace("content", r"\A\x{FEFF}", ""), "\n")
+        texts = F.split(F.regexp_replace("content", r"\A\x{FEFF}", ""), "\n")
         chosen = self._small.join(files, "file", "left_semi")
-        return chosen.select("file", F.lit(0).alias("split"), F.posexplode(lines).alias(*_LINE))
+        lines = chosen.select("file", F.lit(0).alias("split"), F.posexplode(texts).alias(*_LINE))
+        return lines.join(files, "file", "left")
 
     def _pieces_of(self, files: DataFrame) -> DataFrame:
         """Salvage `files` under their `file_no`, as a path is often longer than the line itself."""
-        lines = self._lines_of(files.select("file")).join(files, "file", "left")
-        pieces = salvage_lines(lines.selectExpr("file_no AS file", "split", *_LINE))
+        pieces = salvage_lines(self._lines_of(files).selectExpr("file_no AS file", "split", *_LINE))
         named = lookup(pieces.withColumnRenamed("file", "file_no"), files, ["file_no"])
         return named.select("file", "line", "status", "text", "file_id")
 
@@ -347,7 +355,8 @@ class CsvExports(Exports):
         is_large = compressed | (F.col("_metadata.file_size") > one_value_bytes)
         self._path, self._only = path, only
         self._lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        self._large = self._read_large(self._lines.where(is_large), layout)
+        self._large_lines = self._lines.where(is_large)
+        self._large = self._read_large(self._large_lines, layout)
         whole = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
         small = whole.where(~is_large).selectExpr("_metadata.file_path AS file", "value AS content")
         super().__init__(with_file_id(self._chosen(small)), layout, keep_all, salvage, by_lines)
@@ -370,9 +379,14 @@ class CsvExports(Exports):
         return with_file_id(listed)
 
     def _lines_of(self, files: DataFrame) -> DataFrame:
-        named = [file for (file,) in files.take(_NAMED_FILES + 1)]
-        path, are_few = F.col("_metadata.file_path"), len(named) <= _NAMED_FILES
-        scan = self._lines.where(path.isin(named)) if are_few else self._lines
+        small, large, path = self._small, self._large_lines, F.col("_metadata.file_path")
+        if are_few := self.totals["salvaged"] <= _NAMED_FILES:
+            named = [file for (file,) in files.select("file").collect()]
+            small, large = small.where(F.col("file").isin(named)), large.where(path.isin(named))
+        of_small = whole_file_lines(small.drop("file_id").join(files, "file"))
+        if not self._large:
+            return of_small
         split, place = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
-        lines = scan.select(path, split, place, "value").toDF("file", "split", *_LINE)
-        return lines if are_few else lines.join(files, "file", "left_semi")
+        lines = large.select(path, split, place, "value").toDF("file", "split", *_LINE)
+        chosen = lines if are_few else lines.join(files, "file", "left_semi")
+        return of_small.unionByName(chosen.join(files.drop("sound"), "file", "left"))

@@ -24,23 +24,35 @@ from tablewright.operators.partitioning import (
     with_running_values,
 )
 from tablewright.scratch import materialize, materialized
-from tablewright.sources.csv_records import separators_if_sound, without_ending
+from tablewright.sources.csv_records import (
+    separators_if_sound,
+    split_lines_between_records,
+    without_ending,
+)
 
 HEADER, KEPT, QUARANTINED = "header", "kept", "quarantined"
 
+# With one character for each byte, a text can be cut without altering bytes that are not UTF-8.
+_BYTEWISE = "ISO-8859-1"
+
 
 def _is_blank() -> Column:
     return F.col("text").isin("", "\r")
 
 
+def _occurrences(character: str) -> Column:
+    return F.octet_length("text") - F.octet_length(F.replace("text", F.lit(character)))
+
+
 def _numbered(lines: DataFrame) -> DataFrame:
     """Each `line` with its `stretch`, and its separators if read from outside or inside quotes."""
     text = F.col("text")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    running = {"line": (F.sum, F.lit(1)), "stretch": (F.sum, F.col("odd").cast("int"))}
+    quotes, breaks = _occurrences('"'), _occurrences("\n")
+    running = {"last_line": (F.sum, breaks + 1), "stretch": (F.sum, F.col("odd").cast("int"))}
     marked = lines.withColumnRenamed("split", SLICE).withColumn("odd", quotes % 2 == 1)
     return with_running_values(marked, ["file"], "place", running).select(
-        *("file", "line", "stretch", "odd", "text"),
+        *("file", "stretch", "odd", "text"),
+        (F.col("last_line") - breaks).alias("line"),
         separators_if_sound(text).alias("from_outside"),
         separators_if_sound(F.concat(F.lit('"'), text)).alias("from_inside"),
     )
@@ -114,6 +126,20 @@ def _placed(lines: DataFrame, taken: DataFrame) -> DataFrame:
     return placed.where(F.isnotnull("start"))
 
 
+def whole_file_lines(files: DataFrame) -> DataFrame:
+    """The input of `salvage_lines` from each file's whole `content` and whether it is `sound`.
+
+    An intact record stays one row, so its lines need not be shuffled together again. Other columns
+    stay.
+    """
+    content = F.decode(F.col("content").cast("binary"), _BYTEWISE)
+    unmarked = files.withColumn("content", F.regexp_replace(content, r"\A\xEF\xBB\xBF", ""))
+    texts = split_lines_between_records(F.col("content"), F.col("sound"))
+    lines = unmarked.select("*", F.posexplode(texts).alias("place", "text"))
+    restored = lines.withColumn("text", F.encode("text", _BYTEWISE).cast("string"))
+    return restored.withColumn("split", F.lit(None).cast("bigint")).drop("content", "sound")
+
+
 @materialized
 def salvage_lines(lines: DataFrame) -> DataFrame:
     """The `file`, first `line` (from 1), `status` and `text` of each record and quarantined line.
@@ -121,6 +147,9 @@ def salvage_lines(lines: DataFrame) -> DataFrame:
     `lines` has the `text` of each line of each `file` without its line feed, in the order of
     `split` and `place`. The `status` is `HEADER`, `KEPT` or `QUARANTINED`. A quarantined line stays
     unchanged, and empty lines outside records give nothing.
+
+    A file that was read in one piece may have a null `split`, which spares it a second reading, and
+    a single row for a record that is to be kept; see `whole_file_lines`.
     """
     numbered = materialize(_numbered(lines))
     stretches = materialize(_stretches(numbered))

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
+from pyspark.sql import DataFrameWriter
 
 from tablewright import scratch
 from tablewright.operators.partitioning import MAX_GROUP_ROWS
@@ -62,6 +63,19 @@ def own_scratch(spark, monkeypatch):
     return Folder(spark, path)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of every table that is written during the test."""
+    plans, create = [], DataFrameWriter.__init__
+
+    def record(writer, df):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        create(writer, df)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
 @pytest.fixture
 def divided(spark):
     """Make small tables behave as large ones do: several slices, and hot groups from 6 rows."""

@@ -10,7 +10,7 @@ from tablewright.cli import main
 from tablewright.plans.audit import queries
 from tablewright.session import configured
 from tablewright.sources.exports import CsvExports, Exports
-from tablewright.sources.salvage import salvage_lines
+from tablewright.sources.salvage import salvage_lines, whole_file_lines
 from tablewright.sources.tables import PRODUCTS, Layout
 from tests.comparison import assert_same_rows
 from tests.frames import frame, rows_of
@@ -80,6 +80,42 @@ def test_files_that_are_cut_into_many_splits_are_salvaged_alike(spark, divided,
         assert_salvaged_by_the_rule(exports, contents)
 
 
+@pytest.mark.parametrize("named_files", [0, 500], ids=["joined", "picked by name"])
+def test_small_files_are_read_once_to_judge_and_once_to_salvage(
+    spark, tmp_path, monkeypatch, written_plans, named_files
+):
+    monkeypatch.setattr("tablewright.sources.exports._NAMED_FILES", named_files)
+    wide = "x," * 5000 + '"y\nz"\n'
+    contents = [*random_files(), f'{wide}{wide}"open\n{wide}', '\ufeff\ufeff"a",b\n"x\ny",z']
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number} é%20+.csv").write_bytes(content.encode())
+    exports = CsvExports(spark, str(tmp_path), LAYOUT, by_lines=True)
+    assert_salvaged_by_the_rule(exports, contents)
+    assert "".join(written_plans).count("FileScan text") == 2
+
+
+def test_intact_records_of_a_whole_file_are_not_cut_into_lines(spark):
+    rows = [(1, 'a,b\n"x\ny"', True), (2, 'a,b\n"x\ny"\n"x\ny",z\n"', False), (3, None, True)]
+    lines = whole_file_lines(frame(spark, "file int, content string, sound boolean", rows))
+    assert rows_of(lines.where("text <> ''").orderBy("file", "place").select("file", "text")) == [
+        *((1, text) for text in ("a,b", '"x\ny"')),
+        *((2, text) for text in ("a,b", '"x', 'y"', '"x\ny",z', '"')),
+    ]
+
+
+@pytest.mark.parametrize("one_value_bytes", [0, 100], ids=["by lines", "whole"])
+def test_salvaging_keeps_foreign_bytes_and_files_of_one_number(spark, tmp_path, one_value_bytes):
+    for name in ("1.csv", "1 again.csv"):
+        (tmp_path / name).write_bytes(b'a,b\n\xe9"\x85,\xc3\r\n"\xff\n",\xc3\xa9\r\n')
+    (tmp_path / "2.csv").write_bytes(b'a,b\n"\xe9\n,"\n')
+    exports = CsvExports(
+        spark, str(tmp_path), LAYOUT, by_lines=True, one_value_bytes=one_value_bytes
+    )
+    damaged = [(1, 2, "quarantined", b'\xe9"\x85,\xc3\r'), (1, 3, "kept", b'"\xff\n",\xc3\xa9')]
+    found = exports.pieces.where("line > 1").selectExpr("file_id", "line", "status", "binary(text)")
+    assert sorted(rows_of(found)) == sorted([*damaged, *damaged, (2, 2, "kept", b'"\xe9\n,"')])
+
+
 @pytest.mark.parametrize(("records", "join"), [(2, "BroadcastHashJoin"), (40, "SortMergeJoin")])
 def test_multiline_records_are_broadcast_only_if_they_are_few(
     spark, divided, capsys, records, join
