@@ -234,7 +234,6 @@ class EtlJob:
             self._approve(spark, ledger, releases)
             return written
 
-    @materialized
     def load_all_columns(
         self, spark: SparkSession, input_path: str, output: Output, infer_types: bool = False
     ) -> DataFrame:
@@ -244,16 +243,22 @@ class EtlJob:
         `value`, or with `infer_types` as `typed_cells` gives it, beside its `file_types`.
         """
         with Releases(spark, output).staging() as release, configured(spark, _EXACT_NAMES):
-            exports = CsvExports(spark, input_path, self._layout(True), keep_all=True)
-            write_file_reports(exports, release)
-            raw = materialize(exports.ordered_rows())
-            types = dict.fromkeys(exports.further_columns, "string")
-            if infer_types:
-                by_file = _infer_types(exports, raw, release)
-                types = further_columns.column_types(exports, by_file)
-            cleaned = self.clean(raw.withColumnRenamed("file", "source_file"))
-            written = write_cleaned(spread_further(cleaned, types), release)
-            cells = materialize(further_columns.typed_cells(written, types))
+            return self._write_all_columns(spark, input_path, release, infer_types)
+
+    @materialized
+    def _write_all_columns(
+        self, spark: SparkSession, input_path: str, release: Release, infer_types: bool
+    ) -> DataFrame:
+        exports = CsvExports(spark, input_path, self._layout(True), keep_all=True)
+        write_file_reports(exports, release)
+        raw = materialize(exports.ordered_rows())
+        types = dict.fromkeys(exports.further_columns, "string")
+        if infer_types:
+            by_file = _infer_types(exports, raw, release)
+            types = further_columns.column_types(exports, by_file)
+        cleaned = self.clean(raw.withColumnRenamed("file", "source_file"))
+        written = write_cleaned(spread_further(cleaned, types), release)
+        cells = further_columns.typed_cells(written, types)
         place = ("file_id", "record_no", "column_name")
         if not infer_types:
             return cells.select(*place, F.col("text_value").alias("value"))

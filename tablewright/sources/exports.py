@@ -66,6 +66,13 @@ def _header(layout: Layout) -> Column:
     return F.struct("fields", absent.alias("absent"), indexes.alias("indexes")).alias("header")
 
 
+def _column_names() -> Column:
+    """The `cells` of a header that has the required columns, and null for any other."""
+    # A file whose lines end in a bare CR is one long header, and its cells are no names.
+    one_line = ~F.exists("cells", lambda cell: cell.rlike(r"\r(?!\n)"))
+    return F.when((F.array_size("header.absent") == 0) & one_line, F.col("cells"))
+
+
 def _with_cells(df: DataFrame, record: Column) -> DataFrame:
     return df.withColumns({"cells": split_cells(record), "fields": count_fields(record)})
 
@@ -179,7 +186,8 @@ class Exports:
             F.count_if(is_malformed).alias("malformed"),
             F.count_if(is_salvaged).alias("salvaged"),
         )
-        self.findings = materialize(findings)
+        stored = materialize(findings)
+        self.findings, self._names = stored.drop("names"), stored.select(*FILE, "names")
         self.totals = Counter(observation.get)
         self._salvaged = self.findings.where(is_salvaged).select("file")
         self.pieces = whole.sparkSession.createDataFrame([], _PIECES).limit(0)
@@ -262,7 +270,7 @@ class Exports:
         padded = records.where(F.col("record_no") > 0).withColumn("position", positions)
         cells = padded.select(*keys, null_tokens(F.get("cells", "position")).alias("value"))
         fields = F.posexplode("cells").alias("position", "column_name")
-        columns = self._headers().select("file_id", "file", fields)
+        columns = self._headers(self._small, self._large).select("file_id", "file", fields)
         described = lookup(columns, describe_inferred(materialize(cells), keys), keys)
         distinct = F.when(F.isnull("data_type"), 0).otherwise(F.col("distinct_count"))
         without_records = {"data_type": "string", "count": 0, "missing_count": 0}
@@ -284,35 +292,38 @@ class Exports:
         return named.select("file", "line", "status", "text", "file_id")
 
     def _findings(self) -> DataFrame:
-        content, listed = F.col("content"), self._files().withColumn("record_no", F.lit(0))
-        judged = {"damage": damage(content), "content": first_record(content)}
-        parts = [file_records(self._small.withColumns(judged), self._layout), *self._large, listed]
+        """With `keep_all`, this also notes each file's column `names`, which spares a reading."""
+        listed = self._files().withColumn("record_no", F.lit(0))
+        judged = self._small.withColumn("damage", damage(F.col("content")))
+        headers = self._headers(judged, self._large if self._keep_all else ())
+        named = headers.withColumn("names", F.when(F.lit(self._keep_all), _column_names()))
+        parts = [named, *self._large, listed]
         records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-        return records.groupBy(*FILE).agg(*_verdict(), F.max("damage").alias("damage"))
+        found = (F.max(name).alias(name) for name in ("damage", "names"))
+        return records.groupBy(*FILE).agg(*_verdict(), *found)
 
     def _records(self) -> DataFrame:
         large = (records.drop("damage") for records in self._large)
         records = reduce(DataFrame.unionByName, large, file_records(self._small, self._layout))
         if not self.totals["salvaged"]:
             return records
-        headers = materialize(lookup(self._headers(), self._salvaged, ["file"], "left_semi"))
+        headers = self._headers(self._small, self._large)
+        headers = materialize(lookup(headers, self._salvaged, ["file"], "left_semi"))
         kept = self.pieces.where(F.col("status") == KEPT).withColumnRenamed("line", "record_no")
         kept = lookup(_with_cells(kept, F.col("text")), headers.select("file", "header"), ["file"])
         sound = lookup(records, self._salvaged, ["file"], "left_anti")
         return sound.union(headers).union(kept.select(records.columns))
 
-    def _headers(self) -> DataFrame:
-        first_lines = self._small.withColumn("content", first_record(F.col("content")))
-        large = (records.where(F.col("record_no") == 0).drop("damage") for records in self._large)
-        return reduce(DataFrame.unionByName, large, file_records(first_lines, self._layout))
+    def _headers(self, small: DataFrame, large: Sequence[DataFrame]) -> DataFrame:
+        first_lines = small.withColumn("content", first_record(F.col("content")))
+        of_large = (records.where(F.col("record_no") == 0).drop("damage") for records in large)
+        parts = [file_records(first_lines, self._layout), *of_large]
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
     @cached_property
     def further_fields(self) -> DataFrame:
         """The `position` and `name` of each of the `further_columns` in each accepted file."""
-        # A file whose lines end in a bare CR is one long header, and its cells are no names.
-        one_line = ~F.exists("cells", lambda cell: cell.rlike(r"\r(?!\n)"))
-        headers = self._headers().where((F.array_size("header.absent") == 0) & one_line)
-        fields = headers.select("file_id", "file", F.posexplode("cells").alias("position", "name"))
+        fields = self._names.select(*FILE, F.posexplode("names").alias("position", "name"))
         name = F.coalesce(blank_to_null(F.col("name")), F.format_string("Unnamed: %s", "position"))
         repeat = F.row_number().over(Window.partitionBy("file", name).orderBy("position")) - 1
         named = fields.withColumn("repeat", repeat).withColumn(

@@ -98,3 +98,29 @@ def test_types_widen_across_files_and_conflicts_are_reported(spark, tmp_path):
         *(("code", 0, "bigint"), ("code", 1, "double"), ("code", 2, "string")),
         *(("wider", 0, "bigint"), ("wider", 1, "double")),
     ]
+
+
+def test_typing_reads_the_exports_twice_and_stores_the_cells_once(spark, tmp_path, written_plans):
+    def export(*records):
+        rows = ([name, *[""] * 7, "₹1", stock] for name, stock in records)
+        return csv_text([[*PRODUCTS.columns, "stock"], *rows])
+
+    files = {
+        "1.csv": export(("", "7"), ("", "7")),
+        "1_again.csv": export(("Mat", "1.5"), ("Rug", "N/A")),
+        "2.csv": "",
+        "3.csv": "name,rejected\nPad,1\n",
+        "4.csv": export(("Pad", "many")).replace("\n", "\r"),
+    }
+    (tmp_path / "in").mkdir()
+    for name, content in files.items():
+        (tmp_path / "in" / name).write_bytes(content.encode())
+    output = Output(str(tmp_path / "out"))
+    cells = PRODUCTS_ETL.load_all_columns(spark, str(tmp_path / "in"), output, infer_types=True)
+    assert sorted(rows_of(cells)) == [
+        (1, 1, "stock", "bigint", "double", None, 7.0, None),
+        (1, 1, "stock", "double", "double", None, 1.5, None),
+    ]
+    assert Releases(spark, output).current().schema("Cleaned_Data").names[-1] == "stock"
+    assert "".join(written_plans).count("FileScan text") == 2
+    assert sum("long_value" in plan for plan in written_plans) == 1
