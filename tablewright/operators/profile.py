@@ -16,6 +16,8 @@ from tablewright.operators.joins import lookup
 from tablewright.operators.statistics import summarize
 from tablewright.scratch import checkpoint, materialize
 
+HEAD_ROWS = 5
+
 _START_CHARACTERS = 12
 
 
@@ -33,6 +35,12 @@ def _schema_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.range(1, numPartitions=1).select(_schema_rows(df))
 
 
+def _as_constants(row: DataFrame) -> DataFrame:
+    """Compute a table of one row now, so that the plans which use it read nothing."""
+    values = constant([row.first().asDict()], f"array<{row.schema.simpleString()}>")
+    return row.sparkSession.range(1, numPartitions=1).select(F.inline(values))
+
+
 def per_column(df: DataFrame, figures: DataFrame) -> DataFrame:
     """The row of `figures` for each `column_name` of `df` in turn; null where there is none."""
     names = figures.drop("column_name").columns
@@ -60,20 +68,24 @@ def cells(
     return df.selectExpr(*keep, exploded).select(*keep, name, "value")
 
 
-def head_rows(df: DataFrame, order: str, rows: int = 5) -> DataFrame:
+def head_rows(df: DataFrame, order: str, rows: int = HEAD_ROWS) -> DataFrame:
     """The first rows by `order`."""
     return df.orderBy(order).limit(rows)
 
 
-def column_info(df: DataFrame) -> DataFrame:
-    """Each column's `position` from 0, `data_type`, `non_null` cells and `missing_count`."""
-    present = F.array(*(F.count(quoted(name)) for name in df.columns))
-    totals = df.agg(present.alias("_present"), F.count("*").alias("_rows"))
-    non_null = F.get("_present", "position")
+def column_info(df: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Each column's `position` from 0, `data_type`, `non_null` cells and `missing_count`.
+
+    No row is read if `totals` has the number of `rows` and the cells `present` in each column.
+    """
+    if totals is None:
+        present = F.array(*(F.count(quoted(name)) for name in df.columns))
+        totals = df.agg(present.alias("present"), F.count("*").alias("rows"))
+    non_null = F.get("present", "position")
     return (
-        totals.select("*", _schema_rows(df))
-        .withColumns({"non_null": non_null, "missing_count": F.col("_rows") - non_null})
-        .drop("_present", "_rows")
+        totals.select("present", "rows", _schema_rows(df))
+        .withColumns({"non_null": non_null, "missing_count": F.col("rows") - non_null})
+        .drop("present", "rows")
     )
 
 
@@ -90,7 +102,7 @@ def type_counts(df: DataFrame) -> DataFrame:
 
 
 def _row_totals(df: DataFrame) -> DataFrame:
-    """One row with the numbers of `rows`, `duplicate_rows` and `missing_cells`."""
+    """One row that counts `rows`, `duplicate_rows`, `missing_cells` and, by column, `present`."""
     names = [f"_{index}" for index in range(len(df.columns))]
     plain = df.toDF(*names)
     texts = {name: shortened(F.col(name)) for name, kind in plain.dtypes if kind == "string"}
@@ -98,12 +110,19 @@ def _row_totals(df: DataFrame) -> DataFrame:
     copies = F.col("count")
     nulls = F.expr(" + ".join(f"int({name} IS NULL)" for name in names))
     totals = {"rows": copies, "duplicate_rows": copies - 1, "missing_cells": copies * nulls}
-    return distinct.agg(*(F.zeroifnull(F.sum(term)).alias(name) for name, term in totals.items()))
+    present = ", ".join(f"zeroifnull(sum(count * int({name} IS NOT NULL)))" for name in names)
+    return distinct.agg(
+        *(F.zeroifnull(F.sum(term)).alias(name) for name, term in totals.items()),
+        F.expr(f"array({present})").alias("present"),
+    )
+
 
+def duplicate_count(df: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """The number of rows that equal an earlier one in every column, nulls being equal.
 
-def duplicate_count(df: DataFrame) -> DataFrame:
-    """The number of rows that equal an earlier one in every column, nulls being equal."""
-    return _row_totals(df).select("duplicate_rows")
+    No row is read if `totals` has these `duplicate_rows` already.
+    """
+    return (_row_totals(df) if totals is None else totals).select("duplicate_rows")
 
 
 def basic_info(df: DataFrame) -> DataFrame:
@@ -177,16 +196,16 @@ def describe_inferred(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup(lookup(groups, text_stats(texts, keys), keys), stats, keys)
 
 
-def describe(df: DataFrame) -> DataFrame:
+def describe(df: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """One row per column with its type, its nulls and the statistics that suit the type.
 
     Numeric columns get the `STATISTICS`. Others get their `distinct_count`, their commonest
     value `top`, ties taking the smallest, and its count `freq`. Statistics that suit none of
-    the columns are left out.
+    the columns are left out. See `column_info` for `totals`.
     """
     numeric = select_numeric(df).columns
     others = [name for name in df.columns if name not in numeric]
-    described = column_info(df).withColumnRenamed("non_null", "count")
+    described = column_info(df, totals).withColumnRenamed("non_null", "count")
     if others:
         distinct = F.when(F.col("column_name").isin(others), F.zeroifnull("distinct_count"))
         stats = text_stats(cells(df, others, "string"), ["column_name"])
@@ -198,12 +217,18 @@ def describe(df: DataFrame) -> DataFrame:
     return described.orderBy("position")
 
 
-def profile_table(df: DataFrame, order: str) -> dict[str, DataFrame]:
-    """The five sections of a first look at a table. `order` orders the rows and is not data."""
-    data = df.drop(order)
-    described = checkpoint(describe(data))
+def profile_table(
+    df: DataFrame, order: str, leading: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The five sections of a first look at a table. `order` orders the rows and is not data.
+
+    If a `leading` part of the table is known to hold its first `HEAD_ROWS`, only that is searched.
+    """
+    data, front = df.drop(order), df if leading is None else leading
+    totals = _as_constants(_row_totals(data))
+    described = checkpoint(describe(data, totals))
     numbered = F.sort_array(F.collect_list(F.struct(order, *map(quoted, data.columns))))
-    head = head_rows(df, order).agg(numbered.alias("_rows")).select(F.posexplode("_rows"))
+    head = head_rows(front, order).agg(numbered.alias("_rows")).select(F.posexplode("_rows"))
     head = head.select((F.col("pos") + 1).alias("row_number"), "col.*").drop(order)
     return {
         "info": described.select(
@@ -212,7 +237,7 @@ def profile_table(df: DataFrame, order: str) -> dict[str, DataFrame]:
         "head": head,
         "describe": described.drop("position", "data_type", "missing_count"),
         "nulls": described.select("column_name", "missing_count"),
-        "duplicates": duplicate_count(data),
+        "duplicates": duplicate_count(data, totals),
     }
 
 

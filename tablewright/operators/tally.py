@@ -39,8 +39,8 @@ def tally(df: DataFrame, facets: Mapping[str, Column]) -> DataFrame:
     rows = by_facet.select("facet", F.inline("entries"))
     counts = rows.groupBy("facet", "label", "number").count()
     named = counts.withColumn("facet", constant(list(facets), "array<string>")[F.col("facet")])
-    # Sorted, a stored tally lets the reader of one facet skip the pages of the others.
-    return named.sortWithinPartitions("facet")
+    # Sorted, a stored tally lets the reader of one facet or label skip the pages of the others.
+    return named.sortWithinPartitions("facet", "label")
 
 
 def facet(tallied: DataFrame, name: str, label: str) -> DataFrame:

@@ -103,9 +103,11 @@ def write_typed_profile(spark: SparkSession, input_path: str, output: Output) ->
         return output.write(profile, TYPED_PROFILE)
 
 
-def write_profile(raw: DataFrame, output: Output) -> dict[str, DataFrame]:
-    """Write the five sections of a raw table's profile, and return them as written."""
-    return output.folder(PROFILE).write_all(profile_table(raw, ROW_ID))
+def write_profile(
+    raw: DataFrame, output: Output, leading: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Write the five sections of a raw table's `profile_table`, and return them as written."""
+    return output.folder(PROFILE).write_all(profile_table(raw, ROW_ID, leading))
 
 
 def write_cleaned(cleaned: DataFrame, output: Output) -> DataFrame:
@@ -195,6 +197,8 @@ class EtlJob:
             ledger = Ledger(self.losses, run=release.number, **exports.file_counts())
             raw = ledger.store_raw(exports.ordered_rows(), materialize)
             as_text = dict.fromkeys(exports.further_columns, "string")
+            profiled = spread_further(raw.drop(*POSITION), as_text)
+            leading = spread_further(exports.leading(raw).drop(*POSITION), as_text)
 
             def clean_and_report() -> DataFrame:
                 rows, types = raw, as_text
@@ -208,7 +212,7 @@ class EtlJob:
 
             steps = [
                 clean_and_report,
-                lambda: write_profile(spread_further(raw.drop(*POSITION), as_text), release),
+                lambda: write_profile(profiled, release, leading),
                 lambda: write_file_reports(exports, release),
             ]
             written = run_together(spark, steps)[0]

@@ -54,6 +54,11 @@ def first_record(content: Column) -> Column:
     return blank_to_null(F.regexp_extract(content, _RECORD, 1))
 
 
+def has_records(content: Column, count: int) -> Column:
+    """Whether `count` closed records follow a whole file's header. The rest is not looked at."""
+    return content.rlike(rf"\A(?>{_SKIPPED}{_CLOSED_RECORD}){{{count + 1}}}")
+
+
 def _fields(record: Column) -> Column:
     """The fields of a record. A quoted one keeps its opening quote as a mark."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)

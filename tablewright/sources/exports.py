@@ -18,7 +18,7 @@ from tablewright.functions.text import blank_to_null, null_tokens
 from tablewright.operators.columns import with_columns_once
 from tablewright.operators.joins import lookup
 from tablewright.operators.partitioning import spread
-from tablewright.operators.profile import describe_inferred
+from tablewright.operators.profile import HEAD_ROWS, describe_inferred
 from tablewright.operators.ranking import number_in_order
 from tablewright.scratch import materialize
 from tablewright.sources.csv_records import (
@@ -28,6 +28,7 @@ from tablewright.sources.csv_records import (
     count_fields,
     damage,
     first_record,
+    has_records,
     split_cells,
     split_records,
 )
@@ -178,6 +179,7 @@ class Exports:
         is_malformed = F.isnotnull("damage")
         grave = (UNCLOSED_QUOTE, STRAY_CHARACTER) if salvage else (UNCLOSED_QUOTE,)
         is_salvaged = F.lit(by_lines) | F.col("damage").isin(*grave)
+        fills_head = (F.col("status") == "ok") & ~is_malformed & F.col("is_long")
         observation = Observation()
         findings = self._findings().observe(
             observation,
@@ -185,10 +187,12 @@ class Exports:
             F.count_if(F.col("status") != "ok").alias("rejected"),
             F.count_if(is_malformed).alias("malformed"),
             F.count_if(is_salvaged).alias("salvaged"),
+            F.min(F.when(fills_head, F.col("file_id"))).alias("last_leading"),
         )
-        stored = materialize(findings)
+        stored = materialize(findings.drop("is_long"))
         self.findings, self._names = stored.drop("names"), stored.select(*FILE, "names")
         self.totals = Counter(observation.get)
+        self._last_leading = self.totals.pop("last_leading", None)
         self._salvaged = self.findings.where(is_salvaged).select("file")
         self.pieces = whole.sparkSession.createDataFrame([], _PIECES).limit(0)
         if self.totals["salvaged"]:
@@ -232,6 +236,11 @@ class Exports:
             rows = lookup(rows, materialize(numbers), ["file"])
         return rows.withColumn(ROW_ID, F.struct(F.col(ROW_ID).alias("file_no"), "record_no"))
 
+    def leading(self, rows: DataFrame) -> DataFrame:
+        """The stored `rows` up to the first sound file with `HEAD_ROWS` of its own, or else all."""
+        last = self._last_leading
+        return rows if last is None else rows.where(F.col("file_id") <= last)
+
     def file_counts(self) -> dict[str, int]:
         """The numbers of all, rejected and malformed files, and of the lines quarantined."""
         return {
@@ -293,14 +302,17 @@ class Exports:
 
     def _findings(self) -> DataFrame:
         """With `keep_all`, this also notes each file's column `names`, which spares a reading."""
-        listed = self._files().withColumn("record_no", F.lit(0))
-        judged = self._small.withColumn("damage", damage(F.col("content")))
+        content, listed = F.col("content"), self._files().withColumn("record_no", F.lit(0))
+        judged = self._small.withColumns(
+            {"damage": damage(content), "is_long": has_records(content, HEAD_ROWS)}
+        )
         headers = self._headers(judged, self._large if self._keep_all else ())
         named = headers.withColumn("names", F.when(F.lit(self._keep_all), _column_names()))
         parts = [named, *self._large, listed]
         records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         found = (F.max(name).alias(name) for name in ("damage", "names"))
-        return records.groupBy(*FILE).agg(*_verdict(), *found)
+        is_long = F.some(F.col("is_long") | (F.col("record_no") >= HEAD_ROWS)).alias("is_long")
+        return records.groupBy(*FILE).agg(*_verdict(), *found, is_long)
 
     def _records(self) -> DataFrame:
         large = (records.drop("damage") for records in self._large)

@@ -110,6 +110,22 @@ def test_exports_are_ordered_by_number_then_name(open_exports):
     assert dict(rows.dtypes)["row_id"] == "struct<file_no:bigint,record_no:bigint>"
 
 
+def test_the_leading_rows_end_with_the_first_sound_file_of_five_records(open_exports):
+    record = "1,2\n"
+    files = {
+        "1.csv": "",
+        "2.csv": "a,rejected\n" + record * 5,
+        "3.csv": "\ufeff\na,b\r\n" + '\r\n"two\nlines",\r\n' * 4 + "\r",
+        "4.csv": "a,b\n" + record + "1\n" * 5 + '"open',
+        "5.csv": "a,b\n" + record * 4 + ",",
+        "5_again.csv": "a,b\n" + record,
+        "6.csv": "a,b\n" + record * 5,
+    }
+    exports = open_exports(files)
+    counts = exports.leading(exports.rows()).groupBy("file_id").count()
+    assert sorted(rows_of(counts)) == [(3, 4), (4, 1), (5, 6)]
+
+
 def test_a_cell_may_span_many_splits_and_an_unclosed_one_costs_only_its_line(open_exports):
     cell = "1,2\n" * 500
     files = {"1.csv": f'a,b\n"{cell}",x\ny,z\n', "2.csv": f'a,b\n3,4\n5,"open\n{cell}'}

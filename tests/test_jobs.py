@@ -112,6 +112,14 @@ def test_product_job_ignores_file_cuts_and_repairs_earlier_output(spark, tmp_pat
     assert spark.read.parquet(str(output / "Rejected_Files")).first().file.endswith("/broken.csv")
 
 
+def test_the_first_rows_are_looked_for_in_the_leading_files(spark, tmp_path, written_plans):
+    exports = write_exports(tmp_path / "in", PRODUCTS, LISTINGS + LISTINGS[::-1], per_file=5)
+    output = run_etl(spark, "products", exports, tmp_path / "out")
+    head = spark.read.parquet(str(output / "Profile/head")).select("name", "actual_price")
+    assert rows_of(head) == [(one["name"], one.get("actual_price")) for one in LISTINGS]
+    assert "LessThanOrEqual(file_id,8)" in "".join(written_plans)
+
+
 def test_posting_job_writes_csv_with_a_folder_per_pay_unit(spark, tmp_path):
     exports = write_exports(tmp_path / "in", POSTINGS.keeping("source_url"), VACANCIES, 2)
     options = ["--format", "csv", "--keep", "source_url"]

@@ -10,6 +10,7 @@ from tablewright.operators import profile
 from tablewright.operators.fill import fill_gaps
 from tablewright.operators.joins import lookup
 from tablewright.operators.partitioning import divide_by_size
+from tablewright.operators.tally import numbers, tally
 from tablewright.plans.audit import queries as audit
 from tablewright.plans.postings import queries as postings
 from tablewright.plans.postings.cleaning import parse_postings
@@ -48,6 +49,13 @@ def test_all_posting_reports_but_one_come_from_a_single_scan(spark, mixed_dir):
     assert scanning == ["Basic_Info"]
 
 
+def test_a_tally_keeps_the_numbers_of_each_label_together(spark):
+    entries = numbers(F.lit(["b", "a"]), [F.col("id"), F.col("id")])
+    with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
+        tallied = tally(spark.range(20), {"prices": entries}).collect()
+    assert [row.label for row in tallied] == ["a"] * 20 + ["b"] * 20
+
+
 def test_a_hot_name_is_reduced_before_the_one_shuffle(spark, mixed_dir, plan_of):
     _, before_shuffle = plan_of(products.clean_products(spark, mixed_dir)).split("Exchange")
     assert re.search(r"WindowGroupLimit .*Partial", before_shuffle)

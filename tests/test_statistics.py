@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tablewright.operators import profile
 from tablewright.operators.quantiles import medians, quantiles
 from tablewright.operators.statistics import histogram, summarize
+from tablewright.scratch import checkpoint, materialize
 from tests.comparison import assert_same_rows
 from tests.frames import frame, rows_of
 
@@ -111,6 +112,24 @@ def test_profile_of_mixed_types_and_awkward_column_names(spark):
     assert sections["duplicates"] == [(1,)]
 
 
+@pytest.mark.parametrize("copies", [0, 3])
+def test_a_profile_counts_nulls_and_duplicates_in_one_scan(spark, monkeypatch, copies):
+    rows = [(1, "long" * 20, None), (None, None, None), (2, "", "x")] * copies
+    table, scans = materialize(frame(spark, "id int, rows string, present string", rows)), []
+
+    def counting_scans(df):
+        scans.append(df._jdf.queryExecution().sparkPlan().toString().count("struct<rows:string"))
+        return checkpoint(df)
+
+    monkeypatch.setattr(profile, "checkpoint", counting_scans)
+    sections = profile.profile_table(table, "id")
+    assert rows_of(sections["nulls"]) == [("rows", copies), ("present", 2 * copies)]
+    assert rows_of(sections["info"].select("non_null")) == [(2 * copies,), (copies,)]
+    assert rows_of(sections["duplicates"]) == [(len(rows) - len(set(rows)),)]
+    # The description's one scan fetches the commonest texts.
+    assert (scans, sections["duplicates"].inputFiles()) == ([1], [])
+
+
 def test_drift_against_an_empty_side_has_no_distance(spark):
     base = frame(spark, "a string", [("x",), (None,)])
     feed = frame(spark, "a string", [("x",), ("y",), ("y",), ("y",)])
